@@ -1,7 +1,8 @@
 """Care tasks, the largest feed: their templates, their centers and their durations.
 
-Tasks and care-plan activities are not deduplicated, so an activity that was received twice doubles its tasks. A large
-share of all tasks belongs to one catch-all activity, which is why row-level joins on the activity are spread.
+Tasks, templates and care-plan activities are not deduplicated, so an activity that was received twice doubles its
+tasks. Row-level tables list each copy; aggregates carry the number of copies as a weight instead. A large share of all
+tasks belongs to one catch-all activity, which is why joins on the activity are spread.
 """
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,7 @@ from careops.operators.shaping import derive, project, summarize
 TASK_COLUMNS = """task_instance_id care_plan_activity_id task_template_id actual_duration_minutes performed_at
     source_system loaded_at source_file"""
 
-# Percentiles are off by at most one part in this many of a group's rows.
-PERCENTILE_ACCURACY = 1000
+PERCENTILES = (50, 90, 99)
 
 
 def valid_tasks(staged: DataFrame) -> DataFrame:
@@ -38,18 +38,16 @@ def homecare_tasks(tasks: DataFrame, activities: DataFrame) -> DataFrame:
     return spread_join(tasks, plans, "care_plan_activity_id", "left")
 
 
-def tasks_with_center(tasks: DataFrame, activities: DataFrame, participants: DataFrame) -> DataFrame:
-    """Described tasks with their participant's center.
+def activity_centers(activities: DataFrame, participants: DataFrame) -> DataFrame:
+    """Each activity with its participant's center. Joining these two first lets the tasks be shuffled at most once."""
+    homes = project(participants, "participant_id center_id")
+    plans = project(activities, "care_plan_activity_id participant_id")
+    return spread_join(plans, homes, "participant_id", "left").drop("participant_id")
 
-    The two small feeds are joined first, so that the tasks are shuffled at most once.
-    """
-    homes = spread_join(
-        project(activities, "care_plan_activity_id participant_id"),
-        project(participants, "participant_id center_id"),
-        "participant_id",
-        "left",
-    )
-    placed = spread_join(tasks, homes.drop("participant_id"), "care_plan_activity_id", "left")
+
+def tasks_with_center(tasks: DataFrame, centers: DataFrame) -> DataFrame:
+    """Described tasks with the center of their activity."""
+    placed = spread_join(tasks, centers, "care_plan_activity_id", "left")
     return placed.withColumnRenamed("actual_duration_minutes", "duration_minutes")
 
 
@@ -65,10 +63,22 @@ def task_fact(tasks: DataFrame) -> DataFrame:
     )
 
 
-def homecare_share(tasks: DataFrame) -> DataFrame:
+def _weighted(tasks: DataFrame, columns: str, templates: DataFrame, plans: DataFrame, attributes: str) -> DataFrame:
+    """Some task columns with the category, the activity's ``attributes``, and how many ``copies`` a join would give."""
+    kinds = summarize(templates, "task_template_id task_category", template_copies="count(*)")
+    matches = summarize(plans, f"care_plan_activity_id {attributes}", plan_copies="count(*)")
+    narrow = project(tasks, f"care_plan_activity_id task_template_id {columns}")
+    joined = spread_join(spread_join(narrow, kinds, "task_template_id", "left"), matches, "care_plan_activity_id", "left")
+    return derive(joined, copies="coalesce(template_copies, 1) * coalesce(plan_copies, 1)")
+
+
+def homecare_share(staged: DataFrame, templates: DataFrame, activities: DataFrame) -> DataFrame:
     """Each task category's share of the minutes of its programme year."""
+    tasks = _weighted(staged, "actual_duration_minutes", templates, activities, "program_year")
     minutes = summarize(
-        tasks.where("program_year IS NOT NULL"), "program_year task_category", total_minutes="sum(actual_duration_minutes)"
+        tasks.where("program_year IS NOT NULL"),
+        "program_year task_category",
+        total_minutes="sum(copies * actual_duration_minutes)",
     )
     yearly = "sum(total_minutes) OVER (PARTITION BY program_year)"
     return derive(
@@ -90,30 +100,37 @@ def durations_by_site(tasks: DataFrame) -> DataFrame:
     )
 
 
-def daily_metrics(tasks: DataFrame) -> DataFrame:
+def daily_metrics(staged: DataFrame, templates: DataFrame, centers: DataFrame) -> DataFrame:
     """Task volume and duration range per day. Tasks without a time share one row."""
+    dated = derive(staged, task_date="to_date(performed_at)", minutes="actual_duration_minutes")
     return summarize(
-        derive(tasks, task_date="to_date(performed_at)"),
+        _weighted(dated, "task_date minutes", templates, centers, ""),
         "task_date",
-        total_tasks="count(*)",
-        avg_duration="avg(duration_minutes)",
-        min_duration="min(duration_minutes)",
-        max_duration="max(duration_minutes)",
+        total_tasks="sum(copies)",
+        avg_duration=ratio("sum(copies * minutes)", "sum(if(minutes IS NULL, 0, copies))"),
+        min_duration="min(minutes)",
+        max_duration="max(minutes)",
     )
 
 
-def duration_percentiles(tasks: DataFrame) -> DataFrame:
-    """Median and tail durations per center and category, from mergeable summaries of bounded size."""
-    summaries = summarize(
-        tasks.where("duration_minutes >= 0"),
-        "center_id task_category",
-        task_count="count(*)",
-        points=f"percentile_approx(duration_minutes, array(0.5D, 0.9D, 0.99D), {PERCENTILE_ACCURACY})",
+def duration_percentiles(valid: DataFrame, templates: DataFrame, centers: DataFrame) -> DataFrame:
+    """Median and tail durations per center and category.
+
+    Durations are whole minutes, so a group of any size shrinks to a small histogram, and its percentiles are exact.
+    """
+    histogram = summarize(
+        _weighted(valid, "actual_duration_minutes", templates, centers, "center_id"),
+        "center_id task_category actual_duration_minutes",
+        tasks="sum(copies)",
     )
-    return project(
-        summaries,
-        "center_id task_category task_count",
-        p50_minutes="points[0]",
-        p90_minutes="points[1]",
-        p99_minutes="points[2]",
+    group = "PARTITION BY center_id, task_category"
+    cumulative = derive(
+        histogram,
+        so_far=f"sum(tasks) OVER ({group} ORDER BY actual_duration_minutes)",
+        total=f"sum(tasks) OVER ({group})",
     )
+    points = {
+        f"p{percent}_minutes": f"min(if(100 * so_far >= {percent} * total, actual_duration_minutes, NULL))"
+        for percent in PERCENTILES
+    }
+    return summarize(cumulative, "center_id task_category", task_count="sum(tasks)", **points)

@@ -17,7 +17,8 @@ from careops.functions import (
     today,
     vocabulary,
 )
-from careops.operators.shaping import derive, project, summarize
+from careops.operators.latest import latest_per_key
+from careops.operators.shaping import derive, project, summarize, tidy_rules
 from careops.operators.timeline import asof_join, nearest_value
 
 # Controlled vocabularies of the visit feed.
@@ -219,16 +220,16 @@ def follow_up_closure(visits: DataFrame, as_of: datetime) -> DataFrame:
 
 def visits_in_context(visits: DataFrame, participant_versions: DataFrame) -> DataFrame:
     """Each visit with the participant's center and status as they were known at that moment."""
-    # The leading fields decide between versions that were loaded at the same instant.
-    version = f"""struct(_loaded_at, _source_file, raw_id, {clean("center_id")} AS center_id,
-        {clean("program_status")} AS status)"""
+    versions = derive(
+        participant_versions, raw_id="participant_id", **tidy_rules(codes="participant_id center_id program_status")
+    )
     matched = asof_join(
         project(visits, "raw_id participant_id visit_date"),
-        derive(participant_versions, raw_id="participant_id", participant_id=clean("participant_id")),
+        latest_per_key(versions, ["participant_id", "_loaded_at"], ["_source_file", "raw_id"]),
         "participant_id",
         time="visit_date",
         event_time="_loaded_at",
-        value=version,
+        value="struct(_loaded_at, center_id, program_status AS status)",
         output="known",
     )
     return project(

@@ -53,8 +53,9 @@ def _credited_totals(tasks: DataFrame, activities: DataFrame, teams: DataFrame,
     members = summarize(teams, "participant_id caregiver_id center_id", copies="count(*)")
 
     per_activity = summarize(tasks, f"care_plan_activity_id {by}", **TASK_TOTALS)
-    per_participant = summarize(per_activity.join(plans, "care_plan_activity_id"), f"participant_id {by}", **weighted)
-    return summarize(spread_join(members, per_participant, "participant_id"), f"caregiver_id center_id {by}", **weighted)
+    owned = spread_join(plans, per_activity, "care_plan_activity_id")
+    credited = spread_join(members, summarize(owned, f"participant_id {by}", **weighted), "participant_id")
+    return summarize(credited, f"caregiver_id center_id {by}", **weighted)
 
 
 def daily_workload(tasks: DataFrame, activities: DataFrame, teams: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def assignment_coverage(tasks: DataFrame, activities: DataFrame, assignments: Da
     per_activity = summarize(dated, "care_plan_activity_id day", tasks="count(day)").where("tasks > 0")
     owners = project(activities.where("participant_id IS NOT NULL"), "care_plan_activity_id participant_id").distinct()
     days = summarize(
-        stack([per_activity.join(owners, "care_plan_activity_id"), _staffing_changes(assignments)]),
+        stack([spread_join(owners, per_activity, "care_plan_activity_id"), _staffing_changes(assignments)]),
         "participant_id day",
         tasks="sum(tasks)",
         change="coalesce(sum(change), 0)",

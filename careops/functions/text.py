@@ -12,10 +12,10 @@ def clean(text: str) -> str:
 def title(text: str) -> str:
     """A trimmed name with one capital per word: ``mary-jane o'NEIL`` becomes ``Mary-Jane O'neil``.
 
-    ``initcap`` only breaks words at spaces, so a space is lent to every word break and taken back afterwards.
+    ``initcap`` only breaks words at spaces, so every word break is lent a marker that ends in one. The marker cannot be
+    confused with the text, whose own exclamation marks are all followed by a marker instead of a space.
     """
-    spaced = f"regexp_replace(trim({text}), r'({WORD_BREAK})', '$1 ')"
-    return f"regexp_replace(initcap({spaced}), r'({WORD_BREAK}) ', '$1')"
+    return f"replace(initcap(regexp_replace(trim({text}), r'{WORD_BREAK}', '$0! ')), '! ', '')"
 
 
 def has_text(text: str) -> str:

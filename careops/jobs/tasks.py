@@ -56,7 +56,7 @@ def task_daily_metrics(spark: SparkSession, raw_dir: str, settings: Settings = D
 
 
 def task_duration_percentiles(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Approximate median and tail durations per center and task category, to spot outlying sites."""
+    """Median and tail durations per center and task category, to spot outlying sites."""
     return Warehouse(spark, raw_dir, settings).read("task_duration_percentiles")
 
 

@@ -4,13 +4,11 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from careops.functions import literal, surrogate_key
 from careops.operators.merging import sync_columns
 from careops.operators.shaping import derive
 from careops.operators.timeline import nearest_value
-from careops.sources.scratch import materialize
 
 
 def open_versions(snapshot: DataFrame, key: str, at: datetime) -> DataFrame:
@@ -37,24 +35,26 @@ def apply_snapshot(current: DataFrame, snapshot: DataFrame, key: str, tracked: S
         snapshot: The records as they are now, one row per non-null key.
         key: The column that identifies a record.
         tracked: The columns whose changes count. Null equals only null.
-        at: The time of the snapshot.
+        at: The time of the snapshot, which is later than the start of any open version.
 
     Returns:
         The rows that take the place of ``current``: versions that stay open, that close and that open.
     """
     fresh = open_versions(snapshot, key, at)
-    before = sync_columns(current, fresh.schema).selectExpr(key, "struct(*) AS old")
-    pairs = before.join(fresh.selectExpr(key, "struct(*) AS new"), key, "full")
-
-    unchanged = F.expr(" AND ".join(f"old.{column} <=> new.{column}" for column in (key, *tracked)))
-    closed = (
-        F.col("old")
-        .withField("valid_to", F.expr(literal(at)))
-        .withField("is_current", F.lit(False))
-        .withField("end_reason", F.expr("if(new IS NULL, 'deleted', 'changed')"))
+    state, pair = f"struct({', '.join(tracked)})", f"(PARTITION BY {key} ORDER BY valid_from)"
+    compared = derive(
+        sync_columns(current, fresh.schema).unionByName(fresh),
+        _continued=f"{state} <=> lead({state}) OVER {pair}",
+        _redundant=f"{state} <=> lag({state}) OVER {pair}",
+        _still_there=f"lead({key}) OVER {pair} IS NOT NULL",
     )
-    outcome = F.when(unchanged, F.array("old")).otherwise(F.array(closed, "new"))
-    return pairs.select(F.explode(outcome).alias("version")).where("version IS NOT NULL").select("version.*")
+    ends = f"valid_from < {literal(at)} AND NOT _continued"
+    return derive(
+        compared.where("NOT _redundant"),
+        valid_to=f"if({ends}, {literal(at)}, NULL)",
+        is_current=f"NOT ({ends})",
+        end_reason=f"if({ends}, if(_still_there, 'changed', 'deleted'), NULL)",
+    ).drop("_continued", "_redundant", "_still_there")
 
 
 def versions_from_changes(states: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
@@ -64,6 +64,6 @@ def versions_from_changes(states: DataFrame, key: str, time: str, tracked: Seque
     """
     log = states.selectExpr(key, f"{time} AS valid_from", f"struct({', '.join(tracked)}) AS state")
     compared = nearest_value(log, key, "valid_from", "state", "previous", inclusive=False)
-    changes = materialize(compared.where("NOT (state <=> previous)").drop("previous"))
+    changes = compared.where("NOT (state <=> previous)").drop("previous")
     ended = nearest_value(changes, key, "valid_from", "valid_from", "valid_to", forward=True, inclusive=False)
     return ended.selectExpr(key, "valid_from", "valid_to", "valid_to IS NULL AS is_current", "state.*")

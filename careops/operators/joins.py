@@ -5,13 +5,37 @@ from pyspark.sql import functions as F
 
 from careops.operators.shaping import project, summarize
 
+# The number of rows of one key above which that key is split over several tasks.
 ROWS_PER_SLICE = 50_000
 
 
+def _within_broadcast_limit(rows: DataFrame, plans: list) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return sum(int(str(plan.stats().sizeInBytes())) for plan in plans) <= limit
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of the rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _within_broadcast_limit(rows, [rows._jdf.queryExecution().optimizedPlan()])
+
+
+def has_small_inputs(rows: DataFrame) -> bool:
+    """Whether everything that the rows are read from is, together, within that same limit."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return _within_broadcast_limit(rows, [scans.apply(index) for index in range(scans.size())])
+
+
+def busy_keys(rows: DataFrame, key: str, rows_per_slice: int) -> DataFrame:
+    """The keys with too many rows for one task, as ``_busy_key``, each with the number of ``_slices`` that it needs.
+
+    The list has at most one entry per shuffle partition, which bounds its broadcast. Nothing is lost by that: a key
+    that is left off holds no more than an average partition's share of the rows, and is simply processed whole.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = summarize(rows, key, _rows="count(*)").where(f"_rows > {rows_per_slice}")
+    busiest = sizes.orderBy(F.desc("_rows"), key).limit(partitions)
+    slices = f"least(ceil(_rows / {rows_per_slice}), {8 * partitions})"
+    return F.broadcast(project(busiest, _busy_key=key, _slices=slices))
 
 
 def spread_join(
@@ -19,15 +43,12 @@ def spread_join(
 ) -> DataFrame:
     """The same rows as ``rows.join(lookup, key, how)``, with the busiest keys of ``rows`` split over many tasks.
 
-    A lookup that is small enough is left to Spark to broadcast, and then skew does not matter. Otherwise each busy key
-    is cut into slices, and its lookup rows are repeated once per slice. Adaptive execution cannot be relied on for
-    this: it does not split a join whose lookup comes straight from an aggregation or window.
-
-    The list of busy keys has at most one entry per shuffle partition, which bounds its broadcast. A key that is not on
-    it is joined whole, and holds no more than an average partition's share of the rows.
+    Skew does not matter if the rows are few, or if the lookup is small enough for Spark to broadcast. Otherwise each
+    busy key is cut into slices, and its lookup rows are repeated once per slice. Adaptive execution cannot be relied on
+    for this: it does not split a join whose lookup comes straight from an aggregation or window.
 
     Args:
-        rows: The large, possibly skewed side. Its key column is read twice.
+        rows: The side that may be skewed. Its key column is read twice.
         lookup: The other side. It may have several rows per key.
         key: The column to join on. Null matches nothing, but may well be the busiest key of a left join.
         how: ``inner`` or ``left``.
@@ -35,19 +56,13 @@ def spread_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Cannot spread a join of type {how}")
-    if fits_broadcast(lookup):
+    if has_small_inputs(rows) or fits_broadcast(lookup):
         return rows.join(lookup, key, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = summarize(rows, key, _rows="count(*)").where(f"_rows > {rows_per_slice}")
-    busy = project(
-        sizes.orderBy(F.desc("_rows"), key).limit(partitions),
-        _busy_key=key,
-        _slices=f"least(ceil(_rows / {rows_per_slice}), {8 * partitions})",
-    )
+    busy = busy_keys(rows, key, rows_per_slice)
 
     def sliced(side: DataFrame, slice_rule: str) -> DataFrame:
-        known = side.join(F.broadcast(busy), F.expr(f"{key} <=> _busy_key"), "left")
+        known = side.join(busy, F.expr(f"{key} <=> _busy_key"), "left")
         return known.selectExpr(*side.columns, f"{slice_rule} AS _slice")
 
     # A row's slice depends only on its input split and content, so a task that is run again after the loss of an

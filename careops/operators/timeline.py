@@ -1,19 +1,30 @@
 """Looking backward or forward in time within a key, without pairing rows and without one task per key."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from careops.functions import hour_number, microsecond_number
+from careops.operators.joins import ROWS_PER_SLICE, busy_keys, has_small_inputs
 from careops.operators.shaping import derive, project, stack, summarize
+from careops.sources.scratch import materialize
 
 
 def nearest_value(
-    rows: DataFrame, key: str, time: str, value: str, output: str, *, forward: bool = False, inclusive: bool = True
+    rows: DataFrame,
+    key: str,
+    time: str,
+    value: str,
+    output: str,
+    *,
+    forward: bool = False,
+    inclusive: bool = True,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Give each row the nearest non-null value among the earlier (or later) rows of its key.
 
-    A window over the key alone would send all rows of a busy key through one task. Here the window runs over one key
-    and clock hour at a time. Rows that find nothing in their own hour take the value carried over from other hours,
-    which is worked out on one row per key and hour.
+    This is one running maximum per key. As that would send all rows of a busy key through one task, such a key is cut
+    into clock hours. Its rows that find nothing in their own hour take the value carried over from other hours, which
+    is worked out on one row per hour.
 
     Args:
         rows: The timeline. Rows without key or time neither give nor receive a value.
@@ -23,35 +34,50 @@ def nearest_value(
         output: The name of the added column.
         forward: Look at later rows instead of earlier ones.
         inclusive: Whether rows at the very same instant count, the row itself among them.
+        rows_per_slice: The number of rows of one key above which it is cut into hours.
     """
     placed = f"{key} IS NOT NULL AND {time} IS NOT NULL"
-    position = f"{'-' if forward else ''}{microsecond_number(time)}"
-    marked = derive(
-        rows,
-        # Unplaced rows are scattered over negative hours, where they meet no value.
-        _hour=f"if({placed}, {hour_number(time)}, -1 - pmod(xxhash64({', '.join(rows.columns)}), 1000000))",
-        _position=position,
-        _offer=f"if({placed} AND {value} IS NOT NULL, struct({position} AS position, {value} AS value), NULL)",
-    )
+    sign = "-" if forward else ""
+    position = f"{sign}{microsecond_number(time)}"
+    offer = f"if({placed} AND {value} IS NOT NULL, struct({position} AS position, {value} AS value), NULL)"
+    frame = f"ORDER BY {position} RANGE BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if inclusive else '1 PRECEDING'}"
+
+    if has_small_inputs(rows):
+        nearest = f"max({offer}) OVER (PARTITION BY {key} {frame})"
+        return derive(rows, **{output: f"if({placed}, {nearest}, NULL).value"})
 
-    other_hours = f"""PARTITION BY {key} ORDER BY _hour {"DESC" if forward else "ASC"}
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
-    hours = summarize(marked.where(placed), f"{key} _hour", _offer="max(_offer)")
-    carried = project(hours, f"{key} _hour", _carried=f"max(_offer) OVER ({other_hours})")
+    # The rows are read three times: to find the busy keys, to summarise their hours, and to be answered.
+    stored = materialize(rows)
+    scattered = f"xxhash64(spark_partition_id(), {', '.join(rows.columns)})"
+    flagged = stored.join(busy_keys(stored, key, rows_per_slice), F.expr(f"{key} <=> _busy_key"), "left")
+    hour = f"{sign}{hour_number(time)}"
+
+    hours = summarize(
+        derive(flagged.where(f"_slices IS NOT NULL AND {placed}"), _slice=hour), f"{key} _slice", _best=f"max({offer})"
+    )
+    other_hours = f"PARTITION BY {key} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carried = project(hours, f"{key} _slice", _carried=f"max(_best) OVER ({other_hours})")
 
-    same_hour = f"""PARTITION BY {key}, _hour ORDER BY _position
-        RANGE BETWEEN UNBOUNDED PRECEDING AND {"CURRENT ROW" if inclusive else "1 PRECEDING"}"""
-    nearest = f"coalesce(max(_offer) OVER ({same_hour}), _carried).value"
-    return marked.join(carried, [key, "_hour"], "left").selectExpr(*rows.columns, f"{nearest} AS {output}")
+    sliced = derive(flagged, _slice=f"CASE WHEN _slices IS NULL THEN 0 WHEN {placed} THEN {hour} ELSE {scattered} END")
+    nearest = f"coalesce(max({offer}) OVER (PARTITION BY {key}, _slice {frame}), _carried)"
+    answered = sliced.join(carried, [key, "_slice"], "left")
+    return answered.selectExpr(*rows.columns, f"if({placed}, {nearest}, NULL).value AS {output}")
 
 
 def asof_join(
-    rows: DataFrame, events: DataFrame, key: str, *, time: str, event_time: str, value: str, output: str,
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    *,
+    time: str,
+    event_time: str,
+    value: str,
+    output: str,
     forward: bool = False,
 ) -> DataFrame:
     """Add to each row the value of its key's last event at or before its time (or first event at or after it).
 
-    Rows are never multiplied or dropped, and the work is linear in the size of both sides.
+    Rows are never multiplied or dropped, and no row is paired with more than its one event.
 
     Args:
         rows: The rows to enrich.

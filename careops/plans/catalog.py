@@ -60,7 +60,7 @@ STAGED_FEEDS = {
 }
 
 BY_TRIP_MONTH = Layout(partition_by="trip_month")
-BY_EVENT_DATE = Layout(partition_by="event_date")
+BY_EVENT_DATE = Layout(partition_by="event_date", gather=True)
 CREDIT_INPUTS = "stg_task_instance silver_care_plan_activity int_care_team"
 
 
@@ -117,16 +117,15 @@ WORKFORCE = {
     "int_homecare_task": View(tasks.homecare_tasks, "int_task_with_template silver_care_plan_activity"),
     "int_care_team": View(workload.care_teams, "silver_caregiver_assignment silver_participant"),
     "int_caregiver_totals": Table(workload.caregiver_totals, CREDIT_INPUTS),
-    "silver_task": Table(
-        tasks.tasks_with_center, "int_task_with_template silver_care_plan_activity silver_participant"
-    ),
+    "int_activity_center": View(tasks.activity_centers, "silver_care_plan_activity silver_participant"),
+    "silver_task": Table(tasks.tasks_with_center, "int_task_with_template int_activity_center"),
     "silver_task_instance": _exposing("silver_task"),
     "fact_task": Table(tasks.task_fact, "int_task_with_template"),
     "fact_caregiver_activity": MergedTable(workload.caregiver_activity, CREDIT_INPUTS, key="caregiver_activity_sk"),
     "fact_caregiver_activity_described": View(tasks.with_template, "fact_caregiver_activity stg_task_template"),
-    "mart_homecare_share": Table(tasks.homecare_share, "int_homecare_task"),
+    "mart_homecare_share": Table(tasks.homecare_share, "stg_task_instance stg_task_template stg_care_plan_activity"),
     "mart_task_by_site": Table(tasks.durations_by_site, "silver_task"),
-    "mart_task_daily": Table(tasks.daily_metrics, "silver_task"),
+    "mart_task_daily": Table(tasks.daily_metrics, "stg_task_instance stg_task_template int_activity_center"),
     "mart_caregiver_daily": Table(workload.daily_workload, CREDIT_INPUTS),
     "mart_caregiver_weekly": Table(workload.weekly_workload, "mart_caregiver_daily"),
     "mart_caregiver_performance": Table(workload.task_performance, "int_caregiver_totals"),
@@ -276,7 +275,9 @@ ANALYSES = {
     "task_assignment_coverage": View(
         workload.assignment_coverage, "stg_task_instance silver_care_plan_activity silver_caregiver_assignment"
     ),
-    "task_duration_percentiles": View(tasks.duration_percentiles, "silver_task"),
+    "task_duration_percentiles": View(
+        tasks.duration_percentiles, "int_valid_task stg_task_template int_activity_center"
+    ),
     "visits_in_context": View(visits.visits_in_context, "fact_visit stg_participant"),
 }
 

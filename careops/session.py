@@ -9,8 +9,8 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The widest cleansed table has close to the default limit of 100 columns for generated code.
-    "spark.sql.codegen.maxFields": "150",
+    # The JVM only interprets methods above this size, which the widest cleansed tables would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Listing a few months of daily partitions does not merit a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column costs several round trips to the JVM.

@@ -34,10 +34,13 @@ class Layout:
 
     Attributes:
         partition_by: A date, boolean or integer column with one folder per value.
+        gather: Shuffle the rows of each partition value together, which keeps a column with many values from making
+            many small files. For a column with few values it is cheaper to let every task write to every folder.
         cluster_by: Columns by whose ranges the rows are split and sorted, so that filters on them skip files.
     """
 
     partition_by: str | None = None
+    gather: bool = False
     cluster_by: tuple[str, ...] = ()
 
     def arrange(self, rows: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ class Layout:
         if self.cluster_by:
             order = [self.partition_by, *self.cluster_by] if self.partition_by else self.cluster_by
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        if self.partition_by:
+        if self.gather:
             # Unlike repartition, rebalance splits a partition value that holds too many rows for one task.
             return rows.hint("rebalance", self.partition_by)
         return rows
@@ -144,12 +147,12 @@ class StoredTable:
             touched = set(stored.folders)
         if touched:
             survivors = not_matching(_own_columns(self._scan(stored.schema, touched), stored.schema), keys, key)
-            added += self._write(sync_columns(survivors, batch.schema))
+            added += self._write(sync_columns(survivors, batch.schema), arranged=same_layout)
         self._commit(batch, [folder for folder in stored.folders if folder not in touched] + added, notes)
 
     def compact(self) -> None:
         """Rewrite the table into well-sized files, after many small merges."""
-        self.replace(self.read().hint("rebalance") if self.layout == FLAT else self.read())
+        self.replace(self.read().hint("rebalance", *filter(None, [self.layout.partition_by])))
 
     def superseded_folders(self) -> list[str]:
         """Paths of data that the current version does not use. They are safe to remove while no job is running."""
@@ -184,9 +187,10 @@ class StoredTable:
         self._warehouse.create_text(f"{self.name}/versions/{version.number:010d}.json", json.dumps(asdict(version)))
         self._version = version
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, arranged: bool = False) -> list[str]:
         write = f"{WRITE_ID}={uuid.uuid4().hex}"
-        self.layout.arrange(rows).write.parquet(self._data_path(write), partitionBy=self.layout.partition_by)
+        rows = rows if arranged else self.layout.arrange(rows)
+        rows.write.parquet(self._data_path(write), partitionBy=self.layout.partition_by)
         return self._partitions_in(write) if self.layout.partition_by else [write]
 
     def _scan(self, schema: dict, folders: Iterable[str]) -> DataFrame:
