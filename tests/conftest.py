@@ -1,11 +1,13 @@
 """The Spark session, the sample data, and made-up raw feeds for single tests."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from careops.session import create_session
+from careops.sources.files import Folder
 from tests.support import Landing
 
 
@@ -43,3 +45,23 @@ def either_join(request, spark):
         spark.conf.set(setting, "-1")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """A context in which the run is stopped just before a write to the named table would take effect."""
+
+    @contextmanager
+    def before(table: str):
+        create_text = Folder.create_text
+
+        def create_or_stop(folder, name, text):
+            if name.startswith(f"{table}/"):
+                raise RuntimeError("stopped for the test")
+            create_text(folder, name, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Folder, "create_text", create_or_stop)
+            yield
+
+    return before
