@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Sequence
 from datetime import UTC, datetime, time
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from careops.jobs import all_jobs
 from careops.operators.quality import ChecksFailed, require_passed
 from careops.plans.build import BuildFailed, build
-from careops.plans.catalog import BASIC, DATASETS, MAIN
+from careops.plans.catalog import BASIC, DATASETS, MAIN, with_inputs
 from careops.plans.checks import CheckRun, declared_checks
 from careops.plans.warehouse import Warehouse
 from careops.session import create_session
@@ -40,6 +41,8 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     names = args.datasets or (BASIC if args.basic else MAIN)
+    if args.with_inputs:
+        names = with_inputs(names)
     build(_warehouse(spark, args), names, incremental=args.command == "refresh", resume=not args.start_over)
 
 
@@ -55,7 +58,9 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    _warehouse(spark, args).register_views()
+    warehouse = _warehouse(spark, args)
+    known = DATASETS.keys() | warehouse.folder.glob("*")
+    warehouse.register_views(*known.intersection(re.findall(r"\w+", args.statement.lower())))
     _deliver(spark.sql(args.statement), args)
 
 
@@ -116,14 +121,15 @@ def _parser() -> argparse.ArgumentParser:
     for name, summary in (("build", "write all tables anew"), ("refresh", "load new rows and update all tables")):
         builder = command(name, _build, summary)
         builder.add_argument("datasets", nargs="*", choices=DATASETS, metavar="DATASET", help="only these tables")
-        builder.add_argument("--basic", action="store_true", help="the first-generation tables instead of the main ones")
+        builder.add_argument("--with-inputs", action="store_true", help="also the tables that those are made from")
+        builder.add_argument("--basic", action="store_true", help="the first-generation tables, not the main ones")
         builder.add_argument("--start-over", action="store_true", help="do not resume an unfinished run")
 
     checker = command("check", _check, "run the declared checks; exit status 1 if any fails")
     checker.add_argument("datasets", nargs="*", choices=DATASETS, metavar="DATASET", help="only these datasets")
 
-    command("show", _show, "read one dataset", output).add_argument("dataset", choices=DATASETS, metavar="DATASET")
-    command("sql", _sql, "query the stored tables", output).add_argument("statement")
+    command("show", _show, "read one dataset or stored table", output).add_argument("dataset")
+    command("sql", _sql, "query datasets and stored tables by name", output).add_argument("statement")
     command("run", _run, "run one job", output).add_argument("job", choices=all_jobs(), metavar="JOB")
 
     streamer = command("stream", _stream, "keep a table current from arriving files")

@@ -45,7 +45,9 @@ def appointments(rows: DataFrame, as_of: datetime) -> DataFrame:
         service_type=clean("service_type"),
         appointment_status=clean("status"),
         **_flags("status", "COMPLETED", "CANCELLED"),
-        appointment_category=_timing("appointment_date", as_of, done="COMPLETED", missed="OVERDUE", otherwise="UNKNOWN"),
+        appointment_category=_timing(
+            "appointment_date", as_of, done="COMPLETED", missed="OVERDUE", otherwise="UNKNOWN"
+        ),
         source_created_ts="created_ts",
     )
 

@@ -31,7 +31,10 @@ def cleanse_links(staged: DataFrame) -> DataFrame:
 
 def resolution(links: DataFrame) -> DataFrame:
     """Each link graded by whether it reaches both systems and how sure the match is."""
-    kinds = {"SINGLE_SYSTEM_RECORD": "NOT is_cross_system_link_flag", "STRONG_CROSS_SYSTEM_MATCH": "is_strong_match_flag"}
+    kinds = {
+        "SINGLE_SYSTEM_RECORD": "NOT is_cross_system_link_flag",
+        "STRONG_CROSS_SYSTEM_MATCH": "is_strong_match_flag",
+    }
     return derive(
         links.drop("identity_link_sk", "raw_id", "record_no", "source_file"),
         identity_sk=surrogate_key("participant_id", "source_system"),

@@ -78,7 +78,7 @@ def _lifecycle_rules(as_of: datetime) -> dict[str, str]:
 
 
 def medication_fact(staged: DataFrame) -> DataFrame:
-    """Current prescriptions for counting, with drug names and classes in upper case so that spellings group together."""
+    """Current prescriptions for counting, with names and classes in upper case so that spellings group together."""
     return project(
         newest_versions(staged, ["medication_id"]),
         """dosage dosage_unit frequency route_of_administration prescribed_date start_date end_date refills_authorized

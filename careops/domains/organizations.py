@@ -131,9 +131,8 @@ def center_comparison(areas: DataFrame) -> DataFrame:
         avg_quality_rating="avg(quality_rating)",
         record_count="count(*)",
     )
-    return derive(
-        centers, utilization_rank="rank() OVER (PARTITION BY organization_id ORDER BY utilization_rate DESC NULLS FIRST)"
-    )
+    rank = "rank() OVER (PARTITION BY organization_id ORDER BY utilization_rate DESC NULLS FIRST)"
+    return derive(centers, utilization_rank=rank)
 
 
 def _maxima(columns: str) -> dict[str, str]:

@@ -68,7 +68,8 @@ def _weighted(tasks: DataFrame, columns: str, templates: DataFrame, plans: DataF
     kinds = summarize(templates, "task_template_id task_category", template_copies="count(*)")
     matches = summarize(plans, f"care_plan_activity_id {attributes}", plan_copies="count(*)")
     narrow = project(tasks, f"care_plan_activity_id task_template_id {columns}")
-    joined = spread_join(spread_join(narrow, kinds, "task_template_id", "left"), matches, "care_plan_activity_id", "left")
+    categorized = spread_join(narrow, kinds, "task_template_id", "left")
+    joined = spread_join(categorized, matches, "care_plan_activity_id", "left")
     return derive(joined, copies="coalesce(template_copies, 1) * coalesce(plan_copies, 1)")
 
 

@@ -36,7 +36,9 @@ def caregiver_activity(tasks: DataFrame, activities: DataFrame, teams: DataFrame
     """One row per credit. The key repeats when a caregiver holds two assignments for one participant."""
     responsible = spread_join(project(activities, "care_plan_activity_id participant_id"), teams, "participant_id")
     performed = project(
-        tasks, "care_plan_activity_id task_instance_id task_template_id performed_at", task_minutes="actual_duration_minutes"
+        tasks,
+        "care_plan_activity_id task_instance_id task_template_id performed_at",
+        task_minutes="actual_duration_minutes",
     )
     return project(
         spread_join(performed, responsible.drop("participant_id"), "care_plan_activity_id"),

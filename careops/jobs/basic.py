@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careops.functions import literal
 from careops.operators.shaping import project, stack, summarize
-from careops.plans.catalog import BASIC, stored, upstream
+from careops.plans.catalog import BASIC, stored, with_inputs
 from careops.plans.warehouse import Warehouse
 from careops.settings import DEFAULTS, Settings
 
@@ -34,9 +34,8 @@ def basic_cleansed_tables(spark: SparkSession, raw_dir: str, settings: Settings
 
 def basic_kpi_build(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store all KPI tables and the basic tables that they are made from, and return the one-row dashboard."""
-    kpis = [name for name in BASIC if name.startswith("kpi_")]
-    inputs = [name for name in stored(BASIC) if any(name in upstream(kpi) for kpi in kpis)]
-    return Warehouse(spark, raw_dir, settings).publish("kpi_dashboard", *inputs, *kpis).drop("processed_at")
+    tables = stored(with_inputs(name for name in BASIC if name.startswith("kpi_")))
+    return Warehouse(spark, raw_dir, settings).publish("kpi_dashboard", *tables).drop("processed_at")
 
 
 def basic_appointment_kpis(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -26,8 +26,6 @@ def acute_visit_model(spark: SparkSession, raw_dir: str, settings: Settings = DE
 def center_workload_forecast(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each center's tasks in the last four full weeks, as forecast beforehand and as they turned out."""
     warehouse = Warehouse(spark, raw_dir, settings)
-    weekly = weekly_tasks(
-        warehouse.read("stg_task_instance"), warehouse.read("stg_care_plan_activity"), warehouse.read("silver_participant")
-    )
+    weekly = weekly_tasks(*map(warehouse.read, ["stg_task_instance", "stg_care_plan_activity", "silver_participant"]))
     today = settings.as_of.date()
     return forecast_tasks(weekly, first_week=today - timedelta(days=today.weekday(), weeks=HORIZON_WEEKS))

@@ -2,7 +2,8 @@
 WITH runs AS (
     SELECT dataset, run_no, count(*) AS taken, count(DISTINCT id) AS merged, max(_loaded_at) AS newest
     FROM (
-        FROM (SELECT *, if(_source_file < '2023-12', 1, if(_source_file < '2024-01', 2, 3)) AS run_no FROM versioned_rows)
+        SELECT *, if(_source_file < '2023-12', 1, if(_source_file < '2024-01', 2, 3)) AS run_no
+        FROM versioned_rows
         QUALIFY coalesce(_loaded_at > max(_loaded_at) OVER (
             PARTITION BY dataset ORDER BY run_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
     )

@@ -23,12 +23,21 @@ def _known_parents(links: DataFrame) -> DataFrame:
     return project(checked, "node", parent="if(known, parent, NULL)")
 
 
+def _store_pointers(pointers: DataFrame) -> tuple[DataFrame, dict]:
+    return materialize_and_measure(pointers, waiting="count_if(NOT rooted)", deepest="max(if(rooted, depth, NULL))")
+
+
+def _hop(pointers: DataFrame, onward: DataFrame) -> DataFrame:
+    """Point each node at whatever the node that it points at does. A root points at itself."""
+    joined = spread_join(pointers, onward, "ahead")
+    return project(joined, "node", ahead="next_ahead", depth="depth + next_depth", rooted="next_rooted")
+
+
 def _climb(links: DataFrame) -> DataFrame:
     """Follow links whose parents are all known. See :func:`trace_roots`."""
-    pointers, progress = materialize_and_measure(
-        project(links, "node", ahead="coalesce(parent, node)", depth="if(parent IS NULL, 0L, 1L)", rooted="parent IS NULL"),
-        waiting="count_if(NOT rooted)",
-        deepest="max(if(rooted, depth, NULL))",
+    at_top = "parent IS NULL"
+    pointers, progress = _store_pointers(
+        project(links, "node", ahead="coalesce(parent, node)", depth=f"if({at_top}, 0L, 1L)", rooted=at_top)
     )
     settled: list[DataFrame] = []
     reach = 1
@@ -36,22 +45,13 @@ def _climb(links: DataFrame) -> DataFrame:
     # very edge of that reach, all nodes still waiting lead into a loop.
     while progress["waiting"] and progress["deepest"] == reach - 1:
         known = stack([*settled, pointers])
-        onward = project(known, via="node", next_ahead="ahead", next_depth="depth", next_rooted="rooted")
+        onward = project(known, ahead="node", next_ahead="ahead", next_depth="depth", next_rooted="rooted")
         hops = BROADCAST_HOPS if fits_broadcast(onward) else 1
-        moving = project(pointers.where("NOT rooted"), "*", via="ahead")
+        moving = pointers.where("NOT rooted")
         for _ in range(hops):
-            moving = project(
-                spread_join(moving, onward, "via"),
-                "node",
-                ahead="next_ahead",
-                depth="depth + next_depth",
-                rooted="next_rooted",
-                via="next_ahead",
-            )
+            moving = _hop(moving, onward)
         settled.append(pointers.where("rooted"))
-        pointers, progress = materialize_and_measure(
-            moving.drop("via"), waiting="count_if(NOT rooted)", deepest="max(if(rooted, depth, NULL))"
-        )
+        pointers, progress = _store_pointers(moving)
         reach *= hops + 1
     return project(
         stack([*settled, pointers]),
@@ -70,6 +70,22 @@ def trace_roots(links: DataFrame) -> DataFrame:
     return _climb(_known_parents(links))
 
 
+def _hand_up(state: DataFrame) -> DataFrame:
+    """One pass of :func:`count_descendants`. The smallest node passed so far ends up naming a loop."""
+    onward = project(state, ahead="node", next_ahead="ahead", next_smallest="smallest")
+    jumped = spread_join(project(state, "node ahead below smallest"), onward, "ahead", "left")
+    sent = project(state.where("ahead IS NOT NULL"), "below", node="ahead")
+    received = summarize(sent, "node", gain="sum(below)", senders="count(*)")
+    return project(
+        jumped.join(received, "node", "left"),
+        "node senders",
+        ahead="next_ahead",
+        below="below + coalesce(gain, 0)",
+        smallest="least(smallest, next_smallest)",
+        renamed="senders IS NOT NULL AND next_smallest < smallest",
+    )
+
+
 def count_descendants(links: DataFrame) -> DataFrame:
     """Each node with the number of other nodes whose chain passes through it, as ``descendants``.
 
@@ -80,22 +96,8 @@ def count_descendants(links: DataFrame) -> DataFrame:
     start = project(_known_parents(links), "node", ahead="parent", below="1L", smallest="node")
     state, receivers = materialize(start), None
     while True:
-        onward = project(state, ahead="node", next_ahead="ahead", next_smallest="smallest")
-        handed_up = summarize(
-            project(state.where("ahead IS NOT NULL"), "below", node="ahead"), "node", gain="sum(below)", senders="count(*)"
-        )
         state, progress = materialize_and_measure(
-            project(
-                spread_join(project(state, "node ahead below smallest"), onward, "ahead", "left").join(handed_up, "node", "left"),
-                "node senders",
-                ahead="next_ahead",
-                below="below + coalesce(gain, 0)",
-                # The smallest node passed so far ends up naming the loop.
-                smallest="least(smallest, next_smallest)",
-                renamed="senders IS NOT NULL AND next_smallest < smallest",
-            ),
-            receivers="count(senders)",
-            renamed="count_if(renamed)",
+            _hand_up(state), receivers="count(senders)", renamed="count_if(renamed)"
         )
         if progress["receivers"] in (0, receivers) and not progress["renamed"]:
             break

@@ -23,7 +23,9 @@ def open_versions(snapshot: DataFrame, key: str, at: datetime) -> DataFrame:
     )
 
 
-def apply_snapshot(current: DataFrame, snapshot: DataFrame, key: str, tracked: Sequence[str], at: datetime) -> DataFrame:
+def apply_snapshot(
+    current: DataFrame, snapshot: DataFrame, key: str, tracked: Sequence[str], at: datetime
+) -> DataFrame:
     """What becomes of the open versions when a snapshot is taken.
 
     A new key opens a version. A change in a tracked column closes the open version as ``changed`` and opens another.

@@ -65,7 +65,8 @@ def sync_columns(stored: DataFrame, schema: StructType) -> DataFrame:
         name = f"`{field.name}`"
         if field.name not in changes:
             return name
-        return f"CAST({'NULL' if changes[field.name] == 'added' else name} AS {field.dataType.simpleString()}) AS {name}"
+        source = "NULL" if changes[field.name] == "added" else name
+        return f"CAST({source} AS {field.dataType.simpleString()}) AS {name}"
 
     return stored.selectExpr(*map(synced, schema))
 

@@ -333,6 +333,12 @@ def upstream(name: str) -> frozenset[str]:
     return frozenset(inputs).union(*map(upstream, inputs))
 
 
+def with_inputs(names: Iterable[str]) -> list[str]:
+    """The named datasets and all datasets that they are made from, in the order of the catalog."""
+    wanted = {needed for name in names for needed in (name, *upstream(name))}
+    return [name for name in DATASETS if name in wanted]
+
+
 def waves(names: Iterable[str]) -> list[list[str]]:
     """Split datasets into groups, so that each depends only on datasets of earlier groups."""
     waiting, groups = list(dict.fromkeys(names)), []

@@ -12,90 +12,119 @@ from careops.sources.staging import STAGED_NAMES
 
 OFFENDERS_TABLE = "check_offenders"
 
-# Columns that should identify a row, and so be unique and never null, each with the datasets in which they should.
+# Per dataset, the column that should identify a row, and so be unique and never null.
 IDENTIFYING = {
-    "participant_id": """dim_participant int_family_support int_medication_risk mart_dispenser_candidates
-        mart_medication_adherence mart_medication_complexity mart_participant_trips mart_vitals_risk""",
-    "support_id": "stg_family_support",
-    "assessment_id": "stg_assessment fact_assessment mart_assessment_latency",
-    "visit_id": "fact_visit",
-    "medication_id": "fact_medication",
-    "medication_sk": "mart_medication",
-    "caregiver_id": "mart_caregiver_efficiency",
-    "caregiver_hk": "dim_caregiver",
-    "caregiver_activity_sk": "fact_caregiver_activity",
-    "care_plan_activity_id": "silver_care_plan_activity",
-    "task_template_id": "stg_task_template",
-    "task_instance_id": "int_valid_task silver_task silver_task_instance",
-    "task_id": "fact_task",
-    "meal_delivery_sk": "fact_meal_delivery",
-    "delivery_date": "mart_meal_delivery",
-    "transport_sk": "silver_trip",
-    "ride_date": "mart_trip_performance",
-    "notification_id": "mart_notification_issues",
-    "center_id": "stg_center silver_center mart_center_comparison mart_center_quality mart_center_utilization",
-    "organization_sa_sk": "silver_organization",
-    "organization_id": "mart_organization_compliance mart_organization_performance",
-    "provider_sk": "mart_provider_compliance",
-    "rule_sk": "silver_governance_rule dim_governance_rule",
-    "violation_id": "fact_violation",
-    "identity_sk": "mart_identity_resolution",
-    "unified_identity_sk": "mart_identity_map",
-    "audit_log_id": "silver_audit_log mart_audit_feed",
+    "stg_assessment": "assessment_id",
+    "stg_family_support": "support_id",
+    "stg_task_template": "task_template_id",
+    "stg_center": "center_id",
+    "int_family_support": "participant_id",
+    "dim_participant": "participant_id",
+    "dim_caregiver": "caregiver_hk",
+    "silver_care_plan_activity": "care_plan_activity_id",
+    "int_valid_task": "task_instance_id",
+    "silver_task": "task_instance_id",
+    "silver_task_instance": "task_instance_id",
+    "fact_task": "task_id",
+    "fact_caregiver_activity": "caregiver_activity_sk",
+    "fact_assessment": "assessment_id",
+    "fact_visit": "visit_id",
+    "mart_assessment_latency": "assessment_id",
+    "mart_caregiver_efficiency": "caregiver_id",
+    "mart_vitals_risk": "participant_id",
+    "int_medication_risk": "participant_id",
+    "fact_medication": "medication_id",
+    "mart_medication": "medication_sk",
+    "mart_medication_adherence": "participant_id",
+    "mart_medication_complexity": "participant_id",
+    "mart_dispenser_candidates": "participant_id",
+    "fact_meal_delivery": "meal_delivery_sk",
+    "mart_meal_delivery": "delivery_date",
+    "silver_trip": "transport_sk",
+    "mart_participant_trips": "participant_id",
+    "mart_trip_performance": "ride_date",
+    "mart_notification_issues": "notification_id",
+    "silver_organization": "organization_sa_sk",
+    "silver_center": "center_id",
+    "mart_center_comparison": "center_id",
+    "mart_center_quality": "center_id",
+    "mart_center_utilization": "center_id",
+    "mart_organization_compliance": "organization_id",
+    "mart_organization_performance": "organization_id",
+    "mart_provider_compliance": "provider_sk",
+    "silver_governance_rule": "rule_sk",
+    "dim_governance_rule": "rule_sk",
+    "fact_violation": "violation_id",
+    "mart_identity_resolution": "identity_sk",
+    "mart_identity_map": "unified_identity_sk",
+    "silver_audit_log": "audit_log_id",
+    "mart_audit_feed": "audit_log_id",
 }
 
-# Further columns that should never be null, each with the datasets in which they should not.
+# Per dataset, further columns that should never be null.
 MANDATORY = {
-    "participant_id": """stg_care_plan_activity int_latest_assessment silver_participant silver_visit
-        silver_meal_delivery silver_identity_link dim_participant_history fact_enrollment_event fact_follow_up
-        fact_meal_delivery mart_hospitalization_risk mart_medication mart_medication_cost mart_medication_safety
-        mart_identity_resolution mart_identity_map mart_audit_feed""",
-    "assessment_id": "int_latest_assessment",
-    "assessment_date": "stg_assessment int_latest_assessment",
-    "visit_date": "mart_clinical_performance",
-    "medication_id": "silver_medication mart_medication",
-    "is_currently_active_flag": "mart_medication",
-    "drug_class": "mart_medication_demand",
-    "total_participants total_candidates": "mart_dispenser_summary",
-    "caregiver_id": "silver_caregiver mart_caregiver_weekly mart_caregiver_performance",
-    "caregiver_sk": "dim_caregiver",
-    "assignment_id": "silver_caregiver_assignment",
-    "activity_date": "mart_caregiver_daily",
-    "week_start_date": "mart_caregiver_weekly",
-    "care_plan_activity_id": "stg_care_plan_activity stg_task_instance",
-    "task_instance_id": "stg_task_instance int_task_with_template int_homecare_task",
-    "task_template_id": "silver_task",
-    "task_category": "int_homecare_task mart_homecare_share",
-    "task_date": "mart_task_daily",
-    "program_year total_minutes grand_total_minutes pct_of_total_minutes": "mart_homecare_share",
-    "appointment_id": "silver_appointment",
-    "meal_delivery_id": "silver_meal_delivery",
-    "delivery_id": "fact_meal_delivery",
-    "notification_id": "silver_notification",
-    "notification_type": "mart_notification_engagement",
-    "related_entity_type": "mart_notification_by_entity",
-    "delivery_rate": "mart_notification_daily",
-    "metric_date": "mart_center_daily",
-    "center_id": """fact_clinical_quality mart_clinical_performance mart_medication_demand mart_medication_by_site
-        mart_center_daily mart_provider_network mart_provider_coverage""",
-    "center_name": "stg_center silver_center",
-    "loaded_at": "stg_center",
-    "organization_id": "silver_organization",
-    "provider_id": "silver_provider fact_provider_day mart_provider_compliance",
-    "provider_type": "mart_provider_network",
-    "rule_id": "silver_governance_rule silver_violation dim_governance_rule",
-    "rule_category": "dim_governance_rule int_violation_metrics mart_compliance_dashboard",
-    "violation_id": "silver_violation",
-    "entity_id": "int_violation_metrics fact_violation mart_compliance_dashboard",
-    "total_violations": "int_violation_metrics mart_compliance_dashboard",
-    "audit_log_id": "stg_audit_log",
-    "event_timestamp": "stg_audit_log mart_audit_feed",
-    "event_date": "mart_audit_feed",
+    "stg_task_instance": "care_plan_activity_id task_instance_id",
+    "stg_audit_log": "audit_log_id event_timestamp",
+    "stg_care_plan_activity": "participant_id care_plan_activity_id",
+    "stg_assessment": "assessment_date",
+    "stg_center": "center_name loaded_at",
+    "silver_participant": "participant_id",
+    "fact_enrollment_event": "participant_id",
+    "dim_participant_history": "participant_id",
+    "silver_caregiver": "caregiver_id",
+    "silver_caregiver_assignment": "assignment_id",
+    "dim_caregiver": "caregiver_sk",
+    "int_task_with_template": "task_instance_id",
+    "int_homecare_task": "task_instance_id task_category",
+    "silver_task": "task_template_id",
+    "mart_homecare_share": "task_category program_year total_minutes grand_total_minutes pct_of_total_minutes",
+    "mart_task_daily": "task_date",
+    "mart_caregiver_daily": "activity_date",
+    "mart_caregiver_weekly": "caregiver_id week_start_date",
+    "mart_caregiver_performance": "caregiver_id",
+    "silver_visit": "participant_id",
+    "int_latest_assessment": "participant_id assessment_id assessment_date",
+    "fact_provider_day": "provider_id",
+    "fact_follow_up": "participant_id",
+    "fact_clinical_quality": "center_id",
+    "mart_clinical_performance": "visit_date center_id",
+    "mart_hospitalization_risk": "participant_id",
+    "silver_medication": "medication_id",
+    "mart_medication": "participant_id medication_id is_currently_active_flag",
+    "mart_medication_demand": "drug_class center_id",
+    "mart_medication_cost": "participant_id",
+    "mart_medication_safety": "participant_id",
+    "mart_medication_by_site": "center_id",
+    "mart_dispenser_summary": "total_participants total_candidates",
+    "silver_appointment": "appointment_id",
+    "silver_meal_delivery": "participant_id meal_delivery_id",
+    "fact_meal_delivery": "participant_id delivery_id",
+    "silver_notification": "notification_id",
+    "mart_center_daily": "metric_date center_id",
+    "mart_notification_daily": "delivery_rate",
+    "mart_notification_engagement": "notification_type",
+    "mart_notification_by_entity": "related_entity_type",
+    "silver_organization": "organization_id",
+    "silver_center": "center_name",
+    "silver_provider": "provider_id",
+    "mart_provider_compliance": "provider_id",
+    "mart_provider_network": "center_id provider_type",
+    "mart_provider_coverage": "center_id",
+    "silver_governance_rule": "rule_id",
+    "dim_governance_rule": "rule_id rule_category",
+    "silver_violation": "rule_id violation_id",
+    "int_violation_metrics": "rule_category entity_id total_violations",
+    "fact_violation": "entity_id",
+    "mart_compliance_dashboard": "rule_category entity_id total_violations",
+    "silver_identity_link": "participant_id",
+    "mart_identity_resolution": "participant_id",
+    "mart_identity_map": "participant_id",
+    "mart_audit_feed": "participant_id event_timestamp event_date",
 }
 
 
 def _pairs(declared: Mapping[str, str]) -> list[tuple[str, str]]:
-    return [(name, column) for columns, names in declared.items() for name in names.split() for column in columns.split()]
+    return [(name, column) for name, columns in declared.items() for column in columns.split()]
 
 
 def declared_checks() -> list[Check]:

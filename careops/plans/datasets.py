@@ -74,7 +74,7 @@ class MergedTable(Table):
     key: str
 
     def refresh(self, source: Inputs, table: StoredTable, **notes: str) -> None:
-        table.merge(stamped(self.compute(source), source.settings), [self.key], **notes)
+        table.merge(stamped(self.compute(source), source.settings), [self.key], repeated_keys=True, **notes)
 
 
 @dataclass(frozen=True, kw_only=True)

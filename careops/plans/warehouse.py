@@ -58,11 +58,11 @@ class Warehouse:
         return rows.where(f"_source_file < {literal(self._delivered_before)}") if self._delivered_before else rows
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a dataset, or of a feed named as ``raw_<feed>``."""
+        """The rows of a dataset, of any other stored table, or of a feed named as ``raw_<feed>``."""
         if name.startswith("raw_"):
             return self.raw(name.removeprefix("raw_"))
-        dataset = DATASETS[name]
-        if isinstance(dataset, Table) and self.table(name).exists():
+        dataset = DATASETS.get(name)
+        if dataset is None or (isinstance(dataset, Table) and self.table(name).exists()):
             return self.table(name).read()
         return dataset.compute(self)
 
@@ -85,10 +85,10 @@ class Warehouse:
         """Every table that has been written."""
         return [table for table in map(self.table, self.folder.glob("*")) if table.exists()]
 
-    def register_views(self) -> None:
-        """Make every stored table available to ``spark.sql`` under its name."""
-        for table in self.tables():
-            table.read().createOrReplaceTempView(table.name)
+    def register_views(self, *names: str) -> None:
+        """Make datasets or stored tables available to ``spark.sql`` under their names."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
 
     def concurrently(self, work: Callable[[str], Result], names: Iterable[str]) -> list[Result]:
         """Run independent Spark jobs side by side, in the caller's job group."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from careops.functions import literal
 from careops.operators.joins import spread_join
 from careops.operators.shaping import derive, project, summarize
-from careops.sources.scratch import materialize_and_measure
+from careops.sources.scratch import materialize, materialize_and_measure
 
 WEIGHT_DECIMALS = 3
 
@@ -73,5 +73,5 @@ def add_group_effect(scored: DataFrame, group: str, label: str, training: str, p
         expected=f"CAST(sum(CAST({chance} AS DECIMAL(7, 6))) AS DOUBLE) / count(*)",
     )
     blended = f"(observed + {prior_rows} * expected) / (size + {prior_rows})"
-    effects = project(groups, group, shift=f"{logit(blended)} - {logit('expected')}")
+    effects = materialize(project(groups, group, shift=f"{logit(blended)} - {logit('expected')}"))
     return derive(spread_join(scored, effects, group, "left"), log_odds="log_odds + coalesce(shift, 0)").drop("shift")

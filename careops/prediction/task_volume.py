@@ -37,7 +37,8 @@ def weekly_tasks(tasks: DataFrame, activities: DataFrame, participants: DataFram
         "care_plan_activity_id week_start_date",
         tasks="count(week_start_date)",
     ).where("tasks > 0")
-    return summarize(per_activity.join(centers, "care_plan_activity_id"), "center_id week_start_date", tasks="sum(tasks)")
+    placed = per_activity.join(centers, "care_plan_activity_id")
+    return summarize(placed, "center_id week_start_date", tasks="sum(tasks)")
 
 
 def _forecasts(weeks: DataFrame, starts: tuple[int, ...], decays: tuple[float, ...]) -> DataFrame:
@@ -65,7 +66,8 @@ def _forecasts(weeks: DataFrame, starts: tuple[int, ...], decays: tuple[float, .
 
 def forecast_tasks(weekly: DataFrame, first_week: date) -> DataFrame:
     """Forecast and actual tasks for the weeks from the Monday ``first_week`` on, for each center active before it."""
-    weeks = materialize(project(weekly, "center_id tasks", week=f"datediff(week_start_date, {literal(first_week)}) DIV 7"))
+    week_number = f"datediff(week_start_date, {literal(first_week)}) DIV 7"
+    weeks = materialize(project(weekly, "center_id tasks", week=week_number))
     errors = summarize(
         _forecasts(weeks, TRIAL_STARTS, DECAYS),
         "decay",

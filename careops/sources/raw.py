@@ -30,7 +30,8 @@ class RawFeeds:
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The rows of a feed as its files arrive."""
         feed = self._checked(name)
-        reader = self._spark.readStream.schema(feed.table_schema)
+        # By default a stream ignores a file that was last modified a week before the newest one.
+        reader = self._spark.readStream.schema(feed.table_schema).option("maxFileAge", "36500d")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A stream cannot be pointed at a single file, but it can at a pattern, which matches a file or a folder.

@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_made_here: ContextVar[list[str] | None] = ContextVar("made_here", default=None)
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, under the folder that the cluster names in ``spark.checkpoint.dir``."""
@@ -27,6 +32,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_dir(spark, "step")
     rows.write.parquet(path)
+    if (made := _made_here.get()) is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -35,3 +42,17 @@ def materialize_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, *(F.expr(f"{rule} AS {name}") for name, rule in measures.items())))
     return stored, observation.get
+
+
+@contextmanager
+def discarding_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that :func:`materialize` made inside. For work whose result is stored by then."""
+    made: list[str] = []
+    token = _made_here.set(made)
+    try:
+        yield
+    finally:
+        _made_here.reset(token)
+        for location in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(location)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

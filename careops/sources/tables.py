@@ -6,14 +6,14 @@ every write goes to a new folder, and a small record, written last, names the fo
     <table>/data/write_id=<id>/[<partition column>=<value>/]part-*.parquet
     <table>/versions/<number>.json
 
-A stopped job leaves the previous version in force. A table takes one writer at a time. Nothing is ever deleted;
-:meth:`StoredTable.superseded_folders` tells a retention job what it may remove.
+A stopped job leaves the previous version in force. A table is meant for one writer at a time; one that finds itself
+overtaken fails. Nothing is ever deleted: :meth:`StoredTable.superseded_folders` tells a retention job what may go.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -43,15 +43,18 @@ class Layout:
     gather: bool = False
     cluster_by: tuple[str, ...] = ()
 
+    @property
+    def partition_columns(self) -> list[str]:
+        """The partition column as a list, which is empty without one."""
+        return [self.partition_by] if self.partition_by else []
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle the rows into the tasks that write them."""
         if self.cluster_by:
-            order = [self.partition_by, *self.cluster_by] if self.partition_by else self.cluster_by
+            order = [*self.partition_columns, *self.cluster_by]
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        if self.gather:
-            # Unlike repartition, rebalance splits a partition value that holds too many rows for one task.
-            return rows.hint("rebalance", self.partition_by)
-        return rows
+        # Unlike repartition, rebalance splits a partition value that holds too many rows for one task.
+        return rows.hint("rebalance", *self.partition_columns) if self.gather else rows
 
 
 FLAT = Layout()
@@ -59,51 +62,59 @@ FLAT = Layout()
 
 @dataclass(frozen=True)
 class _Version:
-    number: int
-    schema: dict
-    partition_by: str | None
-    folders: list[str]
-    notes: dict[str, str]
+    """One state of a table. Number 0 stands for a table that has not been written."""
+
+    number: int = 0
+    schema: dict = field(default_factory=dict)
+    partition_by: str | None = None
+    folders: list[str] = field(default_factory=list)
+    notes: dict[str, str] = field(default_factory=dict)
 
 
 class StoredTable:
-    """One table inside a warehouse folder."""
+    """One table inside a warehouse folder.
+
+    Every write takes optional ``notes``, such as the build that it belongs to. They are stored in the same step as the
+    data, and last until they are set anew.
+    """
 
     def __init__(self, warehouse: Folder, name: str, layout: Layout = FLAT):
         self.name = name
         self.layout = layout
         self._warehouse = warehouse
-        self._version: _Version | None = None
+        self._version = _Version()
         self._scanned: tuple[int, DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._current() is not None
+        return self._current().number > 0
 
     def note(self, name: str) -> str | None:
-        """A note left by a writer, such as the build that wrote the table. Notes last until they are set anew."""
-        version = self._current()
-        return version.notes.get(name) if version else None
+        """A note that a writer left."""
+        return self._current().notes.get(name)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         version = self._current()
-        if version is None:
+        if not version.number:
             raise FileNotFoundError(f"Table {self.name} has not been written in {self._warehouse.location}")
-        return _own_columns(self._scan_all(version), version.schema)
+        if version.partition_by:
+            # Spark reads the partition column last, wherever it was written.
+            return self._scan_all(version).selectExpr(*(f"`{column['name']}`" for column in version.schema["fields"]))
+        return self._scan_all(version).drop(WRITE_ID)
 
     def replace(self, rows: DataFrame, **notes: str) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, self._write(rows), notes)
+        self._commit(self._current(), rows, self._write(rows), notes)
 
     def replace_partitions(self, values: Iterable[PartitionValue], rows: DataFrame, **notes: str) -> None:
         """Drop the partitions with the given values and add ``rows``, which may belong to any partition."""
-        version = self._current()
-        if version and version.partition_by != self.layout.partition_by:
+        stored = self._current()
+        if stored.folders and stored.partition_by != self.layout.partition_by:
             raise ValueError(f"Table {self.name} is not stored by {self.layout.partition_by}; compact it first")
         dropped = {self._partition_folder(value) for value in values}
-        kept = [folder for folder in version.folders if folder.rpartition("/")[2] not in dropped] if version else []
-        self._commit(rows, kept + self._write(rows), notes)
+        kept = [folder for folder in stored.folders if folder.rpartition("/")[2] not in dropped]
+        self._commit(stored, rows, kept + self._write(rows), notes)
 
     def append(self, rows: DataFrame, **notes: str) -> None:
         """Add rows without touching the stored ones."""
@@ -116,6 +127,7 @@ class StoredTable:
         *,
         among: str = "true",
         replacing: DataFrame | None = None,
+        repeated_keys: bool = False,
         **notes: str,
     ) -> None:
         """Replace the stored rows that share a key with the batch, null matching null, and add the batch.
@@ -128,36 +140,31 @@ class StoredTable:
             key: The columns that identify a row.
             among: A condition that both rows of any match are known to meet, which narrows the search for matches.
             replacing: The keys to remove, where they are not just those of the batch.
+            repeated_keys: Whether many rows may share a key, so that keys are worth deduplicating before the search.
             notes: Notes to store with the new version.
         """
         stored = self._current()
-        if stored is None:
-            self.replace(batch, **notes)
-            return
-
         added = self._write(batch)
-        if replacing is None:
-            replacing = self._scan(batch.schema.jsonValue(), added).where(among)
-        keys = replacing.selectExpr(*key)
-
-        same_layout = stored.partition_by == self.layout.partition_by
-        if same_layout and not column_changes(StructType.fromJson(stored.schema), batch.schema):
-            touched = self._folders_of(matching(self._scan_all(stored).where(among), keys, key))
-        else:
-            touched = set(stored.folders)
+        touched = set(stored.folders)
         if touched:
-            survivors = not_matching(_own_columns(self._scan(stored.schema, touched), stored.schema), keys, key)
-            added += self._write(sync_columns(survivors, batch.schema), arranged=same_layout)
-        self._commit(batch, [folder for folder in stored.folders if folder not in touched] + added, notes)
+            if replacing is None:
+                replacing = self._scan(batch.schema.jsonValue(), added).where(among)
+            keys = replacing.selectExpr(*key).distinct() if repeated_keys else replacing.selectExpr(*key)
+            same_partitions = stored.partition_by == self.layout.partition_by
+            if same_partitions and not column_changes(StructType.fromJson(stored.schema), batch.schema):
+                touched = self._folders_of(matching(self._scan_all(stored).where(among), keys, key))
+            if touched:
+                survivors = sync_columns(not_matching(self._scan(stored.schema, touched), keys, key), batch.schema)
+                added += self._write(survivors)
+        self._commit(stored, batch, [folder for folder in stored.folders if folder not in touched] + added, notes)
 
     def compact(self) -> None:
         """Rewrite the table into well-sized files, after many small merges."""
-        self.replace(self.read().hint("rebalance", *filter(None, [self.layout.partition_by])))
+        self.replace(self.read().hint("rebalance", *self.layout.partition_columns))
 
     def superseded_folders(self) -> list[str]:
         """Paths of data that the current version does not use. They are safe to remove while no job is running."""
-        version = self._current()
-        live = set(version.folders) if version else set()
+        live = set(self._current().folders)
         live_writes = {folder.partition("/")[0] for folder in live}
         unused = []
         for write in self._warehouse.glob(f"{self.name}/data/{WRITE_ID}=*"):
@@ -167,30 +174,23 @@ class StoredTable:
                 unused += [folder for folder in self._partitions_in(write) if folder not in live]
         return [self._data_path(folder) for folder in unused]
 
-    def _current(self) -> _Version | None:
+    def _current(self) -> _Version:
         newest = self._warehouse.last(f"{self.name}/versions/*.json")
         if newest is None:
-            return None
-        if self._version is None or self._version.number != int(newest.removesuffix(".json")):
+            return _Version()
+        if self._version.number != int(newest.removesuffix(".json")):
             self._version = _Version(**json.loads(self._warehouse.read_text(f"{self.name}/versions/{newest}")))
         return self._version
 
-    def _commit(self, rows: DataFrame, folders: list[str], notes: dict[str, str]) -> None:
-        previous = self._current()
-        version = _Version(
-            number=previous.number + 1 if previous else 1,
-            schema=rows.schema.jsonValue(),
-            partition_by=self.layout.partition_by,
-            folders=folders,
-            notes={**previous.notes, **notes} if previous else notes,
-        )
+    def _commit(self, base: _Version, rows: DataFrame, folders: list[str], notes: dict[str, str]) -> None:
+        schema = rows.schema.jsonValue()
+        version = _Version(base.number + 1, schema, self.layout.partition_by, folders, base.notes | notes)
         self._warehouse.create_text(f"{self.name}/versions/{version.number:010d}.json", json.dumps(asdict(version)))
         self._version = version
 
-    def _write(self, rows: DataFrame, arranged: bool = False) -> list[str]:
+    def _write(self, rows: DataFrame) -> list[str]:
         write = f"{WRITE_ID}={uuid.uuid4().hex}"
-        rows = rows if arranged else self.layout.arrange(rows)
-        rows.write.parquet(self._data_path(write), partitionBy=self.layout.partition_by)
+        self.layout.arrange(rows).write.parquet(self._data_path(write), partitionBy=self.layout.partition_by)
         return self._partitions_in(write) if self.layout.partition_by else [write]
 
     def _scan(self, schema: dict, folders: Iterable[str]) -> DataFrame:
@@ -206,11 +206,8 @@ class StoredTable:
 
     def _folders_of(self, scanned: DataFrame) -> set[str]:
         """The folders that the rows were read from; one row per folder leaves the cluster."""
-        column = self.layout.partition_by
-        if not column:
-            return {f"{WRITE_ID}={write}" for (write,) in scanned.select(WRITE_ID).distinct().collect()}
-        places = scanned.select(WRITE_ID, column).distinct().collect()
-        return {f"{WRITE_ID}={write}/{self._partition_folder(value)}" for write, value in places}
+        places = scanned.selectExpr(WRITE_ID, *self.layout.partition_columns).distinct().collect()
+        return {"/".join([f"{WRITE_ID}={write}", *map(self._partition_folder, values)]) for write, *values in places}
 
     def _partitions_in(self, write: str) -> list[str]:
         return [f"{write}/{partition}" for partition in self._warehouse.glob(f"{self.name}/data/{write}/*=*")]
@@ -220,7 +217,3 @@ class StoredTable:
 
     def _data_path(self, folder: str) -> str:
         return self._warehouse.path(f"{self.name}/data/{folder}")
-
-
-def _own_columns(scanned: DataFrame, schema: dict) -> DataFrame:
-    return scanned.selectExpr(*(f"`{field['name']}`" for field in schema["fields"]))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from careops.plans.warehouse import Warehouse
+from careops.sources.scratch import discarding_steps
 from careops.sources.staging import stage
 from careops.streaming.sinks import Sink
 
@@ -20,10 +21,15 @@ def start(
             processed the files that are there now.
         max_files_per_batch: A bound on the size of a batch. Files beyond it go into later batches.
     """
+
+    def absorb(batch: DataFrame, _batch_id: int) -> None:
+        with discarding_steps(warehouse.spark):
+            sink.absorb(batch)
+
     rows = stage(sink.feed, warehouse.feeds.stream(sink.feed, max_files_per_batch))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(lambda batch, _: sink.absorb(batch))
+        rows.writeStream.foreachBatch(absorb)
         .option("checkpointLocation", warehouse.folder.path(f"_checkpoints/{sink.output.name}"))
         .trigger(**trigger)
         .start()

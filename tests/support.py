@@ -87,7 +87,7 @@ def run_sql(statement: str, raw_dir: str | Path) -> pa.Table:
 def assert_matches_sql(frame: DataFrame, statement: str, raw_dir: str | Path) -> int:
     """Assert the same columns, types and rows as the statement gives, and return the number of rows."""
     actual, expected = frame.toArrow(), run_sql(statement, raw_dir)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     tables = (ordered(zip(*table.to_pydict().values(), strict=True)) for table in (actual, expected))
     for got, wanted in zip(*tables, strict=True):

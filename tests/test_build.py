@@ -26,7 +26,8 @@ def test_each_dataset_is_listed_after_its_inputs_and_every_feed_is_used():
 
 
 def test_waves_respect_dependencies_that_pass_through_other_datasets():
-    assert waves(["fact_follow_up", "silver_trip", "silver_visit"]) == [["silver_trip", "silver_visit"], ["fact_follow_up"]]
+    groups = waves(["fact_follow_up", "silver_trip", "silver_visit"])
+    assert groups == [["silver_trip", "silver_visit"], ["fact_follow_up"]]
 
 
 def _statuses(landing) -> list[str]:

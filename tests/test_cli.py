@@ -20,7 +20,7 @@ def test_list_needs_no_session(capsys):
 
 def test_build_refresh_query_and_tidy_up(careops, landing, capsys):
     landing.deliver("clinical_visit", {"visit_id": "V1", "participant_id": "P"}, loaded="2024-01-01")
-    assert careops("build", "silver_visit", "fact_visit") == 0
+    assert careops("build", "fact_visit", "--with-inputs") == 0
     assert careops("check", "fact_visit") == 0
 
     landing.deliver("clinical_visit", {"visit_id": "v1", "participant_id": "P"}, loaded="2024-01-02")

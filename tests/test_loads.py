@@ -42,11 +42,11 @@ def test_a_late_row_waits_for_the_next_full_build(landing):
 
 @pytest.mark.parametrize("stopped_at", ["silver_trip", "fact_trip"])
 def test_a_stopped_trip_load_is_completed_by_the_next(landing, stopping, stopped_at):
-    january, march = at("2024-01-10"), at("2024-03-10")
+    january, february, march = at("2024-01-10"), at("2024-02-10"), at("2024-03-10")
     landing.deliver(
         "transportation",
         {"transport_id": "T1", "scheduled_pickup_time": march},
-        {"transport_id": "t1", "scheduled_pickup_time": at("2024-02-10")},
+        {"transport_id": "t1", "scheduled_pickup_time": february},
         participant_id="P",
         loaded="2024-01-01",
     )
@@ -57,8 +57,8 @@ def test_a_stopped_trip_load_is_completed_by_the_next(landing, stopping, stopped
     landing.warehouse().refresh("silver_trip", "fact_trip")
 
     # With its rival moved to January, the record that was not loaded again now has the latest pickup.
-    assert rows(landing.warehouse().read("silver_trip"), "raw_id ride_date") == [("T1", january), ("t1", at("2024-02-10"))]
-    assert rows(landing.warehouse().read("fact_trip"), "transportation_id ride_date") == [("T1", at("2024-02-10"))]
+    assert rows(landing.warehouse().read("silver_trip"), "raw_id ride_date") == [("T1", january), ("t1", february)]
+    assert rows(landing.warehouse().read("fact_trip"), "transportation_id ride_date") == [("T1", february)]
 
 
 def test_a_corrected_audit_event_moves_to_its_new_date(landing, stopping):

@@ -50,7 +50,8 @@ def test_spread_join_equals_a_plain_join(spark, either_join, how):
     # More keys are busy than the list of busy keys has room for, and null is one of them.
     keys = ["hot"] * 300 + [None] * 80 + ["unmatched"] * 40 + [f"k{n % 12}" for n in range(120)] + ["rare"]
     left = [(key, n % 3) for n, key in enumerate(keys)]
-    right = [("hot", 1), ("hot", 1), ("hot", 2), (None, 3), ("rare", 4), ("unused", 5), *((f"k{n}", n) for n in range(12))]
+    right = [("hot", 1), ("hot", 1), ("hot", 2), (None, 3), ("rare", 4), ("unused", 5)]
+    right += [(f"k{n}", n) for n in range(12)]
     matches = {key: [extra for other, extra in right if key is not None and other == key] for key in keys}
     expected = [(key, n, extra) for key, n in left for extra in matches[key] or ([None] if how == "left" else [])]
 
@@ -78,7 +79,8 @@ def _largest_share(frame) -> float:
 
 @pytest.mark.parametrize("either_join", ["shuffle"], indirect=True)
 def test_no_task_gets_most_of_a_single_key(spark, either_join, fixed_partitions):
-    busy = spark.range(6000).selectExpr("'hot' AS key", "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, id) AS time")
+    every_minute = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, id)"
+    busy = spark.range(6000).selectExpr("'hot' AS key", f"{every_minute} AS time")
     lookup = spark.createDataFrame([("hot", 1)], "key string, extra int")
     assert _largest_share(spread_join(busy, lookup, "key", rows_per_slice=50)) < 0.35
     assert _largest_share(nearest_value(busy, "key", "time", "time", "found", rows_per_slice=50)) < 0.35
@@ -105,9 +107,8 @@ def test_nearest_value_equals_a_search_of_all_rows(spark, tmp_path, either_join,
 
     path = str(tmp_path / "timeline")
     spark.createDataFrame(timeline, "n int, id string, time timestamp_ntz, reading int").write.parquet(path)
-    found = nearest_value(
-        spark.read.parquet(path), "id", "time", "reading", "found", forward=forward, inclusive=inclusive, rows_per_slice=40
-    )
+    options = {"forward": forward, "inclusive": inclusive, "rows_per_slice": 40}
+    found = nearest_value(spark.read.parquet(path), "id", "time", "reading", "found", **options)
     assert rows(found, "n found") == [(n, search(key, time)) for n, key, time, _ in timeline]
 
 

@@ -29,7 +29,8 @@ def roc_area(scores: pd.Series, outcomes: pd.Series) -> float:
 @pytest.mark.parametrize("scale", MARGINS)
 def test_no_show_model_beats_the_rate_of_the_location(spark, data_dir, scale):
     statement = """SELECT raw_id, missed, coalesce(
-            avg(missed) FILTER (early) OVER (PARTITION BY location_type), avg(missed) FILTER (early) OVER ()) AS baseline
+            avg(missed) FILTER (early) OVER (PARTITION BY location_type),
+            avg(missed) FILTER (early) OVER ()) AS baseline
         FROM (
             SELECT *, if(appointment_status = 'NO_SHOW', 1, 0) AS missed, scheduled_date < '2023-11-01' AS early
             FROM current_appointments WHERE appointment_status IN ('COMPLETED', 'NO_SHOW')
@@ -116,7 +117,8 @@ def test_without_training_rows_every_appointment_gets_even_odds(landing):
 def test_a_steady_center_is_forecast_at_its_level_whatever_follows(spark):
     steady = [("STEADY", FIRST_WEEK - timedelta(weeks=back), 10) for back in range(1, 30)]
     weekly = spark.createDataFrame(
-        [*steady, ("STEADY", FIRST_WEEK, 999), ("NEW", FIRST_WEEK, 5)], "center_id string, week_start_date date, tasks long"
+        [*steady, ("STEADY", FIRST_WEEK, 999), ("NEW", FIRST_WEEK, 5)],
+        "center_id string, week_start_date date, tasks long",
     )
     forecast = rows(forecast_tasks(weekly, FIRST_WEEK))
     assert [row[0] for row in forecast] == ["STEADY"] * 4

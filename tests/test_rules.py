@@ -117,7 +117,11 @@ def test_authorisation_coverage_and_refills(outcomes):
         {"prior_authorization_required": True, "coverage_type": "program_plan", "days_supply": 33},
         {"prior_authorization_status": "denied", "coverage_type": "COUPON", "days_supply": -(2**31)},
         last_refill_date=NOON,
-    ) == [("NOT_REQUIRED", False, "UNKNOWN", True), ("UNKNOWN", None, "PROGRAM_PLAN", False), ("DENIED", None, "OTHER", True)]
+    ) == [
+        ("NOT_REQUIRED", False, "UNKNOWN", True),
+        ("UNKNOWN", None, "PROGRAM_PLAN", False),
+        ("DENIED", None, "OTHER", True),
+    ]
 
 
 def test_a_meal_is_late_from_three_in_the_morning(outcomes):
@@ -148,11 +152,16 @@ def test_trip_mileage_equipment_and_cancellation(outcomes):
         "transportation",
         "silver_trip",
         "mileage mileage_band special_equipment_needed requires_special_equipment_flag is_cancelled_with_reason_flag",
-        {"mileage": -1.0, "special_equipment_needed": " ", "transport_status": "cancelled", "cancellation_reason": "ill"},
-        {"mileage": 30.0, "special_equipment_needed": "ramp", "transport_status": "CANCELLED", "cancellation_reason": " "},
-        {"cancellation_reason": "ill"},
+        {"mileage": -1.0, "special_equipment_needed": " ", "cancellation_reason": "ill"},
+        {"mileage": 30.0, "special_equipment_needed": "ramp", "cancellation_reason": " "},
+        {"transport_status": None, "cancellation_reason": "ill"},
         {"transport_id": "  "},
-    ) == [(None, "<5 MI", "OTHER", False, True), (30.0, "30+ MI", "OTHER", True, False), (None, "UNKNOWN", "NONE", False, None)]
+        transport_status="cancelled",
+    ) == [
+        (None, "<5 MI", "OTHER", False, True),
+        (30.0, "30+ MI", "OTHER", True, False),
+        (None, "UNKNOWN", "NONE", False, None),
+    ]
 
 
 def test_contacts_are_kept_only_masked(outcomes, landing):
@@ -211,7 +220,8 @@ def test_equal_utilisations_tie_and_an_unknown_one_ranks_first(landing):
 
 def test_identity_confidence(landing):
     scores = (0.9, 0.8, 0.7, None)
-    landing.deliver("identity_link", *({"participant_id": str(n), "match_confidence_score": scores[n]} for n in range(4)))
+    records = [{"participant_id": str(n), "match_confidence_score": score} for n, score in enumerate(scores)]
+    landing.deliver("identity_link", *records)
     links = landing.warehouse().read("silver_identity_link")
     assert rows(links, "participant_id match_confidence_level is_strong_match_flag") == [
         ("0", "HIGH", True),
@@ -274,7 +284,8 @@ def test_copies_multiply_in_the_marts_without_being_paired(landing):
     copies = 20_000
     task = {"task_instance_id": "T", "actual_duration_minutes": "30", "performed_at": "2024-01-07 09:00:00"}
     landing.deliver("task_instance", *[task] * copies, care_plan_activity_id="A")
-    landing.deliver("care_plan_activity", *[{"program_year": 2024}] * copies, care_plan_activity_id="a", participant_id="P")
+    activity = {"care_plan_activity_id": "a", "participant_id": "P", "program_year": 2024}
+    landing.deliver("care_plan_activity", *[activity] * copies)
     landing.deliver("participant", {"participant_id": "P", "center_id": "C"})
     landing.deliver("task_template")
     landing.deliver(

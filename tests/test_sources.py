@@ -6,8 +6,9 @@ import pyarrow as pa
 import pytest
 
 from careops.jobs.quality import staging_validation
+from careops.sources.files import Folder
 from careops.sources.raw import FeedSchemaError
-from careops.sources.scratch import scratch_dir
+from careops.sources.scratch import discarding_steps, materialize, scratch_dir
 from tests.support import RAW_TABLES, rows, table_schema
 
 
@@ -54,3 +55,11 @@ def test_scratch_space_lies_in_the_folder_that_the_cluster_names():
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_dir(_session(master, {}), "step")
+
+
+def test_only_the_steps_made_inside_the_block_are_discarded(spark):
+    kept = materialize(spark.range(3))
+    with discarding_steps(spark):
+        (file,) = materialize(kept.coalesce(1)).inputFiles()
+    assert Folder(spark, file.rpartition("/")[0]).glob("*") == []
+    assert kept.count() == 3

@@ -1,5 +1,6 @@
 """Streams must end at the batch result, whatever the arrival order and wherever they are stopped."""
 
+import os
 import random
 from datetime import date
 from pathlib import Path
@@ -66,3 +67,12 @@ def test_a_stream_can_start_before_any_file_arrives(landing):
     assert landing.run(streams.stream_trip_upsert).count() == 0
     landing.deliver("transportation", {"transport_id": "T", "participant_id": "P"})
     assert rows(landing.run(streams.stream_trip_upsert), "raw_id") == [("T",)]
+
+
+def test_a_file_with_an_old_modification_time_is_not_ignored(landing):
+    landing.deliver("transportation", {"transport_id": "NEW", "participant_id": "P"})
+    landing.run(streams.stream_trip_upsert)
+    landing.deliver("transportation", {"transport_id": "RESTORED", "participant_id": "P"})
+    long_ago = at("2020-01-01").timestamp()
+    os.utime(max(Path(landing.raw_dir).rglob("part-*")), (long_ago, long_ago))
+    assert rows(landing.run(streams.stream_trip_upsert), "raw_id") == [("NEW",), ("RESTORED",)]

@@ -43,6 +43,28 @@ def test_a_failed_write_leaves_the_previous_version(open_table, events):
     assert open_table().note("build") == "first"
 
 
+def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(open_table, events, monkeypatch):
+    open_table().replace(events(("a", MONDAY, 1)))
+    arrange = Layout.arrange
+
+    def overtake(layout, frame):
+        monkeypatch.undo()
+        open_table().append(events(("b", MONDAY, 2)))
+        return arrange(layout, frame)
+
+    monkeypatch.setattr(Layout, "arrange", overtake)
+    with pytest.raises(FileExistsError):
+        open_table().merge(events(("c", MONDAY, 3)), ["id"])
+    assert rows(open_table().read(), "id") == [("a",), ("b",)]
+
+
+def test_a_repeated_key_replaces_all_its_rows(open_table, events):
+    table = open_table()
+    table.replace(events(("a", MONDAY, 1), ("a", MONDAY, 1), ("b", MONDAY, 1)))
+    table.merge(events(("a", MONDAY, 2), ("a", MONDAY, 3), ("a", MONDAY, 3)), ["id"], repeated_keys=True)
+    assert rows(table.read(), "id n") == [("a", 2), ("a", 3), ("a", 3), ("b", 1)]
+
+
 def test_a_table_can_be_replaced_from_itself_and_earlier_reads_stay_valid(open_table, events):
     table = open_table()
     table.replace(events(("a", MONDAY, 1)))
@@ -57,9 +79,10 @@ def test_a_merge_rewrites_only_the_partitions_that_lose_a_row(open_table, events
     before = _files(table)
 
     batch = events(("b", FRIDAY, 2), (None, MONDAY, 2))
+    merged = [("a", MONDAY, 1), ("b", FRIDAY, 2), ("c", None, 1), (None, MONDAY, 2)]
     for _ in range(2):
         table.merge(batch, ["id"])
-        assert rows(open_table(BY_DAY).read()) == [("a", MONDAY, 1), ("b", FRIDAY, 2), ("c", None, 1), (None, MONDAY, 2)]
+        assert rows(open_table(BY_DAY).read()) == merged
     assert [file.parent.name for file in before & _files(table)] == ["day=2024-01-01"]
     assert all(file.exists() for file in before)
 
