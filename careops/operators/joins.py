@@ -45,7 +45,8 @@ def spread_join(
 
     Skew does not matter if the rows are few, or if the lookup is small enough for Spark to broadcast. Otherwise each
     busy key is cut into slices, and its lookup rows are repeated once per slice. Adaptive execution cannot be relied on
-    for this: it does not split a join whose lookup comes straight from an aggregation or window.
+    for this: it does not split a join whose lookup comes straight from an aggregation or window. It can, however, still
+    split the spread inner join where it is the lookup that is skewed.
 
     Args:
         rows: The side that may be skewed. Its key column is read twice.

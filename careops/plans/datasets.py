@@ -12,6 +12,7 @@ from careops.operators.history import apply_snapshot, open_versions
 from careops.operators.merging import high_water_mark, loaded_after, matching
 from careops.operators.shaping import derive
 from careops.settings import Settings
+from careops.sources.scratch import materialize
 from careops.sources.tables import FLAT, Layout, StoredTable
 
 
@@ -110,7 +111,7 @@ class IncrementalTable(Table):
         offered = source.read(self.inputs)
         taken = loaded_after(offered, self.input_stamp, mark)
         if self.whole_records and mark is not None:
-            taken = matching(offered, taken, [self.key])
+            taken = matching(offered, materialize(taken.select(self.key)), [self.key])
         batch = stamped(self.apply([taken], source.settings), source.settings)
 
         if self.version_key and source.settings.keep_versions:

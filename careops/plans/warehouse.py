@@ -47,7 +47,7 @@ class Warehouse:
         return other
 
     def with_deliveries_before(self, day: str | None) -> Self:
-        """The same warehouse, seeing only raw files delivered before a day (``yyyy-MM-dd``), or all for None."""
+        """The same warehouse, seeing only raw files delivered before ``yyyy-MM`` or ``yyyy-MM-dd``; all for None."""
         other = copy.copy(self)
         other._delivered_before = day
         return other

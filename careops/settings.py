@@ -22,6 +22,10 @@ class Settings:
     as_of: datetime = DEFAULT_AS_OF
     keep_versions: bool = True
 
+    def __post_init__(self):
+        if not isinstance(self.as_of, datetime) or self.as_of.tzinfo:
+            raise ValueError(f"as_of must be a datetime without a zone, like the times in the feeds: {self.as_of!r}")
+
     def month_start(self, months_back: int) -> datetime:
         """Midnight on the first day of the month that lies ``months_back`` before that of ``as_of``."""
         year, month = divmod(self.as_of.year * 12 + self.as_of.month - 1 - months_back, 12)

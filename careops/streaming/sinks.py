@@ -35,7 +35,15 @@ class Sink(ABC):
 
 
 def _news(table: StoredTable, batch: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    return newer_than_stored(batch, table.read(), key, recency) if table.exists() else batch
+    """The batch rows that the table does not yet hold in this or a newer version.
+
+    The table is first narrowed to the batch's keys. With the batch stored, Spark knows whether those fit a broadcast,
+    and if so the table is only scanned, not shuffled.
+    """
+    if not table.exists():
+        return batch
+    batch = materialize(batch)
+    return newer_than_stored(batch, matching(table.read(), batch, key), key, recency)
 
 
 def _days_of(rows: DataFrame, time: str) -> set[date | None]:
@@ -48,10 +56,13 @@ def _among(day: str, days: set[date | None]) -> str:
     return f"({day} IN ({known}) OR {day} IS NULL)" if None in days else f"{day} IN ({known})"
 
 
+def _in_months_of(days: set[date | None]) -> str:
+    return _among("month", {day and day.replace(day=1) for day in days})
+
+
 def _on_days(details: DataFrame, time: str, days: set[date | None]) -> DataFrame:
     """The rows of some days from a table that is stored by month. Other months are not read."""
-    months = {day and day.replace(day=1) for day in days}
-    return details.where(f"{_among('month', months)} AND {_among(f'to_date({time})', days)}")
+    return details.where(f"{_in_months_of(days)} AND {_among(f'to_date({time})', days)}")
 
 
 class CurrentTrips(Sink):
@@ -82,7 +93,11 @@ class AuditFeed(Sink):
 
 
 class CenterNotifications(Sink):
-    """Daily notification figures per center, recomputed for the days that a notification enters or leaves."""
+    """Daily notification figures per center, recomputed for the days that a notification enters or leaves.
+
+    The figures are written before the notifications. Once those are merged, a replay could no longer tell which days
+    they had left.
+    """
 
     feed = "notification"
 
@@ -99,19 +114,20 @@ class CenterNotifications(Sink):
             send_delay_minutes hours_to_read""",
             month="trunc(sent_at, 'month')",
         )
-        news = materialize(_news(self._current, batch, key, ["loaded_timestamp", "source_file"]))
+        batch = materialize(batch)
+        if not self._current.exists():
+            self.output.replace(notifications.daily_by_center(batch))
+            self._current.replace(batch)
+            return
 
-        # The figures are written first. Once the notifications are merged, a replay could no longer tell which days
-        # they had left.
-        if self._current.exists():
-            stored = self._current.read()
-            days = _days_of(stack([news, matching(stored, news, key)]), "sent_at")
-            recomputed = notifications.daily_by_center(upsert(_on_days(stored, "sent_at", days), news, key))
-            untouched = self.output.read().where(f"NOT {holds(_among('metric_date', days))}")
-            self.output.replace(stack([untouched, recomputed]).hint("rebalance"))
-        else:
-            self.output.replace(notifications.daily_by_center(news))
-        self._current.merge(news, key)
+        stored = self._current.read()
+        rivals = materialize(matching(stored, batch, key))
+        news = newer_than_stored(batch, rivals, key, ["loaded_timestamp", "source_file"])
+        days = _days_of(stack([batch, rivals]), "sent_at")
+        recomputed = notifications.daily_by_center(upsert(_on_days(stored, "sent_at", days), news, key))
+        untouched = self.output.read().where(f"NOT {holds(_among('metric_date', days))}")
+        self.output.replace(stack([untouched, recomputed]).hint("rebalance"))
+        self._current.merge(news, key, among=_in_months_of(days))
 
 
 class HourlyPhiAccess(Sink):
@@ -131,7 +147,8 @@ class HourlyPhiAccess(Sink):
         self._accesses.append(batch)
 
         counts = audit.hourly_phi_access(_on_days(self._accesses.read(), "event_timestamp", days))
-        self.output.merge(derive(counts, month="trunc(hour_start, 'month')"), ["actor_id", "hour_start"])
+        counts = derive(counts, month="trunc(hour_start, 'month')")
+        self.output.merge(counts, ["actor_id", "hour_start"], among=_in_months_of(days))
 
 
 class ParticipantChanges(Sink):

@@ -1,5 +1,7 @@
 """Every job against its independent SQL statement, and on feeds without rows."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from careops.jobs import all_jobs, expected_sql, with_shared_sql
@@ -37,10 +39,22 @@ def test_every_statement_belongs_to_a_job():
     assert STATEMENTS.keys() <= JOBS.keys()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, data_dir, name):
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir) -> dict[str, Future]:
+    """The outcome of every selected comparison. Jobs on little data mostly wait, so they are run side by side."""
     raw_dir = str(data_dir / "sf0.01")
-    assert assert_matches_sql(JOBS[name](spark, raw_dir), STATEMENTS[name], raw_dir) > 0
+    selected = [item for item in request.session.items if item.function is test_job_matches_its_statement]
+
+    def compare(name: str) -> int:
+        return assert_matches_sql(JOBS[name](spark, raw_dir), STATEMENTS[name], raw_dir)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in (item.callspec.params["name"] for item in selected)}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_statement(comparisons, name):
+    assert comparisons[name].result() > 0
 
 
 @pytest.mark.parametrize("either_join", ["shuffle"], indirect=True)

@@ -336,3 +336,62 @@ def test_basic_kpi_tables(landing):
     assert rows(warehouse.read("kpi_appointments"), "appointment_date completed overdue_count") == [(NOON.date(), 1, 2)]
     assert rows(warehouse.read("kpi_providers")) == [("V", 3, 2, 1, 66.67, 33.33, 2)]
     assert rows(warehouse.read("kpi_services")) == [("DENTAL", 3, 1, 33.33)]
+
+
+def test_a_task_is_credited_to_every_assignment_and_described_by_its_template(landing):
+    landing.deliver("task_template", {"task_template_id": "W", "task_name": "Wash"}, {"task_template_id": "x"})
+    landing.deliver(
+        "task_instance",
+        {"task_instance_id": "T1", "task_template_id": "w", "actual_duration_minutes": "480.5"},
+        {"task_instance_id": "T2", "task_template_id": "x"},
+        care_plan_activity_id="A",
+    )
+    landing.deliver("care_plan_activity", {"care_plan_activity_id": "A", "participant_id": "p", "program_year": 2023})
+    landing.deliver("participant")
+    landing.deliver(
+        "caregiver_assignment",
+        {"assignment_id": "1", "caregiver_id": "NOW", "end_date": TODAY},
+        {"assignment_id": "2", "caregiver_id": "PAST", "end_date": days(-1)},
+        participant_id="P",
+        is_active=True,
+    )
+    warehouse = landing.warehouse()
+    activity = warehouse.read("fact_caregiver_activity_described")
+    assert rows(activity, "task_instance_id caregiver_id is_active_flag is_long_task_flag task_name") == [
+        ("T1", "NOW", True, True, "Wash"),
+        ("T1", "PAST", False, True, "Wash"),
+        ("T2", "NOW", True, None, None),
+        ("T2", "PAST", False, None, None),
+    ]
+    assert rows(warehouse.read("int_homecare_task"), "task_instance_id participant_id program_year task_name") == [
+        ("T1", "P", 2023, "Wash"),
+        ("T2", "P", 2023, None),
+    ]
+
+
+def test_center_and_organisation_marts_take_each_maximum_on_its_own(landing):
+    landing.deliver(
+        "service_area",
+        {"service_area_id": "1", "quality_rating": 5.0, "enrolled_count": 10, "enrollment_capacity": 10},
+        {"service_area_id": "2", "quality_rating": 4.0, "enrolled_count": 2, "enrollment_capacity": 30},
+        {"service_area_id": "3", "quality_rating": 4.5, "last_cms_audit_date": days(-400), "contract_status": "active"},
+        organization_id="O",
+        center_id="C",
+        eligible_population=50,
+        last_cms_audit_date=days(-100),
+        accreditation_expiry_date=days(90),
+    )
+    read = landing.warehouse().read
+    quality = "quality_rating_tier is_cms_audit_overdue_flag avg_days_since_cms_audit avg_days_since_state_audit"
+    assert rows(read("mart_center_quality"), quality) == [("GOOD", True, 200.0, None)]
+    capacity = "enrollment_capacity utilization_rate eligible_not_enrolled_count is_at_capacity_flag"
+    assert rows(read("mart_center_utilization"), capacity) == [(30, 1.0, 48, True)]
+    standing = "is_accredited_flag is_expired is_expiring_soon is_contract_active cms_audit_overdue"
+    assert rows(read("mart_organization_compliance"), standing) == [(None, False, True, True, True)]
+    assert rows(read("mart_organization_performance"), "total_service_areas utilization_rate") == [(3, 0.3)]
+
+
+def test_a_read_rate_can_exceed_one(landing):
+    statuses = enumerate(["READ", "read", "DELIVERED"])
+    landing.deliver("notification", *({"notification_id": str(n), "delivery_status": status} for n, status in statuses))
+    assert rows(landing.warehouse().read("mart_notification_engagement"), "read_rate unread_rate") == [(2.0, 1.0)]
