@@ -47,7 +47,7 @@ def activity_centers(activities: DataFrame, participants: DataFrame) -> DataFram
 
 def tasks_with_center(tasks: DataFrame, centers: DataFrame) -> DataFrame:
     """Described tasks with the center of their activity."""
-    placed = spread_join(tasks, centers, "care_plan_activity_id", "left")
+    placed = spread_join(tasks, centers, "care_plan_activity_id", "left", measure=True)
     return placed.withColumnRenamed("actual_duration_minutes", "duration_minutes")
 
 
@@ -69,7 +69,7 @@ def _weighted(tasks: DataFrame, columns: str, templates: DataFrame, plans: DataF
     matches = summarize(plans, f"care_plan_activity_id {attributes}", plan_copies="count(*)")
     narrow = project(tasks, f"care_plan_activity_id task_template_id {columns}")
     categorized = spread_join(narrow, kinds, "task_template_id", "left")
-    joined = spread_join(categorized, matches, "care_plan_activity_id", "left")
+    joined = spread_join(categorized, matches, "care_plan_activity_id", "left", measure=True)
     return derive(joined, copies="coalesce(template_copies, 1) * coalesce(plan_copies, 1)")
 
 

@@ -41,7 +41,7 @@ def caregiver_activity(tasks: DataFrame, activities: DataFrame, teams: DataFrame
         task_minutes="actual_duration_minutes",
     )
     return project(
-        spread_join(performed, responsible.drop("participant_id"), "care_plan_activity_id"),
+        spread_join(performed, responsible.drop("participant_id"), "care_plan_activity_id", measure=True),
         "caregiver_id task_instance_id task_template_id center_id performed_at task_minutes is_active_flag",
         is_long_task_flag=f"task_minutes > {LONG_TASK_MINUTES}",
         caregiver_activity_sk=surrogate_key("caregiver_id", "task_instance_id"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careops.operators.shaping import project, summarize
+from careops.sources.scratch import materialize
 
 # The number of rows of one key above which that key is split over several tasks.
 ROWS_PER_SLICE = 50_000
@@ -39,7 +40,13 @@ def busy_keys(rows: DataFrame, key: str, rows_per_slice: int) -> DataFrame:
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, rows_per_slice: int = ROWS_PER_SLICE
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    measure: bool = False,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """The same rows as ``rows.join(lookup, key, how)``, with the busiest keys of ``rows`` split over many tasks.
 
@@ -53,12 +60,16 @@ def spread_join(
         lookup: The other side. It may have several rows per key.
         key: The column to join on. Null matches nothing, but may well be the busiest key of a left join.
         how: ``inner`` or ``left``.
+        measure: Store the lookup first to learn its true size. Spark far overestimates the size of a join, so this
+            pays where the lookup is one and the rows are much larger.
         rows_per_slice: The number of rows of one key above which it is split.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Cannot spread a join of type {how}")
     if has_small_inputs(rows) or fits_broadcast(lookup):
         return rows.join(lookup, key, how)
+    if measure:
+        return spread_join(rows, materialize(lookup), key, how, rows_per_slice=rows_per_slice)
 
     busy = busy_keys(rows, key, rows_per_slice)
 

@@ -65,6 +65,13 @@ def test_spread_join_equals_a_plain_join(spark, either_join, how):
     assert rows(joined) == ordered(expected)
 
 
+def test_a_measured_lookup_that_turns_out_small_is_broadcast(spark, capsys):
+    large = spark.range(10**9).selectExpr("id % 100 AS key")
+    lookup = spark.range(100).join(spark.range(10**6), "id").selectExpr("id AS key", "id AS extra")
+    spread_join(large, lookup, "key", measure=True).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 @pytest.fixture
 def fixed_partitions(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
