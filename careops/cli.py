@@ -87,10 +87,10 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 def _list() -> None:
     print("Datasets:")
     for name, dataset in DATASETS.items():
-        print(f"  {name:<36}{type(dataset).__name__:<18}from {', '.join(dataset.inputs.split())}")
+        print(f"  {name} ({type(dataset).__name__} from {', '.join(dataset.inputs.split())})\n      {dataset.summary}")
     print("Jobs:")
     for name, job in all_jobs().items():
-        print(f"  {name:<36}{inspect.getdoc(job).splitlines()[0]}")
+        print(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _parser() -> argparse.ArgumentParser:

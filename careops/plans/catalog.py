@@ -65,9 +65,8 @@ CREDIT_INPUTS = "stg_task_instance silver_care_plan_activity int_care_team"
 
 
 def _exposing(name: str, columns: str = "*") -> View:
-    """A view that offers another dataset, or some of its columns, under a stable name."""
-
     def keep_columns(rows: DataFrame) -> DataFrame:
+        """The input, or some of its columns, under the name by which reports know it."""
         return project(rows, columns)
 
     return View(keep_columns, name)
@@ -310,6 +309,7 @@ STREAM_LAYOUTS = {
     "live_trip": BY_TRIP_MONTH,
     "live_audit_feed": BY_EVENT_DATE,
     "live_notification": Layout(partition_by="month"),
+    "live_participant_history": Layout(partition_by="is_current"),
     "live_phi_access": Layout(partition_by="month"),
     "live_phi_access_hourly": Layout(partition_by="month"),
 }

@@ -1,8 +1,10 @@
 """The kinds of dataset, each with its way of being kept up to date."""
 
+import inspect
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -44,6 +46,12 @@ class View:
     inputs: str
     dated: bool = False
 
+    @property
+    def summary(self) -> str:
+        """What the dataset holds, in one line from its transform's docstring."""
+        function = self.transform.func if isinstance(self.transform, partial) else self.transform
+        return inspect.getdoc(function).splitlines()[0]
+
     def compute(self, source: Inputs) -> DataFrame:
         """The whole dataset, from its inputs as they are now."""
         return self.apply([source.read(name) for name in self.inputs.split()], source.settings)

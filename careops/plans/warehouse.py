@@ -15,7 +15,7 @@ from careops.plans.catalog import DATASETS, layout_of, waves
 from careops.plans.datasets import Table
 from careops.settings import DEFAULTS, Settings
 from careops.sources.files import Folder
-from careops.sources.raw import RawFeeds
+from careops.sources.raw import open_feeds
 from careops.sources.scratch import scratch_dir
 from careops.sources.tables import StoredTable
 
@@ -35,7 +35,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS):
         self.spark = spark
         self.settings = settings
-        self.feeds = RawFeeds(spark, raw_dir)
+        self.feeds = open_feeds(spark, raw_dir)
         self.folder = Folder(spark, settings.warehouse_dir or scratch_dir(spark, "warehouse"))
         self._delivered_before: str | None = None
         self._tables: dict[str, StoredTable] = {}

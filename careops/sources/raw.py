@@ -1,21 +1,26 @@
 """Reading raw feeds, in batch or as a stream, always with their declared schemas."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from careops.sources.feeds import FEEDS, Feed
 from careops.sources.files import Folder
 
+CATALOG_PREFIX = "catalog:"
+
 
 class FeedSchemaError(ValueError):
     """A raw table lacks columns that its feed declares."""
 
 
-class RawFeeds:
-    """The folder in which raw tables land, each as a file or folder named ``<table>.parquet``."""
+class RawFeeds(ABC):
+    """The place where the raw tables land."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str):
+    def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = Folder(spark, raw_dir)
         self._frames: dict[str, DataFrame] = {}
         self._columns: dict[str, set[str] | None] = {}
 
@@ -23,25 +28,23 @@ class RawFeeds:
         """All rows of a feed. Its files are listed once, so that every step of a run sees the same rows."""
         if name not in self._frames:
             feed = self._checked(name)
-            table = self._spark.read.schema(feed.table_schema).parquet(self._folder.path(f"{feed.table}.parquet"))
-            self._frames.setdefault(name, _feed_rows(table, feed))
+            self._frames.setdefault(name, _feed_rows(self._read_table(feed), feed))
         return self._frames[name]
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The rows of a feed as its files arrive."""
         feed = self._checked(name)
         # By default a stream ignores a file that was last modified a week before the newest one.
-        reader = self._spark.readStream.schema(feed.table_schema).option("maxFileAge", "36500d")
+        reader = self._spark.readStream.option("maxFileAge", "36500d")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # A stream cannot be pointed at a single file, but it can at a pattern, which matches a file or a folder.
-        return _feed_rows(reader.parquet(self._folder.path(f"{{{feed.table}.parquet}}")), feed)
+        return _feed_rows(self._stream_table(feed, reader), feed)
 
     def _checked(self, name: str) -> Feed:
         """Spark would read a missing column as nulls, which would silently empty every table downstream."""
         feed = FEEDS[name]
         if feed.table not in self._columns:
-            self._columns[feed.table] = self._folder.parquet_columns(f"{feed.table}.parquet")
+            self._columns[feed.table] = self._column_paths(feed.table)
         found = self._columns[feed.table]
         if found is not None:
             present = {path.lower() for path in found}
@@ -50,6 +53,63 @@ class RawFeeds:
                 raise FeedSchemaError(f"Feed {name}: {feed.table} lacks the declared columns {', '.join(missing)}")
         return feed
 
+    @abstractmethod
+    def _column_paths(self, table: str) -> set[str] | None:
+        """The dotted paths of a table's columns, or None if they are not known yet."""
+
+    @abstractmethod
+    def _read_table(self, feed: Feed) -> DataFrame:
+        """The declared part of a feed's table."""
+
+    @abstractmethod
+    def _stream_table(self, feed: Feed, reader: DataStreamReader) -> DataFrame:
+        """The declared part of a feed's table as a stream."""
+
+
+class ParquetFeeds(RawFeeds):
+    """Raw tables in one folder, each a file or folder named ``<table>.parquet``."""
+
+    def __init__(self, spark: SparkSession, raw_dir: str):
+        super().__init__(spark)
+        self._folder = Folder(spark, raw_dir)
+
+    def _column_paths(self, table: str) -> set[str] | None:
+        return self._folder.parquet_columns(f"{table}.parquet")
+
+    def _read_table(self, feed: Feed) -> DataFrame:
+        return self._spark.read.schema(feed.table_schema).parquet(self._folder.path(f"{feed.table}.parquet"))
+
+    def _stream_table(self, feed: Feed, reader: DataStreamReader) -> DataFrame:
+        # A stream cannot be pointed at a single file, but it can at a pattern, which matches a file or a folder.
+        return reader.schema(feed.table_schema).parquet(self._folder.path(f"{{{feed.table}.parquet}}"))
+
+
+class CatalogFeeds(RawFeeds):
+    """Raw tables in one database of the session's catalog, in whatever format they are stored."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark)
+        self._database = database
+
+    def _column_paths(self, table: str) -> set[str]:
+        schema = self._spark.table(f"{self._database}.{table}").schema
+        structs = [column for column in schema if isinstance(column.dataType, StructType)]
+        return {*schema.names, *(f"{column.name}.{field}" for column in structs for field in column.dataType.names)}
+
+    def _read_table(self, feed: Feed) -> DataFrame:
+        return self._spark.table(f"{self._database}.{feed.table}").to(StructType.fromDDL(feed.table_schema))
+
+    def _stream_table(self, feed: Feed, reader: DataStreamReader) -> DataFrame:
+        return reader.table(f"{self._database}.{feed.table}").to(StructType.fromDDL(feed.table_schema))
+
+
+def open_feeds(spark: SparkSession, location: str) -> RawFeeds:
+    """The raw feeds in a folder or, for ``catalog:<database>``, in a database."""
+    location = str(location)
+    if location.startswith(CATALOG_PREFIX):
+        return CatalogFeeds(spark, location.removeprefix(CATALOG_PREFIX))
+    return ParquetFeeds(spark, location)
+
 
 def _feed_rows(table: DataFrame, feed: Feed) -> DataFrame:
     if not feed.shared_table:

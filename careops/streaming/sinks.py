@@ -154,7 +154,8 @@ class HourlyPhiAccess(Sink):
 class ParticipantChanges(Sink):
     """A type-2 history of status and center, derived anew for the participants in a batch.
 
-    A late row can split a version or make one redundant, so every state ever received is kept in a log.
+    A late row can split a version or make one redundant, so every state ever received is kept in a log. Only the
+    versions that come out differently are merged, so closed ones are rarely rewritten.
     """
 
     feed = "participant"
@@ -173,10 +174,12 @@ class ParticipantChanges(Sink):
             self.output.replace(self._versions(self._log.read()))
             return
         people = materialize(project(staged, "participant_id").distinct())
+        before = materialize(spread_join(self.output.read(), people, "participant_id"))
+        after = materialize(self._versions(spread_join(self._log.read(), people, "participant_id")))
         self.output.merge(
-            self._versions(spread_join(self._log.read(), people, "participant_id")),
+            not_matching(after, before, after.columns),
             ["participant_id", "valid_from"],
-            replacing=spread_join(self.output.read(), people, "participant_id"),
+            replacing=not_matching(before, after, after.columns),
         )
 
     def _versions(self, log: DataFrame) -> DataFrame:

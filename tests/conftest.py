@@ -1,14 +1,14 @@
 """The Spark session, the sample data, and made-up raw feeds for single tests."""
 
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
 
 import pytest
 
 from careops.session import create_session
 from careops.sources.files import Folder
-from tests.support import Landing
+from tests.support import Landing, without_broadcasts
 
 
 @pytest.fixture(scope="session")
@@ -42,11 +42,8 @@ def landing(spark, tmp_path) -> Landing:
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request, spark):
     """Run a test once as small data is joined, and once as data too large for any broadcast is."""
-    setting = "spark.sql.autoBroadcastJoinThreshold"
-    if request.param == "shuffle":
-        spark.conf.set(setting, "-1")
-    yield
-    spark.conf.unset(setting)
+    with without_broadcasts(spark) if request.param == "shuffle" else nullcontext():
+        yield
 
 
 @pytest.fixture

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -48,10 +49,17 @@ class Landing:
             rows = [row | {feed_name: row, "record_no": next(self._numbers)} for row in rows]
         self.add_file(feed.table, pa.Table.from_pylist(rows, schema=table_schema(feed.table)))
 
+    def add_empty_tables(self) -> None:
+        for table in RAW_TABLES:
+            self.add_file(table, table_schema(table).empty_table())
+
     def add_file(self, table: str, rows: pa.Table) -> None:
         folder = Path(self.raw_dir) / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, folder / f"part-{next(self._numbers):05d}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        name = f"part-{next(self._numbers):05d}.parquet"
+        pq.write_table(rows, folder / f".{name}")
+        (folder / f".{name}").rename(folder / name)
 
 
 def table_schema(table: str) -> pa.Schema:
@@ -59,6 +67,16 @@ def table_schema(table: str) -> pa.Schema:
     return pa.unify_schemas(schemas)
 
 
+@contextmanager
+def without_broadcasts(spark: SparkSession):
+    """Make Spark treat all data as too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 

@@ -1,12 +1,15 @@
-"""Every job against its independent SQL statement, and on feeds without rows."""
+"""Every job against its independent SQL statement, on sample feeds and on corrupted ones, and on feeds without rows."""
 
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from careops.jobs import all_jobs, expected_sql, with_shared_sql
 from careops.jobs.participants import participants_served_estimate
-from tests.support import RAW_TABLES, assert_matches_sql, rows, run_sql, table_schema
+from tests.roughening import roughen
+from tests.support import RAW_TABLES, Landing, assert_matches_sql, rows, run_sql, without_broadcasts
 
 JOBS = all_jobs()
 STATEMENTS = expected_sql()
@@ -39,36 +42,69 @@ def test_every_statement_belongs_to_a_job():
     assert STATEMENTS.keys() <= JOBS.keys()
 
 
+def _side_by_side(request, test, work: Callable[[str], int]) -> dict[str, Future]:
+    """Do the work for every selected case of a test at once, since jobs on little data mostly wait."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
+def _comparing(spark, raw_dir: str) -> Callable[[str], int]:
+    return lambda name: assert_matches_sql(JOBS[name](spark, raw_dir), STATEMENTS[name], raw_dir)
+
+
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir) -> dict[str, Future]:
-    """The outcome of every selected comparison. Jobs on little data mostly wait, so they are run side by side."""
-    raw_dir = str(data_dir / "sf0.01")
-    selected = [item for item in request.session.items if item.function is test_job_matches_its_statement]
+def compared(request, spark, data_dir):
+    return _side_by_side(request, test_job_matches_its_statement, _comparing(spark, str(data_dir / "sf0.01")))
 
-    def compare(name: str) -> int:
-        return assert_matches_sql(JOBS[name](spark, raw_dir), STATEMENTS[name], raw_dir)
 
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(compare, name) for name in (item.callspec.params["name"] for item in selected)}
+@pytest.fixture(scope="module")
+def rough_feeds(spark, data_dir, tmp_path_factory) -> str:
+    landing = Landing(spark, tmp_path_factory.mktemp("rough"))
+    for seed, table in enumerate(RAW_TABLES):
+        landing.add_file(table, roughen(pq.read_table(data_dir / "sf0.01" / f"{table}.parquet"), seed))
+    return landing.raw_dir
+
+
+@pytest.fixture(scope="module")
+def compared_on_rough_feeds(request, spark, rough_feeds):
+    return _side_by_side(request, test_job_matches_its_statement_on_rough_feeds, _comparing(spark, rough_feeds))
+
+
+@pytest.fixture(scope="module")
+def compared_without_broadcasts(request, spark, rough_feeds):
+    compare = _comparing(spark, rough_feeds)
+    with without_broadcasts(spark):
+        return _side_by_side(request, test_job_matches_its_statement_without_broadcasts, compare)
+
+
+@pytest.fixture(scope="module")
+def sizes_without_data(request, spark, tmp_path_factory):
+    landing = Landing(spark, tmp_path_factory.mktemp("empty"))
+    landing.add_empty_tables()
+    return _side_by_side(
+        request, test_job_copes_with_empty_feeds, lambda name: len(JOBS[name](spark, landing.raw_dir).collect())
+    )
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_statement(compared, name):
+    assert compared[name].result() > 0
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(comparisons, name):
-    assert comparisons[name].result() > 0
+def test_job_matches_its_statement_on_rough_feeds(compared_on_rough_feeds, name):
+    assert compared_on_rough_feeds[name].result() > 0
 
 
-@pytest.mark.parametrize("either_join", ["shuffle"], indirect=True)
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_job_matches_its_statement_without_broadcasts(spark, data_dir, either_join, name):
-    raw_dir = str(data_dir / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, raw_dir), STATEMENTS[name], raw_dir)
+def test_job_matches_its_statement_without_broadcasts(compared_without_broadcasts, name):
+    assert compared_without_broadcasts[name].result() > 0
 
 
 @pytest.mark.parametrize("name", [*ROWS_WITHOUT_DATA, *STATEFUL])
-def test_job_copes_with_empty_feeds(landing, name):
-    for table in RAW_TABLES:
-        landing.add_file(table, table_schema(table).empty_table())
-    assert len(landing.run(JOBS[name]).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_job_copes_with_empty_feeds(sizes_without_data, name):
+    assert sizes_without_data[name].result() == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 def test_participants_served_is_close_to_the_exact_count(spark, data_dir):

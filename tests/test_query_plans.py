@@ -31,8 +31,9 @@ def plan(capsys):
 
 @pytest.mark.parametrize("either_join", ["shuffle"], indirect=True)
 def test_large_inputs_need_no_pairing_no_single_task_and_no_unbounded_broadcast(warehouse, plan, either_join):
-    for name in stored(MAIN | BASIC):
-        text = plan(warehouse.read(name))
+    names = stored(MAIN | BASIC)
+    for name, frame in zip(names, warehouse.concurrently(warehouse.read, names), strict=True):
+        text = plan(frame)
         assert not UNSCALABLE.search(text), name
         assert ("SinglePartition" in text) == (name in ONE_ROW), name
         for columns in re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", text):

@@ -5,11 +5,13 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
+from careops import Warehouse
 from careops.jobs.quality import staging_validation
+from careops.jobs.streams import stream_trip_upsert
 from careops.sources.files import Folder
 from careops.sources.raw import FeedSchemaError
 from careops.sources.scratch import discarding_steps, materialize, scratch_dir
-from tests.support import RAW_TABLES, rows, table_schema
+from tests.support import rows, table_schema
 
 
 def test_a_missing_column_is_named(landing):
@@ -33,14 +35,30 @@ def test_a_missing_table_is_named(landing):
 
 
 def test_staging_drops_null_keys_but_not_blank_ones(landing):
-    for table in RAW_TABLES:
-        landing.add_file(table, table_schema(table).empty_table())
+    landing.add_empty_tables()
     landing.deliver("provider", {"provider_id": "V1"}, {"provider_id": " ", "provider_name": ""}, {})
 
     assert rows(landing.warehouse().read("stg_provider"), "provider_id") == [(" ",)]
     assert rows(landing.run(staging_validation).where("rows_read > 0")) == [("provider", 3, 1, 2)]
 
 
+def test_feeds_can_be_read_and_streamed_from_catalog_tables(spark, landing, tmp_path):
+    landing.deliver("transportation", {"transport_id": "T", "participant_id": "p"})
+    landing.deliver("center", {"center_id": " c1"})
+    spark.sql(f"CREATE DATABASE bronze LOCATION '{tmp_path / 'bronze'}'")
+    for table in ("raw_transportation", "raw_catalog"):
+        with_extra_column = spark.read.parquet(f"{landing.raw_dir}/{table}.parquet").selectExpr("1 AS extra", "*")
+        with_extra_column.write.format("orc").saveAsTable(f"bronze.{table}")
+    spark.range(1).write.saveAsTable("bronze.raw_medication")
+
+    warehouse = Warehouse(spark, "catalog:bronze", landing.settings)
+    assert rows(warehouse.read("silver_center"), "center_id") == [("C1",)]
+    assert rows(warehouse.read("silver_trip")) == rows(landing.warehouse().read("silver_trip"))
+    assert rows(stream_trip_upsert(spark, "catalog:bronze", landing.settings), "participant_id") == [("P",)]
+    with pytest.raises(FeedSchemaError, match="medication_id"):
+        warehouse.read("stg_medication")
+
+
 def _session(master: str, settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)

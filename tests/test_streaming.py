@@ -11,7 +11,7 @@ import pytest
 from careops.jobs import expected_sql, streams
 from careops.sources.feeds import FEEDS
 from careops.streaming import sinks
-from careops.streaming.runner import catch_up
+from careops.streaming.runner import catch_up, start
 from tests.support import assert_matches_sql, at, rows
 
 # Each sink with its job and the table that it writes last in a batch.
@@ -76,3 +76,16 @@ def test_a_file_with_an_old_modification_time_is_not_ignored(landing):
     long_ago = at("2020-01-01").timestamp()
     os.utime(max(Path(landing.raw_dir).rglob("part-*")), (long_ago, long_ago))
     assert rows(landing.run(streams.stream_trip_upsert), "raw_id") == [("NEW",), ("RESTORED",)]
+
+
+def test_a_running_stream_picks_up_new_files(landing):
+    landing.deliver("transportation", {"transport_id": "T", "participant_id": "P"}, loaded="2024-01-01")
+    warehouse = landing.warehouse()
+    query = start(warehouse, sinks.CurrentTrips(warehouse), interval="1 second")
+    try:
+        query.processAllAvailable()
+        landing.deliver("transportation", {"transport_id": "T", "participant_id": "P"}, transport_status="COMPLETED")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(landing.warehouse().read("live_trip"), "trip_status") == [("COMPLETED",)]
