@@ -1,6 +1,7 @@
 """Flags, controlled vocabularies and bands."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
 from careops.functions.literals import literal
 
@@ -17,9 +18,10 @@ def indicator(condition: str) -> str:
     return f"if({condition}, 1, 0)"
 
 
-def one_of(code: str, values: Iterable[str]) -> str:
+def one_of(code: str, values: Iterable[str | date]) -> str:
     """Whether the code is among the values; null for a null code."""
-    return f"({code} IN ({', '.join(map(literal, values))}))"
+    listed = ", ".join(map(literal, values))
+    return f"({code} IN ({listed}))" if listed else "false"
 
 
 def vocabulary(code: str, allowed: Iterable[str], *, missing: str = "UNKNOWN", unlisted: str = "OTHER") -> str:

@@ -118,17 +118,17 @@ def ancestors(links: DataFrame) -> DataFrame:
 
     The result has one row per node and level, so it suits shallow hierarchies such as those of organisations.
     """
-    jumps = materialize(_known_parents(links).where("parent IS NOT NULL"))
-    pairs, size = project(links, "node", ancestor="node"), None
+    steps = _known_parents(links).selectExpr("node", "stack(2, node, 0, parent, 1) AS (ancestor, distance)")
+    found, reach = steps.where("ancestor IS NOT NULL"), 1
     while True:
-        farther = spread_join(pairs, project(jumps, "parent", ancestor="node"), "ancestor")
-        grown = stack([pairs, project(farther, "node", ancestor="parent")]).distinct()
-        pairs, progress = materialize_and_measure(grown, size="count(*)")
-        if progress["size"] == size:
-            return pairs
-        size = progress["size"]
-        doubled = spread_join(jumps, project(jumps, parent="node", grandparent="parent"), "parent")
-        jumps = materialize(project(doubled, "node", parent="grandparent"))
+        pairs, progress = materialize_and_measure(
+            summarize(found, "node ancestor", distance="min(distance)"), farthest="max(distance)"
+        )
+        if progress["farthest"] != reach:
+            return pairs.drop("distance")
+        frontier = project(pairs.where(f"distance = {reach}"), "node", via="ancestor")
+        beyond = spread_join(frontier, project(pairs, "ancestor", via="node", distance=f"distance + {reach}"), "via")
+        found, reach = stack([pairs, beyond.drop("via")]), 2 * reach
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

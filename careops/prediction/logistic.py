@@ -7,8 +7,8 @@ are taken as decimals, and scoring is a plain column expression.
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +52,10 @@ def fit_log_odds(examples: DataFrame, label: str, features: Sequence[str], penal
     if not positives or not negatives:
         return literal(math.log((positives + 1) / (negatives + 1)))
 
-    learner = LogisticRegression(weightCol="weight", regParam=penalty / totals["examples"], standardization=False)
+    # With few features, this solver's Newton steps need only a handful of passes over the examples. It takes the
+    # penalty relative to the examples' total variance.
+    variance = positives * negatives / (positives + negatives)
+    learner = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty / variance)
     model = learner.fit(merged.withColumn("features", array_to_vector(F.col("features"))))
     weights = [literal(round(float(weight), WEIGHT_DECIMALS)) for weight in (model.intercept, *model.coefficients)]
     return " + ".join(f"{weight} * ({term})" for weight, term in zip(weights, ("1", *features), strict=True))

@@ -19,11 +19,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from careops.functions import one_of
+from careops.operators.joins import has_small_inputs
 from careops.operators.merging import column_changes, matching, not_matching, sync_columns
 from careops.sources.files import Folder
 
 WRITE_ID = "write_id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+SMALL_WRITE_TASKS = 8
 
 PartitionValue = date | bool | int | None
 
@@ -53,8 +56,13 @@ class Layout:
         if self.cluster_by:
             order = [*self.partition_columns, *self.cluster_by]
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        if not self.gather:
+            return rows
+        if has_small_inputs(rows):
+            # The cost of a small write lies in opening its many files, which rebalancing would leave to one task.
+            return rows.repartition(SMALL_WRITE_TASKS, *self.partition_columns)
         # Unlike repartition, rebalance splits a partition value that holds too many rows for one task.
-        return rows.hint("rebalance", *self.partition_columns) if self.gather else rows
+        return rows.hint("rebalance", *self.partition_columns)
 
 
 FLAT = Layout()
@@ -150,12 +158,13 @@ class StoredTable:
             if replacing is None:
                 replacing = self._scan(batch.schema.jsonValue(), added).where(among)
             keys = replacing.selectExpr(*key).distinct() if repeated_keys else replacing.selectExpr(*key)
+            affected = self._scan_all(stored)
             same_partitions = stored.partition_by == self.layout.partition_by
             if same_partitions and not column_changes(StructType.fromJson(stored.schema), batch.schema):
-                touched = self._folders_of(matching(self._scan_all(stored).where(among), keys, key))
+                touched = self._folders_of(matching(affected.where(among), keys, key))
+                affected = affected.where(one_of(self._folder_of_row, sorted(touched)))
             if touched:
-                survivors = sync_columns(not_matching(self._scan(stored.schema, touched), keys, key), batch.schema)
-                added += self._write(survivors)
+                added += self._write(sync_columns(not_matching(affected, keys, key), batch.schema))
         self._commit(stored, batch, [folder for folder in stored.folders if folder not in touched] + added, notes)
 
     def compact(self) -> None:
@@ -204,10 +213,17 @@ class StoredTable:
             scanned = self._scanned = (version.number, self._scan(version.schema, version.folders))
         return scanned[1]
 
+    @property
+    def _folder_of_row(self) -> str:
+        """The folder of a scanned row. It is made of partition columns, so a filter on it skips other folders."""
+        parts = [f"'{WRITE_ID}='", WRITE_ID]
+        for column in self.layout.partition_columns:
+            parts += [f"'/{column}='", f"coalesce(CAST({column} AS STRING), '{NULL_PARTITION}')"]
+        return f"concat({', '.join(parts)})"
+
     def _folders_of(self, scanned: DataFrame) -> set[str]:
         """The folders that the rows were read from; one row per folder leaves the cluster."""
-        places = scanned.selectExpr(WRITE_ID, *self.layout.partition_columns).distinct().collect()
-        return {"/".join([f"{WRITE_ID}={write}", *map(self._partition_folder, values)]) for write, *values in places}
+        return {folder for (folder,) in scanned.selectExpr(self._folder_of_row).distinct().collect()}
 
     def _partitions_in(self, write: str) -> list[str]:
         return [f"{write}/{partition}" for partition in self._warehouse.glob(f"{self.name}/data/{write}/*=*")]

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from careops.domains import audit, notifications, transport
-from careops.functions import holds, literal
+from careops.functions import holds, one_of
 from careops.operators.history import versions_from_changes
 from careops.operators.joins import spread_join
 from careops.operators.latest import latest_per_key
@@ -52,8 +52,8 @@ def _days_of(rows: DataFrame, time: str) -> set[date | None]:
 
 
 def _among(day: str, days: set[date | None]) -> str:
-    known = ", ".join(literal(value) for value in sorted(days - {None})) or "NULL"
-    return f"({day} IN ({known}) OR {day} IS NULL)" if None in days else f"{day} IN ({known})"
+    known = one_of(day, sorted(days - {None}))
+    return f"({known} OR {day} IS NULL)" if None in days else known
 
 
 def _in_months_of(days: set[date | None]) -> str:

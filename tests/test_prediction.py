@@ -10,6 +10,7 @@ from careops.jobs import with_shared_sql
 from careops.jobs.predictions import acute_visit_model, center_workload_forecast, no_show_model
 from careops.operators.shaping import derive
 from careops.prediction.acute_visits import score_acute_risk
+from careops.prediction.logistic import fit_log_odds, probability
 from careops.prediction.no_shows import score_no_shows
 from careops.prediction.task_volume import forecast_tasks
 from tests.support import at, rows, run_sql
@@ -114,6 +115,20 @@ def test_without_training_rows_every_appointment_gets_even_odds(landing):
     assert rows(landing.run(no_show_model)) == [("A", "P", 1, 0.5)]
 
 
+@pytest.mark.parametrize(
+    ("examples", "low", "high"),
+    [
+        pytest.param([(1.0, 0), (1.0, 1), (1.0, 1), (1.0, 1)], 0.74, 0.76, id="constant feature"),
+        pytest.param([(0.0, 0), (1.0, 1)], 0.5, 0.6, id="two separable examples"),
+        pytest.param([(0.0, 0)] * 5000 + [(1.0, 1)] * 500, 0.9, 1.0, id="many separable examples"),
+    ],
+)
+def test_degenerate_training_sets_still_give_sensible_odds(spark, examples, low, high):
+    frame = spark.createDataFrame(examples, "x double, outcome int")
+    log_odds = fit_log_odds(frame, "outcome", ["x", "x", "0"], penalty=4.0)
+    assert low < frame.where("x = 1").selectExpr(probability(log_odds)).first()[0] <= high
+
+
 def test_a_steady_center_is_forecast_at_its_level_whatever_follows(spark):
     steady = [("STEADY", FIRST_WEEK - timedelta(weeks=back), 10) for back in range(1, 30)]
     weekly = spark.createDataFrame(
