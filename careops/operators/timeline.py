@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careops.functions import hour_number, microsecond_number
-from careops.operators.joins import ROWS_PER_SLICE, busy_keys, has_small_inputs
+from careops.operators.joins import ROWS_PER_SLICE, busy_keys, has_small_inputs, spread_join
 from careops.operators.shaping import derive, project, stack, summarize
 from careops.sources.scratch import materialize
 
@@ -22,9 +22,9 @@ def nearest_value(
 ) -> DataFrame:
     """Give each row the nearest non-null value among the earlier (or later) rows of its key.
 
-    This is one running maximum per key. As that would send all rows of a busy key through one task, such a key is cut
-    into clock hours. Its rows that find nothing in their own hour take the value carried over from other hours, which
-    is worked out on one row per hour.
+    This is one running maximum per key. As that would send all rows of a busy key through one task, such a key is
+    reduced to its distinct instants, and those are searched one clock hour at a time. An instant that finds nothing in
+    its own hour takes the value carried over from other hours. The answers are then joined back to the rows.
 
     Args:
         rows: The timeline. Rows without key or time neither give nor receive a value.
@@ -34,34 +34,34 @@ def nearest_value(
         output: The name of the added column.
         forward: Look at later rows instead of earlier ones.
         inclusive: Whether rows at the very same instant count, the row itself among them.
-        rows_per_slice: The number of rows of one key above which it is cut into hours.
+        rows_per_slice: The number of rows of one key above which it counts as busy.
     """
     placed = f"{key} IS NOT NULL AND {time} IS NOT NULL"
     sign = "-" if forward else ""
     position = f"{sign}{microsecond_number(time)}"
     offer = f"if({placed} AND {value} IS NOT NULL, struct({position} AS position, {value} AS value), NULL)"
     frame = f"ORDER BY {position} RANGE BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if inclusive else '1 PRECEDING'}"
-
+    nearest = f"if({placed}, max({offer}) OVER (PARTITION BY {key} {frame}), NULL).value AS {output}"
     if has_small_inputs(rows):
-        nearest = f"max({offer}) OVER (PARTITION BY {key} {frame})"
-        return derive(rows, **{output: f"if({placed}, {nearest}, NULL).value"})
+        return rows.selectExpr("*", nearest)
 
-    # The rows are read three times: to find the busy keys, to summarise their hours, and to be answered.
+    # The rows are read several times below, so they are computed only once.
     stored = materialize(rows)
-    scattered = f"xxhash64(spark_partition_id(), {', '.join(rows.columns)})"
     flagged = stored.join(busy_keys(stored, key, rows_per_slice), F.expr(f"{key} <=> _busy_key"), "left")
-    hour = f"{sign}{hour_number(time)}"
+    quiet = flagged.where("_slices IS NULL").selectExpr(*rows.columns, nearest)
+    busy = project(flagged.where("_slices IS NOT NULL"), " ".join(rows.columns), _instant=f"struct({key}, {time})")
 
-    hours = summarize(
-        derive(flagged.where(f"_slices IS NOT NULL AND {placed}"), _slice=hour), f"{key} _slice", _best=f"max({offer})"
+    timed = derive(busy.where(placed), _hour=f"{sign}{hour_number(time)}")
+    instants = summarize(timed, f"{key} _hour {time}", _best=f"max({offer})")
+    hours = summarize(timed, f"{key} _hour", _best=f"max({offer})")
+    other_hours = f"PARTITION BY {key} ORDER BY _hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carried = project(hours, f"{key} _hour", _carried=f"max(_best) OVER ({other_hours})")
+    answers = instants.join(carried, [key, "_hour"]).selectExpr(
+        f"struct({key}, {time}) AS _instant",
+        f"coalesce(max(_best) OVER (PARTITION BY {key}, _hour {frame}), _carried).value AS {output}",
     )
-    other_hours = f"PARTITION BY {key} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = project(hours, f"{key} _slice", _carried=f"max(_best) OVER ({other_hours})")
-
-    sliced = derive(flagged, _slice=f"CASE WHEN _slices IS NULL THEN 0 WHEN {placed} THEN {hour} ELSE {scattered} END")
-    nearest = f"coalesce(max({offer}) OVER (PARTITION BY {key}, _slice {frame}), _carried)"
-    answered = sliced.join(carried, [key, "_slice"], "left")
-    return answered.selectExpr(*rows.columns, f"if({placed}, {nearest}, NULL).value AS {output}")
+    answered = spread_join(busy, answers, "_instant", "left", rows_per_slice=rows_per_slice)
+    return quiet.unionByName(answered.drop("_instant"))
 
 
 def asof_join(

@@ -12,7 +12,7 @@ from tests.support import Landing, without_broadcasts
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = create_session(
         {
             "spark.master": "local[*]",
@@ -20,6 +20,7 @@ def spark():
             # On little data, the optimising compiler takes more time than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving exposes any rule that lets the session's zone shift a timestamp.
             "spark.sql.session.timeZone": "America/New_York",

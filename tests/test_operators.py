@@ -90,7 +90,9 @@ def test_no_task_gets_most_of_a_single_key(spark, either_join, fixed_partitions)
     busy = spark.range(6000).selectExpr("'hot' AS key", f"{every_minute} AS time")
     lookup = spark.createDataFrame([("hot", 1)], "key string, extra int")
     assert _largest_share(spread_join(busy, lookup, "key", rows_per_slice=50)) < 0.35
-    assert _largest_share(nearest_value(busy, "key", "time", "time", "found", rows_per_slice=50)) < 0.35
+    all_at_once = spark.range(6000).selectExpr("id", "'hot' AS key", "TIMESTAMP_NTZ '2024-01-01' AS time")
+    for timeline in (busy, all_at_once):
+        assert _largest_share(nearest_value(timeline, "key", "time", "time", "found", rows_per_slice=50)) < 0.35
 
 
 @pytest.mark.parametrize("forward", [False, True])
