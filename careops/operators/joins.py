@@ -72,14 +72,14 @@ def spread_join(
         return spread_join(rows, materialize(lookup), key, how, rows_per_slice=rows_per_slice)
 
     busy = busy_keys(rows, key, rows_per_slice)
-
-    def sliced(side: DataFrame, slice_rule: str) -> DataFrame:
-        known = side.join(busy, F.expr(f"{key} <=> _busy_key"), "left")
-        return known.selectExpr(*side.columns, f"{slice_rule} AS _slice")
-
-    # A row's slice depends only on its input split and content, so a task that is run again after the loss of an
-    # executor sends it to the same place, and identical rows from different splits still part ways.
-    scatter = f"xxhash64(spark_partition_id(), {', '.join(rows.columns)})"
-    left = sliced(rows, f"if(_slices IS NULL, 0, pmod({scatter}, _slices))")
-    right = sliced(lookup, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
-    return left.join(right, [key, "_slice"], how).drop("_slice")
+    left, right = (side.join(busy, F.expr(f"{key} <=> _busy_key"), "left") for side in (rows, lookup))
+
+    # Busy rows are dealt out to their slices in turn, which parts even exact copies. They are first put into an order
+    # that depends only on their content, so a task that is run again after the loss of an executor deals the same way.
+    content = ", ".join(rows.columns)
+    order = [F.expr(f"if(_slices IS NULL, NULL, {function}({content}))") for function in ("xxhash64", "struct")]
+    dealt = left.sortWithinPartitions(*order).selectExpr(
+        *rows.columns, "pmod(monotonically_increasing_id(), coalesce(_slices, 1)) AS _slice"
+    )
+    repeated = right.selectExpr(*lookup.columns, "explode(sequence(0L, coalesce(_slices, 1) - 1)) AS _slice")
+    return dealt.join(repeated, [key, "_slice"], how).drop("_slice")

@@ -91,10 +91,25 @@ def test_no_task_gets_most_of_a_single_key(spark, either_join, fixed_partitions)
     lookup = spark.createDataFrame([("hot", 1)], "key string, extra int")
     assert _largest_share(spread_join(busy, lookup, "key", rows_per_slice=50)) < 0.35
     all_at_once = spark.range(6000).selectExpr("id", "'hot' AS key", "TIMESTAMP_NTZ '2024-01-01' AS time")
-    for timeline in (busy, all_at_once):
+    copies = busy.selectExpr("key", "to_date(time) AS time").where("time = '2024-01-01'")
+    for timeline in (busy, all_at_once, copies):
         assert _largest_share(nearest_value(timeline, "key", "time", "time", "found", rows_per_slice=50)) < 0.35
 
 
+@pytest.mark.parametrize("either_join", ["shuffle"], indirect=True)
+def test_a_rerun_task_sends_each_row_to_the_same_place_in_any_input_order(spark, either_join, fixed_partitions):
+    records = [("hot", n % 40, None) for n in range(200)] + [("hot", None, n % 40) for n in range(200)]
+    records += [(f"rare{n}", n, n) for n in range(30)]
+    lookup = spark.createDataFrame([("hot", 1)], "key string, extra int")
+
+    def placement(seed: int) -> list[tuple]:
+        shuffled = random.Random(seed).sample(records, len(records))
+        split = spark.createDataFrame(shuffled, "key string, a int, b int").coalesce(1)
+        return rows(spread_join(split, lookup, "key", "left", rows_per_slice=10), "spark_partition_id() *")
+
+    assert placement(1) == placement(2)
+
+
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("inclusive", [False, True])
 def test_nearest_value_equals_a_search_of_all_rows(spark, tmp_path, either_join, forward, inclusive):
