@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careops.operators.shaping import project, summarize
-from careops.sources.scratch import materialize
+from careops.sources.scratch import materialize, materialize_and_measure
 
 # The number of rows of one key above which that key is split over several tasks.
 ROWS_PER_SLICE = 50_000
@@ -26,17 +26,23 @@ def has_small_inputs(rows: DataFrame) -> bool:
     return _within_broadcast_limit(rows, [scans.apply(index) for index in range(scans.size())])
 
 
-def busy_keys(rows: DataFrame, key: str, rows_per_slice: int) -> DataFrame:
-    """The keys with too many rows for one task, as ``_busy_key``, each with the number of ``_slices`` that it needs.
+def busy_keys(sizes: DataFrame, key: str, rows_per_slice: int) -> DataFrame | None:
+    """The keys with too many ``_rows`` for one task, as ``_busy_key``, each with the number of ``_slices`` that it needs.
 
-    The list has at most one entry per shuffle partition, which bounds its broadcast. Nothing is lost by that: a key
+    The list is computed at once and stored, so plans that use it do not repeat the counting. It is None if no key is
+    busy. It has at most one entry per shuffle partition, which bounds its broadcast. Nothing is lost by that: a key
     that is left off holds no more than an average partition's share of the rows, and is simply processed whole.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = summarize(rows, key, _rows="count(*)").where(f"_rows > {rows_per_slice}")
-    busiest = sizes.orderBy(F.desc("_rows"), key).limit(partitions)
+    partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busiest = sizes.where(f"_rows > {rows_per_slice}").orderBy(F.desc("_rows"), key).limit(partitions)
     slices = f"least(ceil(_rows / {rows_per_slice}), {8 * partitions})"
-    return F.broadcast(project(busiest, _busy_key=key, _slices=slices))
+    stored, found = materialize_and_measure(project(busiest, _busy_key=key, _slices=slices), keys="count(*)")
+    return F.broadcast(stored) if found["keys"] else None
+
+
+def key_sizes(rows: DataFrame, key: str) -> DataFrame:
+    """Each value of the key with its number of ``_rows``."""
+    return summarize(rows, key, _rows="count(*)")
 
 
 def spread_join(
@@ -46,6 +52,7 @@ def spread_join(
     how: str = "inner",
     *,
     measure: bool = False,
+    sizes: DataFrame | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """The same rows as ``rows.join(lookup, key, how)``, with the busiest keys of ``rows`` split over many tasks.
@@ -56,12 +63,13 @@ def spread_join(
     split the spread inner join where it is the lookup that is skewed.
 
     Args:
-        rows: The side that may be skewed. Its key column is read twice.
+        rows: The side that may be skewed. Its keys are counted first. If some are busy, it is read twice more.
         lookup: The other side. It may have several rows per key.
         key: The column to join on. Null matches nothing, but may well be the busiest key of a left join.
         how: ``inner`` or ``left``.
         measure: Store the lookup first to learn its true size. Spark far overestimates the size of a join, so this
             pays where the lookup is one and the rows are much larger.
+        sizes: The :func:`key_sizes` of the rows, if they are at hand. Keys that cannot be busy may be missing.
         rows_per_slice: The number of rows of one key above which it is split.
     """
     if how not in ("inner", "left"):
@@ -69,17 +77,19 @@ def spread_join(
     if has_small_inputs(rows) or fits_broadcast(lookup):
         return rows.join(lookup, key, how)
     if measure:
-        return spread_join(rows, materialize(lookup), key, how, rows_per_slice=rows_per_slice)
-
-    busy = busy_keys(rows, key, rows_per_slice)
-    left, right = (side.join(busy, F.expr(f"{key} <=> _busy_key"), "left") for side in (rows, lookup))
+        return spread_join(rows, materialize(lookup), key, how, sizes=sizes, rows_per_slice=rows_per_slice)
+    busy = busy_keys(key_sizes(rows, key) if sizes is None else sizes, key, rows_per_slice)
+    if busy is None:
+        return rows.join(lookup, key, how)
 
     # Busy rows are dealt out to their slices in turn, which parts even exact copies. They are first put into an order
     # that depends only on their content, so a task that is run again after the loss of an executor deals the same way.
-    content = ", ".join(rows.columns)
-    order = [F.expr(f"if(_slices IS NULL, NULL, {function}({content}))") for function in ("xxhash64", "struct")]
-    dealt = left.sortWithinPartitions(*order).selectExpr(
-        *rows.columns, "pmod(monotonically_increasing_id(), coalesce(_slices, 1)) AS _slice"
+    is_busy = F.expr(f"{key} <=> _busy_key")
+    order = [F.expr(f"{function}({', '.join(rows.columns)})") for function in ("xxhash64", "struct")]
+    crowded = rows.join(busy, is_busy).sortWithinPartitions(*order)
+    dealt = crowded.selectExpr(*rows.columns, "pmod(monotonically_increasing_id(), _slices) AS _slice")
+    calm = rows.join(busy, is_busy, "left_anti").selectExpr(*rows.columns, "0L AS _slice")
+    repeated = lookup.join(busy, is_busy, "left").selectExpr(
+        *lookup.columns, "explode(sequence(0L, coalesce(_slices, 1) - 1)) AS _slice"
     )
-    repeated = right.selectExpr(*lookup.columns, "explode(sequence(0L, coalesce(_slices, 1) - 1)) AS _slice")
-    return dealt.join(repeated, [key, "_slice"], how).drop("_slice")
+    return calm.union(dealt).join(repeated, [key, "_slice"], how).drop("_slice")

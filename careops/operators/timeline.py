@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careops.functions import hour_number, microsecond_number
-from careops.operators.joins import ROWS_PER_SLICE, busy_keys, has_small_inputs, spread_join
+from careops.operators.joins import ROWS_PER_SLICE, busy_keys, has_small_inputs, key_sizes, spread_join
 from careops.operators.shaping import derive, project, stack, summarize
 from careops.sources.scratch import materialize
 
@@ -47,7 +47,10 @@ def nearest_value(
 
     # The rows are read several times below, so they are computed only once.
     stored = materialize(rows)
-    flagged = stored.join(busy_keys(stored, key, rows_per_slice), F.expr(f"{key} <=> _busy_key"), "left")
+    crowded = busy_keys(key_sizes(stored, key), key, rows_per_slice)
+    if crowded is None:
+        return stored.selectExpr("*", nearest)
+    flagged = stored.join(crowded, F.expr(f"{key} <=> _busy_key"), "left")
     quiet = flagged.where("_slices IS NULL").selectExpr(*rows.columns, nearest)
     busy = project(flagged.where("_slices IS NOT NULL"), " ".join(rows.columns), _instant=f"struct({key}, {time})")
 

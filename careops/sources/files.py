@@ -23,6 +23,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.location}/{name}"
 
+    def uri(self) -> str:
+        """The folder's location with its scheme, for readers that do not know the cluster's default file system."""
+        return self._fs.makeQualified(self._path_class(self.location)).toUri().toASCIIString()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted base names of the entries that match."""
         return [status.getPath().getName() for status in self._fs.globStatus(self._resolve(pattern)) or []]

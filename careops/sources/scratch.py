@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,12 @@ from pyspark.sql import functions as F
 _made_here: ContextVar[list[str] | None] = ContextVar("made_here", default=None)
 
 
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """Scratch space for a local session that names none. It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="careops-", ignore_cleanup_errors=True)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet, under the folder that the cluster names in ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -19,8 +26,7 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="careops-")
-        context.setCheckpointDir(root)
+        root = _local_root().name
     return f"{root.rstrip('/')}/careops/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
