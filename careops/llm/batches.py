@@ -9,7 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
@@ -44,9 +46,12 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser, which spreads every bit of a 64-bit number over all others."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
 
 
 def sliding(values: np.ndarray, length: int, combine) -> np.ndarray:
@@ -61,7 +66,7 @@ def sliding(values: np.ndarray, length: int, combine) -> np.ndarray:
 
 def gram_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length`` consecutive 64-bit codes."""
-    return sliding(codes, length, lambda left, right: scramble(scramble(left) + right))
+    return sliding(codes, length, lambda left, right: scramble(left * _GOLDEN_RATIO + right))
 
 
 def sum_by(owners: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:

@@ -2,8 +2,8 @@
 
 An entry is a line of URL key, timestamp and JSON details, as in CDXJ, so lines sort into capture histories. Each task
 that scans archives sorts their entries into runs. Sampled lines then cut all runs into the same key ranges, and each
-range's runs are merged by a tree of losers (Knuth, TAOCP 5.4.1). The ranges divide whole lines, not URLs, so the history
-of a much captured URL is spread over several tasks.
+range's runs are merged by a tree of losers (Knuth, TAOCP 5.4.1). The ranges divide whole lines, not URLs, so the
+history of a much captured URL is spread over several tasks.
 
 Runs travel in blocks. A merge needs a run's next block exactly when it has passed the last line of the one before, so
 Spark delivers blocks in that order and a task holds one block per run. More runs than ``fan_in`` take several passes.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from careops.llm.frames import store, store_and_measure
 from careops.llm.warc import Record, scan_archive
-from careops.operators.shaping import project
+from careops.operators.shaping import derive, project
 
 RUN_LINES = 100_000
 BLOCK_LINES = 32
@@ -34,7 +34,11 @@ _SPLITTER_CHARS = 1024
 _BLOCKS = "shard int, run long, after string, position long, lines array<string>"
 _DETAILS = """url string, record_type string, digest string, payload_bytes long, page_id long, refers_to long,
     archive string, offset long, length long"""
-_URL = re.compile(r"[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(?::(?:80|443)|(:\d+))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?")
+_URL = re.compile(
+    r"""[a-z][a-z0-9+.-]*:// (?:[^/?#]*@)? (?:www\d*\.)? (?P<host>[^/?#]*?) (?::80|:443|(?P<port>:\d+))?
+    (?P<path>/[^?#]*)? (?:\?(?P<query>[^#]*))? (?:\#.*)?""",
+    re.VERBOSE,
+)
 
 
 def url_key(url: str) -> str:
@@ -124,7 +128,8 @@ def _cut_runs(batches: Iterator[pa.RecordBatch], splitters: Broadcast) -> Iterat
         for block in batch.to_pylist():
             for shard, lines in groupby(block["lines"], shard_of):
                 continues = block["after"] is not None and shard_of(block["after"]) == shard
-                pieces.append(block | {"shard": shard, "after": block["after"] if continues else None, "lines": list(lines)})
+                after = block["after"] if continues else None
+                pieces.append(block | {"shard": shard, "after": after, "lines": list(lines)})
         yield pa.RecordBatch.from_pylist(pieces, batch.schema)
 
 
@@ -180,7 +185,7 @@ def capture_histories(
     # Until they are cut, runs are numbered within the task that made them, and ``shard`` holds that task.
     blocks, most = store_and_measure(scanned, tasks="coalesce(max(shard), 0) + 1", runs="coalesce(max(run), 0) + 1")
     cut = partial(_cut_runs, splitters=spark.sparkContext.broadcast(_splitters(blocks, shards)))
-    numbered = project(blocks, "shard", run=f"run * {most['tasks']} + shard", after="after", position="position", lines="lines")
+    numbered = derive(blocks, run=f"run * {most['tasks']} + shard")
     blocks, runs = numbered.mapInArrow(cut, _BLOCKS), most["tasks"] * most["runs"]
     while True:
         grouped = blocks.selectExpr("*", f"run div {fan_in} AS merge").repartitionById(shards, "shard")
@@ -191,5 +196,5 @@ def capture_histories(
 
     lines = blocks.selectExpr("shard", "position", "posexplode(lines) AS (number, line)")
     fields = project(lines, "shard", position="position + number", field="split(line, ' ', 3)")
-    entries = project(fields, "shard position", url_key="field[0]", timestamp="field[1]", details=f"from_json(field[2], '{_DETAILS}')")
+    entries = derive(fields, url_key="field[0]", timestamp="field[1]", details=f"from_json(field[2], '{_DETAILS}')")
     return entries.select("shard", "position", "url_key", "timestamp", "details.*")

@@ -56,8 +56,8 @@ def _numbered(conversations: DataFrame, section_turns: int) -> DataFrame:
     )
     opening = "min(struct(turn, role, if(role = 'system', text, NULL) AS system)).system"
     stretches = summarize(turns, "stretch", turns="count(*)", system=opening)
-    earlier = "PARTITION BY stretch.conv_id ORDER BY stretch.number NULLS LAST"
-    bases = project(stretches, "stretch", base=f"sum(turns) OVER ({earlier}) - turns", system=f"first(system) OVER ({earlier})")
+    so_far = "OVER (PARTITION BY stretch.conv_id ORDER BY stretch.number NULLS LAST)"
+    bases = project(stretches, "stretch", base=f"sum(turns) {so_far} - turns", system=f"first(system) {so_far}")
     return project(
         turns.join(bases, "stretch"),
         "role text system",
@@ -138,7 +138,7 @@ def format_windows(
 
 
 def _choose_spans(room: str, history_turns: int, history_tokens: int) -> str:
-    """Indexes into ``turns`` for each window: its history begins at ``oldest``, its new turns go from ``first`` to ``last``."""
+    """Each window as indexes into ``turns``: history from ``oldest`` on, and new turns from ``first`` to ``last``."""
     through = "turns[i].before + turns[i].tokens"
     oldest = f"""array_min(filter(sequence(greatest(i - {history_turns}, 0), i), j -> j = i OR (
         turns[i].before - turns[j].before <= {history_tokens} AND {through} - turns[j].before <= {room})))"""
@@ -158,13 +158,14 @@ def _render(spans: DataFrame, budget: int) -> DataFrame:
     end = f"turn.chars_through - {len(CLOSE)} - ({origin})"
     targets = "filter(slice(turns, first + 1, last - first + 1), turn -> turn.target_chars IS NOT NULL)"
     history = "filter(slice(turns, oldest + 1, first - oldest), turn -> turn.written != '')"
+    masked = f"named_struct('start', int({end} - turn.target_chars), 'end', int({end}))"
     windows = project(
         spans,
         "conv_id",
         first_turn="turns[first].position",
         text="concat(head, array_join(slice(turns, oldest + 1, last - oldest + 1).written, ''))",
         context_turns=f"size({history}) + if(head != '' AND turns[first].position > 0, 1, 0)",
-        loss_spans=f"transform({targets}, turn -> named_struct('start', int({end} - turn.target_chars), 'end', int({end})))",
+        loss_spans=f"transform({targets}, turn -> {masked})",
         n_tokens="head_tokens + turns[last].before + turns[last].tokens - turns[oldest].before",
     )
     return windows.withColumn("over_budget", F.expr(f"n_tokens > {budget}"))

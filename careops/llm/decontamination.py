@@ -78,7 +78,7 @@ def _intersect(candidates: DataFrame, index: DataFrame, wanted: DataFrame, slop:
 
 
 def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Where the ``terms`` of each ``phrase`` occur: ``phrase``, ``doc_id``, ``doc_key``, ``start``, ``end``, ``distance``.
+    """Every occurrence of the ``terms`` of each ``phrase``, with its ``doc_id`` and ``doc_key``.
 
     The rarest term fixes where the phrase would stand, from ``start`` to before ``end``. It matches if every other
     term occurs at most ``slop`` words from its place. ``distance`` is the largest such displacement, so it is 0 for

@@ -29,7 +29,7 @@ _FILLER = "This sentence stands in for the text of a page, which is long in some
 
 
 def train_block_labeller(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, seed: int = 0) -> BlockLabeller:
-    """Fit a labeller to at most ``sample_pages`` distinct pages, chosen by hash, and to made-up layouts of their texts."""
+    """Fit a labeller to at most ``sample_pages`` pages, chosen by hash, and to made-up layouts of their texts."""
     step = max(pages.count() // (2 * sample_pages), 1)
     drawn = project(pages.where(f"octet_length(html) <= {SAMPLE_PAGE_BYTES}"), "html", luck="xxhash64(html)")
     sample = drawn.where(f"pmod(luck, {step}) = 0").distinct().orderBy("luck").limit(sample_pages).collect()

@@ -4,7 +4,7 @@ import numpy as np
 
 
 class Adagrad:
-    """Updates weights in place, each with a step that shrinks as its gradients add up, so rare features keep learning."""
+    """Updates weights in place. A weight's step shrinks as its gradients add up, so rare features keep learning."""
 
     def __init__(self, weights: dict[str, np.ndarray], rate: float, damping: float):
         self._weights, self._rate = weights, rate

@@ -7,7 +7,9 @@ from typing import NamedTuple
 
 # HTML elements by how they affect text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_INVISIBLE = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small
     span strike strong sub sup time tt u var""".split()
@@ -29,7 +31,7 @@ _PATH_NAMES = 48
 
 
 class Element:
-    """An element around text. ``path`` has the tags of it and its ancestors, and the words of their classes after a dot."""
+    """An element. ``path`` has the tags of it and its ancestors, and the words of their classes, each after a dot."""
 
     def __init__(self, tag: str, names: list[str], parent: "Element | None", hidden: bool = False):
         self.tag, self.parent, self.plain_chars = tag, parent or self, 0

@@ -75,8 +75,9 @@ def train_language_field(labelled: DataFrame, sample_documents: int = SAMPLE_DOC
 
     counts = np.zeros((len(corpus.spellings), len(languages.dictionary)), np.int32)
     np.add.at(counts, (corpus.words, labels), 1)
-    common = np.flatnonzero((counts >= _LEXICON_COUNT).any(axis=1))
-    field = LanguageField(languages.dictionary.to_pylist(), corpus.spellings.take(common), counts[common] >= _LEXICON_COUNT)
+    listed_in = counts >= _LEXICON_COUNT
+    common = np.flatnonzero(listed_in.any(axis=1))
+    field = LanguageField(languages.dictionary.to_pylist(), corpus.spellings.take(common), listed_in[common])
 
     if len(field.languages) > 1:
         random, descent = np.random.default_rng(seed), Adagrad(field.weights, rate=0.2, damping=1.0)
@@ -125,4 +126,5 @@ def identify_languages(docs: DataFrame, field: LanguageField) -> DataFrame:
 
     found = unused_name(docs, "found")
     results = {name: F.col(f"{found}.{name}") for name in ("lang_pred", "score", "lang_spans")}
-    return docs.withColumn(found, label("text")).withColumns(results).drop(found)
+    # Generating the one result keeps the optimizer from copying the call into a later filter, which would run it twice.
+    return docs.withColumn(found, F.explode(F.array(label("text")))).withColumns(results).drop(found)

@@ -33,6 +33,8 @@ MAX_EPOCHS = 3
 # One row per source is collected and broadcast. More sources than this are refused.
 MAX_SOURCES = 100_000
 
+_DRAWS = "shard long, slot long, stream long, epoch long, block long, length long"
+
 Source = str | None
 Weights = Mapping[Source, float]
 
@@ -42,8 +44,8 @@ class Mix:
     """A planned mix.
 
     Attributes:
-        documents: Per input row ``doc_id``, ``source``, its ``size`` in words, ``source_size``, the source's ``target``,
-            and the words ``taken`` from the row, repeats counted.
+        documents: Per input row ``doc_id``, ``source``, its ``size`` in words, ``source_size``, the source's
+            ``target``, and the words ``taken`` from the row, repeats counted.
         pieces: The parts of documents that fill each block: ``shard``, the block's ``slot`` in it, the piece's
             ``offset`` in the block, ``epoch``, ``source``, the document's ``doc_id``, ``doc_key`` and ``start`` in its
             source, and the piece's ``first_word`` and ``n_words``.
@@ -54,7 +56,7 @@ class Mix:
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float, max_epochs: int) -> list[Fraction]:
-    """Share ``total`` by weight. No source gets more than ``max_epochs`` times its size; the others share the excess."""
+    """Share ``total`` by weight. No source gets over ``max_epochs`` times its size; the others share the excess."""
     if any(weight < 0 for weight in weights):
         raise ValueError("Weights cannot be negative")
     shares = {index: Fraction(weight) for index, weight in enumerate(weights) if weight}
@@ -116,7 +118,12 @@ def _block_quotas(sizes: np.ndarray, wanted: np.ndarray, block_words: int) -> np
 
 
 def _draw_blocks(
-    batches: Iterator[pa.RecordBatch], sizes: np.ndarray, wanted: np.ndarray, block_words: int, shard_blocks: int, seed: int
+    batches: Iterator[pa.RecordBatch],
+    sizes: np.ndarray,
+    wanted: np.ndarray,
+    block_words: int,
+    shard_blocks: int,
+    seed: int,
 ) -> Iterator[pa.RecordBatch]:
     """The blocks of each shard. A source's short last block ends each epoch, and its last draw is cut to the target."""
     quotas = _block_quotas(sizes, wanted, block_words)
@@ -127,6 +134,7 @@ def _draw_blocks(
         size = sizes[streams]
         epochs, turns = np.divmod(draws, -(-size // block_words))
         keys = scramble(scramble(streams.astype(np.uint64) + (seed << 32)) + epochs.astype(np.uint64))
+        epoch_words = np.minimum(size, wanted[streams] - epochs * size)
         yield pa.record_batch(
             {
                 "shard": np.full(len(streams), shard),
@@ -134,7 +142,7 @@ def _draw_blocks(
                 "stream": streams,
                 "epoch": epochs,
                 "block": permute(turns, size // block_words, keys),
-                "length": np.minimum(np.minimum(size, wanted[streams] - epochs * size) - turns * block_words, block_words),
+                "length": np.minimum(epoch_words - turns * block_words, block_words),
             }
         )
 
@@ -193,8 +201,10 @@ def plan_mix(
     sources = sources.append_column("target", pa.array(map(float, targets), pa.float64()))
 
     shards = math.ceil(_block_quotas(sizes, wanted, block_words).sum() / shard_blocks)
-    draw = partial(_draw_blocks, sizes=sizes, wanted=wanted, block_words=block_words, shard_blocks=shard_blocks, seed=seed)
-    draws = spark.range(shards).mapInArrow(draw, "shard long, slot long, stream long, epoch long, block long, length long")
+    draw = partial(
+        _draw_blocks, sizes=sizes, wanted=wanted, block_words=block_words, shard_blocks=shard_blocks, seed=seed
+    )
+    draws = spark.range(shards).mapInArrow(draw, _DRAWS)
 
     known = F.broadcast(spark.createDataFrame(sources).withColumnRenamed("source", "name"))
     rows = _lay_out(sized.join(known, F.expr("source <=> name")), seed)

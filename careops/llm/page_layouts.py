@@ -1,7 +1,7 @@
 """Training pages for the block labeller, made without hand labels.
 
 Pages that mark their article with ``<article>`` or ``<main>`` label themselves. Their texts are also set into random
-layouts, with or without telling tags and class names, from which the labeller learns to read pages that lack such marks.
+layouts, with or without telling tags and class names, which teach the labeller to read pages that lack such marks.
 """
 
 import html
@@ -40,13 +40,16 @@ _FURNITURE = frozenset(
     {"aside", "dialog", "footer", "form", "nav"}
     | {f".{name}" for part, (_, names) in PARTS.items() if part != "article" for name in names.split()}
 )
+# How often a site gives a part its telling tag, and how often a telling class name.
+_HABITS = [(1, 0.3), (1, 1), (0.5, 1), (0, 1), (0, 1), (0.3, 0.5), (0, 0)]
 # Begins each main text of a made-up page, until the blocks have been labelled by it.
-_MARK = ""
+_MARK = "\N{OBJECT REPLACEMENT CHARACTER}"
 
 
 def marked_labels(blocks: list[Block]) -> list[bool]:
     """Whether the markup itself puts each block inside the article and outside any furniture."""
-    return [bool(_MAIN_TAGS.intersection(block.element.path)) and _FURNITURE.isdisjoint(block.element.path) for block in blocks]
+    paths = (block.element.path for block in blocks)
+    return [_FURNITURE.isdisjoint(path) and not _MAIN_TAGS.isdisjoint(path) for path in paths]
 
 
 class _Layout:
@@ -54,14 +57,28 @@ class _Layout:
 
     def __init__(self, random: Random, texts: list[str]):
         self._random, self._texts = random, texts
-        self._tag_rate, self._name_rate = random.choice([(1, 0.3), (1, 1), (0.5, 1), (0, 1), (0, 1), (0.3, 0.5), (0, 0)])
+        self._tag_rate, self._name_rate = random.choice(_HABITS)
 
     def page(self) -> str:
-        before, after = self._some(0.6, "notice", "header", "menu", "advert"), self._some(0.3, "sharing", "form", "advert")
-        middle = [self._wrapped(self._article() + after + self._some(0.4, "comments")), self._some(0.5, "sidebar")]
-        self._random.shuffle(middle)
-        body = before + self._wrapped("".join(middle)) + self._some(0.85, "footer") + self._some(0.2, "notice")
-        return f"<html><body>{self._wrapped(body)}</body></html>" if self._chance(0.9) else body
+        if self._chance(0.06):
+            body = self._story()
+        else:
+            after = self._some(0.3, "sharing", "form", "advert") + self._some(0.4, "comments")
+            columns = [self._article() + after, self._some(0.5, "sidebar"), self._some(0.15, "menu")]
+            self._random.shuffle(columns)
+            top, bottom = self._some(0.6, "notice", "header", "menu", "advert"), self._some(0.85, "footer")
+            body = self._wrapped(self._grid([top], columns, [bottom]) + self._some(0.2, "notice"))
+        return f'<html><body class="{self._remark()}">{body}</body></html>' if self._chance(0.8) else body
+
+    def _remark(self) -> str:
+        """Now and then, a class by which a frame of the whole page mentions one of its parts."""
+        mentioned = self._random.choice(["ads", "comments", "footer", "header", "menu", "nav", "sidebar"])
+        return f"{self._random.choice(['has', 'no', 'with'])}-{mentioned}" if self._chance(0.1) else ""
+
+    def _grid(self, *rows: list[str]) -> str:
+        if self._tag_rate == 0 and self._chance(0.2):
+            return f"<table>{''.join(f'<tr><td>{"</td><td>".join(cells)}</td></tr>' for cells in rows)}</table>"
+        return "".join(self._wrapped("".join(cells), self._remark()) for cells in rows)
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
@@ -77,15 +94,18 @@ class _Layout:
         chosen = [part for part in self._random.sample(parts, len(parts)) if self._chance(probability)]
         return "".join(self._container(part, self._furniture(part), marked) for part in chosen)
 
-    def _wrapped(self, content: str) -> str:
+    def _wrapped(self, content: str, remark: str = "") -> str:
         while self._chance(0.35):
-            content = f'<div class="{self._random.choice([*NEUTRAL_NAMES, "content", "main", "page"])}">{content}</div>'
+            name = self._random.choice([*NEUTRAL_NAMES, "content", "main", "page"])
+            content = f'<div class="{name} {remark}">{content}</div>'
         return content
 
     def _container(self, part: str, content: str, marked: bool = False) -> str:
         tags, names = (choices.split() for choices in PARTS[part])
         tag = self._random.choice(tags) if self._chance(self._tag_rate) else "div"
         named = self._chance(self._name_rate) or (marked and tag in ("div", "section"))
+        if tag == "div" and not named and part in ("article", "menu") and self._chance(0.3):
+            return f"<hr>{content}<hr>"
         classes = [self._random.choice(names)] * named + self._random.sample(NEUTRAL_NAMES, self._random.randint(0, 1))
         return f'<{tag} class="{" ".join(classes)}">{self._wrapped(content)}</{tag}>'
 
@@ -107,13 +127,14 @@ class _Layout:
         if part in ("header", "sidebar"):
             blurbs = "".join(f"<p>{self._text(40 if part == 'sidebar' else 10)}</p>" for _ in self._times(0, 2))
             return title + blurbs + (self._links(8) if self._chance(0.7) else "")
-        text = self._random.choice([phrase, self._text(25), f"{phrase} {self._text(25)}", f"{self._text(25)} <a>{phrase}</a>"])
+        filler = self._text(25)
+        text = self._random.choice([phrase, filler, f"{phrase} {filler}", f"{filler} <a>{phrase}</a>"])
         return self._random.choice([text, f"<p>{text}</p>", f"{title}<p>{text}</p>", f"<p>{text}</p>{self._links(2)}"])
 
     def _comment(self) -> str:
         author = self._random.choice(["<b>{}</b> ", "<div><a>{}</a></div>", "<h4>{}</h4>"]).format(self._text(2))
         tag = "article" if self._chance(self._tag_rate / 3) else self._random.choice(["div", "div", "li"])
-        name = self._random.choice(["comment", "comment-body", "comment-content"]) if self._chance(self._name_rate) else ""
+        name = self._random.choice(["comment", "comment-body", "comment-content"]) * self._chance(self._name_rate)
         return f'<{tag} class="{name}">{author}<p>{self._text(60)}</p></{tag}>'
 
     def _passage(self, paragraph: str) -> str:
@@ -138,7 +159,7 @@ class _Layout:
         )
         return outer.format("".join(inner.format(_MARK + self._text(most_words)) for _ in self._times(1, most_items)))
 
-    def _article(self) -> str:
+    def _story(self) -> str:
         paragraph = "p" if self._chance(0.85) else "div"
         inserts = ("advert", "sidebar", "sharing", "form", "notice")
         passages = "".join(
@@ -148,9 +169,13 @@ class _Layout:
         title = self._random.choice(["", *["<h1>{}</h1>"] * 5, "<h2>{}</h2>"]).format(_MARK + self._text(12))
         if self._tag_rate == 1 and self._chance(0.3):
             title = f"<header>{title}</header>"
-        ending = self._some(0.15, "comments", "footer", marked=True)
-        article = self._container("article", title + self._wrapped(passages) + ending)
-        return f"<main>{article}{self._some(0.4, 'comments', 'sidebar')}</main>" if self._chance(self._tag_rate / 3) else article
+        return title + self._wrapped(passages)
+
+    def _article(self) -> str:
+        article = self._container("article", self._story() + self._some(0.15, "comments", "footer", marked=True))
+        if self._chance(self._tag_rate / 3):
+            return f"<main>{article}{self._some(0.4, 'comments', 'sidebar')}</main>"
+        return self._wrapped(article)
 
 
 def made_up_page(random: Random, texts: list[str]) -> tuple[list[Block], list[bool]]:

@@ -6,6 +6,7 @@ and which failed rule is named, never whether a text is kept.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -113,7 +114,7 @@ def plan_cascade(
 
     sampled = max(sum(group.texts for group in groups), 1)
     costs = {rule: max(sum(group.spent[index] for group in groups) / sampled, 1) for index, rule in enumerate(rules)}
-    outcomes = [({rule for rule, failed in zip(rules, group.failed, strict=True) if failed}, group.texts) for group in groups]
+    outcomes = [(set(compress(rules, group.failed)), group.texts) for group in groups]
     return order_rules(costs, outcomes)
 
 

@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs of ``(spark, data_dir)``. Each applies one operator to a whole table and reports on every row."""
+"""Ready-made corpus jobs of ``(spark, data_dir)``. Each applies one operator to a whole table and reports on it."""
 
 from collections.abc import Sequence
 
@@ -45,9 +45,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier document, and a digest of those that stay."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     counted = project(cleaned, "doc_id", kept=words("text"), removed=words_in("removed_spans"))
-    return project(
-        counted, "doc_id", n_words="size(kept) + removed", n_removed="removed", kept_sha256="sha2(array_join(kept, ' '), 256)"
-    )
+    digest = "sha2(array_join(kept, ' '), 256)"
+    return project(counted, "doc_id", n_words="size(kept) + removed", n_removed="removed", kept_sha256=digest)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Format conversations, read the windows back, and digest each conversation's turns and its text under the loss mask.
+    """Format conversations, read the windows back, and digest each one's turns and its text under the loss mask.
 
     A digest is of one string, so unlike the formatting this report holds a conversation in one row.
     """

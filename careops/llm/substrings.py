@@ -5,8 +5,8 @@ smallest hash as an anchor, so equal stretches share an anchor. Each occurrence
 one only, which keeps the work linear however many documents share it. Such a seed is extended word by word in both
 directions, and the match is kept if it reaches the threshold.
 
-The earliest holder of an anchor need not hold a stretch that two later ones share. Stretches around a seed that no match
-explains therefore become anchors themselves, at full length, and go through the same steps once more. That finds
+The earliest holder of an anchor need not hold a stretch that two later ones share. Stretches around a seed that no
+match explains therefore become anchors themselves, at full length, and go through the same steps once more. That finds
 every repeat. Words are compared by their 64-bit hashes.
 """
 

@@ -72,7 +72,8 @@ def _listed_among(spark: SparkSession, levels: Sequence[Level], keys: str) -> Co
         encoded = lists.flatten().dictionary_encode()
         found = is_listed([Level(*level) for level in shipped.value], encoded.dictionary)[encoded.indices.to_numpy()]
         owners = pc.list_parent_indices(lists).to_numpy()[found]
-        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(lists) + 1)), lists.flatten().filter(found))
+        offsets = np.searchsorted(owners, np.arange(len(lists) + 1))
+        return pa.ListArray.from_arrays(offsets, lists.flatten().filter(found))
 
     return look_up(F.expr(keys))
 
@@ -146,8 +147,8 @@ def filter_urls(
     """Every row with the ``host`` and ``path`` of its ``url``, the deciding ``rule`` if any, and the ``verdict``.
 
     A rule fits its host and all subdomains, if the path starts with the rule's. The longest fitting rule decides;
-    among equally long ones, a block does. Where none fits, a host on the blocklist or below one is blocked, and anything
-    else is allowed, a null or unreadable URL included.
+    among equally long ones, a block does. Where none fits, a host on the blocklist or below one is blocked, and
+    anything else is allowed, a null or unreadable URL included.
 
     Args:
         pages: Rows with a ``url``. They are read more than once and must not change meanwhile.
@@ -179,7 +180,8 @@ def filter_urls(
         in_part = f"pmod(xxhash64(key), {parts}) = {part}"
         keys = f"filter(array({asked}), key -> {in_part})"
         rows = store(rows) if part else rows
-        levels = build_cascade(entries.where(in_part).select("key"), project(rows, key=f"explode({keys})"), questions // parts)
+        universe = project(rows, key=f"explode({keys})")
+        levels = build_cascade(entries.where(in_part).select("key"), universe, questions // parts)
         rows = rows.withColumn(found, F.concat(found, _listed_among(pages.sparkSession, levels, keys)))
 
     ranked = f"""transform(filter({found}, key -> NOT startswith(key, 'listed')), key -> named_struct(

@@ -114,9 +114,9 @@ def write_archives(
     """Write one record per row, and return each new file as ``archive`` with its ``records`` and ``bytes``.
 
     Of the rows with one payload, that with the smallest ``page_id`` becomes a response, and the others become revisits
-    of it. Null ids come last, and ties go by time and URL. Rows equal in all of that are one capture written repeatedly.
-    Null HTML is an empty payload, a null URL is ``about:blank`` and a null time the start of 1970. Characters that a
-    header cannot hold are percent-encoded.
+    of it. Null ids come last, and ties go by time and URL. Rows equal in all of that are one capture, written
+    repeatedly. Null HTML is an empty payload, a null URL is ``about:blank`` and a null time the start of 1970.
+    Characters that a header cannot hold are percent-encoded.
 
     Args:
         pages: Rows with ``page_id``, ``url`` and ``html``.
@@ -144,7 +144,8 @@ def write_archives(
         payload="if(first != capture, NULL, payload)",
     )
     write = partial(_write, folder=Folder(pages.sparkSession, folder).uri(), archive_bytes=archive_bytes)
-    archives, found = store_and_measure(records.mapInArrow(write, "archive string, records long, bytes long"), files="count(*)")
+    written = records.mapInArrow(write, "archive string, records long, bytes long")
+    archives, found = store_and_measure(written, files="count(*)")
     return archives.repartition(max(found["files"], 1))
 
 
@@ -211,7 +212,7 @@ def _to_batches(records: Iterator[tuple[str, Record]]) -> Iterator[pa.RecordBatc
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Every record of the listed archives: ``archive``, ``offset``, ``record_type``, ``url``, ``headers``, ``payload``."""
+    """Every record: its ``archive``, ``offset``, ``record_type``, ``url``, ``headers``, ``payload``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = (name for batch in batches for name in batch["archive"].to_pylist())
@@ -221,7 +222,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
 
 def fetch_records(entries: DataFrame) -> DataFrame:
-    """As :func:`read_archives`, but reading only the ``archive``, ``offset`` and ``length`` that each index entry gives."""
+    """As :func:`read_archives`, but reading only the ``archive``, ``offset`` and ``length`` of each index entry."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = (place for batch in batches for place in batch.to_pylist())
