@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from careops.llm.decontamination import mark_contamination
 from careops.llm.frames import store
-from careops.llm.languages import UNDETERMINED, identify_languages, train_language_field
+from careops.llm.languages import identify_languages, train_language_field
 from careops.llm.mixing import mixed_text, plan_mix
 from careops.llm.queries import HELD_OUT, read_table, rotating_weights
 from careops.llm.simhash import drop_near_copies
@@ -21,7 +21,7 @@ MIN_LANGUAGE_SHARE = 0.5
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """The id and text beside the whole ``row``, where no result column of an operator can replace one of its columns."""
+    """The id and text beside the whole ``row``, whose columns no operator's result can replace."""
     return docs.selectExpr("doc_id", "text", "struct(*) AS row")
 
 
@@ -42,7 +42,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     if not field.languages:
         return docs.where(r"text RLIKE r'\p{L}'")
     labelled = identify_languages(_packed(docs), field)
-    return _unpacked(labelled.where(f"lang_pred != '{UNDETERMINED}' AND score >= {MIN_LANGUAGE_SHARE}"), lang="lang_pred")
+    return _unpacked(labelled.where(f"score >= {MIN_LANGUAGE_SHARE}"), lang="lang_pred")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
