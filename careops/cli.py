@@ -10,6 +10,7 @@ from datetime import UTC, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 
 from careops.jobs import all_jobs
+from careops.jobs.quality import published_table_checks
 from careops.operators.quality import ChecksFailed, require_passed
 from careops.plans.build import BuildFailed, build
 from careops.plans.catalog import BASIC, DATASETS, MAIN, with_inputs
@@ -65,7 +66,11 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(all_jobs()[args.job](spark, args.raw_dir, _settings(args)), args)
+    job = all_jobs()[args.job]
+    result = job(spark, args.raw_dir, _settings(args))
+    _deliver(result, args)
+    if job is published_table_checks:
+        require_passed(result)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

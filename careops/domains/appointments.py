@@ -62,6 +62,7 @@ def appointment_fact(appointments: DataFrame) -> DataFrame:
         first_per_key(appointments, ["appointment_id"], order),
         "appointment_id participant_id provider_id center_id appointment_status loaded_timestamp",
         appointment_date="scheduled_date",
+        appointment_month="trunc(scheduled_date, 'month')",
         completed_flag=indicator("is_completed_flag"),
         no_show_flag=indicator("is_no_show_flag"),
     )

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from careops.domains.caregivers import distinct_caregivers, responsibility_changes
 from careops.functions import hour_start, lookup, vocabulary
 from careops.operators.latest import latest_per_key
-from careops.operators.shaping import derive, project, summarize
+from careops.operators.periods import by_day
+from careops.operators.shaping import derive, project, stack, summarize
 
 # The known actions, each with its category and with the verb that describes it to a reader.
 ACTIONS = {
@@ -54,3 +56,34 @@ def hourly_phi_access(accesses: DataFrame) -> DataFrame:
         first_access="min(event_timestamp)",
         last_access="max(event_timestamp)",
     )
+
+
+def access_review(events: DataFrame, staff: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Per caregiver, the accesses to participants who were not theirs that day, and those after their employment.
+
+    Accesses are not matched against assignment periods. Both become one row per pair of people and day, over which a
+    running sum says whether an assignment is in force.
+    """
+    pair = "caregiver_id participant_id"
+    touched = project(
+        events.where("is_phi_access"), "participant_id", caregiver_id="actor_id", day="to_date(event_timestamp)"
+    )
+    days = summarize(
+        stack([derive(touched.dropna(), is_access="true", change="0"), responsibility_changes(assignments)]),
+        f"{pair} day",
+        uses="count(is_access)",
+        change="sum(change)",
+    )
+    judged = derive(days, unassigned=f"sum(change) {by_day(pair)} = 0").where("uses > 0")
+    marked = derive(judged, first_lapse=f"unassigned AND count_if(unassigned) {by_day(pair)} = 1")
+    daily = summarize(
+        marked, "caregiver_id day", uses="sum(uses)", lapses="sum(if(unassigned, uses, 0))", new="count_if(first_lapse)"
+    )
+    return summarize(
+        daily.join(distinct_caregivers(staff), "caregiver_id"),
+        "caregiver_id",
+        accesses="sum(uses)",
+        unassigned_accesses="sum(lapses)",
+        unassigned_participants="sum(new)",
+        after_termination_accesses="sum(if(day > termination_date, uses, 0))",
+    )

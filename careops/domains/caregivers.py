@@ -19,7 +19,8 @@ from careops.functions import (
 )
 from careops.operators.graphs import count_descendants, trace_roots
 from careops.operators.latest import latest_per_key
-from careops.operators.shaping import derive, project
+from careops.operators.periods import by_day, period_steps
+from careops.operators.shaping import derive, project, summarize
 
 # Controlled vocabularies of the caregiver and assignment feeds.
 CAREGIVER_TYPES = ("NURSE", "SOCIAL_WORKER", "THERAPIST", "HOME_AIDE", "PHYSICIAN", "DIETITIAN", "DRIVER")
@@ -109,9 +110,40 @@ def caregiver_dimension(history: DataFrame) -> DataFrame:
 
 def supervisor_chains(caregivers: DataFrame) -> DataFrame:
     """Each caregiver's top supervisor, distance from them and number of direct and indirect reports."""
-    newest = latest_per_key(caregivers, ["caregiver_id"], ["loaded_timestamp", "record_no"])
-    links = project(newest, node="caregiver_id", parent="supervisor_id")
+    links = project(distinct_caregivers(caregivers), node="caregiver_id", parent="supervisor_id")
     chains = trace_roots(links).join(count_descendants(links), "node")
     return chains.selectExpr(
         "node AS caregiver_id", "root AS top_supervisor_id", "depth", "reaches_cycle", "descendants AS total_reports"
     )
+
+
+def distinct_caregivers(staff: DataFrame) -> DataFrame:
+    """One row per cleaned id, from its newest record."""
+    return latest_per_key(staff, ["caregiver_id"], ["loaded_timestamp", "record_no"])
+
+
+def responsibility_changes(assignments: DataFrame) -> DataFrame:
+    """Each ``day`` on which a caregiver takes on a participant (``change`` is 1) or has given them up (-1).
+
+    Only the dates count, and overlapping assignments of the same two people count once.
+    """
+    return period_steps(assignments, "caregiver_id participant_id", "effective_date", "end_date").drop("step")
+
+
+def caseload(staff: DataFrame, assignments: DataFrame, as_of: datetime) -> DataFrame:
+    """Each caregiver's number of participants today and at its peak, and the days spent above their maximum."""
+    changes = responsibility_changes(assignments).where(f"day <= {today(as_of)}")
+    loads = project(
+        summarize(changes, "caregiver_id day", change="sum(change)"),
+        "caregiver_id day",
+        load=f"sum(change) {by_day('caregiver_id')}",
+        days=f"datediff(lead(day, 1, date_add({today(as_of)}, 1)) {by_day('caregiver_id')}, day)",
+    )
+    return summarize(
+        distinct_caregivers(staff).join(loads, "caregiver_id", "left"),
+        "caregiver_id center_id max_participant_load",
+        current_load="coalesce(max_by(load, day), 0)",
+        peak_load="coalesce(max(load), 0)",
+        peak_date="min(struct(-load, day)).day",
+        days_over_capacity="if(max_participant_load > 0, sum(if(load > max_participant_load, days, 0)), NULL)",
+    )

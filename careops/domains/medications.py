@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from careops.domains.cleansing import current_records, newest_versions
 from careops.functions import days_between, first_match, has_text, holds, one_of, ratio, today, value_flags, vocabulary
+from careops.operators.periods import by_day, period_steps
 from careops.operators.shaping import derive, project, summarize, tidy_rules
 
 # Controlled vocabularies of the medication feed.
@@ -21,6 +22,9 @@ COST_TIERS = {
 }
 REFILL_NOTICE_DAYS = 7
 
+# The most prescriptions that the small dispenser holds.
+DISPENSER_SLOTS = 5
+
 # Money is summed exactly; Spark's own mean of a decimal would be rounded to six places.
 MEAN_COST = ratio("sum(total_cost)", "count(total_cost)")
 
@@ -198,3 +202,34 @@ def prescribing_by_site(medications: DataFrame) -> DataFrame:
         high_risk_count="count_if(is_high_risk_controlled_flag)",
         off_formulary_rate="count_if(is_off_formulary_flag) / count(*)",
     )
+
+
+def overlap(staged: DataFrame, as_of: datetime) -> DataFrame:
+    """How many prescriptions each participant had running at once, and on how many days two shared a drug class.
+
+    A cancelled prescription never runs. One without an end runs through today if it is active, and otherwise never.
+    """
+    current = derive(
+        newest_versions(staged, ["medication_id"]), **tidy_rules(codes="participant_id medication_status drug_class")
+    )
+    taken = current.where("if(end_date IS NULL, medication_status = 'ACTIVE', NOT medication_status <=> 'CANCELLED')")
+    steps = period_steps(
+        taken, "participant_id drug_class", "start_date", f"least(end_date, {today(as_of)})", at_least=2
+    )
+    so_far = by_day("participant_id")
+    spells = project(
+        summarize(steps, "participant_id day", step="sum(step)", change="sum(if(drug_class != '', change, 0))"),
+        "participant_id day",
+        running=f"sum(step) {so_far}",
+        doubled_classes=f"sum(change) {so_far}",
+        days=f"datediff(lead(day) {so_far}, day)",
+    )
+    return summarize(
+        spells.where("running > 0"),
+        "participant_id",
+        covered_days="sum(days)",
+        peak_prescriptions="max(running)",
+        peak_date="min(struct(-running, day)).day",
+        days_above_five=f"sum(if(running > {DISPENSER_SLOTS}, days, 0))",
+        duplicate_class_days="sum(if(doubled_classes > 0, days, 0))",
+    )

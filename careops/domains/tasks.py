@@ -17,6 +17,11 @@ TASK_COLUMNS = """task_instance_id care_plan_activity_id task_template_id actual
 PERCENTILES = (50, 90, 99)
 
 
+def parsed_tasks(staged: DataFrame) -> DataFrame:
+    """All tasks with their durations and times read from text, which a build does only once."""
+    return project(staged, TASK_COLUMNS)
+
+
 def valid_tasks(staged: DataFrame) -> DataFrame:
     """The tasks that have a usable duration."""
     return project(staged.where("actual_duration_minutes >= 0"), TASK_COLUMNS)
@@ -101,16 +106,15 @@ def durations_by_site(tasks: DataFrame) -> DataFrame:
     )
 
 
-def daily_metrics(staged: DataFrame, templates: DataFrame, centers: DataFrame) -> DataFrame:
+def daily_metrics(tasks: DataFrame) -> DataFrame:
     """Task volume and duration range per day. Tasks without a time share one row."""
-    dated = derive(staged, task_date="to_date(performed_at)", minutes="actual_duration_minutes")
     return summarize(
-        _weighted(dated, "task_date minutes", templates, centers, ""),
+        derive(tasks, task_date="to_date(performed_at)"),
         "task_date",
-        total_tasks="sum(copies)",
-        avg_duration=ratio("sum(copies * minutes)", "sum(if(minutes IS NULL, 0, copies))"),
-        min_duration="min(minutes)",
-        max_duration="max(minutes)",
+        total_tasks="count(*)",
+        avg_duration=ratio("sum(duration_minutes)", "count(duration_minutes)"),
+        min_duration="min(duration_minutes)",
+        max_duration="max(duration_minutes)",
     )
 
 

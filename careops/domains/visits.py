@@ -166,6 +166,11 @@ def caregiver_visit_time(visits: DataFrame) -> DataFrame:
     )
 
 
+def risk_level(acute_visits: str, missed_follow_ups: str) -> str:
+    """The rule-based risk of hospitalisation, from two counts."""
+    return first_match({"HIGH_RISK": f"{acute_visits} > 2", "MEDIUM_RISK": f"{missed_follow_ups} > 1"}, "LOW_RISK")
+
+
 def hospitalization_risk(visits: DataFrame) -> DataFrame:
     """Each participant's warning signs, and a risk level from acute visits and missed follow-ups."""
     signs = summarize(
@@ -181,7 +186,7 @@ def hospitalization_risk(visits: DataFrame) -> DataFrame:
     return derive(
         signs,
         total_risk_events="respiratory_risk + hr_abnormal_count + temp_abnormal_count",
-        risk_level=first_match({"HIGH_RISK": "hospital_visits > 2", "MEDIUM_RISK": "missed_followups > 1"}, "LOW_RISK"),
+        risk_level=risk_level("hospital_visits", "missed_followups"),
     )
 
 

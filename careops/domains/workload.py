@@ -7,6 +7,8 @@ multiply by the number of assignments, which gives the same figures without that
 
 from pyspark.sql import DataFrame
 
+from careops.domains.caregivers import responsibility_changes
+from careops.domains.tasks import with_template
 from careops.functions import ratio, surrogate_key
 from careops.operators.joins import spread_join
 from careops.operators.shaping import derive, project, stack, summarize
@@ -32,7 +34,7 @@ def care_teams(assignments: DataFrame, participants: DataFrame) -> DataFrame:
     )
 
 
-def caregiver_activity(tasks: DataFrame, activities: DataFrame, teams: DataFrame) -> DataFrame:
+def caregiver_activity(tasks: DataFrame, activities: DataFrame, teams: DataFrame, templates: DataFrame) -> DataFrame:
     """One row per credit. The key repeats when a caregiver holds two assignments for one participant."""
     responsible = spread_join(project(activities, "care_plan_activity_id participant_id"), teams, "participant_id")
     performed = project(
@@ -40,30 +42,35 @@ def caregiver_activity(tasks: DataFrame, activities: DataFrame, teams: DataFrame
         "care_plan_activity_id task_instance_id task_template_id performed_at",
         task_minutes="actual_duration_minutes",
     )
+    credited = spread_join(performed, responsible.drop("participant_id"), "care_plan_activity_id", measure=True)
     return project(
-        spread_join(performed, responsible.drop("participant_id"), "care_plan_activity_id", measure=True),
-        "caregiver_id task_instance_id task_template_id center_id performed_at task_minutes is_active_flag",
+        with_template(credited, templates),
+        """caregiver_id task_instance_id task_template_id center_id performed_at task_name task_category task_minutes
+        is_active_flag""",
+        activity_month="trunc(performed_at, 'month')",
         is_long_task_flag=f"task_minutes > {LONG_TASK_MINUTES}",
         caregiver_activity_sk=surrogate_key("caregiver_id", "task_instance_id"),
     )
 
 
-def _credited_totals(tasks: DataFrame, activities: DataFrame, teams: DataFrame, by: str = "") -> DataFrame:
-    """``TASK_TOTALS`` over all credits, per caregiver, center and the task columns ``by``."""
+def credited_days(tasks: DataFrame, activities: DataFrame, teams: DataFrame) -> DataFrame:
+    """Task totals over all credits per caregiver, center and day, from which the workload marts are cheap to derive.
+
+    The tasks of an activity or participant are down to one row per day before each join, so no key needs splitting.
+    """
     weighted = {name: f"sum({name} * copies)" for name in TASK_TOTALS}
     plans = summarize(activities, "care_plan_activity_id participant_id", copies="count(*)")
     members = summarize(teams, "participant_id caregiver_id center_id", copies="count(*)")
 
-    per_activity = summarize(tasks, f"care_plan_activity_id {by}", **TASK_TOTALS)
-    owned = spread_join(plans, per_activity, "care_plan_activity_id")
-    credited = spread_join(members, summarize(owned, f"participant_id {by}", **weighted), "participant_id")
-    return summarize(credited, f"caregiver_id center_id {by}", **weighted)
+    dated = derive(tasks, activity_date="to_date(performed_at)")
+    owned = summarize(dated, "care_plan_activity_id activity_date", **TASK_TOTALS).join(plans, "care_plan_activity_id")
+    credited = summarize(owned, "participant_id activity_date", **weighted).join(members, "participant_id")
+    return summarize(credited, "caregiver_id center_id activity_date", **weighted)
 
 
-def daily_workload(tasks: DataFrame, activities: DataFrame, teams: DataFrame) -> DataFrame:
+def daily_workload(days: DataFrame) -> DataFrame:
     """Tasks and minutes per caregiver, center and day."""
-    totals = _credited_totals(derive(tasks, activity_date="to_date(performed_at)"), activities, teams, "activity_date")
-    return project(totals, "caregiver_id center_id activity_date", daily_tasks="tasks", daily_task_minutes="minutes")
+    return project(days, "caregiver_id center_id activity_date", daily_tasks="tasks", daily_task_minutes="minutes")
 
 
 def weekly_workload(daily: DataFrame) -> DataFrame:
@@ -76,9 +83,9 @@ def weekly_workload(daily: DataFrame) -> DataFrame:
     )
 
 
-def caregiver_totals(tasks: DataFrame, activities: DataFrame, teams: DataFrame) -> DataFrame:
-    """All-time totals per caregiver and center, from which the remaining marts are cheap to derive."""
-    return _credited_totals(tasks, activities, teams)
+def caregiver_totals(days: DataFrame) -> DataFrame:
+    """All-time totals per caregiver and center."""
+    return summarize(days, "caregiver_id center_id", **{name: f"sum({name})" for name in TASK_TOTALS})
 
 
 def task_performance(totals: DataFrame) -> DataFrame:
@@ -126,17 +133,6 @@ def caregiver_efficiency(visit_time: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def _staffing_changes(assignments: DataFrame) -> DataFrame:
-    """By how much the number of distinct caregivers of a participant changes at the start of a day."""
-    periods = assignments.where("effective_date <= coalesce(end_date, effective_date)")
-    edges = periods.selectExpr(
-        "participant_id", "caregiver_id", "stack(2, effective_date, 1, date_add(end_date, 1), -1) AS (day, step)"
-    )
-    steps = summarize(edges.where("day IS NOT NULL"), "participant_id caregiver_id day", step="sum(step)")
-    held = "sum(step) OVER (PARTITION BY participant_id, caregiver_id ORDER BY day)"
-    return project(steps, "participant_id day", change=f"if({held} > 0, 1, 0) - if({held} > step, 1, 0)")
-
-
 def assignment_coverage(tasks: DataFrame, activities: DataFrame, assignments: DataFrame) -> DataFrame:
     """Per participant, the tasks done on days when nobody, or more than one caregiver, was assigned.
 
@@ -147,7 +143,7 @@ def assignment_coverage(tasks: DataFrame, activities: DataFrame, assignments: Da
     per_activity = summarize(dated, "care_plan_activity_id day", tasks="count(day)").where("tasks > 0")
     owners = project(activities.where("participant_id IS NOT NULL"), "care_plan_activity_id participant_id").distinct()
     days = summarize(
-        stack([spread_join(owners, per_activity, "care_plan_activity_id"), _staffing_changes(assignments)]),
+        stack([owners.join(per_activity, "care_plan_activity_id"), responsibility_changes(assignments)]),
         "participant_id day",
         tasks="sum(tasks)",
         change="coalesce(sum(change), 0)",

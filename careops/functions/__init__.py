@@ -8,7 +8,17 @@ Arguments are column names or expressions written in this library. Values go thr
 """
 
 from careops.functions.keys import millisecond_text, surrogate_key
-from careops.functions.labels import first_match, holds, indicator, lookup, one_of, rank_of, value_flags, vocabulary
+from careops.functions.labels import (
+    first_match,
+    holds,
+    indicator,
+    lookup,
+    null_safe_one_of,
+    one_of,
+    rank_of,
+    value_flags,
+    vocabulary,
+)
 from careops.functions.literals import literal, today
 from careops.functions.numbers import parse_whole_number, ratio, rounded_ratio
 from careops.functions.text import clean, digits, has_text, part_count, title
@@ -40,6 +50,7 @@ __all__ = [
     "microsecond_number",
     "millisecond_text",
     "minutes_between",
+    "null_safe_one_of",
     "one_of",
     "parse_timestamp",
     "parse_whole_number",

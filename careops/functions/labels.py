@@ -24,6 +24,13 @@ def one_of(code: str, values: Iterable[str | date]) -> str:
     return f"({code} IN ({listed}))" if listed else "false"
 
 
+def null_safe_one_of(code: str, values: Iterable[str | date | None]) -> str:
+    """Whether the code is among the values, which may include None."""
+    values = set(values)
+    known = one_of(code, sorted(values - {None}))
+    return f"({known} OR {code} IS NULL)" if None in values else known
+
+
 def vocabulary(code: str, allowed: Iterable[str], *, missing: str = "UNKNOWN", unlisted: str = "OTHER") -> str:
     """Keep an allowed code, and give null and unlisted codes a label each."""
     return f"if({code} IS NULL, {literal(missing)}, if({one_of(code, allowed)}, {code}, {literal(unlisted)}))"

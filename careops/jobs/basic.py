@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careops.functions import literal
 from careops.operators.shaping import project, stack, summarize
-from careops.plans.catalog import BASIC, stored, with_inputs
+from careops.plans.catalog import BASIC, LEGACY, stored, with_inputs
 from careops.plans.warehouse import Warehouse
 from careops.settings import DEFAULTS, Settings
 
@@ -24,7 +24,7 @@ CLASSIFIED_BY = {
 
 def basic_cleansed_tables(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the nine basic tables, and return how many rows each holds per status or category."""
-    warehouse = Warehouse(spark, raw_dir, settings)
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
     warehouse.publish(*CLASSIFIED_BY)
     rows = stack(
         project(warehouse.read(name), dataset=literal(name), category=column) for name, column in CLASSIFIED_BY.items()
@@ -32,22 +32,34 @@ def basic_cleansed_tables(spark: SparkSession, raw_dir: str, settings: Settings
     return summarize(rows, "dataset category", row_count="count(*)")
 
 
+def legacy_feed_tables(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Cleanse and store the four first-generation feeds, and return each record's contact details and status."""
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
+    warehouse.publish(*stored(LEGACY))
+    details = {"participant": "email phone", "caregiver": "phone", "visit": "", "provider": "phone license_number"}
+    records = stack(
+        project(warehouse.read(f"legacy_{kind}"), columns, kind=literal(kind), id=f"{kind}_id", status=f"{kind}_status")
+        for kind, columns in details.items()
+    )
+    return project(records, "kind id status email phone license_number")
+
+
 def basic_kpi_build(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store all KPI tables and the basic tables that they are made from, and return the one-row dashboard."""
     tables = stored(with_inputs(name for name in BASIC if name.startswith("kpi_")))
-    return Warehouse(spark, raw_dir, settings).publish("kpi_dashboard", *tables).drop("processed_at")
+    return Warehouse.from_raw(spark, raw_dir, settings).publish("kpi_dashboard", *tables).drop("processed_at")
 
 
 def basic_appointment_kpis(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Appointment outcomes by day, by provider and by type of service, over every row received."""
-    return Warehouse(spark, raw_dir, settings).read("kpi_appointment_breakdowns").drop("processed_at")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("kpi_appointment_breakdowns").drop("processed_at")
 
 
 def basic_participant_engagement(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each participant's level of engagement across appointments, trips and meals."""
-    return Warehouse(spark, raw_dir, settings).read("kpi_engagement").drop("processed_at")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("kpi_engagement").drop("processed_at")
 
 
 def basic_participant_trips(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each participant's trip outcomes, over every row received."""
-    return Warehouse(spark, raw_dir, settings).read("kpi_participant_trips").drop("processed_at")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("kpi_participant_trips").drop("processed_at")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careops.functions import literal
 from careops.operators.merging import loaded_after
-from careops.operators.shaping import literal_rows, project, stack, summarize
+from careops.operators.shaping import derive, literal_rows, project, stack, summarize
 from careops.plans.backfill import monthly_runs
-from careops.plans.build import build
+from careops.plans.build import STATUS_TABLE, build
 from careops.plans.catalog import DATASETS
+from careops.plans.repair import repair_late_rows
 from careops.plans.warehouse import Warehouse
 from careops.settings import DEFAULTS, Settings
 
@@ -43,6 +44,17 @@ MONTHLY_FEEDS = (
     "violation",
 )
 
+# The control totals of a scheduled run, each with the stored table that it is taken from.
+CONTROL_TOTALS = {
+    "dispenser_rows": ("mart_dispenser_candidates", "count(*)"),
+    "visit_rows": ("fact_visit", "count(*)"),
+    "appointment_rows": ("fact_appointment", "count(*)"),
+    "meal_rows": ("fact_meal_delivery", "count(*)"),
+    "trip_rows": ("fact_trip", "count(*)"),
+    "high_risk_participants": ("mart_hospitalization_risk", "count_if(risk_level = 'HIGH_RISK')"),
+    "medication_cost": ("mart_medication_cost", "CAST(sum(total_cost) AS DECIMAL(38, 2))"),
+}
+
 
 def warehouse_full_build(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild every cleansed table, dimension, fact and mart, and return the size of each feed's record table."""
@@ -87,3 +99,42 @@ def _load(run: Warehouse, run_no: int, feed: str) -> DataFrame:
     return stack(
         [project(taken, **labels, taken="true"), project(table.read(), **labels, stamp=dataset.stamp, merged=merged)]
     )
+
+
+def warehouse_refresh_cycle(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Refresh the whole warehouse in the last three monthly runs, and return each run's control totals.
+
+    The tables ``run_totals`` and ``run_status`` keep every run's totals and what it did with each output. An earlier
+    run that has its totals is not made again. The last run always is, and takes in whatever has been delivered since.
+    """
+    warehouse = Warehouse(spark, raw_dir, settings)
+    totals = warehouse.table("run_totals")
+    times = [settings.month_start(2), settings.month_start(1), settings.as_of]
+    for time, run in zip(times, monthly_runs(warehouse), strict=True):
+        if time == settings.as_of or not totals.exists() or totals.read().where(f"run_at = {literal(time)}").isEmpty():
+            _scheduled_run(run.at(time))
+    runs = literal_rows(spark, "run_no int, run_at timestamp_ntz", enumerate(times, start=1))
+    return runs.join(totals.read(), "run_at").select("run_no", *CONTROL_TOTALS)
+
+
+def _scheduled_run(run: Warehouse) -> None:
+    run_at = literal(run.settings.as_of)
+    try:
+        build(run, incremental=True)
+    finally:
+        if run.table(STATUS_TABLE).exists():
+            run.table("run_status").merge(derive(run.read(STATUS_TABLE), run_at=run_at), ["run_at", "dataset"])
+    figures = stack(summarize(run.read(table), **{name: rule}) for name, (table, rule) in CONTROL_TOTALS.items())
+    totals = summarize(figures, **{name: f"max({name})" for name in CONTROL_TOTALS})
+    run.table("run_totals").merge(derive(totals, run_at=run_at), ["run_at"])
+
+
+def late_row_repair(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Load the cleansed tables in the last three monthly runs, repair what those lost, and return the log."""
+    warehouse = Warehouse(spark, raw_dir, settings)
+    tables = {feed: RECORD_TABLES[feed] for feed in (*MONTHLY_FEEDS, "appointment", "transportation")}
+    for run in monthly_runs(warehouse):
+        run.refresh(*tables.values())
+    repairs = repair_late_rows(warehouse, tables)
+    warehouse.refresh("fact_appointment", "fact_trip")
+    return repairs

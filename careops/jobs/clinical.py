@@ -9,7 +9,7 @@ from careops.settings import DEFAULTS, Settings
 
 def silver_visit(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed visits, and return their flags for setting, vital signs and follow-up."""
-    visits = Warehouse(spark, raw_dir, settings).publish("silver_visit")
+    visits = Warehouse.from_raw(spark, raw_dir, settings).publish("silver_visit")
     return project(
         visits,
         """raw_id visit_id participant_id center_id visit_type location_type is_high_acuity_location_flag
@@ -20,7 +20,7 @@ def silver_visit(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULT
 
 def fact_visit(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the visit fact, which holds no notes or vital readings, and return its keys and diagnoses."""
-    visits = Warehouse(spark, raw_dir, settings).publish("fact_visit")
+    visits = Warehouse.from_raw(spark, raw_dir, settings).publish("fact_visit")
     return project(
         visits,
         """raw_id visit_id participant_id provider_id caregiver_id center_id visit_date visit_duration_minutes
@@ -31,7 +31,7 @@ def fact_visit(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS)
 
 def fact_assessment(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the assessment fact with its cognitive and functional score bands."""
-    assessments = Warehouse(spark, raw_dir, settings).publish("fact_assessment")
+    assessments = Warehouse.from_raw(spark, raw_dir, settings).publish("fact_assessment")
     return project(
         assessments,
         """raw_id assessment_id participant_id clinician_id assessment_date assessment_day cognitive_score
@@ -41,12 +41,12 @@ def fact_assessment(spark: SparkSession, raw_dir: str, settings: Settings = DEFA
 
 def latest_assessments(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The assessment whose scores are in force for each participant."""
-    return Warehouse(spark, raw_dir, settings).read("int_latest_assessment")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("int_latest_assessment")
 
 
 def assessment_visit_latency(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How long each assessment waited for the participant's next visit."""
-    waits = Warehouse(spark, raw_dir, settings).read("mart_assessment_latency")
+    waits = Warehouse.from_raw(spark, raw_dir, settings).read("mart_assessment_latency")
     return project(
         waits,
         """raw_id assessment_id participant_id assessment_day first_visit_date days_to_first_visit
@@ -56,24 +56,24 @@ def assessment_visit_latency(spark: SparkSession, raw_dir: str, settings: Settin
 
 def provider_daily_visits(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each provider's clinical workload per center and day."""
-    days = Warehouse(spark, raw_dir, settings).read("fact_provider_day")
+    days = Warehouse.from_raw(spark, raw_dir, settings).read("fact_provider_day")
     return project(days, "provider_id center_id activity_date daily_visits total_minutes high_acuity_visits")
 
 
 def follow_up_tracking(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Required and overdue follow-ups per participant and center."""
-    counts = Warehouse(spark, raw_dir, settings).read("fact_follow_up")
+    counts = Warehouse.from_raw(spark, raw_dir, settings).read("fact_follow_up")
     return project(counts, "participant_id center_id total_followups required_followups overdue_followups")
 
 
 def follow_up_closure(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each required follow-up was met by a later visit before it fell due."""
-    return Warehouse(spark, raw_dir, settings).read("follow_up_closure")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("follow_up_closure")
 
 
 def clinical_quality_by_center(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How complete and how often abnormal each center's vital signs are."""
-    centers = Warehouse(spark, raw_dir, settings).read("fact_clinical_quality")
+    centers = Warehouse.from_raw(spark, raw_dir, settings).read("fact_clinical_quality")
     return project(
         centers, "center_id total_visits complete_vitals abnormal_hr abnormal_temp low_o2 vitals_completeness_pct"
     )
@@ -81,7 +81,7 @@ def clinical_quality_by_center(spark: SparkSession, raw_dir: str, settings: Sett
 
 def visit_performance_daily(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store each center's visit performance by day and by exact time, and return the daily figures."""
-    days = Warehouse(spark, raw_dir, settings).publish("mart_visit_daily", "mart_clinical_performance")
+    days = Warehouse.from_raw(spark, raw_dir, settings).publish("mart_visit_daily", "mart_clinical_performance")
     return project(
         days, "center_id visit_day total_visits avg_visit_duration long_visit_count follow_up_count follow_up_rate"
     )
@@ -89,7 +89,7 @@ def visit_performance_daily(spark: SparkSession, raw_dir: str, settings: Setting
 
 def visit_performance_by_time(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Visit volume, duration and follow-up rate per center and exact visit time."""
-    slots = Warehouse(spark, raw_dir, settings).read("mart_clinical_performance")
+    slots = Warehouse.from_raw(spark, raw_dir, settings).read("mart_clinical_performance")
     return project(
         slots, "center_id visit_date total_visits avg_visit_duration long_visit_count follow_up_count follow_up_rate"
     )
@@ -97,7 +97,7 @@ def visit_performance_by_time(spark: SparkSession, raw_dir: str, settings: Setti
 
 def hospitalization_risk(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store each participant's hospitalisation risk and the one-row summary, and return the former."""
-    risks = Warehouse(spark, raw_dir, settings).publish("mart_hospitalization_risk", "mart_hospitalization_summary")
+    risks = Warehouse.from_raw(spark, raw_dir, settings).publish("mart_hospitalization_risk", "mart_hospitalization_summary")
     return project(
         risks,
         """participant_id total_visits hospital_visits missed_followups respiratory_risk hr_abnormal_count
@@ -107,10 +107,15 @@ def hospitalization_risk(spark: SparkSession, raw_dir: str, settings: Settings =
 
 def hospitalization_summary(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row with the number of participants at each level of hospitalisation risk."""
-    summary = Warehouse(spark, raw_dir, settings).read("mart_hospitalization_summary")
+    summary = Warehouse.from_raw(spark, raw_dir, settings).read("mart_hospitalization_summary")
     return project(summary, "total_participants high_risk medium_risk low_risk")
 
 
 def visits_with_participant_history(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each visit with the participant's center and status as then known, to expose visits outside enrolment."""
-    return Warehouse(spark, raw_dir, settings).read("visits_in_context")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("visits_in_context")
+
+
+def acute_care_episodes(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each participant's episodes of emergency and hospital care, and which were followed by a return in 30 days."""
+    return Warehouse.from_raw(spark, raw_dir, settings).read("acute_care_episodes")

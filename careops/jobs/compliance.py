@@ -10,7 +10,7 @@ from careops.settings import DEFAULTS, Settings
 
 def governance_rule_status(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed rules and the dimension of enforceable ones, and return every rule's status."""
-    rules = Warehouse(spark, raw_dir, settings).publish("silver_governance_rule", "dim_governance_rule")
+    rules = Warehouse.from_raw(spark, raw_dir, settings).publish("silver_governance_rule", "dim_governance_rule")
     return project(
         rules,
         """raw_id rule_id rule_category enforcement_level enforcement_rank is_regulatory_flag rule_status
@@ -20,7 +20,7 @@ def governance_rule_status(spark: SparkSession, raw_dir: str, settings: Settings
 
 def enforceable_rules(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rules in force today, with what they apply to and whether they are about to expire."""
-    rules = Warehouse(spark, raw_dir, settings).read("dim_governance_rule")
+    rules = Warehouse.from_raw(spark, raw_dir, settings).read("dim_governance_rule")
     return project(
         rules, "rule_sk rule_id rule_name rule_subcategory applies_to_domain is_hard_block_flag is_expiring_soon_flag"
     )
@@ -28,7 +28,7 @@ def enforceable_rules(spark: SparkSession, raw_dir: str, settings: Settings = DE
 
 def silver_violation(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed violations, and return their resolution times and missed deadlines."""
-    violations = Warehouse(spark, raw_dir, settings).publish("silver_violation")
+    violations = Warehouse.from_raw(spark, raw_dir, settings).publish("silver_violation")
     return project(
         violations,
         """raw_id violation_id rule_id entity_id center_id severity severity_rank status is_open_critical_flag
@@ -38,7 +38,7 @@ def silver_violation(spark: SparkSession, raw_dir: str, settings: Settings = DEF
 
 def fact_violation(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store every violation row received, with the category and strictness of its rule if that is in force."""
-    violations = Warehouse(spark, raw_dir, settings).publish("fact_violation")
+    violations = Warehouse.from_raw(spark, raw_dir, settings).publish("fact_violation")
     return project(
         violations, "violation_id rule_id entity_id is_open_flag is_high_flag rule_category enforcement_level"
     )
@@ -46,7 +46,7 @@ def fact_violation(spark: SparkSession, raw_dir: str, settings: Settings = DEFAU
 
 def compliance_dashboard(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the violation fact and the counts and rates per entity and rule category, and return the latter."""
-    dashboard = Warehouse(spark, raw_dir, settings).publish("mart_compliance_dashboard", "fact_violation")
+    dashboard = Warehouse.from_raw(spark, raw_dir, settings).publish("mart_compliance_dashboard", "fact_violation")
     return project(
         dashboard,
         """entity_id rule_category total_violations open_violations high_severity_violations open_violation_rate
@@ -56,13 +56,13 @@ def compliance_dashboard(spark: SparkSession, raw_dir: str, settings: Settings =
 
 def violation_metrics(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Violation counts per entity and rule category as received, including rules no longer in force."""
-    counts = Warehouse(spark, raw_dir, settings).read("int_violation_metrics")
+    counts = Warehouse.from_raw(spark, raw_dir, settings).read("int_violation_metrics")
     return project(counts, "entity_id rule_category total_violations open_violations high_severity_violations")
 
 
 def identity_resolution(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store each participant's graded link to the two outside systems, per source."""
-    links = Warehouse(spark, raw_dir, settings).publish("mart_identity_resolution")
+    links = Warehouse.from_raw(spark, raw_dir, settings).publish("mart_identity_resolution")
     return project(
         links,
         """identity_sk participant_id source_system ehr_id platform_id match_confidence_score match_confidence_level
@@ -72,7 +72,7 @@ def identity_resolution(spark: SparkSession, raw_dir: str, settings: Settings =
 
 def identity_cross_system_map(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One pair of outside ids per participant, with an overall confidence."""
-    mapping = Warehouse(spark, raw_dir, settings).read("mart_identity_map")
+    mapping = Warehouse.from_raw(spark, raw_dir, settings).read("mart_identity_map")
     return project(
         mapping,
         """participant_id unified_identity_sk ehr_id platform_id max_match_confidence_score mapping_confidence_level
@@ -82,12 +82,12 @@ def identity_cross_system_map(spark: SparkSession, raw_dir: str, settings: Setti
 
 def identity_clusters(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Participants who were registered more than once, found by following shared outside ids."""
-    return Warehouse(spark, raw_dir, settings).read("identity_clusters")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("identity_clusters")
 
 
 def audit_feed_refresh(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Upsert the cleansed audit log and the readable feed in the last three monthly runs, and return the feed."""
-    warehouse = Warehouse(spark, raw_dir, settings)
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
     for run in monthly_runs(warehouse):
         run.refresh("silver_audit_log", "mart_audit_feed")
     feed = warehouse.read("mart_audit_feed")
@@ -96,3 +96,8 @@ def audit_feed_refresh(spark: SparkSession, raw_dir: str, settings: Settings = D
         """audit_log_id participant_id actor_id action event_category event_description_ui event_timestamp event_date
         is_phi_access is_sensitive updated_at""",
     )
+
+
+def phi_access_review(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Caregivers' accesses to protected health information outside their assignments or after their employment."""
+    return Warehouse.from_raw(spark, raw_dir, settings).read("phi_access_review")

@@ -10,7 +10,7 @@ from careops.settings import DEFAULTS, Settings
 
 def silver_appointment(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed appointments, and return their kind, outcome and lateness."""
-    appointments = Warehouse(spark, raw_dir, settings).publish("silver_appointment")
+    appointments = Warehouse.from_raw(spark, raw_dir, settings).publish("silver_appointment")
     return project(
         appointments,
         """raw_id appointment_id participant_id appointment_type appointment_status location_type is_completed_flag
@@ -21,7 +21,7 @@ def silver_appointment(spark: SparkSession, raw_dir: str, settings: Settings = D
 
 def fact_appointment(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge newly loaded appointments into the fact, which has exactly one row per cleaned id."""
-    warehouse = Warehouse(spark, raw_dir, settings)
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
     warehouse.refresh("fact_appointment")
     appointments = warehouse.read("fact_appointment")
     return project(
@@ -33,7 +33,7 @@ def fact_appointment(spark: SparkSession, raw_dir: str, settings: Settings = DEF
 
 def appointment_versioned_merge(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load appointments in the last three monthly runs, keeping the version that each run saw."""
-    warehouse = Warehouse(spark, raw_dir, settings)
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
     for run in monthly_runs(warehouse):
         run.refresh("silver_appointment")
     versions = warehouse.read("silver_appointment")
@@ -44,12 +44,12 @@ def appointment_versioned_merge(spark: SparkSession, raw_dir: str, settings: Set
 
 def appointment_series(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each appointment traced through its parents to the first appointment of its series."""
-    return Warehouse(spark, raw_dir, settings).read("appointment_series")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("appointment_series")
 
 
 def silver_trip(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed trips, and return their punctuality, mileage band and calendar parts."""
-    trips = Warehouse(spark, raw_dir, settings).publish("silver_trip")
+    trips = Warehouse.from_raw(spark, raw_dir, settings).publish("silver_trip")
     return project(
         trips,
         """raw_id participant_id center_id transport_type transport_type_rank pickup_delay_minutes trip_duration_minutes
@@ -59,7 +59,7 @@ def silver_trip(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS
 
 def trip_incremental_upsert(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Upsert the cleansed trips and the trip fact in the last three monthly runs, and return the fact."""
-    warehouse = Warehouse(spark, raw_dir, settings)
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
     for run in monthly_runs(warehouse):
         run.refresh("silver_trip", "fact_trip")
     trips = warehouse.read("fact_trip")
@@ -70,24 +70,24 @@ def trip_incremental_upsert(spark: SparkSession, raw_dir: str, settings: Setting
 
 def participant_trip_load(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How heavily each participant uses transport."""
-    load = Warehouse(spark, raw_dir, settings).read("mart_participant_trips")
+    load = Warehouse.from_raw(spark, raw_dir, settings).read("mart_participant_trips")
     return project(load, "participant_id total_trips completed_trips active_days trips_per_day")
 
 
 def trip_performance(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trips, cancellations and completion rate per scheduled pickup time."""
-    slots = Warehouse(spark, raw_dir, settings).read("mart_trip_performance")
+    slots = Warehouse.from_raw(spark, raw_dir, settings).read("mart_trip_performance")
     return project(slots, "ride_date total_trips completed_trips cancelled_trips completion_rate")
 
 
 def pickup_delay_impact(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How late or missing pickups go together with late starts and no-shows at each center."""
-    return Warehouse(spark, raw_dir, settings).read("pickup_delay_impact")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("pickup_delay_impact")
 
 
 def silver_meal_delivery(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed meals, and return their compliance, acceptance, temperature and lateness."""
-    meals = Warehouse(spark, raw_dir, settings).publish("silver_meal_delivery")
+    meals = Warehouse.from_raw(spark, raw_dir, settings).publish("silver_meal_delivery")
     return project(
         meals,
         """raw_id meal_delivery_id participant_id delivery_type delivery_status participant_acceptance
@@ -98,7 +98,7 @@ def silver_meal_delivery(spark: SparkSession, raw_dir: str, settings: Settings =
 
 def fact_meal_delivery(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the meal fact, which has exactly one row per cleaned id, and return its keys and outcomes."""
-    meals = Warehouse(spark, raw_dir, settings).publish("fact_meal_delivery")
+    meals = Warehouse.from_raw(spark, raw_dir, settings).publish("fact_meal_delivery")
     return project(
         meals,
         """meal_delivery_sk delivery_id participant_id delivery_date delivered_flag is_refused_flag
@@ -108,7 +108,7 @@ def fact_meal_delivery(spark: SparkSession, raw_dir: str, settings: Settings = D
 
 def meal_delivery_performance(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the meal fact, and report from it each day's volume, success and lateness."""
-    warehouse = Warehouse(spark, raw_dir, settings)
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
     warehouse.publish("fact_meal_delivery")
     days = warehouse.read("mart_meal_delivery")
     return project(
@@ -120,11 +120,11 @@ def meal_delivery_performance(spark: SparkSession, raw_dir: str, settings: Setti
 
 def meal_dimensions(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the meal and delivery dimensions, and return the former."""
-    kinds = Warehouse(spark, raw_dir, settings).publish("dim_meal", "dim_delivery")
+    kinds = Warehouse.from_raw(spark, raw_dir, settings).publish("dim_meal", "dim_delivery")
     return project(kinds, "meal_type dietary_restriction calorie_range is_clinical_dietary_need_flag")
 
 
 def delivery_dimension(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The combinations of meal delivery status and type that occur, and whether each is compliant."""
-    kinds = Warehouse(spark, raw_dir, settings).read("dim_delivery")
+    kinds = Warehouse.from_raw(spark, raw_dir, settings).read("dim_delivery")
     return project(kinds, "delivery_status delivery_type is_delivery_compliant_flag")

@@ -9,7 +9,7 @@ from careops.settings import DEFAULTS, Settings
 
 def dispenser_candidates(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decide who should get an automatic dispenser. Stores the decisions and a one-row summary."""
-    decisions = Warehouse(spark, raw_dir, settings).publish("mart_dispenser_candidates", "mart_dispenser_summary")
+    decisions = Warehouse.from_raw(spark, raw_dir, settings).publish("mart_dispenser_candidates", "mart_dispenser_summary")
     return project(
         decisions,
         """raw_id participant_id cognitive_score functional_score has_high_risk_timed_med can_administer_meds
@@ -19,13 +19,13 @@ def dispenser_candidates(spark: SparkSession, raw_dir: str, settings: Settings =
 
 def dispenser_summary(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row that says how many participants qualify for a dispenser."""
-    summary = Warehouse(spark, raw_dir, settings).read("mart_dispenser_summary")
+    summary = Warehouse.from_raw(spark, raw_dir, settings).read("mart_dispenser_summary")
     return project(summary, "total_participants total_candidates candidate_percentage")
 
 
 def silver_medication(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed prescriptions, and return their authorisation, safety and cost attributes."""
-    prescriptions = Warehouse(spark, raw_dir, settings).publish("silver_medication")
+    prescriptions = Warehouse.from_raw(spark, raw_dir, settings).publish("silver_medication")
     return project(
         prescriptions,
         """raw_id medication_id participant_id medication_name drug_class prior_authorization_status
@@ -36,7 +36,7 @@ def silver_medication(spark: SparkSession, raw_dir: str, settings: Settings = DE
 
 def fact_medication(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the medication fact, and return what the demand and complexity marts count."""
-    prescriptions = Warehouse(spark, raw_dir, settings).publish("fact_medication")
+    prescriptions = Warehouse.from_raw(spark, raw_dir, settings).publish("fact_medication")
     return project(
         prescriptions,
         """medication_id participant_id center_id medication_name drug_class medication_status prescribed_day
@@ -46,7 +46,7 @@ def fact_medication(spark: SparkSession, raw_dir: str, settings: Settings = DEFA
 
 def medication_lifecycle(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the medication mart, and return each prescription's lifecycle state and refill need."""
-    prescriptions = Warehouse(spark, raw_dir, settings).publish("mart_medication")
+    prescriptions = Warehouse.from_raw(spark, raw_dir, settings).publish("mart_medication")
     return project(
         prescriptions,
         """raw_id medication_id participant_id center_id medication_status medication_lifecycle_status days_until_expiry
@@ -56,7 +56,7 @@ def medication_lifecycle(spark: SparkSession, raw_dir: str, settings: Settings =
 
 def medication_adherence(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store each participant's dispenser size and medication risk, clustered by participant."""
-    regimens = Warehouse(spark, raw_dir, settings).publish("mart_medication_adherence")
+    regimens = Warehouse.from_raw(spark, raw_dir, settings).publish("mart_medication_adherence")
     return project(
         regimens,
         """participant_id total_active_medications recommended_dispenser_size medication_risk_level
@@ -66,7 +66,7 @@ def medication_adherence(spark: SparkSession, raw_dir: str, settings: Settings =
 
 def medication_complexity(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the medication fact, and score from it how complex each participant's regimen is."""
-    warehouse = Warehouse(spark, raw_dir, settings)
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
     warehouse.publish("fact_medication")
     scores = warehouse.read("mart_medication_complexity")
     return project(
@@ -78,12 +78,12 @@ def medication_complexity(spark: SparkSession, raw_dir: str, settings: Settings
 
 def medication_cost_and_safety(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each participant's drug spending and exposure to controlled drugs, interactions and adverse reactions."""
-    return Warehouse(spark, raw_dir, settings).read("int_medication_exposure")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("int_medication_exposure")
 
 
 def medication_demand(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Prescription demand and refill need per center and drug class."""
-    demand = Warehouse(spark, raw_dir, settings).read("mart_medication_demand")
+    demand = Warehouse.from_raw(spark, raw_dir, settings).read("mart_medication_demand")
     return project(
         demand, "center_id drug_class total_prescriptions avg_days_supply controlled_count refill_needed_count"
     )
@@ -91,7 +91,12 @@ def medication_demand(spark: SparkSession, raw_dir: str, settings: Settings = DE
 
 def medication_by_site(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Centers compared on drug cost, off-formulary prescribing and high-risk controlled drugs."""
-    centers = Warehouse(spark, raw_dir, settings).read("mart_medication_by_site")
+    centers = Warehouse.from_raw(spark, raw_dir, settings).read("mart_medication_by_site")
     return project(
         centers, "center_id total_medications avg_cost off_formulary_count high_risk_count off_formulary_rate"
     )
+
+
+def medication_overlap(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many prescriptions each participant had running at once, and how long drugs of one class overlapped."""
+    return Warehouse.from_raw(spark, raw_dir, settings).read("medication_overlap")

@@ -9,7 +9,7 @@ from careops.settings import DEFAULTS, Settings
 
 def silver_organization(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed service areas and the coverage mart, and return capacity use and coming expiries."""
-    areas = Warehouse(spark, raw_dir, settings).publish("silver_organization", "mart_center_coverage")
+    areas = Warehouse.from_raw(spark, raw_dir, settings).publish("silver_organization", "mart_center_coverage")
     return project(
         areas,
         """organization_id parent_organization_id center_id service_area_id enrollment_utilisation_rate
@@ -20,13 +20,13 @@ def silver_organization(spark: SparkSession, raw_dir: str, settings: Settings =
 
 def center_master(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The directory of centers with region, organisation, address and status."""
-    centers = Warehouse(spark, raw_dir, settings).read("mart_center_master")
+    centers = Warehouse.from_raw(spark, raw_dir, settings).read("mart_center_master")
     return project(centers, "center_id center_name region organization_id center_full_address center_status")
 
 
 def center_service_coverage(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each center's service areas with their radius, ZIP codes and counties."""
-    areas = Warehouse(spark, raw_dir, settings).read("mart_center_coverage")
+    areas = Warehouse.from_raw(spark, raw_dir, settings).read("mart_center_coverage")
     return project(
         areas,
         """center_id service_area_id service_area_name service_area_type coverage_radius_miles zip_codes_served
@@ -36,7 +36,7 @@ def center_service_coverage(spark: SparkSession, raw_dir: str, settings: Setting
 
 def center_comparison(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each organisation's centers ranked by how much of their enrolment capacity they use."""
-    centers = Warehouse(spark, raw_dir, settings).read("mart_center_comparison")
+    centers = Warehouse.from_raw(spark, raw_dir, settings).read("mart_center_comparison")
     return project(
         centers, "organization_id center_id utilization_rate avg_quality_rating record_count utilization_rank"
     )
@@ -44,7 +44,7 @@ def center_comparison(spark: SparkSession, raw_dir: str, settings: Settings = DE
 
 def center_scorecard(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Capacity, utilisation, quality and audit standing of each center."""
-    centers = Warehouse(spark, raw_dir, settings).read("int_center_scorecard")
+    centers = Warehouse.from_raw(spark, raw_dir, settings).read("int_center_scorecard")
     return project(
         centers,
         """center_id enrollment_capacity enrolled_count utilization_rate capacity_status quality_rating_tier
@@ -54,7 +54,7 @@ def center_scorecard(spark: SparkSession, raw_dir: str, settings: Settings = DEF
 
 def organization_scorecard(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Size, utilisation, quality, accreditation and audit standing of each organisation."""
-    organizations = Warehouse(spark, raw_dir, settings).read("int_organization_scorecard")
+    organizations = Warehouse.from_raw(spark, raw_dir, settings).read("int_organization_scorecard")
     return project(
         organizations,
         """organization_id total_centers total_service_areas total_enrolled total_capacity utilization_rate
@@ -65,12 +65,12 @@ def organization_scorecard(spark: SparkSession, raw_dir: str, settings: Settings
 
 def organization_rollup(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Centers, enrolment and capacity rolled up the hierarchy of parent organisations."""
-    return Warehouse(spark, raw_dir, settings).read("organization_rollup")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("organization_rollup")
 
 
 def silver_provider(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed providers, and return their kind, network standing and contract terms."""
-    providers = Warehouse(spark, raw_dir, settings).publish("silver_provider")
+    providers = Warehouse.from_raw(spark, raw_dir, settings).publish("silver_provider")
     return project(
         providers,
         """raw_id provider_id provider_subtype is_in_network_flag is_preferred_flag contract_duration_days
@@ -80,7 +80,7 @@ def silver_provider(spark: SparkSession, raw_dir: str, settings: Settings = DEFA
 
 def provider_compliance(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed providers and the compliance risk of each contract, and return the latter."""
-    contracts = Warehouse(spark, raw_dir, settings).publish("mart_provider_compliance", "silver_provider")
+    contracts = Warehouse.from_raw(spark, raw_dir, settings).publish("mart_provider_compliance", "silver_provider")
     return project(
         contracts,
         """raw_id provider_id provider_name center_id network_status days_until_contract_expiry compliance_status
@@ -90,7 +90,7 @@ def provider_compliance(spark: SparkSession, raw_dir: str, settings: Settings =
 
 def provider_network(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the provider network per center and type, and its totals per center, and return the former."""
-    network = Warehouse(spark, raw_dir, settings).publish("mart_provider_network", "mart_provider_coverage")
+    network = Warehouse.from_raw(spark, raw_dir, settings).publish("mart_provider_network", "mart_provider_coverage")
     return project(
         network,
         """center_id provider_type provider_count in_network_count preferred_count accepting_providers active_providers
@@ -100,7 +100,7 @@ def provider_network(spark: SparkSession, raw_dir: str, settings: Settings = DEF
 
 def provider_coverage(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many providers each center has, and how many of them hold an active contract."""
-    centers = Warehouse(spark, raw_dir, settings).read("mart_provider_coverage")
+    centers = Warehouse.from_raw(spark, raw_dir, settings).read("mart_provider_coverage")
     return project(
         centers,
         """center_id total_providers in_network_count preferred_providers accepting_providers active_providers

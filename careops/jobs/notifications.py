@@ -9,7 +9,7 @@ from careops.settings import DEFAULTS, Settings
 
 def silver_notification(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed notifications, with contacts masked, and return their recipients and delays."""
-    messages = Warehouse(spark, raw_dir, settings).publish("silver_notification")
+    messages = Warehouse.from_raw(spark, raw_dir, settings).publish("silver_notification")
     return project(
         messages,
         """raw_id notification_id center_id recipient_type channel delivery_status recipient_phone_masked
@@ -19,7 +19,7 @@ def silver_notification(spark: SparkSession, raw_dir: str, settings: Settings =
 
 def notification_daily_performance(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Delivery, failure and reading of sent notifications per day, center and channel."""
-    days = Warehouse(spark, raw_dir, settings).read("mart_notification_daily")
+    days = Warehouse.from_raw(spark, raw_dir, settings).read("mart_notification_daily")
     return project(
         days,
         """notification_date center_id channel total_notifications delivered_count failed_count read_count
@@ -29,7 +29,7 @@ def notification_daily_performance(spark: SparkSession, raw_dir: str, settings:
 
 def center_notifications_daily(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Delivery, failure and reading of notifications per center and day, unsent ones included."""
-    days = Warehouse(spark, raw_dir, settings).read("mart_center_daily")
+    days = Warehouse.from_raw(spark, raw_dir, settings).read("mart_center_daily")
     return project(
         days,
         """metric_date center_id total_notifications delivered_count failed_count read_count avg_send_delay_minutes
@@ -39,7 +39,7 @@ def center_notifications_daily(spark: SparkSession, raw_dir: str, settings: Sett
 
 def notification_engagement(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read and unread rates by notification type, category and channel."""
-    kinds = Warehouse(spark, raw_dir, settings).read("mart_notification_engagement")
+    kinds = Warehouse.from_raw(spark, raw_dir, settings).read("mart_notification_engagement")
     return project(
         kinds,
         """notification_type notification_category channel total_notifications delivered_count read_count unread_count
@@ -49,7 +49,7 @@ def notification_engagement(spark: SparkSession, raw_dir: str, settings: Setting
 
 def notification_issues(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The notifications that failed, needed many retries, are stuck or went out late."""
-    issues = Warehouse(spark, raw_dir, settings).read("mart_notification_issues")
+    issues = Warehouse.from_raw(spark, raw_dir, settings).read("mart_notification_issues")
     return project(
         issues,
         """raw_id notification_id center_id channel delivery_status retry_count send_delay_minutes is_failed_flag
@@ -59,7 +59,7 @@ def notification_issues(spark: SparkSession, raw_dir: str, settings: Settings =
 
 def notification_by_entity(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Notification outcomes for each appointment, visit, trip or other record that they concern."""
-    entities = Warehouse(spark, raw_dir, settings).read("mart_notification_by_entity")
+    entities = Warehouse.from_raw(spark, raw_dir, settings).read("mart_notification_by_entity")
     return project(
         entities,
         """related_entity_type related_entity_id total_notifications delivered_count failed_count delivery_rate

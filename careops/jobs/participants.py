@@ -10,7 +10,7 @@ from careops.settings import DEFAULTS, Settings
 
 def silver_participant(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed participant master, and return its identifying and validated fields."""
-    people = Warehouse(spark, raw_dir, settings).publish("silver_participant")
+    people = Warehouse.from_raw(spark, raw_dir, settings).publish("silver_participant")
     return project(
         people,
         """raw_id participant_id center_id first_name last_name date_of_birth gender program_status
@@ -20,7 +20,7 @@ def silver_participant(spark: SparkSession, raw_dir: str, settings: Settings = D
 
 def participant_segments(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Participants by age, tenure and clinical complexity, with those whose care review is overdue."""
-    people = Warehouse(spark, raw_dir, settings).read("silver_participant")
+    people = Warehouse.from_raw(spark, raw_dir, settings).read("silver_participant")
     return project(
         people,
         """raw_id participant_id center_id age_at_load age_band enrollment_tenure_band complexity_tier
@@ -30,13 +30,13 @@ def participant_segments(spark: SparkSession, raw_dir: str, settings: Settings =
 
 def fact_enrollment_event(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the enrolment state of every participant row received."""
-    events = Warehouse(spark, raw_dir, settings).publish("fact_enrollment_event")
+    events = Warehouse.from_raw(spark, raw_dir, settings).publish("fact_enrollment_event")
     return project(events, "participant_id enrollment_date disenrollment_date enrolled_flag disenrolled_flag")
 
 
 def participant_history_snapshots(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Take the past year's quarterly participant snapshots, store both dimensions, and return every version."""
-    warehouse = Warehouse(spark, raw_dir, settings)
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
     take_quarterly_snapshots(warehouse, "history_participant")
     versions = warehouse.publish("dim_participant_history", "dim_participant")
     return project(
@@ -48,7 +48,7 @@ def participant_history_snapshots(spark: SparkSession, raw_dir: str, settings: S
 
 def participant_dimension(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Take one participant snapshot, and store the version of each participant that is now in force."""
-    current = Warehouse(spark, raw_dir, settings).publish("dim_participant", "history_participant")
+    current = Warehouse.from_raw(spark, raw_dir, settings).publish("dim_participant", "history_participant")
     return project(
         current,
         """participant_id record_start_date program_status center_id primary_diagnosis preferred_language
@@ -58,7 +58,7 @@ def participant_dimension(spark: SparkSession, raw_dir: str, settings: Settings
 
 def roster_history_hard_deletes(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Spells on the active roster over the past year's quarterly snapshots. Leaving and returning leaves a gap."""
-    warehouse = Warehouse(spark, raw_dir, settings)
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
     take_quarterly_snapshots(warehouse, "history_roster")
     spells = warehouse.read("history_roster")
     return project(spells, "participant_id valid_from valid_to center_id end_reason")
@@ -66,9 +66,14 @@ def roster_history_hard_deletes(spark: SparkSession, raw_dir: str, settings: Set
 
 def participant_care_profile(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per participant across visits, prescriptions, appointments, trips and meals."""
-    return Warehouse(spark, raw_dir, settings).read("participant_care_profile")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("participant_care_profile")
 
 
 def participants_served_estimate(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many different people were served per center and month, with totals over both."""
-    return Warehouse(spark, raw_dir, settings).read("participants_served")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("participants_served")
+
+
+def center_census_monthly(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each center's monthly enrolment, with emergency and hospital use per 1,000 enrolled days."""
+    return Warehouse.from_raw(spark, raw_dir, settings).read("center_census_monthly")

@@ -13,19 +13,19 @@ from careops.settings import DEFAULTS, Settings
 
 def no_show_model(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The chance of a no-show for the appointments of the last three months, so reminders and rides can be aimed."""
-    appointments = Warehouse(spark, raw_dir, settings).read("silver_appointment")
+    appointments = Warehouse.from_raw(spark, raw_dir, settings).read("silver_appointment")
     return score_no_shows(appointments, cutoff=settings.month_start(3))
 
 
 def acute_visit_model(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each participant's chance of an emergency or hospital visit in the last three full months, as seen before."""
-    visits = Warehouse(spark, raw_dir, settings).read("silver_visit")
+    visits = Warehouse.from_raw(spark, raw_dir, settings).read("silver_visit")
     return score_acute_risk(visits, cutoff=settings.month_start(HORIZON_MONTHS))
 
 
 def center_workload_forecast(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each center's tasks in the last four full weeks, as forecast beforehand and as they turned out."""
-    warehouse = Warehouse(spark, raw_dir, settings)
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
     weekly = weekly_tasks(*map(warehouse.read, ["stg_task_instance", "stg_care_plan_activity", "silver_participant"]))
     today = settings.as_of.date()
     return forecast_tasks(weekly, first_week=today - timedelta(days=today.weekday(), weeks=HORIZON_WEEKS))

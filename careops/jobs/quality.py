@@ -44,22 +44,22 @@ CHECKED_AS = {feed: name for name, feed in STAGED_FEEDS.items()} | {
 
 def staging_validation(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every raw row as kept or dropped. Fails if a feed lacks a declared column."""
-    return staging_balance(Warehouse(spark, raw_dir, settings).raw)
+    return staging_balance(Warehouse.from_raw(spark, raw_dir, settings).raw)
 
 
 def orphan_reference_report(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many references between feeds match, match only once cleaned, or silently fall out of joins."""
-    return reference_matches(Warehouse(spark, raw_dir, settings).raw)
+    return reference_matches(Warehouse.from_raw(spark, raw_dir, settings).raw)
 
 
 def high_water_skipped_rows(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many late visit rows daily incremental loads would skip, which tells when a full build is due."""
-    return skipped_by_high_water(Warehouse(spark, raw_dir, settings).read("stg_visit"))
+    return skipped_by_high_water(Warehouse.from_raw(spark, raw_dir, settings).read("stg_visit"))
 
 
 def data_quality_report(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the feed checks, which need no build. Stores the offending values and returns one row per check."""
-    return CheckRun(Warehouse(spark, raw_dir, settings), FEED_CHECKS, CHECKED_AS).report()
+    return CheckRun(Warehouse.from_raw(spark, raw_dir, settings), FEED_CHECKS, CHECKED_AS).report()
 
 
 def published_table_checks(

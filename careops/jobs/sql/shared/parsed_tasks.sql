@@ -6,5 +6,5 @@ SELECT upper(trim(task_instance_id, ' ')) AS task_id,
         THEN try_cast(round(try_cast(actual_duration_minutes AS DECIMAL(38, 18))) AS INTEGER) END AS minutes,
     CASE WHEN regexp_full_match(performed_at, ' *[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2} *')
         THEN try_strptime(replace(performed_at, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS done_at,
-    _source_file
+    upper(trim(source_system, ' ')) AS sender, _loaded_at AS received_at, _source_file
 FROM raw_task_instance

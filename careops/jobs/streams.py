@@ -34,13 +34,13 @@ def stream_audit_feed(spark: SparkSession, raw_dir: str, settings: Settings = DE
 def stream_center_notifications_daily(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each center's daily notification figures current while status updates replace earlier versions."""
     warehouse = Warehouse(spark, raw_dir, settings)
-    return catch_up(warehouse, CenterNotifications(warehouse))
+    return catch_up(warehouse, CenterNotifications(warehouse)).drop("month")
 
 
 def stream_participant_changes(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a continuous history of participants' status and center from rows that may arrive out of order."""
     warehouse = Warehouse(spark, raw_dir, settings)
-    return catch_up(warehouse, ParticipantChanges(warehouse))
+    return catch_up(warehouse, ParticipantChanges(warehouse)).drop("ended_month")
 
 
 def stream_phi_access_hourly(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

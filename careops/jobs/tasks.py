@@ -9,7 +9,7 @@ from careops.settings import DEFAULTS, Settings
 
 def fact_task(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the task fact, with durations and times parsed and each task's name and category added."""
-    tasks = Warehouse(spark, raw_dir, settings).publish("fact_task")
+    tasks = Warehouse.from_raw(spark, raw_dir, settings).publish("fact_task")
     return project(
         tasks,
         """task_id care_plan_activity_id task_template_id actual_duration_minutes performed_at performed_date
@@ -19,7 +19,7 @@ def fact_task(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS)
 
 def silver_task(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed tasks, each with the center of its participant."""
-    tasks = Warehouse(spark, raw_dir, settings).publish("silver_task")
+    tasks = Warehouse.from_raw(spark, raw_dir, settings).publish("silver_task")
     return project(
         tasks, "task_instance_id care_plan_activity_id center_id task_name task_category duration_minutes performed_at"
     )
@@ -27,15 +27,25 @@ def silver_task(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS
 
 def valid_tasks(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The tasks whose duration can be read and is not negative."""
-    tasks = Warehouse(spark, raw_dir, settings).read("int_valid_task")
+    tasks = Warehouse.from_raw(spark, raw_dir, settings).read("int_valid_task")
     return project(
         tasks, "task_instance_id care_plan_activity_id task_template_id actual_duration_minutes performed_at"
     )
 
 
+def homecare_tasks(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every task with its participant, programme year, name and category: the detail behind the home-care shares."""
+    tasks = Warehouse.from_raw(spark, raw_dir, settings).read("int_homecare_task")
+    return project(
+        tasks,
+        """task_instance_id care_plan_activity_id task_template_id actual_duration_minutes performed_at program_year
+        participant_id task_category task_name source_system loaded_at""",
+    )
+
+
 def homecare_task_share(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each task category's share of a programme year's minutes, with medication assistance singled out."""
-    shares = Warehouse(spark, raw_dir, settings).read("mart_homecare_share")
+    shares = Warehouse.from_raw(spark, raw_dir, settings).read("mart_homecare_share")
     return project(
         shares, "program_year task_category total_minutes grand_total_minutes pct_of_total_minutes category_group"
     )
@@ -43,7 +53,7 @@ def homecare_task_share(spark: SparkSession, raw_dir: str, settings: Settings =
 
 def task_duration_by_site(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed tasks, and compare from them how long each kind of task takes at each center."""
-    warehouse = Warehouse(spark, raw_dir, settings)
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
     warehouse.publish("silver_task")
     durations = warehouse.read("mart_task_by_site")
     return project(durations, "center_id task_type avg_time min_time max_time")
@@ -51,15 +61,15 @@ def task_duration_by_site(spark: SparkSession, raw_dir: str, settings: Settings
 
 def task_daily_metrics(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Task volume and duration range per day, over the whole programme."""
-    days = Warehouse(spark, raw_dir, settings).read("mart_task_daily")
+    days = Warehouse.from_raw(spark, raw_dir, settings).read("mart_task_daily")
     return project(days, "task_date total_tasks avg_duration min_duration max_duration")
 
 
 def task_duration_percentiles(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Median and tail durations per center and task category, to spot outlying sites."""
-    return Warehouse(spark, raw_dir, settings).read("task_duration_percentiles")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("task_duration_percentiles")
 
 
 def task_assignment_coverage(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per participant, the tasks done on days when no caregiver, or several, held an assignment."""
-    return Warehouse(spark, raw_dir, settings).read("task_assignment_coverage")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("task_assignment_coverage")

@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careops.operators.shaping import derive, project
+from careops.functions import literal
+from careops.operators.shaping import project
 from careops.plans.backfill import take_quarterly_snapshots
-from careops.plans.catalog import DATASETS
 from careops.plans.warehouse import Warehouse
 from careops.settings import DEFAULTS, Settings
 
 
 def silver_caregiver(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed roster, and return each caregiver's licence standing, tenure and capacity gap."""
-    staff = Warehouse(spark, raw_dir, settings).publish("silver_caregiver")
+    staff = Warehouse.from_raw(spark, raw_dir, settings).publish("silver_caregiver")
     return project(
         staff,
         """raw_id caregiver_id center_id supervisor_id full_name caregiver_type employment_status license_status
@@ -21,7 +21,7 @@ def silver_caregiver(spark: SparkSession, raw_dir: str, settings: Settings = DEF
 
 def silver_caregiver_assignment(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed assignments, and return whether each is active, expired or long-term."""
-    assignments = Warehouse(spark, raw_dir, settings).publish("silver_caregiver_assignment")
+    assignments = Warehouse.from_raw(spark, raw_dir, settings).publish("silver_caregiver_assignment")
     return project(
         assignments,
         """raw_id assignment_id caregiver_id participant_id assignment_type is_primary_flag is_active_flag
@@ -31,7 +31,7 @@ def silver_caregiver_assignment(spark: SparkSession, raw_dir: str, settings: Set
 
 def caregiver_history_snapshots(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Take the past year's quarterly caregiver snapshots and store the dimension. A lapsed licence is a change."""
-    warehouse = Warehouse(spark, raw_dir, settings)
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
     take_quarterly_snapshots(warehouse, "history_caregiver")
     versions = warehouse.publish("dim_caregiver")
     return project(
@@ -43,34 +43,34 @@ def caregiver_history_snapshots(spark: SparkSession, raw_dir: str, settings: Set
 
 def supervisor_chains(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each caregiver's chain of supervision and span of control, with loops exposed."""
-    return Warehouse(spark, raw_dir, settings).read("supervisor_chains")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("supervisor_chains")
 
 
 def fact_caregiver_activity(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store one row for every task and every assignment of that task's participant."""
-    activity = Warehouse(spark, raw_dir, settings).publish("fact_caregiver_activity")
+    activity = Warehouse.from_raw(spark, raw_dir, settings).publish("fact_caregiver_activity")
     return project(
         activity,
-        """caregiver_activity_sk caregiver_id task_instance_id center_id performed_at task_minutes is_active_flag
-        is_long_task_flag""",
+        """caregiver_activity_sk caregiver_id task_instance_id center_id performed_at task_name task_category
+        task_minutes is_active_flag is_long_task_flag""",
     )
 
 
 def caregiver_daily_workload(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tasks and minutes credited to each caregiver per center and day."""
-    days = Warehouse(spark, raw_dir, settings).read("mart_caregiver_daily")
+    days = Warehouse.from_raw(spark, raw_dir, settings).read("mart_caregiver_daily")
     return project(days, "caregiver_id center_id activity_date daily_tasks daily_task_minutes")
 
 
 def caregiver_weekly_workload(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tasks and minutes credited to each caregiver per center and week."""
-    weeks = Warehouse(spark, raw_dir, settings).read("mart_caregiver_weekly")
+    weeks = Warehouse.from_raw(spark, raw_dir, settings).read("mart_caregiver_weekly")
     return project(weeks, "caregiver_id center_id week_start_date weekly_tasks weekly_task_minutes")
 
 
 def caregiver_task_performance(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store task volume, time and the share of overlong tasks, clustered by center and caregiver."""
-    rates = Warehouse(spark, raw_dir, settings).publish("mart_caregiver_task_rates")
+    rates = Warehouse.from_raw(spark, raw_dir, settings).publish("mart_caregiver_task_rates")
     return project(
         rates,
         """caregiver_id center_id total_tasks total_task_minutes avg_task_minutes long_tasks_count avg_minutes_per_task
@@ -80,24 +80,33 @@ def caregiver_task_performance(spark: SparkSession, raw_dir: str, settings: Sett
 
 def caregiver_visit_efficiency(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each caregiver's number of visits and time per visit."""
-    return Warehouse(spark, raw_dir, settings).read("int_caregiver_visit_time")
+    return Warehouse.from_raw(spark, raw_dir, settings).read("int_caregiver_visit_time")
 
 
 def caregiver_visits_and_tasks(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each visiting caregiver's visits beside the care tasks credited to them."""
-    efficiency = Warehouse(spark, raw_dir, settings).read("mart_caregiver_efficiency")
+    efficiency = Warehouse.from_raw(spark, raw_dir, settings).read("mart_caregiver_efficiency")
     return project(efficiency, "caregiver_id total_visits total_tasks avg_task_duration tasks_per_visit")
 
 
 def center_operations_merge(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge each center's workload into the stored mart: as delivered eight months ago, then as it is now.
+    """Merge each center's workload into the stored mart. A center that has no work left keeps its last figures.
 
-    A center that has no work left keeps its last figures. ``last_run`` says which of the two runs wrote a row.
+    A new mart is first filled with the figures as delivered eight months ago. ``last_run`` is 1 for a row that is still
+    from then, and 2 for one that a later run wrote.
     """
-    warehouse = Warehouse(spark, raw_dir, settings)
-    mart = warehouse.table("mart_center_operations")
-    for run_no, cutoff in enumerate([f"{settings.month_start(8):%Y-%m}", None], start=1):
-        workload = DATASETS[mart.name].compute(warehouse.with_deliveries_before(cutoff))
-        mart.merge(derive(workload, last_run=str(run_no)), ["center_id"])
-    centers = mart.read()
-    return project(centers, "center_id total_caregivers total_tasks total_task_minutes last_run")
+    warehouse, mart = Warehouse.from_raw(spark, raw_dir, settings), "mart_center_operations"
+    opening = settings.month_start(8)
+    if not warehouse.table(mart).exists():
+        warehouse.at(opening).with_deliveries_before(f"{opening:%Y-%m}").refresh(mart)
+    warehouse.refresh(mart)
+    return project(
+        warehouse.read(mart),
+        "center_id total_caregivers total_tasks total_task_minutes",
+        last_run=f"if(processed_at > {literal(opening)}, 2, 1)",
+    )
+
+
+def caregiver_caseload(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each caregiver's current and peak number of participants beside their maximum, for capacity planning."""
+    return Warehouse.from_raw(spark, raw_dir, settings).read("caregiver_caseload")

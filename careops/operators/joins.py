@@ -27,7 +27,7 @@ def has_small_inputs(rows: DataFrame) -> bool:
 
 
 def busy_keys(sizes: DataFrame, key: str, rows_per_slice: int) -> DataFrame | None:
-    """The keys with too many ``_rows`` for one task, as ``_busy_key``, each with the number of ``_slices`` that it needs.
+    """The keys with too many ``_rows`` for one task, as ``_busy_key``, each with the ``_slices`` that it needs.
 
     The list is computed at once and stored, so plans that use it do not repeat the counting. It is None if no key is
     busy. It has at most one entry per shuffle partition, which bounds its broadcast. Nothing is lost by that: a key

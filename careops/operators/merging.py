@@ -47,6 +47,19 @@ def newer_than_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str], r
     return _filter_by(batch, stored, key, "left_anti", f"struct({other}) >= struct({own})")
 
 
+def distinct_values(rows: DataFrame, value: str) -> set:
+    """The distinct values of a day, month or flag. Their kind bounds their number, however many the rows are."""
+    return {found for (found,) in rows.selectExpr(value).distinct().collect()}
+
+
+def partition_digests(rows: DataFrame, partition: str) -> dict:
+    """For each value of a partition column, a digest of its rows that does not depend on their order."""
+    # Spark's hash skips nulls, so without their flags a value could move to the next column unnoticed.
+    cells = ", ".join(f"`{column}`, `{column}` IS NULL" for column in sorted(rows.columns))
+    digest = f"concat(count(*), ':', sum(CAST(xxhash64({cells}) AS DECIMAL(28))))"
+    return dict(rows.groupBy(partition).agg(F.expr(digest)).collect())
+
+
 def column_changes(stored: StructType, batch: StructType) -> dict[str, str]:
     """The columns in which a batch differs from a table, each as ``added``, ``removed`` or ``retyped``."""
     before, after = ({field.name: field.dataType.simpleString() for field in schema} for schema in (stored, batch))

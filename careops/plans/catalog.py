@@ -26,12 +26,13 @@ from careops.domains import (
     services,
     tasks,
     transport,
+    utilization,
     visits,
     workload,
 )
 from careops.operators.shaping import project
-from careops.plans.datasets import History, IncrementalTable, MergedTable, Table, View
-from careops.sources.basic_layouts import LAYOUTS, basic_layout
+from careops.plans.datasets import History, IncrementalTable, MergedTable, MonthlyFact, Table, View
+from careops.sources.basic_layouts import LAYOUTS, basic_layout, legacy_layout
 from careops.sources.staging import stage
 from careops.sources.tables import FLAT, Layout
 
@@ -60,8 +61,9 @@ STAGED_FEEDS = {
 }
 
 BY_TRIP_MONTH = Layout(partition_by="trip_month")
+BY_MONTH = Layout(partition_by="month")
 BY_EVENT_DATE = Layout(partition_by="event_date", gather=True)
-CREDIT_INPUTS = "stg_task_instance silver_care_plan_activity int_care_team"
+CREDIT_INPUTS = "int_task silver_care_plan_activity int_care_team"
 
 
 def _exposing(name: str, columns: str = "*") -> View:
@@ -72,11 +74,6 @@ def _exposing(name: str, columns: str = "*") -> View:
     return View(keep_columns, name)
 
 
-def _keyed_fact(transform, inputs: str, **options) -> IncrementalTable:
-    """A fact with one row per cleaned id, recomputed for the ids that its cleansed table has newly loaded."""
-    return IncrementalTable(transform, inputs, input_stamp="loaded_timestamp", whole_records=True, **options)
-
-
 STAGING = {name: View(partial(stage, feed), f"raw_{feed}") for name, feed in STAGED_FEEDS.items()}
 
 PARTICIPANTS = {
@@ -111,21 +108,27 @@ WORKFORCE = {
         "stg_care_plan_activity",
         "care_plan_activity_id participant_id program_year activity_type source_system loaded_at",
     ),
-    "int_valid_task": View(tasks.valid_tasks, "stg_task_instance"),
-    "int_task_with_template": View(tasks.described_tasks, "stg_task_instance stg_task_template"),
+    "int_task": Table(tasks.parsed_tasks, "stg_task_instance"),
+    "int_valid_task": View(tasks.valid_tasks, "int_task"),
+    "int_task_with_template": View(tasks.described_tasks, "int_task stg_task_template"),
     "int_homecare_task": View(tasks.homecare_tasks, "int_task_with_template silver_care_plan_activity"),
-    "int_care_team": View(workload.care_teams, "silver_caregiver_assignment silver_participant"),
-    "int_caregiver_totals": Table(workload.caregiver_totals, CREDIT_INPUTS),
+    "int_care_team": Table(workload.care_teams, "silver_caregiver_assignment silver_participant"),
+    "int_caregiver_days": Table(workload.credited_days, CREDIT_INPUTS),
+    "int_caregiver_totals": View(workload.caregiver_totals, "int_caregiver_days"),
     "int_activity_center": View(tasks.activity_centers, "silver_care_plan_activity silver_participant"),
     "silver_task": Table(tasks.tasks_with_center, "int_task_with_template int_activity_center"),
     "silver_task_instance": _exposing("silver_task"),
     "fact_task": Table(tasks.task_fact, "int_task_with_template"),
-    "fact_caregiver_activity": MergedTable(workload.caregiver_activity, CREDIT_INPUTS, key="caregiver_activity_sk"),
-    "fact_caregiver_activity_described": View(tasks.with_template, "fact_caregiver_activity stg_task_template"),
-    "mart_homecare_share": Table(tasks.homecare_share, "stg_task_instance stg_task_template stg_care_plan_activity"),
+    "fact_caregiver_activity": MonthlyFact(
+        workload.caregiver_activity,
+        f"{CREDIT_INPUTS} stg_task_template",
+        key="caregiver_activity_sk",
+        layout=Layout(partition_by="activity_month"),
+    ),
+    "mart_homecare_share": Table(tasks.homecare_share, "int_task stg_task_template stg_care_plan_activity"),
     "mart_task_by_site": Table(tasks.durations_by_site, "silver_task"),
-    "mart_task_daily": Table(tasks.daily_metrics, "stg_task_instance stg_task_template int_activity_center"),
-    "mart_caregiver_daily": Table(workload.daily_workload, CREDIT_INPUTS),
+    "mart_task_daily": Table(tasks.daily_metrics, "silver_task"),
+    "mart_caregiver_daily": Table(workload.daily_workload, "int_caregiver_days"),
     "mart_caregiver_weekly": Table(workload.weekly_workload, "mart_caregiver_daily"),
     "mart_caregiver_performance": Table(workload.task_performance, "int_caregiver_totals"),
     "mart_caregiver_task_rates": Table(
@@ -181,14 +184,19 @@ LOGISTICS = {
     "silver_appointment": IncrementalTable(
         appointments.cleanse_appointments, "stg_appointment", version_key="appointment_sk"
     ),
-    "fact_appointment": _keyed_fact(appointments.appointment_fact, "silver_appointment", key="appointment_id"),
+    "fact_appointment": MonthlyFact(
+        appointments.appointment_fact,
+        "silver_appointment",
+        key="appointment_id",
+        layout=Layout(partition_by="appointment_month"),
+    ),
     "silver_meal_delivery": IncrementalTable(meals.cleanse_meals, "stg_meal_delivery", version_key="meal_delivery_sk"),
     "dim_meal": Table(meals.meal_dimension, "silver_meal_delivery"),
     "dim_delivery": Table(meals.delivery_dimension, "silver_meal_delivery"),
     "fact_meal_delivery": Table(meals.meal_fact, "silver_meal_delivery"),
     "mart_meal_delivery": Table(meals.delivery_performance, "fact_meal_delivery"),
     "silver_trip": IncrementalTable(transport.cleanse_trips, "stg_trip", layout=BY_TRIP_MONTH),
-    "fact_trip": _keyed_fact(transport.trip_fact, "silver_trip", key="transportation_id", layout=BY_TRIP_MONTH),
+    "fact_trip": MonthlyFact(transport.trip_fact, "silver_trip", key="transportation_id", layout=BY_TRIP_MONTH),
     "mart_participant_trips": Table(transport.participant_load, "silver_trip"),
     "mart_trip_performance": Table(transport.slot_performance, "silver_trip"),
 }
@@ -260,19 +268,24 @@ MAIN = STAGING | PARTICIPANTS | WORKFORCE | CLINICAL | MEDICATION | LOGISTICS |
 
 # Analyses that are computed on demand and are no part of a build.
 ANALYSES = {
+    "acute_care_episodes": View(utilization.acute_episodes, "fact_visit", dated=True),
     "appointment_series": View(appointments.appointment_series, "silver_appointment"),
+    "caregiver_caseload": View(caregivers.caseload, "silver_caregiver silver_caregiver_assignment", dated=True),
+    "center_census_monthly": View(utilization.monthly_census, "silver_participant fact_visit", dated=True),
     "follow_up_closure": View(visits.follow_up_closure, "fact_visit", dated=True),
     "identity_clusters": View(identity.clusters, "silver_identity_link"),
+    "medication_overlap": View(medications.overlap, "stg_medication", dated=True),
     "organization_rollup": View(organizations.organization_rollup, "silver_organization"),
     "participant_care_profile": View(
         services.care_profile,
         "silver_participant fact_visit silver_medication silver_appointment silver_trip silver_meal_delivery",
     ),
     "participants_served": View(services.participants_served, "fact_visit silver_meal_delivery silver_trip"),
+    "phi_access_review": View(audit.access_review, "silver_audit_log silver_caregiver silver_caregiver_assignment"),
     "pickup_delay_impact": View(transport.pickup_impact, "silver_appointment silver_trip"),
     "supervisor_chains": View(caregivers.supervisor_chains, "silver_caregiver"),
     "task_assignment_coverage": View(
-        workload.assignment_coverage, "stg_task_instance silver_care_plan_activity silver_caregiver_assignment"
+        workload.assignment_coverage, "int_task silver_care_plan_activity silver_caregiver_assignment"
     ),
     "task_duration_percentiles": View(
         tasks.duration_percentiles, "int_valid_task stg_task_template int_activity_center"
@@ -302,16 +315,30 @@ BASIC = {
     "kpi_dashboard": Table(basic.dashboard, "basic_participant basic_appointment basic_meal_delivery basic_visit"),
 }
 
-DATASETS: dict[str, View] = MAIN | ANALYSES | BASIC
+# The same rules over the four feeds that still arrive in the first-generation layout, which fills every column.
+LEGACY = {
+    **{
+        f"layout_legacy_{feed}": View(legacy_layout, f"raw_legacy_{feed}")
+        for feed in ("participant", "caregiver", "clinical_visit", "provider")
+    },
+    "legacy_participant": Table(basic.participants, "layout_legacy_participant"),
+    "legacy_caregiver": Table(basic.caregivers, "layout_legacy_caregiver"),
+    "legacy_visit": Table(basic.visits, "layout_legacy_clinical_visit"),
+    "legacy_provider": Table(basic.providers, "layout_legacy_provider"),
+}
+
+DATASETS: dict[str, View] = MAIN | ANALYSES | BASIC | LEGACY
 
 # The partitioned tables that streams keep.
 STREAM_LAYOUTS = {
     "live_trip": BY_TRIP_MONTH,
     "live_audit_feed": BY_EVENT_DATE,
-    "live_notification": Layout(partition_by="month"),
-    "live_participant_history": Layout(partition_by="is_current"),
-    "live_phi_access": Layout(partition_by="month"),
-    "live_phi_access_hourly": Layout(partition_by="month"),
+    "live_notification": BY_MONTH,
+    "live_center_daily": BY_MONTH,
+    "live_participant_state": BY_MONTH,
+    "live_participant_history": Layout(partition_by="ended_month"),
+    "live_phi_access": BY_MONTH,
+    "live_phi_access_hourly": BY_MONTH,
 }
 
 

@@ -1,20 +1,22 @@
 """The kinds of dataset, each with its way of being kept up to date."""
 
 import inspect
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
 
-from careops.functions import literal
+from careops.functions import literal, null_safe_one_of
 from careops.operators.history import apply_snapshot, open_versions
-from careops.operators.merging import high_water_mark, loaded_after, matching
-from careops.operators.shaping import derive
+from careops.operators.latest import latest_per_key
+from careops.operators.merging import high_water_mark, loaded_after, matching, not_matching, partition_digests
+from careops.operators.shaping import derive, project, stack, summarize
 from careops.settings import Settings
-from careops.sources.scratch import materialize
+from careops.sources.scratch import materialize, materialize_and_measure
 from careops.sources.tables import FLAT, Layout, StoredTable
 
 
@@ -26,6 +28,12 @@ class Inputs(Protocol):
     def read(self, name: str) -> DataFrame:
         """The rows of another dataset."""
 
+    def current(self, name: str) -> DataFrame:
+        """The rows of another dataset, without superseded versions."""
+
+    def at(self, as_of: datetime) -> Self:
+        """The same inputs with the clock set to another moment."""
+
 
 def stamped(rows: DataFrame, settings: Settings) -> DataFrame:
     """Mark rows with the time of the run that stores them."""
@@ -54,7 +62,7 @@ class View:
 
     def compute(self, source: Inputs) -> DataFrame:
         """The whole dataset, from its inputs as they are now."""
-        return self.apply([source.read(name) for name in self.inputs.split()], source.settings)
+        return self.apply([source.current(name) for name in self.inputs.split()], source.settings)
 
     def apply(self, frames: list[DataFrame], settings: Settings) -> DataFrame:
         """The dataset's rules applied to the given input rows."""
@@ -86,44 +94,96 @@ class MergedTable(Table):
         table.merge(stamped(self.compute(source), source.settings), [self.key], repeated_keys=True, **notes)
 
 
+@dataclass(frozen=True, kw_only=True)
+class MonthlyFact(MergedTable):
+    """A merged table that is partitioned by month, and of which a run rewrites only the months that have changed.
+
+    It is recomputed from its whole input, so a late row is taken in like any other. Months are compared by digests,
+    which need no join. The table's notes keep the digests of the last run.
+    """
+
+    def rebuild(self, source: Inputs, table: StoredTable, **notes: str) -> None:
+        super().rebuild(source, table, digests="", **notes)
+
+    def refresh(self, source: Inputs, table: StoredTable, **notes: str) -> None:
+        fresh = self.compute(source)
+        if not table.has_form_of(stamped(fresh, source.settings)):
+            table.merge(stamped(fresh, source.settings), [self.key], repeated_keys=True, digests="", **notes)
+            return
+        before, after = self._last_digests(table), partition_digests(fresh, self.layout.partition_by)
+        months = {month for month, _ in before.items() ^ after.items()}
+        notes["digests"] = json.dumps({str(month or ""): digest for month, digest in after.items()}, sort_keys=True)
+        if not months:
+            table.annotate(**notes)
+            return
+        in_months = null_safe_one_of(self.layout.partition_by, months)
+        changed = materialize(stamped(fresh.where(in_months), source.settings))
+        vanished = self._vanished(table.read().where(in_months), changed, fresh)
+        table.replace_partitions(months, stack([changed, vanished]), **notes)
+
+    def _last_digests(self, table: StoredTable) -> dict[date | None, str]:
+        if not (noted := table.note("digests")):
+            return partition_digests(table.read().drop("processed_at"), self.layout.partition_by)
+        return {date.fromisoformat(month) if month else None: digest for month, digest in json.loads(noted).items()}
+
+    def _vanished(self, stored: DataFrame, changed: DataFrame, fresh: DataFrame) -> DataFrame:
+        """The stored rows whose key no fresh row has. Other months are searched only for keys that these have lost."""
+        sides = stack([project(stored, self.key, is_fresh="false"), project(changed, self.key, is_fresh="true")])
+        keys = summarize(sides, self.key, is_fresh="bool_or(is_fresh)")
+        lost, found = materialize_and_measure(keys.where("NOT is_fresh"), keys="count(*)")
+        if not found["keys"]:
+            return stored.limit(0)
+        elsewhere = matching(fresh.select(self.key), lost, [self.key]).distinct()
+        return matching(stored, materialize(not_matching(lost, elsewhere, [self.key])), [self.key])
+
+
 @dataclass(frozen=True, kw_only=True)
 class IncrementalTable(Table):
     """A table to which an incremental run adds only the input rows loaded after its high-water mark.
 
-    Rows that arrive with an older load stamp are skipped, and date-dependent columns keep the values they had when
-    their row was loaded. A full build puts both right.
+    Rows that arrive with an older load stamp are skipped until a repair or a full build. Date-dependent columns keep
+    the values they had when their row was loaded, until a full build.
 
     Attributes:
         key: The column that identifies a record.
         version_key: A key made from the id and the load stamp, by which versions of a record can be kept side by side.
         input_stamp: The input's load stamp.
         stamp: The same stamp in the table.
-        whole_records: Whether a new input row makes all input rows of its ``key`` count again.
     """
 
     key: str = "raw_id"
     version_key: str | None = None
     input_stamp: str = "_loaded_at"
     stamp: str = "loaded_timestamp"
-    whole_records: bool = False
+
+    def rebuild(self, source: Inputs, table: StoredTable, **notes: str) -> None:
+        super().rebuild(source, table, versions="one", **notes)
 
     def refresh(self, source: Inputs, table: StoredTable, **notes: str) -> None:
         self.load_after(self.mark(table), source, table, **notes)
 
+    def current_rows(self, table: StoredTable) -> DataFrame:
+        """The newest stored version of each record. That takes a shuffle only once a load has kept versions."""
+        if self.version_key is None or table.note("versions") == "one":
+            return table.read()
+        return latest_per_key(table.read(), [self.key], [self.stamp])
+
     def mark(self, table: StoredTable) -> datetime | None:
         """The table's high-water mark. It moves only with a finished merge, so a stopped run is simply run again."""
         return high_water_mark(table.read(), self.stamp) if table.exists() else None
 
     def load_after(self, mark: datetime | None, source: Inputs, table: StoredTable, **notes: str) -> None:
         """Transform the input rows loaded after the mark and merge them into the table."""
-        offered = source.read(self.inputs)
-        taken = loaded_after(offered, self.input_stamp, mark)
-        if self.whole_records and mark is not None:
-            taken = matching(offered, materialize(taken.select(self.key)), [self.key])
-        batch = stamped(self.apply([taken], source.settings), source.settings)
-
-        if self.version_key and source.settings.keep_versions:
-            table.merge(batch, [self.key, self.version_key], among=self._near(mark), **notes)
+        taken = loaded_after(source.read(self.inputs), self.input_stamp, mark)
+        self.load(taken, source.settings, table, self._near(mark), **notes)
+
+    def load(self, taken: DataFrame, settings: Settings, table: StoredTable, among: str = "true", **notes: str) -> None:
+        """Transform input rows and merge them into the table. Versions with an equal key meet ``among``."""
+        batch = stamped(self.apply([taken], settings), settings)
+        if not table.exists():
+            table.replace(batch, versions="one", **notes)
+        elif self.version_key and settings.keep_versions:
+            table.merge(batch, [self.key, self.version_key], among=among, versions="several", **notes)
         else:
             table.merge(batch, [self.key], **notes)
 
@@ -154,12 +214,27 @@ class History(Table):
         return open_versions(super().compute(source), self.key, source.settings.as_of)
 
     def rebuild(self, source: Inputs, table: StoredTable, **notes: str) -> None:
-        """Take a snapshot, unless the history already reaches this far. Closed versions are not rewritten."""
+        """Take a snapshot, unless one was taken at this very time.
+
+        Closed versions are not rewritten. Only a snapshot that lies before the latest one changes them, so then the
+        whole history is replayed from the feed, in which rows that were delivered late now count as well.
+        """
         at = source.settings.as_of
-        last = table.note("snapshot_at")
-        if last is None:
-            table.replace(self.compute(source), snapshot_at=at.isoformat(), **notes)
-        elif datetime.fromisoformat(last) < at:
-            current = table.read().where("is_current")
-            versions = apply_snapshot(current, super().compute(source), self.key, self.tracked, at)
-            table.replace_partitions([True], versions, snapshot_at=at.isoformat(), **notes)
+        taken = [datetime.fromisoformat(time) for time in (table.note("snapshot_at") or "").split()]
+        times = sorted({*taken, at})
+        notes["snapshot_at"] = " ".join(time.isoformat() for time in times)
+        if at in taken:
+            table.annotate(**notes)
+        elif taken and at == times[-1]:
+            table.replace_partitions([True], self._advance(table.read(), source), **notes)
+        else:
+            history = self.compute(source.at(times[0]))
+            for time in times[1:]:
+                history = materialize(history)
+                history = stack([history.where("NOT is_current"), self._advance(history, source.at(time))])
+            table.replace(history, **notes)
+
+    def _advance(self, history: DataFrame, source: Inputs) -> DataFrame:
+        """What takes the place of the open versions at the source's time."""
+        current, snapshot = history.where("is_current"), super().compute(source)
+        return apply_snapshot(current, snapshot, self.key, self.tracked, source.settings.as_of)

@@ -5,18 +5,19 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from careops.functions import literal
-from careops.plans.catalog import DATASETS, layout_of, waves
-from careops.plans.datasets import Table
+from careops.plans.catalog import DATASETS, layout_of, upstream, waves
+from careops.plans.datasets import IncrementalTable, Table
 from careops.settings import DEFAULTS, Settings
 from careops.sources.files import Folder
 from careops.sources.raw import open_feeds
-from careops.sources.scratch import scratch_dir
+from careops.sources.scratch import discarding_steps, scratch_dir
 from careops.sources.tables import StoredTable
 
 # Independent tables are written side by side, so that one table's last tasks do not leave the cluster idle.
@@ -29,7 +30,8 @@ class Warehouse:
     """Raw feeds, and the tables that are made from them.
 
     A dataset is read from its stored table where there is one, and is otherwise computed from its inputs. So any
-    dataset can be had from an empty warehouse, and after a build the same call only scans the stored result.
+    dataset can be had from an empty warehouse, and after a build the same call only scans the stored result. That
+    result is as old as the last build or refresh; :meth:`from_raw` gives a handle that never serves older data.
     """
 
     def __init__(self, spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS):
@@ -39,6 +41,15 @@ class Warehouse:
         self.folder = Folder(spark, settings.warehouse_dir or scratch_dir(spark, "warehouse"))
         self._delivered_before: str | None = None
         self._tables: dict[str, StoredTable] = {}
+        self._trusts_earlier_runs = True
+        self._updated: set[str] = set()
+
+    @classmethod
+    def from_raw(cls, spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> Self:
+        """A handle that reads a dataset's stored table only after updating it itself, and computes all others."""
+        warehouse = cls(spark, raw_dir, settings)
+        warehouse._trusts_earlier_runs = False
+        return warehouse
 
     def at(self, as_of: datetime) -> Self:
         """The same warehouse with its clock set to another moment."""
@@ -57,29 +68,47 @@ class Warehouse:
         rows = self.feeds.read(feed)
         return rows.where(f"_source_file < {literal(self._delivered_before)}") if self._delivered_before else rows
 
+    def input_digest(self, names: Iterable[str]) -> str:
+        """A value that differs whenever the named datasets would be made from other raw files."""
+        feeds = {feed.removeprefix("raw_") for name in names for feed in upstream(name) if feed.startswith("raw_")}
+        return f"{self.feeds.listing_digest(feeds)} before {self._delivered_before}"
+
     def read(self, name: str) -> DataFrame:
         """The rows of a dataset, of any other stored table, or of a feed named as ``raw_<feed>``."""
         if name.startswith("raw_"):
             return self.raw(name.removeprefix("raw_"))
-        dataset = DATASETS.get(name)
-        if dataset is None or (isinstance(dataset, Table) and self.table(name).exists()):
+        if name not in DATASETS or self._is_served_from_table(name):
             return self.table(name).read()
-        return dataset.compute(self)
+        return DATASETS[name].compute(self)
+
+    def current(self, name: str) -> DataFrame:
+        """As :meth:`read`, but with only the newest version of each record. This is what other datasets are made of."""
+        dataset = DATASETS.get(name)
+        if isinstance(dataset, IncrementalTable) and self._is_served_from_table(name):
+            return dataset.current_rows(self.table(name))
+        return self.read(name)
 
     def table(self, name: str) -> StoredTable:
         """A stored table, whether or not it has been written yet."""
         return self._tables.setdefault(name, StoredTable(self.folder, name, layout_of(name)))
 
+    def update(self, name: str, *, incremental: bool = False, **notes: str) -> None:
+        """Write one table, in full or as an incremental run does, and remove the scratch data that this took."""
+        write = DATASETS[name].refresh if incremental else DATASETS[name].rebuild
+        with discarding_steps(self.spark):
+            write(self, self.table(name), **notes)
+        self._updated.add(name)
+
     def publish(self, *names: str) -> DataFrame:
         """Write the named tables in full, each after those it depends on, and return the first one named."""
         for wave in waves(names):
-            self.concurrently(lambda name: DATASETS[name].rebuild(self, self.table(name)), wave)
+            self.concurrently(self.update, wave)
         return self.read(names[0])
 
     def refresh(self, *names: str) -> None:
         """Bring the named tables up to date as an incremental run does, each after those it depends on."""
         for wave in waves(names):
-            self.concurrently(lambda name: DATASETS[name].refresh(self, self.table(name)), wave)
+            self.concurrently(partial(self.update, incremental=True), wave)
 
     def tables(self) -> list[StoredTable]:
         """Every table that has been written."""
@@ -98,3 +127,7 @@ class Warehouse:
         with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
             futures = [pool.submit(inheritable_thread_target(self.spark)(work), name) for name in names]
             return [future.result() for future in futures]
+
+    def _is_served_from_table(self, name: str) -> bool:
+        trusted = self._trusts_earlier_runs or name in self._updated
+        return trusted and isinstance(DATASETS[name], Table) and self.table(name).exists()

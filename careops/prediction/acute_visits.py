@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from careops.domains.visits import risk_level
 from careops.functions import indicator, today
 from careops.operators.shaping import derive, project, summarize
 from careops.prediction.logistic import fit_log_odds, probability
@@ -45,6 +46,7 @@ def _histories(visits: DataFrame, cutoff: datetime) -> DataFrame:
         recent_visits="count_if(age BETWEEN 1 AND 90)",
         days_since_visit="min(if(age > 0, age, NULL))",
         prior_acute_visits=f"count_if(age > 0 AND {acute})",
+        missed_follow_ups="count_if(age > 0 AND follow_up_due_date < origin)",
         urgent_visits="count_if(age > 0 AND visit_type = 'URGENT')",
         oxygen_shortfall=deviation("vitals_o2_saturation", "97 - vitals_o2_saturation", 10),
         pulse_excess=deviation("vitals_heart_rate", "vitals_heart_rate - 75D", 40),
@@ -53,11 +55,16 @@ def _histories(visits: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def score_acute_risk(visits: DataFrame, cutoff: datetime) -> DataFrame:
-    """For everyone seen before the cutoff, the chance of an acute visit within the horizon, and whether one came."""
+    """For everyone seen before the cutoff, the chance of an acute visit within the horizon, and whether one came.
+
+    The rule-based risk level at the cutoff is given for comparison.
+    """
     histories = materialize(_histories(visits, cutoff))
     log_odds = fit_log_odds(histories.where(f"origin < {today(cutoff)}"), "had_acute_visit", FEATURES, PENALTY)
     return project(
         histories.where(f"origin = {today(cutoff)}"),
-        "participant_id prior_acute_visits had_acute_visit",
+        "participant_id prior_acute_visits",
+        risk_level=risk_level("prior_acute_visits", "missed_follow_ups"),
+        had_acute_visit="had_acute_visit",
         acute_probability=probability(log_odds),
     )

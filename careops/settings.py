@@ -14,13 +14,15 @@ class Settings:
         warehouse_dir: Folder of the stored tables. Without one, the run gets a new folder under
             ``spark.checkpoint.dir`` and so starts from an empty warehouse.
         as_of: The moment that rules take as "now". No rule reads the wall clock, so any run can be reproduced.
-        keep_versions: Whether an incremental load keeps the versions of a record that earlier loads stored. If so,
-            most marts count each of them; if not, a new version replaces the old one.
+        keep_versions: Whether an incremental load keeps the versions of a record that earlier loads stored. If not,
+            a new version replaces the old one. Facts and marts see only the newest version either way.
+        files_per_batch: The most files that a stream takes into one batch. Further files go into later batches.
     """
 
     warehouse_dir: str | None = None
     as_of: datetime = DEFAULT_AS_OF
     keep_versions: bool = True
+    files_per_batch: int = 256
 
     def __post_init__(self):
         if not isinstance(self.as_of, datetime) or self.as_of.tzinfo:

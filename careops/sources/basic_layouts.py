@@ -1,7 +1,7 @@
 """How today's feeds map onto the simpler layouts that the basic tables were designed for.
 
 Every layout also has ``created_ts``, for which the load stamp serves, and ``arrival``, which orders rows that were
-created at the same time. A column that no feed carries any longer is null.
+created at the same time. A column that the main feed does not carry is null.
 """
 
 from pyspark.sql import DataFrame
@@ -83,3 +83,8 @@ def basic_layout(feed: str, raw: DataFrame) -> DataFrame:
     """All rows of a raw feed in its basic layout."""
     arrival = "record_no" if FEEDS[feed].shared_table else "_source_file"
     return raw.selectExpr(*LAYOUTS[feed], "_loaded_at AS created_ts", f"{arrival} AS arrival")
+
+
+def legacy_layout(raw: DataFrame) -> DataFrame:
+    """All rows of a feed that is delivered in its basic layout."""
+    return raw.withColumnsRenamed({"_loaded_at": "created_ts", "record_no": "arrival"})

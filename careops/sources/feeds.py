@@ -235,3 +235,18 @@ _FEEDS = (
 )
 
 FEEDS = {feed.name: feed for feed in _FEEDS}
+
+# The four feeds that are also delivered in the first-generation layout, with fields that the main feeds lack.
+_FIRST_GENERATION = {
+    "participant": """participant_id string, first_name string, last_name string, gender string, email string,
+        phone string, status string""",
+    "caregiver": "caregiver_id string, caregiver_name string, phone string, specialization string, status string",
+    "clinical_visit": """visit_id string, participant_id string, provider_id string, visit_date date,
+        service_type string, diagnosis_code string, status string""",
+    "provider": """provider_id string, provider_name string, specialty string, license_number string, phone string,
+        status string""",
+}
+
+ALL_FEEDS = FEEDS | {
+    f"legacy_{name}": Feed(name, columns, shared_table="raw_basic") for name, columns in _FIRST_GENERATION.items()
+}

@@ -1,12 +1,13 @@
 """Reading raw feeds, in batch or as a stream, always with their declared schemas."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from careops.sources.feeds import FEEDS, Feed
+from careops.sources.feeds import ALL_FEEDS, Feed
 from careops.sources.files import Folder
 
 CATALOG_PREFIX = "catalog:"
@@ -40,9 +41,17 @@ class RawFeeds(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return _feed_rows(self._stream_table(feed, reader), feed)
 
+    def listing_digest(self, names: Iterable[str]) -> str:
+        """A digest of the paths, sizes and modification times of the feeds' files. No file is opened."""
+        paths = [path for table in {ALL_FEEDS[name].table for name in names} for path in self._locations(table)]
+        if not paths:
+            return ""
+        files = self._spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("concat(count(*), ':', bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
     def _checked(self, name: str) -> Feed:
         """Spark would read a missing column as nulls, which would silently empty every table downstream."""
-        feed = FEEDS[name]
+        feed = ALL_FEEDS[name]
         if feed.table not in self._columns:
             self._columns[feed.table] = self._column_paths(feed.table)
         found = self._columns[feed.table]
@@ -53,6 +62,10 @@ class RawFeeds(ABC):
                 raise FeedSchemaError(f"Feed {name}: {feed.table} lacks the declared columns {', '.join(missing)}")
         return feed
 
+    @abstractmethod
+    def _locations(self, table: str) -> list[str]:
+        """The existing files or folders that hold a table."""
+
     @abstractmethod
     def _column_paths(self, table: str) -> set[str] | None:
         """The dotted paths of a table's columns, or None if they are not known yet."""
@@ -73,6 +86,9 @@ class ParquetFeeds(RawFeeds):
         super().__init__(spark)
         self._folder = Folder(spark, raw_dir)
 
+    def _locations(self, table: str) -> list[str]:
+        return [self._folder.path(name) for name in self._folder.glob(f"{table}.parquet")]
+
     def _column_paths(self, table: str) -> set[str] | None:
         return self._folder.parquet_columns(f"{table}.parquet")
 
@@ -91,6 +107,10 @@ class CatalogFeeds(RawFeeds):
         super().__init__(spark)
         self._database = database
 
+    def _locations(self, table: str) -> list[str]:
+        name = f"{self._database}.{table}"
+        return self._spark.table(name).inputFiles() if self._spark.catalog.tableExists(name) else []
+
     def _column_paths(self, table: str) -> set[str]:
         schema = self._spark.table(f"{self._database}.{table}").schema
         structs = [column for column in schema if isinstance(column.dataType, StructType)]

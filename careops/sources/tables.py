@@ -20,13 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from careops.functions import one_of
-from careops.operators.joins import has_small_inputs
 from careops.operators.merging import column_changes, matching, not_matching, sync_columns
 from careops.sources.files import Folder
 
 WRITE_ID = "write_id"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-SMALL_WRITE_TASKS = 8
 
 PartitionValue = date | bool | int | None
 
@@ -56,13 +54,8 @@ class Layout:
         if self.cluster_by:
             order = [*self.partition_columns, *self.cluster_by]
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        if not self.gather:
-            return rows
-        if has_small_inputs(rows):
-            # The cost of a small write lies in opening its many files, which rebalancing would leave to one task.
-            return rows.repartition(SMALL_WRITE_TASKS, *self.partition_columns)
         # Unlike repartition, rebalance splits a partition value that holds too many rows for one task.
-        return rows.hint("rebalance", *self.partition_columns)
+        return rows.hint("rebalance", *self.partition_columns) if self.gather else rows
 
 
 FLAT = Layout()
@@ -124,6 +117,18 @@ class StoredTable:
         kept = [folder for folder in stored.folders if folder.rpartition("/")[2] not in dropped]
         self._commit(stored, rows, kept + self._write(rows), notes)
 
+    def annotate(self, **notes: str) -> None:
+        """Store notes without touching the data."""
+        stored = self._current()
+        if not notes.items() <= stored.notes.items():
+            self._commit(stored, self.read(), stored.folders, notes)
+
+    def has_form_of(self, rows: DataFrame) -> bool:
+        """Whether the table is stored in its declared layout, with the same columns as the rows."""
+        stored = self._current()
+        in_layout = stored.number > 0 and stored.partition_by == self.layout.partition_by
+        return in_layout and not column_changes(StructType.fromJson(stored.schema), rows.schema)
+
     def append(self, rows: DataFrame, **notes: str) -> None:
         """Add rows without touching the stored ones."""
         self.replace_partitions([], rows, **notes)
@@ -146,7 +151,8 @@ class StoredTable:
         Args:
             batch: The new rows. They are computed once.
             key: The columns that identify a row.
-            among: A condition that both rows of any match are known to meet, which narrows the search for matches.
+            among: A condition that every stored match is known to meet, which narrows the search for matches. Unless
+                ``replacing`` is given, the batch row of a match must meet it too.
             replacing: The keys to remove, where they are not just those of the batch.
             repeated_keys: Whether many rows may share a key, so that keys are worth deduplicating before the search.
             notes: Notes to store with the new version.
@@ -159,8 +165,7 @@ class StoredTable:
                 replacing = self._scan(batch.schema.jsonValue(), added).where(among)
             keys = replacing.selectExpr(*key).distinct() if repeated_keys else replacing.selectExpr(*key)
             affected = self._scan_all(stored)
-            same_partitions = stored.partition_by == self.layout.partition_by
-            if same_partitions and not column_changes(StructType.fromJson(stored.schema), batch.schema):
+            if self.has_form_of(batch):
                 touched = self._folders_of(matching(affected.where(among), keys, key))
                 affected = affected.where(one_of(self._folder_of_row, sorted(touched)))
             if touched:

@@ -19,14 +19,14 @@ def start(
         sink: What to do with each batch.
         interval: How often to look for new files, such as ``5 minutes``. Without one, the stream ends once it has
             processed the files that are there now.
-        max_files_per_batch: A bound on the size of a batch. Files beyond it go into later batches.
+        max_files_per_batch: A bound on the size of a batch, by default that of the settings.
     """
 
     def absorb(batch: DataFrame, _batch_id: int) -> None:
         with discarding_steps(warehouse.spark):
             sink.absorb(batch)
 
-    rows = stage(sink.feed, warehouse.feeds.stream(sink.feed, max_files_per_batch))
+    rows = stage(sink.feed, warehouse.feeds.stream(sink.feed, max_files_per_batch or warehouse.settings.files_per_batch))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(absorb)

@@ -12,11 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from careops.domains import audit, notifications, transport
-from careops.functions import holds, one_of
+from careops.functions import holds, null_safe_one_of
 from careops.operators.history import versions_from_changes
-from careops.operators.joins import spread_join
 from careops.operators.latest import latest_per_key
-from careops.operators.merging import matching, newer_than_stored, not_matching, upsert
+from careops.operators.merging import distinct_values, matching, newer_than_stored, not_matching, upsert
 from careops.operators.shaping import derive, project, stack
 from careops.plans.warehouse import Warehouse
 from careops.sources.scratch import materialize
@@ -34,35 +33,38 @@ class Sink(ABC):
         """Apply a batch of staged rows."""
 
 
-def _news(table: StoredTable, batch: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """The batch rows that the table does not yet hold in this or a newer version.
+def _rivals(table: StoredTable, batch: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Some columns of the stored rows that share a key with the batch. This is a batch's one scan of the whole table.
 
-    The table is first narrowed to the batch's keys. With the batch stored, Spark knows whether those fit a broadcast,
-    and if so the table is only scanned, not shuffled.
+    With the batch stored, Spark knows whether its keys fit a broadcast, and if so the table is not shuffled.
     """
-    if not table.exists():
-        return batch
-    batch = materialize(batch)
-    return newer_than_stored(batch, matching(table.read(), batch, key), key, recency)
+    return materialize(matching(table.read().select(*key, *columns, table.layout.partition_by), batch, key))
 
 
-def _days_of(rows: DataFrame, time: str) -> set[date | None]:
-    """The distinct days of a time column. The calendar bounds their number, however large the batch."""
-    return {day for (day,) in rows.selectExpr(f"to_date({time})").distinct().collect()}
+def _replace(table: StoredTable, rows: DataFrame, outdated: DataFrame, key: Sequence[str]) -> None:
+    """Put rows in the place of stored ones that have been looked up. Only the partitions of those are read."""
+    partition = table.layout.partition_by
+    table.merge(rows, key, replacing=outdated, among=null_safe_one_of(partition, distinct_values(outdated, partition)))
 
 
-def _among(day: str, days: set[date | None]) -> str:
-    known = one_of(day, sorted(days - {None}))
-    return f"({known} OR {day} IS NULL)" if None in days else known
+def _keep_newest(table: StoredTable, batch: DataFrame, key: Sequence[str], recency: Sequence[str]) -> None:
+    """Merge the batch rows that the table does not yet hold in this or a newer version."""
+    if not table.exists():
+        table.replace(batch)
+        return
+    batch = materialize(batch)
+    rivals = _rivals(table, batch, key, recency)
+    news = newer_than_stored(batch, rivals, key, recency)
+    _replace(table, news, matching(rivals, news, key), key)
 
 
-def _in_months_of(days: set[date | None]) -> str:
-    return _among("month", {day and day.replace(day=1) for day in days})
+def _in_months_of(days: set[date]) -> str:
+    return null_safe_one_of("month", {day.replace(day=1) for day in days})
 
 
-def _on_days(details: DataFrame, time: str, days: set[date | None]) -> DataFrame:
-    """The rows of some days from a table that is stored by month. Other months are not read."""
-    return details.where(f"{_in_months_of(days)} AND {_among(f'to_date({time})', days)}")
+def _on_days(time: str, days: set[date]) -> str:
+    """Selects the rows of some days from a table that is stored by month. Other months are not read."""
+    return f"({_in_months_of(days)} AND {null_safe_one_of(f'to_date({time})', days)})"
 
 
 class CurrentTrips(Sink):
@@ -74,8 +76,7 @@ class CurrentTrips(Sink):
         self.output = warehouse.table("live_trip")
 
     def absorb(self, staged: DataFrame) -> None:
-        trips = _news(self.output, transport.cleanse_trips(staged), ["raw_id"], ["loaded_timestamp", "source_file"])
-        self.output.merge(trips, ["raw_id"])
+        _keep_newest(self.output, transport.cleanse_trips(staged), ["raw_id"], ["loaded_timestamp", "source_file"])
 
 
 class AuditFeed(Sink):
@@ -88,15 +89,15 @@ class AuditFeed(Sink):
 
     def absorb(self, staged: DataFrame) -> None:
         events = audit.audit_feed(audit.cleanse_audit_log(staged))
-        key = ["audit_log_id"]
-        self.output.merge(_news(self.output, events, key, ["updated_at", "source_file", "raw_id"]), key)
+        _keep_newest(self.output, events, ["audit_log_id"], ["updated_at", "source_file", "raw_id"])
 
 
 class CenterNotifications(Sink):
     """Daily notification figures per center, recomputed for the days that a notification enters or leaves.
 
     The figures are written before the notifications. Once those are merged, a replay could no longer tell which days
-    they had left.
+    they had left. A notification is stored under the first day of the month in which it was sent or, until then, under
+    the last day of the month for which it is scheduled.
     """
 
     feed = "notification"
@@ -107,27 +108,36 @@ class CenterNotifications(Sink):
         self._as_of = warehouse.settings.as_of
 
     def absorb(self, staged: DataFrame) -> None:
-        key = ["raw_id"]
+        key, recency = ["raw_id"], ["loaded_timestamp", "source_file"]
         batch = project(
             notifications.cleanse_notifications(staged, self._as_of),
             """raw_id loaded_timestamp source_file center_id sent_at is_delivered_flag is_read_flag is_failed_flag
             send_delay_minutes hours_to_read""",
-            month="trunc(sent_at, 'month')",
+            month="coalesce(trunc(sent_at, 'month'), last_day(scheduled_send_at))",
         )
         batch = materialize(batch)
         if not self._current.exists():
-            self.output.replace(notifications.daily_by_center(batch))
+            self.output.replace(self._figures(batch))
             self._current.replace(batch)
             return
 
-        stored = self._current.read()
-        rivals = materialize(matching(stored, batch, key))
-        news = newer_than_stored(batch, rivals, key, ["loaded_timestamp", "source_file"])
-        days = _days_of(stack([batch, rivals]), "sent_at")
-        recomputed = notifications.daily_by_center(upsert(_on_days(stored, "sent_at", days), news, key))
-        untouched = self.output.read().where(f"NOT {holds(_among('metric_date', days))}")
-        self.output.replace(stack([untouched, recomputed]).hint("rebalance"))
-        self._current.merge(news, key, among=_in_months_of(days))
+        rivals = _rivals(self._current, batch, key, [*recency, "sent_at"])
+        news = newer_than_stored(batch, rivals, key, recency)
+        outdated = matching(rivals, news, key)
+        days = distinct_values(stack([news, outdated]), "to_date(sent_at)")
+        unsent = "month IS NULL OR day(month) > 1" if None in days else "false"
+        affected = self._current.read().where(f"{_on_days('sent_at', days - {None})} OR {unsent}")
+
+        months = {day and day.replace(day=1) for day in days}
+        untouched = self.output.read().where(
+            f"{null_safe_one_of('month', months)} AND NOT {holds(null_safe_one_of('metric_date', days))}"
+        )
+        figures = stack([untouched, self._figures(upsert(affected, news, key))])
+        self.output.replace_partitions(months, figures.hint("rebalance", "month"))
+        _replace(self._current, news, outdated, key)
+
+    def _figures(self, current: DataFrame) -> DataFrame:
+        return derive(notifications.daily_by_center(current), month="trunc(metric_date, 'month')")
 
 
 class HourlyPhiAccess(Sink):
@@ -141,12 +151,13 @@ class HourlyPhiAccess(Sink):
 
     def absorb(self, staged: DataFrame) -> None:
         batch = derive(audit.phi_accesses(staged), month="trunc(event_timestamp, 'month')")
-        days = _days_of(batch, "event_timestamp")
+        days = distinct_values(batch, "to_date(event_timestamp)")
+        touched = _on_days("event_timestamp", days)
         if self._accesses.exists():
-            batch = not_matching(batch, _on_days(self._accesses.read(), "event_timestamp", days), batch.columns)
+            batch = not_matching(batch, self._accesses.read().where(touched), batch.columns)
         self._accesses.append(batch)
 
-        counts = audit.hourly_phi_access(_on_days(self._accesses.read(), "event_timestamp", days))
+        counts = audit.hourly_phi_access(self._accesses.read().where(touched))
         counts = derive(counts, month="trunc(hour_start, 'month')")
         self.output.merge(counts, ["actor_id", "hour_start"], among=_in_months_of(days))
 
@@ -155,7 +166,7 @@ class ParticipantChanges(Sink):
     """A type-2 history of status and center, derived anew for the participants in a batch.
 
     A late row can split a version or make one redundant, so every state ever received is kept in a log. Only the
-    versions that come out differently are merged, so closed ones are rarely rewritten.
+    versions that come out differently are merged. They are stored by the month in which they ended, open ones apart.
     """
 
     feed = "participant"
@@ -168,22 +179,25 @@ class ParticipantChanges(Sink):
     def absorb(self, staged: DataFrame) -> None:
         key = ["participant_id", "_loaded_at"]
         states = latest_per_key(staged.selectExpr(*key, "_source_file", *self.tracked), key, ["_source_file"])
-        self._log.merge(_news(self._log, states, key, ["_source_file"]), key)
-
+        states = materialize(derive(states, month="trunc(_loaded_at, 'month')"))
         if not self.output.exists():
+            self._log.merge(states, key)
             self.output.replace(self._versions(self._log.read()))
             return
-        people = materialize(project(staged, "participant_id").distinct())
-        before = materialize(spread_join(self.output.read(), people, "participant_id"))
-        after = materialize(self._versions(spread_join(self._log.read(), people, "participant_id")))
-        self.output.merge(
-            not_matching(after, before, after.columns),
-            ["participant_id", "valid_from"],
-            replacing=not_matching(before, after, after.columns),
-        )
+
+        people = materialize(project(states, "participant_id").distinct())
+        known = materialize(matching(self._log.read(), people, ["participant_id"]))
+        news = newer_than_stored(states, known, key, ["_source_file"])
+        _replace(self._log, news, matching(known, news, key), key)
+
+        before = materialize(matching(self.output.read(), people, ["participant_id"]))
+        after = materialize(self._versions(upsert(known, news, key)))
+        changed, outdated = not_matching(after, before, after.columns), not_matching(before, after, after.columns)
+        _replace(self.output, changed, outdated, ["participant_id", "valid_from"])
 
     def _versions(self, log: DataFrame) -> DataFrame:
-        return versions_from_changes(log, "participant_id", "_loaded_at", self.tracked)
+        versions = versions_from_changes(log, "participant_id", "_loaded_at", self.tracked)
+        return derive(versions, ended_month="trunc(valid_to, 'month')")
 
 
 SINKS = {

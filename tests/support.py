@@ -15,9 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from careops import Settings, Warehouse
-from careops.sources.feeds import FEEDS
+from careops.sources.feeds import ALL_FEEDS
 
-RAW_TABLES = sorted({feed.table for feed in FEEDS.values()})
+RAW_TABLES = sorted({feed.table for feed in ALL_FEEDS.values()})
 
 
 class Landing:
@@ -38,7 +38,7 @@ class Landing:
 
     def deliver(self, feed_name: str, *records: dict, loaded: str = "2024-01-15", **common) -> None:
         """Add one file to a feed. Fields that a record does not name are taken from ``common`` or are null."""
-        feed = FEEDS[feed_name]
+        feed = ALL_FEEDS[feed_name]
         envelope = {
             "source_system": "TEST",
             "_loaded_at": datetime.fromisoformat(loaded),
@@ -46,7 +46,7 @@ class Landing:
         }
         rows = [envelope | common | record for record in records]
         if feed.shared_table:
-            rows = [row | {feed_name: row, "record_no": next(self._numbers)} for row in rows]
+            rows = [row | {feed.name: row, "record_no": next(self._numbers)} for row in rows]
         self.add_file(feed.table, pa.Table.from_pylist(rows, schema=table_schema(feed.table)))
 
     def add_empty_tables(self) -> None:
@@ -63,7 +63,7 @@ class Landing:
 
 
 def table_schema(table: str) -> pa.Schema:
-    schemas = [to_arrow_schema(StructType.fromDDL(feed.table_schema)) for feed in FEEDS.values() if feed.table == table]
+    schemas = [to_arrow_schema(StructType.fromDDL(feed.table_schema)) for feed in ALL_FEEDS.values() if feed.table == table]
     return pa.unify_schemas(schemas)
 
 

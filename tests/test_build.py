@@ -1,11 +1,17 @@
 """Whole builds: order, status, resuming, refreshing and checking."""
 
+import os
+import shutil
+from dataclasses import replace
+from pathlib import Path
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from careops import Settings, Warehouse
+from careops import Warehouse
 from careops.jobs import all_jobs, expected_sql
+from careops.jobs.builds import warehouse_refresh_cycle
 from careops.jobs.quality import published_table_checks
 from careops.operators.quality import NOT_NULL, ChecksFailed, require_passed
 from careops.plans.build import STATUS_TABLE, build, is_built
@@ -16,6 +22,11 @@ from tests.support import RAW_TABLES, Landing, assert_matches_sql, rows
 
 VISIT_TABLES = ["silver_visit", "fact_visit", "fact_follow_up", "silver_notification"]
 
+# Jobs whose purpose is to carry state from run to run, or that are whole builds.
+KEEPING_STATE = """appointment_versioned_merge audit_feed_refresh caregiver_history_snapshots center_operations_merge
+    late_row_repair participant_dimension participant_history_snapshots roster_history_hard_deletes
+    trip_incremental_upsert warehouse_full_build warehouse_incremental_refresh warehouse_refresh_cycle""".split()
+
 
 def test_each_dataset_is_listed_after_its_inputs_and_every_feed_is_used():
     known = {f"raw_{feed}" for feed in FEEDS}
@@ -53,27 +64,48 @@ def test_a_stopped_build_resumes_and_a_finished_one_starts_over(landing, stoppin
     assert rows(landing.warehouse().read("fact_follow_up"), "total_followups") == [(2,)]
 
 
+@pytest.mark.parametrize("change", ["other folder", "new file", "rewritten file"])
+def test_a_stopped_build_keeps_nothing_that_was_made_from_other_input(landing, stopping, tmp_path, change):
+    landing.deliver("clinical_visit", {"visit_id": "OLD", "participant_id": "P"})
+    with stopping("fact_visit"):
+        build(landing.warehouse(), VISIT_TABLES[:2])
+
+    if change == "rewritten file":
+        (file,) = Path(landing.raw_dir).rglob("part-*")
+        pq.write_table(pq.read_table(file).set_column(0, "visit_id", [["NEWER"]]), file)
+    else:
+        landing.raw_dir = str(tmp_path / "other") if change == "other folder" else landing.raw_dir
+        landing.deliver("clinical_visit", {"visit_id": "NEWER", "participant_id": "P"})
+    assert {outcome.status for outcome in build(landing.warehouse(), VISIT_TABLES[:2])} == {"written"}
+    assert ("NEWER",) in rows(landing.warehouse().read("fact_visit"), "visit_id")
+
+
 @pytest.fixture(scope="module")
 def refreshed(spark, data_dir, tmp_path_factory) -> Landing:
-    """A warehouse that was built from the rows loaded before December, and then refreshed with the rest."""
+    """A warehouse that has been through three monthly runs, which saw all but the last ten days' files."""
     landing = Landing(spark, tmp_path_factory.mktemp("refreshed"))
-    landing.settings = Settings(warehouse_dir=landing.settings.warehouse_dir, keep_versions=False)
-    december = landing.settings.month_start(2)
-    early = pc.field("_loaded_at") < december
-    for part, as_of in ((early, december), (~early, landing.settings.as_of)):
-        for table in RAW_TABLES:
-            landing.add_file(table, pq.read_table(data_dir / "sf0.001" / f"{table}.parquet").filter(part))
-        build(landing.warehouse().at(as_of), incremental=as_of > december)
+    for table in RAW_TABLES:
+        feed = pq.read_table(data_dir / "sf0.001" / f"{table}.parquet")
+        landing.add_file(table, feed.filter(pc.field("_source_file") < "2024-01-22"))
+    landing.run(warehouse_refresh_cycle)
     return landing
 
 
-@pytest.mark.parametrize(
-    "name",
-    """caregiver_weekly_workload dispenser_summary fact_appointment identity_cross_system_map medication_by_site
-    notification_engagement participant_trip_load provider_daily_visits task_daily_metrics""".split(),
-)
-def test_stored_marts_after_a_refresh_equal_those_from_all_rows(refreshed, name):
-    assert_matches_sql(refreshed.run(all_jobs()[name]), expected_sql()[name], refreshed.raw_dir)
+def test_the_cycle_keeps_totals_and_statuses_and_repeating_it_changes_nothing(refreshed):
+    facts = ["fact_appointment", "fact_caregiver_activity", "fact_trip", "history_participant"]
+    files = [set(refreshed.warehouse().read(name).inputFiles()) for name in facts]
+    totals = refreshed.run(warehouse_refresh_cycle)
+
+    assert_matches_sql(totals, expected_sql()["warehouse_refresh_cycle"], refreshed.raw_dir)
+    assert [set(refreshed.warehouse().read(name).inputFiles()) for name in facts] == files
+    statuses = refreshed.warehouse().read("run_status").groupBy("run_at", "status").count()
+    assert rows(statuses, "status count") == [("written", len(stored(MAIN)))] * 3
+
+
+def test_marts_count_a_record_once_although_its_versions_are_kept(refreshed):
+    read = refreshed.warehouse().read
+    people = read("silver_participant").select("raw_id")
+    assert read("mart_dispenser_candidates").count() == people.distinct().count() < people.count()
 
 
 def test_the_whole_suite_of_checks_equals_counting_in_arrow(refreshed):
@@ -92,3 +124,19 @@ def test_the_whole_suite_of_checks_equals_counting_in_arrow(refreshed):
 
     with pytest.raises(ChecksFailed, match="fact_task.task_id unique"):
         require_passed(report)
+
+
+def test_jobs_without_state_answer_as_on_an_empty_warehouse_after_a_further_delivery(refreshed, data_dir):
+    for table in RAW_TABLES:
+        feed = pq.read_table(data_dir / "sf0.001" / f"{table}.parquet")
+        refreshed.add_file(table, feed.filter(pc.field("_source_file") >= "2024-01-22"))
+    jobs, statements = all_jobs(), expected_sql()
+
+    def compare(name: str) -> None:
+        # A table takes one writer at a time, so each job gets its own copy of the warehouse.
+        copy = f"{refreshed.settings.warehouse_dir}-{name}"
+        shutil.copytree(refreshed.settings.warehouse_dir, copy, copy_function=os.link)
+        result = jobs[name](refreshed.spark, refreshed.raw_dir, replace(refreshed.settings, warehouse_dir=copy))
+        assert_matches_sql(result, statements[name], refreshed.raw_dir)
+
+    refreshed.warehouse().concurrently(compare, statements.keys() - KEEPING_STATE)

@@ -3,6 +3,8 @@
 import pytest
 
 from careops.cli import main
+from careops.jobs import quality
+from careops.operators.quality import UNIQUE, Check
 from tests.support import rows
 
 
@@ -47,3 +49,11 @@ def test_stream_and_run_a_job_into_a_folder(careops, landing, spark, tmp_path):
 def test_a_missing_feed_ends_with_status_1(careops):
     assert careops("show", "silver_trip") == 1
     assert careops("build", "silver_trip") == 1
+
+
+@pytest.mark.parametrize(("visit_ids", "status"), [(["V1"], 0), (["V1", "v1"], 1)])
+def test_the_job_of_all_checks_ends_with_status_1_if_one_fails(careops, landing, monkeypatch, visit_ids, status):
+    monkeypatch.setattr(quality, "is_built", lambda warehouse: True)
+    monkeypatch.setattr(quality, "declared_checks", lambda: [Check("fact_visit", "visit_id", UNIQUE)])
+    landing.deliver("clinical_visit", *({"visit_id": own} for own in visit_ids), participant_id="P")
+    assert careops("run", "published_table_checks") == status

@@ -14,6 +14,9 @@ from tests.support import RAW_TABLES, Landing, assert_matches_sql, rows, run_sql
 JOBS = all_jobs()
 STATEMENTS = expected_sql()
 
+# The refresh cycle is three whole builds. It is held to its statement where builds are tested.
+COMPARED = [name for name in STATEMENTS if name != "warehouse_refresh_cycle"]
+
 # Jobs that take another path once nothing is small enough to broadcast.
 SIZE_DEPENDENT = """appointment_series assessment_visit_latency caregiver_daily_workload compliance_dashboard
     fact_caregiver_activity follow_up_closure high_water_skipped_rows homecare_task_share identity_clusters silver_task
@@ -33,7 +36,7 @@ ROWS_WITHOUT_DATA = {
 
 # Jobs that do more than run one query, so that no rows is a case of its own.
 STATEFUL = """acute_visit_model appointment_series audit_feed_refresh center_operations_merge center_workload_forecast
-    identity_clusters no_show_model organization_rollup participant_history_snapshots stream_audit_feed
+    identity_clusters late_row_repair no_show_model organization_rollup participant_history_snapshots stream_audit_feed
     stream_center_notifications_daily stream_participant_changes stream_phi_access_hourly stream_trip_upsert
     supervisor_chains trip_incremental_upsert""".split()
 
@@ -87,12 +90,12 @@ def sizes_without_data(request, spark, tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", COMPARED)
 def test_job_matches_its_statement(compared, name):
     assert compared[name].result() > 0
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", COMPARED)
 def test_job_matches_its_statement_on_rough_feeds(compared_on_rough_feeds, name):
     assert compared_on_rough_feeds[name].result() > 0
 

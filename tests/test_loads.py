@@ -2,11 +2,17 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from careops.jobs.participants import roster_history_hard_deletes
-from tests.support import at, rows
+from careops.jobs.clinical import fact_visit, follow_up_tracking, silver_visit
+from careops.jobs.logistics import fact_appointment
+from careops.jobs.participants import participant_dimension, participant_history_snapshots, roster_history_hard_deletes
+from careops.jobs.workforce import center_operations_merge
+from careops.plans.repair import repair_late_rows
+from careops.sources.scratch import scratch_dir
+from tests.support import at, rows, without_broadcasts
 
 APPOINTMENT = {"appointment_id": "A1", "participant_id": "P", "scheduled_date": at("2024-01-20")}
 
@@ -113,3 +119,115 @@ def test_a_licence_that_lapses_opens_a_version_but_a_new_name_does_not(landing):
         (at("2023-05-01"), False, "Before"),
         (at("2023-11-01"), True, "After"),
     ]
+
+
+def _files(landing, name: str) -> set[str]:
+    return set(landing.warehouse().read(name).inputFiles())
+
+
+def test_facts_take_in_a_new_id_with_an_older_stamp(landing):
+    for name, day in (("EARLY", "2024-01-10"), ("LATE", "2024-01-05")):
+        landing.deliver("appointment", APPOINTMENT | {"appointment_id": name}, loaded=day)
+        landing.deliver("transportation", {"transport_id": name, "participant_id": "P"}, loaded=day)
+        appointments = landing.run(fact_appointment)
+        landing.warehouse().refresh("silver_trip", "fact_trip")
+    assert rows(appointments, "appointment_id") == [("EARLY",), ("LATE",)]
+    assert rows(landing.warehouse().read("fact_trip"), "transportation_id") == [("EARLY",)]
+
+    landing.warehouse().publish("silver_trip")
+    landing.warehouse().refresh("fact_trip")
+    assert rows(landing.warehouse().read("fact_trip"), "transportation_id") == [("EARLY",), ("LATE",)]
+
+
+def test_a_job_follows_new_files_and_the_clock_rather_than_a_stored_input(landing):
+    visit = {"participant_id": "P", "visit_date": at("2024-01-30"), "follow_up_required": True}
+    landing.deliver("clinical_visit", visit, visit_id="V1", follow_up_timeframe_days=7)
+    landing.run(silver_visit)
+    landing.deliver("clinical_visit", visit, visit_id="V2")
+    assert landing.run(fact_visit).count() == 2
+
+    today = rows(landing.run(follow_up_tracking))
+    landing.settings = replace(landing.settings, as_of=at("2024-03-01"))
+    assert rows(landing.run(follow_up_tracking)) != today
+
+
+def test_a_changed_appointment_rewrites_only_the_months_that_it_touches(landing):
+    booked = [APPOINTMENT | {"appointment_id": f"A{n}", "scheduled_date": at(f"2023-0{n}-09")} for n in (1, 2, 3)]
+    landing.deliver("appointment", *booked, loaded="2024-01-01")
+    landing.run(fact_appointment)
+    before = _files(landing, "fact_appointment")
+    landing.run(fact_appointment)
+    assert _files(landing, "fact_appointment") == before
+
+    landing.deliver("appointment", booked[0] | {"scheduled_date": at("2023-02-10")})
+    assert rows(landing.run(fact_appointment), "month(appointment_date)") == [(2,), (2,), (3,)]
+    assert _files(landing, "fact_appointment") & before == {file for file in before if "2023-03-01" in file}
+
+
+def test_credits_whose_key_has_vanished_stay_and_are_not_rewritten_again(landing):
+    times = ({"performed_at": time} for time in ("2023-01-09 10:00:00", "2023-02-09 10:00:00", None))
+    landing.deliver("task_instance", *times, task_instance_id="T", care_plan_activity_id="A")
+    landing.deliver("care_plan_activity", {"care_plan_activity_id": "A", "participant_id": "P"})
+    landing.deliver("participant")
+    landing.deliver("task_template")
+    for day, caregiver in (("2024-01-01", "FIRST"), ("2024-01-02", "SECOND")):
+        assignment = {"assignment_id": "1", "caregiver_id": caregiver, "participant_id": "P"}
+        landing.deliver("caregiver_assignment", assignment, loaded=day)
+        landing.warehouse().refresh("fact_caregiver_activity")
+    before = _files(landing, "fact_caregiver_activity")
+    landing.warehouse().refresh("fact_caregiver_activity")
+
+    credits = landing.warehouse().read("fact_caregiver_activity")
+    assert rows(credits, "caregiver_id") == [("FIRST",)] * 3 + [("SECOND",)] * 3
+    assert _files(landing, "fact_caregiver_activity") == before
+
+
+def test_a_vanished_center_is_not_rolled_back_to_its_opening_figures(landing):
+    opening = {"loaded": "2023-03-01", "participant_id": "P", "care_plan_activity_id": "A"}
+    landing.deliver("task_instance", {"task_instance_id": "T"}, **opening)
+    landing.deliver("care_plan_activity", {}, **opening)
+    landing.deliver("caregiver_assignment", {"assignment_id": "1", "caregiver_id": "G"}, **opening)
+    landing.deliver("participant", {"center_id": "OLD"}, **opening)
+    landing.deliver("task_instance", *({"task_instance_id": str(n)} for n in range(4)), care_plan_activity_id="A")
+    landing.run(center_operations_merge)
+
+    landing.deliver("participant", {"participant_id": "P", "center_id": "NEW"})
+    landing.warehouse().refresh("mart_center_operations")
+    centers = landing.run(center_operations_merge)
+    assert rows(centers, "center_id total_tasks last_run") == [("NEW", 5, 2), ("OLD", 5, 2)]
+
+
+def test_snapshots_before_the_latest_one_are_made_up_for(landing):
+    for day, center in (("2023-04-01", "A"), ("2023-09-01", "B")):
+        landing.deliver("participant", {"participant_id": "P", "center_id": center}, loaded=day)
+    landing.run(participant_dimension)
+    assert rows(landing.run(participant_history_snapshots), "record_start_date record_end_date center_id") == [
+        (at("2023-05-01"), at("2023-11-01"), "A"),
+        (at("2023-11-01"), None, "B"),
+    ]
+
+
+@pytest.mark.parametrize("stopped_at", ["repair_log", "silver_appointment"])
+def test_a_stopped_repair_is_completed_and_a_repeated_one_changes_nothing(landing, stopping, stopped_at):
+    tables = {"appointment": "silver_appointment"}
+    landing.deliver("appointment", APPOINTMENT, appointment_status="SCHEDULED")
+    landing.warehouse().refresh("silver_appointment")
+    landing.deliver("appointment", APPOINTMENT, APPOINTMENT | {"appointment_id": "A2"}, appointment_status="COMPLETED")
+    with stopping(stopped_at):
+        repair_late_rows(landing.warehouse(), tables)
+    repair_late_rows(landing.warehouse(), tables)
+    files = _files(landing, "silver_appointment")
+
+    assert rows(repair_late_rows(landing.warehouse(), tables), "raw_id defect") == [("A1", "stale"), ("A2", "missing")]
+    assert rows(landing.warehouse().read("silver_appointment"), "appointment_status") == [("COMPLETED",)] * 2
+    assert _files(landing, "silver_appointment") == files
+
+
+def test_writing_tables_leaves_no_scratch_data_behind(landing, spark):
+    landing.add_empty_tables()
+    scratch = Path(scratch_dir(spark, "step")).parent
+    before = set(scratch.glob("step-*"))
+    with without_broadcasts(spark):
+        landing.warehouse().publish("silver_task", "int_care_team")
+        landing.warehouse().refresh("silver_task")
+    assert set(scratch.glob("step-*")) == before

@@ -50,7 +50,9 @@ def test_no_show_model_beats_the_rate_of_the_location(spark, data_dir, scale):
 @pytest.mark.parametrize("scale", MARGINS)
 def test_acute_visit_model_beats_the_count_of_earlier_acute_visits(spark, data_dir, scale):
     statement = """SELECT participant_id, count(*) FILTER (acute AND visit_date < '2023-11-01') AS before,
-            max(if(acute AND visit_date::DATE BETWEEN '2023-11-01' AND '2024-01-31', 1, 0)) AS after
+            max(if(acute AND visit_date::DATE BETWEEN '2023-11-01' AND '2024-01-31', 1, 0)) AS after,
+            if(before > 2, 'HIGH_RISK', if(count(*) FILTER (visit_date < '2023-11-01' AND due < '2023-11-01') >= 2,
+                'MEDIUM_RISK', 'LOW_RISK')) AS by_rule
         FROM (SELECT *, location_type IN ('ER', 'HOSPITAL') AS acute FROM current_visits)
         GROUP BY participant_id HAVING min(visit_date) < '2023-11-01'"""
     truth = run_sql(with_shared_sql(statement), data_dir / scale).to_pandas()
@@ -58,6 +60,7 @@ def test_acute_visit_model_beats_the_count_of_earlier_acute_visits(spark, data_d
 
     assert len(scored) == len(truth)
     assert (scored.prior_acute_visits == scored.before).all() and (scored.had_acute_visit == scored.after).all()
+    assert (scored.risk_level == scored.by_rule).all()
     assert scored.acute_probability.between(0, 1).all()
     assert abs(scored.acute_probability.mean() - scored.after.mean()) < 0.1
     assert roc_area(scored.acute_probability, scored.after) - roc_area(scored.before, scored.after) > MARGINS[scale]

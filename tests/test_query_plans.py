@@ -40,6 +40,22 @@ def test_large_inputs_need_no_pairing_no_single_task_and_no_unbounded_broadcast(
             assert "_busy_key" in columns, name
 
 
+@pytest.mark.parametrize("either_join", ["shuffle"], indirect=True)
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [("mart_caregiver_weekly", 4, 12), ("fact_caregiver_activity", 3, 4), ("silver_task", 3, 4)],
+)
+def test_large_inputs_are_scanned_once_and_not_sorted_for_dealing(warehouse, plan, either_join, name, scans, shuffles):
+    text = plan(warehouse.read(name))
+    assert len(re.findall(r"\) Scan parquet", text)) == scans
+    assert len(re.findall(r"\) Exchange\n", text)) <= shuffles
+    assert "_slice" not in text
+
+
+def test_a_build_parses_the_tasks_once():
+    assert [name for name, dataset in MAIN.items() if "stg_task_instance" in dataset.inputs.split()] == ["int_task"]
+
+
 def test_a_mart_reads_only_the_raw_columns_that_it_uses(warehouse, plan):
     (columns,) = re.findall("ReadSchema: struct<(.*)>", plan(warehouse.read("mart_trip_performance")))
     assert set(re.findall(r"(\w+):", columns)) == set(

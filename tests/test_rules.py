@@ -356,7 +356,7 @@ def test_a_task_is_credited_to_every_assignment_and_described_by_its_template(la
         is_active=True,
     )
     warehouse = landing.warehouse()
-    activity = warehouse.read("fact_caregiver_activity_described")
+    activity = warehouse.read("fact_caregiver_activity")
     assert rows(activity, "task_instance_id caregiver_id is_active_flag is_long_task_flag task_name") == [
         ("T1", "NOW", True, True, "Wash"),
         ("T1", "PAST", False, True, "Wash"),

@@ -1,5 +1,6 @@
 """Reading and staging raw feeds, and finding scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -69,6 +70,12 @@ def test_scratch_space_lies_in_the_folder_that_the_cluster_names():
     assert scratch_dir(session, "step").startswith("hdfs:///shared/careops/app/step-")
 
 
+def test_a_local_session_gets_scratch_space_without_any_setting_being_changed():
+    settings = {}
+    assert Path(scratch_dir(_session("local[2]", settings), "step")).parents[2].is_dir()
+    assert settings == {}
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

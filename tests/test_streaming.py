@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -89,3 +90,24 @@ def test_a_running_stream_picks_up_new_files(landing):
     finally:
         query.stop()
     assert rows(landing.warehouse().read("live_trip"), "trip_status") == [("COMPLETED",)]
+
+
+def test_a_backlog_is_worked_off_in_several_batches(landing):
+    landing.settings = replace(landing.settings, files_per_batch=2)
+    for number in range(5):
+        landing.deliver("transportation", {"transport_id": str(number), "participant_id": "P"})
+    assert landing.run(streams.stream_trip_upsert).count() == 5
+    assert len(landing.warehouse().folder.glob("live_trip/versions/*.json")) == 3
+
+
+def test_sending_a_notification_leaves_the_other_months_alone(landing):
+    waiting = [{"notification_id": str(n), "scheduled_send_at": at(f"2023-0{n}-09")} for n in (1, 2)]
+    landing.deliver("notification", *waiting, {"notification_id": "3", "sent_at": at("2023-03-09")}, center_id="A")
+    landing.run(streams.stream_center_notifications_daily)
+    tables = ("live_notification", "live_center_daily")
+    before = {file for name in tables for file in landing.warehouse().read(name).inputFiles()}
+
+    landing.deliver("notification", waiting[0], sent_at=at("2023-01-09"), center_id="A", loaded="2024-01-16")
+    assert landing.run(streams.stream_center_notifications_daily).count() == 3
+    kept = before & {file for name in tables for file in landing.warehouse().read(name).inputFiles()}
+    assert sorted(Path(file).parent.name for file in kept) == ["month=2023-02-28", *["month=2023-03-01"] * 2]
