@@ -5,9 +5,9 @@ smallest hash as an anchor, so equal stretches share an anchor. Each occurrence
 one only, which keeps the work linear however many documents share it. Such a seed is extended word by word in both
 directions, and the match is kept if it reaches the threshold.
 
-The earliest holder of an anchor need not hold a stretch that two later ones share. Stretches around a seed that no
-match explains therefore become anchors themselves, at full length, and go through the same steps once more. That finds
-every repeat. Words are compared by their 64-bit hashes.
+The earliest holder of an anchor need not hold a stretch that two later ones share. Seeded stretches that no match
+explains therefore become anchors themselves, at full length, and go through the same steps once more. That finds every
+repeat. Words are compared by their 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -50,13 +50,18 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield ids.append_column("codes", pa.array([row.tobytes() for row in per_row], pa.binary()))
 
 
+def _elect(grams: np.ndarray, choices: int) -> np.ndarray:
+    """The position of the smallest of every ``choices`` consecutive grams, the leftmost on a tie."""
+    ranked = (grams & ~_POSITION_BITS) | np.arange(len(grams), dtype=np.uint64)
+    return (sliding(ranked, choices, np.minimum) & _POSITION_BITS).view(np.int64)
+
+
 def _winnow(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
     """Each anchor of each document once, at its first position, and whether it recurs in that document."""
     for ids, codes, owners in _coded(batches):
         grams = gram_hashes(codes, anchor_words)
-        ranked = (grams & ~_POSITION_BITS) | np.arange(len(grams), dtype=np.uint64)
-        elected = sliding(ranked, min_words - anchor_words + 1, np.minimum) & _POSITION_BITS
-        elected = elected[owners[: len(elected)] == owners[min_words - 1 :]].astype(np.int64)
+        elected = _elect(grams, min_words - anchor_words + 1)
+        elected = elected[owners[: len(elected)] == owners[min_words - 1 :]]
         elected = elected[np.diff(elected, prepend=-1) != 0]
         per_document = grams[elected] + owners[elected].astype(np.uint64)
         _, firsts, counts = np.unique(per_document, return_index=True, return_counts=True)
@@ -110,7 +115,7 @@ def _extend_document(codes: np.ndarray, chains: list[dict], min_words: int, anch
     repeated = np.isin(stretches, stretches[_matched_stretches(codes, chains, min_words)])
     edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
     seeded = np.isin(grams, grams[[seed for chain in chains for seed in chain["seeds"]]])
-    unexplained = np.flatnonzero(sliding(seeded, min_words - anchor_words + 1, np.logical_or) & ~repeated)
+    unexplained = np.flatnonzero(seeded[_elect(grams, min_words - anchor_words + 1)] & ~repeated)
     hashes, firsts = np.unique(stretches[unexplained], return_index=True)
     return edges[::2], edges[1::2] + min_words - 1, hashes.view(np.int64), unexplained[firsts]
 
