@@ -104,7 +104,7 @@ class _Layout:
         tags, names = (choices.split() for choices in PARTS[part])
         tag = self._random.choice(tags) if self._chance(self._tag_rate) else "div"
         named = self._chance(self._name_rate) or (marked and tag in ("div", "section"))
-        if tag == "div" and not named and part in ("article", "menu") and self._chance(0.3):
+        if tag == "div" and not named and part in ("article", "menu", "footer") and self._chance(0.3):
             return f"<hr>{content}<hr>"
         classes = [self._random.choice(names)] * named + self._random.sample(NEUTRAL_NAMES, self._random.randint(0, 1))
         return f'<{tag} class="{" ".join(classes)}">{self._wrapped(content)}</{tag}>'
@@ -129,7 +129,8 @@ class _Layout:
             return title + blurbs + (self._links(8) if self._chance(0.7) else "")
         filler = self._text(25)
         text = self._random.choice([phrase, filler, f"{phrase} {filler}", f"{filler} <a>{phrase}</a>"])
-        return self._random.choice([text, f"<p>{text}</p>", f"{title}<p>{text}</p>", f"<p>{text}</p>{self._links(2)}"])
+        links = self._links(2)
+        return self._random.choice([text, f"<p>{text}</p>", f"{title}<p>{text}</p>", f"<p>{text}</p>{links}", links])
 
     def _comment(self) -> str:
         author = self._random.choice(["<b>{}</b> ", "<div><a>{}</a></div>", "<h4>{}</h4>"]).format(self._text(2))
@@ -161,7 +162,7 @@ class _Layout:
 
     def _story(self) -> str:
         paragraph = "p" if self._chance(0.85) else "div"
-        inserts = ("advert", "sidebar", "sharing", "form", "notice")
+        inserts = ("advert", "advert", "sidebar", "sharing", "form", "notice")
         passages = "".join(
             self._passage(paragraph) + self._some(0.03, *inserts, marked=True)
             for _ in self._times(1, self._random.choice([2, 6, 16]))
