@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careops.llm.expressions import NO_SPANS, merged_spans, words
-from careops.llm.frames import keyed, store, with_findings
+from careops.llm.frames import keyed, store, storing_only_result, with_findings
 from careops.operators.joins import fits_broadcast, spread_join
 from careops.operators.shaping import project, stack, summarize
 
@@ -103,6 +103,20 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     return project(matches, "phrase doc_id doc_key distance", start="origin", end="origin + length").distinct()
 
 
+@storing_only_result
+def _find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int, slop: int) -> DataFrame:
+    windows = store(benchmark_windows(benchmark, window_words))
+    matches = store(search(store(build_index(docs)), windows, slop))
+    findings = summarize(
+        spread_join(matches, windows.select("phrase", "item_id"), "phrase"),
+        "doc_id doc_key",
+        spans="collect_set(struct(start, end)) FILTER (WHERE distance = 0)",
+        exact="sort_array(collect_set(item_id) FILTER (WHERE distance = 0))",
+        close="sort_array(collect_set(item_id))",
+    )
+    return findings.withColumn("spans", F.expr(merged_spans("spans")))
+
+
 def mark_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = SLOP
 ) -> DataFrame:
@@ -113,16 +127,7 @@ def mark_contamination(
     document. Each row is judged by its own text, whatever its id. Repeated items count once, and an item without an id
     makes hits but is not listed.
     """
-    windows = store(benchmark_windows(benchmark, window_words))
-    matches = store(search(store(build_index(docs)), windows, slop))
-    findings = summarize(
-        spread_join(matches, windows.select("phrase", "item_id"), "phrase"),
-        "doc_id doc_key",
-        spans="collect_set(struct(start, end)) FILTER (WHERE distance = 0)",
-        exact="sort_array(collect_set(item_id) FILTER (WHERE distance = 0))",
-        close="sort_array(collect_set(item_id))",
-    )
-    rows, found = with_findings(docs, store(findings.withColumn("spans", F.expr(merged_spans("spans")))))
+    rows, found = with_findings(docs, _find_leaks(docs, benchmark, window_words, slop))
     results = {
         "hit_spans": f"coalesce({found}.spans, {NO_SPANS})",
         "hit_items": f"coalesce({found}.exact, array())",

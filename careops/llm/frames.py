@@ -1,13 +1,16 @@
 """How the operators identify documents, store their steps, and bring their findings back to the input rows."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careops.operators.joins import fits_broadcast
 from careops.operators.shaping import project
-from careops.sources.scratch import materialize, materialize_and_measure
+from careops.sources.scratch import discarding_steps, materialize, materialize_and_measure
 
 # Tells apart rows that share a ``doc_id`` or have none. Rows equal in id and text get the same key.
 DOC_KEY = "xxhash64(CAST(doc_id AS BIGINT), text)"
@@ -58,3 +61,23 @@ def store_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict
     """:func:`store` the rows and compute aggregates over them in the same pass."""
     with _releasing_shuffles(rows.sparkSession):
         return materialize_and_measure(rows, **measures)
+
+
+def storing_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result and then remove the steps that it stored on the way."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        outside = copy_context()
+        with discarding_steps(docs.sparkSession):
+            return outside.run(store, operator(docs, *args, **options))
+
+    return run
+
+
+def as_lookup(stored: DataFrame) -> DataFrame:
+    """Let a join broadcast these stored rows if they are small, and otherwise neither side.
+
+    For joins with the output of a task function, whose size Spark takes to be that of its input.
+    """
+    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")

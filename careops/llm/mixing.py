@@ -204,7 +204,7 @@ def plan_mix(
     draw = partial(
         _draw_blocks, sizes=sizes, wanted=wanted, block_words=block_words, shard_blocks=shard_blocks, seed=seed
     )
-    draws = spark.range(shards).mapInArrow(draw, _DRAWS)
+    draws = store(spark.range(shards).mapInArrow(draw, _DRAWS))
 
     known = F.broadcast(spark.createDataFrame(sources).withColumnRenamed("source", "name"))
     rows = _lay_out(sized.join(known, F.expr("source <=> name")), seed)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careops.llm.frames import DOC_KEY, keyed, store, store_and_measure, unused_name
+from careops.llm.frames import DOC_KEY, as_lookup, keyed, store, store_and_measure, storing_only_result, unused_name
 from careops.operators.graphs import connected_components
 from careops.operators.joins import spread_join
 from careops.operators.shaping import project, stack, summarize
@@ -120,7 +120,7 @@ def link_fingerprints(
         shared = store(sizes.where("_rows > 1 AND sides = 3").drop("sides"))
         members, found = store_and_measure(
             project(
-                spread_join(signed, shared, "signature", sizes=shared),
+                spread_join(signed, as_lookup(shared), "signature", sizes=shared),
                 "signature mask fingerprint",
                 fits=f"least(_rows, pow(2, bit_count(~mask))) <= {bucket_size}",
             ),
@@ -132,6 +132,7 @@ def link_fingerprints(
         crowded = project(members.where("NOT fits"), "fingerprint mask").distinct()
 
 
+@storing_only_result
 def group_near_copies(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from careops.llm.batches import gram_hashes, hash_strings, slices, sliding, split_words
 from careops.llm.expressions import NO_SPANS, SPANS, WHITE_SPACE, WORD, let, merged_spans, words
-from careops.llm.frames import keyed, store, with_findings
+from careops.llm.frames import keyed, store, storing_only_result, with_findings
 from careops.operators.joins import spread_join
 from careops.operators.shaping import project, stack, summarize
 
@@ -148,6 +148,7 @@ def _extend(chains: DataFrame, coded: DataFrame, min_words: int, anchor_words: i
     return work.join(coded, ["doc_id", "doc_key"]).mapInArrow(extend, _EXTENDED)
 
 
+@storing_only_result
 def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
     """``doc_id``, ``doc_key`` and the maximal word ``spans`` of each document that repeats an earlier one.
 
@@ -171,7 +172,7 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int
 
     spans = f"flatten(collect_list(CAST(arrays_zip(start, end) AS {SPANS})))"
     found = summarize(stack([first, second]).where("size(start) > 0"), "doc_id doc_key", spans=spans)
-    return store(project(found, "doc_id doc_key", spans=merged_spans("spans")))
+    return project(found, "doc_id doc_key", spans=merged_spans("spans"))
 
 
 def _without(text: str, spans: str) -> str:
