@@ -17,7 +17,7 @@ from careops.operators.quality import NOT_NULL, ChecksFailed, require_passed
 from careops.plans.build import STATUS_TABLE, build, is_built
 from careops.plans.catalog import DATASETS, MAIN, stored, upstream, waves
 from careops.plans.checks import declared_checks
-from careops.sources.feeds import FEEDS
+from careops.sources.feeds import ALL_FEEDS, FEEDS
 from tests.support import RAW_TABLES, Landing, assert_matches_sql, rows
 
 VISIT_TABLES = ["silver_visit", "fact_visit", "fact_follow_up", "silver_notification"]
@@ -29,8 +29,8 @@ KEEPING_STATE = """appointment_versioned_merge audit_feed_refresh caregiver_hist
 
 
 def test_each_dataset_is_listed_after_its_inputs_and_every_feed_is_used():
-    known = {f"raw_{feed}" for feed in FEEDS}
-    assert known <= set().union(*map(upstream, stored(MAIN)))
+    assert {f"raw_{feed}" for feed in FEEDS} <= set().union(*map(upstream, stored(MAIN)))
+    known = {f"raw_{feed}" for feed in ALL_FEEDS}
     for name, dataset in DATASETS.items():
         assert set(dataset.inputs.split()) <= known, name
         known.add(name)
