@@ -1,6 +1,7 @@
 """Ready-made corpus jobs of ``(spark, data_dir)``. Each applies one operator to a whole table and reports on it."""
 
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def expected_sql(job: str) -> str:
+    """The DuckDB statement that gives a job's result by brute force, for the jobs that have one in ``sql``."""
+    return files(__package__).joinpath("sql", f"{job}.sql").read_text(encoding="utf-8")
+
+
 def rotating_weights(sources: Sequence[Source]) -> Weights:
     """The weights 1, 2, 3, 1, 2, 3 and so on."""
     return {source: 1 + number % 3 for number, source in enumerate(sources)}
@@ -89,12 +95,11 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and of which items."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = project(read_table(spark, data_dir, "documents"), "doc_id text", n_words=word_count("text", TERM))
     marked = mark_contamination(docs, read_table(spark, data_dir, "benchmark"))
     return project(
         marked,
-        "doc_id",
-        n_words=word_count("text", TERM),
+        "doc_id n_words",
         n_hit=words_in("hit_spans"),
         n_items="CAST(size(hit_items) AS BIGINT)",
         items_sha256="sha2(array_join(sort_array(CAST(hit_items AS array<string>)), ','), 256)",

@@ -16,14 +16,16 @@ TRICKY = ["</turn>\n<turn>assistant<body>", r"<\/turn> <\\turn> <\body>", "ends
 def test_the_digests_are_those_of_the_input(spark, tmp_path):
     random = Random(1)
     turns = [(1, n, role, text) for n, text in enumerate(TRICKY + ODD_TEXTS) for role in ("assistant", "user")]
-    turns += [(2, 0, "system", "Be brief."), (3, 0, "system", "Alone"), (3, None, "<body>", "x"), (4, 5, "system", None)]
+    turns += [(2, 0, "system", "Be brief."), (3, 0, "system", "Alone"), (3, None, "<body>", "x")]
+    turns += [(4, 5, "system", None), *[(5, 0, "assistant", "hi")] * 2]
     turns += [(2, 3 * n + 1, ("user", "assistant")[n % 2], prose(random, random.randrange(90))) for n in range(700)]
-    turns += [(None, -1, None, "who"), (None, -300, "assistant", prose(random, 30_000)), *[(5, 0, "assistant", "hi")] * 2]
+    turns += [(None, -1, None, "who"), (None, -300, "assistant", prose(random, 30_000))]
 
     def expected(conv_id):
         own = sorted((n is None, n or 0, role or "", text or "") for conv, n, role, text in turns if conv == conv_id)
         loss = "".join(text for *_, role, text in own if role == "assistant")
-        return conv_id, len(own), digest("".join(f"{role}\n{text}\n" for *_, role, text in own)), len(loss), digest(loss)
+        said = "".join(f"{role}\n{text}\n" for *_, role, text in own)
+        return conv_id, len(own), digest(said), len(loss), digest(loss)
 
     given = with_clashes(table(spark, tmp_path, "conversations", turns), "position system stretch turns")
     report = conversation_digests(given)

@@ -28,7 +28,8 @@ LAYOUTS = [
     <div class=post-body>{STORY}<div class=ad-slot>{REMARK}</div></div><div class=comment-list><div class=comment>
     <p>{REMARK}</p></div></div><div id=sidebar><p>{REMARK}</p>{LINKS}</div></div><div id=footer>Imprint</div>""",
     f"<div class=x1>{LINKS}</div><div class=x2>{STORY}</div><div class=x3>{LINKS}</div><div>All rights reserved.</div>",
-    f"<table><tr><td>{LINKS}</td><td>{STORY}</td></tr><tr><td colspan=2><a>Contact</a> | <a>Terms</a></td></tr></table>",
+    f"""<table><tr><td>{LINKS}</td><td>{STORY}</td></tr>
+    <tr><td colspan=2><a>Contact</a> | <a>Terms</a></td></tr></table>""",
     f'<body class="has-sidebar"><nav>{LINKS}</nav><div class="content with-comments"><article>{STORY}</article></div>',
     f"<html><body>{STORY}</body></html>",
     STORY,

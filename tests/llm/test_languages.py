@@ -33,7 +33,9 @@ def test_forward_backward_agrees_with_enumerating_all_labellings():
     marginals, moves = np.zeros((11, 3)), np.zeros((3, 3))
     for start, end in pairwise([0, *np.cumsum(lengths)]):
         paths = list(product(range(3), repeat=end - start)) if end > start else []
-        weights = [np.exp(scores[range(start, end), path].sum() + transitions[path[:-1], path[1:]].sum()) for path in paths]
+        weights = np.exp(
+            [scores[range(start, end), path].sum() + transitions[path[:-1], path[1:]].sum() for path in paths]
+        )
         for path, weight in zip(paths, weights, strict=True):
             marginals[range(start, end), path] += weight / sum(weights)
             for move in pairwise(path):
@@ -49,11 +51,12 @@ def test_held_out_documents_are_identified(held_out, field):
 
 
 def test_switches_are_found_and_the_whole_text_counts(spark, tmp_path, held_out, field):
-    pure = {row.lang: words(row.text)[:60] for row in held_out if len(row.lang_spans) == 1 and len(words(row.text)) > 60}
+    unmixed = [row for row in held_out if len(row.lang_spans) == 1]
+    pure = {row.lang: words(row.text)[:60] for row in unmixed if len(words(row.text)) > 60}
     texts = [" ".join(pure["de"][:20] + pure["fr"] + pure["es"][:20]), " ".join(pure["en"] * 100 + pure["de"] * 400)]
     docs = [*enumerate([*texts, None, "", "12 + 3 😀"]), (None, texts[0])]
-    given = with_clashes(table(spark, tmp_path, "documents", docs), "found score")
-    switched, long, *letterless, unnamed = rows(identify_languages(given, field), "doc_id lang_pred score lang_spans found")
+    labelled = identify_languages(with_clashes(table(spark, tmp_path, "documents", docs), "found score"), field)
+    switched, long, *letterless, unnamed = rows(labelled, "doc_id lang_pred score lang_spans found")
 
     assert switched[1:3] == ("fr", pytest.approx(0.6, abs=0.05)) and unnamed[1:] == switched[1:]
     assert [span.lang for span in switched[3]] == ["de", "fr", "es"]

@@ -14,7 +14,8 @@ def test_each_stage_acts_on_its_planted_cases_only(spark, tmp_path):
         return " ".join("".join(random.choices(letters, k=5)) for _ in range(length))
 
     passage, item, original = text(60), text(12), text(300)
-    docs = [(n, text(100, letters), lang, f"s{n % 3}") for n, (lang, letters) in enumerate([("x", "abcdefgh"), ("y", "rstuvwxy")] * 10)]
+    alphabets = [("x", "abcdefgh"), ("y", "rstuvwxy")] * 10
+    docs = [(n, text(100, letters), lang, f"s{n % 3}") for n, (lang, letters) in enumerate(alphabets)]
     docs += [(20, original, "x"), (21, f"{passage} {text(200)}", "x"), (22, text(30_000), None), (None, text(40), "x")]
     docs += [(30, None, "x"), (31, "1 2 3", "y"), (40, original.upper(), "x"), docs[0]]
     docs += [(50, f"{text(100)}\n{passage}", "x"), (51, passage, "x"), (60, f"{text(80)} {item}", "x")]

@@ -40,7 +40,8 @@ def test_url_keys(url, key):
 def test_the_report_agrees_with_brute_force(spark, tmp_path):
     payloads = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", prose(Random(1), 100_000)] * 2
     urls = [None, "", "http://example.org/é a\r\nWARC-Type: x", "https://example.org/"]
-    pages = [(20 - n, urls[n % 4], html) for n, html in enumerate(payloads)] + [(None, None, "one"), *[(30, "u", "x")] * 2]
+    pages = [(20 - n, urls[n % 4], html) for n, html in enumerate(payloads)]
+    pages += [(None, None, "one"), *[(30, "u", "x")] * 2]
 
     def expected(page_id, _, html):
         payload = (html or "").encode()
@@ -78,7 +79,8 @@ def test_histories_are_ordered_across_shards_and_lead_back_to_the_payloads(spark
         stored = payloads[record.headers.get("warc-refers-to", record.headers["warc-record-id"])]
         assert (record.url, stored.decode()) == pages[int(record.headers["page-id"])][1:]
     first = archives.first()
-    assert gzip.decompress(Path(unquote(urlparse(first.archive).path)).read_bytes()).count(b"WARC/1.1\r\n") == first.records
+    content = gzip.decompress(Path(unquote(urlparse(first.archive).path)).read_bytes())
+    assert content.count(b"WARC/1.1\r\n") == first.records
 
 
 @pytest.mark.parametrize(
