@@ -55,7 +55,7 @@ def monthly_census(participants: DataFrame, visits: DataFrame, as_of: datetime)
         enrolled_until=f"least(disenrollment_date, date_sub({today(as_of)}, 1))",
     ).where("enrollment_date <= enrolled_until")
 
-    later_months = "12 * (year(enrolled_until) - year(enrollment_date)) + month(enrolled_until) - month(enrollment_date)"
+    later_months = " - ".join(f"(12 * year({day}) + month({day}))" for day in ("enrolled_until", "enrollment_date"))
     months = f"transform(sequence(0, {later_months}), number -> add_months(trunc(enrollment_date, 'month'), number))"
     stays = project(
         project(enrolled, "*", census_month=f"explode({months})"),

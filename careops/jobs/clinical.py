@@ -97,7 +97,8 @@ def visit_performance_by_time(spark: SparkSession, raw_dir: str, settings: Setti
 
 def hospitalization_risk(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store each participant's hospitalisation risk and the one-row summary, and return the former."""
-    risks = Warehouse.from_raw(spark, raw_dir, settings).publish("mart_hospitalization_risk", "mart_hospitalization_summary")
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
+    risks = warehouse.publish("mart_hospitalization_risk", "mart_hospitalization_summary")
     return project(
         risks,
         """participant_id total_visits hospital_visits missed_followups respiratory_risk hr_abnormal_count

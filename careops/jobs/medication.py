@@ -9,7 +9,8 @@ from careops.settings import DEFAULTS, Settings
 
 def dispenser_candidates(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decide who should get an automatic dispenser. Stores the decisions and a one-row summary."""
-    decisions = Warehouse.from_raw(spark, raw_dir, settings).publish("mart_dispenser_candidates", "mart_dispenser_summary")
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
+    decisions = warehouse.publish("mart_dispenser_candidates", "mart_dispenser_summary")
     return project(
         decisions,
         """raw_id participant_id cognitive_score functional_score has_high_risk_timed_med can_administer_meds

@@ -26,7 +26,8 @@ def start(
         with discarding_steps(warehouse.spark):
             sink.absorb(batch)
 
-    rows = stage(sink.feed, warehouse.feeds.stream(sink.feed, max_files_per_batch or warehouse.settings.files_per_batch))
+    files_per_batch = max_files_per_batch or warehouse.settings.files_per_batch
+    rows = stage(sink.feed, warehouse.feeds.stream(sink.feed, files_per_batch))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(absorb)

@@ -63,8 +63,8 @@ class Landing:
 
 
 def table_schema(table: str) -> pa.Schema:
-    schemas = [to_arrow_schema(StructType.fromDDL(feed.table_schema)) for feed in ALL_FEEDS.values() if feed.table == table]
-    return pa.unify_schemas(schemas)
+    feeds = (feed for feed in ALL_FEEDS.values() if feed.table == table)
+    return pa.unify_schemas([to_arrow_schema(StructType.fromDDL(feed.table_schema)) for feed in feeds])
 
 
 @contextmanager
@@ -95,9 +95,9 @@ def rows(frame: DataFrame, columns: str = "*") -> list[tuple]:
 
 
 def run_sql(statement: str, raw_dir: str | Path) -> pa.Table:
-    """Run a statement in an in-memory DuckDB over the raw tables of a folder."""
+    """Run a statement in an in-memory DuckDB over the tables of a folder."""
     with duckdb.connect() as database:
-        for path in Path(raw_dir).glob("raw_*.parquet"):
+        for path in Path(raw_dir).glob("*.parquet"):
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(statement).arrow())
 
