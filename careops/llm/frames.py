@@ -34,11 +34,13 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """The documents with a struct of their findings, null where there are none, and the name of that column.
 
-    The findings have at most one row per ``doc_id`` and ``doc_key``.
+    The findings have at most one row per ``doc_id`` and ``doc_key``. They grow with the corpus and are never broadcast,
+    but are much smaller than the texts, so a hash join spares sorting those.
     """
-    name = unused_name(docs, "found")
-    same = f"{DOC_KEY} = {name}.doc_key AND doc_id <=> {name}.doc_id"
-    return docs.join(findings.selectExpr(f"struct(*) AS {name}"), F.expr(same), "left"), name
+    key, name = unused_name(docs, "key"), unused_name(docs, "found")
+    packed = findings.selectExpr(f"struct(*) AS {name}").hint("shuffle_hash")
+    same = F.expr(f"{key} = {name}.doc_key AND doc_id <=> {name}.doc_id")
+    return docs.withColumn(key, F.expr(DOC_KEY)).join(packed, same, "left").drop(key), name
 
 
 @contextmanager

@@ -22,7 +22,7 @@ from careops.llm.batches import gram_hashes, hash_strings, slices, sliding, spli
 from careops.llm.expressions import NO_SPANS, SPANS, WHITE_SPACE, WORD, let, merged_spans, words
 from careops.llm.frames import keyed, store, storing_only_result, with_findings
 from careops.operators.joins import spread_join
-from careops.operators.shaping import project, stack, summarize
+from careops.operators.shaping import derive, project, stack, summarize
 
 MIN_WORDS = 50
 ANCHOR_WORDS = 20
@@ -32,16 +32,17 @@ _CHAIN_WORDS = 512
 _CODE_BYTES = 8
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 _ANCHORS = "doc_id long, doc_key long, anchor long, position int, recurs boolean"
-_EXTENDED = """doc_id long, doc_key long, start array<int>, end array<int>,
+_CODED = "doc_key long, doc_id long, is_source boolean, is_target boolean, codes binary"
+_EXTENDED = """doc_id long, doc_key long, codes binary, start array<int>, end array<int>,
     anchor array<long>, position array<int>"""
 
 
 def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """The ids of each slice of documents, the hash of each of their words, and the row that each word is in."""
+    """Each slice of documents without its texts, the hash of each of their words, and the row that each word is in."""
     for batch in batches:
         for part in slices(batch["text"]):
             vocabulary, indices, owners = split_words(batch["text"][part])
-            yield batch[part].select(["doc_id", "doc_key"]), hash_strings(vocabulary)[indices], owners
+            yield batch[part].drop_columns("text"), hash_strings(vocabulary)[indices], owners
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,15 +129,15 @@ def _extend_batches(batches: Iterator[pa.RecordBatch], min_words: int, anchor_wo
                 _extend_document(np.frombuffer(codes.as_py(), np.uint64), chains.as_py(), min_words, anchor_words)
                 for codes, chains in zip(batch["codes"][part], batch["chains"][part], strict=True)
             ]
-            output = batch[part].select(["doc_id", "doc_key"])
+            output = batch[part].select(["doc_id", "doc_key", "codes"])
             for (name, kind), column in zip(kinds.items(), zip(*results, strict=True), strict=True):
                 output = output.append_column(name, pa.array(column, pa.list_(kind)))
             yield output
 
 
-def _extend(chains: DataFrame, coded: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
+def _extend(chains: DataFrame, sources: DataFrame, targets: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """Bring each document the excerpts of its chains, which are a bounded multiple of its own length, and extend."""
-    sources = project(coded, "codes", source_key="doc_key")
+    sources = project(sources, "codes", source_key="doc_key")
     quoted = project(
         spread_join(chains.where("source_key IS NOT NULL"), sources, "source_key"),
         "doc_id doc_key seeds start",
@@ -145,7 +146,7 @@ def _extend(chains: DataFrame, coded: DataFrame, min_words: int, anchor_words: i
     unquoted = project(chains.where("source_key IS NULL"), "doc_id doc_key seeds start")
     work = summarize(stack([quoted, unquoted]), "doc_id doc_key", chains="collect_list(struct(seeds, start, excerpt))")
     extend = partial(_extend_batches, min_words=min_words, anchor_words=anchor_words)
-    return work.join(coded, ["doc_id", "doc_key"]).mapInArrow(extend, _EXTENDED)
+    return work.join(targets, ["doc_id", "doc_key"]).mapInArrow(extend, _EXTENDED)
 
 
 @storing_only_result
@@ -162,13 +163,16 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int
     anchors = store(texts.mapInArrow(partial(_winnow, min_words=min_words, anchor_words=anchor_words), _ANCHORS))
     chains = _seed(anchors, min_words, anchor_words)
 
-    involved = chains.selectExpr("explode(array_compact(array(doc_key, source_key))) AS doc_key").distinct()
-    needed = texts.join(store(involved), "doc_key", "left_semi").dropDuplicates(["doc_key", "doc_id"])
-    coded = store(needed.mapInArrow(_encode, "doc_id long, doc_key long, codes binary"))
-    first = store(_extend(chains, coded, min_words, anchor_words))
+    ends = chains.selectExpr("stack(2, source_key, true, doc_key, false) AS (doc_key, gives)")
+    roles = store(summarize(ends, "doc_key", is_source="bool_or(gives)", is_target="bool_or(NOT gives)"))
+    needed = texts.join(roles.hint("shuffle_hash"), "doc_key").dropDuplicates(["doc_key", "doc_id"])
+    coded = store(needed.mapInArrow(_encode, _CODED))
+    first = _extend(chains, coded.where("is_source"), coded.where("is_target"), min_words, anchor_words)
+    first = store(derive(first, codes="if(size(anchor) > 0, codes, NULL)"))
 
+    undecided = first.where("codes IS NOT NULL").select("doc_id", "doc_key", "codes")
     unexplained = first.selectExpr("doc_id", "doc_key", "inline(arrays_zip(anchor, position))", "false AS recurs")
-    second = _extend(_seed(unexplained, min_words, min_words), coded, min_words, min_words)
+    second = _extend(_seed(unexplained, min_words, min_words), undecided, undecided, min_words, min_words)
 
     spans = f"flatten(collect_list(CAST(arrays_zip(start, end) AS {SPANS})))"
     found = summarize(stack([first, second]).where("size(start) > 0"), "doc_id doc_key", spans=spans)
