@@ -26,12 +26,26 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def spaced_words(text: str) -> str:
+    """The words of a text, each with the white space that follows it."""
+    return words(text, f"{WORD}[{WHITE_SPACE}]*")
+
+
+def excerpt(pieces: str, start: str, end: str) -> str:
+    """The pieces from ``start`` to before ``end``, joined. Inside a lambda, ``slice`` would copy the whole array."""
+    taken = f"transform(sequence(int({start}), int({end}) - 1), place -> {pieces}[place])"
+    return f"if({start} < {end}, array_join({taken}, ''), '')"
+
+
 def merged_spans(spans: str) -> str:
-    """The spans in order, with those that overlap or touch joined into one."""
-    last = "try_element_at(done, -1)"
-    grown = f"named_struct('start', {last}.start, 'end', greatest({last}.end, span.end))"
-    return f"""aggregate(sort_array({spans}), {NO_SPANS}, (done, span) -> if(
-        span.start <= {last}.end, array_append(slice(done, 1, size(done) - 1), {grown}), array_append(done, span)))"""
+    """The spans in order, with those that overlap or touch joined into one.
+
+    With starts and ends sorted separately, there is a gap wherever the n-th end lies before the next start.
+    """
+    opening = "filter(starts, (place, n) -> n = 0 OR ends[n - 1] < place)"
+    closing = "filter(ends, (place, n) -> n + 1 = size(ends) OR place < starts[n + 1])"
+    paired = f"CAST(arrays_zip({opening}, {closing}) AS {SPANS})"
+    return let("starts", f"sort_array({spans}.start)", let("ends", f"sort_array({spans}.end)", paired))
 
 
 def words_in(spans: str) -> str:

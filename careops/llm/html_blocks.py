@@ -11,8 +11,8 @@ _INVISIBLE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _INLINE = frozenset(
-    """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small
-    span strike strong sub sup time tt u var""".split()
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rp rt ruby s
+    samp small span strike strong sub sup time tt u var""".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 

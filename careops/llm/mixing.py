@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careops.llm.batches import scramble
-from careops.llm.expressions import WHITE_SPACE, WORD, let, word_count, words
+from careops.llm.expressions import excerpt, let, spaced_words, word_count
 from careops.llm.frames import keyed, store
 from careops.operators.joins import spread_join
 from careops.operators.shaping import project, summarize
@@ -229,12 +229,9 @@ def mixed_text(docs: DataFrame, mix: Mix) -> DataFrame:
     piece = "struct(shard, slot, offset, epoch, first_word, n_words)"
     wanted = summarize(mix.pieces, "source start doc_id doc_key", pieces=f"collect_list({piece})")
     texts = keyed(docs).drop("doc_id").dropDuplicates(["doc_key"])
-    excerpt = "rtrim(array_join(slice(spaced, piece.first_word + 1, piece.n_words), ''))"
-    cut = let(
-        "spaced",
-        words("text", f"{WORD}[{WHITE_SPACE}]*"),
-        f"transform(pieces, piece -> named_struct('piece', piece, 'text', {excerpt}))",
-    )
+    text = f"rtrim({excerpt('spaced', 'piece.first_word', 'piece.first_word + piece.n_words')})"
+    each = f"transform(pieces, piece -> named_struct('piece', piece, 'text', {text}))"
+    cut = let("spaced", spaced_words("text"), each)
     filled = spread_join(store(wanted), texts, "doc_key").selectExpr("doc_id", "source", f"inline({cut})")
     in_shards = filled.select("doc_id", "source", "piece.*", "text").repartition("shard")
     return in_shards.sortWithinPartitions("shard", "slot", "offset")

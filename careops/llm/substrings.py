@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careops.llm.batches import gram_hashes, hash_strings, slices, sliding, split_words
-from careops.llm.expressions import NO_SPANS, SPANS, WHITE_SPACE, WORD, let, merged_spans, words
+from careops.llm.expressions import NO_SPANS, SPANS, excerpt, let, merged_spans, spaced_words
 from careops.llm.frames import keyed, store, storing_only_result, with_findings
 from careops.operators.joins import spread_join
 from careops.operators.shaping import derive, project, stack, summarize
@@ -181,9 +181,9 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int
 
 def _without(text: str, spans: str) -> str:
     """The words outside the spans, each with the white space that followed it."""
-    gaps = f"""zip_with(array_prepend({spans}.end, 0), array_append({spans}.start, size(pieces)),
-        (first, last) -> array_join(slice(pieces, first + 1, last - first), ''))"""
-    kept = let("pieces", words(text, f"{WORD}[{WHITE_SPACE}]*"), f"array_join({gaps}, '')")
+    starts, ends = f"array_prepend({spans}.end, 0)", f"array_append({spans}.start, size(pieces))"
+    gaps = f"zip_with({starts}, {ends}, (first, last) -> {excerpt('pieces', 'first', 'last')})"
+    kept = let("pieces", spaced_words(text), f"array_join({gaps}, '')")
     return rf"trim(TRAILING ' \t\n\u000B\u000C\r' FROM {kept})"
 
 

@@ -35,6 +35,7 @@ def test_the_report_agrees_with_brute_force(spark, tmp_path):
         " ".join(item.split()[3:13]),
         "Émile s cat; émile's cat",
         "solo solo-SOLO",
+        "solo x " * 30_000,
         f"{prose(random, 20_000)} {item}",
         *(prose(random, 30, 2) for _ in range(20)),
         *ODD_TEXTS,
