@@ -8,7 +8,6 @@ multiply by the number of assignments, which gives the same figures without that
 from pyspark.sql import DataFrame
 
 from careops.domains.caregivers import responsibility_changes
-from careops.domains.tasks import with_template
 from careops.functions import ratio, surrogate_key
 from careops.operators.joins import spread_join
 from careops.operators.shaping import derive, project, stack, summarize
@@ -34,17 +33,16 @@ def care_teams(assignments: DataFrame, participants: DataFrame) -> DataFrame:
     )
 
 
-def caregiver_activity(tasks: DataFrame, activities: DataFrame, teams: DataFrame, templates: DataFrame) -> DataFrame:
+def caregiver_activity(tasks: DataFrame, activities: DataFrame, teams: DataFrame) -> DataFrame:
     """One row per credit. The key repeats when a caregiver holds two assignments for one participant."""
     responsible = spread_join(project(activities, "care_plan_activity_id participant_id"), teams, "participant_id")
     performed = project(
         tasks,
-        "care_plan_activity_id task_instance_id task_template_id performed_at",
+        "care_plan_activity_id task_instance_id task_template_id task_name task_category performed_at",
         task_minutes="actual_duration_minutes",
     )
-    credited = spread_join(performed, responsible.drop("participant_id"), "care_plan_activity_id", measure=True)
     return project(
-        with_template(credited, templates),
+        spread_join(performed, responsible.drop("participant_id"), "care_plan_activity_id", measure=True),
         """caregiver_id task_instance_id task_template_id center_id performed_at task_name task_category task_minutes
         is_active_flag""",
         activity_month="trunc(performed_at, 'month')",

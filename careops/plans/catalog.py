@@ -63,7 +63,6 @@ STAGED_FEEDS = {
 BY_TRIP_MONTH = Layout(partition_by="trip_month")
 BY_MONTH = Layout(partition_by="month")
 BY_EVENT_DATE = Layout(partition_by="event_date", gather=True)
-CREDIT_INPUTS = "int_task silver_care_plan_activity int_care_team"
 
 
 def _exposing(name: str, columns: str = "*") -> View:
@@ -113,7 +112,7 @@ WORKFORCE = {
     "int_task_with_template": View(tasks.described_tasks, "int_task stg_task_template"),
     "int_homecare_task": View(tasks.homecare_tasks, "int_task_with_template silver_care_plan_activity"),
     "int_care_team": Table(workload.care_teams, "silver_caregiver_assignment silver_participant"),
-    "int_caregiver_days": Table(workload.credited_days, CREDIT_INPUTS),
+    "int_caregiver_days": Table(workload.credited_days, "int_task silver_care_plan_activity int_care_team"),
     "int_caregiver_totals": View(workload.caregiver_totals, "int_caregiver_days"),
     "int_activity_center": View(tasks.activity_centers, "silver_care_plan_activity silver_participant"),
     "silver_task": Table(tasks.tasks_with_center, "int_task_with_template int_activity_center"),
@@ -121,13 +120,13 @@ WORKFORCE = {
     "fact_task": Table(tasks.task_fact, "int_task_with_template"),
     "fact_caregiver_activity": MonthlyFact(
         workload.caregiver_activity,
-        f"{CREDIT_INPUTS} stg_task_template",
+        "int_task_with_template silver_care_plan_activity int_care_team",
         key="caregiver_activity_sk",
         layout=Layout(partition_by="activity_month"),
     ),
     "mart_homecare_share": Table(tasks.homecare_share, "int_task stg_task_template stg_care_plan_activity"),
     "mart_task_by_site": Table(tasks.durations_by_site, "silver_task"),
-    "mart_task_daily": Table(tasks.daily_metrics, "silver_task"),
+    "mart_task_daily": Table(tasks.daily_metrics, "int_task stg_task_template int_activity_center"),
     "mart_caregiver_daily": Table(workload.daily_workload, "int_caregiver_days"),
     "mart_caregiver_weekly": Table(workload.weekly_workload, "mart_caregiver_daily"),
     "mart_caregiver_performance": Table(workload.task_performance, "int_caregiver_totals"),
