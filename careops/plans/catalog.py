@@ -181,7 +181,7 @@ MEDICATION = {
 
 LOGISTICS = {
     "silver_appointment": IncrementalTable(
-        appointments.cleanse_appointments, "stg_appointment", version_key="appointment_sk"
+        appointments.cleanse_appointments, "stg_appointment", version_key="appointment_sk", merges_on_version_key=True
     ),
     "fact_appointment": MonthlyFact(
         appointments.appointment_fact,

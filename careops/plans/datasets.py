@@ -147,12 +147,15 @@ class IncrementalTable(Table):
     Attributes:
         key: The column that identifies a record.
         version_key: A key made from the id and the load stamp, by which versions of a record can be kept side by side.
+        merges_on_version_key: Whether a version replaces one with the same key. The key holds the stamp only to the
+            millisecond; otherwise versions are told apart by the exact stamp.
         input_stamp: The input's load stamp.
         stamp: The same stamp in the table.
     """
 
     key: str = "raw_id"
     version_key: str | None = None
+    merges_on_version_key: bool = False
     input_stamp: str = "_loaded_at"
     stamp: str = "loaded_timestamp"
 
@@ -183,7 +186,8 @@ class IncrementalTable(Table):
         if not table.exists():
             table.replace(batch, versions="one", **notes)
         elif self.version_key and settings.keep_versions:
-            table.merge(batch, [self.key, self.version_key], among=among, versions="several", **notes)
+            version = self.version_key if self.merges_on_version_key else self.stamp
+            table.merge(batch, [self.key, version], among=among, versions="several", **notes)
         else:
             table.merge(batch, [self.key], **notes)
 

@@ -29,11 +29,13 @@ def test_a_new_version_joins_or_replaces_the_old_one(landing, keep_versions, sta
     assert rows(landing.warehouse().read("fact_appointment"), "appointment_id completed_flag") == [("A1", 1)]
 
 
-def test_versions_within_one_millisecond_share_a_key(landing):
+def test_only_appointment_versions_within_one_millisecond_are_one(landing):
     for stamp, status in (("2024-01-01 10:00:00.000100", "SCHEDULED"), ("2024-01-01 10:00:00.000900", "COMPLETED")):
         landing.deliver("appointment", APPOINTMENT, appointment_status=status, loaded=stamp)
-        landing.warehouse().refresh("silver_appointment")
+        landing.deliver("notification", {"notification_id": "N"}, loaded=stamp)
+        landing.warehouse().refresh("silver_appointment", "silver_notification")
     assert rows(landing.warehouse().read("silver_appointment"), "appointment_status") == [("COMPLETED",)]
+    assert landing.warehouse().read("silver_notification").count() == 2
 
 
 def test_a_late_row_waits_for_the_next_full_build(landing):
