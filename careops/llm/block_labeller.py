@@ -4,6 +4,7 @@ The design follows Leonhardt, Anand and Khosla (2020): a block is a vector of it
 """
 
 from collections.abc import Sequence
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from careops.llm.batches import Lockstep, hash_strings, split_words, sum_by
-from careops.llm.html_blocks import Block
+from careops.llm.html_blocks import Block, Element
+from careops.llm.page_layouts import names_furniture
 
 # The rows and columns of the tables of hashed vectors, and the units of each direction.
 PATH_TABLE = (1 << 14, 12)
@@ -45,16 +47,26 @@ def _bag(texts: pa.Array, table_rows: int, power: float) -> Bag:
     return Bag(owners, rows[indices], weights[owners, None])
 
 
+def _path_words(element: Element, frame: int) -> str:
+    """The names on an element's path, its own tag and its parent's, and one word that all kinds of furniture share.
+
+    The first ``frame`` names are on the path of every block of the page, so they set nothing apart as furniture.
+    """
+    shared = ["(furniture)"] * names_furniture(element.path[frame:])
+    return " ".join([*dict.fromkeys(element.path), f"{element.tag}$", f"{element.parent.tag}>", *shared])
+
+
 def encode_pages(pages: Sequence[Sequence[Block]]) -> Pages:
     """Hash the paths and words of all blocks, and measure their length, links, neighbourhood and punctuation."""
     measures, paths = [], []
     for blocks in pages:
         plain = max(sum(len(block.text) - block.link_chars for block in blocks), 1)
+        frame = len(commonprefix([block.element.path for block in blocks]))
         for text, element, link_chars, left, entered in blocks:
             around = element.parent.plain_chars / plain, element.parent.parent.plain_chars / plain
             moves = min(left, 4) / 2, min(entered, 4) / 2
             measures.append((len(text), len(text) / plain, link_chars / len(text), *around, *moves, text[-1] in ".!?"))
-            paths.append(" ".join([*dict.fromkeys(element.path), f"{element.tag}$", f"{element.parent.tag}>"]))
+            paths.append(_path_words(element, frame))
     measures = np.array(measures, np.float32).reshape(-1, _MEASURES)
     measures[:, 0], measures[:, 1] = np.log(measures[:, 0].clip(max=1000)) / 2 - 2, measures[:, 1].clip(max=1)
     texts = pa.array([block.text for blocks in pages for block in blocks], pa.large_string())

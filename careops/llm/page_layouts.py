@@ -5,6 +5,8 @@ layouts, with or without telling tags and class names, which teach the labeller
 """
 
 import html
+import re
+from itertools import pairwise
 from random import Random
 
 from careops.llm.html_blocks import Block, cut_blocks
@@ -14,9 +16,9 @@ PARTS = {
     "article": ("article main", "article body content entry main page post story text"),
     "header": ("header", "banner brand header logo masthead top topbar"),
     "menu": ("nav", "breadcrumb breadcrumbs links menu nav navbar navigation pager pagination tabs"),
-    "notice": ("dialog", "alert consent cookie cookies gdpr modal notice overlay popup"),
+    "notice": ("dialog", "alert consent cookie cookies dialog gdpr modal notice overlay popup"),
     "advert": ("aside", "ad ads advert advertisement adverts banner promo sponsor sponsored"),
-    "sidebar": ("aside", "aside popular rail recommended related side sidebar teaser widget"),
+    "sidebar": ("aside", "aside complementary popular rail recommended related side sidebar teaser widget"),
     "sharing": ("aside footer nav", "share sharing social tags toolbar"),
     "form": ("form", "form login newsletter search signup subscribe"),
     "comments": ("section", "comment comments discussion feedback replies reply responses thread"),
@@ -40,16 +42,22 @@ _FURNITURE = frozenset(
     {"aside", "dialog", "footer", "form", "nav"}
     | {f".{name}" for part, (_, names) in PARTS.items() if part != "article" for name in names.split()}
 )
+_MENTIONS = ("has", "no", "with")
 # How often a site gives a part its telling tag, and how often a telling class name.
 _HABITS = [(1, 0.3), (1, 1), (0.5, 1), (0, 1), (0, 1), (0.3, 0.5), (0, 0)]
 # Begins each main text of a made-up page, until the blocks have been labelled by it.
 _MARK = "\N{OBJECT REPLACEMENT CHARACTER}"
 
 
+def names_furniture(path: tuple[str, ...]) -> bool:
+    """Whether a path has a tag or class of some part around the article, other than as in ``has-sidebar``."""
+    return any(name in _FURNITURE and before[1:] not in _MENTIONS for before, name in pairwise(("", *path)))
+
+
 def marked_labels(blocks: list[Block]) -> list[bool]:
     """Whether the markup itself puts each block inside the article and outside any furniture."""
     paths = (block.element.path for block in blocks)
-    return [_FURNITURE.isdisjoint(path) and not _MAIN_TAGS.isdisjoint(path) for path in paths]
+    return [not (_MAIN_TAGS.isdisjoint(path) or names_furniture(path)) for path in paths]
 
 
 class _Layout:
@@ -68,16 +76,22 @@ class _Layout:
             self._random.shuffle(columns)
             top, bottom = self._some(0.6, "notice", "header", "menu", "advert"), self._some(0.85, "footer")
             body = self._wrapped(self._grid([top], columns, [bottom]) + self._some(0.2, "notice"))
+        if self._chance(0.1):
+            body = self._random.choice([f"<form>{body}</form>", f'<div class="sidebar-left nav-top">{body}</div>'])
         return f'<html><body class="{self._remark()}">{body}</body></html>' if self._chance(0.8) else body
 
     def _remark(self) -> str:
         """Now and then, a class by which a frame of the whole page mentions one of its parts."""
         mentioned = self._random.choice(["ads", "comments", "footer", "header", "menu", "nav", "sidebar"])
-        return f"{self._random.choice(['has', 'no', 'with'])}-{mentioned}" if self._chance(0.1) else ""
+        return f"{self._random.choice(_MENTIONS)}-{mentioned}" if self._chance(0.1) else ""
 
     def _grid(self, *rows: list[str]) -> str:
         if self._tag_rate == 0 and self._chance(0.2):
-            return f"<table>{''.join(f'<tr><td>{"</td><td>".join(cells)}</td></tr>' for cells in rows)}</table>"
+            table = "".join(f"<tr><td>{'</td><td>'.join(cells)}</td></tr>" for cells in rows)
+            if self._chance(0.5):
+                # The cells take the place of the containers in them.
+                table = re.sub("<td><div([^>]*>(?:(?!</?div).)*)</div></td>", r"<td\1</td>", table)
+            return f"<table>{table}</table>"
         return "".join(self._wrapped("".join(cells), self._remark()) for cells in rows)
 
     def _chance(self, probability: float) -> bool:
@@ -92,7 +106,7 @@ class _Layout:
 
     def _some(self, probability: float, *parts: str, marked: bool = False) -> str:
         chosen = [part for part in self._random.sample(parts, len(parts)) if self._chance(probability)]
-        return "".join(self._container(part, self._furniture(part), marked) for part in chosen)
+        return "".join(self._container(part, marked) for part in chosen)
 
     def _wrapped(self, content: str, remark: str = "") -> str:
         while self._chance(0.35):
@@ -100,10 +114,17 @@ class _Layout:
             content = f'<div class="{name} {remark}">{content}</div>'
         return content
 
-    def _container(self, part: str, content: str, marked: bool = False) -> str:
+    def _container(self, part: str, marked: bool = False) -> str:
         tags, names = (choices.split() for choices in PARTS[part])
         tag = self._random.choice(tags) if self._chance(self._tag_rate) else "div"
         named = self._chance(self._name_rate) or (marked and tag in ("div", "section"))
+        if part == "article":
+            content = self._story() + self._some(0.2, "sharing", "comments", "footer", marked=True)
+        elif (named or tag not in ("div", "section")) and part != "header" and self._chance(0.3):
+            # Furniture that reads like the article, so that only its marks give it away.
+            content = "".join(f"<p>{self._text()}</p>" for _ in self._times(1, 5))
+        else:
+            content = self._furniture(part)
         if tag == "div" and not named and part in ("article", "menu", "footer") and self._chance(0.3):
             return f"<hr>{content}<hr>"
         classes = [self._random.choice(names)] * named + self._random.sample(NEUTRAL_NAMES, self._random.randint(0, 1))
@@ -173,7 +194,7 @@ class _Layout:
         return title + self._wrapped(passages)
 
     def _article(self) -> str:
-        article = self._container("article", self._story() + self._some(0.15, "comments", "footer", marked=True))
+        article = self._container("article")
         if self._chance(self._tag_rate / 3):
             return f"<main>{article}{self._some(0.4, 'comments', 'sidebar')}</main>"
         return self._wrapped(article)

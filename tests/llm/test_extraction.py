@@ -31,6 +31,8 @@ LAYOUTS = [
     f"""<table><tr><td>{LINKS}</td><td>{STORY}</td></tr>
     <tr><td colspan=2><a>Contact</a> | <a>Terms</a></td></tr></table>""",
     f'<body class="has-sidebar"><nav>{LINKS}</nav><div class="content with-comments"><article>{STORY}</article></div>',
+    f"<nav>{LINKS}</nav><article>{STORY}<section id=comments><p>{REMARK * 3}<p>{REMARK * 2}</section></article>",
+    f"<form><div role=navigation>{LINKS}</div><div role=main>{STORY}</div><p role=complementary>{REMARK}</form>",
     f"<html><body>{STORY}</body></html>",
     STORY,
 ]
