@@ -76,13 +76,19 @@ def _winnow(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int
 def _seed(anchors: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """Chains of seeds, each with the words of an earlier document that its extension can reach."""
     holders = summarize(
-        anchors, "anchor", source="min(struct(doc_id, doc_key, position))", last_id="max(doc_id)", _rows="count(*)"
+        anchors,
+        "anchor",
+        source="min(struct(doc_id, doc_key, position))",
+        last_id="max(doc_id)",
+        recurs_somewhere="bool_or(recurs)",
+        _rows="count(*)",
     )
     shared = store(holders.where("last_id > source.doc_id").drop("last_id"))
-    joined = spread_join(anchors, shared.drop("_rows"), "anchor", sizes=shared)
-    # A further occurrence under the earliest id has nothing to be extended against, but a later document may repeat it.
+    joined = spread_join(anchors.drop("recurs"), shared.drop("_rows"), "anchor", sizes=shared)
+    # Only an anchor's first occurrence in each text is aligned. If any text has more, the earliest holder is seeded
+    # too, with nothing to be extended against, so that its stretches become anchors for those others to meet.
     seeds = project(
-        joined.where("doc_key != source.doc_key OR recurs"),
+        joined.where("doc_key != source.doc_key OR recurs_somewhere"),
         "doc_id doc_key position",
         source_key="if(doc_id > source.doc_id, source.doc_key, NULL)",
         shift="source.position - position",

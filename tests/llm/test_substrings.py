@@ -74,6 +74,22 @@ def test_no_repeat_is_missed_where_most_seeds_lead_nowhere(spark, tmp_path):
     assert (last.text, last.removed_spans) == ("first\nline last\n\nline", [(2, 11), (13, 22)])
 
 
+def test_a_repeat_is_found_after_a_fragment_of_it_in_the_same_text(spark, tmp_path):
+    random = Random(3)
+
+    def fragment(passage):
+        start = random.randrange(4)
+        return " ".join(f"{passage}:{place}" for place in range(start, start + random.randint(6, 10)))
+
+    texts = [
+        " ".join(f"{fragment(passage)} {prose(random, 5)}" for _ in range(random.randint(1, 3)))
+        for passage in list(range(300)) * 4
+    ]
+    docs = list(enumerate(texts))
+    cleaned = remove_repeats(table(spark, tmp_path, "documents", docs), min_words=9, anchor_words=4)
+    assert [words(text) for _, text in rows(cleaned, "doc_id text")] == kept_words(docs, 9)
+
+
 def test_an_anchor_cannot_be_longer_than_a_repeat(spark):
     with pytest.raises(ValueError, match="anchor"):
         find_repeats(spark.range(0), min_words=5, anchor_words=6)
