@@ -45,7 +45,8 @@ def estimated_tokens(text: str) -> str:
 def _numbered(conversations: DataFrame, section_turns: int) -> DataFrame:
     """Each turn with its ``position`` in its conversation and the conversation's ``system`` text.
 
-    Turns are counted by ranges of their numbers, and only the counts are summed across a conversation.
+    Turns are counted by ranges of their numbers, and only the counts are summed across a conversation. Rows that share
+    a turn number stay in one range, which Spark sorts on disk if need be.
     """
     turns = project(
         conversations,
