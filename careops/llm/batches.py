@@ -1,6 +1,9 @@
 """Array helpers for the work that tasks do on Arrow batches."""
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,6 +25,19 @@ class Words(NamedTuple):
     owners: np.ndarray
 
 
+def returning_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a task function hand freed memory back when it ends. Its worker lives on while later stages need room."""
+
+    @wraps(task)
+    def run(*args, **options) -> Iterator:
+        yield from task(*args, **options)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    return run
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch between texts into parts of about ``size`` bytes, which bounds the arrays made from each."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()

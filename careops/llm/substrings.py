@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careops.llm.batches import gram_hashes, hash_strings, slices, sliding, split_words
+from careops.llm.batches import gram_hashes, hash_strings, returning_memory, slices, sliding, split_words
 from careops.llm.expressions import NO_SPANS, SPANS, excerpt, let, merged_spans, spaced_words
 from careops.llm.frames import keyed, store, storing_only_result, with_findings
 from careops.operators.joins import spread_join
@@ -45,6 +45,7 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch[part].drop_columns("text"), hash_strings(vocabulary)[indices], owners
 
 
+@returning_memory
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, codes, owners in _coded(batches):
         per_row = np.split(codes, np.searchsorted(owners, np.arange(1, len(ids))))
@@ -57,6 +58,7 @@ def _elect(grams: np.ndarray, choices: int) -> np.ndarray:
     return (sliding(ranked, choices, np.minimum) & _POSITION_BITS).view(np.int64)
 
 
+@returning_memory
 def _winnow(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
     """Each anchor of each document once, at its first position, and whether it recurs in that document."""
     for ids, codes, owners in _coded(batches):
@@ -127,6 +129,7 @@ def _extend_document(codes: np.ndarray, chains: list[dict], min_words: int, anch
     return edges[::2], edges[1::2] + min_words - 1, hashes.view(np.int64), unexplained[firsts]
 
 
+@returning_memory
 def _extend_batches(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
     kinds = {"start": pa.int32(), "end": pa.int32(), "anchor": pa.int64(), "position": pa.int32()}
     for batch in batches:
