@@ -155,10 +155,11 @@ def _merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _to_blocks((shard, merge, _merge_blocks(blocks)) for (shard, merge), blocks in merges)
 
 
-def _splitters(blocks: DataFrame, shards: int) -> list[str]:
+def _splitters(blocks: DataFrame, block_count: int, shards: int) -> list[str]:
     """Lines that divide the index evenly, from a sample of the blocks' first lines that is bounded per shard."""
-    firsts = project(blocks, line=f"left(lines[0], {_SPLITTER_CHARS})", luck="xxhash64(lines[0])")
-    sample = sorted(row.line for row in firsts.orderBy("luck").limit(_SAMPLES_PER_SHARD * shards).collect())
+    wanted = _SAMPLES_PER_SHARD * shards
+    drawn = blocks.where(f"pmod(xxhash64(shard, run, position), {max(block_count, 1)}) < {wanted}")
+    sample = sorted(line for (line,) in drawn.selectExpr(f"left(lines[0], {_SPLITTER_CHARS})").collect())
     return sorted({sample[shard * len(sample) // shards] for shard in range(1, shards)}) if sample else []
 
 
@@ -183,8 +184,10 @@ def capture_histories(
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     scanned = archives.select("archive").mapInArrow(partial(_sort_runs, run_lines=run_lines), _BLOCKS)
     # Until they are cut, runs are numbered within the task that made them, and ``shard`` holds that task.
-    blocks, most = store_and_measure(scanned, tasks="coalesce(max(shard), 0) + 1", runs="coalesce(max(run), 0) + 1")
-    cut = partial(_cut_runs, splitters=spark.sparkContext.broadcast(_splitters(blocks, shards)))
+    blocks, most = store_and_measure(
+        scanned, blocks="count(*)", tasks="coalesce(max(shard), 0) + 1", runs="coalesce(max(run), 0) + 1"
+    )
+    cut = partial(_cut_runs, splitters=spark.sparkContext.broadcast(_splitters(blocks, most["blocks"], shards)))
     numbered = derive(blocks, run=f"run * {most['tasks']} + shard")
     blocks, runs = numbered.mapInArrow(cut, _BLOCKS), most["tasks"] * most["runs"]
     while True:
