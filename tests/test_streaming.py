@@ -2,12 +2,16 @@
 
 import os
 import random
+import re
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from careops.jobs import expected_sql, streams
 from careops.sources.feeds import FEEDS
@@ -45,6 +49,38 @@ def test_shuffled_and_redelivered_files_with_a_stop(landing, data_dir, stopping,
     assert_matches_sql(landing.run(job), expected_sql()[job.__name__], data_dir / "sf0.01")
 
 
+def table_scans(frame: DataFrame) -> Iterator[tuple[str, bool]]:
+    """Each scan of a stream's table in a plan: the table's name, and whether the scan skips partitions."""
+    leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+            if table := re.search(r"/(live_\w+)/data/", leaf.relation().location().rootPaths().toString()):
+                yield table[1], leaf.partitionFilters().nonEmpty()
+
+
+@pytest.mark.parametrize("sink", sinks.SINKS.values())
+def test_a_batch_scans_each_table_in_full_at_most_once(landing, data_dir, monkeypatch, sink):
+    table, warehouse, scans = FEEDS[sink.feed].table, landing.warehouse(), []
+    feed = pq.read_table(data_dir / "sf0.001" / f"{table}.parquet")
+    landing.add_file(table, feed[::2])
+    catch_up(warehouse, sink(warehouse))
+
+    def recording(action):
+        def run(target, *args, **options):
+            scans.extend(table_scans(target if isinstance(target, DataFrame) else target._df))
+            return action(target, *args, **options)
+
+        return run
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet))
+    monkeypatch.setattr(DataFrame, "collect", recording(DataFrame.collect))
+    landing.add_file(table, feed[1::2])
+    catch_up(warehouse, sink(warehouse))
+
+    in_full = [name for name, pruned in scans if not pruned]
+    assert scans and sorted(in_full) == sorted(set(in_full))
+
+
 def test_a_group_vanishes_when_its_last_notification_moves_away(landing):
     landing.deliver("notification", {"notification_id": "N", "center_id": "A"}, loaded="2024-01-01")
     assert rows(landing.run(streams.stream_center_notifications_daily), "metric_date center_id") == [(None, "A")]
