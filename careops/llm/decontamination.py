@@ -2,7 +2,8 @@
 
 The index stores a posting for every word of the corpus. A phrase is looked up from its rarest term, whose postings,
 shifted by the term's offset in the phrase, are the candidate starts. These are intersected with the shifted postings of
-the second rarest term, which leaves few, and then with those of all other terms.
+the second rarest term, which leaves few, and then with those of all other terms. Before each step, bitmaps of bounded
+size sieve the postings where they lie, so that few are shuffled in vain.
 
 A term is a run of ASCII letters, digits and non-ASCII characters with A-Z lower-cased, stored as its 64-bit hash.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from careops.llm.expressions import NO_SPANS, merged_spans, words
 from careops.llm.frames import keyed, store, storing_only_result, with_findings
-from careops.operators.joins import fits_broadcast, spread_join
+from careops.operators.joins import spread_join
 from careops.operators.shaping import project, stack, summarize
 
 WINDOW_WORDS = 10
@@ -23,6 +24,9 @@ SLOP = 2
 # The separators are listed one by one, which Java matches from a table and so twice as fast as ranges.
 TERM = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
+# The most 64-bit words in a bitmap that sieves postings, and so the most rows that are broadcast.
+SIEVE_WORDS = 1 << 20
+
 # Postings are joined by blocks of so many positions, which bounds the postings that one candidate can meet.
 _BLOCK = 32
 _CANDIDATE = "phrase doc_id doc_key origin"
@@ -56,17 +60,25 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     return project(windows, "item_id terms", phrase="xxhash64(terms)").distinct()
 
 
-def _postings_of(index: DataFrame, wanted: DataFrame) -> DataFrame:
-    return index.join(store(wanted.select("term").distinct()), "term", "left_semi")
+def sieve(postings: DataFrame, wanted: DataFrame, key: str, sieve_words: int = SIEVE_WORDS) -> DataFrame:
+    """All postings whose ``key``, a 64-bit hash, is among the ``wanted`` ones. They are not shuffled.
+
+    Each wanted key sets one bit of a bitmap. The fuller that is, the more other postings pass too, so an exact join
+    must follow.
+    """
+    word, bit = f"pmod(shiftright({key}, 6), {sieve_words})", f"int({key} & 63)"
+    bitmap = store(summarize(project(wanted, word=word, bit=f"shiftleft(1L, {bit})"), "word", bits="bit_or(bit)"))
+    return postings.join(F.broadcast(bitmap), F.expr(f"word = {word} AND getbit(bits, {bit}) = 1"), "left_semi")
 
 
-def _intersect(candidates: DataFrame, index: DataFrame, wanted: DataFrame, slop: int) -> DataFrame:
+def _intersect(candidates: DataFrame, index: DataFrame, wanted: DataFrame, slop: int, sieve_words: int) -> DataFrame:
     """The candidates that have each of the ``wanted`` terms of their phrase at its place, give or take ``slop``."""
     needs = store(summarize(wanted, "phrase", needs="collect_list(struct(term, offset))"))
     asked = spread_join(candidates, needs, "phrase", "left")
     probes = asked.selectExpr(*candidates.columns, "size(needs) AS needed", "inline(needs)")
     blocks = f"sequence((origin + offset - {slop}) div {_BLOCK}, (origin + offset + {slop}) div {_BLOCK})"
-    postings = project(_postings_of(index, wanted), "doc_key term position", block=f"position div {_BLOCK}")
+    postings = sieve(index, wanted, "term", sieve_words)
+    postings = project(postings, "doc_key term position", block=f"position div {_BLOCK}")
     met = probes.selectExpr("*", f"explode({blocks}) AS block").join(postings, ["doc_key", "term", "block"])
     displacement = "abs(position - origin - offset)"
     nearest = summarize(
@@ -79,29 +91,29 @@ def _intersect(candidates: DataFrame, index: DataFrame, wanted: DataFrame, slop:
     return store(stack([rows.select(*candidates.columns) for rows in survivors]))
 
 
-def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+def search(index: DataFrame, phrases: DataFrame, slop: int = 0, sieve_words: int = SIEVE_WORDS) -> DataFrame:
     """Every occurrence of the ``terms`` of each ``phrase``, with its ``doc_id`` and ``doc_key``.
 
     The rarest term fixes where the phrase would stand, from ``start`` to before ``end``. It matches if every other
     term occurs at most ``slop`` words from its place. ``distance`` is the largest such displacement, so it is 0 for
-    an exact match and positive for a proximity match.
+    an exact match and positive for a proximity match. ``sieve_words`` affects only the cost.
     """
     terms = phrases.select("phrase", "terms").distinct()
     terms = store(terms.selectExpr("phrase", "size(terms) AS length", "posexplode(terms) AS (offset, term)"))
-    frequencies = store(summarize(_postings_of(index, terms), "term", _rows="count(*)"))
+    frequencies = store(summarize(sieve(index, terms, "term", sieve_words), "term", _rows="count(*)"))
     rarity = "row_number() OVER (PARTITION BY phrase ORDER BY _rows NULLS FIRST, offset)"
     ranked = store(spread_join(terms, frequencies, "term", "left").withColumn("rarity", F.expr(rarity)))
 
     rarest = store(ranked.where("rarity = 1 AND _rows > 0"))
     sizes = rarest.select("term", "_rows").distinct()
-    seeds = spread_join(_postings_of(index, rarest), project(rarest, "term phrase length offset"), "term", sizes=sizes)
+    postings = sieve(index, rarest, "term", sieve_words)
+    seeds = spread_join(postings, project(rarest, "term phrase length offset"), "term", sizes=sizes)
     candidates = store(project(seeds, "phrase doc_id doc_key length", origin="position - offset", distance="0"))
-    candidates = _intersect(candidates, index, ranked.where("rarity = 2"), slop)
+    candidates = _intersect(candidates, index, ranked.where("rarity = 2"), slop, sieve_words)
 
-    # The remaining terms are the frequent ones. If few documents are left, the others' postings need not be shuffled.
-    suspects = store(candidates.select("doc_key").distinct())
-    remaining = index.join(suspects, "doc_key", "left_semi") if fits_broadcast(suspects) else index
-    matches = _intersect(candidates, remaining, ranked.where("rarity > 2"), slop)
+    # The remaining terms are the frequent ones, but their postings matter only in documents with a candidate left.
+    remaining = sieve(index, candidates, "doc_key", sieve_words)
+    matches = _intersect(candidates, remaining, ranked.where("rarity > 2"), slop, sieve_words)
     return project(matches, "phrase doc_id doc_key distance", start="origin", end="origin + length").distinct()
 
 

@@ -3,7 +3,8 @@
 import re
 from random import Random
 
-from careops.llm.decontamination import build_index, mark_contamination
+from careops.llm.decontamination import benchmark_windows, build_index, mark_contamination, search, sieve
+from careops.llm.frames import store
 from careops.llm.queries import benchmark_leaks
 from tests.llm.support import ODD_TEXTS, digest, prose, runs_python, table, with_clashes, write_table
 from tests.support import ordered, rows, without_broadcasts
@@ -59,3 +60,22 @@ def test_proximity_matches_are_told_from_exact_ones_when_nothing_is_broadcast(sp
             (4, [], [], [], "mine"),
         ]
     assert not runs_python(marked) and not runs_python(build_index(docs))
+
+
+def test_a_sieve_keeps_every_wanted_posting_and_few_others_without_a_shuffle(spark):
+    postings = spark.range(50_000).selectExpr("id", "xxhash64(id) AS term")
+    with without_broadcasts(spark):
+        passing = sieve(postings, postings.where("id < 1000"), "term", sieve_words=1024)
+        passed = {row.id for row in passing.collect()}
+    assert set(range(1000)) <= passed and len(passed) < 2000
+    assert "hashpartitioning" not in passing._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_full_sieve_changes_no_match(spark, tmp_path):
+    random = Random(2)
+    texts = [prose(random, 60, 300) for _ in range(400)]
+    items = [(number, " ".join(text.split()[5:15])) for number, text in enumerate(texts[:300])]
+    index = store(build_index(table(spark, tmp_path, "documents", list(enumerate(texts)))))
+    phrases = store(benchmark_windows(table(spark, tmp_path, "benchmark", items)))
+    matches = search(index, phrases, sieve_words=1)
+    assert rows(matches, "doc_id start end distance") == [(number, 5, 15, 0) for number in range(300)]
