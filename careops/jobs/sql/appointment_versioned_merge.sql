@@ -10,6 +10,6 @@ FROM (
     FROM raw_appointment
     WHERE appointment_id || participant_id || scheduled_date IS NOT NULL
     QUALIFY coalesce(_loaded_at > max(_loaded_at) OVER (
-        ORDER BY run_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+        ORDER BY run_no RANGE UNBOUNDED PRECEDING EXCLUDE GROUP), true)
 ) taken
 ORDER BY _loaded_at DESC, _source_file DESC

@@ -9,6 +9,6 @@ FROM (
     SELECT *, if(_source_file < '2023-12', 1, if(_source_file < '2024-01', 2, 3)) AS run_no
     FROM audit_events
     QUALIFY coalesce(_loaded_at > max(_loaded_at) OVER (
-        ORDER BY run_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+        ORDER BY run_no RANGE UNBOUNDED PRECEDING EXCLUDE GROUP), true)
 )
 ORDER BY _loaded_at DESC, _source_file DESC, raw_id DESC

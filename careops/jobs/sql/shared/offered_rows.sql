@@ -1,7 +1,7 @@
 -- Every staged row of the incrementally loaded feeds, with its monthly run and whether that run takes it.
 SELECT *, if(_source_file < '2023-12', 1, if(_source_file < '2024-01', 2, 3)) AS first_run,
     coalesce(_loaded_at > max(_loaded_at) OVER (
-        PARTITION BY dataset ORDER BY first_run RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS is_taken
+        PARTITION BY dataset ORDER BY first_run RANGE UNBOUNDED PRECEDING EXCLUDE GROUP), true) AS is_taken
 FROM (
     SELECT 'participant' AS dataset, participant_id AS id, _loaded_at, _source_file FROM raw_participant
     UNION ALL BY NAME SELECT 'notification' AS dataset, notification_id AS id, _loaded_at, _source_file

@@ -5,7 +5,7 @@ WITH taken AS (
     FROM raw_transportation
     WHERE trim(transport_id, ' ') <> '' AND participant_id IS NOT NULL
     QUALIFY coalesce(_loaded_at > max(_loaded_at) OVER (
-        ORDER BY run_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+        ORDER BY run_no RANGE UNBOUNDED PRECEDING EXCLUDE GROUP), true)
 )
 SELECT DISTINCT ON (transportation_id) upper(trim(transport_id, ' ')) AS transportation_id,
     upper(trim(participant_id, ' ')) AS participant_id, scheduled_pickup_time AS ride_date,

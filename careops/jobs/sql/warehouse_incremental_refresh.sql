@@ -5,7 +5,7 @@ WITH runs AS (
         SELECT *, if(_source_file < '2023-12', 1, if(_source_file < '2024-01', 2, 3)) AS run_no
         FROM versioned_rows
         QUALIFY coalesce(_loaded_at > max(_loaded_at) OVER (
-            PARTITION BY dataset ORDER BY run_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true)
+            PARTITION BY dataset ORDER BY run_no RANGE UNBOUNDED PRECEDING EXCLUDE GROUP), true)
     )
     GROUP BY ALL
 )
