@@ -30,16 +30,22 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/careops/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def step_dir(spark: SparkSession) -> str:
+    """A new path for an intermediate result, which an enclosing :func:`discarding_steps` removes."""
+    path = scratch_dir(spark, "step")
+    if (made := _made_here.get()) is not None:
+        made.append(path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from scratch space.
 
     This cuts the lineage like ``checkpoint()``, and also tells the optimizer the true size of the result.
     """
     spark = rows.sparkSession
-    path = scratch_dir(spark, "step")
+    path = step_dir(spark)
     rows.write.parquet(path)
-    if (made := _made_here.get()) is not None:
-        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -52,7 +58,7 @@ def materialize_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame
 
 @contextmanager
 def discarding_steps(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the folders that :func:`materialize` made inside. For work whose result is stored by then."""
+    """On leaving, remove the folders that :func:`step_dir` named inside. For work whose result is stored by then."""
     made: list[str] = []
     token = _made_here.set(made)
     try:
