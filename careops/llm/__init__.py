@@ -9,5 +9,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# The code that runs in tasks travels with them, so executors need NumPy, Arrow and xxhash but not this package.
+# The code that runs in tasks travels with them, so executors need its dependencies but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,7 +1,7 @@
 """How the operators identify documents, store their steps, and bring their findings back to the input rows."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from functools import wraps
 
@@ -44,24 +44,30 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the work inside."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark remove the shuffle files of each write inside as soon as it has ended."""
+    return with_setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a step to shared storage, and let Spark release its shuffle files, which nothing reads afterwards."""
-    with _releasing_shuffles(rows.sparkSession):
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 
 def store_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
     """:func:`store` the rows and compute aggregates over them in the same pass."""
-    with _releasing_shuffles(rows.sparkSession):
+    with releasing_shuffles(rows.sparkSession):
         return materialize_and_measure(rows, **measures)
 
 

@@ -7,22 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careops.llm.capture_index import capture_histories
 from careops.llm.chat import format_windows, parse_windows
+from careops.llm.collocations import frequent_phrases, rank_collocations
 from careops.llm.decontamination import TERM, mark_contamination
 from careops.llm.expressions import word_count, words, words_in
 from careops.llm.extraction import extract_main_text, train_block_labeller
+from careops.llm.frames import store
 from careops.llm.languages import identify_languages, train_language_field
 from careops.llm.mixing import Source, Weights, plan_mix
 from careops.llm.quality import BASE_RULES, judge_quality
 from careops.llm.simhash import group_near_copies
 from careops.llm.substrings import remove_repeats
+from careops.llm.token_counts import count_tokens
 from careops.llm.url_filter import filter_urls, unwanted_hosts, url_rules
+from careops.llm.vector_codes import encode_vectors, train_codebooks
 from careops.llm.warc import write_archives
+from careops.operators.joins import spread_join
 from careops.operators.shaping import project, summarize
 from careops.sources.scratch import scratch_dir
 
 # The quarter of the documents that language identification never learns from.
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 4 = 2, false)"
 
+TOKENIZER = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
+
 URL_RULES = (
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -148,3 +156,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"), reported=measures)
     base_failed = " OR ".join(BASE_RULES.values()).format_map({name: name for name in measures})
     return judged.selectExpr("doc_id", *measures, f"{base_failed} AS base_failed", "rejected_by IS NULL AS kept")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-byte code of every embedding, its error, and the error of all embeddings with the same label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    books = train_codebooks(vectors)
+    # Inside a struct, a null label joins with a null label.
+    codes = store(project(encode_vectors(vectors, books), "vec_id code error", label="struct(label)"))
+    errors = store(summarize(codes, "label", label_error="if(count(error) = count(*), try_sum(error), NULL)"))
+    return spread_join(codes, errors, "label").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{books.digest()}' AS codebooks_sha256"
+    )
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it is too long for one context."""
+    counts = count_tokens(read_table(spark, data_dir, "documents"), TOKENIZER)
+    return project(counts, "doc_id n_bytes n_tokens", over_limit=f"n_tokens > {TOKEN_LIMIT}")
+
+
+def set_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return rank_collocations(frequent_phrases(read_table(spark, data_dir, "documents")))

@@ -16,6 +16,7 @@ SCHEMAS = {
     "pages": {"page_id": NUMBER, "url": TEXT, "html": TEXT},
     "benchmark": {"item_id": NUMBER, "text": TEXT},
     "conversations": {"conv_id": NUMBER, "turn": NUMBER, "role": TEXT, "text": TEXT},
+    "embeddings": {"vec_id": NUMBER, "embedding": pa.list_(pa.float32()), "label": pa.int32()},
 }
 
 # Texts on which splitting into words tends to go wrong.
