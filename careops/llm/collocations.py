@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careops.llm.frames import releasing_shuffles, store, store_and_measure, storing_only_result, with_setting
-from careops.operators.joins import ROWS_PER_SLICE, busy_keys, fits_broadcast, spread_join
+from careops.operators.joins import ROWS_PER_SLICE, busy_keys, spread_join
 from careops.operators.shaping import derive, project, stack, summarize
 from careops.sources.scratch import step_dir
 
@@ -28,6 +28,10 @@ PIECE_END = r"[.,;:!?\x0A-\x0D]"
 # About what one task sorts in memory.
 WORDS_PER_BUCKET = 2_000_000
 
+# At most so many groups are broadcast at each length, and only those whose word and language have at most so many bytes.
+COMMON_GROUPS = 1 << 15
+SHORT_KEY = 64
+
 # A language's phrases are ranked in so many heats, so that no task sorts them all.
 HEATS = 256
 
@@ -36,7 +40,7 @@ _PHRASES = "lang phrase_id n_words phrase frequency left_id right_id"
 
 
 def _pieces(docs: DataFrame) -> DataFrame:
-    """Each piece that has words, with single spaces between them. ``lower`` is faster but only right for ASCII."""
+    """Each piece that is not empty, lower-cased and with a number. ``lower`` is faster but only right for ASCII."""
     cut = project(docs, lang="coalesce(CAST(lang AS STRING), 'und')", text=f"explode(split(text, r'{PIECE_END}'))")
     letters = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
     lowered = f"if(octet_length(text) = length(text), lower(text), {letters})"
@@ -54,29 +58,39 @@ def _adjacent(occurrences: DataFrame) -> DataFrame:
     return left.hint("merge").join(right, ["piece", "position"])
 
 
-def _in_groups(candidates: DataFrame, frequent: DataFrame, group: str) -> DataFrame:
+def _in_groups(candidates: DataFrame, frequent: DataFrame, group: str, buckets: int) -> DataFrame:
     """Semi-join occurrences with the stored frequent groups, and let each take its group's id.
 
-    If the groups are too many to broadcast, the busiest are split by piece, so that no task gets a common word whole.
+    The commonest groups, a list of bounded size, are broadcast, so their occurrences stay in their buckets. If there
+    are further groups, the other occurrences are shuffled to meet them and those that do are dealt back.
     """
-    key, ids = group.split(), project(frequent, f"{group} phrase_id")
-    if fits_broadcast(ids):
-        return project(candidates.join(F.broadcast(ids), key), "piece position phrase_id")
-    packed = f"struct({', '.join(key)})"
-    busy = busy_keys(project(frequent, packed=packed, _rows="frequency"), "packed", ROWS_PER_SLICE)
+    key = group.split()
+    short = frequent.where(" AND ".join(f"octet_length(string({column})) <= {SHORT_KEY}" for column in key))
+    ids = project(short.orderBy(F.desc("frequency"), "phrase_id").limit(COMMON_GROUPS), f"{group} phrase_id")
+    common = F.broadcast(store(ids))
+    found = [candidates.join(common, key)]
+    if not (others := frequent.join(common, key, "left_anti")).isEmpty():
+        found.append(_spread(candidates.join(common, key, "left_anti"), others, key).repartition(buckets, "piece"))
+    return stack(project(rows, "piece position phrase_id") for rows in found)
+
+
+def _spread(candidates: DataFrame, groups: DataFrame, key: list[str]) -> DataFrame:
+    """Join by a shuffle in which the occurrences of a busy group are split by their place."""
+    packed, ids = f"struct({', '.join(key)})", groups.select(*key, "phrase_id")
+    busy = busy_keys(project(groups, packed=packed, _rows="frequency"), "packed", ROWS_PER_SLICE)
     if busy is not None:
         is_busy, slices = F.expr(f"{packed} = _busy_key"), "coalesce(_slices, 1)"
         candidates = derive(candidates.join(busy, is_busy, "left"), salt=f"pmod(xxhash64(piece, position), {slices})")
         ids = derive(ids.join(busy, is_busy, "left"), salt=f"explode(sequence(0L, {slices} - 1))")
-        key.append("salt")
-    return project(candidates.join(ids.hint("shuffle_hash"), key), "piece position phrase_id")
+        key = [*key, "salt"]
+    return candidates.join(ids.hint("shuffle_hash"), key)
 
 
 @contextmanager
 def _sorted_relation(occurrences: DataFrame, buckets: int) -> Iterator[DataFrame]:
     """Store occurrences for merge joins. Spark knows buckets only of catalog tables, so one exists for the while."""
     spark, name = occurrences.sparkSession, f"phrase_occurrences_{uuid.uuid4().hex}"
-    writer = occurrences.repartition(buckets, "piece").write.bucketBy(buckets, "piece").sortBy("piece", "position")
+    writer = occurrences.write.bucketBy(buckets, "piece").sortBy("piece", "position")
     with releasing_shuffles(spark):
         writer.saveAsTable(name, "parquet", path=step_dir(spark))
     try:
@@ -113,9 +127,9 @@ def frequent_phrases(docs: DataFrame, *, min_count: int = 100, max_words: int =
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     buckets = min(max(seen["words"] // WORDS_PER_BUCKET + 1, spark.sparkContext.defaultParallelism), most)
 
-    # Pieces are dealt to their buckets as text. As long as the groups can be broadcast, no word is shuffled after that.
+    # Pieces are dealt to their buckets as text, which is far smaller than a row per word.
     dealt = pieces.repartition(buckets, "piece").sortWithinPartitions("piece")
-    occurrences = _in_groups(_words(dealt), levels[0], "lang phrase")
+    occurrences = _in_groups(_words(dealt), levels[0], "lang phrase", buckets)
     with ExitStack() as relations:
         while len(levels) < max_words:
             candidates = _adjacent(relations.enter_context(_sorted_relation(occurrences, buckets)))
@@ -124,7 +138,7 @@ def frequent_phrases(docs: DataFrame, *, min_count: int = 100, max_words: int =
             levels.append(store(_spelled(groups, levels[-1])))
             if not found["groups"]:
                 break
-            occurrences = _in_groups(candidates, groups, "left_id right_id")
+            occurrences = _in_groups(candidates, groups, "left_id right_id", buckets)
 
     words = derive(levels[0], left_id="CAST(NULL AS BIGINT)", right_id="CAST(NULL AS BIGINT)")
     sizes = store(summarize(counts, "lang", lang_words="sum(frequency)"))

@@ -60,7 +60,9 @@ def test_collocations_equal_plain_counting(spark, tmp_path, top, absorbed_percen
     assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("phrase_occurrences")]
 
 
-def test_busy_groups_are_split_when_nothing_can_be_broadcast(spark, tmp_path, either_join, monkeypatch):
+@pytest.mark.parametrize("either_join", ["shuffle"], indirect=True)
+def test_groups_beyond_the_broadcast_ones_are_shuffled_and_split(spark, tmp_path, either_join, monkeypatch):
+    monkeypatch.setattr(collocations, "COMMON_GROUPS", 2)
     monkeypatch.setattr(collocations, "ROWS_PER_SLICE", 50)
     records = made_up_documents()
     ranked = rank_collocations(frequent_phrases(table(spark, tmp_path, "documents", records), min_count=9))
