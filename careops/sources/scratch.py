@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -10,6 +10,8 @@ from functools import cache
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from careops.sources.files import Folder
+
 _made_here: ContextVar[list[str] | None] = ContextVar("made_here", default=None)
 
 
@@ -19,15 +21,24 @@ def _local_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="careops-", ignore_cleanup_errors=True)
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet, under the folder that the cluster names in ``spark.checkpoint.dir``."""
+def _root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         root = _local_root().name
-    return f"{root.rstrip('/')}/careops/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/careops"
+
+
+def _remove(spark: SparkSession, made_here: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(made_here)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """A path that nothing uses yet, under the folder that the cluster names in ``spark.checkpoint.dir``."""
+    return f"{_root(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def step_dir(spark: SparkSession) -> str:
@@ -66,5 +77,26 @@ def discarding_steps(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_here.reset(token)
         for location in made:
-            path = spark._jvm.org.apache.hadoop.fs.Path(location)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            _remove(spark, location)
+
+
+def resumable_chain(rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]], identity: str) -> DataFrame:
+    """Apply steps in turn, writing each result to scratch space and reading it back for the next.
+
+    A chain that was stopped, even with its Spark driver, goes on after its last finished step if it is started with the
+    same ``identity``. That must differ whenever the input or the steps do, and one identity runs once at a time. A run
+    removes each result that it wrote as soon as the next is complete.
+    """
+    spark = rows.sparkSession
+    folder, done, made = Folder(spark, f"{_root(spark)}/chains/{identity}"), 0, None
+    if finished := [name for name in folder.glob("*") if folder.glob(f"{name}/_SUCCESS")]:
+        done, rows = int(finished[-1].partition("-")[0]), spark.read.parquet(folder.path(finished[-1]))
+    for number, step in enumerate(steps[done:], start=done + 1):
+        path = folder.path(f"{number:03d}-{uuid.uuid4().hex}") if number < len(steps) else step_dir(spark)
+        with discarding_steps(spark):
+            result = step(rows)
+            result.write.parquet(path)
+        if made:
+            _remove(spark, made)
+        rows, made = spark.read.schema(result.schema).parquet(path), path
+    return rows
