@@ -3,7 +3,7 @@
 Keys compare null-safely throughout. Under plain equality a row with a null key would be added again by every run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from careops.functions import literal
+from careops.operators.shaping import project, stack, summarize
+
+# The most keys that are collected and pushed into a scan one by one.
+PUSHED_KEYS = 500
 
 
 def high_water_mark(stored: DataFrame, column: str) -> datetime | None:
@@ -52,14 +56,52 @@ def distinct_values(rows: DataFrame, value: str) -> set:
     return {found for (found,) in rows.selectExpr(value).distinct().collect()}
 
 
+def key_filter(batch: DataFrame, key: str, most_keys: int = PUSHED_KEYS) -> str:
+    """A condition that every row with one of the batch's text keys meets, and that a Parquet scan can skip data by.
+
+    For a small batch it lists the keys. For a large one it is their range, so a join must still follow. Keys travel as
+    bytes, which no character in them can upset.
+    """
+
+    def text(code: str | None) -> str:
+        return "NULL" if code is None else f"CAST(X'{code}' AS STRING)"
+
+    keys = [code for (code,) in batch.selectExpr(f"hex({key})").distinct().limit(most_keys + 1).collect()]
+    if len(keys) > most_keys:
+        low, high = batch.selectExpr(f"hex(min({key}))", f"hex(max({key}))").first()
+        return f"({key} BETWEEN {text(low)} AND {text(high)} OR {key} IS NULL)"
+
+    # Parquet skips pages by each of several equalities, but by a long IN list only as a whole range.
+    tests = [f"{key} <=> {text(code)}" for code in keys] or ["false"]
+    while len(tests) > 1:
+        tests = [f"({' OR '.join(tests[start : start + 2])})" for start in range(0, len(tests), 2)]
+    return tests[0]
+
+
+def looked_up(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows that share a text key with a batch, found by a scan into which the batch's keys are pushed."""
+    return matching(stored.where(key_filter(batch, key)), batch, [key])
+
+
+def _row_hash(columns: Iterable[str]) -> str:
+    # Spark's hash skips nulls, so without their flags a value could move to the next column unnoticed.
+    cells = ", ".join(f"`{column}`, `{column}` IS NULL" for column in sorted(columns))
+    return f"CAST(xxhash64({cells}) AS DECIMAL(28))"
+
+
 def partition_digests(rows: DataFrame, partition: str) -> dict:
     """For each value of a partition column, a digest of its rows that does not depend on their order."""
-    # Spark's hash skips nulls, so without their flags a value could move to the next column unnoticed.
-    cells = ", ".join(f"`{column}`, `{column}` IS NULL" for column in sorted(rows.columns))
-    digest = f"concat(count(*), ':', sum(CAST(xxhash64({cells}) AS DECIMAL(28))))"
+    digest = f"concat(count(*), ':', sum({_row_hash(rows.columns)}))"
     return dict(rows.groupBy(partition).agg(F.expr(digest)).collect())
 
 
+def changed_keys(before: DataFrame, after: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
+    """The keys whose rows differ in number or in the given columns. Only keys and digests are shuffled."""
+    digest = _row_hash({key, *columns})
+    sides = stack([project(before, key, digest=f"-{digest}"), project(after, key, digest=digest)])
+    return summarize(sides, key, difference="sum(digest)").where("difference != 0").drop("difference")
+
+
 def column_changes(stored: StructType, batch: StructType) -> dict[str, str]:
     """The columns in which a batch differs from a table, each as ``added``, ``removed`` or ``retyped``."""
     before, after = ({field.name: field.dataType.simpleString() for field in schema} for schema in (stored, batch))

@@ -1,5 +1,6 @@
 """Reading raw feeds, in batch or as a stream, always with their declared schemas."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from careops.functions import literal
+from careops.operators.shaping import literal_rows, project, stack, summarize
 from careops.sources.feeds import ALL_FEEDS, Feed
 from careops.sources.files import Folder
 
@@ -24,13 +27,15 @@ class RawFeeds(ABC):
         self._spark = spark
         self._frames: dict[str, DataFrame] = {}
         self._columns: dict[str, set[str] | None] = {}
+        self._digests: dict[str, str] = {}
+        self._digesting = threading.Lock()
 
     def read(self, name: str) -> DataFrame:
         """All rows of a feed. Its files are listed once, so that every step of a run sees the same rows."""
-        if name not in self._frames:
+        if (rows := self._frames.get(name)) is None:
             feed = self._checked(name)
-            self._frames.setdefault(name, _feed_rows(self._read_table(feed), feed))
-        return self._frames[name]
+            rows = self._frames.setdefault(name, _feed_rows(self._read_table(feed), feed))
+        return rows
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The rows of a feed as its files arrive."""
@@ -41,13 +46,31 @@ class RawFeeds(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return _feed_rows(self._stream_table(feed, reader), feed)
 
+    def listing(self, names: Iterable[str]) -> DataFrame:
+        """The ``raw_table``, ``path``, ``length`` and time ``modified`` of each of the feeds' files. None is opened."""
+        listings = [literal_rows(self._spark, "raw_table string, path string, length long, modified long", [])]
+        for table in sorted({ALL_FEEDS[name].table for name in names}):
+            if paths := self._locations(table):
+                files = self._spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+                described = {"raw_table": literal(table), "modified": "unix_millis(modificationTime)"}
+                listings.append(project(files, "path length", **described))
+        return stack(listings)
+
     def listing_digest(self, names: Iterable[str]) -> str:
-        """A digest of the paths, sizes and modification times of the feeds' files. No file is opened."""
-        paths = [path for table in {ALL_FEEDS[name].table for name in names} for path in self._locations(table)]
-        if not paths:
-            return ""
-        files = self._spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        return files.selectExpr("concat(count(*), ':', bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+        """A digest of the feeds' :meth:`listing`, which is taken once per raw table.
+
+        Rows that were read before it are listed anew, so a digest never vouches for a file that the rows lack.
+        """
+        tables = {name: ALL_FEEDS[name].table for name in names}
+        with self._digesting:
+            if new := [name for name, table in tables.items() if table not in self._digests]:
+                digest = "concat(count(*), ':', bit_xor(xxhash64(path, length, modified)))"
+                found = dict(summarize(self.listing(new), "raw_table", digest=digest).collect())
+                for feed in ALL_FEEDS.values():
+                    if feed.table in found:
+                        self._frames.pop(feed.name, None)
+                self._digests |= {tables[name]: found.get(tables[name], "none") for name in new}
+        return " ".join(self._digests[table] for table in sorted(set(tables.values())))
 
     def _checked(self, name: str) -> Feed:
         """Spark would read a missing column as nulls, which would silently empty every table downstream."""

@@ -12,7 +12,7 @@ overtaken fails. Nothing is ever deleted: :meth:`StoredTable.superseded_folders`
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -38,24 +38,42 @@ class Layout:
         gather: Shuffle the rows of each partition value together, which keeps a column with many values from making
             many small files. For a column with few values it is cheaper to let every task write to every folder.
         cluster_by: Columns by whose ranges the rows are split and sorted, so that filters on them skip files.
+        lookup_by: A key by which each file is sorted, in small pages and with a Bloom filter. A scan for a few keys
+            then reads a few pages of the files that hold them, however large the table is. This takes no shuffle.
     """
 
     partition_by: str | None = None
     gather: bool = False
     cluster_by: tuple[str, ...] = ()
+    lookup_by: str | None = None
 
     @property
     def partition_columns(self) -> list[str]:
         """The partition column as a list, which is empty without one."""
         return [self.partition_by] if self.partition_by else []
 
+    @property
+    def parquet_options(self) -> dict[str, str]:
+        """What the Parquet writer needs to know."""
+        if not self.lookup_by:
+            return {}
+        return {
+            f"parquet.bloom.filter.enabled#{self.lookup_by}": "true",
+            f"parquet.bloom.filter.fpp#{self.lookup_by}": "0.0001",
+            f"parquet.bloom.filter.candidates.number#{self.lookup_by}": "8",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+            "parquet.block.row.count.limit": "250000",
+            "parquet.page.row.count.limit": "2000",
+        }
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle the rows into the tasks that write them."""
         if self.cluster_by:
             order = [*self.partition_columns, *self.cluster_by]
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)
         # Unlike repartition, rebalance splits a partition value that holds too many rows for one task.
-        return rows.hint("rebalance", *self.partition_columns) if self.gather else rows
+        placed = rows.hint("rebalance", *self.partition_columns) if self.gather else rows
+        return placed.sortWithinPartitions(*self.partition_columns, self.lookup_by) if self.lookup_by else placed
 
 
 FLAT = Layout()
@@ -70,6 +88,24 @@ class _Version:
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     notes: dict[str, str] = field(default_factory=dict)
+    edition: str = ""
+
+
+@dataclass(frozen=True)
+class Change:
+    """How a table differs from an earlier edition. A row that was merely rewritten is both removed and added.
+
+    Attributes:
+        before: All rows of that edition.
+        removed: The rows of its folders that the table no longer has.
+        added: The rows of the table's folders that it did not have.
+        is_append: Whether no folder was removed.
+    """
+
+    before: DataFrame
+    removed: DataFrame
+    added: DataFrame
+    is_append: bool
 
 
 class StoredTable:
@@ -94,15 +130,30 @@ class StoredTable:
         """A note that a writer left."""
         return self._current().notes.get(name)
 
+    @property
+    def edition(self) -> str:
+        """Names the table's data as it is now. A write that stores only notes leaves it as it is."""
+        return self._current().edition
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
         version = self._current()
         if not version.number:
             raise FileNotFoundError(f"Table {self.name} has not been written in {self._warehouse.location}")
-        if version.partition_by:
-            # Spark reads the partition column last, wherever it was written.
-            return self._scan_all(version).selectExpr(*(f"`{column['name']}`" for column in version.schema["fields"]))
-        return self._scan_all(version).drop(WRITE_ID)
+        return self._as_written(version, self._scan_all(version))
+
+    def since(self, edition: str) -> Change | None:
+        """What has changed since an edition. None if that is unknown, had other columns, or has been cleared away."""
+        if not edition:
+            return None
+        now, then = self._current(), self._numbered(int(edition.partition("-")[0]))
+        gone, new = set(then.folders) - set(now.folders), set(now.folders) - set(then.folders)
+        if then.edition != edition or not all(self._warehouse.glob(f"{self.name}/data/{folder}") for folder in gone):
+            return None
+        if then.partition_by != now.partition_by or column_changes(*map(StructType.fromJson, (then.schema, now.schema))):
+            return None
+        frames = (self._as_written(now, self._scan(now.schema, folders)) for folders in (then.folders, gone, new))
+        return Change(*frames, is_append=not gone)
 
     def replace(self, rows: DataFrame, **notes: str) -> None:
         """Make ``rows`` the whole table."""
@@ -141,6 +192,7 @@ class StoredTable:
         among: str = "true",
         replacing: DataFrame | None = None,
         repeated_keys: bool = False,
+        retire: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
         **notes: str,
     ) -> None:
         """Replace the stored rows that share a key with the batch, null matching null, and add the batch.
@@ -155,21 +207,25 @@ class StoredTable:
                 ``replacing`` is given, the batch row of a match must meet it too.
             replacing: The keys to remove, where they are not just those of the batch.
             repeated_keys: Whether many rows may share a key, so that keys are worth deduplicating before the search.
+            retire: Takes the replaced rows and the batch, and gives rows to keep in place of the former.
             notes: Notes to store with the new version.
         """
         stored = self._current()
         added = self._write(batch)
         touched = set(stored.folders)
         if touched:
+            written = self._scan(batch.schema.jsonValue(), added)
             if replacing is None:
-                replacing = self._scan(batch.schema.jsonValue(), added).where(among)
+                replacing = written.where(among)
             keys = replacing.selectExpr(*key).distinct() if repeated_keys else replacing.selectExpr(*key)
             affected = self._scan_all(stored)
             if self.has_form_of(batch):
                 touched = self._folders_of(matching(affected.where(among), keys, key))
                 affected = affected.where(one_of(self._folder_of_row, sorted(touched)))
             if touched:
-                added += self._write(sync_columns(not_matching(affected, keys, key), batch.schema))
+                affected = sync_columns(affected, batch.schema)
+                kept = not_matching(affected, keys, key)
+                added += self._write(kept.unionByName(retire(matching(affected, keys, key), written)) if retire else kept)
         self._commit(stored, batch, [folder for folder in stored.folders if folder not in touched] + added, notes)
 
     def compact(self) -> None:
@@ -192,21 +248,37 @@ class StoredTable:
         newest = self._warehouse.last(f"{self.name}/versions/*.json")
         if newest is None:
             return _Version()
-        if self._version.number != int(newest.removesuffix(".json")):
-            self._version = _Version(**json.loads(self._warehouse.read_text(f"{self.name}/versions/{newest}")))
+        if self._version.number != (number := int(newest.removesuffix(".json"))):
+            self._version = self._numbered(number)
         return self._version
 
+    def _numbered(self, number: int) -> _Version:
+        record = self._record(number)
+        return _Version(**json.loads(self._warehouse.read_text(record))) if self._warehouse.last(record) else _Version()
+
+    def _record(self, number: int) -> str:
+        return f"{self.name}/versions/{number:010d}.json"
+
     def _commit(self, base: _Version, rows: DataFrame, folders: list[str], notes: dict[str, str]) -> None:
-        schema = rows.schema.jsonValue()
-        version = _Version(base.number + 1, schema, self.layout.partition_by, folders, base.notes | notes)
-        self._warehouse.create_text(f"{self.name}/versions/{version.number:010d}.json", json.dumps(asdict(version)))
+        number, schema = base.number + 1, rows.schema.jsonValue()
+        edition = base.edition if base.edition and folders == base.folders else f"{number}-{uuid.uuid4().hex[:12]}"
+        version = _Version(number, schema, self.layout.partition_by, folders, base.notes | notes, edition)
+        self._warehouse.create_text(self._record(number), json.dumps(asdict(version)))
         self._version = version
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"{WRITE_ID}={uuid.uuid4().hex}"
-        self.layout.arrange(rows).write.parquet(self._data_path(write), partitionBy=self.layout.partition_by)
+        writer = self.layout.arrange(rows).write.options(**self.layout.parquet_options)
+        writer.parquet(self._data_path(write), partitionBy=self.layout.partition_by)
         return self._partitions_in(write) if self.layout.partition_by else [write]
 
+    @staticmethod
+    def _as_written(version: _Version, scanned: DataFrame) -> DataFrame:
+        if version.partition_by:
+            # Spark reads the partition column last, wherever it was written.
+            return scanned.selectExpr(*(f"`{column['name']}`" for column in version.schema["fields"]))
+        return scanned.drop(WRITE_ID)
+
     def _scan(self, schema: dict, folders: Iterable[str]) -> DataFrame:
         reader = self._warehouse.spark.read.schema(StructType.fromJson(schema).add(WRITE_ID, "string"))
         return reader.option("basePath", self._data_path("")).parquet(*map(self._data_path, sorted(folders)))

@@ -49,14 +49,14 @@ def either_join(request, spark):
 
 @pytest.fixture
 def stopping(monkeypatch):
-    """A context in which the run is stopped just before a write to the named table would take effect."""
+    """A context in which the run is stopped just before a write to the named table, or its n-th, takes effect."""
 
     @contextmanager
-    def before(table: str):
+    def before(table: str, write: int | None = None):
         create_text = Folder.create_text
 
         def create_or_stop(folder, name, text):
-            if name.startswith(f"{table}/"):
+            if name.startswith(f"{table}/") and write in (None, int(Path(name).stem)):
                 raise RuntimeError("stopped for the test")
             create_text(folder, name, text)
 

@@ -49,6 +49,10 @@ class Landing:
             rows = [row | {feed.name: row, "record_no": next(self._numbers)} for row in rows]
         self.add_file(feed.table, pa.Table.from_pylist(rows, schema=table_schema(feed.table)))
 
+    def files(self, *names: str) -> set[str]:
+        """The data files that make up the named tables now."""
+        return {file for name in names for file in self.warehouse().table(name).read().inputFiles()}
+
     def add_empty_tables(self) -> None:
         for table in RAW_TABLES:
             self.add_file(table, table_schema(table).empty_table())
@@ -68,13 +72,17 @@ def table_schema(table: str) -> pa.Schema:
 
 
 @contextmanager
-def without_broadcasts(spark: SparkSession):
-    """Make Spark treat all data as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def setting(spark: SparkSession, name: str, value: str):
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset(name)
+
+
+def without_broadcasts(spark: SparkSession):
+    """Make Spark treat all data as too large to broadcast."""
+    return setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 def at(text: str) -> datetime:
@@ -94,6 +102,13 @@ def rows(frame: DataFrame, columns: str = "*") -> list[tuple]:
     return ordered(frame.selectExpr(*columns.split()).collect())
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a query without shuffles, and tell how many rows its Parquet scans did not skip."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(index).metrics().apply("numOutputRows").value() for index in range(leaves.size()))
+
+
 def run_sql(statement: str, raw_dir: str | Path) -> pa.Table:
     """Run a statement in an in-memory DuckDB over the tables of a folder."""
     with duckdb.connect() as database:

@@ -1,5 +1,6 @@
 """Stored tables: all-or-nothing writes, merges that rewrite little, and layouts."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -7,9 +8,10 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from careops.operators.merging import key_filter
 from careops.sources.files import Folder
 from careops.sources.tables import FLAT, Layout, StoredTable
-from tests.support import rows
+from tests.support import rows, rows_scanned
 
 BY_DAY = Layout(partition_by="day", gather=True)
 MONDAY, TUESDAY, FRIDAY = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 5)
@@ -132,3 +134,45 @@ def test_clustered_files_hold_sorted_ranges_that_do_not_overlap(spark, open_tabl
     keys = [key for content in contents for key in content]
     assert len(contents) > 1
     assert keys == sorted(keys)
+
+
+def test_changes_since_an_edition_are_those_of_the_rewritten_folders(open_table, events):
+    table = open_table(BY_DAY)
+    table.replace(events(("a", MONDAY, 1), ("b", TUESDAY, 1)))
+    first = table.edition
+    table.annotate(seen="yes")
+    assert table.edition == first
+
+    table.append(events(("c", TUESDAY, 1)))
+    assert table.since(first).is_append
+    table.merge(events(("b", FRIDAY, 2)), ["id"])
+    change = table.since(first)
+    found = [rows(frame, "id n") for frame in (change.before, change.removed, change.added)]
+    assert found == [[("a", 1), ("b", 1)], [("b", 1)], [("b", 2), ("c", 1)]] and not change.is_append
+
+    assert table.since("") is None and table.since("1-of another table") is None and table.since("99-x") is None
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    assert table.since(first) is None
+
+
+@pytest.mark.parametrize("most_keys", [2, 100])
+def test_a_key_filter_passes_every_key_of_its_batch(events, most_keys):
+    wanted = [None, "", "it's", "${env:HOME}", "back\\slash", "é😀"]
+    stored = events(*((key, None, 0) for key in [*wanted, "😀 outside"]))
+    condition = key_filter(events(*((key, None, 0) for key in wanted)), "id", most_keys)
+    assert {row.id for row in stored.where(condition).collect()} == set(wanted)
+    assert stored.where(key_filter(events(), "id")).isEmpty()
+
+
+def test_rows_read_for_a_small_batch_stay_level_as_the_table_grows_tenfold(spark, open_table, events):
+    table, read = open_table(Layout(partition_by="day", lookup_by="id")), []
+    batch = events(*((f"T-{number * 37}", None, 0) for number in range(3)), ("T-new", None, 0))
+    for size in (60_000, 600_000):
+        numbers = spark.range(0, size, numPartitions=4)
+        table.replace(numbers.selectExpr("'T-' || id AS id", "date_add(DATE '2024-01-01', int(id % 3)) AS day"))
+        found = table.read().where(key_filter(batch, "id"))
+        read.append(rows_scanned(found))
+        assert found.count() == 3
+    # At most a page per key in each of the three files that hold one.
+    assert max(read) <= 4 * 3 * 2000
