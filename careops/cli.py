@@ -5,7 +5,7 @@ import inspect
 import logging
 import re
 from collections.abc import Sequence
-from datetime import UTC, datetime, time
+from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +15,7 @@ from careops.operators.quality import ChecksFailed, require_passed
 from careops.plans.build import BuildFailed, build
 from careops.plans.catalog import BASIC, DATASETS, MAIN, with_inputs
 from careops.plans.checks import CheckRun, declared_checks
+from careops.plans.clock import advance_clock
 from careops.plans.warehouse import Warehouse
 from careops.session import create_session
 from careops.settings import Settings
@@ -47,6 +48,10 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     build(_warehouse(spark, args), names, incremental=args.command == "refresh", resume=not args.start_over)
 
 
+def _advance(spark: SparkSession, args: argparse.Namespace) -> None:
+    advance_clock(_warehouse(spark, args), args.since or args.as_of - timedelta(days=1))
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     checks = [check for check in declared_checks() if not args.datasets or check.dataset in args.datasets]
     if checks:
@@ -130,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
         builder.add_argument("--basic", action="store_true", help="the first-generation tables, not the main ones")
         builder.add_argument("--start-over", action="store_true", help="do not resume an unfinished run")
 
+    advancer = command("advance", _advance, "bring the day-dependent tables to --as-of and log what changed state")
+    advancer.add_argument("--since", type=datetime.fromisoformat, help="log changes since then (default: a day before)")
+
     checker = command("check", _check, "run the declared checks; exit status 1 if any fails")
     checker.add_argument("datasets", nargs="*", choices=DATASETS, metavar="DATASET", help="only these datasets")
 

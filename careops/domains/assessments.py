@@ -1,13 +1,19 @@
-"""Cognitive and functional assessments, and how soon a visit follows them."""
+"""Cognitive and functional assessments, their course over time, and how soon a visit follows them."""
 
 from pyspark.sql import DataFrame
 
 from careops.domains.cleansing import newest_versions
-from careops.functions import days_between, first_match, holds
+from careops.functions import days_between, first_match, holds, rank_of
 from careops.operators.latest import latest_per_key
-from careops.operators.shaping import derive, project, tidy_rules
+from careops.operators.running import totals_before
+from careops.operators.shaping import derive, project, summarize, tidy_rules
 from careops.operators.timeline import asof_join
 
+BANDS_FROM_LOWEST = ("LOW", "MODERATE", "HIGH")
+
+# A yearly change in score below this is rounding noise.
+FLAT_SLOPE = 1e-6
+
 
 def latest_assessments(staged: DataFrame) -> DataFrame:
     """Each participant's latest assessment. An undated one counts as the latest."""
@@ -57,3 +63,39 @@ def visit_latency(assessments: DataFrame, visits: DataFrame) -> DataFrame:
         no_follow_up_visit_flag="first_visit_date IS NULL",
         delayed_visit_flag=holds(f"{wait} > 7"),
     )
+
+
+def score_trends(assessments: DataFrame) -> DataFrame:
+    """The course of each participant's cognitive and functional score: its ends, worst fall, slope and change of band.
+
+    The worst fall is from any reading to any later one, and comes from a running maximum rather than from pairs.
+    """
+    scores = assessments.selectExpr(
+        "participant_id",
+        "assessment_date",
+        "raw_id",
+        "stack(2, 'cognitive', cognitive_score, 'functional', functional_score) AS (score_type, score)",
+    )
+    readings = totals_before(
+        scores.where("assessment_date IS NOT NULL AND abs(score) < double('Infinity')"),
+        "participant_id score_type",
+        "assessment_date raw_id",
+        best_before=("max", "score"),
+        began=("min", "assessment_date"),
+    )
+    reading = "struct(assessment_date, raw_id, score)"
+    courses = summarize(
+        readings,
+        "participant_id score_type",
+        readings="count(*)",
+        first_score=f"min({reading}).score",
+        latest_score=f"max({reading}).score",
+        largest_drop="greatest(max(best_before - score), 0)",
+        slope_per_year="365 * regr_slope(score, datediff(assessment_date, coalesce(began, assessment_date)))",
+    )
+    first, latest = (rank_of(_score_band(score), BANDS_FROM_LOWEST) for score in ("first_score", "latest_score"))
+    return derive(
+        courses,
+        slope_per_year=f"if(abs(slope_per_year) < {FLAT_SLOPE}, 0, slope_per_year)",
+        band_trend=first_match({"DECLINED": f"{latest} < {first}", "IMPROVED": f"{latest} > {first}"}, "STABLE"),
+    )

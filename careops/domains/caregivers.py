@@ -40,11 +40,8 @@ TRACKED = (
 )
 
 
-def cleanse_caregivers(staged: DataFrame, as_of: datetime) -> DataFrame:
-    """The roster with licence standing and tenure.
-
-    On the first day of the notice period the expiring flag is already set while the status is still VALID.
-    """
+def cleanse_caregivers(staged: DataFrame) -> DataFrame:
+    """The roster, with controlled types and employment statuses."""
     staff = current_records(
         staged,
         ["caregiver_id"],
@@ -52,6 +49,21 @@ def cleanse_caregivers(staged: DataFrame, as_of: datetime) -> DataFrame:
         codes="center_id supervisor_id caregiver_type license_number license_state employment_status",
         names="first_name last_name specialty",
     )
+    return derive(
+        staff,
+        full_name="concat(first_name, ' ', last_name)",
+        caregiver_type=vocabulary("caregiver_type", CAREGIVER_TYPES),
+        employment_status=vocabulary("employment_status", EMPLOYMENT_STATUSES),
+        **value_flags("employment_status", EMPLOYMENT_STATUSES),
+        is_capacity_undefined_flag="coalesce(max_participant_load, 0) = 0",
+    )
+
+
+def age_caregivers(staff: DataFrame, as_of: datetime) -> DataFrame:
+    """Licence standing and tenure.
+
+    On the first day of the notice period the expiring flag is already set while the status is still VALID.
+    """
     days_left = days_between(today(as_of), "license_expiry_date")
     standings = {
         "NO_LICENSE": "license_expiry_date IS NULL",
@@ -60,29 +72,31 @@ def cleanse_caregivers(staged: DataFrame, as_of: datetime) -> DataFrame:
     }
     return derive(
         staff,
-        full_name="concat(first_name, ' ', last_name)",
-        caregiver_type=vocabulary("caregiver_type", CAREGIVER_TYPES),
-        employment_status=vocabulary("employment_status", EMPLOYMENT_STATUSES),
-        **value_flags("employment_status", EMPLOYMENT_STATUSES),
         license_status=first_match(standings, "VALID"),
         is_license_expired_flag=holds(standings["EXPIRED"]),
         is_license_expiring_soon_flag=falls_within("license_expiry_date", today(as_of), LICENSE_NOTICE_DAYS),
         tenure_days=days_between("hire_date", f"coalesce(termination_date, {today(as_of)})"),
-        is_capacity_undefined_flag="coalesce(max_participant_load, 0) = 0",
     )
 
 
-def cleanse_assignments(staged: DataFrame, as_of: datetime) -> DataFrame:
-    """Current assignments. One is active only if it is marked so and has not ended."""
+def cleanse_assignments(staged: DataFrame) -> DataFrame:
+    """Current assignments of caregivers to participants."""
     assignments = current_records(
         staged, ["assignment_id"], "assignment_sk", codes="caregiver_id participant_id assignment_type"
     )
-    ended = holds(f"end_date < {today(as_of)}")
-    duration = days_between("effective_date", f"coalesce(end_date, {today(as_of)})")
     return derive(
         assignments,
         assignment_type=vocabulary("assignment_type", ASSIGNMENT_TYPES),
         is_primary_flag="assignment_type = 'PRIMARY'",
+    )
+
+
+def age_assignments(assignments: DataFrame, as_of: datetime) -> DataFrame:
+    """How long each assignment has run. One is active only if it is marked so and has not ended."""
+    ended = holds(f"end_date < {today(as_of)}")
+    duration = days_between("effective_date", f"coalesce(end_date, {today(as_of)})")
+    return derive(
+        assignments,
         is_active_flag=f"{holds('is_active')} AND NOT {ended}",
         is_expired_flag=ended,
         assignment_duration_days=duration,
@@ -92,8 +106,8 @@ def cleanse_assignments(staged: DataFrame, as_of: datetime) -> DataFrame:
 
 def caregiver_snapshot(staged: DataFrame, as_of: datetime) -> DataFrame:
     """One row per cleaned caregiver id, as it was known and judged just before ``as_of``."""
-    known = staged.where(f"_loaded_at < {literal(as_of)}")
-    return cleanse_caregivers(derive(known, caregiver_id=clean("caregiver_id")), as_of).drop("raw_id", "caregiver_sk")
+    known = derive(staged.where(f"_loaded_at < {literal(as_of)}"), caregiver_id=clean("caregiver_id"))
+    return age_caregivers(cleanse_caregivers(known), as_of).drop("raw_id", "caregiver_sk")
 
 
 def caregiver_dimension(history: DataFrame) -> DataFrame:

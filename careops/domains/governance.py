@@ -89,8 +89,8 @@ def rule_dimension(rules: DataFrame) -> DataFrame:
     )
 
 
-def cleanse_violations(staged: DataFrame, as_of: datetime) -> DataFrame:
-    """Current violations with resolution times. One without a status can breach its deadline like an open one."""
+def cleanse_violations(staged: DataFrame) -> DataFrame:
+    """Current violations with their severity and resolution times."""
     violations = current_records(
         staged,
         ["violation_id"],
@@ -98,7 +98,6 @@ def cleanse_violations(staged: DataFrame, as_of: datetime) -> DataFrame:
         codes="rule_id entity_id center_id entity_type severity status",
         text="violation_description resolved_by",
     )
-    age = days_between("violation_date", today(as_of))
     return derive(
         violations,
         entity_type=vocabulary("entity_type", ENTITY_TYPES),
@@ -111,10 +110,17 @@ def cleanse_violations(staged: DataFrame, as_of: datetime) -> DataFrame:
         is_open_critical_flag=f"status = 'OPEN' AND {one_of('severity', ('CRITICAL', 'HIGH'))}",
         resolution_hours=hours_between("violation_date", "resolved_at"),
         resolution_days=days_between("violation_date", "resolved_at"),
-        open_age_days=f"if(status = 'OPEN', {age}, NULL)",
-        is_sla_breached_flag=holds(
-            f"coalesce(status, 'OPEN') = 'OPEN' AND {age} > {lookup('severity', DAYS_TO_RESOLVE, None)}"
-        ),
+    )
+
+
+def age_violations(violations: DataFrame, as_of: datetime) -> DataFrame:
+    """How long each violation has been open. One without a status can breach its deadline like an open one."""
+    age = days_between("violation_date", today(as_of))
+    deadline = lookup("severity", DAYS_TO_RESOLVE, None)
+    return derive(
+        violations,
+        open_age_days=f"if(is_open_flag, {age}, NULL)",
+        is_sla_breached_flag=holds(f"is_open_flag IS NOT FALSE AND {age} > {deadline}"),
     )
 
 

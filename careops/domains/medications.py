@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from careops.domains.cleansing import current_records, newest_versions
 from careops.functions import days_between, first_match, has_text, holds, one_of, ratio, today, value_flags, vocabulary
+from careops.operators.latest import latest_per_key
 from careops.operators.periods import by_day, period_steps
 from careops.operators.shaping import derive, project, summarize, tidy_rules
 
@@ -29,8 +30,8 @@ DISPENSER_SLOTS = 5
 MEAN_COST = ratio("sum(total_cost)", "count(total_cost)")
 
 
-def cleanse_medications(staged: DataFrame, as_of: datetime) -> DataFrame:
-    """Current prescriptions with their lifecycle, authorisation, safety, formulary and cost attributes."""
+def cleanse_medications(staged: DataFrame) -> DataFrame:
+    """Current prescriptions with their status, authorisation, safety, formulary and cost attributes."""
     prescriptions = current_records(
         staged,
         ["medication_id"],
@@ -48,7 +49,9 @@ def cleanse_medications(staged: DataFrame, as_of: datetime) -> DataFrame:
     )
     return derive(
         prescriptions,
-        **_lifecycle_rules(as_of),
+        medication_status=vocabulary("medication_status", STATUSES),
+        **value_flags("medication_status", ("ACTIVE", "DISCONTINUED", "ON_HOLD")),
+        is_refills_exhausted_flag="refills_remaining = 0",
         is_controlled_substance_flag=holds("is_controlled_substance"),
         is_high_risk_controlled_flag="is_controlled_substance AND dea_schedule = 'II'",
         is_prior_auth_required_flag=holds("prior_authorization_required"),
@@ -66,19 +69,17 @@ def cleanse_medications(staged: DataFrame, as_of: datetime) -> DataFrame:
     ).drop("is_controlled_substance", "prior_authorization_required", "is_formulary")
 
 
-def _lifecycle_rules(as_of: datetime) -> dict[str, str]:
-    """A prescription is stale when it is still marked active after its end date."""
+def age_medications(medications: DataFrame, as_of: datetime) -> DataFrame:
+    """Whether each prescription is running or due for a refill. It is stale if still marked active after its end."""
     ended = holds(f"end_date < {today(as_of)}")
     since_refill = days_between("last_refill_date", today(as_of))
-    return {
-        "medication_status": vocabulary("medication_status", STATUSES),
-        **value_flags("medication_status", ("ACTIVE", "DISCONTINUED", "ON_HOLD")),
-        "is_currently_active_flag": f"medication_status <=> 'ACTIVE' AND start_date IS NOT NULL AND NOT {ended}",
-        "is_stale_active_flag": f"medication_status <=> 'ACTIVE' AND {ended}",
-        "days_until_expiry": f"if({ended}, NULL, {days_between(today(as_of), 'end_date')})",
-        "is_refills_exhausted_flag": "refills_remaining = 0",
-        "is_refill_due_soon_flag": holds(f"{since_refill} + {REFILL_NOTICE_DAYS} >= days_supply"),
-    }
+    return derive(
+        medications,
+        is_currently_active_flag=f"medication_status = 'ACTIVE' AND start_date IS NOT NULL AND NOT {ended}",
+        is_stale_active_flag=f"medication_status = 'ACTIVE' AND {ended}",
+        days_until_expiry=f"if({ended}, NULL, {days_between(today(as_of), 'end_date')})",
+        is_refill_due_soon_flag=holds(f"{since_refill} + {REFILL_NOTICE_DAYS} >= days_supply"),
+    )
 
 
 def medication_fact(staged: DataFrame) -> DataFrame:
@@ -233,3 +234,47 @@ def overlap(staged: DataFrame, as_of: datetime) -> DataFrame:
         days_above_five=f"sum(if(running > {DISPENSER_SLOTS}, days, 0))",
         duplicate_class_days="sum(if(doubled_classes > 0, days, 0))",
     )
+
+
+def fills(staged: DataFrame, as_of: datetime) -> DataFrame:
+    """Each past ``day`` on which a prescription was filled, as the newest version that shows this refill describes it.
+
+    A row holds only its prescription's last refill, so the history of refills is read from all versions.
+    """
+    shown = project(
+        staged.where(f"to_date(last_refill_date) < {today(as_of)}"),
+        "days_supply _loaded_at _source_file",
+        raw_id="medication_id",
+        **tidy_rules(codes="medication_id participant_id drug_class"),
+        day="to_date(last_refill_date)",
+    )
+    newest = latest_per_key(shown, ["medication_id", "day"], ["_loaded_at", "_source_file", "raw_id"])
+    usable = newest.where("drug_class != '' AND days_supply > 0")
+    return project(usable, "medication_id participant_id drug_class day days_supply")
+
+
+def supply_gaps(filled: DataFrame, as_of: datetime) -> DataFrame:
+    """On how many days since their first fill each participant had each drug class in hand, and their longest gap.
+
+    Unused supply carries forward. The stock after a fill thus lasts until the latest day that any earlier fill reaches
+    with all the supply received since, which is a running maximum and needs no walk through the calendar.
+    """
+    pair = "participant_id drug_class"
+    so_far, now = by_day(pair), f"unix_date({today(as_of)})"
+    days = summarize(filled, f"{pair} day", fills="count(*)", supply="sum(days_supply)")
+    stocked = derive(
+        derive(days, received=f"sum(supply) {so_far}"),
+        runs_out=f"received + max(unix_date(day) - received + supply) {so_far}",
+        next_fill=f"lead(unix_date(day), 1, {now}) {so_far}",
+    )
+    observed = days_between("min(day)", today(as_of))
+    return summarize(
+        derive(stocked, gap="greatest(next_fill - runs_out, 0)"),
+        pair,
+        fills="sum(fills)",
+        first_fill_date="min(day)",
+        covered_days=f"{observed} - sum(gap)",
+        coverage_rate=f"({observed} - sum(gap)) / {observed}",
+        longest_gap_days="max(gap)",
+        supply_left_days=f"greatest(max(runs_out) - {now}, 0)",
+    )

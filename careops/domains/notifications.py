@@ -72,7 +72,7 @@ DAILY_MEASURES = """total_notifications delivered_count failed_count read_count
     avg_hours_to_read delivery_rate failure_rate read_rate"""
 
 
-def cleanse_notifications(staged: DataFrame, as_of: datetime) -> DataFrame:
+def cleanse_notifications(staged: DataFrame) -> DataFrame:
     """Current notifications. The recipient's phone number and email address are kept only in masked form."""
     notifications = current_records(
         staged,
@@ -97,7 +97,6 @@ def cleanse_notifications(staged: DataFrame, as_of: datetime) -> DataFrame:
         **value_flags("delivery_status", ("DELIVERED", "READ")),
         is_failed_flag=one_of("delivery_status", ("FAILED", "BOUNCED")),
         is_unread_flag=holds("delivery_status = 'DELIVERED' AND read_at IS NULL"),
-        is_stuck_flag=holds(f"sent_at IS NULL AND scheduled_send_at < {literal(as_of)}"),
         send_delay_minutes=delay,
         is_late_send_flag=holds(f"{delay} > 15"),
         hours_to_read=hours_between("sent_at", "read_at"),
@@ -106,6 +105,11 @@ def cleanse_notifications(staged: DataFrame, as_of: datetime) -> DataFrame:
     ).drop("recipient_phone", "recipient_email")
 
 
+def age_notifications(notifications: DataFrame, as_of: datetime) -> DataFrame:
+    """A notification is stuck while it is unsent after its scheduled time."""
+    return derive(notifications, is_stuck_flag=holds(f"sent_at IS NULL AND scheduled_send_at < {literal(as_of)}"))
+
+
 def _measure(notifications: DataFrame, by: str, measures: str) -> DataFrame:
     return summarize(notifications, by, **{name: MEASURES[name] for name in measures.split()})
 
@@ -117,8 +121,9 @@ def daily_by_center(notifications: DataFrame) -> DataFrame:
 
 
 def daily_by_channel(notifications: DataFrame) -> DataFrame:
-    """Outcomes of sent notifications per day, center and channel."""
-    sent = derive(notifications.where("sent_at IS NOT NULL"), notification_date="to_date(sent_at)")
+    """Outcomes of sent notifications per day, center and channel. None of them is stuck, on whatever day."""
+    sent = notifications.where("sent_at IS NOT NULL")
+    sent = derive(sent, notification_date="to_date(sent_at)", is_stuck_flag="false")
     return _measure(sent, "notification_date center_id channel", f"{DAILY_MEASURES} high_retry_count stuck_count")
 
 

@@ -44,7 +44,7 @@ QUALITY_TIERS = {
 EXPIRY_NOTICE_DAYS = 90
 
 
-def cleanse_service_areas(staged: DataFrame, as_of: datetime) -> DataFrame:
+def cleanse_service_areas(staged: DataFrame) -> DataFrame:
     """The current record of each organisation, center and service area."""
     areas = current_records(
         staged,
@@ -78,27 +78,27 @@ def cleanse_service_areas(staged: DataFrame, as_of: datetime) -> DataFrame:
         **{f"is_{service}_flag": holds(service) for service in CORE_SERVICES},
         core_service_count=" + ".join(f"if({service}, 1, 0)" for service in CORE_SERVICES),
         quality_rating_tier=first_match(QUALITY_TIERS, "BELOW_AVERAGE"),
-        **_standing_rules(today(as_of)),
+        accreditation_status=vocabulary("accreditation_status", ACCREDITATION_STATUSES),
+        is_accredited_flag="accreditation_status = 'ACCREDITED'",
+        contract_status=vocabulary("contract_status", CONTRACT_STATUSES),
+        is_contract_active_flag="contract_status = 'ACTIVE'",
+        contract_duration_days=days_between("contract_start_date", "contract_end_date"),
     ).drop(*CORE_SERVICES)
 
 
-def _standing_rules(day: str) -> dict[str, str]:
-    """Accreditation, contract and audits. An audit is overdue when there was none in the past year."""
+def age_service_areas(areas: DataFrame, as_of: datetime) -> DataFrame:
+    """Expiries of accreditation and contract, and audits. An audit is overdue when there was none in the past year."""
+    day = today(as_of)
     rules = {
-        "accreditation_status": vocabulary("accreditation_status", ACCREDITATION_STATUSES),
-        "is_accredited_flag": "accreditation_status = 'ACCREDITED'",
         "is_accreditation_expired_flag": holds(f"accreditation_expiry_date < {day}"),
         "is_accreditation_expiring_soon_flag": falls_within("accreditation_expiry_date", day, EXPIRY_NOTICE_DAYS),
-        "contract_status": vocabulary("contract_status", CONTRACT_STATUSES),
-        "is_contract_active_flag": "contract_status = 'ACTIVE'",
         "is_contract_expiring_soon_flag": falls_within("contract_end_date", day, EXPIRY_NOTICE_DAYS),
-        "contract_duration_days": days_between("contract_start_date", "contract_end_date"),
     }
     for auditor in ("cms", "state"):
         last_audit = f"last_{auditor}_audit_date"
         rules[f"is_{auditor}_audit_overdue_flag"] = f"coalesce({last_audit} < add_months({day}, -12), true)"
         rules[f"days_since_{auditor}_audit"] = days_between(last_audit, day)
-    return rules
+    return derive(areas, **rules)
 
 
 def center_master(centers: DataFrame, areas: DataFrame) -> DataFrame:
@@ -139,17 +139,24 @@ def _maxima(columns: str) -> dict[str, str]:
     return {column: f"max({column})" for column in columns.split()}
 
 
+def _capacity_measures() -> dict[str, str]:
+    return {
+        **_maxima(
+            """enrollment_capacity enrolled_count population_served eligible_population eligible_not_enrolled_count
+            is_at_capacity_flag"""
+        ),
+        "utilization_rate": "max(enrollment_utilisation_rate)",
+        "capacity_status": "max(enrollment_capacity_status)",
+    }
+
+
 def center_scorecard(areas: DataFrame) -> DataFrame:
     """Capacity, quality and audit standing per center. Each maximum is taken on its own."""
     return summarize(
         areas,
         "center_id",
-        **_maxima(
-            """enrollment_capacity enrolled_count population_served eligible_population eligible_not_enrolled_count
-            is_at_capacity_flag quality_rating_tier is_cms_audit_overdue_flag is_state_audit_overdue_flag"""
-        ),
-        utilization_rate="max(enrollment_utilisation_rate)",
-        capacity_status="max(enrollment_capacity_status)",
+        **_capacity_measures(),
+        **_maxima("quality_rating_tier is_cms_audit_overdue_flag is_state_audit_overdue_flag"),
         avg_quality_rating="avg(quality_rating)",
         avg_days_since_cms_audit="avg(days_since_cms_audit)",
         avg_days_since_state_audit="avg(days_since_state_audit)",
@@ -165,13 +172,9 @@ def center_quality(scorecard: DataFrame) -> DataFrame:
     )
 
 
-def center_utilization(scorecard: DataFrame) -> DataFrame:
-    """The capacity half of the center scorecard."""
-    return project(
-        scorecard,
-        """center_id enrollment_capacity enrolled_count population_served eligible_population
-        eligible_not_enrolled_count is_at_capacity_flag utilization_rate capacity_status""",
-    )
+def center_utilization(areas: DataFrame) -> DataFrame:
+    """The capacity half of the center scorecard, which does not depend on the day."""
+    return summarize(areas, "center_id", **_capacity_measures())
 
 
 def organization_scorecard(areas: DataFrame) -> DataFrame:

@@ -50,8 +50,8 @@ TRACKED = (
 )
 
 
-def cleanse_participants(staged: DataFrame, as_of: datetime) -> DataFrame:
-    """The participant master. Implausible birth dates and ZIP codes become null; the row stays."""
+def cleanse_participants(staged: DataFrame) -> DataFrame:
+    """The participant master. A malformed ZIP code becomes null; the row stays."""
     people = current_records(
         staged,
         ["participant_id"],
@@ -61,12 +61,12 @@ def cleanse_participants(staged: DataFrame, as_of: datetime) -> DataFrame:
             emergency_contact_phone emergency_contact_relation""",
         names="city",
     )
+    diagnoses = part_count("nullif(secondary_diagnoses, 'NA')")
     return derive(
-        people,
+        people.withColumnRenamed("date_of_birth", "date_of_birth_raw"),
         first_name=title("first_name"),
         last_name=title("last_name"),
         full_name=title("concat(first_name, ' ', last_name)"),
-        date_of_birth=f"if(date_of_birth > DATE '1900-01-01' AND date_of_birth <= {today(as_of)}, date_of_birth, NULL)",
         gender=vocabulary("gender", GENDERS),
         program_status=vocabulary("program_status", PROGRAM_STATUSES),
         **value_flags("program_status", PROGRAM_STATUSES),
@@ -81,28 +81,29 @@ def cleanse_participants(staged: DataFrame, as_of: datetime) -> DataFrame:
         is_valid_state_flag=one_of("state", STATES),
         phone_number=digits("phone_number"),
         phone_number_raw="phone_number",
-        **_segment_rules(as_of),
+        complexity_tier=first_match({"LOW": f"{diagnoses} <= 1", "MEDIUM": f"{diagnoses} <= 4"}, "HIGH"),
     )
 
 
-def _segment_rules(as_of: datetime) -> dict[str, str]:
-    """Age goes by calendar year and the birth date as received. An unknown value falls into the last band."""
-    age = f"({as_of.year} - year(date_of_birth))"
+def age_participants(people: DataFrame, as_of: datetime) -> DataFrame:
+    """Age, tenure and overdue care reviews, and the birth date unless it is implausible.
+
+    Age goes by calendar year and the birth date as received. An unknown value falls into the last band.
+    """
+    age = f"({as_of.year} - year(date_of_birth_raw))"
     tenure = days_between("enrollment_date", today(as_of))
-    diagnoses = part_count("nullif(secondary_diagnoses, 'NA')")
     review_interval = f"CASE WHEN {age} >= 85 THEN 30 WHEN {age} >= 75 THEN 60 ELSE 90 END"
-    return {
-        "age_at_load": age,
-        "age_band": first_match({"55-64": f"{age} < 65", "65-74": f"{age} < 75", "75-84": f"{age} < 85"}, "85+"),
-        "enrollment_age_days": f"if(program_status = 'ACTIVE', {tenure}, NULL)",
-        "enrollment_tenure_band": first_match(
+    return derive(
+        people,
+        date_of_birth=f"if(date_of_birth_raw BETWEEN DATE '1900-01-02' AND {today(as_of)}, date_of_birth_raw, NULL)",
+        age_at_load=age,
+        age_band=first_match({"55-64": f"{age} < 65", "65-74": f"{age} < 75", "75-84": f"{age} < 85"}, "85+"),
+        enrollment_age_days=f"if(is_active_flag, {tenure}, NULL)",
+        enrollment_tenure_band=first_match(
             {"<1Y": f"{tenure} < 365", "1-3Y": f"{tenure} < 1095", "3-5Y": f"{tenure} < 1825"}, "5Y+"
         ),
-        "complexity_tier": first_match({"LOW": f"{diagnoses} <= 1", "MEDIUM": f"{diagnoses} <= 4"}, "HIGH"),
-        "is_care_review_overdue_flag": holds(
-            f"coalesce(program_status, 'ACTIVE') = 'ACTIVE' AND {tenure} > {review_interval}"
-        ),
-    }
+        is_care_review_overdue_flag=holds(f"is_active_flag IS NOT FALSE AND {tenure} > {review_interval}"),
+    )
 
 
 def family_support(staged: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ NETWORK_COUNTS = {
 }
 
 
-def cleanse_providers(staged: DataFrame, as_of: datetime) -> DataFrame:
+def cleanse_providers(staged: DataFrame) -> DataFrame:
     """Current providers. A preferred provider is not also flagged as in network."""
     providers = current_records(
         staged,
@@ -42,25 +42,31 @@ def cleanse_providers(staged: DataFrame, as_of: datetime) -> DataFrame:
         codes="npi_number tax_id center_id provider_type provider_subtype network_status state",
         text="provider_name specialty address_line1 city zip_code phone_number fax_number",
     )
-    ended = holds(f"contract_end_date < {today(as_of)}")
-    started = holds(f"contract_start_date <= {today(as_of)}")
-    accepting = holds("accepts_program_patients")
     return derive(
         providers,
         provider_type=vocabulary("provider_type", TYPES),
         provider_subtype=vocabulary("provider_subtype", SUBTYPES),
         network_status=vocabulary("network_status", NETWORK_STATUSES),
         **value_flags("network_status", NETWORK_STATUSES),
-        is_contract_active_flag=f"{started} AND NOT {ended}",
         contract_duration_days=days_between("contract_start_date", "contract_end_date"),
-        days_until_contract_expiry=f"if({ended}, NULL, {days_between(today(as_of), 'contract_end_date')})",
-        is_contract_expiring_soon_flag=falls_within("contract_end_date", today(as_of), CONTRACT_NOTICE_DAYS),
         accepts_telehealth_flag=holds("accepts_telehealth"),
-        accepts_program_patients_flag=accepting,
-        is_preferred_active_flag=f"network_status = 'PREFERRED' AND {accepting} AND NOT {ended}",
+        accepts_program_patients_flag=holds("accepts_program_patients"),
     ).drop("accepts_telehealth", "accepts_program_patients")
 
 
+def age_providers(providers: DataFrame, as_of: datetime) -> DataFrame:
+    """Whether each contract is running, and how soon it ends."""
+    ended = holds(f"contract_end_date < {today(as_of)}")
+    started = holds(f"contract_start_date <= {today(as_of)}")
+    return derive(
+        providers,
+        is_contract_active_flag=f"{started} AND NOT {ended}",
+        days_until_contract_expiry=f"if({ended}, NULL, {days_between(today(as_of), 'contract_end_date')})",
+        is_contract_expiring_soon_flag=falls_within("contract_end_date", today(as_of), CONTRACT_NOTICE_DAYS),
+        is_preferred_active_flag=f"is_preferred_flag AND accepts_program_patients_flag AND NOT {ended}",
+    )
+
+
 def contract_compliance(providers: DataFrame) -> DataFrame:
     """Each provider's compliance risk: high without an active contract, medium when it is about to end."""
     lapsed, ending = "NOT is_contract_active_flag", "is_contract_expiring_soon_flag"

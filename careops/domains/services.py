@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from careops.operators.shaping import project, stack, summarize
+from careops.functions import clean, days_between, literal, parse_timestamp
+from careops.operators.joins import spread_join
+from careops.operators.running import totals_before
+from careops.operators.shaping import derive, project, stack, summarize
 
 # Sketches have 2^14 registers, for a standard error below 1%.
 SKETCH_PRECISION = 14
@@ -74,3 +77,51 @@ def participants_served(visits: DataFrame, meals: DataFrame, trips: DataFrame) -
         services="sum(services)",
         approx_participants="hll_sketch_estimate(hll_union_agg(people))",
     )
+
+
+def _task_events(raw_tasks: DataFrame, activities: DataFrame) -> DataFrame:
+    """Each distinct task and time, once for every participant whom its activity names."""
+    tasks = project(
+        raw_tasks.where("task_instance_id IS NOT NULL"),
+        raw_id="task_instance_id",
+        care_plan_activity_id=clean("care_plan_activity_id"),
+        performed_at=parse_timestamp("performed_at"),
+    )
+    owners = project(activities, "care_plan_activity_id participant_id").dropna().distinct()
+    return spread_join(tasks, owners, "care_plan_activity_id").drop("care_plan_activity_id").distinct()
+
+
+def timeline(
+    visits: DataFrame,
+    appointments: DataFrame,
+    medications: DataFrame,
+    trips: DataFrame,
+    meals: DataFrame,
+    assessments: DataFrame,
+    raw_tasks: DataFrame,
+    activities: DataFrame,
+) -> DataFrame:
+    """Everything done for each participant, numbered in time order, with the days since the event before.
+
+    Events without a time come last. The house account holds a large share of all events, and is numbered in slices.
+    """
+    kinds = {
+        "VISIT": (visits, "visit_date"),
+        "APPOINTMENT": (appointments, "scheduled_date"),
+        "PRESCRIPTION": (medications, "prescribed_date"),
+        "TRIP": (trips, "ride_date"),
+        "MEAL": (meals, "meal_date"),
+        "ASSESSMENT": (assessments, "assessment_date"),
+        "TASK": (_task_events(raw_tasks, activities), "performed_at"),
+    }
+    events = stack(
+        project(records, "participant_id raw_id", event_type=literal(kind), event_time=f"CAST({time} AS TIMESTAMP_NTZ)")
+        for kind, (records, time) in kinds.items()
+    )
+    placed = totals_before(
+        events, "participant_id", "event_time event_type raw_id", earlier=("sum", "1"), previous=("max", "event_time")
+    )
+    numbered = derive(
+        placed, event_no="coalesce(earlier, 0) + 1", days_since_previous=days_between("previous", "event_time")
+    )
+    return project(numbered, "participant_id event_no event_type raw_id event_time days_since_previous")

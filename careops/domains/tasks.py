@@ -18,10 +18,21 @@ PERCENTILES = (50, 90, 99)
 
 
 def parsed_tasks(staged: DataFrame) -> DataFrame:
-    """All tasks with their durations and times read from text, which a build does only once."""
+    """All tasks with their durations and times read from text, which is done once for each file."""
     return project(staged, TASK_COLUMNS)
 
 
+def planned_activities(staged: DataFrame) -> DataFrame:
+    """All care-plan activities, each of which links its tasks to a participant."""
+    columns = "care_plan_activity_id participant_id program_year activity_type source_system loaded_at source_file"
+    return project(staged, columns)
+
+
+def task_templates(staged: DataFrame) -> DataFrame:
+    """The name and category of each kind of task."""
+    return project(staged, "task_template_id task_name task_category")
+
+
 def valid_tasks(staged: DataFrame) -> DataFrame:
     """The tasks that have a usable duration."""
     return project(staged.where("actual_duration_minutes >= 0"), TASK_COLUMNS)
@@ -29,7 +40,7 @@ def valid_tasks(staged: DataFrame) -> DataFrame:
 
 def with_template(rows: DataFrame, templates: DataFrame) -> DataFrame:
     """Add the task's name and category. Template ids are matched as received, so an untidy one matches nothing."""
-    return spread_join(rows, project(templates, "task_template_id task_name task_category"), "task_template_id", "left")
+    return spread_join(rows, task_templates(templates), "task_template_id", "left")
 
 
 def described_tasks(staged: DataFrame, templates: DataFrame) -> DataFrame:
@@ -53,7 +64,8 @@ def activity_centers(activities: DataFrame, participants: DataFrame) -> DataFram
 def tasks_with_center(tasks: DataFrame, centers: DataFrame) -> DataFrame:
     """Described tasks with the center of their activity."""
     placed = spread_join(tasks, centers, "care_plan_activity_id", "left", measure=True)
-    return placed.withColumnRenamed("actual_duration_minutes", "duration_minutes")
+    dated = derive(placed, task_month="trunc(performed_at, 'month')")
+    return dated.withColumnRenamed("actual_duration_minutes", "duration_minutes")
 
 
 def task_fact(tasks: DataFrame) -> DataFrame:

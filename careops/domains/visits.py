@@ -45,12 +45,17 @@ DIAGNOSIS_CHAPTERS = {
     "Z": "FACTORS_HEALTH_STATUS",
 }
 
+ABNORMAL_VITALS = {
+    "hr_abnormal_count": "count_if(is_heart_rate_abnormal_flag)",
+    "temp_abnormal_count": "count_if(is_temperature_abnormal_flag)",
+    "o2_low_count": "count_if(is_o2_low_flag)",
+}
+
 
-def cleanse_visits(staged: DataFrame, as_of: datetime) -> DataFrame:
+def cleanse_visits(staged: DataFrame) -> DataFrame:
     """Current visits with their diagnosis chapter and flags for setting, vital signs and follow-up.
 
-    The chapter is read from the code as received, so a lower-case code has the chapter OTHER. A follow-up is overdue
-    once its due date has passed, whether or not it took place; :func:`follow_up_closure` tells which did.
+    The chapter is read from the code as received, so a lower-case code has the chapter OTHER.
     """
     visits = current_records(
         staged,
@@ -60,7 +65,6 @@ def cleanse_visits(staged: DataFrame, as_of: datetime) -> DataFrame:
         text="chief_complaint primary_diagnosis_desc clinical_notes",
     )
     chapter = lookup("left(primary_diagnosis_code, 1)", DIAGNOSIS_CHAPTERS, "OTHER")
-    due_date = "if(follow_up_required, date_add(to_date(visit_date), follow_up_timeframe_days), NULL)"
     return derive(
         visits,
         visit_type=vocabulary("visit_type", VISIT_TYPES),
@@ -79,11 +83,15 @@ def cleanse_visits(staged: DataFrame, as_of: datetime) -> DataFrame:
         is_heart_rate_abnormal_flag="vitals_heart_rate NOT BETWEEN 60 AND 100",
         is_temperature_abnormal_flag="vitals_temperature NOT BETWEEN 96.8D AND 100.4D",
         is_o2_low_flag=holds("vitals_o2_saturation < 95"),
-        follow_up_due_date=due_date,
-        is_follow_up_overdue_flag=holds(f"{due_date} < {today(as_of)}"),
+        follow_up_due_date="if(follow_up_required, date_add(to_date(visit_date), follow_up_timeframe_days), NULL)",
     )
 
 
+def age_visits(visits: DataFrame, as_of: datetime) -> DataFrame:
+    """A follow-up is overdue once its due date has passed. :func:`follow_up_closure` tells whether it took place."""
+    return derive(visits, is_follow_up_overdue_flag=holds(f"follow_up_due_date < {today(as_of)}"))
+
+
 def visit_fact(visits: DataFrame) -> DataFrame:
     """Visits for analysts: keys, timing, diagnosis and flags, but no notes or vital readings."""
     return project(
@@ -91,8 +99,8 @@ def visit_fact(visits: DataFrame) -> DataFrame:
         """visit_sk raw_id visit_id participant_id provider_id caregiver_id center_id visit_date visit_type
         location_type visit_duration_minutes primary_diagnosis_code primary_diagnosis_chapter secondary_diagnosis_count
         procedure_count has_procedures_flag is_high_acuity_location_flag is_long_visit_flag is_vitals_complete_flag
-        is_heart_rate_abnormal_flag is_temperature_abnormal_flag is_o2_low_flag follow_up_required follow_up_due_date
-        is_follow_up_overdue_flag""",
+        is_heart_rate_abnormal_flag is_temperature_abnormal_flag is_o2_low_flag follow_up_required
+        follow_up_due_date""",
     )
 
 
@@ -179,23 +187,23 @@ def hospitalization_risk(visits: DataFrame) -> DataFrame:
         total_visits="count(*)",
         hospital_visits="count_if(is_high_acuity_location_flag)",
         missed_followups="count_if(is_follow_up_overdue_flag)",
-        respiratory_risk="count_if(is_o2_low_flag)",
-        hr_abnormal_count="count_if(is_heart_rate_abnormal_flag)",
-        temp_abnormal_count="count_if(is_temperature_abnormal_flag)",
+        **ABNORMAL_VITALS,
     )
     return derive(
-        signs,
+        signs.withColumnRenamed("o2_low_count", "respiratory_risk"),
         total_risk_events="respiratory_risk + hr_abnormal_count + temp_abnormal_count",
         risk_level=risk_level("hospital_visits", "missed_followups"),
     )
 
 
-def vitals_risk(risks: DataFrame) -> DataFrame:
+def vitals_risk(visits: DataFrame) -> DataFrame:
     """Each participant's abnormal vital signs."""
-    return project(
-        risks,
-        "participant_id total_visits total_risk_events hr_abnormal_count temp_abnormal_count",
-        o2_low_count="respiratory_risk",
+    return summarize(
+        visits,
+        "participant_id",
+        total_visits="count(*)",
+        total_risk_events=" + ".join(ABNORMAL_VITALS.values()),
+        **ABNORMAL_VITALS,
     )
 
 

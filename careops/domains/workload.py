@@ -3,19 +3,25 @@
 A task is credited to every assignment of its participant, ended ones included, so totals over caregivers exceed the
 number of tasks. Only :func:`caregiver_activity` lists the credits one by one. The marts add up the tasks first and then
 multiply by the number of assignments, which gives the same figures without that many-to-many expansion.
+
+The daily, weekly and all-time totals are sums of partial sums. A part may be negative, to take back credits that no
+longer hold, and earlier totals may themselves be among the parts.
 """
 
 from pyspark.sql import DataFrame
 
 from careops.domains.caregivers import responsibility_changes
-from careops.functions import ratio, surrogate_key
+from careops.functions import first_match, ratio, surrogate_key
 from careops.operators.joins import spread_join
 from careops.operators.shaping import derive, project, stack, summarize
 
 LONG_TASK_MINUTES = 480
 
+WEEK = "caregiver_id center_id week_start_date"
+
 # Measures that can be added up, and multiplied by the number of times that a task is credited.
 TASK_TOTALS = {
+    "credits": "count(*)",
     "tasks": "count(task_instance_id)",
     "minutes": "sum(actual_duration_minutes)",
     "timed_tasks": "count(actual_duration_minutes)",
@@ -43,8 +49,8 @@ def caregiver_activity(tasks: DataFrame, activities: DataFrame, teams: DataFrame
     )
     return project(
         spread_join(performed, responsible.drop("participant_id"), "care_plan_activity_id", measure=True),
-        """caregiver_id task_instance_id task_template_id center_id performed_at task_name task_category task_minutes
-        is_active_flag""",
+        """caregiver_id task_instance_id care_plan_activity_id task_template_id center_id performed_at task_name
+        task_category task_minutes is_active_flag""",
         activity_month="trunc(performed_at, 'month')",
         is_long_task_flag=f"task_minutes > {LONG_TASK_MINUTES}",
         caregiver_activity_sk=surrogate_key("caregiver_id", "task_instance_id"),
@@ -63,27 +69,48 @@ def credited_days(tasks: DataFrame, activities: DataFrame, teams: DataFrame) ->
     dated = derive(tasks, activity_date="to_date(performed_at)")
     owned = summarize(dated, "care_plan_activity_id activity_date", **TASK_TOTALS).join(plans, "care_plan_activity_id")
     credited = summarize(owned, "participant_id activity_date", **weighted).join(members, "participant_id")
-    return summarize(credited, "caregiver_id center_id activity_date", **weighted)
+    days = summarize(credited, "caregiver_id center_id activity_date", **weighted)
+    return derive(days, week_start_date="trunc(activity_date, 'week')")
+
+
+def corrections(credited: DataFrame, retracted: DataFrame) -> DataFrame:
+    """The partial sums that turn the retracted days into the credited ones. Days that come out the same have none."""
+    parts = stack([credited, derive(retracted, **{name: f"-{name}" for name in TASK_TOTALS})])
+    sums = {name: f"sum({name})" for name in TASK_TOTALS}
+    net = summarize(parts, "caregiver_id center_id activity_date week_start_date", **sums)
+    return net.where(" OR ".join(f"{name} != 0" for name in TASK_TOTALS)).select(credited.columns)
+
+
+def _added_up(parts: DataFrame, by: str) -> DataFrame:
+    """A group goes once all its credits are taken back, and its minutes are unknown once all its timed ones are."""
+    sums = summarize(parts, by, **{name: f"sum({name})" for name in TASK_TOTALS})
+    return derive(sums.where("credits > 0"), minutes="if(timed_tasks > 0, minutes, NULL)")
 
 
 def daily_workload(days: DataFrame) -> DataFrame:
     """Tasks and minutes per caregiver, center and day."""
-    return project(days, "caregiver_id center_id activity_date", daily_tasks="tasks", daily_task_minutes="minutes")
+    sums = _added_up(days, "caregiver_id center_id activity_date")
+    return derive(sums, daily_tasks="tasks", daily_task_minutes="minutes")
 
 
-def weekly_workload(daily: DataFrame) -> DataFrame:
-    """The daily workload rolled up to weeks that start on Monday."""
-    return summarize(
-        derive(daily, week_start_date="trunc(activity_date, 'week')"),
-        "caregiver_id center_id week_start_date",
-        weekly_tasks="sum(daily_tasks)",
-        weekly_task_minutes="sum(daily_task_minutes)",
-    )
+def weekly_workload(days: DataFrame) -> DataFrame:
+    """Tasks and minutes per caregiver, center and week. Weeks start on Monday."""
+    sums = _added_up(days, WEEK)
+    return derive(sums, weekly_tasks="tasks", weekly_task_minutes="minutes")
+
+
+def weekly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The weeks whose number of tasks differs between two states of the weekly workload, as inserts, updates, deletes."""
+    sides = [project(before, WEEK, was="weekly_tasks"), project(after, WEEK, now="weekly_tasks")]
+    weeks = summarize(stack(sides), WEEK, tasks_before="coalesce(sum(was), 0)", tasks_after="coalesce(sum(now), 0)")
+    kind = first_match({"INSERT": "tasks_before = 0", "DELETE": "tasks_after = 0"}, "UPDATE")
+    changed = derive(weeks.where("tasks_before != tasks_after"), change_type=kind)
+    return project(changed, f"{WEEK} change_type tasks_before tasks_after")
 
 
 def caregiver_totals(days: DataFrame) -> DataFrame:
     """All-time totals per caregiver and center."""
-    return summarize(days, "caregiver_id center_id", **{name: f"sum({name})" for name in TASK_TOTALS})
+    return _added_up(days, "caregiver_id center_id")
 
 
 def task_performance(totals: DataFrame) -> DataFrame:

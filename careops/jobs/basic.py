@@ -8,28 +8,29 @@ from careops.plans.catalog import BASIC, LEGACY, stored, with_inputs
 from careops.plans.warehouse import Warehouse
 from careops.settings import DEFAULTS, Settings
 
-# The basic cleansed tables, each with the column that classifies its rows.
-CLASSIFIED_BY = {
-    "basic_appointment": "appointment_category",
-    "basic_caregiver": "caregiver_status",
-    "basic_visit": "visit_status",
-    "basic_governance_rule": "rule_lifecycle_status",
-    "basic_meal_delivery": "delivery_category",
-    "basic_notification": "notification_outcome",
-    "basic_participant": "participant_status",
-    "basic_provider": "provider_status",
-    "basic_trip": "trip_status",
+# The first-generation feeds, each with its cleansed table and that table's status and category.
+CLEANSED = {
+    "appointment": ("basic_appointment", "appointment_status", "appointment_category"),
+    "caregiver": ("legacy_caregiver", "caregiver_status", "NULL"),
+    "clinical_visit": ("legacy_visit", "visit_status", "NULL"),
+    "governance_rule": ("basic_governance_rule", "rule_status", "rule_lifecycle_status"),
+    "meal_delivery": ("basic_meal_delivery", "meal_status", "delivery_category"),
+    "notification": ("basic_notification", "notification_status", "notification_outcome"),
+    "participant": ("legacy_participant", "participant_status", "NULL"),
+    "provider": ("legacy_provider", "provider_status", "NULL"),
+    "transportation": ("basic_trip", "trip_status", "NULL"),
 }
 
 
 def basic_cleansed_tables(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the nine basic tables, and return how many rows each holds per status or category."""
+    """Store the nine first-generation tables, and return how many rows each holds per status and category."""
     warehouse = Warehouse.from_raw(spark, raw_dir, settings)
-    warehouse.publish(*CLASSIFIED_BY)
+    warehouse.publish(*(table for table, _, _ in CLEANSED.values()))
     rows = stack(
-        project(warehouse.read(name), dataset=literal(name), category=column) for name, column in CLASSIFIED_BY.items()
+        project(warehouse.read(table), dataset=literal(feed), status=status, category=f"CAST({category} AS STRING)")
+        for feed, (table, status, category) in CLEANSED.items()
     )
-    return summarize(rows, "dataset category", row_count="count(*)")
+    return summarize(rows, "dataset status category", row_count="count(*)")
 
 
 def legacy_feed_tables(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,13 +1,17 @@
 """Jobs that build or refresh the warehouse as a whole."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from careops.functions import literal
+from careops.functions import literal, one_of
 from careops.operators.merging import loaded_after
-from careops.operators.shaping import derive, literal_rows, project, stack, summarize
-from careops.plans.backfill import monthly_runs
-from careops.plans.build import STATUS_TABLE, build
-from careops.plans.catalog import DATASETS
+from careops.operators.shaping import literal_rows, project, stack, summarize
+from careops.plans.backfill import dated_monthly_runs, monthly_runs
+from careops.plans.build import build
+from careops.plans.catalog import DATASETS, MAIN
+from careops.plans.clock import LOG_TABLE, advance_clock, flag_changes
+from careops.plans.cycle import CONTROL_TOTALS, TOTALS_TABLE, run_in_turn
 from careops.plans.repair import repair_late_rows
 from careops.plans.warehouse import Warehouse
 from careops.settings import DEFAULTS, Settings
@@ -44,17 +48,6 @@ MONTHLY_FEEDS = (
     "violation",
 )
 
-# The control totals of a scheduled run, each with the stored table that it is taken from.
-CONTROL_TOTALS = {
-    "dispenser_rows": ("mart_dispenser_candidates", "count(*)"),
-    "visit_rows": ("fact_visit", "count(*)"),
-    "appointment_rows": ("fact_appointment", "count(*)"),
-    "meal_rows": ("fact_meal_delivery", "count(*)"),
-    "trip_rows": ("fact_trip", "count(*)"),
-    "high_risk_participants": ("mart_hospitalization_risk", "count_if(risk_level = 'HIGH_RISK')"),
-    "medication_cost": ("mart_medication_cost", "CAST(sum(total_cost) AS DECIMAL(38, 2))"),
-}
-
 
 def warehouse_full_build(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild every cleansed table, dimension, fact and mart, and return the size of each feed's record table."""
@@ -104,29 +97,33 @@ def _load(run: Warehouse, run_no: int, feed: str) -> DataFrame:
 def warehouse_refresh_cycle(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Refresh the whole warehouse in the last three monthly runs, and return each run's control totals.
 
-    The tables ``run_totals`` and ``run_status`` keep every run's totals and what it did with each output. An earlier
-    run that has its totals is not made again. The last run always is, and takes in whatever has been delivered since.
+    The tables ``run_totals`` and ``run_status`` keep every run's totals and what it did with each output. On a kept
+    warehouse the last run takes in whatever has been delivered since. If the raw files were replaced, all start over.
+    """
+    warehouse = Warehouse(spark, raw_dir, settings)
+    runs = dated_monthly_runs(warehouse)
+    run_in_turn(runs)
+    numbers = literal_rows(spark, "run_no int, run_at timestamp_ntz", enumerate((run.settings.as_of for run in runs), 1))
+    return numbers.join(warehouse.read(TOTALS_TABLE), "run_at").select("run_no", *CONTROL_TOTALS)
+
+
+def warehouse_clock_advance(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Build the warehouse, advance it to the next day and the next month without new data, and return what changed.
+
+    The build and each advance are made once, unless the raw files or the starting day are others than before.
     """
     warehouse = Warehouse(spark, raw_dir, settings)
-    totals = warehouse.table("run_totals")
-    times = [settings.month_start(2), settings.month_start(1), settings.as_of]
-    for time, run in zip(times, monthly_runs(warehouse), strict=True):
-        if time == settings.as_of or not totals.exists() or totals.read().where(f"run_at = {literal(time)}").isEmpty():
-            _scheduled_run(run.at(time))
-    runs = literal_rows(spark, "run_no int, run_at timestamp_ntz", enumerate(times, start=1))
-    return runs.join(totals.read(), "run_at").select("run_no", *CONTROL_TOTALS)
-
-
-def _scheduled_run(run: Warehouse) -> None:
-    run_at = literal(run.settings.as_of)
-    try:
-        build(run, incremental=True)
-    finally:
-        if run.table(STATUS_TABLE).exists():
-            run.table("run_status").merge(derive(run.read(STATUS_TABLE), run_at=run_at), ["run_at", "dataset"])
-    figures = stack(summarize(run.read(table), **{name: rule}) for name, (table, rule) in CONTROL_TOTALS.items())
-    totals = summarize(figures, **{name: f"max({name})" for name in CONTROL_TOTALS})
-    run.table("run_totals").merge(derive(totals, run_at=run_at), ["run_at"])
+    log, since = warehouse.table(LOG_TABLE), settings.as_of
+    start = f"{warehouse.input_digest(MAIN)} at {since}"
+    if log.note("start") != start:
+        build(warehouse)
+        log.append(flag_changes(warehouse, since).limit(0), start=start, reached=since.isoformat())
+    days = sorted({since + timedelta(days=1), max(settings.month_start(-1), since + timedelta(days=1))})
+    for day in days:
+        if log.note("reached") < day.isoformat():
+            advance_clock(warehouse.at(day), since)
+        since = day
+    return log.read().where(one_of("as_of", (day.date() for day in days)))
 
 
 def late_row_repair(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

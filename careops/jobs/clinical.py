@@ -120,3 +120,8 @@ def visits_with_participant_history(spark: SparkSession, raw_dir: str, settings:
 def acute_care_episodes(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each participant's episodes of emergency and hospital care, and which were followed by a return in 30 days."""
     return Warehouse.from_raw(spark, raw_dir, settings).read("acute_care_episodes")
+
+
+def assessment_trends(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each participant's cognitive and functional scores over time, to show who is declining and how fast."""
+    return Warehouse.from_raw(spark, raw_dir, settings).read("assessment_trends")

@@ -101,3 +101,8 @@ def audit_feed_refresh(spark: SparkSession, raw_dir: str, settings: Settings = D
 def phi_access_review(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Caregivers' accesses to protected health information outside their assignments or after their employment."""
     return Warehouse.from_raw(spark, raw_dir, settings).read("phi_access_review")
+
+
+def credential_lapse_audit(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Visits, completed appointments and prescriptions that were given without valid credentials."""
+    return Warehouse.from_raw(spark, raw_dir, settings).read("credential_lapses")

@@ -1,8 +1,11 @@
 """Jobs about prescriptions and medication dispensers."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from careops.operators.shaping import project
+from careops.plans.backfill import dated_monthly_runs
 from careops.plans.warehouse import Warehouse
 from careops.settings import DEFAULTS, Settings
 
@@ -101,3 +104,19 @@ def medication_by_site(spark: SparkSession, raw_dir: str, settings: Settings = D
 def medication_overlap(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many prescriptions each participant had running at once, and how long drugs of one class overlapped."""
     return Warehouse.from_raw(spark, raw_dir, settings).read("medication_overlap")
+
+
+def refill_supply_gaps(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """On what share of days each participant had each drug class in hand, and how long they went without."""
+    return Warehouse.from_raw(spark, raw_dir, settings).read("refill_supply_gaps")
+
+
+def medication_upsert(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Upsert prescriptions in the last three monthly runs, and return each one's state today, whenever it was loaded."""
+    warehouse = Warehouse.from_raw(spark, raw_dir, replace(settings, keep_versions=False))
+    for run in dated_monthly_runs(warehouse):
+        run.refresh("silver_medication")
+    return project(
+        warehouse.current("silver_medication"),
+        "raw_id participant_id load_month is_currently_active_flag is_refill_due_soon_flag days_until_expiry",
+    )

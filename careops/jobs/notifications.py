@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from careops.operators.shaping import project
+from careops.plans.backfill import dated_monthly_runs
+from careops.plans.datasets import IS_CURRENT_VERSION
 from careops.plans.warehouse import Warehouse
 from careops.settings import DEFAULTS, Settings
 
@@ -65,3 +67,12 @@ def notification_by_entity(spark: SparkSession, raw_dir: str, settings: Settings
         """related_entity_type related_entity_id total_notifications delivered_count failed_count delivery_rate
         failure_rate""",
     )
+
+
+def notification_versions(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Load notifications in the last three monthly runs, and return each delivery state seen, current or superseded."""
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
+    for run in dated_monthly_runs(warehouse):
+        run.refresh("silver_notification")
+    versions = warehouse.read("silver_notification")
+    return project(versions, "raw_id loaded_timestamp sent_at read_at is_stuck_flag", is_current=IS_CURRENT_VERSION)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from careops.operators.shaping import project
-from careops.plans.backfill import take_quarterly_snapshots
+from careops.plans.backfill import dated_monthly_runs, take_quarterly_snapshots
 from careops.plans.warehouse import Warehouse
 from careops.settings import DEFAULTS, Settings
 
@@ -46,6 +46,18 @@ def participant_history_snapshots(spark: SparkSession, raw_dir: str, settings: S
     )
 
 
+def participant_history_backfill(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Snapshot the participants in the last three monthly runs, make up for a snapshot of half a year ago, and return all.
+
+    The replay shows each monthly snapshot only what had been delivered by then, so late rows rewrite no version.
+    """
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
+    for run in [*dated_monthly_runs(warehouse), warehouse.at(settings.month_start(6))]:
+        run.refresh("history_participant")
+    versions = warehouse.read("history_participant")
+    return project(versions, "participant_id valid_from valid_to program_status center_id loaded_timestamp")
+
+
 def participant_dimension(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Take one participant snapshot, and store the version of each participant that is now in force."""
     current = Warehouse.from_raw(spark, raw_dir, settings).publish("dim_participant", "history_participant")
@@ -69,6 +81,11 @@ def participant_care_profile(spark: SparkSession, raw_dir: str, settings: Settin
     return Warehouse.from_raw(spark, raw_dir, settings).read("participant_care_profile")
 
 
+def participant_timeline(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store each participant's whole care record in time order, for audit response and care coordination."""
+    return Warehouse.from_raw(spark, raw_dir, settings).publish("participant_timeline").drop("processed_at")
+
+
 def participants_served_estimate(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many different people were served per center and month, with totals over both."""
     return Warehouse.from_raw(spark, raw_dir, settings).read("participants_served")

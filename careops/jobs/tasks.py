@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careops.operators.joins import spread_join
 from careops.operators.shaping import project
+from careops.plans.backfill import due_monthly_runs
 from careops.plans.warehouse import Warehouse
 from careops.settings import DEFAULTS, Settings
 
@@ -25,6 +27,20 @@ def silver_task(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS
     )
 
 
+def task_file_append(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Append the task files of the last three monthly runs to the task tables, and return the cleansed tasks.
+
+    Each file is parsed once. ``load_no`` is the load that took a task's file in; a later move still changes its center.
+    """
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
+    for run in due_monthly_runs(warehouse, "int_task"):
+        run.update("silver_participant")
+        run.refresh("int_task", "int_task_template", "int_care_plan_activity", "silver_task", "fact_task")
+    loads = project(warehouse.read("int_task_files"), "source_file load_no")
+    tasks = spread_join(warehouse.read("silver_task"), loads, "source_file")
+    return project(tasks, "task_instance_id center_id task_name duration_minutes performed_at source_file load_no")
+
+
 def valid_tasks(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The tasks whose duration can be read and is not negative."""
     tasks = Warehouse.from_raw(spark, raw_dir, settings).read("int_valid_task")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careops.functions import literal
 from careops.operators.shaping import project
-from careops.plans.backfill import take_quarterly_snapshots
+from careops.plans.backfill import due_monthly_runs, monthly_runs, take_quarterly_snapshots
+from careops.plans.change_feed import CREDIT_TABLES, FEED_TABLE, publish_workload_changes, published_runs
 from careops.plans.warehouse import Warehouse
 from careops.settings import DEFAULTS, Settings
 
@@ -56,6 +57,30 @@ def fact_caregiver_activity(spark: SparkSession, raw_dir: str, settings: Setting
     )
 
 
+def caregiver_activity_merge(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Carry the last three monthly deliveries into the stored credits. A former caregiver keeps those they had.
+
+    Each run credits only its new tasks, and the earlier ones whose template, activity, center or care team has changed.
+    """
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
+    for run in due_monthly_runs(warehouse, "fact_caregiver_activity"):
+        run.refresh("int_task", "int_task_template", "int_care_plan_activity", "int_care_team", "fact_caregiver_activity")
+    credited = warehouse.read("fact_caregiver_activity")
+    return project(credited, "caregiver_id task_instance_id center_id performed_at task_name task_minutes is_active_flag")
+
+
+def workload_change_feed(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep the weekly workload through the last three monthly runs, and return what each changed in it.
+
+    On a kept warehouse those runs are not repeated. Whatever has been delivered since makes one further run.
+    """
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
+    for run in list(monthly_runs(warehouse))[published_runs(warehouse) :] or [warehouse]:
+        publish_workload_changes(run)
+    changes = warehouse.read(FEED_TABLE)
+    return project(changes, "run_no caregiver_id center_id week_start_date change_type tasks_before tasks_after")
+
+
 def caregiver_daily_workload(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tasks and minutes credited to each caregiver per center and day."""
     days = Warehouse.from_raw(spark, raw_dir, settings).read("mart_caregiver_daily")
@@ -97,9 +122,10 @@ def center_operations_merge(spark: SparkSession, raw_dir: str, settings: Setting
     """
     warehouse, mart = Warehouse.from_raw(spark, raw_dir, settings), "mart_center_operations"
     opening = settings.month_start(8)
-    if not warehouse.table(mart).exists():
-        warehouse.at(opening).with_deliveries_before(f"{opening:%Y-%m}").refresh(mart)
-    warehouse.refresh(mart)
+    first = warehouse.at(opening).with_deliveries_before(f"{opening:%Y-%m}")
+    for run in [warehouse] if warehouse.table(mart).exists() else [first, warehouse]:
+        run.refresh(*CREDIT_TABLES, "int_caregiver_totals")
+        run.update(mart, incremental=True, tracked=False)
     return project(
         warehouse.read(mart),
         "center_id total_caregivers total_tasks total_task_minutes",

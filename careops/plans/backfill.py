@@ -15,6 +15,17 @@ def monthly_runs(warehouse: Warehouse, runs: int = 3) -> Iterator[Warehouse]:
     yield warehouse
 
 
+def dated_monthly_runs(warehouse: Warehouse, runs: int = 3) -> list[Warehouse]:
+    """As :func:`monthly_runs`, with the clock of each earlier run set to the first of its month."""
+    times = [*map(warehouse.settings.month_start, range(runs - 1, 0, -1)), warehouse.settings.as_of]
+    return [run.at(time) for run, time in zip(monthly_runs(warehouse, runs), times, strict=True)]
+
+
+def due_monthly_runs(warehouse: Warehouse, table: str) -> list[Warehouse]:
+    """All :func:`monthly_runs` for a new table, and only the last for one that exists and must not be set back."""
+    return [warehouse] if warehouse.table(table).exists() else list(monthly_runs(warehouse))
+
+
 def take_quarterly_snapshots(warehouse: Warehouse, history: str, snapshots: int = 4) -> None:
     """Apply the latest quarterly snapshots to a history, the last one at ``as_of``. Those already taken are skipped."""
     for quarters_back in range(snapshots - 1, 0, -1):

@@ -14,6 +14,7 @@ from careops.domains import (
     audit,
     basic,
     caregivers,
+    credentials,
     dispensers,
     governance,
     identity,
@@ -31,7 +32,10 @@ from careops.domains import (
     workload,
 )
 from careops.operators.shaping import project
-from careops.plans.datasets import History, IncrementalTable, MergedTable, MonthlyFact, Table, View
+from careops.plans.datasets import LOAD_MONTH, IncrementalTable, MergedTable, Table, VersionedTable, View
+from careops.plans.deliveries import FileTable
+from careops.plans.followers import CreditFact, CreditJournal, KeyedFact, SummedTable, TaskTable
+from careops.plans.snapshots import History
 from careops.sources.basic_layouts import LAYOUTS, basic_layout, legacy_layout
 from careops.sources.staging import stage
 from careops.sources.tables import FLAT, Layout
@@ -60,9 +64,9 @@ STAGED_FEEDS = {
     "stg_organization": "service_area",
 }
 
-BY_TRIP_MONTH = Layout(partition_by="trip_month")
+BY_TRIP_MONTH = Layout(partition_by="trip_month", lookup_by="transportation_id")
 BY_MONTH = Layout(partition_by="month")
-BY_EVENT_DATE = Layout(partition_by="event_date", gather=True)
+BY_EVENT_DATE = Layout(partition_by="event_date", gather=True, lookup_by="audit_log_id")
 
 
 def _exposing(name: str, columns: str = "*") -> View:
@@ -76,8 +80,11 @@ def _exposing(name: str, columns: str = "*") -> View:
 STAGING = {name: View(partial(stage, feed), f"raw_{feed}") for name, feed in STAGED_FEEDS.items()}
 
 PARTICIPANTS = {
-    "silver_participant": IncrementalTable(
-        participants.cleanse_participants, "stg_participant", dated=True, version_key="participant_sk"
+    "silver_participant": VersionedTable(
+        participants.cleanse_participants,
+        "stg_participant",
+        version_key="participant_sk",
+        ageing=participants.age_participants,
     ),
     "int_family_support": View(participants.family_support, "stg_family_support"),
     "silver_family_support": _exposing("int_family_support"),
@@ -93,42 +100,64 @@ PARTICIPANTS = {
 }
 
 WORKFORCE = {
-    "silver_caregiver": IncrementalTable(
-        caregivers.cleanse_caregivers, "stg_caregiver", dated=True, version_key="caregiver_sk"
+    "silver_caregiver": VersionedTable(
+        caregivers.cleanse_caregivers, "stg_caregiver", version_key="caregiver_sk", ageing=caregivers.age_caregivers
     ),
-    "silver_caregiver_assignment": IncrementalTable(
-        caregivers.cleanse_assignments, "stg_caregiver_assignment", dated=True, version_key="assignment_sk"
+    "silver_caregiver_assignment": VersionedTable(
+        caregivers.cleanse_assignments,
+        "stg_caregiver_assignment",
+        version_key="assignment_sk",
+        ageing=caregivers.age_assignments,
     ),
     "history_caregiver": History(
         caregivers.caregiver_snapshot, "stg_caregiver", key="caregiver_id", tracked=caregivers.TRACKED
     ),
     "dim_caregiver": Table(caregivers.caregiver_dimension, "history_caregiver"),
+    "int_care_plan_activity": FileTable(tasks.planned_activities, "stg_care_plan_activity"),
     "silver_care_plan_activity": _exposing(
-        "stg_care_plan_activity",
+        "int_care_plan_activity",
         "care_plan_activity_id participant_id program_year activity_type source_system loaded_at",
     ),
-    "int_task": Table(tasks.parsed_tasks, "stg_task_instance"),
+    "int_task_template": Table(tasks.task_templates, "stg_task_template"),
+    "int_task": FileTable(tasks.parsed_tasks, "stg_task_instance", layout=Layout(lookup_by="care_plan_activity_id")),
     "int_valid_task": View(tasks.valid_tasks, "int_task"),
-    "int_task_with_template": View(tasks.described_tasks, "int_task stg_task_template"),
+    "int_task_with_template": View(tasks.described_tasks, "int_task int_task_template"),
     "int_homecare_task": View(tasks.homecare_tasks, "int_task_with_template silver_care_plan_activity"),
-    "int_care_team": Table(workload.care_teams, "silver_caregiver_assignment silver_participant"),
-    "int_caregiver_days": Table(workload.credited_days, "int_task silver_care_plan_activity int_care_team"),
-    "int_caregiver_totals": View(workload.caregiver_totals, "int_caregiver_days"),
+    "int_care_team": Table(workload.care_teams, "silver_caregiver_assignment silver_participant", aged=True),
+    "int_caregiver_days": CreditJournal(
+        workload.credited_days,
+        "int_task silver_care_plan_activity int_care_team",
+        watched="participant_id caregiver_id center_id",
+    ),
+    "int_caregiver_totals": SummedTable(workload.caregiver_totals, "int_caregiver_days", key="caregiver_id center_id"),
     "int_activity_center": View(tasks.activity_centers, "silver_care_plan_activity silver_participant"),
-    "silver_task": Table(tasks.tasks_with_center, "int_task_with_template int_activity_center"),
+    "silver_task": TaskTable(
+        tasks.tasks_with_center,
+        "int_task_with_template int_activity_center",
+        watched="task_name task_category participant_id center_id",
+        layout=Layout(partition_by="task_month"),
+    ),
     "silver_task_instance": _exposing("silver_task"),
-    "fact_task": Table(tasks.task_fact, "int_task_with_template"),
-    "fact_caregiver_activity": MonthlyFact(
+    "fact_task": TaskTable(tasks.task_fact, "int_task_with_template", watched="task_name task_category"),
+    "fact_caregiver_activity": CreditFact(
         workload.caregiver_activity,
         "int_task_with_template silver_care_plan_activity int_care_team",
-        key="caregiver_activity_sk",
+        watched="task_name task_category participant_id caregiver_id center_id is_active_flag",
         layout=Layout(partition_by="activity_month"),
     ),
-    "mart_homecare_share": Table(tasks.homecare_share, "int_task stg_task_template stg_care_plan_activity"),
+    "mart_homecare_share": Table(tasks.homecare_share, "int_task int_task_template silver_care_plan_activity"),
     "mart_task_by_site": Table(tasks.durations_by_site, "silver_task"),
-    "mart_task_daily": Table(tasks.daily_metrics, "int_task stg_task_template int_activity_center"),
-    "mart_caregiver_daily": Table(workload.daily_workload, "int_caregiver_days"),
-    "mart_caregiver_weekly": Table(workload.weekly_workload, "mart_caregiver_daily"),
+    "mart_task_daily": Table(tasks.daily_metrics, "int_task int_task_template int_activity_center"),
+    "mart_caregiver_daily": SummedTable(
+        workload.daily_workload,
+        "int_caregiver_days",
+        key="caregiver_id center_id activity_date",
+        period="activity_date",
+        layout=BY_MONTH,
+    ),
+    "mart_caregiver_weekly": SummedTable(
+        workload.weekly_workload, "int_caregiver_days", key=workload.WEEK, period="week_start_date", layout=BY_MONTH
+    ),
     "mart_caregiver_performance": Table(workload.task_performance, "int_caregiver_totals"),
     "mart_caregiver_task_rates": Table(
         workload.task_rates, "mart_caregiver_performance", layout=Layout(cluster_by=("center_id", "caregiver_id"))
@@ -138,33 +167,38 @@ WORKFORCE = {
 }
 
 CLINICAL = {
-    "silver_visit": IncrementalTable(visits.cleanse_visits, "stg_visit", dated=True, version_key="visit_sk"),
+    "silver_visit": VersionedTable(
+        visits.cleanse_visits, "stg_visit", version_key="visit_sk", ageing=visits.age_visits
+    ),
     "int_latest_assessment": View(assessments.latest_assessments, "stg_assessment"),
     "silver_assessment": View(assessments.current_scores, "int_latest_assessment"),
     "fact_assessment": Table(assessments.assessment_fact, "stg_assessment"),
-    "fact_visit": Table(visits.visit_fact, "silver_visit"),
+    "fact_visit": Table(visits.visit_fact, "silver_visit", ageing=visits.age_visits),
     "fact_provider_day": Table(visits.provider_days, "fact_visit"),
-    "fact_follow_up": Table(visits.follow_up_counts, "fact_visit"),
+    "fact_follow_up": Table(visits.follow_up_counts, "fact_visit", aged=True),
     "fact_clinical_quality": Table(visits.clinical_quality, "fact_visit"),
     "int_caregiver_visit_time": View(visits.caregiver_visit_time, "fact_visit"),
     "mart_assessment_latency": Table(assessments.visit_latency, "fact_assessment fact_visit"),
     "mart_caregiver_efficiency": Table(workload.caregiver_efficiency, "int_caregiver_visit_time int_caregiver_totals"),
     "mart_clinical_performance": Table(visits.performance_by_time, "fact_visit"),
     "mart_visit_daily": Table(visits.performance_by_day, "fact_visit"),
-    "mart_hospitalization_risk": Table(visits.hospitalization_risk, "fact_visit"),
+    "mart_hospitalization_risk": Table(visits.hospitalization_risk, "fact_visit", aged=True),
     "mart_hospitalization_summary": Table(visits.risk_summary, "mart_hospitalization_risk"),
-    "mart_vitals_risk": Table(visits.vitals_risk, "mart_hospitalization_risk"),
+    "mart_vitals_risk": Table(visits.vitals_risk, "fact_visit"),
 }
 
 MEDICATION = {
-    "silver_medication": IncrementalTable(
-        medications.cleanse_medications, "stg_medication", dated=True, version_key="medication_sk"
+    "silver_medication": VersionedTable(
+        medications.cleanse_medications,
+        "stg_medication",
+        version_key="medication_sk",
+        ageing=medications.age_medications,
     ),
     "int_medication_risk": View(dispensers.medication_risk, "stg_medication"),
     "silver_medication_risk": _exposing("int_medication_risk"),
     "int_medication_exposure": View(medications.cost_and_safety, "silver_medication"),
     "fact_medication": Table(medications.medication_fact, "stg_medication"),
-    "mart_medication": Table(medications.medication_lifecycle, "silver_medication"),
+    "mart_medication": Table(medications.medication_lifecycle, "silver_medication", aged=True),
     "mart_medication_adherence": Table(
         medications.adherence, "mart_medication", layout=Layout(cluster_by=("participant_id",))
     ),
@@ -180,69 +214,76 @@ MEDICATION = {
 }
 
 LOGISTICS = {
-    "silver_appointment": IncrementalTable(
-        appointments.cleanse_appointments, "stg_appointment", version_key="appointment_sk", merges_on_version_key=True
+    "silver_appointment": VersionedTable(
+        appointments.cleanse_appointments,
+        "stg_appointment",
+        version_key="appointment_sk",
+        merges_on_version_key=True,
+        layout=Layout(partition_by=LOAD_MONTH, lookup_by="appointment_id"),
     ),
-    "fact_appointment": MonthlyFact(
+    "fact_appointment": KeyedFact(
         appointments.appointment_fact,
         "silver_appointment",
         key="appointment_id",
-        layout=Layout(partition_by="appointment_month"),
+        layout=Layout(partition_by="appointment_month", lookup_by="appointment_id"),
     ),
-    "silver_meal_delivery": IncrementalTable(meals.cleanse_meals, "stg_meal_delivery", version_key="meal_delivery_sk"),
+    "silver_meal_delivery": VersionedTable(meals.cleanse_meals, "stg_meal_delivery", version_key="meal_delivery_sk"),
     "dim_meal": Table(meals.meal_dimension, "silver_meal_delivery"),
     "dim_delivery": Table(meals.delivery_dimension, "silver_meal_delivery"),
     "fact_meal_delivery": Table(meals.meal_fact, "silver_meal_delivery"),
     "mart_meal_delivery": Table(meals.delivery_performance, "fact_meal_delivery"),
     "silver_trip": IncrementalTable(transport.cleanse_trips, "stg_trip", layout=BY_TRIP_MONTH),
-    "fact_trip": MonthlyFact(transport.trip_fact, "silver_trip", key="transportation_id", layout=BY_TRIP_MONTH),
+    "fact_trip": KeyedFact(transport.trip_fact, "silver_trip", key="transportation_id", layout=BY_TRIP_MONTH),
     "mart_participant_trips": Table(transport.participant_load, "silver_trip"),
     "mart_trip_performance": Table(transport.slot_performance, "silver_trip"),
 }
 
 NOTIFICATIONS = {
-    "silver_notification": IncrementalTable(
-        notifications.cleanse_notifications, "stg_notification", dated=True, version_key="notification_sk"
+    "silver_notification": VersionedTable(
+        notifications.cleanse_notifications,
+        "stg_notification",
+        version_key="notification_sk",
+        ageing=notifications.age_notifications,
     ),
     "mart_center_daily": Table(notifications.daily_by_center, "silver_notification"),
     "mart_notification_daily": Table(notifications.daily_by_channel, "silver_notification"),
     "mart_notification_engagement": Table(notifications.engagement, "silver_notification"),
     "mart_notification_by_entity": Table(notifications.outcomes_by_entity, "silver_notification"),
-    "mart_notification_issues": Table(notifications.issues, "silver_notification"),
+    "mart_notification_issues": Table(notifications.issues, "silver_notification", aged=True),
 }
 
 NETWORK = {
-    "silver_organization": Table(organizations.cleanse_service_areas, "stg_organization", dated=True),
+    "silver_organization": Table(
+        organizations.cleanse_service_areas, "stg_organization", ageing=organizations.age_service_areas
+    ),
     "silver_center": _exposing("stg_center", "center_id center_name region loaded_at"),
-    "int_center_scorecard": View(organizations.center_scorecard, "silver_organization"),
-    "int_organization_scorecard": View(organizations.organization_scorecard, "silver_organization"),
+    "int_center_scorecard": View(organizations.center_scorecard, "silver_organization", aged=True),
+    "int_organization_scorecard": View(organizations.organization_scorecard, "silver_organization", aged=True),
     "mart_center_master": Table(organizations.center_master, "silver_center silver_organization"),
     "mart_center_coverage": Table(organizations.service_coverage, "silver_organization"),
     "mart_center_comparison": Table(organizations.center_comparison, "silver_organization"),
     "mart_center_quality": Table(organizations.center_quality, "int_center_scorecard"),
-    "mart_center_utilization": Table(organizations.center_utilization, "int_center_scorecard"),
+    "mart_center_utilization": Table(organizations.center_utilization, "silver_organization"),
     "mart_organization_compliance": Table(organizations.organization_compliance, "int_organization_scorecard"),
     "mart_organization_performance": Table(organizations.organization_performance, "int_organization_scorecard"),
-    "silver_provider": IncrementalTable(
-        providers.cleanse_providers, "stg_provider", dated=True, version_key="provider_sk"
+    "silver_provider": VersionedTable(
+        providers.cleanse_providers, "stg_provider", version_key="provider_sk", ageing=providers.age_providers
     ),
-    "mart_provider_compliance": Table(providers.contract_compliance, "silver_provider"),
-    "mart_provider_network": Table(providers.network, "silver_provider"),
+    "mart_provider_compliance": Table(providers.contract_compliance, "silver_provider", aged=True),
+    "mart_provider_network": Table(providers.network, "silver_provider", aged=True),
     "mart_provider_coverage": Table(providers.coverage, "mart_provider_network"),
 }
 
 COMPLIANCE = {
     "silver_governance_rule": Table(governance.cleanse_rules, "stg_governance_rule", dated=True),
     "dim_governance_rule": Table(governance.rule_dimension, "silver_governance_rule"),
-    "silver_violation": IncrementalTable(
-        governance.cleanse_violations, "stg_violation", dated=True, version_key="violation_sk"
+    "silver_violation": VersionedTable(
+        governance.cleanse_violations, "stg_violation", version_key="violation_sk", ageing=governance.age_violations
     ),
     "int_violation_metrics": Table(governance.violation_metrics, "stg_violation stg_governance_rule"),
     "fact_violation": Table(governance.violation_fact, "stg_violation dim_governance_rule"),
     "mart_compliance_dashboard": Table(governance.compliance_dashboard, "fact_violation"),
-    "silver_identity_link": IncrementalTable(
-        identity.cleanse_links, "stg_identity_link", version_key="identity_link_sk"
-    ),
+    "silver_identity_link": VersionedTable(identity.cleanse_links, "stg_identity_link", version_key="identity_link_sk"),
     "mart_identity_resolution": Table(identity.resolution, "silver_identity_link"),
     "mart_identity_map": Table(identity.cross_system_map, "mart_identity_resolution"),
     "silver_audit_log": IncrementalTable(
@@ -269,25 +310,38 @@ MAIN = STAGING | PARTICIPANTS | WORKFORCE | CLINICAL | MEDICATION | LOGISTICS |
 ANALYSES = {
     "acute_care_episodes": View(utilization.acute_episodes, "fact_visit", dated=True),
     "appointment_series": View(appointments.appointment_series, "silver_appointment"),
+    "assessment_trends": View(assessments.score_trends, "fact_assessment"),
     "caregiver_caseload": View(caregivers.caseload, "silver_caregiver silver_caregiver_assignment", dated=True),
     "center_census_monthly": View(utilization.monthly_census, "silver_participant fact_visit", dated=True),
+    "credential_lapses": View(
+        credentials.lapses, "fact_visit silver_appointment silver_medication stg_provider stg_caregiver"
+    ),
     "follow_up_closure": View(visits.follow_up_closure, "fact_visit", dated=True),
     "identity_clusters": View(identity.clusters, "silver_identity_link"),
+    "medication_fills": View(medications.fills, "stg_medication", dated=True),
     "medication_overlap": View(medications.overlap, "stg_medication", dated=True),
     "organization_rollup": View(organizations.organization_rollup, "silver_organization"),
     "participant_care_profile": View(
         services.care_profile,
         "silver_participant fact_visit silver_medication silver_appointment silver_trip silver_meal_delivery",
+        aged=True,
+    ),
+    "participant_timeline": Table(
+        services.timeline,
+        """fact_visit silver_appointment silver_medication silver_trip silver_meal_delivery fact_assessment
+        raw_task_instance silver_care_plan_activity""",
+        layout=Layout(lookup_by="participant_id"),
     ),
     "participants_served": View(services.participants_served, "fact_visit silver_meal_delivery silver_trip"),
     "phi_access_review": View(audit.access_review, "silver_audit_log silver_caregiver silver_caregiver_assignment"),
     "pickup_delay_impact": View(transport.pickup_impact, "silver_appointment silver_trip"),
+    "refill_supply_gaps": View(medications.supply_gaps, "medication_fills", dated=True),
     "supervisor_chains": View(caregivers.supervisor_chains, "silver_caregiver"),
     "task_assignment_coverage": View(
         workload.assignment_coverage, "int_task silver_care_plan_activity silver_caregiver_assignment"
     ),
     "task_duration_percentiles": View(
-        tasks.duration_percentiles, "int_valid_task stg_task_template int_activity_center"
+        tasks.duration_percentiles, "int_valid_task int_task_template int_activity_center"
     ),
     "visits_in_context": View(visits.visits_in_context, "fact_visit stg_participant"),
 }
@@ -328,14 +382,16 @@ LEGACY = {
 
 DATASETS: dict[str, View] = MAIN | ANALYSES | BASIC | LEGACY
 
-# The partitioned tables that streams keep.
-STREAM_LAYOUTS = {
-    "live_trip": BY_TRIP_MONTH,
+# The partitioned tables that are no datasets: logs, and the tables that streams keep.
+OTHER_LAYOUTS = {
+    "clock_log": Layout(partition_by="as_of"),
+    "workload_changes": Layout(partition_by="run_no"),
+    "live_trip": Layout(partition_by="trip_month", lookup_by="raw_id"),
     "live_audit_feed": BY_EVENT_DATE,
-    "live_notification": BY_MONTH,
+    "live_notification": Layout(partition_by="month", lookup_by="raw_id"),
     "live_center_daily": BY_MONTH,
-    "live_participant_state": BY_MONTH,
-    "live_participant_history": Layout(partition_by="ended_month"),
+    "live_participant_state": Layout(partition_by="month", lookup_by="participant_id"),
+    "live_participant_history": Layout(partition_by="ended_month", lookup_by="participant_id"),
     "live_phi_access": BY_MONTH,
     "live_phi_access_hourly": BY_MONTH,
 }
@@ -344,7 +400,7 @@ STREAM_LAYOUTS = {
 def layout_of(name: str) -> Layout:
     """How the named table is arranged in files."""
     dataset = DATASETS.get(name)
-    return dataset.layout if isinstance(dataset, Table) else STREAM_LAYOUTS.get(name, FLAT)
+    return dataset.layout if isinstance(dataset, Table) else OTHER_LAYOUTS.get(name, FLAT)
 
 
 def stored(names: Iterable[str]) -> list[str]:

@@ -1,39 +1,55 @@
-"""The kinds of dataset, each with its way of being kept up to date."""
+"""The basic kinds of dataset, each with its way of being kept up to date."""
 
 import inspect
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import partial
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
 
 from careops.functions import literal, null_safe_one_of
-from careops.operators.history import apply_snapshot, open_versions
-from careops.operators.latest import latest_per_key
 from careops.operators.merging import high_water_mark, loaded_after, matching, not_matching, partition_digests
 from careops.operators.shaping import derive, project, stack, summarize
 from careops.settings import Settings
 from careops.sources.scratch import materialize, materialize_and_measure
-from careops.sources.tables import FLAT, Layout, StoredTable
+from careops.sources.tables import FLAT, Change, Layout, StoredTable
+
+LOAD_MONTH = "load_month"
+IS_CURRENT_VERSION = f"{LOAD_MONTH} IS NOT NULL"
+
+Changes = Mapping[str, Change]
 
 
 class Inputs(Protocol):
     """Where a dataset gets its inputs and settings from."""
 
     settings: Settings
+    delivered_before: str | None
 
     def read(self, name: str) -> DataFrame:
         """The rows of another dataset."""
 
-    def current(self, name: str) -> DataFrame:
+    def current(self, name: str, *, aged: bool = True) -> DataFrame:
         """The rows of another dataset, without superseded versions."""
 
+    def table(self, name: str) -> StoredTable:
+        """A stored table."""
+
+    def input_digest(self, names: Iterable[str]) -> str:
+        """A value that differs whenever the named datasets would be made from other raw files."""
+
     def at(self, as_of: datetime) -> Self:
         """The same inputs with the clock set to another moment."""
 
+    def with_deliveries_before(self, day: str | None) -> Self:
+        """The same inputs without later deliveries."""
+
+    def using(self, stand_ins: Mapping[str, DataFrame]) -> Self:
+        """The same inputs with other rows in place of some datasets."""
+
 
 def stamped(rows: DataFrame, settings: Settings) -> DataFrame:
     """Mark rows with the time of the run that stores them."""
@@ -47,12 +63,15 @@ class View:
     Attributes:
         transform: Takes one DataFrame per input, followed by ``as_of`` if the dataset is dated.
         inputs: The names of the input datasets, separated by white space.
-        dated: Whether the result depends on the date.
+        dated: Whether the transform reads the clock.
+        aged: Whether the transform reads columns that its inputs derive from the clock. If not, it does not get them,
+            so the dataset is known to stay the same from day to day.
     """
 
     transform: Callable[..., DataFrame]
     inputs: str
     dated: bool = False
+    aged: bool = False
 
     @property
     def summary(self) -> str:
@@ -62,7 +81,7 @@ class View:
 
     def compute(self, source: Inputs) -> DataFrame:
         """The whole dataset, from its inputs as they are now."""
-        return self.apply([source.current(name) for name in self.inputs.split()], source.settings)
+        return self.apply([source.current(name, aged=self.aged) for name in self.inputs.split()], source.settings)
 
     def apply(self, frames: list[DataFrame], settings: Settings) -> DataFrame:
         """The dataset's rules applied to the given input rows."""
@@ -71,18 +90,37 @@ class View:
 
 @dataclass(frozen=True, kw_only=True)
 class Table(View):
-    """A stored dataset that every run writes anew."""
+    """A stored dataset that is written anew whenever its inputs have changed.
+
+    Attributes:
+        layout: How the rows are arranged in files.
+        ageing: Takes the rows and ``as_of``, and adds the columns that depend on the clock. It is applied when the table
+            is read, so these are never out of date and the passing of time rewrites nothing.
+    """
 
     layout: Layout = FLAT
+    ageing: Callable[[DataFrame, datetime], DataFrame] | None = None
+
+    def stored_form(self, rows: DataFrame, settings: Settings) -> DataFrame:
+        """Computed rows as they are written."""
+        return stamped(rows, settings)
+
+    def current_rows(self, stored: DataFrame) -> DataFrame:
+        """Stored rows without superseded versions."""
+        return stored
 
     def rebuild(self, source: Inputs, table: StoredTable, **notes: str) -> None:
         """Store the dataset in a full build."""
-        table.replace(stamped(self.compute(source), source.settings), **notes)
+        table.replace(self.stored_form(self.compute(source), source.settings), **notes)
 
     def refresh(self, source: Inputs, table: StoredTable, **notes: str) -> None:
-        """Bring the stored dataset up to date in an incremental run."""
+        """Bring the stored dataset up to date in an incremental run, without knowing what has changed."""
         self.rebuild(source, table, **notes)
 
+    def follow(self, changes: Callable[[], Changes | None], source: Inputs, table: StoredTable, **notes: str) -> None:
+        """Bring the stored dataset up to date. ``changes`` tells how its stored inputs have changed, if that is known."""
+        self.refresh(source, table, **notes)
+
 
 @dataclass(frozen=True, kw_only=True)
 class MergedTable(Table):
@@ -91,7 +129,7 @@ class MergedTable(Table):
     key: str
 
     def refresh(self, source: Inputs, table: StoredTable, **notes: str) -> None:
-        table.merge(stamped(self.compute(source), source.settings), [self.key], repeated_keys=True, **notes)
+        table.merge(stamped(self.compute(source), source.settings), self.key.split(), repeated_keys=True, **notes)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -108,7 +146,7 @@ class MonthlyFact(MergedTable):
     def refresh(self, source: Inputs, table: StoredTable, **notes: str) -> None:
         fresh = self.compute(source)
         if not table.has_form_of(stamped(fresh, source.settings)):
-            table.merge(stamped(fresh, source.settings), [self.key], repeated_keys=True, digests="", **notes)
+            table.merge(stamped(fresh, source.settings), self.key.split(), repeated_keys=True, digests="", **notes)
             return
         before, after = self._last_digests(table), partition_digests(fresh, self.layout.partition_by)
         months = {month for month, _ in before.items() ^ after.items()}
@@ -129,116 +167,77 @@ class MonthlyFact(MergedTable):
     def _vanished(self, stored: DataFrame, changed: DataFrame, fresh: DataFrame) -> DataFrame:
         """The stored rows whose key no fresh row has. Other months are searched only for keys that these have lost."""
         sides = stack([project(stored, self.key, is_fresh="false"), project(changed, self.key, is_fresh="true")])
-        keys = summarize(sides, self.key, is_fresh="bool_or(is_fresh)")
+        keys, key = summarize(sides, self.key, is_fresh="bool_or(is_fresh)"), self.key.split()
         lost, found = materialize_and_measure(keys.where("NOT is_fresh"), keys="count(*)")
         if not found["keys"]:
             return stored.limit(0)
-        elsewhere = matching(fresh.select(self.key), lost, [self.key]).distinct()
-        return matching(stored, materialize(not_matching(lost, elsewhere, [self.key])), [self.key])
+        elsewhere = matching(fresh.select(key), lost, key).distinct()
+        return matching(stored, materialize(not_matching(lost, elsewhere, key)), key)
 
 
 @dataclass(frozen=True, kw_only=True)
 class IncrementalTable(Table):
-    """A table to which an incremental run adds only the input rows loaded after its high-water mark.
+    """A table into which an incremental run upserts only the input rows loaded after its high-water mark.
 
-    Rows that arrive with an older load stamp are skipped until a repair or a full build. Date-dependent columns keep
-    the values they had when their row was loaded, until a full build.
+    Rows that arrive with an older load stamp are skipped until a repair or a full build.
 
     Attributes:
         key: The column that identifies a record.
-        version_key: A key made from the id and the load stamp, by which versions of a record can be kept side by side.
-        merges_on_version_key: Whether a version replaces one with the same key. The key holds the stamp only to the
-            millisecond; otherwise versions are told apart by the exact stamp.
         input_stamp: The input's load stamp.
         stamp: The same stamp in the table.
     """
 
     key: str = "raw_id"
-    version_key: str | None = None
-    merges_on_version_key: bool = False
     input_stamp: str = "_loaded_at"
     stamp: str = "loaded_timestamp"
 
-    def rebuild(self, source: Inputs, table: StoredTable, **notes: str) -> None:
-        super().rebuild(source, table, versions="one", **notes)
-
     def refresh(self, source: Inputs, table: StoredTable, **notes: str) -> None:
         self.load_after(self.mark(table), source, table, **notes)
 
-    def current_rows(self, table: StoredTable) -> DataFrame:
-        """The newest stored version of each record. That takes a shuffle only once a load has kept versions."""
-        if self.version_key is None or table.note("versions") == "one":
-            return table.read()
-        return latest_per_key(table.read(), [self.key], [self.stamp])
-
     def mark(self, table: StoredTable) -> datetime | None:
         """The table's high-water mark. It moves only with a finished merge, so a stopped run is simply run again."""
-        return high_water_mark(table.read(), self.stamp) if table.exists() else None
+        return high_water_mark(self.current_rows(table.read()), self.stamp) if table.exists() else None
 
     def load_after(self, mark: datetime | None, source: Inputs, table: StoredTable, **notes: str) -> None:
         """Transform the input rows loaded after the mark and merge them into the table."""
-        taken = loaded_after(source.read(self.inputs), self.input_stamp, mark)
-        self.load(taken, source.settings, table, self._near(mark), **notes)
-
-    def load(self, taken: DataFrame, settings: Settings, table: StoredTable, among: str = "true", **notes: str) -> None:
-        """Transform input rows and merge them into the table. Versions with an equal key meet ``among``."""
-        batch = stamped(self.apply([taken], settings), settings)
-        if not table.exists():
-            table.replace(batch, versions="one", **notes)
-        elif self.version_key and settings.keep_versions:
-            version = self.version_key if self.merges_on_version_key else self.stamp
-            table.merge(batch, [self.key, version], among=among, versions="several", **notes)
-        else:
-            table.merge(batch, [self.key], **notes)
-
-    def _near(self, mark: datetime | None) -> str:
-        """Version keys hold the stamp to the millisecond, so old and new rows can share one only right at the mark."""
-        if mark is None:
-            return "true"
-        tick = timedelta(milliseconds=1)
-        return f"{self.stamp} BETWEEN {literal(mark - tick)} AND {literal(mark + tick)}"
+        self.load(loaded_after(source.read(self.inputs), self.input_stamp, mark), source.settings, table, **notes)
+
+    def load(self, taken: DataFrame, settings: Settings, table: StoredTable, **notes: str) -> None:
+        """Transform input rows, none of them older than its stored record, and merge them into the table."""
+        table.merge(self.stored_form(self.apply([taken], settings), settings), [self.key], **notes)
 
 
 @dataclass(frozen=True, kw_only=True)
-class History(Table):
-    """A type-2 history. Its transform yields a snapshot, and every run, full or not, applies one.
+class VersionedTable(IncrementalTable):
+    """An incremental table that can keep the versions which its loads supersede.
+
+    Current versions are stored by the month in which they were loaded, so a correction rewrites only its record's month
+    and leaves settled months alone. Superseded versions move to a partition of their own, where ``load_month`` is null.
+    Readers skip that by a filter, and never have to compare versions.
 
     Attributes:
-        key: The column that identifies a record.
-        tracked: The columns whose changes open a new version.
+        version_key: A key made from the id and the load stamp.
+        merges_on_version_key: Whether a version replaces one with the same key. The key holds the stamp only to the
+            millisecond; otherwise versions are told apart by the exact stamp.
     """
 
-    key: str
-    tracked: tuple[str, ...]
-    dated: bool = True
-    layout: Layout = Layout(partition_by="is_current")
+    version_key: str
+    merges_on_version_key: bool = False
+    layout: Layout = Layout(partition_by=LOAD_MONTH)
 
-    def compute(self, source: Inputs) -> DataFrame:
-        """The history that a first snapshot would start."""
-        return open_versions(super().compute(source), self.key, source.settings.as_of)
+    def stored_form(self, rows: DataFrame, settings: Settings) -> DataFrame:
+        return derive(stamped(rows, settings), **{LOAD_MONTH: f"trunc({self.stamp}, 'month')"})
 
-    def rebuild(self, source: Inputs, table: StoredTable, **notes: str) -> None:
-        """Take a snapshot, unless one was taken at this very time.
-
-        Closed versions are not rewritten. Only a snapshot that lies before the latest one changes them, so then the
-        whole history is replayed from the feed, in which rows that were delivered late now count as well.
-        """
-        at = source.settings.as_of
-        taken = [datetime.fromisoformat(time) for time in (table.note("snapshot_at") or "").split()]
-        times = sorted({*taken, at})
-        notes["snapshot_at"] = " ".join(time.isoformat() for time in times)
-        if at in taken:
-            table.annotate(**notes)
-        elif taken and at == times[-1]:
-            table.replace_partitions([True], self._advance(table.read(), source), **notes)
-        else:
-            history = self.compute(source.at(times[0]))
-            for time in times[1:]:
-                history = materialize(history)
-                history = stack([history.where("NOT is_current"), self._advance(history, source.at(time))])
-            table.replace(history, **notes)
-
-    def _advance(self, history: DataFrame, source: Inputs) -> DataFrame:
-        """What takes the place of the open versions at the source's time."""
-        current, snapshot = history.where("is_current"), super().compute(source)
-        return apply_snapshot(current, snapshot, self.key, self.tracked, source.settings.as_of)
+    def current_rows(self, stored: DataFrame) -> DataFrame:
+        return stored.where(IS_CURRENT_VERSION)
+
+    def load(self, taken: DataFrame, settings: Settings, table: StoredTable, **notes: str) -> None:
+        if not settings.keep_versions:
+            super().load(taken, settings, table, **notes)
+            return
+        batch = self.stored_form(self.apply([taken], settings), settings)
+        table.merge(batch, [self.key], among=IS_CURRENT_VERSION, retire=self._superseded, **notes)
+
+    def _superseded(self, replaced: DataFrame, batch: DataFrame) -> DataFrame:
+        version = self.version_key if self.merges_on_version_key else self.stamp
+        return derive(not_matching(replaced, batch, [self.key, version]), **{LOAD_MONTH: "CAST(NULL AS DATE)"})

@@ -1,0 +1,90 @@
+"""Keeping track of delivered files, so that each is loaded once and it stays known when it was first seen."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from careops.operators.merging import looked_up
+from careops.operators.shaping import derive, project, summarize
+from careops.plans.datasets import Inputs, Table, stamped
+from careops.sources.scratch import materialize_and_measure
+from careops.sources.tables import StoredTable
+
+
+class FileLog:
+    """The table ``<name>_files``: each ``source_file`` that a table was offered, its ``row_count`` and ``load_no``.
+
+    Files are known by the name that their rows carry, so the raw table may be compacted or moved. The log is written
+    before its table, which notes the last load that it holds. A load that was stopped between the two is still pending.
+    """
+
+    def __init__(self, source: Inputs, table: StoredTable):
+        self._settings = source.settings
+        self._log = source.table(f"{table.name}_files")
+
+    @property
+    def first_load(self) -> int:
+        """The load with which the log was last started."""
+        return int(self._log.note("first_load") or 0)
+
+    @property
+    def last_load(self) -> int:
+        """The latest load; 0 before the first."""
+        return int(self._log.note("last_load") or 0)
+
+    def files(self, loads: str) -> DataFrame:
+        """The files of the loads that meet a condition on ``load_no``."""
+        return self._log.read().where(loads).select("source_file")
+
+    def start(self, rows: DataFrame) -> None:
+        """Forget all earlier loads, and enter the files of the rows as a new one."""
+        number = str(self.last_load + 1)
+        self._log.replace(self._entries(self._counted(rows), number), first_load=number, last_load=number)
+
+    def extend(self, rows: DataFrame) -> bool:
+        """Enter the unknown files of the rows as a new load, and tell whether all known ones still have their size."""
+        if not self.last_load:
+            self.start(rows)
+            return True
+        known = project(self._log.read(), "source_file", logged="row_count")
+        differing, found = materialize_and_measure(
+            self._counted(rows).join(known, "source_file", "full").where("NOT row_count <=> logged"),
+            unknown="count_if(logged IS NULL)",
+            restated="count(logged)",
+        )
+        if found["unknown"]:
+            number = str(self.last_load + 1)
+            self._log.append(self._entries(differing.where("logged IS NULL").drop("logged"), number), last_load=number)
+        return not found["restated"]
+
+    @staticmethod
+    def _counted(rows: DataFrame) -> DataFrame:
+        return summarize(rows, "source_file", row_count="count(*)")
+
+    def _entries(self, files: DataFrame, number: str) -> DataFrame:
+        return stamped(derive(files, load_no=number), self._settings)
+
+
+@dataclass(frozen=True, kw_only=True)
+class FileTable(Table):
+    """A table of a feed without versions, to which a run appends the rows of the files that it does not hold yet.
+
+    Late rows count like any other. Of the files that are already loaded only the name column is read. If one of them has
+    vanished or has another number of rows, the feed was restated and the table is rebuilt.
+    """
+
+    def rebuild(self, source: Inputs, table: StoredTable, **notes: str) -> None:
+        log = FileLog(source, table)
+        log.start(source.read(self.inputs))
+        super().rebuild(source, table, load_no=str(log.last_load), **notes)
+
+    def refresh(self, source: Inputs, table: StoredTable, **notes: str) -> None:
+        log, staged, held = FileLog(source, table), source.read(self.inputs), int(table.note("load_no") or 0)
+        if not 0 < log.first_load <= held or not log.extend(staged):
+            self.rebuild(source, table, **notes)
+        elif held == log.last_load:
+            table.annotate(**notes)
+        else:
+            taken = looked_up(staged, log.files(f"load_no > {held}"), "source_file")
+            rows = self.stored_form(self.apply([taken], source.settings), source.settings)
+            table.append(rows, load_no=str(log.last_load), **notes)

@@ -1,7 +1,8 @@
 """The handle through which jobs read and write datasets."""
 
 import copy
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
@@ -13,16 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careops.functions import literal
 from careops.plans.catalog import DATASETS, layout_of, upstream, waves
-from careops.plans.datasets import IncrementalTable, Table
+from careops.plans.datasets import Changes, Table
 from careops.settings import DEFAULTS, Settings
 from careops.sources.files import Folder
 from careops.sources.raw import open_feeds
 from careops.sources.scratch import discarding_steps, scratch_dir
-from careops.sources.tables import StoredTable
+from careops.sources.tables import Change, StoredTable
 
 # Independent tables are written side by side, so that one table's last tasks do not leave the cluster idle.
 CONCURRENT_WRITES = 8
 
+CLOCK = "as_of"
+
 Result = TypeVar("Result")
 
 
@@ -32,6 +35,9 @@ class Warehouse:
     A dataset is read from its stored table where there is one, and is otherwise computed from its inputs. So any
     dataset can be had from an empty warehouse, and after a build the same call only scans the stored result. That
     result is as old as the last build or refresh; :meth:`from_raw` gives a handle that never serves older data.
+
+    A table notes what it was made from. A refresh leaves it alone if that is still the same, and otherwise lets it
+    follow the changes of its inputs.
     """
 
     def __init__(self, spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS):
@@ -39,10 +45,11 @@ class Warehouse:
         self.settings = settings
         self.feeds = open_feeds(spark, raw_dir)
         self.folder = Folder(spark, settings.warehouse_dir or scratch_dir(spark, "warehouse"))
-        self._delivered_before: str | None = None
+        self.delivered_before: str | None = None
         self._tables: dict[str, StoredTable] = {}
         self._trusts_earlier_runs = True
         self._updated: set[str] = set()
+        self._stand_ins: dict[str, DataFrame] = {}
 
     @classmethod
     def from_raw(cls, spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> Self:
@@ -60,49 +67,80 @@ class Warehouse:
     def with_deliveries_before(self, day: str | None) -> Self:
         """The same warehouse, seeing only raw files delivered before ``yyyy-MM`` or ``yyyy-MM-dd``; all for None."""
         other = copy.copy(self)
-        other._delivered_before = day
+        other.delivered_before = day
+        return other
+
+    def using(self, stand_ins: Mapping[str, DataFrame]) -> Self:
+        """The same warehouse with other rows in place of some datasets, such as only their new or their former ones."""
+        other = copy.copy(self)
+        other._stand_ins = self._stand_ins | dict(stand_ins)
         return other
 
     def raw(self, feed: str) -> DataFrame:
         """A feed as it arrived."""
         rows = self.feeds.read(feed)
-        return rows.where(f"_source_file < {literal(self._delivered_before)}") if self._delivered_before else rows
+        return rows.where(f"_source_file < {literal(self.delivered_before)}") if self.delivered_before else rows
 
     def input_digest(self, names: Iterable[str]) -> str:
         """A value that differs whenever the named datasets would be made from other raw files."""
         feeds = {feed.removeprefix("raw_") for name in names for feed in upstream(name) if feed.startswith("raw_")}
-        return f"{self.feeds.listing_digest(feeds)} before {self._delivered_before}"
+        return f"{self.feeds.listing_digest(feeds)} before {self.delivered_before}"
+
+    def made_from(self, name: str) -> dict[str, str]:
+        """What a dataset would now be made from: the editions of stored tables, raw files, and perhaps the clock."""
+        dataset = DATASETS[name]
+        sources = {CLOCK: self.settings.as_of.isoformat()} if dataset.dated or dataset.aged else {}
+        for source in dataset.inputs.split():
+            if source.startswith("raw_"):
+                sources[source] = self.input_digest([name])
+            elif self._is_served_from_table(source):
+                sources[source] = self.table(source).edition
+            else:
+                sources |= self.made_from(source)
+        return sources
 
     def read(self, name: str) -> DataFrame:
         """The rows of a dataset, of any other stored table, or of a feed named as ``raw_<feed>``."""
-        if name.startswith("raw_"):
-            return self.raw(name.removeprefix("raw_"))
-        if name not in DATASETS or self._is_served_from_table(name):
-            return self.table(name).read()
-        return DATASETS[name].compute(self)
+        return self._aged(name, self._rows(name, superseded=True))
 
-    def current(self, name: str) -> DataFrame:
-        """As :meth:`read`, but with only the newest version of each record. This is what other datasets are made of."""
-        dataset = DATASETS.get(name)
-        if isinstance(dataset, IncrementalTable) and self._is_served_from_table(name):
-            return dataset.current_rows(self.table(name))
-        return self.read(name)
+    def current(self, name: str, *, aged: bool = True) -> DataFrame:
+        """As :meth:`read`, but with only the newest version of each record. This is what other datasets are made of.
+
+        Unless ``aged``, the columns that a table derives from the clock are left out.
+        """
+        rows = self._rows(name, superseded=False)
+        return self._aged(name, rows) if aged else rows
 
     def table(self, name: str) -> StoredTable:
         """A stored table, whether or not it has been written yet."""
         return self._tables.setdefault(name, StoredTable(self.folder, name, layout_of(name)))
 
-    def update(self, name: str, *, incremental: bool = False, **notes: str) -> None:
-        """Write one table, in full or as an incremental run does, and remove the scratch data that this took."""
-        write = DATASETS[name].refresh if incremental else DATASETS[name].rebuild
+    def update(self, name: str, *, incremental: bool = False, tracked: bool = True, **notes: str) -> bool:
+        """Write one table, remove the scratch data that this took, and tell whether the table's data has changed.
+
+        Args:
+            name: The dataset.
+            incremental: Bring the table up to date instead of replacing it.
+            tracked: Compare and note what the table is made from, which takes a listing of the raw files. If not, the
+                table is written even if nothing has changed, and so it will be by the next refresh.
+            notes: Notes to store with the table.
+        """
+        dataset, table = DATASETS[name], self.table(name)
+        edition, before = table.edition, json.loads(table.note("made_from") or "{}")
+        now = self.made_from(name) if tracked else {}
+        notes["made_from"] = json.dumps(now)
         with discarding_steps(self.spark):
-            write(self, self.table(name), **notes)
+            if not incremental:
+                dataset.rebuild(self, table, **notes)
+            elif not tracked or now != before:
+                dataset.follow(partial(self._changes, before, now), self, table, **notes)
         self._updated.add(name)
+        return table.edition != edition
 
     def publish(self, *names: str) -> DataFrame:
         """Write the named tables in full, each after those it depends on, and return the first one named."""
         for wave in waves(names):
-            self.concurrently(self.update, wave)
+            self.concurrently(partial(self.update, tracked=False), wave)
         return self.read(names[0])
 
     def refresh(self, *names: str) -> None:
@@ -128,6 +166,33 @@ class Warehouse:
             futures = [pool.submit(inheritable_thread_target(self.spark)(work), name) for name in names]
             return [future.result() for future in futures]
 
+    def _rows(self, name: str, superseded: bool) -> DataFrame:
+        if name in self._stand_ins:
+            return self._stand_ins[name]
+        if name.startswith("raw_"):
+            return self.raw(name.removeprefix("raw_"))
+        if name in DATASETS and not self._is_served_from_table(name):
+            return DATASETS[name].compute(self)
+        stored = self.table(name).read()
+        return stored if superseded or name not in DATASETS else DATASETS[name].current_rows(stored)
+
+    def _aged(self, name: str, rows: DataFrame) -> DataFrame:
+        dataset = DATASETS.get(name)
+        return dataset.ageing(rows, self.settings.as_of) if isinstance(dataset, Table) and dataset.ageing else rows
+
+    def _changes(self, before: dict[str, str], now: dict[str, str]) -> Changes | None:
+        """How the current rows of stored tables have changed. None if anything else has, or if that is not known."""
+        changed = [name for name in now if now[name] != before.get(name)]
+        if not changed or before.keys() != now.keys() or not DATASETS.keys() >= set(changed):
+            return None
+        changes = {}
+        for name in changed:
+            if (change := self.table(name).since(before[name])) is None:
+                return None
+            frames = map(DATASETS[name].current_rows, (change.before, change.removed, change.added))
+            changes[name] = Change(*frames, change.is_append)
+        return changes
+
     def _is_served_from_table(self, name: str) -> bool:
         trusted = self._trusts_earlier_runs or name in self._updated
         return trusted and isinstance(DATASETS[name], Table) and self.table(name).exists()

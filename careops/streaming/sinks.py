@@ -15,7 +15,7 @@ from careops.domains import audit, notifications, transport
 from careops.functions import holds, null_safe_one_of
 from careops.operators.history import versions_from_changes
 from careops.operators.latest import latest_per_key
-from careops.operators.merging import distinct_values, matching, newer_than_stored, not_matching, upsert
+from careops.operators.merging import distinct_values, looked_up, matching, newer_than_stored, not_matching, upsert
 from careops.operators.shaping import derive, project, stack
 from careops.plans.warehouse import Warehouse
 from careops.sources.scratch import materialize
@@ -34,11 +34,12 @@ class Sink(ABC):
 
 
 def _rivals(table: StoredTable, batch: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Some columns of the stored rows that share a key with the batch. This is a batch's one scan of the whole table.
+    """Some columns of the stored rows that share a key with the batch.
 
-    With the batch stored, Spark knows whether its keys fit a broadcast, and if so the table is not shuffled.
+    The table's files are sorted by the key and carry Bloom filters, so a small batch reads only a few pages. With
+    the batch stored, Spark knows whether its keys fit a broadcast, and if so the table is not shuffled either.
     """
-    return materialize(matching(table.read().select(*key, *columns, table.layout.partition_by), batch, key))
+    return materialize(looked_up(table.read().select(*key, *columns, table.layout.partition_by), batch, *key))
 
 
 def _replace(table: StoredTable, rows: DataFrame, outdated: DataFrame, key: Sequence[str]) -> None:
@@ -105,12 +106,11 @@ class CenterNotifications(Sink):
     def __init__(self, warehouse: Warehouse):
         self.output = warehouse.table("live_center_daily")
         self._current = warehouse.table("live_notification")
-        self._as_of = warehouse.settings.as_of
 
     def absorb(self, staged: DataFrame) -> None:
         key, recency = ["raw_id"], ["loaded_timestamp", "source_file"]
         batch = project(
-            notifications.cleanse_notifications(staged, self._as_of),
+            notifications.cleanse_notifications(staged),
             """raw_id loaded_timestamp source_file center_id sent_at is_delivered_flag is_read_flag is_failed_flag
             send_delay_minutes hours_to_read""",
             month="coalesce(trunc(sent_at, 'month'), last_day(scheduled_send_at))",
@@ -186,11 +186,11 @@ class ParticipantChanges(Sink):
             return
 
         people = materialize(project(states, "participant_id").distinct())
-        known = materialize(matching(self._log.read(), people, ["participant_id"]))
+        known = materialize(looked_up(self._log.read(), people, "participant_id"))
         news = newer_than_stored(states, known, key, ["_source_file"])
         _replace(self._log, news, matching(known, news, key), key)
 
-        before = materialize(matching(self.output.read(), people, ["participant_id"]))
+        before = materialize(looked_up(self.output.read(), people, "participant_id"))
         after = materialize(self._versions(upsert(known, news, key)))
         changed, outdated = not_matching(after, before, after.columns), not_matching(before, after, after.columns)
         _replace(self.output, changed, outdated, ["participant_id", "valid_from"])

@@ -11,21 +11,28 @@ import pytest
 
 from careops import Warehouse
 from careops.jobs import all_jobs, expected_sql
-from careops.jobs.builds import warehouse_refresh_cycle
+from careops.jobs.builds import warehouse_clock_advance, warehouse_refresh_cycle
 from careops.jobs.quality import published_table_checks
 from careops.operators.quality import NOT_NULL, ChecksFailed, require_passed
 from careops.plans.build import STATUS_TABLE, build, is_built
 from careops.plans.catalog import DATASETS, MAIN, stored, upstream, waves
 from careops.plans.checks import declared_checks
+from careops.plans.clock import day_dependent_tables
 from careops.sources.feeds import ALL_FEEDS, FEEDS
-from tests.support import RAW_TABLES, Landing, assert_matches_sql, rows
+from tests.support import RAW_TABLES, Landing, assert_matches_sql, at, rows
 
 VISIT_TABLES = ["silver_visit", "fact_visit", "fact_follow_up", "silver_notification"]
 
 # Jobs whose purpose is to carry state from run to run, or that are whole builds.
-KEEPING_STATE = """appointment_versioned_merge audit_feed_refresh caregiver_history_snapshots center_operations_merge
-    late_row_repair participant_dimension participant_history_snapshots roster_history_hard_deletes
-    trip_incremental_upsert warehouse_full_build warehouse_incremental_refresh warehouse_refresh_cycle""".split()
+KEEPING_STATE = """appointment_versioned_merge audit_feed_refresh caregiver_activity_merge caregiver_history_snapshots
+    center_operations_merge late_row_repair medication_upsert notification_versions participant_dimension
+    participant_history_backfill participant_history_snapshots roster_history_hard_deletes task_file_append
+    trip_incremental_upsert warehouse_clock_advance warehouse_full_build warehouse_incremental_refresh
+    warehouse_refresh_cycle""".split()
+
+# Tables that remember earlier runs, and so differ on purpose from what their inputs give now.
+REMEMBERING = """dim_caregiver dim_participant dim_participant_history fact_caregiver_activity history_caregiver
+    history_participant history_roster mart_center_operations""".split()
 
 
 def test_each_dataset_is_listed_after_its_inputs_and_every_feed_is_used():
@@ -98,8 +105,62 @@ def test_the_cycle_keeps_totals_and_statuses_and_repeating_it_changes_nothing(re
 
     assert_matches_sql(totals, expected_sql()["warehouse_refresh_cycle"], refreshed.raw_dir)
     assert [set(refreshed.warehouse().read(name).inputFiles()) for name in facts] == files
-    statuses = refreshed.warehouse().read("run_status").groupBy("run_at", "status").count()
-    assert rows(statuses, "status count") == [("written", len(stored(MAIN)))] * 3
+    statuses = refreshed.warehouse().read("run_status")
+    assert rows(statuses.groupBy("run_at").count(), "count") == [(len(stored(MAIN)),)] * 3
+    assert rows(statuses.selectExpr("month(run_at)", "status").distinct().where("status != 'unchanged'")) == [
+        (month, "written") for month in (1, 2, 12)
+    ]
+
+
+def _differing(kept: Warehouse, source: Warehouse, names: list[str]) -> list[str]:
+    """Those of the kept tables that do not hold what their rules give on the source."""
+
+    def differs(name: str) -> bool:
+        dataset = DATASETS[name]
+        due = dataset.compute(source)
+        due = dataset.ageing(due, source.settings.as_of) if dataset.ageing else due
+        columns = " ".join(f"round({column},9)" if kind == "double" else column for column, kind in due.dtypes)
+        return rows(kept.current(name), columns) != rows(due, columns)
+
+    return [name for name, found in zip(names, kept.concurrently(differs, names), strict=True) if found]
+
+
+def test_after_the_cycle_every_fact_and_mart_equals_a_recomputation_from_its_inputs(refreshed):
+    loaded = [name for name in stored(MAIN) if hasattr(DATASETS[name], "mark")]
+    names = [name for name in stored(MAIN) if name not in (*loaded, *REMEMBERING, "int_caregiver_days")]
+    assert _differing(refreshed.warehouse(), refreshed.warehouse(), names) == []
+
+
+def test_after_the_cycle_records_of_earlier_runs_have_the_dated_values_of_a_full_build(refreshed):
+    kept, full = refreshed.warehouse(), Warehouse(refreshed.spark, refreshed.raw_dir)
+
+    def compare(name: str) -> None:
+        built, version = full.read(name), DATASETS[name].version_key
+        loaded = kept.current(name).join(built, [version, "source_file"], "left_semi")
+        assert not loaded.where("processed_at < TIMESTAMP_NTZ '2024-02-01'").isEmpty()
+        assert set(rows(loaded.select(built.columns))) <= set(rows(built)), name
+
+    kept.concurrently(compare, [n for n in stored(MAIN) if DATASETS[n].ageing and hasattr(DATASETS[n], "version_key")])
+
+
+def test_a_stopped_clock_advance_ends_as_a_full_build_on_that_day_and_touches_nothing_else(landing, data_dir, stopping):
+    landing.raw_dir = str(data_dir / "sf0.001")
+    with stopping("clock_log", write=3):
+        landing.run(warehouse_clock_advance)
+    log = landing.run(warehouse_clock_advance)
+    assert assert_matches_sql(log, expected_sql()["warehouse_clock_advance"], landing.raw_dir) > 0
+
+    kept, full = (one.at(at("2024-03-01")) for one in (landing.warehouse(), Warehouse(landing.spark, landing.raw_dir)))
+    dated = [name for name in day_dependent_tables() if name not in ("history_caregiver", "dim_caregiver")]
+    assert _differing(kept, full, [*dated, "fact_visit", "silver_medication"]) == []
+    assert kept.table("history_caregiver").note("snapshots").count("2024-") == 3
+    rewritten = {name for name in stored(MAIN) if not kept.table(name).edition.startswith("1-")}
+    assert "mart_medication_adherence" in rewritten and "mart_caregiver_weekly" not in rewritten
+    assert rewritten <= set(day_dependent_tables())
+
+    written = set(Path(landing.settings.warehouse_dir).rglob("*"))
+    landing.run(warehouse_clock_advance)
+    assert set(Path(landing.settings.warehouse_dir).rglob("*")) == written
 
 
 def test_marts_count_a_record_once_although_its_versions_are_kept(refreshed):

@@ -1,10 +1,13 @@
 """The command line, from arguments to stored tables and exit status."""
 
+from datetime import date
+
 import pytest
 
 from careops.cli import main
 from careops.jobs import quality
 from careops.operators.quality import UNIQUE, Check
+from careops.plans import clock
 from tests.support import rows
 
 
@@ -37,6 +40,16 @@ def test_build_refresh_query_and_tidy_up(careops, landing, capsys):
     assert capsys.readouterr().out.count("/silver_visit/data/") == 2
 
 
+def test_advancing_the_clock_logs_what_changed_since_the_day_before(careops, landing, monkeypatch):
+    monkeypatch.setattr(clock, "day_dependent_tables", lambda: ["mart_provider_compliance"])
+    landing.add_empty_tables()
+    contract = {"provider_name": "Made up", "contract_start_date": date(2023, 1, 1)}
+    ends = ({"provider_id": str(day), "contract_end_date": date(2024, 1, day)} for day in (30, 31))
+    landing.deliver("provider", *ends, **contract)
+    assert careops("advance") == 0
+    assert rows(landing.warehouse().read("clock_log")) == [(date(2024, 2, 1), "contract_active", "31", False)]
+
+
 def test_stream_and_run_a_job_into_a_folder(careops, landing, spark, tmp_path):
     landing.deliver("transportation", {"transport_id": "T", "participant_id": "p"})
     assert careops("stream", "trips") == 0

@@ -14,13 +14,14 @@ from tests.support import RAW_TABLES, Landing, assert_matches_sql, rows, run_sql
 JOBS = all_jobs()
 STATEMENTS = expected_sql()
 
-# The refresh cycle is three whole builds. It is held to its statement where builds are tested.
-COMPARED = [name for name in STATEMENTS if name != "warehouse_refresh_cycle"]
+# These two are several whole builds each. They are held to their statements where builds are tested.
+COMPARED = [name for name in STATEMENTS if name not in ("warehouse_clock_advance", "warehouse_refresh_cycle")]
 
 # Jobs that take another path once nothing is small enough to broadcast.
-SIZE_DEPENDENT = """appointment_series assessment_visit_latency caregiver_daily_workload compliance_dashboard
-    fact_caregiver_activity follow_up_closure high_water_skipped_rows homecare_task_share identity_clusters silver_task
-    stream_participant_changes task_assignment_coverage task_daily_metrics visits_with_participant_history""".split()
+SIZE_DEPENDENT = """appointment_series assessment_trends assessment_visit_latency caregiver_daily_workload
+    compliance_dashboard credential_lapse_audit fact_caregiver_activity follow_up_closure high_water_skipped_rows
+    homecare_task_share identity_clusters participant_timeline silver_task stream_participant_changes
+    task_assignment_coverage task_daily_metrics visits_with_participant_history workload_change_feed""".split()
 
 # The number of rows that a job reports even when every feed is empty.
 ROWS_WITHOUT_DATA = {
@@ -38,7 +39,7 @@ ROWS_WITHOUT_DATA = {
 STATEFUL = """acute_visit_model appointment_series audit_feed_refresh center_operations_merge center_workload_forecast
     identity_clusters late_row_repair no_show_model organization_rollup participant_history_snapshots stream_audit_feed
     stream_center_notifications_daily stream_participant_changes stream_phi_access_hourly stream_trip_upsert
-    supervisor_chains trip_incremental_upsert""".split()
+    supervisor_chains task_file_append trip_incremental_upsert workload_change_feed""".split()
 
 
 def test_every_statement_belongs_to_a_job():

@@ -123,10 +123,6 @@ def test_a_licence_that_lapses_opens_a_version_but_a_new_name_does_not(landing):
     ]
 
 
-def _files(landing, name: str) -> set[str]:
-    return set(landing.warehouse().read(name).inputFiles())
-
-
 def test_facts_take_in_a_new_id_with_an_older_stamp(landing):
     for name, day in (("EARLY", "2024-01-10"), ("LATE", "2024-01-05")):
         landing.deliver("appointment", APPOINTMENT | {"appointment_id": name}, loaded=day)
@@ -157,13 +153,13 @@ def test_a_changed_appointment_rewrites_only_the_months_that_it_touches(landing)
     booked = [APPOINTMENT | {"appointment_id": f"A{n}", "scheduled_date": at(f"2023-0{n}-09")} for n in (1, 2, 3)]
     landing.deliver("appointment", *booked, loaded="2024-01-01")
     landing.run(fact_appointment)
-    before = _files(landing, "fact_appointment")
+    before = landing.files("fact_appointment")
     landing.run(fact_appointment)
-    assert _files(landing, "fact_appointment") == before
+    assert landing.files("fact_appointment") == before
 
     landing.deliver("appointment", booked[0] | {"scheduled_date": at("2023-02-10")})
     assert rows(landing.run(fact_appointment), "month(appointment_date)") == [(2,), (2,), (3,)]
-    assert _files(landing, "fact_appointment") & before == {file for file in before if "2023-03-01" in file}
+    assert landing.files("fact_appointment") & before == {file for file in before if "2023-03-01" in file}
 
 
 def test_credits_whose_key_has_vanished_stay_and_are_not_rewritten_again(landing):
@@ -176,12 +172,12 @@ def test_credits_whose_key_has_vanished_stay_and_are_not_rewritten_again(landing
         assignment = {"assignment_id": "1", "caregiver_id": caregiver, "participant_id": "P"}
         landing.deliver("caregiver_assignment", assignment, loaded=day)
         landing.warehouse().refresh("fact_caregiver_activity")
-    before = _files(landing, "fact_caregiver_activity")
+    before = landing.files("fact_caregiver_activity")
     landing.warehouse().refresh("fact_caregiver_activity")
 
     credits = landing.warehouse().read("fact_caregiver_activity")
     assert rows(credits, "caregiver_id") == [("FIRST",)] * 3 + [("SECOND",)] * 3
-    assert _files(landing, "fact_caregiver_activity") == before
+    assert landing.files("fact_caregiver_activity") == before
 
 
 def test_a_vanished_center_is_not_rolled_back_to_its_opening_figures(landing):
@@ -218,11 +214,11 @@ def test_a_stopped_repair_is_completed_and_a_repeated_one_changes_nothing(landin
     with stopping(stopped_at):
         repair_late_rows(landing.warehouse(), tables)
     repair_late_rows(landing.warehouse(), tables)
-    files = _files(landing, "silver_appointment")
+    files = landing.files("silver_appointment")
 
     assert rows(repair_late_rows(landing.warehouse(), tables), "raw_id defect") == [("A1", "stale"), ("A2", "missing")]
     assert rows(landing.warehouse().read("silver_appointment"), "appointment_status") == [("COMPLETED",)] * 2
-    assert _files(landing, "silver_appointment") == files
+    assert landing.files("silver_appointment") == files
 
 
 def test_writing_tables_leaves_no_scratch_data_behind(landing, spark):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from careops.jobs import expected_sql, streams
+from careops.plans.catalog import layout_of
 from careops.sources.feeds import FEEDS
 from careops.streaming import sinks
 from careops.streaming.runner import catch_up, start
@@ -50,16 +51,18 @@ def test_shuffled_and_redelivered_files_with_a_stop(landing, data_dir, stopping,
 
 
 def table_scans(frame: DataFrame) -> Iterator[tuple[str, bool]]:
-    """Each scan of a stream's table in a plan: the table's name, and whether the scan skips partitions."""
+    """Each scan of a stream's table in a plan: its name, and whether the scan skips by partition or by key."""
     leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
     for leaf in map(leaves.apply, range(leaves.size())):
         if leaf.getClass().getSimpleName() == "FileSourceScanExec":
             if table := re.search(r"/(live_\w+)/data/", leaf.relation().location().rootPaths().toString()):
-                yield table[1], leaf.partitionFilters().nonEmpty()
+                key = layout_of(table[1]).lookup_by
+                by_key = f"EqualNullSafe({key}," in leaf.metadata().apply("PushedFilters")
+                yield table[1], leaf.partitionFilters().nonEmpty() or by_key
 
 
 @pytest.mark.parametrize("sink", sinks.SINKS.values())
-def test_a_batch_scans_each_table_in_full_at_most_once(landing, data_dir, monkeypatch, sink):
+def test_a_batch_scans_no_table_in_full(landing, data_dir, monkeypatch, sink):
     table, warehouse, scans = FEEDS[sink.feed].table, landing.warehouse(), []
     feed = pq.read_table(data_dir / "sf0.001" / f"{table}.parquet")
     landing.add_file(table, feed[::2])
@@ -77,8 +80,7 @@ def test_a_batch_scans_each_table_in_full_at_most_once(landing, data_dir, monkey
     landing.add_file(table, feed[1::2])
     catch_up(warehouse, sink(warehouse))
 
-    in_full = [name for name, pruned in scans if not pruned]
-    assert scans and sorted(in_full) == sorted(set(in_full))
+    assert scans and [name for name, pruned in scans if not pruned] == []
 
 
 def test_a_group_vanishes_when_its_last_notification_moves_away(landing):
