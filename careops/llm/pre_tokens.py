@@ -1,14 +1,12 @@
 """Pre-tokens: the stretches of a text that a tokenizer splits into pieces independently of each other.
 
-Tokenizer libraries find pre-tokens far more slowly than Arrow compares strings. So texts are first cut wherever a space
-follows a visible character, which no pre-token spans, and the library sees each distinct cut only once. Every other
-boundary is the library's own, whatever its version of Unicode.
+Tokenizer libraries take microseconds to find a pre-token. For byte-level and SentencePiece models, whose rules are
+fixed, the borders are found on whole arrays instead, and the pre-tokens are views of the texts' own bytes.
 """
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple, Self
 
@@ -17,22 +15,50 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-# Stands for a special token that a text spells out. No real pre-token is empty.
-SPECIAL = ""
+# The English endings that byte-level tokenizers keep together with their apostrophe.
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 # A made-up text with the spacing on which a tokenizer that looks across words would give itself away.
 _PROBE = "  It's 12,5 km of the  road,\n\n to Zürich . \t«Мир труд» 你好 in the end.  "
 
 
+class Stretches(NamedTuple):
+    """Parts of several texts in order, beside the number of the text that owns each."""
+
+    strings: pa.Array
+    owners: np.ndarray
+
+
+class _Joined:
+    """The UTF-8 ``data`` of several texts, end to end, and the ``borders`` between them. A null text is empty."""
+
+    def __init__(self, texts: pa.Array):
+        texts = texts.cast(pa.string()).fill_null("")
+        _, offsets, content = texts.buffers()
+        borders = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        self.data, self.borders = np.frombuffer(content, np.uint8)[borders[0] : borders[-1]], borders - borders[0]
+
+    def cut_at(self, places: np.ndarray) -> Stretches:
+        """The stretches between ascending places, among which are all borders."""
+        strings = pa.StringArray.from_buffers(len(places) - 1, *map(pa.py_buffer, (places.astype(np.int32), self.data)))
+        return Stretches(strings, np.repeat(np.arange(len(self.borders) - 1), np.diff(places.searchsorted(self.borders))))
+
+    def cut_before_spaces(self, allowed_after: np.ndarray) -> Stretches:
+        """The stretches that begin at each space whose preceding byte is allowed."""
+        begins = np.zeros(len(self.data) + 1, bool)
+        begins[1:-1] = (self.data[1:] == 0x20) & allowed_after[:-1]
+        begins[self.borders] = True
+        return self.cut_at(np.flatnonzero(begins))
+
+
 class Vocabulary(ABC):
     """A loaded tokenizer, taken apart into its two steps."""
 
-    prefix = ""
-
     @abstractmethod
-    def pre_tokens(self, cut: str) -> list[str]:
-        """The pre-tokens of a stretch of text."""
+    def pre_tokens(self, texts: pa.Array) -> Stretches:
+        """The pre-tokens of the texts. A special token that a text spells out is one."""
 
     @abstractmethod
     def pieces(self, pre_token: str) -> int:
@@ -44,44 +70,112 @@ class Vocabulary(ABC):
 
 
 class _JsonVocabulary(Vocabulary):
-    def __init__(self, content: bytes):
-        self._tokenizer = Tokenizer.from_buffer(content)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._model, self._normalizer = self._tokenizer.model, self._tokenizer.normalizer
-        self._splitter = self._tokenizer.pre_tokenizer
-        added = self._tokenizer.get_added_tokens_decoder().values()
+    """Any tokenizer of ``tokenizers``. The library itself splits each distinct word."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        added = tokenizer.get_added_tokens_decoder().values()
         if any(t.lstrip or t.rstrip or t.single_word or t.normalized or " " in t.content for t in added):
             raise ValueError("Added tokens that depend on the text around them cannot be counted by pre-token")
-        longest_first = sorted((token.content for token in added), key=len, reverse=True)
-        self._specials = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        self._specials = {token.content for token in added}
+        longest_first = sorted(self._specials, key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def pre_tokens(self, cut: str) -> list[str]:
-        stretches = self._specials.split(cut)
-        found = [SPECIAL] * (len(stretches) - 1)
-        for stretch in filter(None, stretches):
-            normal = self._normalizer.normalize_str(stretch) if self._normalizer else stretch
-            found += [text for text, _ in self._splitter.pre_tokenize_str(normal)] if self._splitter else [normal]
-        return found
+    def pre_tokens(self, texts: pa.Array) -> Stretches:
+        joined = _Joined(texts)
+        words, owners = joined.cut_before_spaces((joined.data > 0x20) & (joined.data < 0x7F))
+        distinct = words.dictionary_encode()
+        split = pa.array(map(self._split, distinct.dictionary.to_pylist()), pa.list_(pa.string())).take(distinct.indices)
+        return Stretches(split.flatten(), owners[pc.list_parent_indices(split).to_numpy()])
 
     def pieces(self, pre_token: str) -> int:
-        return 1 if pre_token == SPECIAL else len(self._model.tokenize(pre_token))
+        return 1 if pre_token in self._specials else len(self._model.tokenize(self._spelled(pre_token)))
 
     def length(self, text: str) -> int:
         return len(self._tokenizer.encode(text, add_special_tokens=False))
 
+    def _spelled(self, pre_token: str) -> str:
+        return pre_token
+
+    def _split(self, word: str) -> list[str]:
+        stretches = self._special.split(word)
+        found = stretches[1::2]
+        for stretch in filter(None, stretches[::2]):
+            normal = self._normalizer.normalize_str(stretch) if self._normalizer else stretch
+            found += [text for text, _ in self._splitter.pre_tokenize_str(normal)] if self._splitter else [normal]
+        return found
+
+
+class _ByteLevelVocabulary(_JsonVocabulary):
+    """A pre-token is a contraction, a run of white space, or a run of one other kind after at most one space.
+
+    The library is asked for the kind of each character that turns up, so its version of Unicode is the one that counts.
+    """
+
+    _UNKNOWN, _BLANK, _EXAMPLES = 0, 1, {2: "a", 3: "1", 4: "!"}
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        self._kinds = np.full(0x110000, self._UNKNOWN, np.uint8)
+        # The vocabulary spells each byte that does not print as the next free character from U+0100 on.
+        unprintable = (byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20)
+        self._alphabet = {byte: 0x100 + number for number, byte in enumerate(unprintable)}
+
+    def pre_tokens(self, texts: pa.Array) -> Stretches:
+        joined = _Joined(texts)
+        text = str(joined.data, "utf-8")
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        places = np.flatnonzero(np.append(joined.data & 0xC0 != 0x80, True))
+        borders = places.searchsorted(joined.borders).tolist()
+        specials = [found.span() for ends in pairwise(borders) for found in self._special.finditer(text, *ends)]
+        walls = np.zeros(len(places), bool)
+        walls[[*borders, *(end for span in specials for end in span)]] = True
+
+        kinds, begins = self._kinds_of(points), walls.copy()
+        last_blank = (kinds[:-1] == self._BLANK) & (kinds[1:] != self._BLANK) & ~walls[1:-1]
+        begins[1:-1] |= (kinds[:-1] != kinds[1:]) & ~(last_blank & (points[:-1] == 0x20))
+        begins[:-2] |= last_blank
+        apostrophes = np.flatnonzero(begins[:-1] & (points == ord("'")))
+        for ending in CONTRACTIONS:
+            ends = apostrophes + 1
+            for letter in ending:
+                ends = ends[~walls[ends] & (points.take(ends, mode="clip") == ord(letter))] + 1
+            begins[ends - len(ending)], begins[ends] = False, True
+        for start, end in specials:
+            begins[start + 1 : end] = False
+        return joined.cut_at(places[begins])
+
+    def _spelled(self, pre_token: str) -> str:
+        return pre_token.encode().decode("latin-1").translate(self._alphabet)
+
+    def _kinds_of(self, points: np.ndarray) -> np.ndarray:
+        kinds = self._kinds.take(points)
+        unknown = np.unique(points[kinds == self._UNKNOWN]).tolist()
+        for point in unknown:
+            joining = (kind for kind, example in self._EXAMPLES.items() if len(self._split(example + chr(point))) == 1)
+            self._kinds[point] = next(joining, self._BLANK)
+        return self._kinds.take(points) if unknown else kinds
+
 
 class _PieceVocabulary(Vocabulary):
-    """Most models put a space before a text. A pre-token is then counted behind a letter, where it gets no second one."""
+    """A pre-token is a word with the spaces before it.
+
+    Most models put a space before a text. A pre-token is then counted behind a letter, where it gets no second one.
+    """
 
-    def __init__(self, content: bytes):
-        self._model = SentencePieceProcessor(model_proto=content)
-        adds_space = self._model.id_to_piece(self._model.encode("a")[0]).startswith("\u2581")
-        self.prefix, self._lead = (" ", "a") if adds_space else ("", "")
+    def __init__(self, model: SentencePieceProcessor):
+        self._model = model
+        self._lead = "a" if model.id_to_piece(model.encode("a")[0]).startswith("\u2581") else ""
         self._lead_pieces = self.length(self._lead)
 
-    def pre_tokens(self, cut: str) -> list[str]:
-        return [cut]
+    def pre_tokens(self, texts: pa.Array) -> Stretches:
+        if self._lead:
+            texts = texts.cast(pa.string())
+            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+        joined = _Joined(texts)
+        # U+2581, the model's own sign for a space, ends in the byte 0x81.
+        return joined.cut_before_spaces((joined.data != 0x20) & (joined.data != 0x81))
 
     def pieces(self, pre_token: str) -> int:
         return self.length(self._lead + pre_token) - self._lead_pieces
@@ -90,6 +184,23 @@ class _PieceVocabulary(Vocabulary):
         return len(self._model.encode(text))
 
 
+class Frequencies(NamedTuple):
+    """How often each of several texts holds each pre-token: text ``owners[i]`` has ``counts[i]`` of ``indices[i]``."""
+
+    pre_tokens: pa.Array
+    owners: np.ndarray
+    indices: np.ndarray
+    counts: np.ndarray
+
+
+def frequencies(texts: pa.Array, vocabulary: Vocabulary) -> Frequencies:
+    """Count the pre-tokens of each text."""
+    strings, owners = vocabulary.pre_tokens(texts)
+    distinct = strings.dictionary_encode()
+    pairs, counts = np.unique(owners << 32 | distinct.indices.to_numpy(), return_counts=True)
+    return Frequencies(distinct.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, counts)
+
+
 class TokenizerFile(NamedTuple):
     """The content of a ``.json`` file of ``tokenizers`` or a ``.model`` file of ``sentencepiece``, for tasks to load."""
 
@@ -101,58 +212,20 @@ class TokenizerFile(NamedTuple):
         """Read a file, and refuse a tokenizer whose tokens are seen to span words."""
         file = cls(Path(path).suffix, Path(path).read_bytes())
         vocabulary = file.load()
-        found = frequencies(pa.array([_PROBE]), vocabulary.prefix, vocabulary.pre_tokens)
-        pieces = np.array([vocabulary.pieces(pre_token) for pre_token in found.pre_tokens.to_pylist()])
-        if pieces[found.indices] @ found.counts != vocabulary.length(_PROBE):
-            raise ValueError(f"The tokens of {path} depend on neighbouring words, so they cannot be counted by pre-token")
+        pre_tokens = vocabulary.pre_tokens(pa.array([_PROBE])).strings.to_pylist()
+        if sum(map(vocabulary.pieces, pre_tokens)) != vocabulary.length(_PROBE):
+            raise ValueError(f"The tokens of {path} depend on neighbouring words and cannot be counted by pre-token")
         return file
 
     def load(self) -> Vocabulary:
         """The tokenizer, ready for use in this process."""
-        kinds = {".json": _JsonVocabulary, ".model": _PieceVocabulary}
-        if self.suffix not in kinds:
-            raise ValueError(f"A tokenizer file ends in {' or '.join(kinds)}, not in {self.suffix!r}")
-        return kinds[self.suffix](self.content)
-
-
-class Frequencies(NamedTuple):
-    """How often each of several texts holds each pre-token: text ``owners[i]`` has ``counts[i]`` of ``indices[i]``."""
-
-    pre_tokens: pa.Array
-    owners: np.ndarray
-    indices: np.ndarray
-    counts: np.ndarray
-
-
-def frequencies(texts: pa.Array, prefix: str, split: Callable[[str], list[str]]) -> Frequencies:
-    """Count the pre-tokens of each text. ``prefix`` is put before every text that is not empty."""
-    cuts, owners = _cuts(texts, prefix)
-    distinct = cuts.dictionary_encode()
-    found = list(map(split, distinct.dictionary.to_numpy(zero_copy_only=False)))
-    pre_tokens = pa.array(list(chain.from_iterable(found)), pa.string()).dictionary_encode()
-
-    # Each occurrence of a cut is replaced by that cut's run of pre-tokens.
-    sizes, which = np.fromiter(map(len, found), np.int64, len(found)), distinct.indices.to_numpy()
-    repeats = sizes[which]
-    places = np.arange(repeats.sum()) + np.repeat(np.cumsum(sizes)[which] - np.cumsum(repeats), repeats)
-    pairs, counts = np.unique(np.repeat(owners, repeats) << 32 | pre_tokens.indices.to_numpy()[places], return_counts=True)
-    return Frequencies(pre_tokens.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, counts)
-
-
-def _cuts(texts: pa.Array, prefix: str) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that follows a visible character, and the number of the text of each cut."""
-    texts = texts.cast(pa.string()).fill_null("")
-    if prefix:
-        texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(prefix, texts, ""))
-    _, offsets, content = texts.buffers()
-    borders = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(content, np.uint8)
-    spaces = np.flatnonzero(data[borders[0] : borders[-1]] == 0x20) + borders[0]
-
-    # Printable ASCII, or U+00C0 to U+07FF, among which there is no white space. Elsewhere the library does the cutting.
-    last, lead = data.take(spaces - 1, mode="clip"), data.take(spaces - 2, mode="clip")
-    visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-    ends = np.sort(np.concatenate([borders, spaces[visible].astype(np.int32)]), kind="stable")
-    ends = ends[np.diff(ends, prepend=-1) > 0]
-    cuts = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), content)
-    return cuts, np.repeat(np.arange(len(texts)), np.diff(ends.searchsorted(borders)))
+        if self.suffix == ".model":
+            return _PieceVocabulary(SentencePieceProcessor(model_proto=self.content))
+        if self.suffix != ".json":
+            raise ValueError(f"A tokenizer file ends in .json or .model, not in {self.suffix!r}")
+        tokenizer = Tokenizer.from_buffer(self.content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        splitter = tokenizer.pre_tokenizer
+        plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+        return _ByteLevelVocabulary(tokenizer) if plain and not tokenizer.normalizer else _JsonVocabulary(tokenizer)

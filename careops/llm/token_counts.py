@@ -7,7 +7,7 @@ inside the tasks that read the texts. Only the frequencies of the others are shu
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,9 @@ from careops.llm.pre_tokens import Frequencies, TokenizerFile, frequencies
 from careops.operators.joins import spread_join
 from careops.operators.shaping import derive, project, stack, summarize
 
-# Longer pre-tokens are neither sent to all tasks nor remembered by one, which bounds both in bytes.
+# Longer pre-tokens are not sent to all tasks, which bounds that list in bytes.
 SHORT_PRE_TOKEN = 64
-REMEMBERED_CUTS = 1 << 17
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _SETTLED = "doc_id long, n_bytes long, n_tokens long, rare array<struct<pre_token: string, frequency: long>>"
 
@@ -77,14 +76,9 @@ def pre_token_pieces(docs: DataFrame, file: TokenizerFile) -> DataFrame:
 
 def _in_slices(file: TokenizerFile, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Frequencies]]:
     vocabulary = file.load()
-    remembered = lru_cache(REMEMBERED_CUTS)(vocabulary.pre_tokens)
-
-    def split(cut: str) -> list[str]:
-        return remembered(cut) if len(cut) <= SHORT_PRE_TOKEN else vocabulary.pre_tokens(cut)
-
     for batch in batches:
         for part in slices(batch["text"], SLICE_BYTES):
-            yield batch[part], frequencies(batch["text"][part], vocabulary.prefix, split)
+            yield batch[part], frequencies(batch["text"][part], vocabulary)
 
 
 @returning_memory

@@ -23,7 +23,8 @@ FILES = [TOKENIZER, "word_bpe_49k.json", "piece_bpe_32k.model"]
 # Made-up fragments on whose borders pre-tokens are easily misjudged.
 FRAGMENTS = [
     *"ab Z9 '.\n\t\r\x0b\x1c\x00\x7f\x85\xa0éßИΣ́ ᠎  　你😀▁\U0001e4d0",
-    *("  ", " \n ", "'s", "'LL", " the", "<|endoftext|>", "<|startoftext|>", "<|endof", "<s>", "</s>"),
+    *("  ", " \n ", "'s", "'LL", "'l", "l", "re", "d", " the", "\xad"),
+    *("<|endoftext|>", "<|startoftext|>", "<|endof", "text|>", "<s>", "</s>"),
 ]
 
 
@@ -49,7 +50,7 @@ def test_pieces_of_pre_tokens_add_up_to_the_encoding(name):
     texts = [*ODD_TEXTS, *(jumble(random) for _ in range(20_000))]
     vocabulary = TokenizerFile.read(path_of(name)).load()
 
-    found = frequencies(pa.array(["left out", *texts])[1:], vocabulary.prefix, vocabulary.pre_tokens)
+    found = frequencies(pa.array(["left out", *texts])[1:], vocabulary)
 
     pieces = np.array([vocabulary.pieces(pre_token) for pre_token in found.pre_tokens.to_pylist()])
     totals = np.bincount(found.owners, pieces[found.indices] * found.counts, len(texts))
@@ -80,7 +81,7 @@ def test_sample_documents_get_the_counts_of_the_library(spark, data_dir):
 def test_a_pre_token_is_split_into_pieces_once(spark, tmp_path):
     docs = table(spark, tmp_path, "documents", [(1, "go go go"), (2, "go zzyzx"), (3, "go go")])
     pieces = pre_token_pieces(docs, TokenizerFile.read(path_of(TOKENIZER)))
-    assert rows(pieces) == [("go", 3, 1), ("Ġgo", 2, 1), ("Ġzzyzx", 1, 3)]
+    assert rows(pieces) == [(" go", 2, 1), (" zzyzx", 1, 3), ("go", 3, 1)]
 
 
 @pytest.mark.parametrize("records", [[], [(1, None), (2, "")]])
