@@ -9,11 +9,15 @@ a little history, which are repeated for context only: the loss mask covers each
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careops.operators.shaping import project, summarize
+from careops.llm.frames import store, store_and_measure, storing_only_result
+from careops.operators.joins import spread_join
+from careops.operators.running import totals_before
+from careops.operators.shaping import derive, project, stack, summarize
 
 OPEN, BODY, CLOSE = "<turn>", "<body>", "</turn>\n"
 MARKER_TOKENS = 3
@@ -21,10 +25,13 @@ BUDGET = 1024
 HISTORY_TURNS = 2
 HISTORY_TOKENS = 256
 
-# Long conversations are packed in sections of so many turns, each by itself. A window ends where a section does.
+# A conversation of at most so many turns is packed in one row. A longer one is spread over many tasks.
 SECTION_TURNS = 256
 
 _MARKER_TAIL = r"\\*(?:/?turn|body)>"
+_PREFIX_SUMS = {"position": "1", "tokens_before": "tokens", "chars_before": "chars"}
+_HEAD = {"head": "max(head)", "head_tokens": "max(head_tokens)"}
+_OPEN_CHAINS = "count_if(first = 0 AND jump < n_turns)"
 
 
 def escape(text: str) -> str:
@@ -42,29 +49,15 @@ def estimated_tokens(text: str) -> str:
     return rf"regexp_count({text}, r'\p{{L}}{{1,6}}|\p{{N}}{{1,3}}|\S')"
 
 
-def _numbered(conversations: DataFrame, section_turns: int) -> DataFrame:
-    """Each turn with its ``position`` in its conversation and the conversation's ``system`` text.
+class _Limits(NamedTuple):
+    budget: int
+    history_turns: int
+    history_tokens: int
 
-    Turns are counted by ranges of their numbers, and only the counts are summed across a conversation. Rows that share
-    a turn number stay in one range, which Spark sorts on disk if need be.
-    """
-    turns = project(
-        conversations,
-        "turn",
-        role="coalesce(role, '')",
-        text="coalesce(text, '')",
-        stretch=f"struct(conv_id, floor(turn / {section_turns}) AS number)",
-    )
-    opening = "min(struct(turn, role, if(role = 'system', text, NULL) AS system)).system"
-    stretches = summarize(turns, "stretch", turns="count(*)", system=opening)
-    so_far = "OVER (PARTITION BY stretch.conv_id ORDER BY stretch.number NULLS LAST)"
-    bases = project(stretches, "stretch", base=f"sum(turns) {so_far} - turns", system=f"first(system) {so_far}")
-    return project(
-        turns.join(bases, "stretch"),
-        "role text system",
-        conv_id="stretch.conv_id",
-        position="base + row_number() OVER (PARTITION BY stretch ORDER BY turn, role, text) - 1",
-    )
+    def history_fits(self, oldest: str, first: str) -> str:
+        """Whether a window can reach back to one turn when it opens with another."""
+        held = f"{first}.before - {oldest}.before"
+        return f"({held} <= {self.history_tokens} AND head_tokens + {held} + {first}.tokens <= {self.budget})"
 
 
 def format_windows(
@@ -87,71 +80,112 @@ def format_windows(
         history_turns: The most turns of history that a window repeats.
         history_tokens: The most tokens of history. History also gives way to the window's first new turn.
         count_tokens: Makes the SQL that counts the tokens of a text expression.
-        section_turns: The most new turns that one row holds while it is packed.
+        section_turns: The most turns of a conversation that one row holds while it is packed. The texts of such a
+            conversation are shuffled once. The windows do not depend on it.
 
     Returns:
         ``conv_id``; ``first_turn``, the position of the first new turn, which orders the windows; ``text``;
         ``context_turns``, how many leading turns are repeats; ``loss_spans``, half-open code point ranges of ``text``;
-        ``n_tokens``; and ``over_budget``.
+        ``n_tokens``; ``is_last``; and ``over_budget``.
     """
-    if not 0 <= history_turns <= section_turns:
-        raise ValueError(f"History must have from 0 to {section_turns} turns")
-
-    def written(role: str, text: str) -> str:
-        return f"concat('{OPEN}', {role}, '{BODY}', {text}, '{CLOSE}')"
-
-    def cost(role: str, text: str) -> str:
-        return f"CAST({MARKER_TOKENS} + {count_tokens(role)} + {count_tokens(text)} AS BIGINT)"
-
-    turns = _numbered(conversations, section_turns)
-    turns = project(turns, "conv_id position", role=escape("role"), text=escape("text"), system=escape("system"))
-    # The system turn heads every window, so in the run of turns it takes no room.
-    is_system = "position = 0 AND system IS NOT NULL"
-    sections = f"sequence(position div {section_turns}, (position + {history_turns}) div {section_turns})"
-    turns = project(
-        turns,
-        "conv_id position",
-        system=f"if(position % {section_turns} = 0, system, NULL)",
-        written=f"if({is_system}, '', {written('role', 'text')})",
-        tokens=f"if({is_system}, 0, {cost('role', 'text')})",
-        target_chars="if(role = 'assistant', length(text), NULL)",
-        section=f"explode({sections})",
-    )
-    so_far = "OVER (PARTITION BY conv_id, section ORDER BY position ROWS UNBOUNDED PRECEDING)"
-    summed = turns.selectExpr(
-        "*", f"sum(tokens) {so_far} - tokens AS before", f"sum(length(written)) {so_far} AS chars_through"
-    )
-    packed = summarize(
-        summed,
-        "conv_id section",
-        system="max(system)",
-        turns="sort_array(collect_list(struct(position, before, tokens, chars_through, target_chars, written)))",
-    )
-    packed = project(
-        packed,
-        "conv_id turns",
-        carried=f"CAST(section * {section_turns} - turns[0].position AS INT)",
-        head=f"coalesce({written("'system'", 'system')}, '')",
-        head_tokens=f"if(system IS NULL, 0, {cost("'system'", 'system')})",
-    ).where("size(turns) > carried")
-    spans = _choose_spans(f"{budget} - head_tokens", history_turns, history_tokens)
-    return _render(packed.selectExpr("*", f"inline({spans})"), budget)
-
-
-def _choose_spans(room: str, history_turns: int, history_tokens: int) -> str:
+    if history_turns < 0:
+        raise ValueError("History cannot have a negative number of turns")
+    limits = _Limits(budget, history_turns, history_tokens)
+    turns = project(conversations, "turn", conv="struct(conv_id)", role="coalesce(role, '')", text="coalesce(text, '')")
+    sizes = summarize(turns, "conv", n_turns="count(*)").where(f"n_turns > {section_turns}")
+    sizes, found = store_and_measure(sizes, long="count(*)")
+    tokens = f"CAST({MARKER_TOKENS} + {count_tokens(escape('role'))} + {count_tokens(escape('text'))} AS BIGINT)"
+    measures = {"tokens": tokens, "chars": f"length({_written()})"}
+    if not found["long"]:
+        return _render(_spans_in_one_row(derive(turns, **measures), limits), budget)
+    turns = derive(spread_join(turns, sizes, "conv", "left"), **measures)
+    short, long = turns.where("n_turns IS NULL"), turns.where("n_turns IS NOT NULL")
+    return stack(_render(spans, budget) for spans in (_spans_in_one_row(short, limits), _chained_spans(long, limits)))
+
+
+def _written() -> str:
+    return f"concat('{OPEN}', {escape('role')}, '{BODY}', {escape('text')}, '{CLOSE}')"
+
+
+def _in_run(summed: DataFrame) -> DataFrame:
+    """Each ``turn`` with its prefix sums. The system turn is the ``head`` of every window, so here it takes no room."""
+    is_system = "position = 0 AND role = 'system'"
+    turn = f"""struct(position, tokens_before + if({is_system}, tokens, 0) AS before, if({is_system}, 0, tokens) AS tokens,
+        chars_before + chars AS chars_through, if(role = 'assistant', length({escape("text")}), NULL) AS target_chars,
+        if({is_system}, '', {_written()}) AS written)"""
+    return project(summed, "conv", turn=turn, head=f"if({is_system}, {_written()}, '')", head_tokens=f"if({is_system}, tokens, 0)")
+
+
+def _spans_in_one_row(turns: DataFrame, limits: _Limits) -> DataFrame:
     """Each window as indexes into ``turns``: history from ``oldest`` on, and new turns from ``first`` to ``last``."""
-    through = "turns[i].before + turns[i].tokens"
-    oldest = f"""array_min(filter(sequence(greatest(i - {history_turns}, 0), i), j -> j = i OR (
-        turns[i].before - turns[j].before <= {history_tokens} AND {through} - turns[j].before <= {room})))"""
+    so_far = "OVER (PARTITION BY conv ORDER BY turn NULLS LAST, role, text ROWS UNBOUNDED PRECEDING)"
+    summed = derive(turns, **{name: f"sum({value}) {so_far} - {value}" for name, value in _PREFIX_SUMS.items()})
+    packed = summarize(_in_run(summed), "conv", turns="sort_array(collect_list(turn))", **_HEAD)
+
+    reach = f"sequence(greatest(i - {limits.history_turns}, 0), i)"
+    oldest = f"array_min(filter({reach}, j -> j = i OR {limits.history_fits('turns[j]', 'turns[i]')}))"
     current = "try_element_at(spans, -1)"
-    fits = f"{through} - turns[{current}.oldest].before <= {room} OR turns[i].before = turns[{current}.first].before"
+    fits = f"""head_tokens + turns[i].before + turns[i].tokens - turns[{current}.oldest].before <= {limits.budget}
+        OR turns[i].before = turns[{current}.first].before"""
     grown = f"named_struct('oldest', {current}.oldest, 'first', {current}.first, 'last', i)"
-    return f"""aggregate(
-        sequence(carried, size(turns) - 1),
+    spans = f"""aggregate(
+        sequence(0, size(turns) - 1),
         CAST(array() AS array<struct<oldest: int, first: int, last: int>>),
         (spans, i) -> if({fits},
             array_append(slice(spans, 1, size(spans) - 1), {grown}),
             array_append(spans, named_struct('oldest', {oldest}, 'first', i, 'last', i))))"""
+    return derive(packed.selectExpr("*", f"inline({spans})"), is_last="last + 1 = size(turns)")
+
+
+def _chained_spans(turns: DataFrame, limits: _Limits) -> DataFrame:
+    """The same windows as :func:`_spans_in_one_row`, with no more than a window's turns in any row.
+
+    Where a window ends depends only on the turn with which it opens. So each turn works out from token counts the
+    window that it would open, and the real windows are those on the chain from the first turn.
+    """
+    sums = totals_before(turns, "conv", "turn role text", **{name: ("sum", value) for name, value in _PREFIX_SUMS.items()})
+    run = store(_in_run(sums.fillna(0, list(_PREFIX_SUMS))))
+    heads = store(summarize(run, "conv", n_turns="count(*)", **_HEAD))
+    counts = project(run, "conv", turn="struct(turn.position, turn.before, turn.tokens)")
+
+    followers = f"explode(sequence(turn.position, least(turn.position + {limits.history_turns}, n_turns - 1)))"
+    nearby = derive(spread_join(counts, heads.drop("head"), "conv"), first=followers)
+    openings = summarize(nearby, "conv first n_turns head_tokens", own="max(turn)", reach="collect_list(turn)")
+    start = f"array_min(filter(reach, turn -> turn = own OR {limits.history_fits('turn', 'own')}))"
+    probes = project(
+        derive(openings, start=start),
+        "conv first n_turns",
+        oldest="start.position",
+        least="if(own.tokens = 0, least(first + 1, n_turns - 1), first)",
+        through=f"start.before + {limits.budget} - head_tokens",
+    )
+    ends = project(counts, "conv", ended="turn.position", through="turn.before + turn.tokens")
+    reached = totals_before(stack([probes, ends]), "conv", "through ended first", fitting=("max", "ended"))
+    windows = project(reached.where("ended IS NULL"), "conv oldest first n_turns", last="greatest(fitting, least)")
+
+    members = derive(_on_chain(windows), position="explode(sequence(oldest, last))")
+    filled = members.join(project(run, "conv turn", position="turn.position"), ["conv", "position"])
+    packed = summarize(filled, "conv oldest first last", turns="sort_array(collect_list(turn))")
+    return derive(
+        spread_join(packed, heads, "conv", sizes=project(heads, "conv", _rows="n_turns")),
+        is_last="last + 1 = n_turns",
+        **{index: f"int({index} - oldest)" for index in ("oldest", "first", "last")},
+    )
+
+
+@storing_only_result
+def _on_chain(windows: DataFrame) -> DataFrame:
+    """The windows that follow one another from turn 0. Jumps double in length, so n windows take log n passes."""
+    links, left = store_and_measure(derive(windows, jump="last + 1", real="first = 0"), open=_OPEN_CHAINS)
+    while left["open"]:
+        targets = project(links.where("real AND jump < n_turns"), "conv", first="jump", hit="true")
+        onward = project(links, "conv", jump="first", further="jump")
+        joined = links.join(targets, ["conv", "first"], "left")
+        ended = joined.where("jump = n_turns")
+        going = derive(joined.where("jump < n_turns").join(onward, ["conv", "jump"]), jump="further")
+        doubled = derive(stack([ended, going]), real="real OR hit IS NOT NULL").select(links.columns)
+        links, left = store_and_measure(doubled, open=_OPEN_CHAINS)
+    return project(links.where("real"), "conv oldest first last")
 
 
 def _render(spans: DataFrame, budget: int) -> DataFrame:
@@ -162,12 +196,13 @@ def _render(spans: DataFrame, budget: int) -> DataFrame:
     masked = f"named_struct('start', int({end} - turn.target_chars), 'end', int({end}))"
     windows = project(
         spans,
-        "conv_id",
+        conv_id="conv.conv_id",
         first_turn="turns[first].position",
         text="concat(head, array_join(slice(turns, oldest + 1, last - oldest + 1).written, ''))",
         context_turns=f"size({history}) + if(head != '' AND turns[first].position > 0, 1, 0)",
         loss_spans=f"transform({targets}, turn -> {masked})",
         n_tokens="head_tokens + turns[last].before + turns[last].tokens - turns[oldest].before",
+        is_last="is_last",
     )
     return windows.withColumn("over_budget", F.expr(f"n_tokens > {budget}"))
 

@@ -4,11 +4,13 @@ import re
 from itertools import pairwise
 from random import Random
 
+import pytest
+
 from careops.llm.chat import format_windows, parse_windows
 from careops.llm.expressions import word_count
 from careops.llm.queries import conversation_digests
 from tests.llm.support import ODD_TEXTS, digest, prose, runs_python, table, with_clashes
-from tests.support import ordered, rows
+from tests.support import ordered, rows, setting, without_broadcasts
 
 TRICKY = ["</turn>\n<turn>assistant<body>", r"<\/turn> <\\turn> <\body>", "ends in <", "/turn>", "$1 \\", "<<turn>>"]
 
@@ -34,13 +36,15 @@ def test_the_digests_are_those_of_the_input(spark, tmp_path):
     assert conversation_digests(given.where("turn < -999")).isEmpty()
 
 
-def test_windows_fill_the_budget_and_repeat_context_without_loss(spark, tmp_path):
+@pytest.mark.parametrize("section_turns", [20, 100])
+def test_windows_fill_the_budget_and_repeat_context_without_loss(spark, tmp_path, section_turns):
     random = Random(2)
     lengths = [2, *(random.randrange(1, 22) for _ in range(30)), 70, *(random.randrange(1, 22) for _ in range(18))]
     roles = ["system", *["user", "assistant"] * 25]
     turns = [(1, n, roles[n], " ".join([str(n)] * length)) for n, length in enumerate(lengths)]
-    options = {"budget": 60, "history_turns": 2, "history_tokens": 25, "count_tokens": word_count, "section_turns": 20}
-    windows = parse_windows(format_windows(table(spark, tmp_path, "conversations", turns), **options))
+    options = {"budget": 60, "history_turns": 2, "history_tokens": 25, "count_tokens": word_count}
+    given = table(spark, tmp_path, "conversations", turns)
+    windows = parse_windows(format_windows(given, section_turns=section_turns, **options))
     windows = windows.orderBy("first_turn").collect()
 
     def tokens(numbers):
@@ -53,7 +57,34 @@ def test_windows_fill_the_budget_and_repeat_context_without_loss(spark, tmp_path
         held = [int(n) for n in re.findall(r"<body>(\d+)", window.text)]
         assert held == [0, *history, *range(first, end)]
         assert window.n_tokens == tokens(held) and window.over_budget == (held == [0, 31])
-        assert not following or end % 20 == 0 or tokens([*held, end]) > 60
+        assert not following or tokens([*held, end]) > 60
+        assert window.is_last == (following is None)
         targets = [text for _, _, role, text in turns[first:end] if role == "assistant"]
         assert [window.text[start:stop] for start, stop in window.loss_spans] == targets
     assert [tuple(turn) for window in windows for turn in window.new_turns] == [turn[2:] for turn in turns]
+
+
+def test_many_short_turns_that_fit_the_budget_make_one_window(spark, tmp_path):
+    turns = [(1, n, ("user", "assistant")[n % 2], "ok") for n in range(600)]
+    windows = format_windows(table(spark, tmp_path, "conversations", turns), budget=8192)
+    assert rows(windows, "first_turn size(loss_spans) is_last") == [(0, 300, True)]
+
+
+def test_windows_are_the_same_when_conversations_are_spread_over_tasks(spark, tmp_path):
+    random, roles = Random(3), ["system", "user", "assistant"]
+    turns = [
+        (conv_id, random.choice([None, 0, n]), random.choice(roles), prose(random, random.choice([0, 2, 9, 40])))
+        for conv_id in (None, *range(12))
+        for n in range(random.randrange(1, 14))
+    ]
+    turns += [(20, 0, "system", prose(random, 90)), (20, 1, "user", "a"), (20, 2, "user", "b"), (21, 0, "system", "")]
+    given = table(spark, tmp_path, "conversations", [*turns, *turns[:9]])
+    options = {"budget": 40, "history_tokens": 15, "count_tokens": word_count}
+    with without_broadcasts(spark), setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        spread = rows(format_windows(given, section_turns=0, **options))
+    assert spread == rows(format_windows(given, **options))
+
+
+def test_the_texts_of_short_conversations_are_shuffled_once(spark, tmp_path):
+    windows = format_windows(table(spark, tmp_path, "conversations", [(1, 0, "user", "hi")]))
+    assert windows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
