@@ -1,6 +1,6 @@
 """Finds benchmark passages in training documents with a positional inverted index. Only Spark SQL runs in the tasks.
 
-The index stores a posting for every word of the corpus. A phrase is looked up from its rarest term, whose postings,
+The index stores a posting for every word that may be sought. A phrase is looked up from its rarest term, whose postings,
 shifted by the term's offset in the phrase, are the candidate starts. These are intersected with the shifted postings of
 the second rarest term, which leaves few, and then with those of all other terms. Before each step, bitmaps of bounded
 size sieve the postings where they lie, so that few are shuffled in vain.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from careops.llm.expressions import NO_SPANS, merged_spans, words
 from careops.llm.frames import keyed, store, storing_only_result, with_findings
 from careops.operators.joins import spread_join
-from careops.operators.shaping import project, stack, summarize
+from careops.operators.shaping import derive, project, stack, summarize
 
 WINDOW_WORDS = 10
 SLOP = 2
@@ -38,14 +38,16 @@ def _term(word: str) -> str:
     return f"xxhash64(if(octet_length({word}) = length({word}), lower({word}), {slowly}))"
 
 
-def build_index(docs: DataFrame) -> DataFrame:
-    """The postings ``term``, ``doc_id``, ``doc_key``, ``position`` of every word.
+def build_index(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
+    """The postings ``term``, ``doc_id``, ``doc_key``, ``position`` of every word, or of at least each given ``term``.
 
-    Each partition is sorted by term and so becomes a segment of posting lists when it is written. Building needs no
-    shuffle, and a frequent term's list stays spread over all segments.
+    Each partition becomes a segment of the index when it is written. Building needs no shuffle, and a frequent term's
+    list stays spread over all segments. Postings are left in text order, where their ids compress to almost nothing.
     """
     tokens = keyed(docs).selectExpr("doc_id", "doc_key", f"posexplode({words('text', TERM)}) AS (position, word)")
-    return project(tokens, "doc_id doc_key position", term=_term("word")).sortWithinPartitions("term")
+    # Generating the term keeps the optimizer from computing it once for the sieve and once more for the posting.
+    postings = project(tokens, "doc_id doc_key position", term=f"stack(1, {_term('word')})")
+    return postings if vocabulary is None else sieve(postings, vocabulary, "term")
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -106,10 +108,11 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0, sieve_words: int
 
     rarest = store(ranked.where("rarity = 1 AND _rows > 0"))
     sizes = rarest.select("term", "_rows").distinct()
-    postings = sieve(index, rarest, "term", sieve_words)
+    rare = store(sieve(index, ranked.where("rarity <= 2").join(rarest, "phrase", "left_semi"), "term", sieve_words))
+    postings = sieve(rare, rarest, "term", sieve_words)
     seeds = spread_join(postings, project(rarest, "term phrase length offset"), "term", sizes=sizes)
     candidates = store(project(seeds, "phrase doc_id doc_key length", origin="position - offset", distance="0"))
-    candidates = _intersect(candidates, index, ranked.where("rarity = 2"), slop, sieve_words)
+    candidates = _intersect(candidates, rare, ranked.where("rarity = 2"), slop, sieve_words)
 
     # The remaining terms are the frequent ones, but their postings matter only in documents with a candidate left.
     remaining = sieve(index, candidates, "doc_key", sieve_words)
@@ -117,16 +120,28 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0, sieve_words: int
     return project(matches, "phrase doc_id doc_key distance", start="origin", end="origin + length").distinct()
 
 
+def item_sets(matches: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per document, each distinct set of ``items`` that share a matched window, with the ``spans`` of exact matches.
+
+    An instruction that opens a thousand items gives a document one row, not one for each item and occurrence.
+    """
+    sharing = summarize(windows, "phrase", items="sort_array(collect_set(item_id))")
+    sharing = store(derive(sharing, item_set="unhex(md5(to_json(items)))"))
+    matched = spread_join(matches, sharing.drop("items"), "phrase")
+    sets = summarize(matched, "doc_id doc_key item_set", spans="collect_set(struct(start, end)) FILTER (WHERE distance = 0)")
+    return spread_join(store(sets), store(sharing.drop("phrase").dropDuplicates(["item_set"])), "item_set")
+
+
 @storing_only_result
 def _find_leaks(docs: DataFrame, benchmark: DataFrame, window_words: int, slop: int) -> DataFrame:
     windows = store(benchmark_windows(benchmark, window_words))
-    matches = store(search(store(build_index(docs)), windows, slop))
+    index = store(build_index(docs, project(windows, term="explode(terms)")))
     findings = summarize(
-        spread_join(matches, windows.select("phrase", "item_id"), "phrase"),
+        item_sets(store(search(index, windows, slop)), windows),
         "doc_id doc_key",
-        spans="collect_set(struct(start, end)) FILTER (WHERE distance = 0)",
-        exact="sort_array(collect_set(item_id) FILTER (WHERE distance = 0))",
-        close="sort_array(collect_set(item_id))",
+        spans="flatten(collect_list(spans))",
+        exact="sort_array(array_distinct(flatten(collect_list(items) FILTER (WHERE size(spans) > 0))))",
+        close="sort_array(array_distinct(flatten(collect_list(items))))",
     )
     return findings.withColumn("spans", F.expr(merged_spans("spans")))
 
@@ -138,8 +153,8 @@ def mark_contamination(
 
     ``hit_spans`` are the term positions inside exact occurrences of a window, and ``hit_items`` the sorted ids of the
     items that those windows come from. ``near_items`` have proximity matches only. All three are empty for a clean
-    document. Each row is judged by its own text, whatever its id. Repeated items count once, and an item without an id
-    makes hits but is not listed.
+    document. Each row is judged by its own whole text, whatever its id or length. Repeated items count once, and an
+    item without an id makes hits but is not listed. An empty benchmark leaves every document clean.
     """
     rows, found = with_findings(docs, _find_leaks(docs, benchmark, window_words, slop))
     results = {

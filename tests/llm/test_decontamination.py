@@ -3,7 +3,7 @@
 import re
 from random import Random
 
-from careops.llm.decontamination import benchmark_windows, build_index, mark_contamination, search, sieve
+from careops.llm.decontamination import benchmark_windows, build_index, item_sets, mark_contamination, search, sieve
 from careops.llm.frames import store
 from careops.llm.queries import benchmark_leaks
 from tests.llm.support import ODD_TEXTS, digest, prose, runs_python, table, with_clashes, write_table
@@ -79,3 +79,18 @@ def test_a_full_sieve_changes_no_match(spark, tmp_path):
     phrases = store(benchmark_windows(table(spark, tmp_path, "benchmark", items)))
     matches = search(index, phrases, sieve_words=1)
     assert rows(matches, "doc_id start end distance") == [(number, 5, 15, 0) for number in range(300)]
+
+
+def test_a_line_that_many_items_share_is_not_paired_with_each_of_them(spark, tmp_path):
+    line = prose(Random(3), 11)
+    docs = table(spark, tmp_path, "documents", [(n, f"{line} own{n}") for n in range(1000)])
+    benchmark = table(spark, tmp_path, "benchmark", [(n, f"{line} question{n}") for n in range(1000)])
+    windows = store(benchmark_windows(benchmark))
+    sets = item_sets(store(search(store(build_index(docs)), windows)), windows)
+    assert rows(sets, "doc_id size(items) size(spans)") == [(n, 1000, 2) for n in range(1000)]
+
+
+def test_an_empty_benchmark_or_corpus(spark, tmp_path):
+    docs, items = (table(spark, tmp_path, name, [(1, "some words")]) for name in ("documents", "benchmark"))
+    assert rows(mark_contamination(docs, items.limit(0)), "doc_id hit_spans hit_items") == [(1, [], [])]
+    assert mark_contamination(docs.limit(0), items).isEmpty()
