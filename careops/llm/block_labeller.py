@@ -1,10 +1,11 @@
 """A bidirectional LSTM that reads the blocks of a page in order and scores each as main text.
 
 The design follows Leonhardt, Anand and Khosla (2020): a block is a vector of its tag path and a vector of its words.
+The former is the sum over the names of all elements around the block. Each name is entered once, for the range of blocks
+that it covers, so the work stays linear however deep a page is.
 """
 
-from collections.abc import Sequence
-from os.path import commonprefix
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,11 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from careops.llm.batches import Lockstep, hash_strings, split_words, sum_by
-from careops.llm.html_blocks import Block, Element
-from careops.llm.page_layouts import names_furniture
+from careops.llm.html_blocks import Block, enclosing
+from careops.llm.page_layouts import furniture_mark, standing
 
 # The rows and columns of the tables of hashed vectors, and the units of each direction.
-PATH_TABLE = (1 << 14, 12)
+PATH_TABLE = (1 << 15, 12)
 WORD_TABLE = (1 << 13, 4)
 UNITS = 16
 
@@ -25,12 +26,26 @@ _DIRECTIONS = {"forward": slice(None), "backward": slice(None, None, -1)}
 
 
 class Bag(NamedTuple):
-    """Weighted rows of a table, each belonging to a block."""
+    """Weighted rows of a table, each belonging to the blocks from one of ``firsts`` to before one of ``ends``."""
 
-    owners: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
     rows: np.ndarray
     weights: np.ndarray
 
+    def sums(self, table: np.ndarray, blocks: int) -> np.ndarray:
+        """The sum of each block's rows."""
+        runs = np.flatnonzero(np.diff(self.firsts, prepend=-1) | np.diff(self.ends, prepend=-1))
+        values = np.add.reduceat(table.take(self.rows, axis=0) * self.weights, runs, dtype=np.float64)
+        steps = sum_by(self.firsts[runs], values, blocks + 1) - sum_by(self.ends[runs], values, blocks + 1)
+        return steps.cumsum(axis=0)[:-1].astype(table.dtype)
+
+    def gradient(self, errors: np.ndarray, table_rows: int) -> np.ndarray:
+        """Hand the errors of the sums back to the table."""
+        before = np.pad(errors.cumsum(axis=0, dtype=np.float64), [(1, 0), (0, 0)])
+        inside = before.take(self.ends, axis=0) - before.take(self.firsts, axis=0)
+        return sum_by(self.rows, inside.astype(errors.dtype) * self.weights, table_rows)
+
 
 class Pages(NamedTuple):
     """The blocks of several pages, end to end, as the network's input."""
@@ -40,37 +55,58 @@ class Pages(NamedTuple):
     measures: np.ndarray
 
 
-def _bag(texts: pa.Array, table_rows: int, power: float) -> Bag:
-    vocabulary, indices, owners = split_words(texts)
-    rows = (hash_strings(pc.utf8_lower(vocabulary)) % np.uint64(table_rows)).astype(np.intp)
-    weights = np.maximum(np.bincount(owners), 1).astype(np.float32) ** -power
-    return Bag(owners, rows[indices], weights[owners, None])
+def _table_rows(vocabulary: pa.Array, table_rows: int) -> np.ndarray:
+    return (hash_strings(pc.utf8_lower(vocabulary)) % np.uint64(table_rows)).astype(np.intp)
 
 
-def _path_words(element: Element, frame: int) -> str:
-    """The names on an element's path, its own tag and its parent's, and one word that all kinds of furniture share.
+def path_names(blocks: list[Block], marked: bool = True) -> Iterator[tuple[str, int, int]]:
+    """Each name on the paths of a page, with a range of blocks that have it. No block has a name twice.
 
-    The first ``frame`` names are on the path of every block of the page, so they set nothing apart as furniture.
+    The names are tags, whole classes, the words of compound classes and, if ``marked``, the marks of furniture. All but
+    the tags are told apart by the standing of their element. A block also has its own tag and its parent's.
+    """
+    spans, covered = enclosing(blocks), {}
+    for element, (first, end) in spans.items():
+        place = standing(element, (end - first) / len(blocks), next(iter(spans)).plain_chars)
+        names = [element.tag, f"{place}()"]
+        for words in element.classes:
+            names += [f"{place}.{'-'.join(words)}", *(f"{place}-{word}" for word in words if len(words) > 1)]
+        if marked and (mark := furniture_mark(element)):
+            names.append(place + mark)
+        for name in names:
+            if covered.get(name, 0) <= first:
+                covered[name] = end
+                yield name, first, end
+    for number, block in enumerate(blocks):
+        yield f"{block.element.tag}$", number, number + 1
+        yield f"{block.element.parent.tag}>", number, number + 1
+
+
+def encode_pages(pages: Sequence[list[Block]], unmarked: int = 0) -> Pages:
+    """Hash the paths and words of all blocks, and measure their length, links, neighbourhood and punctuation.
+
+    The first ``unmarked`` pages get no marks of furniture, so that training does not come to lean on those alone.
     """
-    shared = ["(furniture)"] * names_furniture(element.path[frame:])
-    return " ".join([*dict.fromkeys(element.path), f"{element.tag}$", f"{element.parent.tag}>", *shared])
-
-
-def encode_pages(pages: Sequence[Sequence[Block]]) -> Pages:
-    """Hash the paths and words of all blocks, and measure their length, links, neighbourhood and punctuation."""
     measures, paths = [], []
-    for blocks in pages:
-        plain = max(sum(len(block.text) - block.link_chars for block in blocks), 1)
-        frame = len(commonprefix([block.element.path for block in blocks]))
+    for number, blocks in enumerate(pages):
+        plain, base = max(sum(len(block.text) - block.link_chars for block in blocks), 1), len(measures)
+        paths += [(name, base + first, base + end) for name, first, end in path_names(blocks, number >= unmarked)]
         for text, element, link_chars, left, entered in blocks:
             around = element.parent.plain_chars / plain, element.parent.parent.plain_chars / plain
             moves = min(left, 4) / 2, min(entered, 4) / 2
             measures.append((len(text), len(text) / plain, link_chars / len(text), *around, *moves, text[-1] in ".!?"))
-            paths.append(_path_words(element, frame))
     measures = np.array(measures, np.float32).reshape(-1, _MEASURES)
     measures[:, 0], measures[:, 1] = np.log(measures[:, 0].clip(max=1000)) / 2 - 2, measures[:, 1].clip(max=1)
-    texts = pa.array([block.text for blocks in pages for block in blocks], pa.large_string())
-    bags = {"paths": _bag(pa.array(paths, pa.large_string()), PATH_TABLE[0], 0), "words": _bag(texts, WORD_TABLE[0], 1)}
+
+    names = pa.array([name for name, _, _ in paths], pa.large_string()).dictionary_encode()
+    ranges = np.array([span for _, *span in paths], np.intp).reshape(-1, 2).T
+    name_rows = _table_rows(names.dictionary, PATH_TABLE[0])[names.indices.to_numpy()]
+    vocabulary, indices, owners = split_words(pa.array([block.text for page in pages for block in page], pa.large_string()))
+    shares = 1 / np.bincount(owners).clip(min=1).astype(np.float32)
+    bags = {
+        "paths": Bag(*ranges, name_rows, np.ones((len(paths), 1), np.float32)),
+        "words": Bag(owners, owners + 1, _table_rows(vocabulary, WORD_TABLE[0])[indices], shares[owners, None]),
+    }
     return Pages(np.array([len(blocks) for blocks in pages], np.int64), bags, measures)
 
 
@@ -155,15 +191,12 @@ class BlockLabeller:
         input_errors *= 1 - inputs**2
         for name, bag in pages.bags.items():
             rows, columns = self.weights[name].shape
-            found[name] = sum_by(bag.rows, input_errors[bag.owners, :columns] * bag.weights, rows)
+            found[name] = bag.gradient(input_errors[:, :columns], rows)
             input_errors = input_errors[:, columns:]
         return found
 
     def _read(self, pages: Pages) -> tuple[np.ndarray, np.ndarray, dict[str, _Pass]]:
-        vectors = [
-            np.tanh(sum_by(bag.owners, self.weights[name].take(bag.rows, axis=0) * bag.weights, len(pages.measures)))
-            for name, bag in pages.bags.items()
-        ]
+        vectors = [np.tanh(bag.sums(self.weights[name], len(pages.measures))) for name, bag in pages.bags.items()]
         inputs = np.hstack([*vectors, pages.measures, np.ones_like(pages.measures[:, :1])])
         evidence, passes = 0, {}
         for direction, order in _DIRECTIONS.items():

@@ -16,25 +16,32 @@ from careops.llm.html_blocks import cut_blocks
 from careops.llm.page_layouts import made_up_page, marked_labels
 from careops.operators.shaping import project
 
-# The training sample: at most so many pages, of at most so many bytes each.
+# The default bounds of the training sample.
 SAMPLE_PAGES = 200
 SAMPLE_PAGE_BYTES = 200_000
 
 _MADE_UP_PAGES = 1600
 _PAGES_PER_STEP = 32
+_UNMARKED_PER_STEP = 4
 _EPOCHS = 5
 
 # Fills the made-up pages if the sample has too little text of its own.
 _FILLER = "This sentence stands in for the text of a page, which is long in some places and short in others. "
 
 
-def train_block_labeller(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, seed: int = 0) -> BlockLabeller:
-    """Fit a labeller to at most ``sample_pages`` pages, chosen by hash, and to made-up layouts of their texts."""
+def train_block_labeller(
+    pages: DataFrame, sample_pages: int = SAMPLE_PAGES, sample_page_bytes: int = SAMPLE_PAGE_BYTES, seed: int = 0
+) -> BlockLabeller:
+    """Fit a labeller to at most ``sample_pages`` pages of at most ``sample_page_bytes`` each, chosen by hash."""
     step = max(pages.count() // (2 * sample_pages), 1)
-    drawn = project(pages.where(f"octet_length(html) <= {SAMPLE_PAGE_BYTES}"), "html", luck="xxhash64(html)")
+    drawn = project(pages.where(f"octet_length(html) <= {sample_page_bytes}"), "html", luck="xxhash64(html)")
     sample = drawn.where(f"pmod(luck, {step}) = 0").distinct().orderBy("luck").limit(sample_pages).collect()
-    found = [cut_blocks(row.html) for row in sample]
+    return fit_block_labeller([row.html for row in sample], seed)
 
+
+def fit_block_labeller(sample: list[str], seed: int = 0) -> BlockLabeller:
+    """Fit a labeller to those of a few pages that mark their article, and to made-up layouts of their texts."""
+    found = [cut_blocks(page) for page in sample]
     examples = [(blocks, labels) for blocks in found if any(labels := marked_labels(blocks))]
     texts = sorted({block.text for blocks in found for block in blocks if not block.link_chars})
     texts += [_FILLER * sentences for sentences in range(1, 6)]
@@ -45,7 +52,7 @@ def train_block_labeller(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, see
     steps = []
     for first in range(0, len(examples), _PAGES_PER_STEP):
         blocks, labels = zip(*examples[first : first + _PAGES_PER_STEP], strict=True)
-        steps.append((encode_pages(blocks), np.concatenate(labels)))
+        steps.append((encode_pages(blocks, _UNMARKED_PER_STEP), np.concatenate(labels)))
     labeller = BlockLabeller(np.random.default_rng(seed))
     descent = Adagrad(labeller.weights, rate=0.1, damping=1.0)
     for encoded, labels in steps * _EPOCHS:
@@ -53,7 +60,8 @@ def train_block_labeller(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, see
     return labeller
 
 
-def _main_texts(labeller: BlockLabeller, documents: list[str | None]) -> Iterator[str]:
+def main_texts(labeller: BlockLabeller, documents: list[str | None]) -> Iterator[str]:
+    """The accepted blocks of each of a few pages, joined by blank lines."""
     pages = [cut_blocks(document) for document in documents]
     encoded = encode_pages(pages)
     accepted = np.split(labeller.scores(encoded) >= 0.5, np.cumsum(encoded.lengths)[:-1])
@@ -70,6 +78,6 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     @F.arrow_udf("string")
     def main_text(documents: pa.Array) -> pa.Array:
         parts = (documents[part].to_pylist() for part in slices(documents))
-        return pa.array((text for part in parts for text in _main_texts(labeller, part)), pa.string())
+        return pa.array((text for part in parts for text in main_texts(labeller, part)), pa.string())
 
     return pages.withColumn("text", main_text("html"))

@@ -15,6 +15,7 @@ _INLINE = frozenset(
     samp small span strike strong sub sup time tt u var""".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | frozenset("article blockquote div li main ol p pre section table ul".split())
 
 # The open elements that a start tag closes without an end tag. Any block also closes an open paragraph.
 _CLOSES = {
@@ -26,16 +27,18 @@ _CLOSES = {
     "tr": {"td", "th", "tr"},
 }
 
-# A block is described by so many of the innermost names on its path.
-_PATH_NAMES = 48
+# Classes by which inline markup is an advert. Blocks are left to the labeller, which never sees inline parts alone.
+_INLINE_ADVERTS = frozenset("ad ads adsbygoogle advert advertisement adverts".split())
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_INVISIBLE_TAG = re.compile(rf"<(/?)({'|'.join(sorted(_INVISIBLE))})\b", re.IGNORECASE)
 
 
 class Element:
-    """An element. ``path`` has the tags of it and its ancestors, and the words of their classes, each after a dot."""
+    """An element. ``classes`` has the lower-case words of each name in its id, class and role."""
 
-    def __init__(self, tag: str, names: list[str], parent: "Element | None", hidden: bool = False):
-        self.tag, self.parent, self.plain_chars = tag, parent or self, 0
-        self.path = (*(parent.path if parent else ()), tag, *names)[-_PATH_NAMES:]
+    def __init__(self, tag: str, classes: list[tuple[str, ...]], parent: "Element | None", hidden: bool = False):
+        self.tag, self.classes, self.parent = tag, classes, parent or self
+        self.plain_chars, self.has_title = 0, tag == "h1"
         self.hidden = hidden or bool(parent and parent.hidden)
         self.linked = tag == "a" or bool(parent and parent.linked)
         self.block = parent.block if parent and tag in _INLINE else self
@@ -53,8 +56,9 @@ class Block(NamedTuple):
 
 
 class _Cutter(HTMLParser):
-    def __init__(self):
+    def __init__(self, unclosed: set[str]):
         super().__init__()
+        self._unclosed = unclosed
         self.blocks: list[Block] = []
         self._top = Element("page", [], None)
         self._open = Counter()
@@ -69,15 +73,18 @@ class _Cutter(HTMLParser):
                 self._end_block()
             return
         attributes = dict(attrs)
-        style = (attributes.get("style") or "").replace(" ", "")
-        hidden = tag in _INVISIBLE or "hidden" in attributes or "display:none" in style
-        if tag not in _INLINE and tag not in _INVISIBLE:
+        names = " ".join(attributes.get(name) or "" for name in ("id", "class", "role")).split() if attrs else ()
+        classes = [tuple(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", name))) for name in names]
+        hidden = tag in _INVISIBLE or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        if tag in _INLINE:
+            hidden = hidden or not _INLINE_ADVERTS.isdisjoint(map(str.lower, names))
+        elif tag not in _INVISIBLE:
+            while tag in _PROSE and any(self._open[control] for control in self._unclosed):
+                self._leave()
             self._end_block()
             while self._top.block.tag in ("p", "head") or self._top.block.tag in _CLOSES.get(tag, ()):
                 self._leave()
-        described = " ".join(attributes.get(name) or "" for name in ("id", "class", "role")) if attrs else ""
-        names = [f".{word.lower()}" for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", described)]
-        self._top = Element(tag, names, self._top, hidden)
+        self._top = Element(tag, classes, self._top, hidden)
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -108,6 +115,7 @@ class _Cutter(HTMLParser):
         if element.block is element:
             self._end_block()
         element.parent.plain_chars += element.plain_chars
+        element.parent.has_title |= element.has_title and not element.hidden
         self._open[element.tag] -= 1
         self._top = element.parent
         self._lowest_depth = min(self._lowest_depth, self._top.depth)
@@ -128,9 +136,28 @@ class _Cutter(HTMLParser):
 def cut_blocks(html: str | None) -> list[Block]:
     """The non-empty blocks in page order, with character references decoded and white space reduced to one space.
 
-    Scripts, styles, comments, form controls and hidden elements have no text. Broken markup is read leniently.
+    Scripts, styles, comments, form controls, hidden elements and inline adverts have no text. Broken markup is read
+    leniently. On a page that leaves a button or the like unclosed, it ends at the next paragraph, heading or container.
+    An unclosed script or style takes the rest of the page, as in a browser.
     """
-    cutter = _Cutter()
+    balance = Counter()
+    for slash, tag in _INVISIBLE_TAG.findall(html or ""):
+        balance[tag.lower()] += -1 if slash else 1
+    cutter = _Cutter(unclosed=set(+balance))
     cutter.feed(html or "")
     cutter.close()
     return cutter.blocks
+
+
+def enclosing(blocks: list[Block]) -> dict[Element, list[int]]:
+    """Every element on the path of a block, outermost first, with the half-open range of the blocks inside it."""
+    spans = {}
+    for number, block in enumerate(blocks):
+        element, entered = block.element, {}
+        while element not in spans and element not in entered:
+            entered[element], element = [number, 0], element.parent
+        spans.update(reversed(entered.items()))
+        spans[block.element][1] = number + 1
+    for element, (_, end) in reversed(spans.items()):
+        spans[element.parent][1] = max(spans[element.parent][1], end)
+    return spans

@@ -6,10 +6,9 @@ layouts, with or without telling tags and class names, which teach the labeller
 
 import html
 import re
-from itertools import pairwise
 from random import Random
 
-from careops.llm.html_blocks import Block, cut_blocks
+from careops.llm.html_blocks import Block, Element, cut_blocks, enclosing
 
 # The tags and class names that sites commonly give to each part of a page.
 PARTS = {
@@ -38,26 +37,53 @@ PHRASES = {
 }
 
 _MAIN_TAGS = frozenset(PARTS["article"][0].split())
-_FURNITURE = frozenset(
-    {"aside", "dialog", "footer", "form", "nav"}
-    | {f".{name}" for part, (_, names) in PARTS.items() if part != "article" for name in names.split()}
-)
+_STORY_CLASSES = frozenset((name,) for name in ("article", "entry", "post", "story"))
+_FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "nav"})
+_FURNITURE_WORDS = frozenset(name for part, (_, names) in PARTS.items() if part != "article" for name in names.split())
 _MENTIONS = ("has", "no", "with")
+# Words that go with a part's name in a class such as ``ad-slot``, and words that go with a mere subject or style.
+_QUALIFIERS = "block global holder list main module panel post section slot wrap wrapper".split()
+_SUBJECTS = "about channel genre keyword label layout rubric style template theme variant".split()
+
+# The word that all kinds of furniture share, and the weaker one for a class that only has a word of furniture in it.
+FURNITURE, HINT = "(furniture)", "(hint)"
 # How often a site gives a part its telling tag, and how often a telling class name.
 _HABITS = [(1, 0.3), (1, 1), (0.5, 1), (0, 1), (0, 1), (0.3, 0.5), (0, 0)]
 # Begins each main text of a made-up page, until the blocks have been labelled by it.
 _MARK = "\N{OBJECT REPLACEMENT CHARACTER}"
 
 
-def names_furniture(path: tuple[str, ...]) -> bool:
-    """Whether a path has a tag or class of some part around the article, other than as in ``has-sidebar``."""
-    return any(name in _FURNITURE and before[1:] not in _MENTIONS for before, name in pairwise(("", *path)))
+def standing(element: Element, share_of_blocks: float, page_chars: int) -> str:
+    """The place that an element has in its page, which decides what its names are worth.
+
+    ``tag-legal`` says nothing on the element that holds the title and the story, and ``has-sidebar`` nothing on one that
+    frames the whole page. On an ordinary element, whose standing is empty, the same words set furniture apart.
+    """
+    if share_of_blocks == 1:
+        return "frame"
+    is_story = element.tag in _MAIN_TAGS or not _STORY_CLASSES.isdisjoint(element.classes)
+    if element.has_title and (is_story or 4 * element.plain_chars > page_chars):
+        return "lead"
+    return "story" if is_story else "bulk" if 2 * element.plain_chars > page_chars else ""
+
+
+def furniture_mark(element: Element) -> str | None:
+    """Whether an element's own tag or a whole class names a part around the article, or a class merely hints at one."""
+    naming = [words for words in element.classes if _FURNITURE_WORDS.intersection(words) and words[0] not in _MENTIONS]
+    if element.tag in _FURNITURE_TAGS or any(len(words) == 1 for words in naming):
+        return FURNITURE
+    return HINT if naming else None
 
 
 def marked_labels(blocks: list[Block]) -> list[bool]:
     """Whether the markup itself puts each block inside the article and outside any furniture."""
-    paths = (block.element.path for block in blocks)
-    return [not (_MAIN_TAGS.isdisjoint(path) or names_furniture(path)) for path in paths]
+    spans, in_story, in_furniture = enclosing(blocks), {}, {}
+    for element, (first, end) in spans.items():
+        place, mark = standing(element, (end - first) / len(blocks), next(iter(spans)).plain_chars), furniture_mark(element)
+        telling = mark is not None and place not in ("frame", "lead") and (place, mark) != ("story", HINT)
+        in_story[element] = in_story.get(element.parent) or element.tag in _MAIN_TAGS
+        in_furniture[element] = in_furniture.get(element.parent) or telling
+    return [in_story[block.element] and not in_furniture[block.element] for block in blocks]
 
 
 class _Layout:
@@ -86,7 +112,7 @@ class _Layout:
         return f"{self._random.choice(_MENTIONS)}-{mentioned}" if self._chance(0.1) else ""
 
     def _grid(self, *rows: list[str]) -> str:
-        if self._tag_rate == 0 and self._chance(0.2):
+        if self._tag_rate == 0 and self._chance(0.35):
             table = "".join(f"<tr><td>{'</td><td>'.join(cells)}</td></tr>" for cells in rows)
             if self._chance(0.5):
                 # The cells take the place of the containers in them.
@@ -109,6 +135,8 @@ class _Layout:
         return "".join(self._container(part, marked) for part in chosen)
 
     def _wrapped(self, content: str, remark: str = "") -> str:
+        for _ in self._times(3, 8) if self._chance(0.03) else ():
+            content = f'<div class="{" ".join(self._random.sample(NEUTRAL_NAMES, 5))}">{content}</div>'
         while self._chance(0.35):
             name = self._random.choice([*NEUTRAL_NAMES, "content", "main", "page"])
             content = f'<div class="{name} {remark}">{content}</div>'
@@ -127,9 +155,17 @@ class _Layout:
             content = self._furniture(part)
         if tag == "div" and not named and part in ("article", "menu", "footer") and self._chance(0.3):
             return f"<hr>{content}<hr>"
-        classes = [self._random.choice(names)] * named + self._random.sample(NEUTRAL_NAMES, self._random.randint(0, 1))
+        name = self._random.choice(names)
+        classes = [self._compound(name, _QUALIFIERS) if self._chance(0.5) else name] * named
+        classes += self._random.sample(NEUTRAL_NAMES, self._random.randint(0, 1))
+        while part == "article" and self._chance(0.3):
+            # An article about sharing or advertising is an article all the same.
+            classes.append(self._compound(self._random.choice(sorted(_FURNITURE_WORDS)), _SUBJECTS))
         return f'<{tag} class="{" ".join(classes)}">{self._wrapped(content)}</{tag}>'
 
+    def _compound(self, word: str, companions: list[str]) -> str:
+        return "-".join(self._random.sample([word, self._random.choice(companions)], 2))
+
     def _links(self, most_words: int) -> str:
         links = [f"<a>{self._text(most_words)}</a>" for _ in self._times(2, 7)]
         if self._chance(0.3):

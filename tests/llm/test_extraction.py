@@ -7,12 +7,13 @@ from random import Random
 import numpy as np
 import pytest
 
-from careops.llm.block_labeller import BlockLabeller, encode_pages
-from careops.llm.extraction import extract_main_text, train_block_labeller
+from careops.llm.block_labeller import UNITS, BlockLabeller, encode_pages
+from careops.llm.extraction import extract_main_text, main_texts, train_block_labeller
 from careops.llm.html_blocks import cut_blocks
 from careops.llm.page_layouts import made_up_page
 from careops.llm.queries import page_texts, read_table
 from tests.llm.support import prose, table, with_clashes, write_table
+from tests.llm.unseen_sites import unseen_pages
 from tests.support import rows
 
 FIRST = "The harbour reopened on Monday after three weeks of repairs, and the first ferry left at dawn. " * 3
@@ -56,6 +57,9 @@ def labeller(pages):
         ("<p>a<span hidden>b</span><button>c</button>d</p><div style='display: none'><p>e</div>", ["ad"]),
         ("</div></p>1 < 2 &#x1F600; &bogus;<![odd]><h1>x</h2>y", ["1 < 2 😀 &bogus;", "x", "y"]),
         pytest.param("<div class=a>" * 20_000 + "deep", ["deep"], id="deep"),
+        ("<p>a<button>Share<p>b</p><select><option>c<h2>d</h2>", ["a", "b", "d"]),
+        ("<p>a<button><p>b</p></button>c<p style='DISPLAY : NONE'>d<p>e <ins class=advert>f</ins>", ["ac", "e"]),
+        ("<p>a<script>never closed<p>b", ["a"]),
         (None, []),
     ],
 )
@@ -79,16 +83,73 @@ def test_gradients_agree_with_finite_differences():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-2), name
 
 
-def test_held_out_pages_give_exactly_their_articles(pages, labeller):
-    def article(page):
-        blocks = re.split("<p>|<h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
-        return "\n\n".join(filter(None, texts))
+def article(page: str) -> str:
+    blocks = re.split("<p>|<h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+    return "\n\n".join(filter(None, texts))
+
+
+@pytest.fixture(scope="module")
+def held_out(pages) -> list[str]:
+    return [row.html for row in pages.where("page_id % 10 = 1").collect()]
 
+
+def test_held_out_pages_give_exactly_their_articles(pages, labeller):
     extracted = extract_main_text(pages.where("page_id % 2 = 1"), labeller).collect()
     assert np.mean([row.text == article(row.html) for row in extracted]) >= 0.995
 
 
+NESTING = '<div class="row col-md-8 grid-item inner clearfix wrap">' * 5
+
+
+@pytest.mark.parametrize(
+    ("old", "new"),
+    [
+        ("<article>", '<article class="post tag-legal">'),
+        ("<article>", '<article class="article long-form">'),
+        ("<article>", '<article class="post category-social-media">'),
+        ("</h1>", "</h1><button>Share"),
+        pytest.param("</article>", f"</article><section id=comments>{NESTING}<p>{REMARK * 3}</section>", id="comments"),
+    ],
+)
+def test_ordinary_changes_to_a_page_leave_its_article_as_it_is(held_out, labeller, old, new):
+    texts = main_texts(labeller, [page.replace(old, new) for page in held_out])
+    assert np.mean([text == article(page) for text, page in zip(texts, held_out, strict=True)]) >= 0.99
+
+
+def test_sites_that_were_set_aside_give_exactly_their_articles(held_out, labeller):
+    blocks = (block for page in held_out for block in article(page).split("\n\n"))
+    markup, stories = zip(*unseen_pages([b for b in blocks if len(b) > 80 and not re.search("[<&]", b)]), strict=True)
+    assert np.mean([text == story for text, story in zip(main_texts(labeller, markup), stories, strict=True)]) >= 0.95
+
+
+def test_scores_equal_a_plain_recurrence_over_each_page_alone():
+    random = np.random.default_rng(1)
+    network, blocks = BlockLabeller(random), [cut_blocks(page) for page in (LAYOUTS[1], "", STORY, LAYOUTS[0])]
+    weights = network.weights = {name: random.normal(0, 0.3, values.shape) for name, values in network.weights.items()}
+
+    def vector(page, block: int) -> np.ndarray:
+        sums = [
+            sum(weights[name][row] * share for first, end, row, share in zip(*bag, strict=True) if first <= block < end)
+            for name, bag in page.bags.items()
+        ]
+        return np.concatenate([*map(np.tanh, sums), page.measures[block], [1]])
+
+    expected = []
+    for own in blocks:
+        page, evidence = encode_pages([own]), np.zeros(len(own))
+        for direction, order in (("forward", range(len(own))), ("backward", reversed(range(len(own))))):
+            output = cell = np.zeros(UNITS)
+            for block in order:
+                gates = vector(page, block) @ weights[f"{direction} input"] + output @ weights[f"{direction} recurrent"]
+                admit, keep, emit, _ = np.split(1 / (1 + np.exp(-gates)), 4)
+                cell = keep * cell + admit * np.tanh(gates[-UNITS:])
+                output = emit * np.tanh(cell)
+                evidence[block] += output @ weights[f"{direction} output"]
+        expected += list(1 / (1 + np.exp(-evidence)))
+    assert network.scores(encode_pages(blocks)) == pytest.approx(expected)
+
+
 def test_blocks_of_unseen_layouts_are_labelled(labeller):
     random = Random(99)
     blocks, labels = zip(*(made_up_page(random, [FIRST, SECOND, REMARK]) for _ in range(150)), strict=True)
