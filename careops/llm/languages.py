@@ -17,10 +17,10 @@ from careops.operators.shaping import project, summarize
 
 UNDETERMINED = "und"
 
-# The training sample: at most so many documents, each with one excerpt of at most so many characters.
+# The default bounds of the training sample.
 SAMPLE_DOCUMENTS = 4000
 EXCERPT_CHARS = 1000
-MAX_LANGUAGES = 200
+SAMPLE_LANGUAGES = 200
 
 # A word is in a language's lexicon if the sample has it so often in that language.
 _LEXICON_COUNT = 4
@@ -36,18 +36,17 @@ _RESULT = """struct<lang_pred: string, score: double,
     lang_spans: array<struct<start: int, end: int, lang: string>>>"""
 
 
-def _sample(labelled: DataFrame, documents: int) -> pa.Table:
+def _sample(labelled: DataFrame, documents: int, languages: int, chars: int) -> pa.Table:
     """Excerpts of about equally many documents per language, chosen by hash and so the same on every run."""
     labelled = labelled.where("lang IS NOT NULL")
-    sizes = summarize(labelled, "lang", documents="count(*)").limit(MAX_LANGUAGES + 1).toArrow()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"Cannot learn more than {MAX_LANGUAGES} languages")
+    sizes = summarize(labelled, "lang", documents="count(*)").orderBy(F.desc("documents"), "lang").limit(languages)
+    sizes = sizes.toArrow()
     texts = project(labelled, "lang text", luck=f"pmod({DOC_KEY}, {1 << 52})")
     drawn = project(
         texts.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang"),
         "lang",
         place=f"luck / {1 << 52} * documents",
-        text=f"substring(text, 1 + int(luck % greatest(length(text) - {EXCERPT_CHARS}, 1)), {EXCERPT_CHARS})",
+        text=f"substring(text, 1 + int(luck % greatest(length(text) - {chars}, 1)), {chars})",
     )
     lucky = drawn.where(rf"place < {documents / max(len(sizes), 1)} AND text RLIKE r'\p{{L}}'")
     return lucky.orderBy("place", "lang", "text").limit(documents).toArrow()
@@ -63,12 +62,27 @@ def _spliced(random: np.random.Generator, corpus: Chains, bounds: np.ndarray) ->
     return Chains(corpus.spellings.take(used), words, run_lengths.reshape(-1, _RUNS_PER_CHAIN).sum(axis=1)), labels
 
 
-def train_language_field(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, seed: int = 0) -> LanguageField:
-    """Fit a field to the ``text`` and ``lang`` of at most ``sample_documents`` rows.
-
-    Rows without a label or without a letter teach nothing. If there are no others, the field knows no language.
+def train_language_field(
+    labelled: DataFrame,
+    sample_documents: int = SAMPLE_DOCUMENTS,
+    sample_languages: int = SAMPLE_LANGUAGES,
+    excerpt_chars: int = EXCERPT_CHARS,
+    seed: int = 0,
+) -> LanguageField:
+    """Fit a field to a bounded sample of rows with ``text`` and ``lang``.
+
+    Rows without a label or without a letter teach nothing. If there are no others, the field knows no language. Rows
+    that are equal in id and text are drawn together or not at all, and each counts.
+
+    Args:
+        labelled: The rows to draw from.
+        sample_documents: The most rows in the sample, shared equally among its languages.
+        sample_languages: The most labels in the sample: the commonest, ties going to the first in code point order.
+            Rarer labels, such as misspelt ones, teach nothing. The model takes half a megabyte per label.
+        excerpt_chars: The length of the one excerpt that a sampled row contributes.
+        seed: Decides how the excerpts are spliced.
     """
-    sample = _sample(labelled, sample_documents).sort_by("lang")
+    sample = _sample(labelled, sample_documents, sample_languages, excerpt_chars).sort_by("lang")
     corpus, _ = read_chains(sample["text"].combine_chunks())
     languages = sample["lang"].combine_chunks().dictionary_encode()
     labels = np.repeat(languages.indices.to_numpy(), corpus.lengths)
@@ -114,7 +128,9 @@ def _label(field: LanguageField, texts: pa.Array) -> pa.StructArray:
 def identify_languages(docs: DataFrame, field: LanguageField) -> DataFrame:
     """Every row with the languages of its whole ``text``, which is the only input of a prediction.
 
-    ``lang_pred`` is the language with the largest expected share of the words, and ``score`` that share.
+    ``lang_pred`` is the language with the largest expected share of the words, and ``score`` that share. Of tied
+    languages the first in code point order wins.
+
     ``lang_spans`` are the runs of word positions whose likeliest language is the same. A text that is null or has no
     letter is ``und`` with score 0 and no spans. A field that knows no language calls everything ``und``.
     """

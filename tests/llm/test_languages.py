@@ -3,9 +3,11 @@
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from careops.llm.crf import forward_backward
+from careops.llm.batches import scramble
+from careops.llm.crf import FEATURE_BITS, LanguageField, forward_backward, read_chains
 from careops.llm.languages import identify_languages, train_language_field
 from careops.llm.queries import HELD_OUT, document_languages, read_table
 from tests.llm.support import table, with_clashes, words, write_table
@@ -76,3 +78,60 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 def test_without_labels_nothing_is_identified(spark, tmp_path, docs):
     report = document_languages(spark, write_table(tmp_path, "documents", docs))
     assert rows(report, "lang_pred score") == [("und", 0)] * len(docs)
+
+
+def random_field() -> LanguageField:
+    field, random = LanguageField(["x", "y"], pa.array(["ab"]), np.array([[True, False]])), np.random.default_rng(1)
+    field.weights = {name: random.normal(0, 0.2, values.shape) for name, values in field.weights.items()}
+    return field
+
+
+def labellings(field: LanguageField, spellings: list[str]) -> dict[tuple, float]:
+    """The probability of every labelling of some words, from their features listed one by one."""
+    scores = []
+    for spelling in spellings:
+        word = f"^{spelling}$"
+        score = field.weights["lexicon"][0] * (spelling == "ab")
+        for start, end in product(range(len(word) + 1), repeat=2):
+            if 0 < end - start <= (5 if start == 0 or end == len(word) else 3):
+                code = np.zeros(1, np.uint64)
+                for character in word[start:end]:
+                    code = scramble(code + ord(character))
+                score = score + field.weights["spelling"][int(code[0]) >> 64 - FEATURE_BITS]
+        scores.append(score)
+    weights = {
+        path: np.exp(sum(map(np.take, scores, path)) + sum(field.weights["transitions"][move] for move in pairwise(path)))
+        for path in product(range(2), repeat=len(spellings))
+    }
+    return {path: weight / sum(weights.values()) for path, weight in weights.items()}
+
+
+def test_predictions_equal_enumerating_all_labellings(spark, tmp_path):
+    texts = {"Ab, 12 cdéfgh!": ["ab", "cdéfgh"], "q": ["q"], "it's ab AB zz-top": ["its", "ab", "ab", "zztop"]}
+    field = random_field()
+    labelled = identify_languages(table(spark, tmp_path, "documents", list(enumerate(texts))), field)
+    for row in labelled.collect():
+        share = sum(np.mean(path) * chance for path, chance in labellings(field, texts[row.text]).items())
+        assert (row.lang_pred, row.score) == ("y" if share > 0.5 else "x", pytest.approx(max(share, 1 - share), abs=1e-4))
+
+
+def test_gradients_agree_with_finite_differences():
+    field, spellings, truth = random_field(), ["ab", "cde", "ab"], (0, 1, 1)
+    for name, gradient in field.gradients(read_chains(pa.array([" ".join(spellings)]))[0], np.array(truth)).items():
+        nudge, before = np.random.default_rng(2).normal(0, 1e-6, gradient.shape), labellings(field, spellings)[truth]
+        field.weights[name] += nudge
+        change = np.log(before / labellings(field, spellings)[truth])
+        assert change == pytest.approx((gradient * nudge).sum(), rel=1e-2), name
+
+
+def test_tied_languages_go_to_the_first(spark, tmp_path):
+    untrained = LanguageField(["x", "y"], pa.array([], pa.string()), np.zeros((0, 2)))
+    labelled = identify_languages(table(spark, tmp_path, "documents", [(1, "any words")]), untrained)
+    assert rows(labelled, "lang_pred score") == [("x", 0.5)]
+
+
+def test_the_commonest_labels_are_learned_however_many_there_are(spark, tmp_path):
+    docs = [(1, "aaa bab", "x")] * 3 + [(2, "zzz yzy", "y")] * 2 + [(n, "bab", f"stray{n}") for n in range(3, 303)]
+    given = table(spark, tmp_path, "documents", docs)
+    field = train_language_field(given, sample_languages=2)
+    assert rows(identify_languages(given, field).groupBy("lang_pred").count()) == [("x", 303), ("y", 2)]
