@@ -4,6 +4,9 @@ The first filter holds the listed keys. The second holds the corpus's unlisted k
 listed keys that pass the second, and so on until a level has no false positives. As every key that the corpus can ask
 for took part, the cascade is exact for that corpus at a few bytes per listed key, and pages are judged where they lie,
 without a join. The filters are built by Spark jobs; only their bits are collected.
+
+A URL first asks for the suffixes of its host, and only under those that have rules for the prefixes of its path. So its
+work is bounded by its own length, whatever the number of rules.
 """
 
 import math
@@ -33,6 +36,12 @@ UNWANTED_HOST_WORDS = ("bets", "betting", "casino", "poker", "porn", "xxx")
 _ERROR_RATE = 1 / 16
 _MIN_BITS = 1 << 10
 
+# Roughly how many keys a URL asks for. It only sizes the first level.
+_KEYS_PER_URL = 10
+
+# A key is a kind, a space and a name.
+_NAME = "substring(key, instr(key, ' ') + 1)"
+
 
 def _positions(keys: pa.Array, seed: int, probes: int, words: int) -> np.ndarray:
     """The bits of each key in a filter of so many 64-bit words, one row per key."""
@@ -138,6 +147,20 @@ def unwanted_hosts(pages: DataFrame, host_words: Sequence[str] = UNWANTED_HOST_W
     return split_urls(pages.select("url")).where(wanted).select("host").distinct()
 
 
+def _look_up(rows: DataFrame, asked: str, found: str, listed: DataFrame, questions: int, most_keys: int) -> DataFrame:
+    """Add the column ``found``: those of each row's ``asked`` keys that are listed. One cascade takes ``most_keys``."""
+    listed, size = store_and_measure(listed.distinct(), keys="count(*)")
+    rows, parts = derive(rows, **{found: "CAST(array() AS array<string>)"}), math.ceil(size["keys"] / most_keys)
+    keys = unused_name(rows, "keys")
+    for part in range(parts):
+        in_part = f"pmod(xxhash64(key), {parts}) = {part}"
+        # Generating the keys keeps their nested lambdas out of the call into Python, where Spark cannot run them.
+        rows = derive(store(rows) if part else rows, **{keys: f"stack(1, filter({asked}, key -> {in_part}))"})
+        levels = build_cascade(listed.where(in_part), project(rows, key=f"explode({keys})"), questions // parts)
+        rows = rows.withColumn(found, F.concat(found, _listed_among(rows.sparkSession, levels, keys))).drop(keys)
+    return rows
+
+
 def filter_urls(
     pages: DataFrame,
     rules: DataFrame,
@@ -148,7 +171,7 @@ def filter_urls(
 
     A rule fits its host and all subdomains, if the path starts with the rule's. The longest fitting rule decides;
     among equally long ones, a block does. Where none fits, a host on the blocklist or below one is blocked, and
-    anything else is allowed, a null or unreadable URL included.
+    anything else is allowed, a null or unreadable URL included. A URL of any length is read whole.
 
     Args:
         pages: Rows with a ``url``. They are read more than once and must not change meanwhile.
@@ -160,32 +183,28 @@ def filter_urls(
     entries = project(rules.where("verdict IN ('allow', 'block')"), "host", kind="verdict", path="coalesce(path, '')")
     if blocklist is not None:
         entries = stack([entries, project(blocklist, "host", kind="'listed'", path="''")])
-    entries = project(
-        entries.where("host != '' AND path RLIKE '^(/|$)'"),
-        key=f"concat(kind, ' ', {_lowered('host')}, path)",
-        shape="struct(kind, size(split(host, '[.]')) AS labels, length(path) AS path_chars)",
-    )
-    entries = store(entries.distinct())
-    # A URL is asked only for keys of a shape that some entry has. There are no more shapes than lengths of entries.
-    shapes = sorted(summarize(entries, "shape", keys="count(*)").collect())
-    asked = ", ".join(
-        f"concat('{kind} ', substring_index(host, '.', -{labels}), left(path, {path_chars}))"
-        for (kind, labels, path_chars), _ in shapes
+    entries, most = store_and_measure(
+        derive(entries.where("host != '' AND path RLIKE '^(/|$)'"), host=_lowered("host")),
+        labels="coalesce(max(size(split(host, '[.]'))), 1)",
+        chars="coalesce(max(length(path)), 0)",
     )
-
-    found = unused_name(pages, "found")
-    rows = derive(split_urls(pages), **{found: "CAST(array() AS array<string>)"})
-    parts, questions = math.ceil(sum(keys for _, keys in shapes) / keys_per_cascade), pages.count() * len(shapes)
-    for part in range(parts):
-        in_part = f"pmod(xxhash64(key), {parts}) = {part}"
-        keys = f"filter(array({asked}), key -> {in_part})"
-        rows = store(rows) if part else rows
-        universe = project(rows, key=f"explode({keys})")
-        levels = build_cascade(entries.where(in_part).select("key"), universe, questions // parts)
-        rows = rows.withColumn(found, F.concat(found, _listed_among(pages.sparkSession, levels, keys)))
-
-    ranked = f"""transform(filter({found}, key -> NOT startswith(key, 'listed')), key -> named_struct(
-        'length', length(key), 'verdict', substring_index(key, ' ', 1), 'rule', substring(key, instr(key, ' ') + 1)))"""
-    otherwise = f"if(size({found}) > 0, 'block', 'allow')"
-    best = f"array_max({ranked})"
-    return derive(rows, rule=f"{best}.rule", verdict=f"coalesce({best}.verdict, {otherwise})").drop(found)
+    hosts, fitting, size = unused_name(pages, "hosts"), unused_name(pages, "fitting"), pages.count()
+
+    def asking(kinds: str, name: str, numbers: str) -> str:
+        keys = ", ".join(f"concat('{kind} ', {name})" for kind in kinds.split())
+        return f"flatten(transform(sequence({numbers}), n -> array({keys})))"
+
+    depths = f"1, least(size(split(host, '[.]')), {most['labels']})"
+    suffixes = asking("listed ruled", "substring_index(host, '.', -n)", depths)
+    known_hosts = project(entries, key="concat(if(kind = 'listed', kind, 'ruled'), ' ', host)")
+    rows = _look_up(split_urls(pages), suffixes, hosts, known_hosts, _KEYS_PER_URL * size, keys_per_cascade)
+
+    starts = asking("allow block", f"{_NAME}, left(path, n)", f"0, least(length(path), {most['chars']})")
+    prefixes = f"flatten(transform(filter({hosts}, key -> startswith(key, 'ruled')), key -> {starts}))"
+    known_rules = project(entries.where("kind != 'listed'"), key="concat(kind, ' ', host, path)")
+    rows = _look_up(rows, prefixes, fitting, known_rules, _KEYS_PER_URL * size, keys_per_cascade)
+
+    best = f"""array_max(transform({fitting}, key -> named_struct(
+        'length', length(key), 'verdict', substring_index(key, ' ', 1), 'rule', {_NAME})))"""
+    otherwise = f"if(exists({hosts}, key -> startswith(key, 'listed')), 'block', 'allow')"
+    return derive(rows, rule=f"{best}.rule", verdict=f"coalesce({best}.verdict, {otherwise})").drop(hosts, fitting)

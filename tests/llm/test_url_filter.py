@@ -2,6 +2,7 @@
 
 import re
 from itertools import product
+from random import Random
 
 import pyarrow as pa
 
@@ -54,3 +55,29 @@ def test_a_long_list_is_applied_in_parts(spark, tmp_path):
         (2, "c.b.net", "allow", "mine"),
         (3, None, "allow", "mine"),
     ]
+
+
+def test_a_hundred_thousand_rules_agree_with_brute_force(spark, tmp_path):
+    random = Random(1)
+
+    def address(labels: int, chars: int) -> tuple[str, str]:
+        host = ".".join([*random.choices("xyz", k=random.randrange(labels)), f"site{random.randrange(9000)}", "net"])
+        return host, "/" + "".join(random.choices("ab/", k=random.randrange(chars)))
+
+    listed = [(random.choice(["allow", "block"]), *address(4, random.choice([4, 300]))) for _ in range(100_000)]
+    by_site = {}
+    for rule in listed:
+        by_site.setdefault(rule[1].split(".")[-2], []).append(rule)
+    addresses, expected = [address(6, 12) for _ in range(4000)], []
+    for page_id, (host, path) in enumerate(addresses):
+        fitting = [
+            (len(domain + start), outcome, domain + start)
+            for outcome, domain, start in by_site.get(host.split(".")[-2], [])
+            if f".{host}".endswith(f".{domain}") and path.startswith(start)
+        ]
+        expected.append((page_id, *max(fitting, default=(0, "allow", None))[1:]))
+
+    pages = table(spark, tmp_path, "pages", [(n, f"http://{host}{path}") for n, (host, path) in enumerate(addresses)])
+    rules = spark.createDataFrame(pa.table(list(zip(*listed, strict=True)), ["verdict", "host", "path"]))
+    assert sum(rule is not None for *_, rule in expected) > 1000
+    assert rows(filter_urls(pages, rules), "page_id verdict rule") == expected
