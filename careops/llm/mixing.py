@@ -24,7 +24,7 @@ from careops.llm.batches import scramble
 from careops.llm.expressions import excerpt, let, spaced_words, word_count
 from careops.llm.frames import keyed, store
 from careops.operators.joins import spread_join
-from careops.operators.shaping import project, summarize
+from careops.operators.shaping import derive, project, summarize
 
 BLOCK_WORDS = 1024
 SHARD_BLOCKS = 256
@@ -173,7 +173,7 @@ def plan_mix(
     """Plan a mix that takes from each ``source`` its target, rounded to a whole word.
 
     Null is a source like any other. Every row counts, also a repeated one or one without an id. A row without words
-    is listed with nothing taken.
+    is listed with nothing taken, and a long one spans as many blocks as it needs.
 
     Args:
         docs: Rows with ``doc_id``, ``text`` and ``source``.
@@ -227,11 +227,12 @@ def plan_mix(
 def mixed_text(docs: DataFrame, mix: Mix) -> DataFrame:
     """The pieces of a mix with their ``text``. Each shard lies in one partition, in reading order."""
     piece = "struct(shard, slot, offset, epoch, first_word, n_words)"
-    wanted = summarize(mix.pieces, "source start doc_id doc_key", pieces=f"collect_list({piece})")
-    texts = keyed(docs).drop("doc_id").dropDuplicates(["doc_key"])
+    identity = {"doc": "struct(doc_id, doc_key)"}
+    wanted = summarize(derive(mix.pieces, **identity), "source start doc", pieces=f"collect_list({piece})")
+    texts = project(keyed(docs), "text", **identity).dropDuplicates(["doc"])
     text = f"rtrim({excerpt('spaced', 'piece.first_word', 'piece.first_word + piece.n_words')})"
     each = f"transform(pieces, piece -> named_struct('piece', piece, 'text', {text}))"
     cut = let("spaced", spaced_words("text"), each)
-    filled = spread_join(store(wanted), texts, "doc_key").selectExpr("doc_id", "source", f"inline({cut})")
+    filled = spread_join(store(wanted), texts, "doc").selectExpr("doc.doc_id", "source", f"inline({cut})")
     in_shards = filled.select("doc_id", "source", "piece.*", "text").repartition("shard")
     return in_shards.sortWithinPartitions("shard", "slot", "offset")

@@ -5,7 +5,9 @@ a sample and ordered by rejections per unit of cost, each on what the rules befo
 and which failed rule is named, never whether a text is kept.
 """
 
+import re
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import compress
 from typing import NamedTuple
 
@@ -78,7 +80,8 @@ def _with_measures(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _conditions(rules: Mapping[str, str], reported: Sequence[str]) -> dict[str, str]:
     measures = {name: name if name in reported else f"CAST({rule} AS BIGINT)" for name, rule in MEASURES.items()}
-    return {name: f"coalesce({condition.format_map(measures)}, false)" for name, condition in rules.items()}
+    filled = partial(re.sub, rf"{{({'|'.join(MEASURES)})}}", lambda found: measures[found[1]])
+    return {name: f"coalesce({filled(condition)}, false)" for name, condition in rules.items()}
 
 
 def order_rules(costs: Mapping[str, float], outcomes: Sequence[tuple[set[str], int]]) -> list[Estimate]:
@@ -123,8 +126,9 @@ def judge_quality(
 ) -> DataFrame:
     """Every row with ``rejected_by``, the first rule of the cascade that its text fails, or null if it passes all.
 
-    Each row is judged alone, a null text as one without words. A rule that gives null does not reject. The measures
-    named in ``reported`` are computed for every row and returned as columns, which makes rules over them nearly free.
+    Each row is judged alone and by its whole text, however long; a null text is one without words. A rule that gives
+    null does not reject. The measures named in ``reported`` are computed for every row and returned as columns, which
+    makes rules over them nearly free.
     """
     if not rules:
         raise ValueError("There must be at least one rule")

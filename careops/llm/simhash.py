@@ -143,7 +143,8 @@ def group_near_copies(
 
     ``component_id`` is the smallest id that can be reached over fingerprints at most ``max_distance`` bits apart, null
     if no such document has an id. Texts without words are one group. The document with that id represents the group;
-    among several, the one with the smallest key does. Repeated rows get the same result.
+    among several, the one with the smallest key does. Repeated rows get the same result. Every shingle of a text
+    counts, however long it is.
     """
     prints = store(keyed(docs).withColumn("fingerprint", fingerprint(F.col("text"), shingle_words)).drop("text"))
     first = "min(struct(doc_id IS NULL AS unnamed, doc_id, doc_key))"

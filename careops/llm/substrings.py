@@ -199,7 +199,8 @@ def _without(text: str, spans: str) -> str:
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
     """Every row, with the spans of :func:`find_repeats` cut from its ``text`` and listed as ``removed_spans``.
 
-    A text without repeats, null included, is unchanged. One that consists of repeats becomes empty.
+    A text without repeats, null included, is unchanged. One that consists of repeats becomes empty. A very long text is
+    searched whole, by one task.
     """
     rows, found = with_findings(docs, find_repeats(docs, min_words, anchor_words))
     results = {

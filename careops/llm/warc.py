@@ -88,8 +88,13 @@ def _encode_record(capture: dict, original: dict | None, sha1: bytes, size: int,
     return gzip.compress(b"".join([b"WARC/1.1", head.encode(), _BLANK_LINE, block, _BLANK_LINE]), 3, mtime=0)
 
 
+def arrow_uri(location: str) -> str:
+    """A Hadoop location as PyArrow spells it, which knows all of Hadoop's S3 connectors under one scheme."""
+    return re.sub("^s3[an]://", "s3://", location)
+
+
 def _write(batches: Iterator[pa.RecordBatch], folder: str, archive_bytes: int) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(folder)
+    file_system, root = FileSystem.from_uri(arrow_uri(folder))
     members = (_encode_record(**row.as_py()) for batch in batches for row in batch.to_struct_array())
     for first in members:
         name, records = f"{uuid.uuid4().hex}.warc.gz", 0
@@ -116,7 +121,7 @@ def write_archives(
     Of the rows with one payload, that with the smallest ``page_id`` becomes a response, and the others become revisits
     of it. Null ids come last, and ties go by time and URL. Rows equal in all of that are one capture, written
     repeatedly. Null HTML is an empty payload, a null URL is ``about:blank`` and a null time the start of 1970.
-    Characters that a header cannot hold are percent-encoded.
+    Characters that a header cannot hold are percent-encoded. A page of any length is one record, never split or cut.
 
     Args:
         pages: Rows with ``page_id``, ``url`` and ``html``.
@@ -188,13 +193,13 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
 
 def scan_archive(archive: str) -> Iterator[Record]:
     """The records of the archive at a URI."""
-    file_system, path = FileSystem.from_uri(archive)
+    file_system, path = FileSystem.from_uri(arrow_uri(archive))
     with file_system.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
         yield from parse_records(stream)
 
 
 def _fetch_record(archive: str, offset: int, length: int) -> Record:
-    file_system, path = FileSystem.from_uri(archive)
+    file_system, path = FileSystem.from_uri(arrow_uri(archive))
     with file_system.open_input_file(path) as file:
         return next(parse_records(io.BytesIO(file.read_at(length, offset))))._replace(offset=offset)
 

@@ -1,11 +1,14 @@
 """Targets, the splitting tree, and the mix that is drawn by it."""
 
+import math
 from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
+import xxhash
 
+from careops.llm.batches import scramble
 from careops.llm.mixing import capped_targets, hypergeometric, mixed_text, permute, plan_mix, shard_share
 from careops.llm.queries import source_mix
 from tests.llm.support import ODD_TEXTS, prose, table, with_clashes, words, write_table
@@ -77,3 +80,37 @@ def test_the_shards_hold_each_word_once_per_epoch(spark, tmp_path):
     slots = [(piece.slot, piece.offset) for piece in pieces if piece.shard == 0]
     assert slots == sorted(slots) and {slot for slot, _ in slots} == set(range(10))
     assert len({(piece.shard, piece.source) for piece in pieces}) > 1.5 * len({piece.shard for piece in pieces})
+
+
+def test_every_document_is_taken_as_a_plain_replay_of_the_draw_takes_it(spark, tmp_path):
+    random, block_words = Random(2), 16
+    docs = [(n, prose(random, random.randrange(60)), None, "ab"[n % 4 == 0]) for n in range(50)]
+    given = table(spark, tmp_path, "documents", docs)
+    mix = plan_mix(given, {"a": 1, "b": 1}, block_words=block_words, shard_blocks=7)
+
+    def chained_hash(*fields: bytes) -> int:
+        value = 42
+        for field in fields:
+            value = xxhash.xxh64_intdigest(field, value)
+        return value - (value >> 63 << 64)
+
+    def place(doc: tuple, buckets: int) -> tuple:
+        key, seed = chained_hash(doc[0].to_bytes(8, "little"), doc[1].encode()).to_bytes(8, "little", signed=True), bytes(4)
+        return chained_hash(key, seed) % buckets, chained_hash(seed, key)
+
+    taken, target = Counter(), round(sum(len(words(doc[1])) for doc in docs) / 2)
+    for number, source in enumerate("ab"):
+        own = [doc for doc in docs if doc[3] == source]
+        laid_out = sorted((place(doc, math.ceil(math.sqrt(len(own)))), doc) for doc in own)
+        stream = [doc[0] for _, doc in laid_out for _ in words(doc[1])]
+        turns, drawn = np.arange(math.ceil(len(stream) / block_words)), []
+        for epoch in range(3):
+            keys = scramble(scramble(np.full(len(turns), number, np.uint64)) + epoch)
+            for block in permute(turns, np.full(len(turns), len(stream) // block_words), keys):
+                drawn += stream[block * block_words :][:block_words]
+        taken.update(drawn[:target])
+    assert rows(mix.documents, "doc_id taken") == [(n, taken[n]) for n in range(50)]
+
+
+def test_an_empty_table(spark, tmp_path):
+    assert source_mix(spark, write_table(tmp_path, "documents", [])).isEmpty()

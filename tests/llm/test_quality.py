@@ -55,3 +55,9 @@ def test_the_cheaper_of_two_equal_rules_comes_first(spark, tmp_path):
 
 def test_an_empty_table(spark, tmp_path):
     assert quality_verdicts(spark, write_table(tmp_path, "documents", [])).isEmpty()
+
+
+def test_braces_in_a_rule_are_left_alone_unless_they_name_a_measure(spark, tmp_path):
+    docs = table(spark, tmp_path, "documents", [(1, "code 12345"), (2, "code 1234"), (3, "the code 12345")])
+    judged = judge_quality(docs, {"bare_code": "text RLIKE '[0-9]{5}' AND {n_words} < 3"})
+    assert rows(judged, "doc_id rejected_by") == [(1, "bare_code"), (2, None), (3, None)]

@@ -67,3 +67,7 @@ def test_one_row_of_each_group_stays(spark, tmp_path):
     docs = [(2, "a b c d"), (1, "A B  c d"), (1, "A B  c d"), (None, "x y z"), (None, "X y z"), (5, None), (6, "")]
     kept = drop_near_copies(with_clashes(table(spark, tmp_path, "documents", docs), "identity fingerprint doc_key"))
     assert rows(kept, "doc_id identity fingerprint") == [(doc_id, "mine", "mine") for doc_id in (1, 5, None)]
+
+
+def test_an_empty_table(spark, tmp_path):
+    assert near_copy_groups(spark, write_table(tmp_path, "documents", [])).isEmpty()

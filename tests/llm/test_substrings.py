@@ -93,3 +93,7 @@ def test_a_repeat_is_found_after_a_fragment_of_it_in_the_same_text(spark, tmp_pa
 def test_an_anchor_cannot_be_longer_than_a_repeat(spark):
     with pytest.raises(ValueError, match="anchor"):
         find_repeats(spark.range(0), min_words=5, anchor_words=6)
+
+
+def test_an_empty_table(spark, tmp_path):
+    assert repeated_passages(spark, write_table(tmp_path, "documents", [])).isEmpty()

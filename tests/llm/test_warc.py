@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from careops.llm.capture_index import capture_histories, merge_sorted, url_key
 from careops.llm.queries import archived_pages
-from careops.llm.warc import fetch_records, parse_records, read_archives, write_archives
+from careops.llm.warc import arrow_uri, fetch_records, parse_records, read_archives, write_archives
 from tests.llm.support import ODD_TEXTS, prose, table, with_clashes, write_table
 from tests.support import ordered, rows
 
@@ -95,3 +95,8 @@ def test_damage_is_reported(content, cut, complaint):
     # These records are corrupted on purpose.
     with pytest.raises(ValueError, match=complaint):
         list(parse_records(io.BytesIO(gzip.compress(content)[:cut])))
+
+
+def test_hadoop_locations_are_spelled_for_arrow():
+    given = ["s3a://made-up/x", "s3n://made-up/x", "hdfs://node/s3a://", "file:/x"]
+    assert list(map(arrow_uri, given)) == ["s3://made-up/x", "s3://made-up/x", *given[2:]]
