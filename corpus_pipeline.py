@@ -1,20 +1,26 @@
 """Turns a table of raw documents into a shuffled training mix, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the last return the
-columns that they were given. Null ids, null sources and repeated rows are treated as each operator describes, and an
-empty table passes through.
+columns that they were given. Null ids, null sources and repeated rows are treated as each operator describes. Every
+stage reads whole texts, however long, and an empty table passes through.
 """
 
+import inspect
+from functools import partial
+from hashlib import sha256
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careops.llm.decontamination import mark_contamination
-from careops.llm.frames import store
+from careops.llm.frames import releasing_shuffles
 from careops.llm.languages import identify_languages, train_language_field
 from careops.llm.mixing import mixed_text, plan_mix
 from careops.llm.queries import HELD_OUT, read_table, rotating_weights
 from careops.llm.simhash import drop_near_copies
 from careops.llm.substrings import remove_repeats
+from careops.sources.scratch import resumable_chain
 
 # The share of a document's words that its main language must have.
 MIN_LANGUAGE_SHARE = 0.5
@@ -36,6 +42,7 @@ def _unpacked(rows: DataFrame, **changes: str) -> DataFrame:
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a main language, and set ``lang`` to the one identified.
 
+    A main language has at least half of the words; of two with exactly half, it is the first in code point order.
     If no document has a label to learn from, only those without letters go.
     """
     field = train_language_field(docs.where(f"NOT {HELD_OUT}"))
@@ -76,9 +83,22 @@ STAGES = [
 ]
 
 
+def _identity(spark: SparkSession, sf_dir: str) -> str:
+    """Differs whenever the input files, the stages, their options or the operators' code do."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "benchmark")]
+    listing = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    inputs = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    operators = sorted(entry.read_bytes() for entry in files("careops.llm").iterdir() if entry.name.endswith(".py"))
+    stages = [(name, inspect.getsource(stage)) for name, stage in STAGES]
+    return sha256(repr((inputs, operators, stages, MIN_LANGUAGE_SHARE)).encode()).hexdigest()
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to shared scratch space and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is written as Parquet to shared scratch space and read again.
+
+    A result is removed once the next is complete. If a run is stopped, the next one over the same files goes on after
+    the last finished stage.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    with releasing_shuffles(spark):
+        return resumable_chain(read_table(spark, sf_dir, "documents"), steps, _identity(spark, sf_dir))
