@@ -1,10 +1,15 @@
 """The stages in a row, on a corpus with planted cases. All texts are made up."""
 
+from pathlib import Path
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from careops.llm.frames import store
+from careops.sources.scratch import scratch_dir
 from tests.llm.support import table, with_clashes, words, write_table
+from tests.support import rows
 
 
 def test_each_stage_acts_on_its_planted_cases_only(spark, tmp_path):
@@ -42,3 +47,42 @@ def test_each_stage_acts_on_its_planted_cases_only(spark, tmp_path):
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_table(tmp_path, "benchmark", [])
     assert corpus_pipeline.run(spark, write_table(tmp_path, "documents", [])).isEmpty()
+
+
+def test_the_language_stage_drops_a_text_without_a_main_language_and_copes_without_labels(spark, tmp_path):
+    random, alphabets = Random(2), {"x": "abcdefg", "y": "klmnopq", "z": "tuvwxyz"}
+
+    def text(lang):
+        return " ".join("".join(random.choices(alphabets[lang], k=5)) for _ in range(40))
+
+    docs = [(n, text(lang), lang) for n, lang in enumerate("xyz" * 6)]
+    given = table(spark, tmp_path, "documents", [*docs, (50, " ".join(map(text, "xyz"))), (51, "42"), (52, text("y"))])
+    kept = corpus_pipeline.keep_identified_languages(spark, given, str(tmp_path))
+    assert rows(kept, "doc_id lang") == [*((n, lang) for n, _, lang in docs), (52, "y")]
+    unlabelled = corpus_pipeline.keep_identified_languages(spark, given.where("lang IS NULL"), str(tmp_path))
+    assert rows(unlabelled, "doc_id lang") == [(50, None), (52, None)]
+
+
+def test_a_stopped_run_does_not_repeat_its_finished_stages_unless_the_input_is_another(spark, tmp_path, monkeypatch):
+    begun, stop_at = [], [4]
+
+    def numbered(number):
+        def stage(spark, docs, sf_dir):
+            begun.append(number)
+            if number in stop_at:
+                raise RuntimeError("stopped for the test")
+            return docs.selectExpr(f"concat(text, {number}) AS text")
+
+        return str(number), stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [numbered(number) for number in range(1, 6)])
+    for name in ("documents", "benchmark"):
+        first, other = (write_table(tmp_path / text, name, [(1, text)]) for text in ("a", "b"))
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, first)
+    stop_at.clear()
+
+    assert rows(corpus_pipeline.run(spark, other)) == [("b12345",)]
+    assert rows(corpus_pipeline.run(spark, first)) == [("a12345",)]
+    assert begun == [1, 2, 3, 4, 1, 2, 3, 4, 5, 4, 5]
+    assert len(list(Path(scratch_dir(spark, "step")).parents[1].glob("chains/*/*"))) == 1
