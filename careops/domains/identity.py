@@ -36,7 +36,7 @@ def resolution(links: DataFrame) -> DataFrame:
         "STRONG_CROSS_SYSTEM_MATCH": "is_strong_match_flag",
     }
     return derive(
-        links.drop("identity_link_sk", "raw_id", "record_no", "source_file"),
+        links.drop("identity_link_sk", "raw_id", "record_no", "source_file", "load_month", "processed_at"),
         identity_sk=surrogate_key("participant_id", "source_system"),
         identity_link_type=first_match(kinds, "WEAK_CROSS_SYSTEM_MATCH"),
         is_low_confidence_flag=holds(f"match_confidence_score < {MEDIUM_CONFIDENCE}"),

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from careops.sources.files import Folder
 
 _made_here: ContextVar[list[str] | None] = ContextVar("made_here", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @cache
@@ -57,7 +59,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = step_dir(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def discard(*steps: DataFrame) -> None:
+    """Remove the folders that :func:`materialize` made for these very frames. Nothing may read them afterwards."""
+    for stored in steps:
+        _remove(stored.sparkSession, _folders.pop(stored))
 
 
 def materialize_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
