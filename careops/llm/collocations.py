@@ -1,103 +1,64 @@
 """Finding the set phrases of each language, by set-oriented mining (SETM; Houtsma and Swami, 1995).
 
 Texts are lower-cased in A to Z, cut into pieces at punctuation and line ends, and pieces into words at spaces and tabs.
-For each length there is a relation of the occurrences ``(piece, position, phrase_id)`` of the frequent phrases. It is
-merge-joined with itself at the next position, the pairs are counted by group, and the occurrences of frequent groups
-make the next relation. Relations are stored sorted and bucketed by piece, so the merge join shuffles nothing. Ids are
-handed out, not hashed, so all counts are exact.
+For each length, a sorted relation of the occurrences of candidate phrases is stored. Its groups are counted, it is
+semi-joined with the frequent ones, and a merge join of what is left with itself, at the next position of the same
+piece, makes the next relation. Ids are handed out, not hashed, so all counts are exact. A group is one entry per run in
+every shuffle, so the commonest word is no hotter than any other frequent one.
 
 A null text has no words and a null ``lang`` is ``und``. Repeated rows each count. A text of any length is used whole,
-and its pieces are spread over the tasks. Other columns are ignored, and an empty table gives no rows.
+in one run. Other columns are ignored, and an empty table gives no rows.
 """
 
-import string
-import uuid
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from careops.llm.frames import releasing_shuffles, store, store_and_measure, storing_only_result, with_setting
-from careops.operators.joins import ROWS_PER_SLICE, busy_keys, spread_join
+from careops.llm.frames import store, store_and_measure, storing_only_result
+from careops.llm.occurrence_runs import extended_runs, word_runs
+from careops.operators.joins import spread_join
 from careops.operators.shaping import derive, project, stack, summarize
-from careops.sources.scratch import step_dir
+from careops.sources.scratch import discard
 
-PIECE_END = r"[.,;:!?\x0A-\x0D]"
-
-# About what one task sorts in memory.
-WORDS_PER_BUCKET = 2_000_000
-
-# At most so many groups are broadcast at each length, and only those whose word and language have at most so many bytes.
-COMMON_GROUPS = 1 << 15
-SHORT_KEY = 64
+RUN_BYTES = 4 << 20
 
 # A language's phrases are ranked in so many heats, so that no task sorts them all.
 HEATS = 256
 
-_NEW_ID = "monotonically_increasing_id()"
-_PHRASES = "lang phrase_id n_words phrase frequency left_id right_id"
-
+# Enough shares to fill the shuffle partitions evenly.
+SHARES_PER_PARTITION = 12
 
-def _pieces(docs: DataFrame) -> DataFrame:
-    """Each piece that is not empty, lower-cased and with a number. ``lower`` is faster but only right for ASCII."""
-    cut = project(docs, lang="coalesce(CAST(lang AS STRING), 'und')", text=f"explode(split(text, r'{PIECE_END}'))")
-    letters = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    lowered = f"if(octet_length(text) = length(text), lower(text), {letters})"
-    return project(cut.where("text != ''"), "lang", piece=_NEW_ID, text=rf"replace({lowered}, '\t', ' ')")
+_PHRASES = "lang phrase_id n_words phrase frequency left_id right_id"
 
+# A run is numbered by its first word and has no more groups than words, so this is unique.
+_ADDRESS = "run + group_no"
 
-def _words(pieces: DataFrame) -> DataFrame:
-    return pieces.selectExpr("piece", "lang", "posexplode(array_remove(split(text, ' '), '')) AS (position, phrase)")
 
+def _run_schema(number: str, key: str) -> str:
+    parcel = f"struct<share long, first_no int, {key}, count array<int>>"
+    return f"{number} long, occurrences binary, parcels array<{parcel}>"
 
-def _adjacent(occurrences: DataFrame) -> DataFrame:
-    """The places where frequent phrases start at two positions in a row, and so overlap in one that is a word longer."""
-    left = project(occurrences, "piece position", left_id="phrase_id")
-    right = project(occurrences, "piece", position="position - 1", right_id="phrase_id")
-    return left.hint("merge").join(right, ["piece", "position"])
 
+def _frequent(runs: DataFrame, key: str, min_count: int) -> tuple[DataFrame, int]:
+    """Those groups of each run that are frequent over all runs, with ``frequency`` and ``phrase_id``; and how many."""
+    parcels = runs.selectExpr("run", "inline(parcels)").repartition("share")
+    opened = parcels.selectExpr("run", "share", "first_no", f"posexplode(arrays_zip({key}, count))")
+    groups = opened.selectExpr("run", "share", "first_no + pos AS group_no", "col.*")
+    whole = f"OVER (PARTITION BY xxhash64({key}), share, {key})"
+    counted = derive(groups, frequency=f"sum(count) {whole}", phrase_id=f"min({_ADDRESS}) {whole}")
+    frequent = counted.where(f"frequency >= {min_count}").drop("share", "count")
+    frequent, found = store_and_measure(frequent, size="count(*)")
+    return frequent, found["size"]
 
-def _in_groups(candidates: DataFrame, frequent: DataFrame, group: str, buckets: int) -> DataFrame:
-    """Semi-join occurrences with the stored frequent groups, and let each take its group's id.
 
-    The commonest groups, a list of bounded size, are broadcast, so their occurrences stay in their buckets. If there
-    are further groups, the other occurrences are shuffled to meet them and those that do are dealt back.
-    """
-    key = group.split()
-    short = frequent.where(" AND ".join(f"octet_length(string({column})) <= {SHORT_KEY}" for column in key))
-    ids = project(short.orderBy(F.desc("frequency"), "phrase_id").limit(COMMON_GROUPS), f"{group} phrase_id")
-    common = F.broadcast(store(ids))
-    found = [candidates.join(common, key)]
-    if not (others := frequent.join(common, key, "left_anti")).isEmpty():
-        found.append(_spread(candidates.join(common, key, "left_anti"), others, key).repartition(buckets, "piece"))
-    return stack(project(rows, "piece position phrase_id") for rows in found)
-
-
-def _spread(candidates: DataFrame, groups: DataFrame, key: list[str]) -> DataFrame:
-    """Join by a shuffle in which the occurrences of a busy group are split by their place."""
-    packed, ids = f"struct({', '.join(key)})", groups.select(*key, "phrase_id")
-    busy = busy_keys(project(groups, packed=packed, _rows="frequency"), "packed", ROWS_PER_SLICE)
-    if busy is not None:
-        is_busy, slices = F.expr(f"{packed} = _busy_key"), "coalesce(_slices, 1)"
-        candidates = derive(candidates.join(busy, is_busy, "left"), salt=f"pmod(xxhash64(piece, position), {slices})")
-        ids = derive(ids.join(busy, is_busy, "left"), salt=f"explode(sequence(0L, {slices} - 1))")
-        key = [*key, "salt"]
-    return candidates.join(ids.hint("shuffle_hash"), key)
-
-
-@contextmanager
-def _sorted_relation(occurrences: DataFrame, buckets: int) -> Iterator[DataFrame]:
-    """Store occurrences for merge joins. Spark knows buckets only of catalog tables, so one exists for the while."""
-    spark, name = occurrences.sparkSession, f"phrase_occurrences_{uuid.uuid4().hex}"
-    writer = occurrences.write.bucketBy(buckets, "piece").sortBy("piece", "position")
-    with releasing_shuffles(spark):
-        writer.saveAsTable(name, "parquet", path=step_dir(spark))
-    try:
-        with with_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
-            yield spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
+def _extended(runs: DataFrame, frequent: DataFrame, shares: int) -> DataFrame:
+    """Store the next relation in place of this one. A run's list of frequent groups is no longer than the run."""
+    lists = summarize(frequent.repartition("run"), "run", groups="collect_list(struct(group_no, phrase_id))")
+    paired = runs.join(lists.hint("merge"), "run").select("run", "occurrences", "groups.group_no", "groups.phrase_id")
+    schema = _run_schema("run", "left_id array<long>, right_id array<long>")
+    longer = store(paired.mapInArrow(partial(extended_runs, shares), schema))
+    discard(runs, frequent)
+    return longer
 
 
 def _spelled(groups: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -109,40 +70,36 @@ def _spelled(groups: DataFrame, shorter: DataFrame) -> DataFrame:
 
 
 @storing_only_result
-def frequent_phrases(docs: DataFrame, *, min_count: int = 100, max_words: int = 5) -> DataFrame:
+def frequent_phrases(
+    docs: DataFrame, *, min_count: int = 100, max_words: int = 5, run_bytes: int = RUN_BYTES
+) -> DataFrame:
     """Every phrase of 1 to ``max_words`` words that occurs at least ``min_count`` times in a language.
 
+    ``run_bytes`` is the text from which one run is made. It affects only the cost.
+
     Returns:
         ``lang``, ``phrase_id``, ``n_words``, the space-joined ``phrase``, its ``frequency`` with overlapping
         occurrences, the ids of the phrase without its last word (``left_id``) and without its first (``right_id``),
         and the number of all words of the language, ``lang_words``. Ids are unique among phrases of one length.
     """
-    spark = docs.sparkSession
-    pieces = store(_pieces(docs))
-    counts, seen = store_and_measure(
-        derive(summarize(_words(pieces), "lang phrase", frequency="count(*)"), phrase_id=_NEW_ID, n_words="1"),
-        words="coalesce(sum(frequency), 0)",
-    )
-    levels = [store(counts.where(f"frequency >= {min_count}"))]
-    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    buckets = min(max(seen["words"] // WORDS_PER_BUCKET + 1, spark.sparkContext.defaultParallelism), most)
-
-    # Pieces are dealt to their buckets as text, which is far smaller than a row per word.
-    dealt = pieces.repartition(buckets, "piece").sortWithinPartitions("piece")
-    occurrences = _in_groups(_words(dealt), levels[0], "lang phrase", buckets)
-    with ExitStack() as relations:
-        while len(levels) < max_words:
-            candidates = _adjacent(relations.enter_context(_sorted_relation(occurrences, buckets)))
-            counted = summarize(candidates, "left_id right_id", frequency="count(*)").where(f"frequency >= {min_count}")
-            groups, found = store_and_measure(derive(counted, phrase_id=_NEW_ID), groups="count(*)")
-            levels.append(store(_spelled(groups, levels[-1])))
-            if not found["groups"]:
-                break
-            occurrences = _in_groups(candidates, groups, "left_id right_id", buckets)
-
-    words = derive(levels[0], left_id="CAST(NULL AS BIGINT)", right_id="CAST(NULL AS BIGINT)")
-    sizes = store(summarize(counts, "lang", lang_words="sum(frequency)"))
-    return project(spread_join(stack([words, *levels[1:]]), sizes, "lang"), f"{_PHRASES} lang_words")
+    texts = project(docs, "text", lang="coalesce(CAST(lang AS STRING), 'und')")
+    shares = SHARES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = _run_schema("words_before", "lang array<string>, phrase array<string>")
+    runs = texts.mapInArrow(partial(word_runs, run_bytes, shares), schema)
+    runs = store(derive(runs, run="shiftleft(bigint(spark_partition_id()), 36) + words_before"))
+    counts = runs.selectExpr("inline(arrays_zip(flatten(parcels.lang), flatten(parcels.count))) AS (lang, count)")
+    sizes = store(summarize(counts, "lang", lang_words="sum(count)"))
+
+    once = f"phrase_id = {_ADDRESS}"
+    frequent, found = _frequent(runs, "lang, phrase", min_count)
+    levels = [store(project(frequent.where(once), "lang phrase_id phrase frequency", n_words="1"))]
+    while found and len(levels) < max_words:
+        runs = _extended(runs, frequent, shares)
+        frequent, found = _frequent(runs, "left_id, right_id", min_count)
+        levels.append(store(_spelled(frequent.where(once), levels[-1])))
+
+    levels[0] = derive(levels[0], left_id="CAST(NULL AS BIGINT)", right_id="CAST(NULL AS BIGINT)")
+    return project(spread_join(stack(levels), sizes, "lang"), f"{_PHRASES} lang_words")
 
 
 def rank_collocations(phrases: DataFrame, *, top: int = 2000, absorbed_percent: int = 100) -> DataFrame:

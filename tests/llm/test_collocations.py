@@ -4,11 +4,12 @@ import re
 from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from careops.llm import collocations
 from careops.llm.collocations import frequent_phrases, rank_collocations
+from careops.llm.occurrence_runs import Occurrences, merge_adjacent
 from careops.llm.queries import set_phrases
 from careops.operators.shaping import literal_rows
 from tests.llm.support import ODD_TEXTS, table, with_clashes
@@ -57,15 +58,13 @@ def test_collocations_equal_plain_counting(spark, tmp_path, top, absorbed_percen
     docs = with_clashes(table(spark, tmp_path, "documents", records), "piece position phrase phrase_id frequency")
     ranked = rank_collocations(frequent_phrases(docs, min_count=4), top=top, absorbed_percent=absorbed_percent)
     assert rows(ranked) == plain_collocations([row[1:] for row in records], 4, top, absorbed_percent)
-    assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("phrase_occurrences")]
 
 
 @pytest.mark.parametrize("either_join", ["shuffle"], indirect=True)
-def test_groups_beyond_the_broadcast_ones_are_shuffled_and_split(spark, tmp_path, either_join, monkeypatch):
-    monkeypatch.setattr(collocations, "COMMON_GROUPS", 2)
-    monkeypatch.setattr(collocations, "ROWS_PER_SLICE", 50)
+def test_many_small_runs_without_broadcasts_give_the_same(spark, tmp_path, either_join):
     records = made_up_documents()
-    ranked = rank_collocations(frequent_phrases(table(spark, tmp_path, "documents", records), min_count=9))
+    docs = table(spark, tmp_path, "documents", records)
+    ranked = rank_collocations(frequent_phrases(docs, min_count=9, run_bytes=1000))
     assert rows(ranked) == plain_collocations([row[1:] for row in records], 9, 2000)
 
 
@@ -76,14 +75,11 @@ def test_sample_documents_equal_plain_counting(spark, data_dir):
     assert rows(set_phrases(spark, str(data_dir / "sf0.01"))) == expected
 
 
-def test_the_merge_join_shuffles_nothing(spark):
-    occurrences = spark.range(100).selectExpr("id DIV 10 AS piece", "int(id % 10) AS position", "id AS phrase_id")
-    with collocations._sorted_relation(occurrences, 4) as relation:
-        pairs = collocations._adjacent(relation)
-        assert len(pairs.collect()) == 90
-        plan = pairs._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan
-    assert "Exchange" not in plan
+def test_the_merge_join_pairs_only_adjacent_positions_of_one_piece():
+    run = Occurrences(*np.array([(0, 0, 7), (0, 1, 8), (0, 3, 7), (1, 4, 7), (1, 5, 8), (1, 6, 8)]).T.copy())
+    candidates, parcels = merge_adjacent(Occurrences.unpack(run.pack()[0]), shares=1)
+    assert np.transpose(candidates).tolist() == [[0, 0, 0], [1, 4, 0], [1, 5, 1]]
+    assert parcels.to_pylist() == [{"share": 0, "first_no": 0, "left_id": [7, 8], "right_id": [8, 8], "count": [2, 1]}]
 
 
 def test_scores_are_exact_beyond_64_bits(spark):
