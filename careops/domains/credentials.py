@@ -35,7 +35,7 @@ def _staffed(records: DataFrame, dataset: str, time: str, *roles: str) -> DataFr
 
 
 def _registrations(**feeds: DataFrame) -> DataFrame:
-    """Each member of staff's last ``record`` of every ``day``. Their very first record also stands for all time before."""
+    """Each member of staff's last ``record`` of every ``day``. Their very first also stands for all time before."""
     records = stack(
         project(
             feeds[role],
@@ -73,4 +73,5 @@ def lapses(
         output="known",
     )
     judged = derive(derive(matched, role="staff.role", staff_id="staff.id"), finding=first_match(FINDINGS, "NONE"))
-    return project(judged.where("finding != 'NONE'"), "dataset raw_id role staff_id participant_id service_date finding")
+    lapsed = judged.where("finding != 'NONE'")
+    return project(lapsed, "dataset raw_id role staff_id participant_id service_date finding")

@@ -100,7 +100,7 @@ def weekly_workload(days: DataFrame) -> DataFrame:
 
 
 def weekly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The weeks whose number of tasks differs between two states of the weekly workload, as inserts, updates, deletes."""
+    """The inserts, updates and deletes of task counts that lead from one weekly workload to another."""
     sides = [project(before, WEEK, was="weekly_tasks"), project(after, WEEK, now="weekly_tasks")]
     weeks = summarize(stack(sides), WEEK, tasks_before="coalesce(sum(was), 0)", tasks_after="coalesce(sum(now), 0)")
     kind = first_match({"INSERT": "tasks_before = 0", "DELETE": "tasks_after = 0"}, "UPDATE")

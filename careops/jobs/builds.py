@@ -103,7 +103,8 @@ def warehouse_refresh_cycle(spark: SparkSession, raw_dir: str, settings: Setting
     warehouse = Warehouse(spark, raw_dir, settings)
     runs = dated_monthly_runs(warehouse)
     run_in_turn(runs)
-    numbers = literal_rows(spark, "run_no int, run_at timestamp_ntz", enumerate((run.settings.as_of for run in runs), 1))
+    times = enumerate((run.settings.as_of for run in runs), start=1)
+    numbers = literal_rows(spark, "run_no int, run_at timestamp_ntz", times)
     return numbers.join(warehouse.read(TOTALS_TABLE), "run_at").select("run_no", *CONTROL_TOTALS)
 
 

@@ -112,7 +112,7 @@ def refill_supply_gaps(spark: SparkSession, raw_dir: str, settings: Settings = D
 
 
 def medication_upsert(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Upsert prescriptions in the last three monthly runs, and return each one's state today, whenever it was loaded."""
+    """Upsert prescriptions in the last three monthly runs, and return each one's state today, however old its row."""
     warehouse = Warehouse.from_raw(spark, raw_dir, replace(settings, keep_versions=False))
     for run in dated_monthly_runs(warehouse):
         run.refresh("silver_medication")

@@ -47,7 +47,7 @@ def participant_history_snapshots(spark: SparkSession, raw_dir: str, settings: S
 
 
 def participant_history_backfill(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Snapshot the participants in the last three monthly runs, make up for a snapshot of half a year ago, and return all.
+    """Snapshot the participants in the last three monthly runs, then make up for a snapshot of half a year ago.
 
     The replay shows each monthly snapshot only what had been delivered by then, so late rows rewrite no version.
     """

@@ -6,6 +6,7 @@ SELECT DISTINCT ON (medication_id) medication_id AS raw_id, upper(trim(participa
     (DATE '2024-02-01' - last_refill_date::DATE >= days_supply::BIGINT - 7) IS TRUE AS is_refill_due_soon_flag,
     CASE WHEN end_date >= DATE '2024-02-01' THEN end_date - DATE '2024-02-01' END AS days_until_expiry
 FROM raw_medication
-SEMI JOIN (SELECT id AS medication_id, _loaded_at, _source_file FROM offered_rows WHERE dataset = 'medication' AND is_taken)
-    USING (medication_id, _loaded_at, _source_file)
+SEMI JOIN (
+    SELECT id AS medication_id, _loaded_at, _source_file FROM offered_rows WHERE dataset = 'medication' AND is_taken
+) USING (medication_id, _loaded_at, _source_file)
 ORDER BY _loaded_at DESC, _source_file DESC

@@ -1,5 +1,6 @@
 -- The sightings that differ from the one before. The snapshot that is made up for sees the files of the next one.
-SELECT participant_id, taken_at AS valid_from, lead(taken_at) OVER (PARTITION BY participant_id ORDER BY taken_at) AS valid_to,
+SELECT participant_id, taken_at AS valid_from,
+    lead(taken_at) OVER (PARTITION BY participant_id ORDER BY taken_at) AS valid_to,
     program_status, center_id, _loaded_at AS loaded_timestamp
 FROM (
     FROM (

@@ -11,7 +11,8 @@ WITH teams AS (
     FROM raw_participant p JOIN monthly_cut_offs ON (_source_file < cut_off) IS NOT FALSE
     ORDER BY _loaded_at DESC, _source_file DESC
 )
-SELECT run_no, cut_off, caregiver_id, center_id, task_id, activity_id, template_id, minutes, done_at, is_active, end_date
+SELECT run_no, cut_off, caregiver_id, center_id, task_id, activity_id, template_id, minutes, done_at,
+    is_active, end_date
 FROM parsed_tasks t
 JOIN plan_activities a USING (activity_id)
 JOIN teams USING (participant_id)

@@ -62,11 +62,11 @@ def caregiver_activity_merge(spark: SparkSession, raw_dir: str, settings: Settin
 
     Each run credits only its new tasks, and the earlier ones whose template, activity, center or care team has changed.
     """
-    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
-    for run in due_monthly_runs(warehouse, "fact_caregiver_activity"):
-        run.refresh("int_task", "int_task_template", "int_care_plan_activity", "int_care_team", "fact_caregiver_activity")
-    credited = warehouse.read("fact_caregiver_activity")
-    return project(credited, "caregiver_id task_instance_id center_id performed_at task_name task_minutes is_active_flag")
+    warehouse, fact = Warehouse.from_raw(spark, raw_dir, settings), "fact_caregiver_activity"
+    for run in due_monthly_runs(warehouse, fact):
+        run.refresh("int_task", "int_task_template", "int_care_plan_activity", "int_care_team", fact)
+    columns = "caregiver_id task_instance_id center_id performed_at task_name task_minutes is_active_flag"
+    return project(warehouse.read(fact), columns)
 
 
 def workload_change_feed(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

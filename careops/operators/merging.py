@@ -3,8 +3,10 @@
 Keys compare null-safely throughout. Under plain equality a row with a null key would be added again by every run.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from pyspark.sql.types import StructField, StructType
 from careops.functions import literal
 from careops.operators.shaping import project, stack, summarize
 
-# The most keys that are collected and pushed into a scan one by one.
-PUSHED_KEYS = 500
+# The most keys that are collected and pushed into a scan as a list, and the most ranges into which they are cut.
+PUSHED_KEYS = 1000
+PUSHED_RANGES = 64
 
 
 def high_water_mark(stored: DataFrame, column: str) -> datetime | None:
@@ -63,19 +66,21 @@ def key_filter(batch: DataFrame, key: str, most_keys: int = PUSHED_KEYS) -> str:
     bytes, which no character in them can upset.
     """
 
-    def text(code: str | None) -> str:
-        return "NULL" if code is None else f"CAST(X'{code}' AS STRING)"
-
-    keys = [code for (code,) in batch.selectExpr(f"hex({key})").distinct().limit(most_keys + 1).collect()]
-    if len(keys) > most_keys:
-        low, high = batch.selectExpr(f"hex(min({key}))", f"hex(max({key}))").first()
-        return f"({key} BETWEEN {text(low)} AND {text(high)} OR {key} IS NULL)"
-
-    # Parquet skips pages by each of several equalities, but by a long IN list only as a whole range.
-    tests = [f"{key} <=> {text(code)}" for code in keys] or ["false"]
-    while len(tests) > 1:
-        tests = [f"({' OR '.join(tests[start : start + 2])})" for start in range(0, len(tests), 2)]
-    return tests[0]
+    def text(code: str) -> str:
+        return f"CAST(X'{code}' AS STRING)"
+
+    def within(codes: Sequence[str]) -> str:
+        return f"({key} >= {text(codes[0])} AND {key} <= {text(codes[-1])})"
+
+    found = {code for (code,) in batch.selectExpr(f"hex({key})").distinct().limit(most_keys + 1).collect()}
+    if len(found) > most_keys:
+        return f"({within(batch.selectExpr(f'hex(min({key}))', f'hex(max({key}))').first())} OR {key} IS NULL)"
+    missing = f"{key} IS NULL" if None in found else "false"
+    if not (keys := sorted(found - {None})):
+        return missing
+    # Parquet skips row groups by the list, through its Bloom filters, but pages only by ranges.
+    ranges = " OR ".join(map(within, batched(keys, math.ceil(len(keys) / PUSHED_RANGES))))
+    return f"({key} IN ({', '.join(map(text, keys))}) AND ({ranges}) OR {missing})"
 
 
 def looked_up(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import inspect
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -94,8 +95,8 @@ class Table(View):
 
     Attributes:
         layout: How the rows are arranged in files.
-        ageing: Takes the rows and ``as_of``, and adds the columns that depend on the clock. It is applied when the table
-            is read, so these are never out of date and the passing of time rewrites nothing.
+        ageing: Takes the rows and ``as_of``, and adds the columns that depend on the clock. It is applied when the
+            table is read, so these are never out of date and the passing of time rewrites nothing.
     """
 
     layout: Layout = FLAT
@@ -117,9 +118,17 @@ class Table(View):
         """Bring the stored dataset up to date in an incremental run, without knowing what has changed."""
         self.rebuild(source, table, **notes)
 
-    def follow(self, changes: Callable[[], Changes | None], source: Inputs, table: StoredTable, **notes: str) -> None:
-        """Bring the stored dataset up to date. ``changes`` tells how its stored inputs have changed, if that is known."""
-        self.refresh(source, table, **notes)
+
+class Follower(Table, ABC):
+    """A table that can be brought up to date from the changes of its stored inputs, where those are known."""
+
+    def can_follow(self, changes: Changes) -> bool:
+        """Whether the changes are of a kind that :meth:`follow` takes."""
+        return True
+
+    @abstractmethod
+    def follow(self, changes: Changes, source: Inputs, table: StoredTable, **notes: str) -> None:
+        """Apply the changes to the stored table."""
 
 
 @dataclass(frozen=True, kw_only=True)

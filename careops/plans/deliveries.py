@@ -69,8 +69,8 @@ class FileLog:
 class FileTable(Table):
     """A table of a feed without versions, to which a run appends the rows of the files that it does not hold yet.
 
-    Late rows count like any other. Of the files that are already loaded only the name column is read. If one of them has
-    vanished or has another number of rows, the feed was restated and the table is rebuilt.
+    Late rows count like any other. Of the files that are already loaded only the name column is read. If one of them
+    has vanished or has another number of rows, the feed was restated and the table is rebuilt.
     """
 
     def rebuild(self, source: Inputs, table: StoredTable, **notes: str) -> None:

@@ -5,7 +5,6 @@ folders rather than load stamps, so late and repaired rows count. Where they are
 stored or its former data has been cleared away, the table is computed from its whole input instead.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,7 +14,7 @@ from careops.domains.workload import corrections
 from careops.functions import null_safe_one_of
 from careops.operators.merging import changed_keys, distinct_values, key_filter, looked_up, matching, not_matching
 from careops.operators.shaping import derive, stack
-from careops.plans.datasets import Changes, Inputs, MonthlyFact, Table, stamped
+from careops.plans.datasets import Changes, Follower, Inputs, MonthlyFact, stamped
 from careops.settings import Settings
 from careops.sources.scratch import materialize, materialize_and_measure
 from careops.sources.tables import StoredTable
@@ -32,14 +31,11 @@ def _stored_if_any(frames: list[DataFrame]) -> DataFrame | None:
 
 
 @dataclass(frozen=True, kw_only=True)
-class KeyedFact(MonthlyFact):
+class KeyedFact(Follower, MonthlyFact):
     """A fact whose row for a ``key`` depends only on the input rows with that key. Only changed keys are recomputed."""
 
-    def follow(self, changes: Callable[[], Changes | None], source: Inputs, table: StoredTable, **notes: str) -> None:
-        if (known := changes()) is None:
-            self.refresh(source, table, **notes)
-            return
-        change = known[self.inputs]
+    def follow(self, changes: Changes, source: Inputs, table: StoredTable, **notes: str) -> None:
+        change = changes[self.inputs]
         content = set(change.added.columns) - {"processed_at"}
         if (keys := _stored_if_any([changed_keys(change.removed, change.added, self.key, content)])) is None:
             table.annotate(**notes)
@@ -57,56 +53,53 @@ class TaskChanges(NamedTuple):
     touched: DataFrame | None
 
 
-def task_changes(changes: Changes | None, source: Inputs, watched: str) -> TaskChanges | None:
-    """Carry changed keys to the tasks: participants to their activities, and activities and templates to their tasks.
-
-    Args:
-        changes: How the stored tasks and their lookups have changed.
-        source: The warehouse as it is now.
-        watched: The columns of lookups whose changes matter.
+@dataclass(frozen=True, kw_only=True)
+class TaskFollower(Follower):
+    """A table made from tasks and their lookups, which follows them as long as stored tasks are only added to.
 
-    Returns:
-        None if the changes are not known, or if stored tasks were replaced rather than added to.
+    Attributes:
+        watched: The columns of the lookups that the table depends on.
     """
-    if changes is None or (TASKS in changes and not changes[TASKS].is_append):
-        return None
-    keys = {TEMPLATE: [], ACTIVITY: [], PARTICIPANT: []}
-    for change in (change for name, change in changes.items() if name != TASKS):
-        key = next(key for key in keys if key in change.added.columns)
-        columns = set(watched.split()) & set(change.added.columns)
-        keys[key].append(changed_keys(change.removed, change.added, key, columns).dropna())
-    for people in keys.pop(PARTICIPANT):
-        keys[ACTIVITY].append(matching(source.current(ACTIVITIES), people, [PARTICIPANT]).select(ACTIVITY).dropna())
-
-    earlier, touched = changes[TASKS].before if TASKS in changes else source.current(TASKS), []
-    for key, frames in keys.items():
-        if (changed := _stored_if_any([frame.distinct() for frame in frames])) is not None:
-            touched.append(looked_up(earlier, changed, key))
-            earlier = not_matching(earlier, changed, [key])
-    return TaskChanges(changes[TASKS].added if TASKS in changes else None, _stored_if_any(touched))
+
+    watched: str
+
+    def can_follow(self, changes: Changes) -> bool:
+        return TASKS not in changes or changes[TASKS].is_append
+
+    def changed_tasks(self, changes: Changes, source: Inputs) -> TaskChanges:
+        """Carry changed keys on: from participants to their activities, and from those and templates to tasks."""
+        keys = {TEMPLATE: [], ACTIVITY: [], PARTICIPANT: []}
+        for change in (change for name, change in changes.items() if name != TASKS):
+            key = next(key for key in keys if key in change.added.columns)
+            columns = set(self.watched.split()) & set(change.added.columns)
+            keys[key].append(changed_keys(change.removed, change.added, key, columns).dropna())
+        for people in keys.pop(PARTICIPANT):
+            keys[ACTIVITY].append(matching(source.current(ACTIVITIES), people, [PARTICIPANT]).select(ACTIVITY).dropna())
+
+        earlier, touched = changes[TASKS].before if TASKS in changes else source.current(TASKS), []
+        for key, frames in keys.items():
+            if (changed := _stored_if_any([frame.distinct() for frame in frames])) is not None:
+                touched.append(looked_up(earlier, changed, key))
+                earlier = not_matching(earlier, changed, [key])
+        return TaskChanges(changes[TASKS].added if TASKS in changes else None, _stored_if_any(touched))
 
 
 @dataclass(frozen=True, kw_only=True)
-class TaskTable(Table):
+class TaskTable(TaskFollower):
     """A table whose rows are made task by task. Those of new tasks are appended, and those of touched tasks replaced.
 
     Attributes:
-        watched: The columns of the lookups that the rows depend on.
         key: The columns by which a recomputed row replaces stored ones. Tasks that agree in them are touched together.
     """
 
-    watched: str
     key: str = f"{ACTIVITY} {TEMPLATE}"
 
-    def follow(self, changes: Callable[[], Changes | None], source: Inputs, table: StoredTable, **notes: str) -> None:
-        if (tasks := task_changes(changes(), source, self.watched)) is None:
-            self.refresh(source, table, **notes)
-            return
-
+    def follow(self, changes: Changes, source: Inputs, table: StoredTable, **notes: str) -> None:
         def rows_of(some: DataFrame) -> DataFrame:
             return stamped(self.compute(source.using({TASKS: some})), source.settings)
 
-        new, notes["digests"] = [] if tasks.new is None else [rows_of(tasks.new)], ""
+        tasks = self.changed_tasks(changes, source)
+        new = [] if tasks.new is None else [rows_of(tasks.new)]
         if tasks.touched is not None:
             redone, month = materialize(rows_of(tasks.touched)), self.layout.partition_by
             among = null_safe_one_of(month, distinct_values(redone, month)) if month else "true"
@@ -124,25 +117,24 @@ class CreditFact(TaskTable, MonthlyFact):
 
     key: str = f"{ACTIVITY} {TEMPLATE} caregiver_activity_sk"
 
+    def follow(self, changes: Changes, source: Inputs, table: StoredTable, **notes: str) -> None:
+        super().follow(changes, source, table, digests="", **notes)
+
 
 @dataclass(frozen=True, kw_only=True)
-class CreditJournal(Table):
+class CreditJournal(TaskFollower):
     """Partial sums of credits, to which a run only appends.
 
     New tasks add their credits. For a touched task, the credits under the former lookups are retracted and those under
     the present ones added. A full build folds the journal into one row per group again.
     """
 
-    watched: str
-
-    def follow(self, changes: Callable[[], Changes | None], source: Inputs, table: StoredTable, **notes: str) -> None:
-        if (tasks := task_changes(known := changes(), source, self.watched)) is None:
-            self.refresh(source, table, **notes)
-            return
+    def follow(self, changes: Changes, source: Inputs, table: StoredTable, **notes: str) -> None:
+        tasks = self.changed_tasks(changes, source)
         parts = [] if tasks.new is None else [self.compute(source.using({TASKS: tasks.new}))]
         if tasks.touched is not None:
             now = source.using({TASKS: tasks.touched})
-            formerly = now.using({name: change.before for name, change in known.items() if name != TASKS})
+            formerly = now.using({name: change.before for name, change in changes.items() if name != TASKS})
             parts.append(corrections(self.compute(now), self.compute(formerly)))
         if (entries := _stored_if_any(parts)) is None:
             table.annotate(**notes)
@@ -151,7 +143,7 @@ class CreditJournal(Table):
 
 
 @dataclass(frozen=True, kw_only=True)
-class SummedTable(Table):
+class SummedTable(Follower):
     """Totals of a journal. New entries are added to the stored totals of their groups, and no old entry is read.
 
     Attributes:
@@ -165,12 +157,11 @@ class SummedTable(Table):
     def stored_form(self, rows: DataFrame, settings: Settings) -> DataFrame:
         return derive(stamped(rows, settings), **dict.fromkeys(self.layout.partition_columns, self._month))
 
-    def follow(self, changes: Callable[[], Changes | None], source: Inputs, table: StoredTable, **notes: str) -> None:
-        change = (changes() or {}).get(self.inputs)
-        if change is None or not change.is_append:
-            self.refresh(source, table, **notes)
-            return
-        entries, key, month = change.added, self.key.split(), self.layout.partition_by
+    def can_follow(self, changes: Changes) -> bool:
+        return self.inputs in changes and changes[self.inputs].is_append
+
+    def follow(self, changes: Changes, source: Inputs, table: StoredTable, **notes: str) -> None:
+        entries, key, month = changes[self.inputs].added, self.key.split(), self.layout.partition_by
         among = null_safe_one_of(month, distinct_values(entries, self._month)) if month else "true"
         parts = stack([entries, matching(table.read().where(among), entries, key)])
         totals = self.stored_form(self.apply([parts], source.settings), source.settings)

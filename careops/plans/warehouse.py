@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careops.functions import literal
 from careops.plans.catalog import DATASETS, layout_of, upstream, waves
-from careops.plans.datasets import Changes, Table
+from careops.plans.datasets import Changes, Follower, Table
 from careops.settings import DEFAULTS, Settings
 from careops.sources.files import Folder
 from careops.sources.raw import open_feeds
@@ -133,7 +133,11 @@ class Warehouse:
             if not incremental:
                 dataset.rebuild(self, table, **notes)
             elif not tracked or now != before:
-                dataset.follow(partial(self._changes, before, now), self, table, **notes)
+                changes = self._changes(before, now) if isinstance(dataset, Follower) else None
+                if changes and dataset.can_follow(changes):
+                    dataset.follow(changes, self, table, **notes)
+                else:
+                    dataset.refresh(self, table, **notes)
         self._updated.add(name)
         return table.edition != edition
 

@@ -150,7 +150,8 @@ class StoredTable:
         gone, new = set(then.folders) - set(now.folders), set(now.folders) - set(then.folders)
         if then.edition != edition or not all(self._warehouse.glob(f"{self.name}/data/{folder}") for folder in gone):
             return None
-        if then.partition_by != now.partition_by or column_changes(*map(StructType.fromJson, (then.schema, now.schema))):
+        schemas = map(StructType.fromJson, (then.schema, now.schema))
+        if then.partition_by != now.partition_by or column_changes(*schemas):
             return None
         frames = (self._as_written(now, self._scan(now.schema, folders)) for folders in (then.folders, gone, new))
         return Change(*frames, is_append=not gone)
@@ -225,7 +226,9 @@ class StoredTable:
             if touched:
                 affected = sync_columns(affected, batch.schema)
                 kept = not_matching(affected, keys, key)
-                added += self._write(kept.unionByName(retire(matching(affected, keys, key), written)) if retire else kept)
+                if retire:
+                    kept = kept.unionByName(retire(matching(affected, keys, key), written))
+                added += self._write(kept)
         self._commit(stored, batch, [folder for folder in stored.folders if folder not in touched] + added, notes)
 
     def compact(self) -> None:

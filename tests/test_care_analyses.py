@@ -30,9 +30,8 @@ def test_running_totals_cross_slices_and_no_slice_holds_a_busy_key_whole(spark,
     def greater(best, n):
         return n if best is None else best if n is None else max(best, n)
 
-    expected = [
-        (count or None, best) for own in series.values() for count, best in enumerate(accumulate([None, *own[:-1]], greater))
-    ]
+    maxima = (accumulate([None, *own[:-1]], greater) for own in series.values())
+    expected = [(count or None, best) for own in maxima for count, best in enumerate(own)]
     assert found == ordered(record + totals for record, totals in zip(records, expected, strict=True))
     assert max(count for _, count in slices[0].groupBy("_slice").count().collect()) < 200
 
@@ -44,7 +43,8 @@ def test_the_timeline_orders_ties_and_puts_undated_events_last(landing, either_j
     owners = ({"participant_id": person} for person in ("P", "p", None))
     landing.deliver("care_plan_activity", *owners, care_plan_activity_id="a")
     times = ({"performed_at": time} for time in ("2024-01-01 23:59:00", "2024-01-01T23:59:00", "unknown"))
-    landing.deliver("task_instance", *times, {"task_instance_id": None}, task_instance_id="t ", care_plan_activity_id="A")
+    nameless = {"task_instance_id": None}
+    landing.deliver("task_instance", *times, nameless, task_instance_id="t ", care_plan_activity_id="A")
     assert rows(landing.run(participant_timeline), "participant_id event_no event_type raw_id days_since_previous") == [
         ("P", 1, "TASK", "t ", None),
         ("P", 2, "MEAL", "m", 2),
@@ -96,8 +96,8 @@ def test_supply_gaps_equal_a_walk_through_the_calendar(landing):
 def test_score_trends(landing):
     readings = [("01", 85.0, 50.0), ("11", 90.0, math.nan), ("21", 45.0, math.inf), ("31", 60.0, None)]
     records = [
-        {"assessment_id": day, "assessment_date": at(f"2024-01-{day}"), "cognitive_score": mind, "functional_score": body}
-        for day, mind, body in readings
+        {"assessment_id": n, "assessment_date": at(f"2024-01-{n}"), "cognitive_score": mind, "functional_score": body}
+        for n, mind, body in readings
     ]
     landing.deliver("clinical_assessment", *records, {"assessment_id": "?", "cognitive_score": 0.0}, participant_id="p")
     assert rows(landing.run(assessment_trends)) == [

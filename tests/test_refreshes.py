@@ -21,7 +21,9 @@ from careops.plans.repair import repair_late_rows
 from tests.support import at, rows
 
 SUMS = ["mart_caregiver_daily", "mart_caregiver_weekly", "int_caregiver_totals"]
-TASK_TABLES = stored(with_inputs([*SUMS, "silver_task", "fact_task", "fact_caregiver_activity", "mart_center_operations"]))
+TASK_TABLES = stored(
+    with_inputs([*SUMS, "silver_task", "fact_task", "fact_caregiver_activity", "mart_center_operations"])
+)
 
 
 def folders(files: set[str]) -> set[str]:

@@ -57,7 +57,7 @@ def table_scans(frame: DataFrame) -> Iterator[tuple[str, bool]]:
         if leaf.getClass().getSimpleName() == "FileSourceScanExec":
             if table := re.search(r"/(live_\w+)/data/", leaf.relation().location().rootPaths().toString()):
                 key = layout_of(table[1]).lookup_by
-                by_key = f"EqualNullSafe({key}," in leaf.metadata().apply("PushedFilters")
+                by_key = bool(re.search(rf"\b(In|EqualTo)\({key},", leaf.metadata().apply("PushedFilters")))
                 yield table[1], leaf.partitionFilters().nonEmpty() or by_key
 
 
