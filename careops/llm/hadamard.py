@@ -4,7 +4,7 @@ The transform of length P multiplies every squared distance by P. So the squared
 coefficients are a lower bound of the scaled distance, and an entry is eliminated as soon as that bound passes the full
 distance of another. Slowly varying coefficients come first, since they hold most of the energy of correlated data.
 
-Arrays hold 64-bit integers or, where those could overflow, Python integers; see :func:`exact_type`.
+Arrays hold the narrowest integers that cannot overflow, if need be Python's own; see :func:`exact_type`.
 """
 
 import numpy as np
@@ -20,8 +20,10 @@ def padded_length(width: int) -> int:
 
 def exact_type(magnitude: int, width: int, entries: int) -> type:
     """The type in which a search cannot overflow, if no component is further than ``magnitude`` from zero."""
-    largest_rank = (padded_length(width) * width * (2 * magnitude) ** 2 + 1) * entries
-    return np.int64 if largest_rank < 2**63 else object
+    largest_distance = padded_length(width) * width * (2 * magnitude) ** 2
+    if (largest_distance + 1) * entries >= 2**63:
+        return object
+    return np.int32 if largest_distance < 2**31 else np.int64
 
 
 def sequency_order(length: int) -> list[int]:
@@ -52,30 +54,31 @@ def nearest(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _lowest_ranks(points: np.ndarray, book: np.ndarray) -> np.ndarray:
     """Per point, the least of ``scaled distance * entries + entry``, a number in which ties are already broken."""
-    entries, length = book.shape
+    entries, length = np.int64(len(book)), book.shape[1]
     done, stride = max(length // 2, 1), max(length // 4, 1)
+    everyone, columns = np.arange(len(points)), book.T.copy()
 
-    def gain(point: np.ndarray, entry: np.ndarray, start: int, end: int) -> np.ndarray:
-        differences = points[:, start:end].take(point, axis=0) - book[:, start:end].take(entry, axis=0)
-        return np.einsum("ij,ij->i", differences, differences) * entries
+    def rest_to(leaders: np.ndarray) -> np.ndarray:
+        return ((points[:, done:] - book[leaders, done:]) ** 2).sum(axis=1) * entries
 
     table = np.zeros((len(points), entries), points.dtype)
-    for coefficient, column in enumerate(book[:, :done].T.copy()):
-        differences = points[:, coefficient, None] - column
-        table += differences * differences
+    for coefficient in range(done):
+        table += (points[:, coefficient, None] - columns[coefficient]) ** 2
     table = table * entries + np.arange(entries)
 
     # The entry that leads so far is followed to the end. Its rank is the bound that the others have to stay within.
-    everyone, leaders = np.arange(len(points)), table.argmin(axis=1)
-    bounds = table[everyone, leaders] + gain(everyone, leaders, done, length)
+    leaders = table.argmin(axis=1)
+    bounds = table[everyone, leaders] + rest_to(leaders)
     alive = np.flatnonzero(table <= bounds[:, None])
-    (point, entry), ranks = np.divmod(alive, entries), table.take(alive)
+    borders = alive.searchsorted(np.arange(len(points) + 1) * entries)
+    ranks, entry = table.take(alive), alive - (everyone * entries).repeat(np.diff(borders))
     while done < length:
-        ranks += gain(point, entry, done, done + stride)
-        done += stride
-        leading = np.minimum.reduceat(ranks, point.searchsorted(everyone))
-        leaders = (leading % entries).astype(np.intp)
-        bounds = np.minimum(bounds, leading + gain(everyone, leaders, done, length))
-        alive = np.flatnonzero(ranks <= bounds.take(point))
-        point, entry, ranks = point.take(alive), entry.take(alive), ranks.take(alive)
+        rivals, gains = np.diff(borders), np.zeros(len(ranks), points.dtype)
+        for coefficient in range(done, done + stride):
+            gains += (points[:, coefficient].repeat(rivals) - columns[coefficient].take(entry)) ** 2
+        ranks, done = ranks + gains * entries, done + stride
+        leading = np.minimum.reduceat(ranks, borders[:-1])
+        bounds = np.minimum(bounds, leading + rest_to((leading % entries).astype(np.intp)))
+        alive = np.flatnonzero(ranks <= bounds.repeat(rivals))
+        ranks, entry, borders = ranks.take(alive), entry.take(alive), alive.searchsorted(borders)
     return bounds

@@ -1,7 +1,7 @@
 """Compressing embeddings to one byte per part, by product quantisation in exact integer arithmetic.
 
-Vectors are rows with a ``vec_id`` and an ``embedding``. Their components are scaled and rounded down once; after that no
-floating point is used, so codebooks and codes are the same on any cluster and under any partitioning. Every round of
+Vectors are rows with a ``vec_id`` and an ``embedding``. Their components are scaled and rounded down once; after that
+no floating point is used, so codebooks and codes are the same on any cluster and under any partitioning. Every round of
 training sees all vectors, and sends only sums the size of the codebooks from each task.
 
 - A row whose vector is null, or holds a null, NaN or infinite component, is dropped.
@@ -80,7 +80,7 @@ def train_codebooks(
         vectors: The rows to learn from.
         parts: The number of equal, consecutive parts of a vector.
         entries: The size of each codebook, at most 256. It starts as the parts of the vectors with the smallest ids.
-        rounds: How often each entry is moved to the mean, rounded down, of the parts nearest to it. Unused entries stay.
+        rounds: How often each entry is moved to the mean, rounded down, of the parts nearest to it. Unused ones stay.
         scale: What components are multiplied by before they are rounded down.
     """
     if not 0 < entries <= 256:

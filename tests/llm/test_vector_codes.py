@@ -76,10 +76,10 @@ def test_search_equals_an_exhaustive_one(width, entries, magnitude, seed):
 
 def test_most_entries_are_eliminated_early_on_smooth_vectors(monkeypatch):
     walks = np.random.default_rng(1).integers(-50, 50, (384, 16)).cumsum(axis=1)
-    compared, einsum = [], np.einsum
-    monkeypatch.setattr(np, "einsum", lambda rule, left, right: compared.append(left.size) or einsum(rule, left, right))
+    left, find = [], np.flatnonzero
+    monkeypatch.setattr(np, "flatnonzero", lambda alive: left.append(alive.sum()) or find(alive))
     hadamard.nearest(walks[:128], walks[128:])
-    assert sum(compared) < 0.05 * 128 * 256 * 8
+    assert left[0] < 0.02 * 128 * 256 and left[-1] == 128
 
 
 def test_sample_embeddings_get_the_codes_of_plain_python(spark, data_dir):
@@ -88,7 +88,8 @@ def test_sample_embeddings_get_the_codes_of_plain_python(spark, data_dir):
 
 def test_odd_vectors_get_the_codes_of_plain_python(spark, tmp_path, either_join):
     random = Random(3)
-    coarse = [(n, [random.randint(-3, 3) / 1500 for _ in range(10)], random.choice([1, 1, 2, None])) for n in range(300)]
+    labels = [1, 1, 2, None]
+    coarse = [(n, [random.randint(-3, 3) / 1500 for _ in range(10)], random.choice(labels)) for n in range(300)]
     unusable = [(-1, None, 1), (-2, [0.5, None], 1), (-3, [math.nan], 1), (-4, [math.inf], 1), (-5, [-math.inf], 1)]
     odd = [(-6, [], 2), (-7, [0.25], None), (None, [0.1] * 10, 2), (7, [-0.3] * 10, 1), *coarse[:5], (999, [3e12], 9)]
     folder = write_table(tmp_path, "embeddings", [*coarse, *unusable, *odd, (998, [1e12], 9)])
