@@ -60,15 +60,20 @@ class _Limits(NamedTuple):
         return f"({held} <= {self.history_tokens} AND head_tokens + {held} + {first}.tokens <= {self.budget})"
 
 
-def format_windows(
+def format_windows(conversations: DataFrame, **options) -> DataFrame:
+    """One row per window of each conversation. The options and columns are those of :func:`window_sets`."""
+    return stack(window_sets(conversations, **options))
+
+
+def window_sets(
     conversations: DataFrame,
     budget: int = BUDGET,
     history_turns: int = HISTORY_TURNS,
     history_tokens: int = HISTORY_TOKENS,
     count_tokens: Callable[[str], str] = estimated_tokens,
     section_turns: int = SECTION_TURNS,
-) -> DataFrame:
-    """One row per window of each conversation.
+) -> list[DataFrame]:
+    """The windows of the short conversations, still partitioned by ``conv_id``, and those of any long ones.
 
     Turns are ordered by ``turn``, null last, then by role and text. Repeated rows are repeated turns. A null role or
     text is empty, and rows without a ``conv_id`` are one conversation. The system turn is a first turn with the role
@@ -84,43 +89,46 @@ def format_windows(
             conversation are shuffled once. The windows do not depend on it.
 
     Returns:
-        ``conv_id``; ``first_turn``, the position of the first new turn, which orders the windows; ``text``;
+        Rows of ``conv_id``; ``first_turn``, the position of the first new turn, which orders the windows; ``text``;
         ``context_turns``, how many leading turns are repeats; ``loss_spans``, half-open code point ranges of ``text``;
-        ``n_tokens``; ``is_last``; and ``over_budget``.
+        ``n_tokens``; and ``over_budget``.
     """
     if history_turns < 0:
         raise ValueError("History cannot have a negative number of turns")
     limits = _Limits(budget, history_turns, history_tokens)
-    turns = project(conversations, "turn", conv="struct(conv_id)", role="coalesce(role, '')", text="coalesce(text, '')")
+    said = {column: f"coalesce({column}, '')" for column in ("role", "text")}
+    # Inside a struct, a null id joins with a null id.
+    turns = project(conversations, "conv_id turn", conv="struct(conv_id)", **said)
     sizes = summarize(turns, "conv", n_turns="count(*)").where(f"n_turns > {section_turns}")
     sizes, found = store_and_measure(sizes, long="count(*)")
     tokens = f"CAST({MARKER_TOKENS} + {count_tokens(escape('role'))} + {count_tokens(escape('text'))} AS BIGINT)"
     measures = {"tokens": tokens, "chars": f"length({_written()})"}
     if not found["long"]:
-        return _render(_spans_in_one_row(derive(turns, **measures), limits), budget)
+        return [_render(_spans_in_one_row(derive(turns, **measures), limits), budget)]
     turns = derive(spread_join(turns, sizes, "conv", "left"), **measures)
     short, long = turns.where("n_turns IS NULL"), turns.where("n_turns IS NOT NULL")
-    return stack(_render(spans, budget) for spans in (_spans_in_one_row(short, limits), _chained_spans(long, limits)))
+    return [_render(spans, budget) for spans in (_spans_in_one_row(short, limits), _chained_spans(long, limits))]
 
 
 def _written() -> str:
     return f"concat('{OPEN}', {escape('role')}, '{BODY}', {escape('text')}, '{CLOSE}')"
 
 
-def _in_run(summed: DataFrame) -> DataFrame:
-    """Each ``turn`` with its prefix sums. The system turn is the ``head`` of every window, so here it takes no room."""
+def _in_run(summed: DataFrame, key: str) -> DataFrame:
+    """Each ``turn`` with its prefix sums. The system turn is every window's ``head``, so here it takes no room."""
     is_system = "position = 0 AND role = 'system'"
-    turn = f"""struct(position, tokens_before + if({is_system}, tokens, 0) AS before, if({is_system}, 0, tokens) AS tokens,
+    head_tokens = f"if({is_system}, tokens, 0)"
+    turn = f"""struct(position, tokens_before + {head_tokens} AS before, tokens - {head_tokens} AS tokens,
         chars_before + chars AS chars_through, if(role = 'assistant', length({escape("text")}), NULL) AS target_chars,
         if({is_system}, '', {_written()}) AS written)"""
-    return project(summed, "conv", turn=turn, head=f"if({is_system}, {_written()}, '')", head_tokens=f"if({is_system}, tokens, 0)")
+    return project(summed, key, turn=turn, head=f"if({is_system}, {_written()}, '')", head_tokens=head_tokens)
 
 
 def _spans_in_one_row(turns: DataFrame, limits: _Limits) -> DataFrame:
     """Each window as indexes into ``turns``: history from ``oldest`` on, and new turns from ``first`` to ``last``."""
-    so_far = "OVER (PARTITION BY conv ORDER BY turn NULLS LAST, role, text ROWS UNBOUNDED PRECEDING)"
+    so_far = "OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text ROWS UNBOUNDED PRECEDING)"
     summed = derive(turns, **{name: f"sum({value}) {so_far} - {value}" for name, value in _PREFIX_SUMS.items()})
-    packed = summarize(_in_run(summed), "conv", turns="sort_array(collect_list(turn))", **_HEAD)
+    packed = summarize(_in_run(summed, "conv_id"), "conv_id", turns="sort_array(collect_list(turn))", **_HEAD)
 
     reach = f"sequence(greatest(i - {limits.history_turns}, 0), i)"
     oldest = f"array_min(filter({reach}, j -> j = i OR {limits.history_fits('turns[j]', 'turns[i]')}))"
@@ -134,7 +142,7 @@ def _spans_in_one_row(turns: DataFrame, limits: _Limits) -> DataFrame:
         (spans, i) -> if({fits},
             array_append(slice(spans, 1, size(spans) - 1), {grown}),
             array_append(spans, named_struct('oldest', {oldest}, 'first', i, 'last', i))))"""
-    return derive(packed.selectExpr("*", f"inline({spans})"), is_last="last + 1 = size(turns)")
+    return packed.selectExpr("*", f"inline({spans})")
 
 
 def _chained_spans(turns: DataFrame, limits: _Limits) -> DataFrame:
@@ -143,8 +151,8 @@ def _chained_spans(turns: DataFrame, limits: _Limits) -> DataFrame:
     Where a window ends depends only on the turn with which it opens. So each turn works out from token counts the
     window that it would open, and the real windows are those on the chain from the first turn.
     """
-    sums = totals_before(turns, "conv", "turn role text", **{name: ("sum", value) for name, value in _PREFIX_SUMS.items()})
-    run = store(_in_run(sums.fillna(0, list(_PREFIX_SUMS))))
+    sums = {name: ("sum", value) for name, value in _PREFIX_SUMS.items()}
+    run = store(_in_run(totals_before(store(turns), "conv", "turn role text", **sums).fillna(0, list(sums)), "conv"))
     heads = store(summarize(run, "conv", n_turns="count(*)", **_HEAD))
     counts = project(run, "conv", turn="struct(turn.position, turn.before, turn.tokens)")
 
@@ -168,7 +176,7 @@ def _chained_spans(turns: DataFrame, limits: _Limits) -> DataFrame:
     packed = summarize(filled, "conv oldest first last", turns="sort_array(collect_list(turn))")
     return derive(
         spread_join(packed, heads, "conv", sizes=project(heads, "conv", _rows="n_turns")),
-        is_last="last + 1 = n_turns",
+        conv_id="conv.conv_id",
         **{index: f"int({index} - oldest)" for index in ("oldest", "first", "last")},
     )
 
@@ -196,13 +204,12 @@ def _render(spans: DataFrame, budget: int) -> DataFrame:
     masked = f"named_struct('start', int({end} - turn.target_chars), 'end', int({end}))"
     windows = project(
         spans,
-        conv_id="conv.conv_id",
+        "conv_id",
         first_turn="turns[first].position",
         text="concat(head, array_join(slice(turns, oldest + 1, last - oldest + 1).written, ''))",
         context_turns=f"size({history}) + if(head != '' AND turns[first].position > 0, 1, 0)",
         loss_spans=f"transform({targets}, turn -> {masked})",
         n_tokens="head_tokens + turns[last].before + turns[last].tokens - turns[oldest].before",
-        is_last="is_last",
     )
     return windows.withColumn("over_budget", F.expr(f"n_tokens > {budget}"))
 

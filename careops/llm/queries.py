@@ -6,7 +6,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 
 from careops.llm.capture_index import capture_histories
-from careops.llm.chat import format_windows, parse_windows
+from careops.llm.chat import parse_windows, window_sets
 from careops.llm.collocations import frequent_phrases, rank_collocations
 from careops.llm.decontamination import TERM, mark_contamination
 from careops.llm.expressions import word_count, words, words_in
@@ -22,7 +22,7 @@ from careops.llm.url_filter import filter_urls, unwanted_hosts, url_rules
 from careops.llm.vector_codes import encode_vectors, train_codebooks
 from careops.llm.warc import write_archives
 from careops.operators.joins import spread_join
-from careops.operators.shaping import derive, project, summarize
+from careops.operators.shaping import project, stack, summarize
 from careops.sources.scratch import scratch_dir
 
 # The quarter of the documents that language identification never learns from.
@@ -80,30 +80,26 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, read the windows back, and digest each one's turns and its text under the loss mask.
 
-    A digest is of one string, so unlike the formatting this report holds a conversation in one row. One that has a
-    single window is digested where it lies, so its text is not shuffled again.
+    A digest is of one string, so unlike the formatting this report holds a conversation in one row.
     """
-    said = r"array_join(transform(new_turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    return stack(map(_window_digests, window_sets(conversations)))
+
+
+def _window_digests(formatted: DataFrame) -> DataFrame:
     windows = project(
-        derive(parse_windows(format_windows(conversations)), said=said, whole="first_turn = 0 AND is_last"),
-        "conv_id whole first_turn",
+        parse_windows(formatted),
+        "conv_id first_turn loss_text",
         turns="size(new_turns)",
         chars="length(text)",
-        loss_chars="length(loss_text)",
-        **{text: f"if(whole, sha2({text}, 256), {text})" for text in ("said", "loss_text")},
+        said=r"array_join(transform(new_turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')",
     )
     parts = "sort_array(collect_list(struct(first_turn, said, loss_text)))"
-    sums = {"n_turns": "sum(turns)", "chars": "sum(chars)", "loss_chars": "sum(loss_chars)"}
-
-    def digest(text: str) -> str:
-        return f"if(whole, parts[0].{text}, sha2(array_join(parts.{text}, ''), 256))"
-
     return project(
-        summarize(windows, "conv_id whole", parts=parts, **sums),
+        summarize(windows, "conv_id", parts=parts, n_turns="sum(turns)", chars="sum(chars)"),
         "conv_id n_turns",
-        turns_sha256=digest("said"),
-        loss_chars="loss_chars",
-        loss_sha256=digest("loss_text"),
+        turns_sha256="sha2(array_join(parts.said, ''), 256)",
+        loss_chars="CAST(length(array_join(parts.loss_text, '')) AS BIGINT)",
+        loss_sha256="sha2(array_join(parts.loss_text, ''), 256)",
         formatted_chars="chars",
         n_windows="size(parts)",
     )

@@ -58,7 +58,6 @@ def test_windows_fill_the_budget_and_repeat_context_without_loss(spark, tmp_path
         assert held == [0, *history, *range(first, end)]
         assert window.n_tokens == tokens(held) and window.over_budget == (held == [0, 31])
         assert not following or tokens([*held, end]) > 60
-        assert window.is_last == (following is None)
         targets = [text for _, _, role, text in turns[first:end] if role == "assistant"]
         assert [window.text[start:stop] for start, stop in window.loss_spans] == targets
     assert [tuple(turn) for window in windows for turn in window.new_turns] == [turn[2:] for turn in turns]
@@ -67,7 +66,7 @@ def test_windows_fill_the_budget_and_repeat_context_without_loss(spark, tmp_path
 def test_many_short_turns_that_fit_the_budget_make_one_window(spark, tmp_path):
     turns = [(1, n, ("user", "assistant")[n % 2], "ok") for n in range(600)]
     windows = format_windows(table(spark, tmp_path, "conversations", turns), budget=8192)
-    assert rows(windows, "first_turn size(loss_spans) is_last") == [(0, 300, True)]
+    assert rows(windows, "first_turn size(loss_spans)") == [(0, 300)]
 
 
 def test_windows_are_the_same_when_conversations_are_spread_over_tasks(spark, tmp_path):
@@ -86,5 +85,5 @@ def test_windows_are_the_same_when_conversations_are_spread_over_tasks(spark, tm
 
 
 def test_the_texts_of_short_conversations_are_shuffled_once(spark, tmp_path):
-    windows = format_windows(table(spark, tmp_path, "conversations", [(1, 0, "user", "hi")]))
-    assert windows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    report = conversation_digests(table(spark, tmp_path, "conversations", [(1, 0, "user", "hi")]))
+    assert report._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
