@@ -1,8 +1,8 @@
 """A bidirectional LSTM that reads the blocks of a page in order and scores each as main text.
 
 The design follows Leonhardt, Anand and Khosla (2020): a block is a vector of its tag path and a vector of its words.
-The former is the sum over the names of all elements around the block. Each name is entered once, for the range of blocks
-that it covers, so the work stays linear however deep a page is.
+The former is the sum over the names of all elements around the block. Each name is entered once, for the range of
+blocks that it covers, so the work stays linear however deep a page is.
 """
 
 from collections.abc import Iterator, Sequence
@@ -101,7 +101,8 @@ def encode_pages(pages: Sequence[list[Block]], unmarked: int = 0) -> Pages:
     names = pa.array([name for name, _, _ in paths], pa.large_string()).dictionary_encode()
     ranges = np.array([span for _, *span in paths], np.intp).reshape(-1, 2).T
     name_rows = _table_rows(names.dictionary, PATH_TABLE[0])[names.indices.to_numpy()]
-    vocabulary, indices, owners = split_words(pa.array([block.text for page in pages for block in page], pa.large_string()))
+    texts = pa.array([block.text for blocks in pages for block in blocks], pa.large_string())
+    vocabulary, indices, owners = split_words(texts)
     shares = 1 / np.bincount(owners).clip(min=1).astype(np.float32)
     bags = {
         "paths": Bag(*ranges, name_rows, np.ones((len(paths), 1), np.float32)),

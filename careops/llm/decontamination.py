@@ -1,9 +1,9 @@
 """Finds benchmark passages in training documents with a positional inverted index. Only Spark SQL runs in the tasks.
 
-The index stores a posting for every word that may be sought. A phrase is looked up from its rarest term, whose postings,
-shifted by the term's offset in the phrase, are the candidate starts. These are intersected with the shifted postings of
-the second rarest term, which leaves few, and then with those of all other terms. Before each step, bitmaps of bounded
-size sieve the postings where they lie, so that few are shuffled in vain.
+The index stores a posting for every word that may be sought. A phrase is looked up from its rarest term, whose
+postings, shifted by the term's offset in the phrase, are the candidate starts. These are intersected with the shifted
+postings of the second rarest term, which leaves few, and then with those of all other terms. Before each step, bitmaps
+of bounded size sieve the postings where they lie, so that few are shuffled in vain.
 
 A term is a run of ASCII letters, digits and non-ASCII characters with A-Z lower-cased, stored as its 64-bit hash.
 """
@@ -128,7 +128,8 @@ def item_sets(matches: DataFrame, windows: DataFrame) -> DataFrame:
     sharing = summarize(windows, "phrase", items="sort_array(collect_set(item_id))")
     sharing = store(derive(sharing, item_set="unhex(md5(to_json(items)))"))
     matched = spread_join(matches, sharing.drop("items"), "phrase")
-    sets = summarize(matched, "doc_id doc_key item_set", spans="collect_set(struct(start, end)) FILTER (WHERE distance = 0)")
+    exact = "collect_set(struct(start, end)) FILTER (WHERE distance = 0)"
+    sets = summarize(matched, "doc_id doc_key item_set", spans=exact)
     return spread_join(store(sets), store(sharing.drop("phrase").dropDuplicates(["item_set"])), "item_set")
 
 

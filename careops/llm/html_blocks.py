@@ -75,7 +75,8 @@ class _Cutter(HTMLParser):
         attributes = dict(attrs)
         names = " ".join(attributes.get(name) or "" for name in ("id", "class", "role")).split() if attrs else ()
         classes = [tuple(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", name))) for name in names]
-        hidden = tag in _INVISIBLE or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        style = attributes.get("style") or ""
+        hidden = tag in _INVISIBLE or "hidden" in attributes or bool(_HIDING_STYLE.search(style))
         if tag in _INLINE:
             hidden = hidden or not _INLINE_ADVERTS.isdisjoint(map(str.lower, names))
         elif tag not in _INVISIBLE:

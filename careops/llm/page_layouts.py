@@ -56,8 +56,8 @@ _MARK = "\N{OBJECT REPLACEMENT CHARACTER}"
 def standing(element: Element, share_of_blocks: float, page_chars: int) -> str:
     """The place that an element has in its page, which decides what its names are worth.
 
-    ``tag-legal`` says nothing on the element that holds the title and the story, and ``has-sidebar`` nothing on one that
-    frames the whole page. On an ordinary element, whose standing is empty, the same words set furniture apart.
+    ``tag-legal`` says nothing on the element that holds the title and the story, and ``has-sidebar`` nothing on one
+    that frames the whole page. On an ordinary element, whose standing is empty, the same words set furniture apart.
     """
     if share_of_blocks == 1:
         return "frame"
@@ -79,7 +79,8 @@ def marked_labels(blocks: list[Block]) -> list[bool]:
     """Whether the markup itself puts each block inside the article and outside any furniture."""
     spans, in_story, in_furniture = enclosing(blocks), {}, {}
     for element, (first, end) in spans.items():
-        place, mark = standing(element, (end - first) / len(blocks), next(iter(spans)).plain_chars), furniture_mark(element)
+        place = standing(element, (end - first) / len(blocks), next(iter(spans)).plain_chars)
+        mark = furniture_mark(element)
         telling = mark is not None and place not in ("frame", "lead") and (place, mark) != ("story", HINT)
         in_story[element] = in_story.get(element.parent) or element.tag in _MAIN_TAGS
         in_furniture[element] = in_furniture.get(element.parent) or telling

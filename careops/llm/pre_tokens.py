@@ -43,7 +43,8 @@ class _Joined:
     def cut_at(self, places: np.ndarray) -> Stretches:
         """The stretches between ascending places, among which are all borders."""
         strings = pa.StringArray.from_buffers(len(places) - 1, *map(pa.py_buffer, (places.astype(np.int32), self.data)))
-        return Stretches(strings, np.repeat(np.arange(len(self.borders) - 1), np.diff(places.searchsorted(self.borders))))
+        sizes = np.diff(places.searchsorted(self.borders))
+        return Stretches(strings, np.repeat(np.arange(len(sizes)), sizes))
 
     def cut_before_spaces(self, allowed_after: np.ndarray) -> Stretches:
         """The stretches that begin at each space whose preceding byte is allowed."""
@@ -86,7 +87,8 @@ class _JsonVocabulary(Vocabulary):
         joined = _Joined(texts)
         words, owners = joined.cut_before_spaces((joined.data > 0x20) & (joined.data < 0x7F))
         distinct = words.dictionary_encode()
-        split = pa.array(map(self._split, distinct.dictionary.to_pylist()), pa.list_(pa.string())).take(distinct.indices)
+        split = pa.array(map(self._split, distinct.dictionary.to_pylist()), pa.list_(pa.string()))
+        split = split.take(distinct.indices)
         return Stretches(split.flatten(), owners[pc.list_parent_indices(split).to_numpy()])
 
     def pieces(self, pre_token: str) -> int:
@@ -202,7 +204,7 @@ def frequencies(texts: pa.Array, vocabulary: Vocabulary) -> Frequencies:
 
 
 class TokenizerFile(NamedTuple):
-    """The content of a ``.json`` file of ``tokenizers`` or a ``.model`` file of ``sentencepiece``, for tasks to load."""
+    """The content of a ``.json`` file of ``tokenizers`` or a ``.model`` file of ``sentencepiece``."""
 
     suffix: str
     content: bytes

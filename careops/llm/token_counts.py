@@ -1,8 +1,8 @@
 """Counting the tokens of documents without encoding them.
 
 The tokenizer's model runs once per distinct pre-token of the whole corpus. A document's count is then the sum, over its
-pre-tokens, of their frequency times their number of pieces. The commonest pre-tokens, a list of bounded size, are joined
-inside the tasks that read the texts. Only the frequencies of the others are shuffled, and no text ever is.
+pre-tokens, of their frequency times their number of pieces. The commonest pre-tokens, a list of bounded size, are
+joined inside the tasks that read the texts. Only the frequencies of the others are shuffled, and no text ever is.
 """
 
 import os
@@ -68,7 +68,7 @@ def count_tokens(
 
 
 def pre_token_pieces(docs: DataFrame, file: TokenizerFile) -> DataFrame:
-    """Each distinct ``pre_token`` of the texts, the number of ``documents`` that hold it, and its number of ``pieces``."""
+    """Each distinct ``pre_token``, the number of ``documents`` that hold it, and its number of ``pieces``."""
     seen = docs.select("text").mapInArrow(partial(_distinct_pre_tokens, file), "pre_token string, documents long")
     distinct = summarize(seen, "pre_token", documents="sum(documents)")
     return distinct.mapInArrow(partial(_count_pieces, file), "pre_token string, documents long, pieces long")
@@ -91,7 +91,8 @@ def _count_pieces(file: TokenizerFile, batches: Iterator[pa.RecordBatch]) -> Ite
     vocabulary = None
     for batch in batches:
         vocabulary = vocabulary or file.load()
-        yield batch.append_column("pieces", pa.array(map(vocabulary.pieces, batch["pre_token"].to_pylist()), pa.int64()))
+        pieces = map(vocabulary.pieces, batch["pre_token"].to_pylist())
+        yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
 
 
 @returning_memory

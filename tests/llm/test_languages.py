@@ -99,8 +99,9 @@ def labellings(field: LanguageField, spellings: list[str]) -> dict[tuple, float]
                     code = scramble(code + ord(character))
                 score = score + field.weights["spelling"][int(code[0]) >> 64 - FEATURE_BITS]
         scores.append(score)
+    transitions = field.weights["transitions"]
     weights = {
-        path: np.exp(sum(map(np.take, scores, path)) + sum(field.weights["transitions"][move] for move in pairwise(path)))
+        path: np.exp(sum(map(np.take, scores, path)) + sum(transitions[move] for move in pairwise(path)))
         for path in product(range(2), repeat=len(spellings))
     }
     return {path: weight / sum(weights.values()) for path, weight in weights.items()}
@@ -112,7 +113,8 @@ def test_predictions_equal_enumerating_all_labellings(spark, tmp_path):
     labelled = identify_languages(table(spark, tmp_path, "documents", list(enumerate(texts))), field)
     for row in labelled.collect():
         share = sum(np.mean(path) * chance for path, chance in labellings(field, texts[row.text]).items())
-        assert (row.lang_pred, row.score) == ("y" if share > 0.5 else "x", pytest.approx(max(share, 1 - share), abs=1e-4))
+        assert row.lang_pred == ("y" if share > 0.5 else "x")
+        assert row.score == pytest.approx(max(share, 1 - share), abs=1e-4)
 
 
 def test_gradients_agree_with_finite_differences():

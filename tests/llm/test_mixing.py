@@ -95,7 +95,8 @@ def test_every_document_is_taken_as_a_plain_replay_of_the_draw_takes_it(spark, t
         return value - (value >> 63 << 64)
 
     def place(doc: tuple, buckets: int) -> tuple:
-        key, seed = chained_hash(doc[0].to_bytes(8, "little"), doc[1].encode()).to_bytes(8, "little", signed=True), bytes(4)
+        key = chained_hash(doc[0].to_bytes(8, "little"), doc[1].encode()).to_bytes(8, "little", signed=True)
+        seed = bytes(4)
         return chained_hash(key, seed) % buckets, chained_hash(seed, key)
 
     taken, target = Counter(), round(sum(len(words(doc[1])) for doc in docs) / 2)

@@ -8,17 +8,20 @@ ARTICLE_CLASSES = """post tag-legal|article long-form|post category-social-media
 
 LAYOUTS = [
     """<div id=outer><div class=masthead-inner><a>{name}</a></div><ul class=primary-nav>{items}</ul>
-    <article class="{own}">{story}</article><div id=disqus_comments>{remarks}</div><p class=copyright>{name}</p></div>""",
+    <article class="{own}">{story}</article><div id=disqus_comments>{remarks}</div>
+    <p class=copyright>{name}</p></div>""",
     """<header class=site-header><p>{name}</p><nav>{links}</nav></header><div class=columns><main id=primary>
     <article class="{own}">{story}<footer class=entry-meta>{links}</footer></article><div class=comments-area>{remarks}
-    </div></main><aside class=widget-area><section><h2>{name}</h2>{links}</section></aside></div><footer>{name}</footer>""",
+    </div></main><aside class=widget-area><section><h2>{name}</h2>{links}</section></aside></div>
+    <footer>{name}</footer>""",
     """<div class=cookie-bar><p>{blurb}</p><button>OK</button></div><div class=navbar-fixed>{links}</div>
     <div class="container-fluid"><div class="col-md-8"><div class="{own}">{story}</div></div>
     <div class="col-md-4 sidebar-right"><p>{blurb}</p>{links}</div></div><div class=page-footer>{links}</div>""",
     """<nav class=crumbs>{links}</nav><section class="{own}">{story}</section>
     <section class=related-stories><h3>{name}</h3>{links}</section><form class=signup><p>{blurb}</p></form>""",
     """<div id=root><div><div><header>{links}</header><main><div class="mx-auto px-4"><article class="{own}">
-    <div class="prose max-w-none">{story}</div></article></div></main><footer><p>{blurb}</p></footer></div></div></div>""",
+    <div class="prose max-w-none">{story}</div></article></div></main>
+    <footer><p>{blurb}</p></footer></div></div></div>""",
     """<center><table width=800><tr><td class=menu>{links}</td><td class="{own}">{story}</td></tr></table>
     <p class=footer>{name}</p></center>""",
     """<aside class=promo-strip>{blurb}</aside><main class="{own}">{story}<aside class=newsletter-box><p>{blurb}</p>
