@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from careops.llm.frames import store, store_and_measure, storing_only_result
-from careops.llm.occurrence_runs import extended_runs, word_runs
+from careops.llm.occurrence_runs import extended_runs, filtered_runs, word_runs
 from careops.operators.joins import spread_join
 from careops.operators.shaping import derive, project, stack, summarize
 from careops.sources.scratch import discard
@@ -55,9 +55,11 @@ def _extended(runs: DataFrame, frequent: DataFrame, shares: int) -> DataFrame:
     """Store the next relation in place of this one. A run's list of frequent groups is no longer than the run."""
     lists = summarize(frequent.repartition("run"), "run", groups="collect_list(struct(group_no, phrase_id))")
     paired = runs.join(lists.hint("merge"), "run").select("run", "occurrences", "groups.group_no", "groups.phrase_id")
-    schema = _run_schema("run", "left_id array<long>, right_id array<long>")
-    longer = store(paired.mapInArrow(partial(extended_runs, shares), schema))
+    kept = store(paired.mapInArrow(filtered_runs, "run long, occurrences binary"))
     discard(runs, frequent)
+    schema = _run_schema("run", "left_id array<long>, right_id array<long>")
+    longer = store(kept.mapInArrow(partial(extended_runs, shares), schema))
+    discard(kept)
     return longer
 
 

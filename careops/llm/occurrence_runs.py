@@ -13,6 +13,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from careops.llm.batches import hash_strings, returning_memory, scramble, slices
 
@@ -23,6 +24,8 @@ _SIMPLER = bytes.maketrans(
     f"{string.ascii_uppercase}\t{PIECE_ENDS}".encode(), f"{string.ascii_lowercase} {'.' * len(PIECE_ENDS)}".encode()
 )
 
+_ENCODINGS = {"piece": "DELTA_BINARY_PACKED", "position": "BYTE_STREAM_SPLIT", "phrase_id": "BYTE_STREAM_SPLIT"}
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -36,37 +39,35 @@ class Occurrences(NamedTuple):
     @classmethod
     def unpack(cls, packed: pa.Scalar) -> Self:
         """Undo :meth:`pack`."""
-        reader = pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
-        return cls(*(column.to_numpy() for column in reader.read_next_batch().columns))
+        table = pq.ParquetFile(pa.BufferReader(packed.as_buffer())).read(use_threads=False)
+        return cls(*(column.to_numpy() for column in table.columns))
 
     def pack(self) -> pa.Array:
-        """The run as a column of one binary value."""
-        batch, sink = pa.record_batch(self._asdict()), pa.BufferOutputStream()
-        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-            writer.write_batch(batch)
+        """The run as a column of one binary value, at under three bytes per occurrence."""
+        sink = pa.BufferOutputStream()
+        options = {"compression": "zstd", "use_dictionary": False, "write_statistics": False}
+        pq.write_table(pa.table(self._asdict()), sink, column_encoding=_ENCODINGS, **options)
         return pa.array([sink.getvalue().to_pybytes()])
 
 
 def _grouped(shares: int, **key: pa.DictionaryArray) -> tuple[np.ndarray, pa.StructArray]:
     """Group rows by two columns. Gives each row's group number, and the parcels of groups in the order of those."""
     first, second = (column.indices.to_numpy().astype(np.int64) for column in key.values())
-    pairs = pa.array(first << 32 | second).dictionary_encode()
-    indices, hashes = np.divmod(pairs.dictionary.to_numpy(), 1 << 32), np.uint64(0)
+    pairs, groups, counts = np.unique(first << 32 | second, return_inverse=True, return_counts=True)
+    indices, hashes = (pairs >> 32, pairs & 0xFFFFFFFF), np.uint64(0)
     for values, index in zip((column.dictionary for column in key.values()), indices, strict=True):
         codes = hash_strings(values) if values.type == pa.string() else values.to_numpy().view(np.uint64)
         hashes = scramble(hashes + codes[index])
-    share = (hashes % shares).astype(np.int64)
+    share = (hashes % shares).astype(np.min_scalar_type(shares))
 
-    order = np.argsort(share << 32 | indices[0], kind="stable")
-    numbers = np.empty(len(order), np.int32)
+    order = np.argsort(share, kind="stable")
+    share, numbers = share[order].astype(np.int64), np.empty(len(order), np.int32)
     numbers[order] = np.arange(len(order))
-    numbers = numbers[pairs.indices.to_numpy()]
-    borders = np.flatnonzero(np.diff(share[order], prepend=-1, append=shares)).astype(np.int32)
+    borders = np.flatnonzero(np.diff(share, prepend=-1, append=shares)).astype(np.int32)
     contents = [column.dictionary.take(index[order]) for column, index in zip(key.values(), indices, strict=True)]
-    lists = [pa.ListArray.from_arrays(borders, values) for values in (*contents, np.bincount(numbers).astype(np.int32))]
+    lists = [pa.ListArray.from_arrays(borders, values) for values in (*contents, counts[order].astype(np.int32))]
     names = ["share", "first_no", *key, "count"]
-    return numbers, pa.StructArray.from_arrays([share[order[borders[:-1]]], borders[:-1], *lists], names)
+    return numbers[groups], pa.StructArray.from_arrays([share[borders[:-1]], borders[:-1], *lists], names)
 
 
 @returning_memory
@@ -80,6 +81,8 @@ def word_runs(run_bytes: int, shares: int, batches: Batches) -> Batches:
         words = pc.split_pattern(pieces.flatten(), " ")
         real = pc.not_equal(words.flatten(), "")
         piece = pc.list_parent_indices(words).filter(real).to_numpy().astype(np.int32)
+        if not len(piece):
+            continue
         sizes = np.bincount(piece)
         position = (np.arange(len(piece)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
 
@@ -112,11 +115,19 @@ def keep_frequent(candidates: Occurrences, numbers: np.ndarray, phrase_ids: np.n
 
 
 @returning_memory
-def extended_runs(shares: int, batches: Batches) -> Batches:
-    """From runs and their frequent groups, the runs of the candidates that are one word longer."""
+def filtered_runs(batches: Batches) -> Batches:
+    """From runs of candidates and the numbers and ids of their frequent groups, the runs of frequent phrases."""
     for batch in batches:
         for run, packed, *groups in zip(*batch.columns, strict=True):
             frequent = keep_frequent(Occurrences.unpack(packed), *(column.values.to_numpy() for column in groups))
-            longer, parcels = merge_adjacent(frequent, shares)
+            yield pa.record_batch({"run": pa.repeat(run, 1), "occurrences": frequent.pack()})
+
+
+@returning_memory
+def extended_runs(shares: int, batches: Batches) -> Batches:
+    """From runs of frequent phrases, the runs of the candidates that are one word longer."""
+    for batch in batches:
+        for run, packed in zip(*batch.columns, strict=True):
+            longer, parcels = merge_adjacent(Occurrences.unpack(packed), shares)
             columns = {"run": pa.repeat(run, 1), "occurrences": longer.pack()}
             yield pa.record_batch(columns | {"parcels": pa.ListArray.from_arrays([0, len(parcels)], parcels)})

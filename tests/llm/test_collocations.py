@@ -48,7 +48,7 @@ def made_up_documents() -> list[tuple]:
     parts = ["a", "B", "c", "É", "é", "😀", "￮", "no\xa0break", "New York City Hall of fame", "ad hoc", "İ K"]
     gaps = [" "] * 12 + ["\t", "  ", ". ", ",", "\n", "\x0b", "!?"]
     texts = ["".join(random.choice(parts) + random.choice(gaps) for _ in range(60)) for _ in range(90)]
-    texts += [*ODD_TEXTS, "la " * 30_000, *texts[:3]]
+    texts += [*ODD_TEXTS, *["?! " * 900] * 3, "la " * 30_000, *texts[:20]]
     return [(random.choice([None, 1, 2]), text, random.choice(["en", "en", "und", None, ""])) for text in texts]
 
 
