@@ -14,16 +14,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from careops.llm.frames import store, store_and_measure, storing_only_result
+from careops.llm.frames import store, store_and_measure, storing_only_result, with_setting
 from careops.llm.occurrence_runs import extended_runs, filtered_runs, word_runs
 from careops.operators.joins import spread_join
+from careops.operators.running import totals_before
 from careops.operators.shaping import derive, project, stack, summarize
 from careops.sources.scratch import discard
 
 RUN_BYTES = 4 << 20
 
-# A language's phrases are ranked in so many heats, so that no task sorts them all.
-HEATS = 256
+# Spark reads thousands of rows of a file at once, and a run is megabytes.
+RUNS_PER_FILE = 8
 
 # Enough shares to fill the shuffle partitions evenly.
 SHARES_PER_PARTITION = 12
@@ -39,6 +40,11 @@ def _run_schema(number: str, key: str) -> str:
     return f"{number} long, occurrences binary, parcels array<{parcel}>"
 
 
+def _store_runs(runs: DataFrame) -> DataFrame:
+    with with_setting(runs.sparkSession, "spark.sql.files.maxRecordsPerFile", str(RUNS_PER_FILE)):
+        return store(runs)
+
+
 def _frequent(runs: DataFrame, key: str, min_count: int) -> tuple[DataFrame, int]:
     """Those groups of each run that are frequent over all runs, with ``frequency`` and ``phrase_id``; and how many."""
     parcels = runs.selectExpr("run", "inline(parcels)").repartition("share")
@@ -55,10 +61,10 @@ def _extended(runs: DataFrame, frequent: DataFrame, shares: int) -> DataFrame:
     """Store the next relation in place of this one. A run's list of frequent groups is no longer than the run."""
     lists = summarize(frequent.repartition("run"), "run", groups="collect_list(struct(group_no, phrase_id))")
     paired = runs.join(lists.hint("merge"), "run").select("run", "occurrences", "groups.group_no", "groups.phrase_id")
-    kept = store(paired.mapInArrow(filtered_runs, "run long, occurrences binary"))
+    kept = _store_runs(paired.mapInArrow(filtered_runs, "run long, occurrences binary"))
     discard(runs, frequent)
     schema = _run_schema("run", "left_id array<long>, right_id array<long>")
-    longer = store(kept.mapInArrow(partial(extended_runs, shares), schema))
+    longer = _store_runs(kept.mapInArrow(partial(extended_runs, shares), schema))
     discard(kept)
     return longer
 
@@ -88,7 +94,7 @@ def frequent_phrases(
     shares = SHARES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = _run_schema("words_before", "lang array<string>, phrase array<string>")
     runs = texts.mapInArrow(partial(word_runs, run_bytes, shares), schema)
-    runs = store(derive(runs, run="shiftleft(bigint(spark_partition_id()), 36) + words_before"))
+    runs = _store_runs(derive(runs, run="shiftleft(bigint(spark_partition_id()), 36) + words_before"))
     counts = runs.selectExpr("inline(arrays_zip(flatten(parcels.lang), flatten(parcels.count))) AS (lang, count)")
     sizes = store(summarize(counts, "lang", lang_words="sum(count)"))
 
@@ -139,7 +145,7 @@ def rank_collocations(phrases: DataFrame, *, top: int = 2000, absorbed_percent:
     weakest = summarize(cuts, "lang phrase a n", weakest=f"min(struct({score} AS score, cut, l, r))")
     scored = weakest.selectExpr("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
 
-    for field in (f"lang, pmod(hash(phrase), {HEATS})", "lang"):
-        place = f"row_number() OVER (PARTITION BY {field} ORDER BY score DESC, a DESC, phrase)"
-        scored = derive(scored, rank=f"CAST({place} AS BIGINT)").where(f"rank <= {top}")
-    return project(scored, "lang rank phrase a l r n score")
+    ordered = derive(store(scored), by_score="-score", by_count="-a")
+    placed = totals_before(ordered, "lang", "by_score by_count phrase", better=("sum", "1"))
+    ranked = derive(placed, rank="coalesce(better, 0) + 1")
+    return project(ranked.where(f"rank <= {top}"), "lang rank phrase a l r n score")

@@ -6,7 +6,9 @@ from careops.llm import queries
 from tests.support import assert_matches_sql
 
 
-@pytest.mark.parametrize("job", [queries.repeated_passages, queries.url_verdicts, queries.quality_verdicts])
+@pytest.mark.parametrize(
+    "job", [queries.repeated_passages, queries.url_verdicts, queries.quality_verdicts, queries.set_phrases]
+)
 def test_job_matches_its_statement(spark, data_dir, job):
     folder = str(data_dir / "sf0.01")
     assert assert_matches_sql(job(spark, folder), queries.expected_sql(job.__name__), folder) > 0
