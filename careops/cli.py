@@ -31,7 +31,8 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(warehouse_dir=args.warehouse_dir, as_of=args.as_of, keep_versions=not args.current_only)
+    loading = {"keep_versions": not args.current_only, "take_late_rows": args.take_late_rows}
+    return Settings(warehouse_dir=args.warehouse_dir, as_of=args.as_of, **loading)
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -114,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         help="the moment that rules take as now (default: today at 00:00 UTC)",
     )
     common.add_argument("--current-only", action="store_true", help="let incremental loads replace older versions")
+    common.add_argument("--take-late-rows", action="store_true", help="load by unseen files, not by load stamps")
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")

@@ -1,5 +1,7 @@
 """Jobs about appointments, trips and meals."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from careops.operators.shaping import project
@@ -20,9 +22,9 @@ def silver_appointment(spark: SparkSession, raw_dir: str, settings: Settings = D
 
 
 def fact_appointment(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge newly loaded appointments into the fact, which has exactly one row per cleaned id."""
-    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
-    warehouse.refresh("fact_appointment")
+    """Merge the appointments of new files, late ones too, into the fact, which has exactly one row per cleaned id."""
+    warehouse = Warehouse.from_raw(spark, raw_dir, replace(settings, take_late_rows=True))
+    warehouse.refresh("silver_appointment", "fact_appointment")
     appointments = warehouse.read("fact_appointment")
     return project(
         appointments,
@@ -68,6 +70,11 @@ def trip_incremental_upsert(spark: SparkSession, raw_dir: str, settings: Setting
     )
 
 
+def trip_file_upsert(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """As :func:`trip_incremental_upsert`, but by unseen files. No late row is lost, so the fact is a full build's."""
+    return trip_incremental_upsert(spark, raw_dir, replace(settings, take_late_rows=True))
+
+
 def participant_trip_load(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How heavily each participant uses transport."""
     load = Warehouse.from_raw(spark, raw_dir, settings).read("mart_participant_trips")

@@ -32,8 +32,7 @@ from careops.domains import (
     workload,
 )
 from careops.operators.shaping import project
-from careops.plans.datasets import LOAD_MONTH, IncrementalTable, MergedTable, Table, VersionedTable, View
-from careops.plans.deliveries import FileTable
+from careops.plans.datasets import LOAD_MONTH, FileTable, IncrementalTable, MergedTable, Table, VersionedTable, View
 from careops.plans.followers import CreditFact, CreditJournal, KeyedFact, SummedTable, TaskTable
 from careops.plans.snapshots import History
 from careops.sources.basic_layouts import LAYOUTS, basic_layout, legacy_layout

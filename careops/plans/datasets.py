@@ -12,9 +12,18 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame
 
 from careops.functions import literal, null_safe_one_of
-from careops.operators.merging import high_water_mark, loaded_after, matching, not_matching, partition_digests
+from careops.operators.merging import (
+    high_water_mark,
+    loaded_after,
+    looked_up,
+    matching,
+    newer_than_stored,
+    not_matching,
+    partition_digests,
+)
 from careops.operators.shaping import derive, project, stack, summarize
 from careops.settings import Settings
+from careops.sources.file_log import FileLog
 from careops.sources.scratch import materialize, materialize_and_measure
 from careops.sources.tables import FLAT, Change, Layout, StoredTable
 
@@ -36,8 +45,8 @@ class Inputs(Protocol):
     def current(self, name: str, *, aged: bool = True) -> DataFrame:
         """The rows of another dataset, without superseded versions."""
 
-    def table(self, name: str) -> StoredTable:
-        """A stored table."""
+    def file_log(self, table: StoredTable) -> FileLog:
+        """The record of the files that a table has seen."""
 
     def input_digest(self, names: Iterable[str]) -> str:
         """A value that differs whenever the named datasets would be made from other raw files."""
@@ -184,11 +193,36 @@ class MonthlyFact(MergedTable):
         return matching(stored, materialize(not_matching(lost, elsewhere, key)), key)
 
 
+@dataclass(frozen=True, kw_only=True)
+class FileTable(Table):
+    """A table of a feed without versions, to which a run appends the rows of the files that it does not hold yet.
+
+    Late rows count like any other. Of the files that are already loaded only the name column is read. If one of them
+    has vanished or has another number of rows, the feed was restated and the table is rebuilt.
+    """
+
+    def rebuild(self, source: Inputs, table: StoredTable, **notes: str) -> None:
+        log = source.file_log(table)
+        log.start(source.read(self.inputs))
+        super().rebuild(source, table, load_no=str(log.last_load), **notes)
+
+    def refresh(self, source: Inputs, table: StoredTable, **notes: str) -> None:
+        log, held = source.file_log(table), int(table.note("load_no") or 0)
+        if (taken := log.pending(source.read(self.inputs), held)) is None:
+            self.rebuild(source, table, **notes)
+        elif held == log.last_load:
+            table.annotate(**notes)
+        else:
+            rows = self.stored_form(self.apply([taken], source.settings), source.settings)
+            table.append(rows, load_no=str(log.last_load), **notes)
+
+
 @dataclass(frozen=True, kw_only=True)
 class IncrementalTable(Table):
     """A table into which an incremental run upserts only the input rows loaded after its high-water mark.
 
-    Rows that arrive with an older load stamp are skipped until a repair or a full build.
+    Rows that arrive with an older load stamp are skipped until a repair or a full build. With the setting
+    ``take_late_rows`` a run instead takes the rows of all files that the table has not seen, and skips none.
 
     Attributes:
         key: The column that identifies a record.
@@ -200,8 +234,14 @@ class IncrementalTable(Table):
     input_stamp: str = "_loaded_at"
     stamp: str = "loaded_timestamp"
 
+    def rebuild(self, source: Inputs, table: StoredTable, **notes: str) -> None:
+        super().rebuild(source, table, load_no="", **notes)
+
     def refresh(self, source: Inputs, table: StoredTable, **notes: str) -> None:
-        self.load_after(self.mark(table), source, table, **notes)
+        if source.settings.take_late_rows:
+            self._load_new_files(source, table, **notes)
+        else:
+            self.load_after(self.mark(table), source, table, **notes)
 
     def mark(self, table: StoredTable) -> datetime | None:
         """The table's high-water mark. It moves only with a finished merge, so a stopped run is simply run again."""
@@ -213,7 +253,22 @@ class IncrementalTable(Table):
 
     def load(self, taken: DataFrame, settings: Settings, table: StoredTable, **notes: str) -> None:
         """Transform input rows, none of them older than its stored record, and merge them into the table."""
-        table.merge(self.stored_form(self.apply([taken], settings), settings), [self.key], **notes)
+        self._merge(self.stored_form(self.apply([taken], settings), settings), settings, table, **notes)
+
+    def _load_new_files(self, source: Inputs, table: StoredTable, **notes: str) -> None:
+        log, offered = source.file_log(table), source.read(self.inputs)
+        if (taken := log.pending(offered, int(table.note("load_no") or 0))) is None:
+            log.start(taken := offered)
+        batch = self.stored_form(self.apply([taken], source.settings), source.settings)
+        if table.exists():
+            batch = materialize(batch)
+            recency = [self.stamp, "record_no" if "record_no" in batch.columns else "source_file", "raw_id"]
+            rivals = looked_up(self.current_rows(table.read()), batch, self.key)
+            batch = newer_than_stored(batch, rivals, [self.key], recency)
+        self._merge(batch, source.settings, table, load_no=str(log.last_load), **notes)
+
+    def _merge(self, batch: DataFrame, settings: Settings, table: StoredTable, **notes: str) -> None:
+        table.merge(batch, [self.key], **notes)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -240,12 +295,11 @@ class VersionedTable(IncrementalTable):
     def current_rows(self, stored: DataFrame) -> DataFrame:
         return stored.where(IS_CURRENT_VERSION)
 
-    def load(self, taken: DataFrame, settings: Settings, table: StoredTable, **notes: str) -> None:
-        if not settings.keep_versions:
-            super().load(taken, settings, table, **notes)
-            return
-        batch = self.stored_form(self.apply([taken], settings), settings)
-        table.merge(batch, [self.key], among=IS_CURRENT_VERSION, retire=self._superseded, **notes)
+    def _merge(self, batch: DataFrame, settings: Settings, table: StoredTable, **notes: str) -> None:
+        if settings.keep_versions:
+            table.merge(batch, [self.key], among=IS_CURRENT_VERSION, retire=self._superseded, **notes)
+        else:
+            table.merge(batch, [self.key], **notes)
 
     def _superseded(self, replaced: DataFrame, batch: DataFrame) -> DataFrame:
         version = self.version_key if self.merges_on_version_key else self.stamp

@@ -8,10 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from careops.operators.history import apply_snapshot, open_versions
-from careops.operators.merging import matching
-from careops.operators.shaping import project, stack
+from careops.operators.shaping import stack
 from careops.plans.datasets import Inputs, Table
-from careops.plans.deliveries import FileLog
 from careops.sources.scratch import materialize
 from careops.sources.tables import Layout, StoredTable
 
@@ -56,9 +54,9 @@ class History(Table):
         elif later := [time for time in taken if time > at]:
             self._replay(taken | {at: taken[min(later)]}, source, table, **notes)
         else:
-            log, notes["logged_input"] = FileLog(source, table), source.input_digest([self.inputs])
+            log, notes["logged_input"] = source.file_log(table), source.input_digest([self.inputs])
             if table.note("logged_input") != notes["logged_input"]:
-                log.extend(self._delivered(source))
+                log.extend(source.read(self.inputs))
             notes["snapshots"] = self._noted(taken | {at: CutOff(log.last_load, source.delivered_before)})
             if taken:
                 table.replace_partitions([True], self._advance(table.read(), source), **notes)
@@ -68,17 +66,17 @@ class History(Table):
     def restate(self, source: Inputs, table: StoredTable) -> None:
         """Replay all snapshots from a feed that was replaced. If it has other files, each snapshot sees those."""
         if taken := self._snapshots(table):
-            log, delivered = FileLog(source, table), self._delivered(source.with_deliveries_before(None))
+            log, delivered = source.file_log(table), source.with_deliveries_before(None).read(self.inputs)
             if not log.extend(delivered):
                 log.start(delivered)
             self._replay(taken, source, table, logged_input="")
 
     def _replay(self, snapshots: dict[datetime, CutOff], source: Inputs, table: StoredTable, **notes: str) -> None:
-        log, history = FileLog(source, table), None
+        log, history = source.file_log(table), None
         for time, cut_off in sorted(snapshots.items()):
             then = source.at(time).with_deliveries_before(cut_off.delivered_before)
-            files = project(log.files(f"load_no <= {max(cut_off.load_no, log.first_load)}"), _source_file="source_file")
-            seen = then.using({self.inputs: matching(then.read(self.inputs), files, ["_source_file"])})
+            loads = f"load_no <= {max(cut_off.load_no, log.first_load)}"
+            seen = then.using({self.inputs: log.of_loads(then.read(self.inputs), loads)})
             if history is None:
                 history = self.compute(seen)
             else:
@@ -91,9 +89,6 @@ class History(Table):
         current, snapshot = history.where("is_current"), super().compute(source)
         return apply_snapshot(current, snapshot, self.key, self.tracked, source.settings.as_of)
 
-    def _delivered(self, source: Inputs) -> DataFrame:
-        return project(source.read(self.inputs), source_file="_source_file")
-
     @staticmethod
     def _snapshots(table: StoredTable) -> dict[datetime, CutOff]:
         if table.exists() and table.note("snapshots") is None:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careops.functions import literal
 from careops.plans.catalog import DATASETS, layout_of, upstream, waves
-from careops.plans.datasets import Changes, Follower, Table
+from careops.plans.datasets import Changes, Follower, IncrementalTable, Table
 from careops.settings import DEFAULTS, Settings
+from careops.sources.file_log import FileLog
 from careops.sources.files import Folder
 from careops.sources.raw import open_feeds
 from careops.sources.scratch import discarding_steps, scratch_dir
@@ -90,6 +91,8 @@ class Warehouse:
         """What a dataset would now be made from: the editions of stored tables, raw files, and perhaps the clock."""
         dataset = DATASETS[name]
         sources = {CLOCK: self.settings.as_of.isoformat()} if dataset.dated or dataset.aged else {}
+        if self.settings.take_late_rows and isinstance(dataset, IncrementalTable):
+            sources["late_rows"] = "taken"
         for source in dataset.inputs.split():
             if source.startswith("raw_"):
                 sources[source] = self.input_digest([name])
@@ -115,6 +118,10 @@ class Warehouse:
         """A stored table, whether or not it has been written yet."""
         return self._tables.setdefault(name, StoredTable(self.folder, name, layout_of(name)))
 
+    def file_log(self, table: StoredTable) -> FileLog:
+        """The record of the delivered files that a table has seen, which is kept as ``<table>_files``."""
+        return FileLog(self.table(f"{table.name}_files"), self.settings.as_of)
+
     def update(self, name: str, *, incremental: bool = False, tracked: bool = True, **notes: str) -> bool:
         """Write one table, remove the scratch data that this took, and tell whether the table's data has changed.
 

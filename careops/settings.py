@@ -17,12 +17,15 @@ class Settings:
         keep_versions: Whether an incremental load keeps the versions of a record that earlier loads stored. If not,
             a new version replaces the old one. Facts and marts see only the newest version either way.
         files_per_batch: The most files that a stream takes into one batch. Further files go into later batches.
+        take_late_rows: Whether an incremental load goes by the files that it has not seen instead of by load stamps.
+            It then skips no row that was delivered late, at the price of reading every row's file name.
     """
 
     warehouse_dir: str | None = None
     as_of: datetime = DEFAULT_AS_OF
     keep_versions: bool = True
     files_per_batch: int = 256
+    take_late_rows: bool = False
 
     def __post_init__(self):
         if not isinstance(self.as_of, datetime) or self.as_of.tzinfo:

@@ -1,5 +1,6 @@
 """Incremental loads and snapshots over several runs, with late rows, repeats and stops."""
 
+import re
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -149,17 +150,23 @@ def test_a_job_follows_new_files_and_the_clock_rather_than_a_stored_input(landin
     assert rows(landing.run(follow_up_tracking)) != today
 
 
-def test_a_changed_appointment_rewrites_only_the_months_that_it_touches(landing):
+@pytest.mark.parametrize(
+    ("tables", "untouched"),
+    [(["fact_appointment"], "2023-03-01"), (["silver_appointment", "fact_appointment"], "2023-0[23]-01")],
+)
+def test_a_changed_appointment_rewrites_only_the_months_that_it_touches(landing, tables, untouched):
     booked = [APPOINTMENT | {"appointment_id": f"A{n}", "scheduled_date": at(f"2023-0{n}-09")} for n in (1, 2, 3)]
     landing.deliver("appointment", *booked, loaded="2024-01-01")
-    landing.run(fact_appointment)
+    landing.warehouse().refresh(*tables)
     before = landing.files("fact_appointment")
-    landing.run(fact_appointment)
+    landing.deliver("appointment", *booked, loaded="2024-01-01")
+    landing.warehouse().refresh(*tables)
     assert landing.files("fact_appointment") == before
 
     landing.deliver("appointment", booked[0] | {"scheduled_date": at("2023-02-10")})
-    assert rows(landing.run(fact_appointment), "month(appointment_date)") == [(2,), (2,), (3,)]
-    assert landing.files("fact_appointment") & before == {file for file in before if "2023-03-01" in file}
+    landing.warehouse().refresh(*tables)
+    assert rows(landing.warehouse().read("fact_appointment"), "month(appointment_date)") == [(2,), (2,), (3,)]
+    assert landing.files("fact_appointment") & before == {file for file in before if re.search(untouched, file)}
 
 
 def test_credits_whose_key_has_vanished_stay_and_are_not_rewritten_again(landing):

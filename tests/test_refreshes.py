@@ -14,6 +14,7 @@ from careops import Warehouse
 from careops.jobs.builds import warehouse_refresh_cycle
 from careops.jobs.workforce import workload_change_feed
 from careops.plans import cycle
+from careops.plans.backfill import monthly_runs
 from careops.plans.build import build
 from careops.plans.catalog import DATASETS, MAIN, stored, with_inputs
 from careops.plans.datasets import MonthlyFact, Table, VersionedTable
@@ -39,7 +40,7 @@ def assert_recomputed(landing, *names: str) -> None:
 
     def compare(name: str) -> None:
         due = fresh.read(name)
-        assert rows(kept.read(name).select(due.columns)) == rows(due), name
+        assert rows(kept.current(name).select(due.columns)) == rows(due), name
 
     kept.concurrently(compare, names)
 
@@ -126,6 +127,40 @@ def test_a_repaired_late_row_recomputes_only_the_months_that_it_touches(landing,
     assert_recomputed(landing, "fact_appointment")
 
 
+def test_loads_by_file_take_late_rows_but_no_outdated_ones(landing, stopping, only_following):
+    def deliver(trip: str, month: int, loaded: str) -> None:
+        record = {"transport_id": trip, "scheduled_pickup_time": at(f"2023-0{month}-09")}
+        landing.deliver("transportation", record, participant_id="P", loaded=loaded)
+
+    def refresh() -> None:
+        landing.warehouse().refresh("silver_trip", "fact_trip")
+
+    deliver("ON TIME", 1, "2024-01-20")
+    refresh()
+    deliver("SKIPPED", 2, "2024-01-10")
+    refresh()
+    landing.settings = replace(landing.settings, take_late_rows=True)
+    only_following()
+    refresh()
+    before = landing.files("fact_trip")
+
+    deliver("ON TIME", 3, "2024-01-05")
+    deliver("LATE", 4, "2024-01-05")
+    with stopping("silver_trip"):
+        refresh()
+    refresh()
+    assert folders(before ^ landing.files("fact_trip")) == {"trip_month=2023-04-01"}
+    assert_recomputed(landing, "silver_trip", "fact_trip")
+
+
+def test_loads_by_file_leave_the_current_records_of_a_full_build(landing, data_dir):
+    landing.raw_dir, landing.settings = str(data_dir / "sf0.001"), replace(landing.settings, take_late_rows=True)
+    names = ["silver_caregiver", "silver_identity_link", "silver_medication", "silver_audit_log", "mart_audit_feed"]
+    for run in monthly_runs(landing.warehouse(), 2):
+        run.refresh(*names)
+    assert_recomputed(landing, *names)
+
+
 def test_task_tables_append_new_files_and_patch_only_what_a_move_touches(cared_for, only_following):
     cared_for.warehouse().refresh(*TASK_TABLES)
     written, listed = data_files(cared_for), ["int_task", "fact_task", "silver_task", "fact_caregiver_activity"]
