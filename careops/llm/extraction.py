@@ -6,12 +6,12 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careops.llm.batches import slices
 from careops.llm.block_labeller import BlockLabeller, encode_pages
-from careops.llm.fitting import Adagrad
+from careops.llm.fitting import Adagrad, load_arrays, save_arrays
 from careops.llm.html_blocks import cut_blocks
 from careops.llm.page_layouts import made_up_page, marked_labels
 from careops.operators.shaping import project
@@ -60,6 +60,18 @@ def fit_block_labeller(sample: list[str], seed: int = 0) -> BlockLabeller:
     return labeller
 
 
+def save_block_labeller(spark: SparkSession, labeller: BlockLabeller, path: str) -> None:
+    """Write a labeller to a new folder, so that later runs need not train."""
+    save_arrays(spark, path, **labeller.weights)
+
+
+def load_block_labeller(spark: SparkSession, path: str) -> BlockLabeller:
+    """Undo :func:`save_block_labeller`."""
+    labeller = BlockLabeller(np.random.default_rng())
+    labeller.weights = load_arrays(spark, path)
+    return labeller
+
+
 def main_texts(labeller: BlockLabeller, documents: list[str | None]) -> Iterator[str]:
     """The accepted blocks of each of a few pages, joined by blank lines."""
     pages = [cut_blocks(document) for document in documents]

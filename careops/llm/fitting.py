@@ -1,6 +1,10 @@
-"""Gradient descent for the small models that are fitted on bounded samples."""
+"""Gradient descent and storage for the small models that are fitted on bounded samples."""
+
+import io
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import SparkSession
 
 
 class Adagrad:
@@ -15,3 +19,15 @@ class Adagrad:
         for name, gradient in gradients.items():
             self._squares[name] += gradient * gradient
             self._weights[name] -= self._rate * gradient / np.sqrt(self._squares[name])
+
+
+def save_arrays(spark: SparkSession, path: str, **arrays: np.ndarray) -> None:
+    """Write a model's arrays to a new folder on any file system that Spark can reach."""
+    packed = io.BytesIO()
+    np.savez_compressed(packed, **arrays)
+    spark.createDataFrame(pa.table({"arrays": [packed.getvalue()]})).write.parquet(path)
+
+
+def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """Undo :func:`save_arrays`. Nothing is unpickled, so a file cannot run code."""
+    return dict(np.load(io.BytesIO(spark.read.parquet(path).first().arrays)))

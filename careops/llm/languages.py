@@ -4,14 +4,16 @@ Labels exist only per document. The field therefore learns from runs of words th
 documents of different languages, which gives code-switched text whose word labels are known.
 """
 
+import json
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careops.llm.batches import slices, sum_by
 from careops.llm.crf import Chains, LanguageField, read_chains
-from careops.llm.fitting import Adagrad
+from careops.llm.fitting import Adagrad, load_arrays, save_arrays
 from careops.llm.frames import DOC_KEY, unused_name
 from careops.operators.shaping import project, summarize
 
@@ -101,6 +103,21 @@ def train_language_field(
     return field
 
 
+def save_language_field(spark: SparkSession, field: LanguageField, path: str) -> None:
+    """Write a field to a new folder, so that later runs need not train."""
+    names = np.array(json.dumps([field.languages, field.lexicon.to_pylist()]).encode())
+    save_arrays(spark, path, names=names, listed_in=field.listed_in[:-1], **field.weights)
+
+
+def load_language_field(spark: SparkSession, path: str) -> LanguageField:
+    """Undo :func:`save_language_field`."""
+    arrays = load_arrays(spark, path)
+    languages, lexicon = json.loads(arrays.pop("names").item())
+    field = LanguageField(languages, pa.array(lexicon, pa.string()), arrays.pop("listed_in"))
+    field.weights = arrays
+    return field
+
+
 def _label(field: LanguageField, texts: pa.Array) -> pa.StructArray:
     names = pa.array([*field.languages, UNDETERMINED])
     chains, positions = read_chains(texts)

@@ -8,7 +8,13 @@ import numpy as np
 import pytest
 
 from careops.llm.block_labeller import UNITS, BlockLabeller, encode_pages
-from careops.llm.extraction import extract_main_text, main_texts, train_block_labeller
+from careops.llm.extraction import (
+    extract_main_text,
+    load_block_labeller,
+    main_texts,
+    save_block_labeller,
+    train_block_labeller,
+)
 from careops.llm.html_blocks import cut_blocks
 from careops.llm.page_layouts import made_up_page
 from careops.llm.queries import page_texts, read_table
@@ -168,3 +174,9 @@ def test_hand_written_and_odd_pages(spark, tmp_path, labeller):
 
 def test_an_empty_table(spark, tmp_path):
     assert page_texts(spark, write_table(tmp_path, "pages", [])).isEmpty()
+
+
+def test_a_saved_labeller_scores_as_before(spark, tmp_path, labeller):
+    save_block_labeller(spark, labeller, str(tmp_path / "model"))
+    encoded = encode_pages([cut_blocks(page) for page in LAYOUTS])
+    assert (load_block_labeller(spark, str(tmp_path / "model")).scores(encoded) == labeller.scores(encoded)).all()

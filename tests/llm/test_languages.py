@@ -8,7 +8,7 @@ import pytest
 
 from careops.llm.batches import scramble
 from careops.llm.crf import FEATURE_BITS, LanguageField, forward_backward, read_chains
-from careops.llm.languages import identify_languages, train_language_field
+from careops.llm.languages import identify_languages, load_language_field, save_language_field, train_language_field
 from careops.llm.queries import HELD_OUT, document_languages, read_table
 from tests.llm.support import table, with_clashes, words, write_table
 from tests.support import rows
@@ -137,3 +137,9 @@ def test_the_commonest_labels_are_learned_however_many_there_are(spark, tmp_path
     given = table(spark, tmp_path, "documents", docs)
     field = train_language_field(given, sample_languages=2)
     assert rows(identify_languages(given, field).groupBy("lang_pred").count()) == [("x", 303), ("y", 2)]
+
+
+def test_a_saved_field_predicts_as_before(spark, tmp_path, documents, field, held_out):
+    save_language_field(spark, field, str(tmp_path / "model"))
+    loaded = load_language_field(spark, str(tmp_path / "model"))
+    assert identify_languages(documents.where(HELD_OUT), loaded).collect() == held_out
