@@ -69,18 +69,18 @@ def sieve(postings: DataFrame, wanted: DataFrame, key: str, sieve_words: int = S
     must follow.
     """
     word, bit = f"pmod(shiftright({key}, 6), {sieve_words})", f"int({key} & 63)"
-    bitmap = store(summarize(project(wanted, word=word, bit=f"shiftleft(1L, {bit})"), "word", bits="bit_or(bit)"))
-    return postings.join(F.broadcast(bitmap), F.expr(f"word = {word} AND getbit(bits, {bit}) = 1"), "left_semi")
+    filled = summarize(project(wanted, word=word, bit=f"shiftleft(1L, {bit})"), "word", bits="bit_or(bit)")
+    bitmap = F.broadcast(store(filled.repartition(1)))
+    return postings.join(bitmap, F.expr(f"word = {word} AND getbit(bits, {bit}) = 1"), "left_semi")
 
 
-def _intersect(candidates: DataFrame, index: DataFrame, wanted: DataFrame, slop: int, sieve_words: int) -> DataFrame:
+def _intersect(candidates: DataFrame, index: DataFrame, wanted: DataFrame, slop: int) -> DataFrame:
     """The candidates that have each of the ``wanted`` terms of their phrase at its place, give or take ``slop``."""
     needs = store(summarize(wanted, "phrase", needs="collect_list(struct(term, offset))"))
     asked = spread_join(candidates, needs, "phrase", "left")
     probes = asked.selectExpr(*candidates.columns, "size(needs) AS needed", "inline(needs)")
     blocks = f"sequence((origin + offset - {slop}) div {_BLOCK}, (origin + offset + {slop}) div {_BLOCK})"
-    postings = sieve(index, wanted, "term", sieve_words)
-    postings = project(postings, "doc_key term position", block=f"position div {_BLOCK}")
+    postings = project(index, "doc_key term position", block=f"position div {_BLOCK}")
     met = probes.selectExpr("*", f"explode({blocks}) AS block").join(postings, ["doc_key", "term", "block"])
     displacement = "abs(position - origin - offset)"
     nearest = summarize(
@@ -102,21 +102,21 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0, sieve_words: int
     """
     terms = phrases.select("phrase", "terms").distinct()
     terms = store(terms.selectExpr("phrase", "size(terms) AS length", "posexplode(terms) AS (offset, term)"))
-    frequencies = store(summarize(sieve(index, terms, "term", sieve_words), "term", _rows="count(*)"))
+    sought = sieve(index, terms, "term", sieve_words)
+    frequencies = store(summarize(sought, "term", _rows="count(*)"))
     rarity = "row_number() OVER (PARTITION BY phrase ORDER BY _rows NULLS FIRST, offset)"
     ranked = store(spread_join(terms, frequencies, "term", "left").withColumn("rarity", F.expr(rarity)))
 
     rarest = store(ranked.where("rarity = 1 AND _rows > 0"))
     sizes = rarest.select("term", "_rows").distinct()
     rare = store(sieve(index, ranked.where("rarity <= 2").join(rarest, "phrase", "left_semi"), "term", sieve_words))
-    postings = sieve(rare, rarest, "term", sieve_words)
-    seeds = spread_join(postings, project(rarest, "term phrase length offset"), "term", sizes=sizes)
+    seeds = spread_join(rare, project(rarest, "term phrase length offset"), "term", sizes=sizes)
     candidates = store(project(seeds, "phrase doc_id doc_key length", origin="position - offset", distance="0"))
-    candidates = _intersect(candidates, rare, ranked.where("rarity = 2"), slop, sieve_words)
+    candidates = _intersect(candidates, rare, ranked.where("rarity = 2"), slop)
 
     # The remaining terms are the frequent ones, but their postings matter only in documents with a candidate left.
-    remaining = sieve(index, candidates, "doc_key", sieve_words)
-    matches = _intersect(candidates, remaining, ranked.where("rarity > 2"), slop, sieve_words)
+    remaining = sieve(sought, candidates, "doc_key", sieve_words)
+    matches = _intersect(candidates, remaining, ranked.where("rarity > 2"), slop)
     return project(matches, "phrase doc_id doc_key distance", start="origin", end="origin + length").distinct()
 
 
