@@ -3,6 +3,9 @@
 Tasks, templates and care-plan activities are not deduplicated, so an activity that was received twice doubles its
 tasks. Row-level tables list each copy; aggregates carry the number of copies as a weight instead. A large share of all
 tasks belongs to one catch-all activity, which is why joins on the activity are spread.
+
+The marts are made from partial sums, of which there may be several per group, and negative ones that take tasks back.
+Durations are counted by their value, so that even a shortest or longest one can be taken back.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +17,7 @@ from careops.operators.shaping import derive, project, summarize
 TASK_COLUMNS = """task_instance_id care_plan_activity_id task_template_id actual_duration_minutes performed_at
     source_system loaded_at source_file"""
 
+DURATION_GROUP = "task_date center_id task_category duration_minutes"
 PERCENTILES = (50, 90, 99)
 
 
@@ -90,14 +94,23 @@ def _weighted(tasks: DataFrame, columns: str, templates: DataFrame, plans: DataF
     return derive(joined, copies="coalesce(template_copies, 1) * coalesce(plan_copies, 1)")
 
 
-def homecare_share(staged: DataFrame, templates: DataFrame, activities: DataFrame) -> DataFrame:
-    """Each task category's share of the minutes of its programme year."""
+def homecare_minutes(staged: DataFrame, templates: DataFrame, activities: DataFrame) -> DataFrame:
+    """The tasks of each programme year and category, those with a duration among them, and their minutes."""
     tasks = _weighted(staged, "actual_duration_minutes", templates, activities, "program_year")
-    minutes = summarize(
+    return summarize(
         tasks.where("program_year IS NOT NULL"),
         "program_year task_category",
-        total_minutes="sum(copies * actual_duration_minutes)",
+        tasks="sum(copies)",
+        timed_tasks="sum(if(actual_duration_minutes IS NULL, 0, copies))",
+        minutes="sum(copies * actual_duration_minutes)",
     )
+
+
+def homecare_share(parts: DataFrame) -> DataFrame:
+    """Each task category's share of the minutes of its programme year."""
+    known = "if(sum(timed_tasks) > 0, sum(minutes), NULL)"
+    totals = summarize(parts, "program_year task_category", tasks="sum(tasks)", total_minutes=known)
+    minutes = totals.where("tasks > 0").drop("tasks")
     yearly = "sum(total_minutes) OVER (PARTITION BY program_year)"
     return derive(
         minutes,
@@ -107,27 +120,35 @@ def homecare_share(staged: DataFrame, templates: DataFrame, activities: DataFram
     )
 
 
-def durations_by_site(tasks: DataFrame) -> DataFrame:
+def duration_counts(staged: DataFrame, templates: DataFrame, centers: DataFrame) -> DataFrame:
+    """The number of tasks per day, center, category and duration. However many tasks there are, groups are few."""
+    dated = derive(staged, task_date="to_date(performed_at)", duration_minutes="actual_duration_minutes")
+    weighted = _weighted(dated, "task_date duration_minutes", templates, centers, "center_id")
+    return summarize(weighted, DURATION_GROUP, tasks="sum(copies)")
+
+
+def _duration_range(counts: DataFrame, by: str, **names: str) -> DataFrame:
+    """Per group, those of ``total``, ``mean``, ``shortest`` and ``longest`` that are given a column name."""
+    histogram = summarize(counts, f"{by} duration_minutes", tasks="sum(tasks)").where("tasks > 0")
+    measures = {
+        "total": "sum(tasks)",
+        "mean": ratio("sum(tasks * duration_minutes)", "sum(if(duration_minutes IS NULL, 0, tasks))"),
+        "shortest": "min(duration_minutes)",
+        "longest": "max(duration_minutes)",
+    }
+    return summarize(histogram, by, **{name: measures[measure] for measure, name in names.items()})
+
+
+def durations_by_site(counts: DataFrame) -> DataFrame:
     """Mean, shortest and longest duration per center and kind of task."""
-    return summarize(
-        tasks.withColumnRenamed("task_category", "task_type"),
-        "center_id task_type",
-        avg_time="avg(duration_minutes)",
-        min_time="min(duration_minutes)",
-        max_time="max(duration_minutes)",
-    )
+    kinds = counts.withColumnRenamed("task_category", "task_type")
+    return _duration_range(kinds, "center_id task_type", mean="avg_time", shortest="min_time", longest="max_time")
 
 
-def daily_metrics(staged: DataFrame, templates: DataFrame, centers: DataFrame) -> DataFrame:
+def daily_metrics(counts: DataFrame) -> DataFrame:
     """Task volume and duration range per day. Tasks without a time share one row."""
-    dated = derive(staged, task_date="to_date(performed_at)", minutes="actual_duration_minutes")
-    return summarize(
-        _weighted(dated, "task_date minutes", templates, centers, ""),
-        "task_date",
-        total_tasks="sum(copies)",
-        avg_duration=ratio("sum(copies * minutes)", "sum(if(minutes IS NULL, 0, copies))"),
-        min_duration="min(minutes)",
-        max_duration="max(minutes)",
+    return _duration_range(
+        counts, "task_date", total="total_tasks", mean="avg_duration", shortest="min_duration", longest="max_duration"
     )
 
 

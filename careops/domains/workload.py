@@ -73,14 +73,6 @@ def credited_days(tasks: DataFrame, activities: DataFrame, teams: DataFrame) ->
     return derive(days, week_start_date="trunc(activity_date, 'week')")
 
 
-def corrections(credited: DataFrame, retracted: DataFrame) -> DataFrame:
-    """The partial sums that turn the retracted days into the credited ones. Days that come out the same have none."""
-    parts = stack([credited, derive(retracted, **{name: f"-{name}" for name in TASK_TOTALS})])
-    sums = {name: f"sum({name})" for name in TASK_TOTALS}
-    net = summarize(parts, "caregiver_id center_id activity_date week_start_date", **sums)
-    return net.where(" OR ".join(f"{name} != 0" for name in TASK_TOTALS)).select(credited.columns)
-
-
 def _added_up(parts: DataFrame, by: str) -> DataFrame:
     """A group goes once all its credits are taken back, and its minutes are unknown once all its timed ones are."""
     sums = summarize(parts, by, **{name: f"sum({name})" for name in TASK_TOTALS})

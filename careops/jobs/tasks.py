@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from careops.operators.joins import spread_join
-from careops.operators.shaping import project
+from careops.operators.shaping import derive, project
 from careops.plans.backfill import due_monthly_runs
 from careops.plans.warehouse import Warehouse
 from careops.settings import DEFAULTS, Settings
@@ -70,8 +70,8 @@ def homecare_task_share(spark: SparkSession, raw_dir: str, settings: Settings =
 def task_duration_by_site(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed tasks, and compare from them how long each kind of task takes at each center."""
     warehouse = Warehouse.from_raw(spark, raw_dir, settings)
-    warehouse.publish("silver_task")
-    durations = warehouse.read("mart_task_by_site")
+    one_each = derive(warehouse.publish("silver_task"), tasks="1")
+    durations = warehouse.using({"int_task_durations": one_each}).read("mart_task_by_site")
     return project(durations, "center_id task_type avg_time min_time max_time")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from careops.functions import literal
-from careops.operators.shaping import project, stack, summarize
+from careops.operators.shaping import derive, project, stack, summarize
 
 # The most keys that are collected and pushed into a scan as a list, and the most ranges into which they are cut.
 PUSHED_KEYS = 1000
@@ -107,6 +107,14 @@ def changed_keys(before: DataFrame, after: DataFrame, key: str, columns: Iterabl
     return summarize(sides, key, difference="sum(digest)").where("difference != 0").drop("difference")
 
 
+def corrections(due: DataFrame, booked: DataFrame, key: str) -> DataFrame:
+    """The partial sums that turn booked sums into due ones. Every column outside the key is a sum."""
+    sums = [column for column in due.columns if column not in key.split()]
+    parts = stack([due, derive(booked, **{name: f"-{name}" for name in sums})])
+    net = summarize(parts, key, **{name: f"sum({name})" for name in sums})
+    return net.where(" OR ".join(f"{name} != 0" for name in sums)).select(due.columns)
+
+
 def column_changes(stored: StructType, batch: StructType) -> dict[str, str]:
     """The columns in which a batch differs from a table, each as ``added``, ``removed`` or ``retyped``."""
     before, after = ({field.name: field.dataType.simpleString() for field in schema} for schema in (stored, batch))

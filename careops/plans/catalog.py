@@ -33,7 +33,7 @@ from careops.domains import (
 )
 from careops.operators.shaping import project
 from careops.plans.datasets import LOAD_MONTH, FileTable, IncrementalTable, MergedTable, Table, VersionedTable, View
-from careops.plans.followers import CreditFact, CreditJournal, KeyedFact, SummedTable, TaskTable
+from careops.plans.followers import CreditFact, KeyedFact, SummedTable, TaskJournal, TaskTable
 from careops.plans.snapshots import History
 from careops.sources.basic_layouts import LAYOUTS, basic_layout, legacy_layout
 from careops.sources.staging import stage
@@ -123,9 +123,10 @@ WORKFORCE = {
     "int_task_with_template": View(tasks.described_tasks, "int_task int_task_template"),
     "int_homecare_task": View(tasks.homecare_tasks, "int_task_with_template silver_care_plan_activity"),
     "int_care_team": Table(workload.care_teams, "silver_caregiver_assignment silver_participant", aged=True),
-    "int_caregiver_days": CreditJournal(
+    "int_caregiver_days": TaskJournal(
         workload.credited_days,
         "int_task silver_care_plan_activity int_care_team",
+        key=f"{workload.WEEK} activity_date",
         watched="participant_id caregiver_id center_id",
     ),
     "int_caregiver_totals": SummedTable(workload.caregiver_totals, "int_caregiver_days", key="caregiver_id center_id"),
@@ -144,9 +145,21 @@ WORKFORCE = {
         watched="task_name task_category participant_id caregiver_id center_id is_active_flag",
         layout=Layout(partition_by="activity_month"),
     ),
-    "mart_homecare_share": Table(tasks.homecare_share, "int_task int_task_template silver_care_plan_activity"),
-    "mart_task_by_site": Table(tasks.durations_by_site, "silver_task"),
-    "mart_task_daily": Table(tasks.daily_metrics, "int_task int_task_template int_activity_center"),
+    "int_homecare_minutes": TaskJournal(
+        tasks.homecare_minutes,
+        "int_task int_task_template silver_care_plan_activity",
+        key="program_year task_category",
+        watched="program_year task_category",
+    ),
+    "int_task_durations": TaskJournal(
+        tasks.duration_counts,
+        "int_task int_task_template int_activity_center",
+        key=tasks.DURATION_GROUP,
+        watched="task_category participant_id center_id",
+    ),
+    "mart_homecare_share": Table(tasks.homecare_share, "int_homecare_minutes"),
+    "mart_task_by_site": Table(tasks.durations_by_site, "int_task_durations"),
+    "mart_task_daily": Table(tasks.daily_metrics, "int_task_durations"),
     "mart_caregiver_daily": SummedTable(
         workload.daily_workload,
         "int_caregiver_days",

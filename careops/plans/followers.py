@@ -10,9 +10,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from careops.domains.workload import corrections
 from careops.functions import null_safe_one_of
-from careops.operators.merging import changed_keys, distinct_values, key_filter, looked_up, matching, not_matching
+from careops.operators.merging import (
+    changed_keys,
+    corrections,
+    distinct_values,
+    key_filter,
+    looked_up,
+    matching,
+    not_matching,
+)
 from careops.operators.shaping import derive, stack
 from careops.plans.datasets import Changes, Follower, Inputs, MonthlyFact, stamped
 from careops.settings import Settings
@@ -122,20 +129,22 @@ class CreditFact(TaskTable, MonthlyFact):
 
 
 @dataclass(frozen=True, kw_only=True)
-class CreditJournal(TaskFollower):
-    """Partial sums of credits, to which a run only appends.
+class TaskJournal(TaskFollower):
+    """Partial sums over tasks per ``key``, to which a run only appends.
 
-    New tasks add their credits. For a touched task, the credits under the former lookups are retracted and those under
-    the present ones added. A full build folds the journal into one row per group again.
+    New tasks add their sums. For a touched task, the sums under the former lookups are retracted and those under the
+    present ones added. A full build folds the journal into one row per group again.
     """
 
+    key: str
+
     def follow(self, changes: Changes, source: Inputs, table: StoredTable, **notes: str) -> None:
         tasks = self.changed_tasks(changes, source)
         parts = [] if tasks.new is None else [self.compute(source.using({TASKS: tasks.new}))]
         if tasks.touched is not None:
             now = source.using({TASKS: tasks.touched})
             formerly = now.using({name: change.before for name, change in changes.items() if name != TASKS})
-            parts.append(corrections(self.compute(now), self.compute(formerly)))
+            parts.append(corrections(self.compute(now), self.compute(formerly), self.key))
         if (entries := _stored_if_any(parts)) is None:
             table.annotate(**notes)
         else:

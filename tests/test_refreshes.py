@@ -21,7 +21,8 @@ from careops.plans.datasets import MonthlyFact, Table, VersionedTable
 from careops.plans.repair import repair_late_rows
 from tests.support import at, rows
 
-SUMS = ["mart_caregiver_daily", "mart_caregiver_weekly", "int_caregiver_totals"]
+SUMS = """mart_caregiver_daily mart_caregiver_weekly int_caregiver_totals mart_homecare_share mart_task_by_site
+    mart_task_daily""".split()
 TASK_TABLES = stored(
     with_inputs([*SUMS, "silver_task", "fact_task", "fact_caregiver_activity", "mart_center_operations"])
 )
@@ -194,8 +195,8 @@ def test_random_deliveries_leave_what_a_recomputation_gives(landing, only_follow
     choices = {
         "participant": (2, {"participant_id": people, "center_id": ["X", "Y", None]}),
         "caregiver_assignment": (4, {"assignment_id": "1234", "caregiver_id": "GHg", "participant_id": people}),
-        "care_plan_activity": (3, {"care_plan_activity_id": plans, "participant_id": people}),
-        "task_template": (1, {"task_template_id": "UV", "task_name": ["Wash", "Cook"]}),
+        "care_plan_activity": (3, {"care_plan_activity_id": plans, "participant_id": people, "program_year": [1, 2]}),
+        "task_template": (1, {"task_template_id": "UV", "task_name": ["Wash", "Cook"], "task_category": "KL"}),
         "task_instance": (
             12,
             {
