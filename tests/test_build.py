@@ -18,6 +18,8 @@ from careops.plans.build import STATUS_TABLE, build, is_built
 from careops.plans.catalog import DATASETS, MAIN, stored, upstream, waves
 from careops.plans.checks import declared_checks
 from careops.plans.clock import day_dependent_tables
+from careops.plans.datasets import IncrementalTable, VersionedTable
+from careops.plans.followers import TaskJournal
 from careops.sources.feeds import ALL_FEEDS, FEEDS
 from tests.support import RAW_TABLES, Landing, assert_matches_sql, at, rows
 
@@ -126,8 +128,9 @@ def _differing(kept: Warehouse, source: Warehouse, names: list[str]) -> list[str
 
 
 def test_after_the_cycle_every_fact_and_mart_equals_a_recomputation_from_its_inputs(refreshed):
-    loaded = [name for name in stored(MAIN) if hasattr(DATASETS[name], "mark")]
-    names = [name for name in stored(MAIN) if name not in (*loaded, *REMEMBERING, "int_caregiver_days")]
+    # Loads skip late rows, and a journal has several rows per group. What is made from either is compared.
+    derived = [name for name in stored(MAIN) if not isinstance(DATASETS[name], IncrementalTable | TaskJournal)]
+    names = [name for name in derived if name not in REMEMBERING]
     assert _differing(refreshed.warehouse(), refreshed.warehouse(), names) == []
 
 
@@ -140,7 +143,7 @@ def test_after_the_cycle_records_of_earlier_runs_have_the_dated_values_of_a_full
         assert not loaded.where("processed_at < TIMESTAMP_NTZ '2024-02-01'").isEmpty()
         assert set(rows(loaded.select(built.columns))) <= set(rows(built)), name
 
-    kept.concurrently(compare, [n for n in stored(MAIN) if DATASETS[n].ageing and hasattr(DATASETS[n], "version_key")])
+    kept.concurrently(compare, [name for name, one in MAIN.items() if isinstance(one, VersionedTable) and one.ageing])
 
 
 def test_a_stopped_clock_advance_ends_as_a_full_build_on_that_day_and_touches_nothing_else(landing, data_dir, stopping):
