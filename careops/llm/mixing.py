@@ -227,12 +227,12 @@ def plan_mix(
 def mixed_text(docs: DataFrame, mix: Mix) -> DataFrame:
     """The pieces of a mix with their ``text``. Each shard lies in one partition, in reading order."""
     piece = "struct(shard, slot, offset, epoch, first_word, n_words)"
-    identity = {"doc": "struct(doc_id, doc_key)"}
-    wanted = summarize(derive(mix.pieces, **identity), "source start doc", pieces=f"collect_list({piece})")
+    identity = {"doc": "concat_ws(':', doc_key, doc_id)"}
+    wanted = summarize(derive(mix.pieces, **identity), "source start doc_id doc", pieces=f"collect_list({piece})")
     texts = project(keyed(docs), "text", **identity).dropDuplicates(["doc"])
     text = f"rtrim({excerpt('spaced', 'piece.first_word', 'piece.first_word + piece.n_words')})"
     each = f"transform(pieces, piece -> named_struct('piece', piece, 'text', {text}))"
     cut = let("spaced", spaced_words("text"), each)
-    filled = spread_join(store(wanted), texts, "doc").selectExpr("doc.doc_id", "source", f"inline({cut})")
+    filled = spread_join(store(wanted), texts, "doc").selectExpr("doc_id", "source", f"inline({cut})")
     in_shards = filled.select("doc_id", "source", "piece.*", "text").repartition("shard")
     return in_shards.sortWithinPartitions("shard", "slot", "offset")

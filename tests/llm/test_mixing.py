@@ -12,7 +12,7 @@ from careops.llm.batches import scramble
 from careops.llm.mixing import capped_targets, hypergeometric, mixed_text, permute, plan_mix, shard_share
 from careops.llm.queries import source_mix
 from tests.llm.support import ODD_TEXTS, prose, table, with_clashes, words, write_table
-from tests.support import ordered, rows
+from tests.support import ordered, rows, without_broadcasts
 
 
 def test_the_excess_over_a_cap_is_shared_by_weight():
@@ -115,3 +115,11 @@ def test_every_document_is_taken_as_a_plain_replay_of_the_draw_takes_it(spark, t
 
 def test_an_empty_table(spark, tmp_path):
     assert source_mix(spark, write_table(tmp_path, "documents", [])).isEmpty()
+
+
+def test_texts_are_shuffled_only_to_their_pieces_and_to_their_shards(spark, tmp_path):
+    given = table(spark, tmp_path, "documents", [(1, "a few words", None, "a")])
+    with without_broadcasts(spark):
+        plan = mixed_text(given, plan_mix(given, {"a": 1}))._jdf.queryExecution().executedPlan().toString()
+    # The third exchange moves the pieces, which have no text yet.
+    assert plan.count("Exchange") == 3

@@ -64,7 +64,8 @@ def test_the_language_stage_drops_a_text_without_a_main_language_and_copes_witho
 
 
 def test_a_stopped_run_does_not_repeat_its_finished_stages_unless_the_input_is_another(spark, tmp_path, monkeypatch):
-    begun, stop_at = [], [4]
+    begun, stop_at, scratch = [], [4], Path(scratch_dir(spark, "step")).parents[1]
+    earlier = set(scratch.glob("chains/*/*"))
 
     def numbered(number):
         def stage(spark, docs, sf_dir):
@@ -85,4 +86,4 @@ def test_a_stopped_run_does_not_repeat_its_finished_stages_unless_the_input_is_a
     assert rows(corpus_pipeline.run(spark, other)) == [("b12345",)]
     assert rows(corpus_pipeline.run(spark, first)) == [("a12345",)]
     assert begun == [1, 2, 3, 4, 1, 2, 3, 4, 5, 4, 5]
-    assert len(list(Path(scratch_dir(spark, "step")).parents[1].glob("chains/*/*"))) == 1
+    assert len(set(scratch.glob("chains/*/*")) - earlier) == 1
