@@ -10,6 +10,7 @@ from careops.functions import (
     indicator,
     millisecond_text,
     one_of,
+    ratio,
     surrogate_key,
     value_flags,
     vocabulary,
@@ -34,6 +35,9 @@ CALORIE_RANGES = {
 }
 LATE_DELIVERY_HOURS = 2
 
+MEAL_KIND = "meal_type dietary_restriction calorie_range is_clinical_dietary_need_flag"
+DELIVERY_KIND = "delivery_status delivery_type is_delivery_compliant_flag"
+
 FACT_FLAGS = """is_delivered_flag is_not_delivered_flag is_refused_flag is_partial_delivery_flag
     is_delivery_compliant_flag is_accepted_flag is_participant_refused_flag is_temperature_noncompliant_flag
     is_late_delivery_flag""".split()
@@ -74,13 +78,13 @@ def cleanse_meals(staged: DataFrame) -> DataFrame:
 
 
 def meal_dimension(meals: DataFrame) -> DataFrame:
-    """The combinations of meal type, diet and calorie range that occur."""
-    return project(meals, "meal_type dietary_restriction calorie_range is_clinical_dietary_need_flag").distinct()
+    """The combinations of meal type, diet and calorie range that occur, and how often."""
+    return summarize(meals, MEAL_KIND, meal_count="count(*)")
 
 
 def delivery_dimension(meals: DataFrame) -> DataFrame:
-    """The combinations of delivery status and type that occur."""
-    return project(meals, "delivery_status delivery_type is_delivery_compliant_flag").distinct()
+    """The combinations of delivery status and type that occur, and how often."""
+    return summarize(meals, DELIVERY_KIND, meal_count="count(*)")
 
 
 def meal_fact(meals: DataFrame) -> DataFrame:
@@ -104,8 +108,17 @@ def delivery_performance(fact: DataFrame) -> DataFrame:
         "delivery_date",
         total_deliveries="count(*)",
         delivered_count="count_if(is_delivered_flag)",
-        avg_delay="avg(hours_after_meal_date)",
         late_deliveries="count_if(is_late_delivery_flag)",
-        delivery_success_rate="count_if(is_delivered_flag) / count(*)",
-        late_delivery_rate="count_if(is_late_delivery_flag) / count(*)",
+        timed_deliveries="count(hours_after_meal_date)",
+        total_delay_hours="sum(ifnull(hours_after_meal_date, 0))",
+    )
+
+
+def delivery_rates(days: DataFrame) -> DataFrame:
+    """The mean delay of the timed deliveries, and the shares of all that were made and that were late."""
+    return derive(
+        days,
+        avg_delay=ratio("total_delay_hours", "timed_deliveries"),
+        delivery_success_rate=ratio("delivered_count", "total_deliveries"),
+        late_delivery_rate=ratio("late_deliveries", "total_deliveries"),
     )

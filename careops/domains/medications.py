@@ -28,6 +28,11 @@ DISPENSER_SLOTS = 5
 
 # Money is summed exactly; Spark's own mean of a decimal would be rounded to six places.
 MEAN_COST = ratio("sum(total_cost)", "count(total_cost)")
+SPENDING = {"total_medications": "count(*)", "total_cost": "sum(total_cost)", "priced_medications": "count(total_cost)"}
+
+COST_FIGURES = "total_cost avg_cost high_cost_meds high_cost_rate"
+SAFETY_FIGURES = """controlled_med_count high_risk_controlled_count interaction_alerts_count adverse_reactions_count
+    controlled_med_rate high_risk_med_rate"""
 
 
 def cleanse_medications(staged: DataFrame) -> DataFrame:
@@ -107,11 +112,17 @@ def medication_lifecycle(medications: DataFrame) -> DataFrame:
         medications,
         """medication_sk raw_id medication_id participant_id provider_id center_id medication_name generic_name
         brand_name ndc_code drug_class dosage dosage_unit frequency route_of_administration prescribed_date start_date
-        end_date medication_status refills_remaining days_supply total_cost coverage_type source_system
-        loaded_timestamp is_active_flag is_currently_active_flag is_stale_active_flag days_until_expiry
-        is_refills_exhausted_flag is_refill_due_soon_flag is_controlled_substance_flag is_high_risk_controlled_flag
-        is_prior_auth_required_flag is_prior_auth_at_risk_flag has_contraindications_flag has_interaction_alerts_flag
-        is_formulary_flag is_off_formulary_flag cost_tier""",
+        end_date medication_status refills_remaining last_refill_date days_supply total_cost coverage_type source_system
+        loaded_timestamp is_active_flag is_refills_exhausted_flag is_controlled_substance_flag
+        is_high_risk_controlled_flag is_prior_auth_required_flag is_prior_auth_at_risk_flag has_contraindications_flag
+        has_interaction_alerts_flag is_formulary_flag is_off_formulary_flag cost_tier""",
+    )
+
+
+def age_lifecycle(prescriptions: DataFrame, as_of: datetime) -> DataFrame:
+    """The dated flags of each prescription, and the lifecycle state and need for a refill that follow from them."""
+    return derive(
+        age_medications(prescriptions, as_of),
         medication_lifecycle_status=first_match(
             {"ACTIVE": "is_currently_active_flag", "STALE": "is_stale_active_flag"}, "INACTIVE"
         ),
@@ -168,28 +179,40 @@ def cost_and_safety(medications: DataFrame) -> DataFrame:
     return summarize(
         medications,
         "participant_id",
-        total_medications="count(*)",
-        total_cost="sum(total_cost)",
-        avg_cost=MEAN_COST,
+        **SPENDING,
         high_cost_meds="count_if(cost_tier = 'HIGH')",
-        high_cost_rate="count_if(cost_tier = 'HIGH') / count(*)",
         controlled_med_count="count_if(is_controlled_substance_flag)",
         high_risk_controlled_count="count_if(is_high_risk_controlled_flag)",
         interaction_alerts_count="count_if(has_interaction_alerts_flag)",
         adverse_reactions_count="count_if(has_adverse_reactions_flag)",
-        controlled_med_rate="count_if(is_controlled_substance_flag) / count(*)",
-        high_risk_med_rate="count_if(is_high_risk_controlled_flag) / count(*)",
+    )
+
+
+def _with_shares(sums: DataFrame, **counts: str) -> DataFrame:
+    """The mean cost, and counts as shares of all prescriptions. Without a priced one, the total cost is unknown."""
+    shares = {name: ratio(count, "total_medications") for name, count in counts.items()}
+    known_cost = "if(priced_medications > 0, total_cost, NULL)"
+    return derive(sums, total_cost=known_cost, avg_cost=ratio("total_cost", "priced_medications"), **shares)
+
+
+def exposure_rates(sums: DataFrame) -> DataFrame:
+    """The mean cost, and the shares of costly, controlled and high-risk prescriptions."""
+    return _with_shares(
+        sums,
+        high_cost_rate="high_cost_meds",
+        controlled_med_rate="controlled_med_count",
+        high_risk_med_rate="high_risk_controlled_count",
     )
 
 
 def cost(exposure: DataFrame) -> DataFrame:
     """The spending half of :func:`cost_and_safety`, for finance."""
-    return project(exposure, "participant_id total_medications total_cost avg_cost high_cost_meds high_cost_rate")
+    return project(exposure, f"participant_id total_medications {COST_FIGURES}")
 
 
 def safety(exposure: DataFrame) -> DataFrame:
     """The safety half of :func:`cost_and_safety`, for clinical staff."""
-    return exposure.drop("total_cost", "avg_cost", "high_cost_meds", "high_cost_rate")
+    return project(exposure, f"participant_id total_medications {SAFETY_FIGURES}")
 
 
 def prescribing_by_site(medications: DataFrame) -> DataFrame:
@@ -197,14 +220,17 @@ def prescribing_by_site(medications: DataFrame) -> DataFrame:
     return summarize(
         medications,
         "center_id",
-        total_medications="count(*)",
-        avg_cost=MEAN_COST,
+        **SPENDING,
         off_formulary_count="count_if(is_off_formulary_flag)",
         high_risk_count="count_if(is_high_risk_controlled_flag)",
-        off_formulary_rate="count_if(is_off_formulary_flag) / count(*)",
     )
 
 
+def prescribing_rates(sums: DataFrame) -> DataFrame:
+    """The mean cost, and the share of prescriptions that are off the formulary."""
+    return _with_shares(sums, off_formulary_rate="off_formulary_count")
+
+
 def overlap(staged: DataFrame, as_of: datetime) -> DataFrame:
     """How many prescriptions each participant had running at once, and on how many days two shared a drug class.
 

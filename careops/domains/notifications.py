@@ -52,8 +52,8 @@ RECIPIENTS = {
 }
 PROBLEM_FLAGS = ("is_failed_flag", "is_high_retry_flag", "is_stuck_flag", "is_late_send_flag")
 
-# Every measure that a notification mart publishes. Each mart picks its own by name.
-MEASURES = {
+# Every sum that a notification mart keeps, and what is derived from them. Each mart picks its own by name.
+SUMS = {
     "total_notifications": "count(*)",
     "delivered_count": "count_if(is_delivered_flag)",
     "failed_count": "count_if(is_failed_flag)",
@@ -61,15 +61,23 @@ MEASURES = {
     "unread_count": "count_if(is_unread_flag)",
     "high_retry_count": "count_if(is_high_retry_flag)",
     "stuck_count": "count_if(is_stuck_flag)",
-    "avg_send_delay_minutes": "avg(send_delay_minutes)",
-    "avg_hours_to_read": "avg(hours_to_read)",
-    "delivery_rate": "count_if(is_delivered_flag) / count(*)",
-    "failure_rate": "count_if(is_failed_flag) / count(*)",
-    "read_rate": ratio("count_if(is_read_flag)", "count_if(is_delivered_flag)"),
-    "unread_rate": ratio("count_if(is_unread_flag)", "count_if(is_delivered_flag)"),
+    "timed_sends": "count(send_delay_minutes)",
+    "total_send_delay_minutes": "sum(ifnull(send_delay_minutes, 0))",
+    "timed_reads": "count(hours_to_read)",
+    "total_hours_to_read": "sum(ifnull(hours_to_read, 0))",
 }
-DAILY_MEASURES = """total_notifications delivered_count failed_count read_count avg_send_delay_minutes
-    avg_hours_to_read delivery_rate failure_rate read_rate"""
+OUTCOME_RATES = {
+    "delivery_rate": ratio("delivered_count", "total_notifications"),
+    "failure_rate": ratio("failed_count", "total_notifications"),
+}
+READ_RATE = ratio("read_count", "delivered_count")
+MEAN_HOURS_TO_READ = ratio("total_hours_to_read", "timed_reads")
+DAILY_SUMS = """total_notifications delivered_count failed_count read_count timed_sends total_send_delay_minutes
+    timed_reads total_hours_to_read"""
+CENTER_FIGURES = """metric_date center_id total_notifications delivered_count failed_count read_count
+    avg_send_delay_minutes avg_hours_to_read delivery_rate failure_rate read_rate"""
+
+KIND = "notification_type notification_category channel"
 
 
 def cleanse_notifications(staged: DataFrame) -> DataFrame:
@@ -110,39 +118,54 @@ def age_notifications(notifications: DataFrame, as_of: datetime) -> DataFrame:
     return derive(notifications, is_stuck_flag=holds(f"sent_at IS NULL AND scheduled_send_at < {literal(as_of)}"))
 
 
-def _measure(notifications: DataFrame, by: str, measures: str) -> DataFrame:
-    return summarize(notifications, by, **{name: MEASURES[name] for name in measures.split()})
+def _measure(notifications: DataFrame, by: str, sums: str) -> DataFrame:
+    return summarize(notifications, by, **{name: SUMS[name] for name in sums.split()})
 
 
 def daily_by_center(notifications: DataFrame) -> DataFrame:
     """Outcomes per center and day of sending. Unsent notifications share a row without a date."""
     dated = derive(notifications.where("center_id IS NOT NULL"), metric_date="to_date(sent_at)")
-    return _measure(dated, "metric_date center_id", DAILY_MEASURES)
+    return _measure(dated, "metric_date center_id", DAILY_SUMS)
 
 
 def daily_by_channel(notifications: DataFrame) -> DataFrame:
     """Outcomes of sent notifications per day, center and channel. None of them is stuck, on whatever day."""
     sent = notifications.where("sent_at IS NOT NULL")
     sent = derive(sent, notification_date="to_date(sent_at)", is_stuck_flag="false")
-    return _measure(sent, "notification_date center_id channel", f"{DAILY_MEASURES} high_retry_count stuck_count")
+    return _measure(sent, "notification_date center_id channel", f"{DAILY_SUMS} high_retry_count stuck_count")
+
+
+def daily_rates(days: DataFrame) -> DataFrame:
+    """The mean delays of a day's notifications, and the shares that were delivered, failed and were read."""
+    return derive(
+        days,
+        avg_send_delay_minutes=ratio("total_send_delay_minutes", "timed_sends"),
+        avg_hours_to_read=MEAN_HOURS_TO_READ,
+        **OUTCOME_RATES,
+        read_rate=READ_RATE,
+    )
 
 
 def engagement(notifications: DataFrame) -> DataFrame:
     """How often and how soon each kind of notification is read."""
-    return _measure(
-        notifications,
-        "notification_type notification_category channel",
-        "total_notifications delivered_count read_count unread_count avg_hours_to_read read_rate unread_rate",
-    ).withColumnRenamed("avg_hours_to_read", "avg_time_to_read_hours")
+    sums = "total_notifications delivered_count read_count unread_count timed_reads total_hours_to_read"
+    return _measure(notifications, KIND, sums)
+
+
+def reading_rates(kinds: DataFrame) -> DataFrame:
+    """The mean time to read, and read and unread notifications relative to delivered ones."""
+    unread_rate = ratio("unread_count", "delivered_count")
+    return derive(kinds, avg_time_to_read_hours=MEAN_HOURS_TO_READ, read_rate=READ_RATE, unread_rate=unread_rate)
 
 
 def outcomes_by_entity(notifications: DataFrame) -> DataFrame:
     """Outcomes per record that the notifications are about."""
-    return _measure(
+    outcomes = _measure(
         notifications.where("related_entity_type != 'NONE'"),
         "related_entity_type related_entity_id",
-        "total_notifications delivered_count failed_count delivery_rate failure_rate",
+        "total_notifications delivered_count failed_count",
     )
+    return derive(outcomes, **OUTCOME_RATES)
 
 
 def issues(notifications: DataFrame) -> DataFrame:

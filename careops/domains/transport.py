@@ -110,10 +110,14 @@ def slot_performance(trips: DataFrame) -> DataFrame:
         total_trips="count(*)",
         completed_trips="count_if(is_completed_flag)",
         cancelled_trips="count_if(is_cancelled_flag)",
-        completion_rate="count_if(is_completed_flag) / count(*)",
     )
 
 
+def completion_rate(slots: DataFrame) -> DataFrame:
+    """The share of trips that were completed."""
+    return derive(slots, completion_rate=ratio("completed_trips", "total_trips"))
+
+
 def pickup_impact(appointments: DataFrame, trips: DataFrame) -> DataFrame:
     """No-shows and late starts per center, by how the ride to the appointment went."""
     outbound = trips.where("trip_direction = 'OUTBOUND'")

@@ -50,6 +50,12 @@ ABNORMAL_VITALS = {
     "temp_abnormal_count": "count_if(is_temperature_abnormal_flag)",
     "o2_low_count": "count_if(is_o2_low_flag)",
 }
+VISIT_TIME = {
+    "total_visits": "count(*)",
+    "total_visit_minutes": "sum(ifnull(visit_duration_minutes, 0))",
+    "timed_visits": "count(visit_duration_minutes)",
+}
+MEAN_DURATION = ratio("total_visit_minutes", "timed_visits")
 
 
 def cleanse_visits(staged: DataFrame) -> DataFrame:
@@ -100,7 +106,7 @@ def visit_fact(visits: DataFrame) -> DataFrame:
         location_type visit_duration_minutes primary_diagnosis_code primary_diagnosis_chapter secondary_diagnosis_count
         procedure_count has_procedures_flag is_high_acuity_location_flag is_long_visit_flag is_vitals_complete_flag
         is_heart_rate_abnormal_flag is_temperature_abnormal_flag is_o2_low_flag follow_up_required
-        follow_up_due_date""",
+        follow_up_due_date loaded_timestamp""",
     )
 
 
@@ -112,9 +118,15 @@ def provider_days(visits: DataFrame) -> DataFrame:
         daily_visits="count(*)",
         total_minutes="sum(visit_duration_minutes)",
         high_acuity_visits="count_if(is_high_acuity_location_flag)",
+        timed_visits="count(visit_duration_minutes)",
     )
 
 
+def known_minutes(days: DataFrame) -> DataFrame:
+    """A day without any timed visit has unknown minutes, also if it once had such a visit."""
+    return derive(days, total_minutes="if(timed_visits > 0, total_minutes, NULL)")
+
+
 def follow_up_counts(visits: DataFrame) -> DataFrame:
     """Required and overdue follow-ups per participant and center. ``total_followups`` counts all visits."""
     return summarize(
@@ -136,22 +148,29 @@ def clinical_quality(visits: DataFrame) -> DataFrame:
         abnormal_hr="count_if(is_heart_rate_abnormal_flag)",
         abnormal_temp="count_if(is_temperature_abnormal_flag)",
         low_o2="count_if(is_o2_low_flag)",
-        vitals_completeness_pct=rounded_ratio("100 * count_if(is_vitals_complete_flag)", "count(*)", 2),
     )
 
 
+def completeness(centers: DataFrame) -> DataFrame:
+    """The percentage of visits at which all vital signs were taken."""
+    return derive(centers, vitals_completeness_pct=rounded_ratio("100 * complete_vitals", "total_visits", 2))
+
+
 def _performance(visits: DataFrame, by: str) -> DataFrame:
     return summarize(
         visits,
         by,
-        total_visits="count(*)",
-        avg_visit_duration="avg(visit_duration_minutes)",
+        **VISIT_TIME,
         long_visit_count="count_if(is_long_visit_flag)",
         follow_up_count="count_if(follow_up_required)",
-        follow_up_rate="count_if(follow_up_required) / count(*)",
     )
 
 
+def performance_rates(sums: DataFrame) -> DataFrame:
+    """The mean duration of the timed visits, and the share of all that need a follow-up."""
+    return derive(sums, avg_visit_duration=MEAN_DURATION, follow_up_rate=ratio("follow_up_count", "total_visits"))
+
+
 def performance_by_day(visits: DataFrame) -> DataFrame:
     """Volume, duration and follow-up rate per center and day."""
     return _performance(derive(visits, visit_day="to_date(visit_date)"), "center_id visit_day")
@@ -163,14 +182,17 @@ def performance_by_time(visits: DataFrame) -> DataFrame:
 
 
 def caregiver_visit_time(visits: DataFrame) -> DataFrame:
-    """Each caregiver's visits and minutes. Time per visit differs from the mean when durations are missing."""
-    return summarize(
-        visits.where("caregiver_id IS NOT NULL"),
-        "caregiver_id",
-        total_visits="count(*)",
-        total_visit_minutes="sum(visit_duration_minutes)",
-        avg_visit_minutes="avg(visit_duration_minutes)",
-        avg_time_per_visit=ratio("sum(visit_duration_minutes)", "count(*)"),
+    """Each caregiver's visits and minutes."""
+    return summarize(visits.where("caregiver_id IS NOT NULL"), "caregiver_id", **VISIT_TIME)
+
+
+def time_per_visit(sums: DataFrame) -> DataFrame:
+    """Time per visit, which differs from the mean when durations are missing."""
+    return derive(
+        sums,
+        total_visit_minutes="if(timed_visits > 0, total_visit_minutes, NULL)",
+        avg_visit_minutes=MEAN_DURATION,
+        avg_time_per_visit=f"if(timed_visits > 0, {ratio('total_visit_minutes', 'total_visits')}, NULL)",
     )
 
 
@@ -189,8 +211,13 @@ def hospitalization_risk(visits: DataFrame) -> DataFrame:
         missed_followups="count_if(is_follow_up_overdue_flag)",
         **ABNORMAL_VITALS,
     )
+    return signs.withColumnRenamed("o2_low_count", "respiratory_risk")
+
+
+def graded_risk(signs: DataFrame) -> DataFrame:
+    """The number of abnormal vital signs, and the risk level."""
     return derive(
-        signs.withColumnRenamed("o2_low_count", "respiratory_risk"),
+        signs,
         total_risk_events="respiratory_risk + hr_abnormal_count + temp_abnormal_count",
         risk_level=risk_level("hospital_visits", "missed_followups"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from careops.operators.shaping import project
+from careops.plans.backfill import dated_monthly_runs
 from careops.plans.warehouse import Warehouse
 from careops.settings import DEFAULTS, Settings
 
@@ -125,3 +126,21 @@ def acute_care_episodes(spark: SparkSession, raw_dir: str, settings: Settings =
 def assessment_trends(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each participant's cognitive and functional scores over time, to show who is declining and how fast."""
     return Warehouse.from_raw(spark, raw_dir, settings).read("assessment_trends")
+
+
+def _after_monthly_runs(warehouse: Warehouse, mart: str) -> DataFrame:
+    for run in dated_monthly_runs(warehouse):
+        run.refresh("silver_visit", "fact_visit", mart)
+    return warehouse.read(mart)
+
+
+def follow_up_merge(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep the follow-up counts over the last three monthly runs, recounting only changed and newly overdue visits."""
+    counts = _after_monthly_runs(Warehouse.from_raw(spark, raw_dir, settings), "fact_follow_up")
+    return project(counts, "participant_id center_id total_followups required_followups overdue_followups")
+
+
+def provider_day_merge(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep providers' daily workload over the last three monthly runs. A corrected visit leaves the day it was on."""
+    days = _after_monthly_runs(Warehouse.from_raw(spark, raw_dir, settings), "fact_provider_day")
+    return project(days, "provider_id center_id activity_date daily_visits total_minutes high_acuity_visits")

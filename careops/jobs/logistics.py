@@ -9,6 +9,9 @@ from careops.plans.backfill import monthly_runs
 from careops.plans.warehouse import Warehouse
 from careops.settings import DEFAULTS, Settings
 
+MEAL_DAYS = """delivery_date total_deliveries delivered_count avg_delay late_deliveries delivery_success_rate
+    late_delivery_rate"""
+
 
 def silver_appointment(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the cleansed appointments, and return their kind, outcome and lateness."""
@@ -117,12 +120,15 @@ def meal_delivery_performance(spark: SparkSession, raw_dir: str, settings: Setti
     """Store the meal fact, and report from it each day's volume, success and lateness."""
     warehouse = Warehouse.from_raw(spark, raw_dir, settings)
     warehouse.publish("fact_meal_delivery")
-    days = warehouse.read("mart_meal_delivery")
-    return project(
-        days,
-        """delivery_date total_deliveries delivered_count avg_delay late_deliveries delivery_success_rate
-        late_delivery_rate""",
-    )
+    return project(warehouse.read("mart_meal_delivery"), MEAL_DAYS)
+
+
+def meal_performance_merge(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Carry the meals of the last three monthly runs through the fact to each day's figures."""
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
+    for run in monthly_runs(warehouse):
+        run.refresh("silver_meal_delivery", "fact_meal_delivery", "mart_meal_delivery")
+    return project(warehouse.read("mart_meal_delivery"), MEAL_DAYS)
 
 
 def meal_dimensions(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,11 +4,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careops.domains.medications import COST_FIGURES, SAFETY_FIGURES
 from careops.operators.shaping import project
 from careops.plans.backfill import dated_monthly_runs
 from careops.plans.warehouse import Warehouse
 from careops.settings import DEFAULTS, Settings
 
+EXPOSURE = f"participant_id total_medications {COST_FIGURES} {SAFETY_FIGURES}"
+
 
 def dispenser_candidates(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decide who should get an automatic dispenser. Stores the decisions and a one-row summary."""
@@ -82,7 +85,7 @@ def medication_complexity(spark: SparkSession, raw_dir: str, settings: Settings
 
 def medication_cost_and_safety(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each participant's drug spending and exposure to controlled drugs, interactions and adverse reactions."""
-    return Warehouse.from_raw(spark, raw_dir, settings).read("int_medication_exposure")
+    return project(Warehouse.from_raw(spark, raw_dir, settings).read("int_medication_exposure"), EXPOSURE)
 
 
 def medication_demand(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -120,3 +123,11 @@ def medication_upsert(spark: SparkSession, raw_dir: str, settings: Settings = DE
         warehouse.current("silver_medication"),
         "raw_id participant_id load_month is_currently_active_flag is_refill_due_soon_flag days_until_expiry",
     )
+
+
+def medication_exposure_merge(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Book new and corrected prescriptions onto participants' spending and risks in the last three monthly runs."""
+    warehouse = Warehouse.from_raw(spark, raw_dir, settings)
+    for run in dated_monthly_runs(warehouse):
+        run.refresh("silver_medication", "int_medication_exposure")
+    return project(warehouse.read("int_medication_exposure"), EXPOSURE)

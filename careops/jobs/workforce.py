@@ -105,7 +105,8 @@ def caregiver_task_performance(spark: SparkSession, raw_dir: str, settings: Sett
 
 def caregiver_visit_efficiency(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each caregiver's number of visits and time per visit."""
-    return Warehouse.from_raw(spark, raw_dir, settings).read("int_caregiver_visit_time")
+    times = Warehouse.from_raw(spark, raw_dir, settings).read("int_caregiver_visit_time")
+    return project(times, "caregiver_id total_visits total_visit_minutes avg_visit_minutes avg_time_per_visit")
 
 
 def caregiver_visits_and_tasks(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

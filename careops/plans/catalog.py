@@ -34,6 +34,7 @@ from careops.domains import (
 from careops.operators.shaping import project
 from careops.plans.datasets import LOAD_MONTH, FileTable, IncrementalTable, MergedTable, Table, VersionedTable, View
 from careops.plans.followers import CreditFact, KeyedFact, SummedTable, TaskJournal, TaskTable
+from careops.plans.patches import AdditiveMart, DistinctTable, RecordTable
 from careops.plans.snapshots import History
 from careops.sources.basic_layouts import LAYOUTS, basic_layout, legacy_layout
 from careops.sources.staging import stage
@@ -185,18 +186,52 @@ CLINICAL = {
     "int_latest_assessment": View(assessments.latest_assessments, "stg_assessment"),
     "silver_assessment": View(assessments.current_scores, "int_latest_assessment"),
     "fact_assessment": Table(assessments.assessment_fact, "stg_assessment"),
-    "fact_visit": Table(visits.visit_fact, "silver_visit", ageing=visits.age_visits),
-    "fact_provider_day": Table(visits.provider_days, "fact_visit"),
-    "fact_follow_up": Table(visits.follow_up_counts, "fact_visit", aged=True),
-    "fact_clinical_quality": Table(visits.clinical_quality, "fact_visit"),
-    "int_caregiver_visit_time": View(visits.caregiver_visit_time, "fact_visit"),
+    "fact_visit": RecordTable(visits.visit_fact, "silver_visit", ageing=visits.age_visits),
+    "fact_provider_day": AdditiveMart(
+        visits.provider_days,
+        "fact_visit",
+        key="provider_id center_id activity_date",
+        rates=visits.known_minutes,
+        period="activity_date",
+        layout=BY_MONTH,
+    ),
+    "fact_follow_up": AdditiveMart(
+        visits.follow_up_counts, "fact_visit", aged=True, key="participant_id center_id", due_by="follow_up_due_date"
+    ),
+    "fact_clinical_quality": AdditiveMart(
+        visits.clinical_quality, "fact_visit", key="center_id", rates=visits.completeness
+    ),
+    "int_caregiver_visit_time": AdditiveMart(
+        visits.caregiver_visit_time, "fact_visit", key="caregiver_id", rates=visits.time_per_visit
+    ),
     "mart_assessment_latency": Table(assessments.visit_latency, "fact_assessment fact_visit"),
     "mart_caregiver_efficiency": Table(workload.caregiver_efficiency, "int_caregiver_visit_time int_caregiver_totals"),
-    "mart_clinical_performance": Table(visits.performance_by_time, "fact_visit"),
-    "mart_visit_daily": Table(visits.performance_by_day, "fact_visit"),
-    "mart_hospitalization_risk": Table(visits.hospitalization_risk, "fact_visit", aged=True),
+    "mart_clinical_performance": AdditiveMart(
+        visits.performance_by_time,
+        "fact_visit",
+        key="center_id visit_date",
+        rates=visits.performance_rates,
+        period="visit_date",
+        layout=BY_MONTH,
+    ),
+    "mart_visit_daily": AdditiveMart(
+        visits.performance_by_day,
+        "fact_visit",
+        key="center_id visit_day",
+        rates=visits.performance_rates,
+        period="visit_day",
+        layout=BY_MONTH,
+    ),
+    "mart_hospitalization_risk": AdditiveMart(
+        visits.hospitalization_risk,
+        "fact_visit",
+        aged=True,
+        key="participant_id",
+        rates=visits.graded_risk,
+        due_by="follow_up_due_date",
+    ),
     "mart_hospitalization_summary": Table(visits.risk_summary, "mart_hospitalization_risk"),
-    "mart_vitals_risk": Table(visits.vitals_risk, "fact_visit"),
+    "mart_vitals_risk": AdditiveMart(visits.vitals_risk, "fact_visit", key="participant_id"),
 }
 
 MEDICATION = {
@@ -208,17 +243,23 @@ MEDICATION = {
     ),
     "int_medication_risk": View(dispensers.medication_risk, "stg_medication"),
     "silver_medication_risk": _exposing("int_medication_risk"),
-    "int_medication_exposure": View(medications.cost_and_safety, "silver_medication"),
+    "int_medication_exposure": AdditiveMart(
+        medications.cost_and_safety, "silver_medication", key="participant_id", rates=medications.exposure_rates
+    ),
     "fact_medication": Table(medications.medication_fact, "stg_medication"),
-    "mart_medication": Table(medications.medication_lifecycle, "silver_medication", aged=True),
+    "mart_medication": RecordTable(
+        medications.medication_lifecycle, "silver_medication", ageing=medications.age_lifecycle
+    ),
     "mart_medication_adherence": Table(
-        medications.adherence, "mart_medication", layout=Layout(cluster_by=("participant_id",))
+        medications.adherence, "mart_medication", aged=True, layout=Layout(cluster_by=("participant_id",))
     ),
     "mart_medication_complexity": Table(medications.regimen_complexity, "fact_medication"),
     "mart_medication_demand": Table(medications.demand, "fact_medication"),
     "mart_medication_cost": Table(medications.cost, "int_medication_exposure"),
     "mart_medication_safety": Table(medications.safety, "int_medication_exposure"),
-    "mart_medication_by_site": Table(medications.prescribing_by_site, "silver_medication"),
+    "mart_medication_by_site": AdditiveMart(
+        medications.prescribing_by_site, "silver_medication", key="center_id", rates=medications.prescribing_rates
+    ),
     "mart_dispenser_candidates": Table(
         dispensers.candidates, "silver_participant silver_assessment silver_medication_risk silver_family_support"
     ),
@@ -239,15 +280,35 @@ LOGISTICS = {
         key="appointment_id",
         layout=Layout(partition_by="appointment_month", lookup_by="appointment_id"),
     ),
-    "silver_meal_delivery": VersionedTable(meals.cleanse_meals, "stg_meal_delivery", version_key="meal_delivery_sk"),
-    "dim_meal": Table(meals.meal_dimension, "silver_meal_delivery"),
-    "dim_delivery": Table(meals.delivery_dimension, "silver_meal_delivery"),
-    "fact_meal_delivery": Table(meals.meal_fact, "silver_meal_delivery"),
-    "mart_meal_delivery": Table(meals.delivery_performance, "fact_meal_delivery"),
+    "silver_meal_delivery": VersionedTable(
+        meals.cleanse_meals,
+        "stg_meal_delivery",
+        version_key="meal_delivery_sk",
+        layout=Layout(partition_by=LOAD_MONTH, lookup_by="meal_delivery_id"),
+    ),
+    "dim_meal": AdditiveMart(meals.meal_dimension, "silver_meal_delivery", key=meals.MEAL_KIND),
+    "dim_delivery": AdditiveMart(meals.delivery_dimension, "silver_meal_delivery", key=meals.DELIVERY_KIND),
+    "fact_meal_delivery": DistinctTable(
+        meals.meal_fact,
+        "silver_meal_delivery",
+        key="meal_delivery_id",
+        stored_key="delivery_id",
+        layout=Layout(partition_by=LOAD_MONTH, lookup_by="delivery_id"),
+    ),
+    "mart_meal_delivery": AdditiveMart(
+        meals.delivery_performance, "fact_meal_delivery", key="delivery_date", rates=meals.delivery_rates
+    ),
     "silver_trip": IncrementalTable(transport.cleanse_trips, "stg_trip", layout=BY_TRIP_MONTH),
     "fact_trip": KeyedFact(transport.trip_fact, "silver_trip", key="transportation_id", layout=BY_TRIP_MONTH),
     "mart_participant_trips": Table(transport.participant_load, "silver_trip"),
-    "mart_trip_performance": Table(transport.slot_performance, "silver_trip"),
+    "mart_trip_performance": AdditiveMart(
+        transport.slot_performance,
+        "silver_trip",
+        key="ride_date",
+        rates=transport.completion_rate,
+        period="ride_date",
+        layout=BY_MONTH,
+    ),
 }
 
 NOTIFICATIONS = {
@@ -257,9 +318,23 @@ NOTIFICATIONS = {
         version_key="notification_sk",
         ageing=notifications.age_notifications,
     ),
-    "mart_center_daily": Table(notifications.daily_by_center, "silver_notification"),
-    "mart_notification_daily": Table(notifications.daily_by_channel, "silver_notification"),
-    "mart_notification_engagement": Table(notifications.engagement, "silver_notification"),
+    "mart_center_daily": AdditiveMart(
+        notifications.daily_by_center,
+        "silver_notification",
+        key="metric_date center_id",
+        rates=notifications.daily_rates,
+    ),
+    "mart_notification_daily": AdditiveMart(
+        notifications.daily_by_channel,
+        "silver_notification",
+        key="notification_date center_id channel",
+        rates=notifications.daily_rates,
+        period="notification_date",
+        layout=BY_MONTH,
+    ),
+    "mart_notification_engagement": AdditiveMart(
+        notifications.engagement, "silver_notification", key=notifications.KIND, rates=notifications.reading_rates
+    ),
     "mart_notification_by_entity": Table(notifications.outcomes_by_entity, "silver_notification"),
     "mart_notification_issues": Table(notifications.issues, "silver_notification", aged=True),
 }

@@ -131,6 +131,11 @@ class Table(View):
 class Follower(Table, ABC):
     """A table that can be brought up to date from the changes of its stored inputs, where those are known."""
 
+    @property
+    def follows_clock(self) -> bool:
+        """Whether :meth:`follow` also takes a move of the clock, with or without other changes."""
+        return False
+
     def can_follow(self, changes: Changes) -> bool:
         """Whether the changes are of a kind that :meth:`follow` takes."""
         return True

@@ -140,8 +140,8 @@ class Warehouse:
             if not incremental:
                 dataset.rebuild(self, table, **notes)
             elif not tracked or now != before:
-                changes = self._changes(before, now) if isinstance(dataset, Follower) else None
-                if changes and dataset.can_follow(changes):
+                changes = self._changes(dataset, before, now) if isinstance(dataset, Follower) else None
+                if changes is not None and dataset.can_follow(changes):
                     dataset.follow(changes, self, table, **notes)
                 else:
                     dataset.refresh(self, table, **notes)
@@ -191,10 +191,12 @@ class Warehouse:
         dataset = DATASETS.get(name)
         return dataset.ageing(rows, self.settings.as_of) if isinstance(dataset, Table) and dataset.ageing else rows
 
-    def _changes(self, before: dict[str, str], now: dict[str, str]) -> Changes | None:
-        """How the current rows of stored tables have changed. None if anything else has, or if that is not known."""
-        changed = [name for name in now if now[name] != before.get(name)]
-        if not changed or before.keys() != now.keys() or not DATASETS.keys() >= set(changed):
+    def _changes(self, follower: Follower, before: dict[str, str], now: dict[str, str]) -> Changes | None:
+        """How the current rows of stored tables have changed. None if that is not known, or is not all that has."""
+        if before == now or before.keys() != now.keys():
+            return None
+        changed = {name for name in now if now[name] != before[name]} - ({CLOCK} if follower.follows_clock else set())
+        if not DATASETS.keys() >= changed:
             return None
         changes = {}
         for name in changed:

@@ -137,7 +137,8 @@ class CenterNotifications(Sink):
         _replace(self._current, news, outdated, key)
 
     def _figures(self, current: DataFrame) -> DataFrame:
-        return derive(notifications.daily_by_center(current), month="trunc(metric_date, 'month')")
+        figures = notifications.daily_rates(notifications.daily_by_center(current))
+        return project(figures, notifications.CENTER_FIGURES, month="trunc(metric_date, 'month')")
 
 
 class HourlyPhiAccess(Sink):

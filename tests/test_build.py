@@ -27,8 +27,9 @@ VISIT_TABLES = ["silver_visit", "fact_visit", "fact_follow_up", "silver_notifica
 
 # Jobs whose purpose is to carry state from run to run, or that are whole builds.
 KEEPING_STATE = """appointment_versioned_merge audit_feed_refresh caregiver_activity_merge caregiver_history_snapshots
-    center_operations_merge late_row_repair medication_upsert notification_versions participant_dimension
-    participant_history_backfill participant_history_snapshots roster_history_hard_deletes task_file_append
+    center_operations_merge follow_up_merge late_row_repair meal_performance_merge medication_exposure_merge
+    medication_upsert notification_versions participant_dimension participant_history_backfill
+    participant_history_snapshots provider_day_merge roster_history_hard_deletes task_file_append
     trip_incremental_upsert warehouse_clock_advance warehouse_full_build warehouse_incremental_refresh
     warehouse_refresh_cycle""".split()
 
