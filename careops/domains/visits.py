@@ -202,7 +202,7 @@ def risk_level(acute_visits: str, missed_follow_ups: str) -> str:
 
 
 def hospitalization_risk(visits: DataFrame) -> DataFrame:
-    """Each participant's warning signs, and a risk level from acute visits and missed follow-ups."""
+    """Each participant's warning signs, from which their risk of hospitalisation is graded."""
     signs = summarize(
         visits,
         "participant_id",
@@ -215,7 +215,7 @@ def hospitalization_risk(visits: DataFrame) -> DataFrame:
 
 
 def graded_risk(signs: DataFrame) -> DataFrame:
-    """The number of abnormal vital signs, and the risk level."""
+    """The number of abnormal vital signs, and a risk level from acute visits and missed follow-ups."""
     return derive(
         signs,
         total_risk_events="respiratory_risk + hr_abnormal_count + temp_abnormal_count",

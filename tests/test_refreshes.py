@@ -309,3 +309,14 @@ def test_a_cycle_that_was_stopped_after_its_first_run_keeps_nothing_of_other_inp
     assert rows(landing.run(warehouse_refresh_cycle)) == [(1, 1), (2, 1), (3, 3)]
     assert len(json.loads(landing.warehouse().table("history_participant").note("snapshots"))) == 3
     assert rows(landing.warehouse().read("silver_visit"), "month(processed_at)") == [(2,), (2,), (12,)]
+
+
+def test_a_first_cycle_keeps_nothing_that_a_build_made_from_other_input(landing, small_cycle, tmp_path):
+    deliver_visits(landing, "OLD", "2024-01-20")
+    build(landing.warehouse(), with_inputs(["fact_visit", "dim_participant"]))
+
+    landing.raw_dir = str(tmp_path / "other")
+    deliver_visits(landing, "NEW", "2023-09-01", "2024-01-09")
+    assert rows(landing.run(warehouse_refresh_cycle)) == [(1, 1), (2, 1), (3, 2)]
+    for name in ("silver_visit", "fact_visit", "history_participant", "dim_participant"):
+        assert set(rows(landing.warehouse().read(name), "participant_id")) == {("NEW",)}, name
