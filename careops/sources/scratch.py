@@ -51,14 +51,14 @@ def step_dir(spark: SparkSession) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute the rows once and read them back from scratch space.
 
     This cuts the lineage like ``checkpoint()``, and also tells the optimizer the true size of the result.
     """
     spark = rows.sparkSession
     path = step_dir(spark)
-    rows.write.parquet(path)
+    rows.write.options(**parquet_options).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _folders[stored] = path
     return stored
