@@ -23,8 +23,8 @@ from careops.sources.scratch import discard
 
 RUN_BYTES = 4 << 20
 
-# Spark reads thousands of rows of a file at once, and a run is megabytes.
-RUNS_PER_FILE = 8
+# A run is megabytes, and Parquet's writer and reader both buffer up to a row group.
+RUN_BY_RUN = {"parquet.block.row.count.limit": "1"}
 
 # Enough shares to fill the shuffle partitions evenly.
 SHARES_PER_PARTITION = 12
@@ -40,9 +40,10 @@ def _run_schema(number: str, key: str) -> str:
     return f"{number} long, occurrences binary, parcels array<{parcel}>"
 
 
-def _store_runs(runs: DataFrame) -> DataFrame:
-    with with_setting(runs.sparkSession, "spark.sql.files.maxRecordsPerFile", str(RUNS_PER_FILE)):
-        return store(runs)
+def _store_runs(runs: DataFrame, batch_bytes: int = 1) -> DataFrame:
+    """Store what a task function makes of batches that end on reaching ``batch_bytes``; by default, of single rows."""
+    with with_setting(runs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(batch_bytes)):
+        return store(runs, **RUN_BY_RUN)
 
 
 def _frequent(runs: DataFrame, key: str, min_count: int) -> tuple[DataFrame, int]:
@@ -93,8 +94,8 @@ def frequent_phrases(
     texts = project(docs, "text", lang="coalesce(CAST(lang AS STRING), 'und')")
     shares = SHARES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = _run_schema("words_before", "lang array<string>, phrase array<string>")
-    runs = texts.mapInArrow(partial(word_runs, run_bytes, shares), schema)
-    runs = _store_runs(derive(runs, run="shiftleft(bigint(spark_partition_id()), 36) + words_before"))
+    runs = texts.mapInArrow(partial(word_runs, shares), schema)
+    runs = _store_runs(derive(runs, run="shiftleft(bigint(spark_partition_id()), 36) + words_before"), run_bytes)
     counts = runs.selectExpr("inline(arrays_zip(flatten(parcels.lang), flatten(parcels.count))) AS (lang, count)")
     sizes = store(summarize(counts, "lang", lang_words="sum(count)"))
 

@@ -59,10 +59,10 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return with_setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Write a step to shared storage, and let Spark release its shuffle files, which nothing reads afterwards."""
     with releasing_shuffles(rows.sparkSession):
-        return materialize(rows)
+        return materialize(rows, **parquet_options)
 
 
 def store_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from careops.llm.batches import hash_strings, returning_memory, scramble, slices
+from careops.llm.batches import hash_strings, returning_memory, scramble
 
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 
@@ -50,11 +50,16 @@ class Occurrences(NamedTuple):
         return pa.array([sink.getvalue().to_pybytes()])
 
 
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
+    """The number of each row's pair; then the count, the first and the second value of each distinct pair."""
+    pairs, groups, counts = np.unique(first.astype(np.int64) << 32 | second, return_inverse=True, return_counts=True)
+    return [values.astype(np.int32) for values in (groups, counts, pairs >> 32, pairs & 0xFFFFFFFF)]
+
+
 def _grouped(shares: int, **key: pa.DictionaryArray) -> tuple[np.ndarray, pa.StructArray]:
     """Group rows by two columns. Gives each row's group number, and the parcels of groups in the order of those."""
-    first, second = (column.indices.to_numpy().astype(np.int64) for column in key.values())
-    pairs, groups, counts = np.unique(first << 32 | second, return_inverse=True, return_counts=True)
-    indices, hashes = (pairs >> 32, pairs & 0xFFFFFFFF), np.uint64(0)
+    groups, counts, *indices = _distinct_pairs(*(column.indices.to_numpy() for column in key.values()))
+    hashes = np.uint64(0)
     for values, index in zip((column.dictionary for column in key.values()), indices, strict=True):
         codes = hash_strings(values) if values.type == pa.string() else values.to_numpy().view(np.uint64)
         hashes = scramble(hashes + codes[index])
@@ -65,29 +70,35 @@ def _grouped(shares: int, **key: pa.DictionaryArray) -> tuple[np.ndarray, pa.Str
     numbers[order] = np.arange(len(order))
     borders = np.flatnonzero(np.diff(share, prepend=-1, append=shares)).astype(np.int32)
     contents = [column.dictionary.take(index[order]) for column, index in zip(key.values(), indices, strict=True)]
-    lists = [pa.ListArray.from_arrays(borders, values) for values in (*contents, counts[order].astype(np.int32))]
+    lists = [pa.ListArray.from_arrays(borders, values) for values in (*contents, counts[order])]
     names = ["share", "first_no", *key, "count"]
     return numbers[groups], pa.StructArray.from_arrays([share[borders[:-1]], borders[:-1], *lists], names)
 
 
+def _words(docs: pa.RecordBatch) -> tuple[np.ndarray, pa.DictionaryArray, pa.DictionaryArray]:
+    """For each word of the documents, its piece, its language and the word itself."""
+    _, offsets, content = pa.concat_arrays([docs["text"].cast(pa.string()).fill_null("")]).buffers()
+    texts = pa.StringArray.from_buffers(len(docs), offsets, pa.py_buffer(content.to_pybytes().translate(_SIMPLER)))
+    pieces = pc.split_pattern(texts, ".")
+    words = pc.split_pattern(pieces.flatten(), " ")
+    real = pc.not_equal(words.flatten(), "")
+    piece = pc.list_parent_indices(words).filter(real).to_numpy().astype(np.int32)
+    langs = docs["lang"].cast(pa.string()).dictionary_encode().take(pc.list_parent_indices(pieces)).take(piece)
+    return piece, langs, words.flatten().filter(real).dictionary_encode()
+
+
 @returning_memory
-def word_runs(run_bytes: int, shares: int, batches: Batches) -> Batches:
-    """The words of documents as runs, each with its ``parcels`` and the number of words before it in the task."""
+def word_runs(shares: int, batches: Batches) -> Batches:
+    """Each batch of documents as a run of words, with its ``parcels`` and the number of words before it in the task."""
     words_before = 0
-    for docs in (batch[part] for batch in batches for part in slices(batch["text"], run_bytes)):
-        _, offsets, content = pa.concat_arrays([docs["text"].cast(pa.string()).fill_null("")]).buffers()
-        texts = pa.StringArray.from_buffers(len(docs), offsets, pa.py_buffer(content.to_pybytes().translate(_SIMPLER)))
-        pieces = pc.split_pattern(texts, ".")
-        words = pc.split_pattern(pieces.flatten(), " ")
-        real = pc.not_equal(words.flatten(), "")
-        piece = pc.list_parent_indices(words).filter(real).to_numpy().astype(np.int32)
+    for piece, langs, words in map(_words, filter(len, batches)):
+        # Arrow's pool would keep what splitting took, and NumPy cannot use that.
+        pa.default_memory_pool().release_unused()
         if not len(piece):
             continue
         sizes = np.bincount(piece)
         position = (np.arange(len(piece)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
-
-        langs = docs["lang"].cast(pa.string()).dictionary_encode().take(pc.list_parent_indices(pieces)).take(piece)
-        numbers, parcels = _grouped(shares, lang=langs, phrase=words.flatten().filter(real).dictionary_encode())
+        numbers, parcels = _grouped(shares, lang=langs, phrase=words)
         columns = {"words_before": [words_before], "occurrences": Occurrences(piece, position, numbers).pack()}
         yield pa.record_batch(columns | {"parcels": pa.ListArray.from_arrays([0, len(parcels)], parcels)})
         words_before += len(piece)
@@ -131,3 +142,4 @@ def extended_runs(shares: int, batches: Batches) -> Batches:
             longer, parcels = merge_adjacent(Occurrences.unpack(packed), shares)
             columns = {"run": pa.repeat(run, 1), "occurrences": longer.pack()}
             yield pa.record_batch(columns | {"parcels": pa.ListArray.from_arrays([0, len(parcels)], parcels)})
+            pa.default_memory_pool().release_unused()

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from careops.llm import collocations
 from careops.llm.collocations import frequent_phrases, rank_collocations
 from careops.llm.occurrence_runs import Occurrences, merge_adjacent
 from careops.llm.queries import set_phrases
@@ -94,3 +95,18 @@ def test_scores_are_exact_beyond_64_bits(spark):
 @pytest.mark.parametrize("records", [[], [(1, None, None), (2, "too rare", "en")]])
 def test_no_frequent_phrase_gives_no_rows(spark, tmp_path, records):
     assert rows(rank_collocations(frequent_phrases(table(spark, tmp_path, "documents", records)))) == []
+
+
+def test_a_task_cuts_its_texts_into_runs_and_every_run_is_stored_by_itself(spark, monkeypatch):
+    store_runs, relations = collocations._store_runs, []
+
+    def inspected(*args):
+        stored = store_runs(*args)
+        files = [pq.read_metadata(file) for file in stored.inputFiles()]
+        relations.append((sum(file.num_rows for file in files), sum(file.num_row_groups for file in files)))
+        return stored
+
+    monkeypatch.setattr(collocations, "_store_runs", inspected)
+    docs = spark.range(20, numPartitions=1).selectExpr("repeat('so it is. ', 60) AS text", "'en' AS lang")
+    assert frequent_phrases(docs, max_words=2, run_bytes=1000).count() == 5
+    assert relations == [(10, 10)] * 3
