@@ -107,7 +107,7 @@ def medication_fact(staged: DataFrame) -> DataFrame:
 
 
 def medication_lifecycle(medications: DataFrame) -> DataFrame:
-    """Prescriptions for reporting, without free text, each with its lifecycle state and need for a refill."""
+    """Prescriptions for reporting, without free text. Their lifecycle state is added by :func:`age_lifecycle`."""
     return project(
         medications,
         """medication_sk raw_id medication_id participant_id provider_id center_id medication_name generic_name
