@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from careops.functions import literal
-from careops.operators.joins import LIGHT_SHARE, fits_broadcast
+from careops.operators.joins import LIGHT_SHARE, fits_broadcast, has_small_inputs
 from careops.operators.shaping import derive, project, stack, summarize
 
 # The most keys that are collected and pushed into a scan as a list, and the most ranges into which they are cut.
 PUSHED_KEYS = 1000
 PUSHED_RANGES = 64
 
+# The most 64-bit words of a sieve. Some million values fill them; more rows pass then, but results stay the same.
+SIEVE_WORDS = 2**17
+
 
 def high_water_mark(stored: DataFrame, column: str) -> datetime | None:
     """The newest load stamp of a table; None if it is empty."""
@@ -49,6 +52,23 @@ def not_matching(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     return _filter_by(rows, other, key, "left_anti")
 
 
+def sieve(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose key may occur in ``other`` and those whose key surely does not.
+
+    Only the former need an exact join. The sieve is a broadcast Bloom filter of bounded size over the key's first
+    column. All rows pass if that is not text, or if either side is so small that the join is cheap anyway.
+    """
+    column = key[0]
+    is_text = dict(rows.dtypes)[column] == dict(other.dtypes)[column] == "string"
+    if not is_text or has_small_inputs(rows) or fits_broadcast(other.selectExpr(*key), LIGHT_SHARE):
+        return rows, rows.limit(0)
+    word = f"pmod(shiftright(xxhash64({column}), 18), {SIEVE_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, CAST(shiftright(xxhash64({column}), {by}) & 63 AS INT))" for by in (0, 6, 12))
+    words = F.broadcast(summarize(project(other, _word=word, _bits=bits), "_word", _bits="bit_or(_bits)"))
+    passes = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
 def newer_than_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """The batch rows that are new, or strictly newer than the stored row of their key.
 
@@ -89,7 +109,8 @@ def key_filter(batch: DataFrame, key: str, most_keys: int = PUSHED_KEYS) -> str:
 
 def looked_up(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows that share a text key with a batch, found by a scan into which the batch's keys are pushed."""
-    return matching(stored.where(key_filter(batch, key)), batch, [key])
+    suspects, _ = sieve(stored.where(key_filter(batch, key)), batch, [key])
+    return matching(suspects, batch, [key])
 
 
 def _row_hash(columns: Iterable[str]) -> str:

@@ -97,9 +97,11 @@ class TaskTable(TaskFollower):
 
     Attributes:
         key: The columns by which a recomputed row replaces stored ones. Tasks that agree in them are touched together.
+        repeated_keys: Whether many rows tend to share a key.
     """
 
     key: str = f"{ACTIVITY} {TEMPLATE}"
+    repeated_keys: bool = True
 
     def follow(self, changes: Changes, source: Inputs, table: StoredTable, **notes: str) -> None:
         def rows_of(some: DataFrame) -> DataFrame:
@@ -110,8 +112,8 @@ class TaskTable(TaskFollower):
         if tasks.touched is not None:
             redone, month = materialize(rows_of(tasks.touched)), self.layout.partition_by
             among = null_safe_one_of(month, distinct_values(redone, month)) if month else "true"
-            rows = stack([redone, *new])
-            table.merge(rows, self.key.split(), among=among, replacing=redone, repeated_keys=True, **notes)
+            rows, key = stack([redone, *new]), self.key.split()
+            table.merge(rows, key, among=among, replacing=redone, repeated_keys=self.repeated_keys, **notes)
         elif new:
             table.append(*new, **notes)
         else:
@@ -123,6 +125,7 @@ class CreditFact(TaskTable, MonthlyFact):
     """A task table that is merged, so that a credit stays when its caregiver is no longer assigned."""
 
     key: str = f"{ACTIVITY} {TEMPLATE} caregiver_activity_sk"
+    repeated_keys: bool = False
 
     def follow(self, changes: Changes, source: Inputs, table: StoredTable, **notes: str) -> None:
         super().follow(changes, source, table, digests="", **notes)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from careops.functions import one_of
-from careops.operators.merging import column_changes, matching, not_matching, sync_columns
+from careops.operators.merging import column_changes, matching, not_matching, sieve, sync_columns
 from careops.sources.files import Folder
 
 WRITE_ID = "write_id"
@@ -199,7 +199,8 @@ class StoredTable:
         """Replace the stored rows that share a key with the batch, null matching null, and add the batch.
 
         Only folders that hold a replaced row are rewritten, so a batch of new keys is a plain append. If the batch has
-        other columns than the table, the whole table is rewritten with the batch's columns.
+        other columns than the table, the whole table is rewritten with the batch's columns. Of the rewritten rows, only
+        those that a :func:`sieve` over the first key column lets through are shuffled.
 
         Args:
             batch: The new rows. They are computed once.
@@ -221,13 +222,14 @@ class StoredTable:
             keys = replacing.selectExpr(*key).distinct() if repeated_keys else replacing.selectExpr(*key)
             affected = self._scan_all(stored)
             if self.has_form_of(batch):
-                touched = self._folders_of(matching(affected.where(among), keys, key))
+                suspects, _ = sieve(affected.where(among), keys, key)
+                touched = self._folders_of(matching(suspects, keys, key))
                 affected = affected.where(one_of(self._folder_of_row, sorted(touched)))
             if touched:
-                affected = sync_columns(affected, batch.schema)
-                kept = not_matching(affected, keys, key)
+                suspects, clear = sieve(sync_columns(affected, batch.schema), keys, key)
+                kept = not_matching(suspects, keys, key).unionByName(clear)
                 if retire:
-                    kept = kept.unionByName(retire(matching(affected, keys, key), written))
+                    kept = kept.unionByName(retire(matching(suspects, keys, key), written))
                 added += self._write(kept)
         self._commit(stored, batch, [folder for folder in stored.folders if folder not in touched] + added, notes)
 

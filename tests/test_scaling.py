@@ -6,7 +6,9 @@ import pytest
 
 from careops.operators.joins import spread_join
 from careops.operators.merging import matching, not_matching
-from tests.support import rows, setting
+from careops.sources.files import Folder
+from careops.sources.tables import StoredTable
+from tests.support import rows, setting, without_broadcasts
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -45,3 +47,33 @@ def test_a_heavy_lookup_is_not_broadcast_for_rows_of_its_own_size(spark, numbere
         joined = spread_join(delivered, lookup, "key", "left", measure=True)
         assert "BroadcastExchange" not in final_plan(joined)
         assert rows(joined, "count(*) count(extra)") == [(20_000, 10_000)]
+
+
+def rows_shuffled(frame) -> int:
+    """Run a query whose plan is not adaptive, and tell how many rows its shuffles wrote."""
+
+    def below(node) -> int:
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        deeper = sum(below(children.apply(index)) for index in range(children.size()))
+        return deeper + (own.get().value() if own.isDefined() else 0)
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
+def test_a_large_merge_does_not_shuffle_the_rows_that_it_only_carries_over(spark, numbered, tmp_path, monkeypatch):
+    keys = ("nullif(concat('PLAN-', id DIV 4), 'PLAN-0') AS plan", "id % 4 AS part")
+    table = StoredTable(Folder(spark, str(tmp_path)), "credits")
+    table.replace(numbered(20_000, *keys, "0 AS version"))
+    write, shuffled = table._write, []
+
+    def counting(frame):
+        shuffled.append(rows_shuffled(frame))
+        return write(frame)
+
+    monkeypatch.setattr(table, "_write", counting)
+    with without_broadcasts(spark), setting(spark, "spark.sql.adaptive.enabled", "false"):
+        table.merge(numbered(400, *keys, "1 AS version").where("part < 3"), ["plan", "part"])
+
+    assert sum(shuffled) < 2_000
+    assert rows(table.read()) == rows(numbered(20_000, *keys, "if(id < 400 AND id % 4 < 3, 1, 0) AS version"))
