@@ -144,7 +144,7 @@ WORKFORCE = {
         workload.caregiver_activity,
         "int_task_with_template silver_care_plan_activity int_care_team",
         watched="task_name task_category participant_id caregiver_id center_id is_active_flag",
-        layout=Layout(partition_by="activity_month"),
+        layout=Layout(partition_by="activity_month", dense=True),
     ),
     "int_homecare_minutes": TaskJournal(
         tasks.homecare_minutes,

@@ -40,12 +40,14 @@ class Layout:
         cluster_by: Columns by whose ranges the rows are split and sorted, so that filters on them skip files.
         lookup_by: A key by which each file is sorted, in small pages and with a Bloom filter. A scan for a few keys
             then reads a few pages of the files that hold them, however large the table is. This takes no shuffle.
+        dense: Compress with Zstandard. It halves hex keys, which Spark's usual codec leaves at their full size.
     """
 
     partition_by: str | None = None
     gather: bool = False
     cluster_by: tuple[str, ...] = ()
     lookup_by: str | None = None
+    dense: bool = False
 
     @property
     def partition_columns(self) -> list[str]:
@@ -55,9 +57,10 @@ class Layout:
     @property
     def parquet_options(self) -> dict[str, str]:
         """What the Parquet writer needs to know."""
+        codec = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"} if self.dense else {}
         if not self.lookup_by:
-            return {}
-        return {
+            return codec
+        return codec | {
             f"parquet.bloom.filter.enabled#{self.lookup_by}": "true",
             f"parquet.bloom.filter.fpp#{self.lookup_by}": "0.0001",
             f"parquet.bloom.filter.candidates.number#{self.lookup_by}": "8",

@@ -1,5 +1,6 @@
 """What keeps large refreshes within the memory of Spark's driver and tasks, shown on little data with low limits."""
 
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -77,3 +78,28 @@ def test_a_large_merge_does_not_shuffle_the_rows_that_it_only_carries_over(spark
 
     assert sum(shuffled) < 2_000
     assert rows(table.read()) == rows(numbered(20_000, *keys, "if(id < 400 AND id % 4 < 3, 1, 0) AS version"))
+
+
+@pytest.fixture
+def busy_warehouse(landing, numbered):
+    """A warehouse with 20,000 tasks on 5,000 activities, each of whose participants has two caregivers."""
+    plan, person = "concat('PLAN-', id % 5000) AS care_plan_activity_id", "concat('P-', id % 5000) AS participant_id"
+    task = ("concat('T-', id) AS task_instance_id", "TIMESTAMP_NTZ '2023-01-09 10:00:00' AS performed_at")
+    template = "'W' AS task_template_id"
+    member = ("concat('G-', id) AS caregiver_id", "'A' AS center_id", "true AS is_active_flag")
+    landing.add_empty_tables()
+    return landing.warehouse().using(
+        {
+            "int_task": numbered(20_000, plan, template, *task, "30 AS actual_duration_minutes").selectExpr(
+                "*", "'TEST' AS source_system", "performed_at AS loaded_at", "'tasks.csv' AS source_file"
+            ),
+            "int_task_template": numbered(1, template, "'Wash' AS task_name", "'CARE' AS task_category"),
+            "silver_care_plan_activity": numbered(5_000, plan, person),
+            "int_care_team": numbered(10_000, person, *member),
+        }
+    )
+
+
+def test_a_stored_credit_takes_less_room_than_the_text_of_its_key(busy_warehouse, landing):
+    assert busy_warehouse.publish("fact_caregiver_activity").count() == 40_000
+    assert sum(file.stat().st_size for file in Path(landing.settings.warehouse_dir).rglob("*.parquet")) < 40_000 * 64
