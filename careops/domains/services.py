@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from careops.functions import clean, days_between, literal, parse_timestamp
-from careops.operators.joins import spread_join
+from careops.operators.joins import in_tasks, needed_tasks, spread_join
 from careops.operators.running import totals_before
 from careops.operators.shaping import derive, project, stack, summarize
 
@@ -88,7 +88,8 @@ def _task_events(raw_tasks: DataFrame, activities: DataFrame) -> DataFrame:
         performed_at=parse_timestamp("performed_at"),
     )
     owners = project(activities, "care_plan_activity_id participant_id").dropna().distinct()
-    return spread_join(tasks, owners, "care_plan_activity_id").drop("care_plan_activity_id").distinct()
+    events = spread_join(tasks, owners, "care_plan_activity_id").drop("care_plan_activity_id")
+    return in_tasks(events, needed_tasks(tasks), *events.columns).distinct()
 
 
 def timeline(

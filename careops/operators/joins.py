@@ -1,5 +1,7 @@
 """An equi-join that stays balanced when a few keys hold most of the rows."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ LIGHT_SHARE = 1 / 16
 # How many times larger than a lookup the other side must be before a heavier broadcast pays.
 WORTHWHILE_RATIO = 8
 
+# About how many times more room rows of ids and times take in the sorts of a task than in Parquet.
+UNPACKING = 32
+
 
 def _conf(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
@@ -49,6 +54,23 @@ def worth_broadcasting(lookup: DataFrame, rows: DataFrame) -> bool:
     return fits_broadcast(lookup, LIGHT_SHARE) or WORTHWHILE_RATIO * _estimated_bytes(lookup) <= _input_bytes(rows)
 
 
+def needed_tasks(rows: DataFrame) -> int | None:
+    """How many tasks the rows need for each to hold, unpacked, about ``spark.sql.files.maxPartitionBytes`` of them.
+
+    Spark sizes tasks by compressed bytes, and makes no more than there are shuffle partitions. None means that it may:
+    one task per core is enough, or the size of the rows is unknown.
+    """
+    size, conf = _input_bytes(rows), _conf(rows)
+    tasks = math.ceil(size * UNPACKING / conf.filesMaxPartitionBytes())
+    is_known = size < conf.defaultSizeInBytes()
+    return tasks if is_known and tasks > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
+def in_tasks(rows: DataFrame, tasks: int | None, *by: str) -> DataFrame:
+    """The rows shuffled by some columns into the :func:`needed_tasks`, or as they are for None."""
+    return rows.repartition(tasks, *by) if tasks else rows
+
+
 def busy_keys(sizes: DataFrame, key: str, rows_per_slice: int) -> DataFrame | None:
     """The keys with too many ``_rows`` for one task, as ``_busy_key``, each with the ``_slices`` that it needs.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careops.operators.joins import has_small_inputs
+from careops.operators.joins import has_small_inputs, in_tasks, needed_tasks
 from careops.operators.shaping import derive, project, summarize
 from careops.sources.scratch import materialize
 
@@ -15,7 +15,8 @@ def totals_before(rows: DataFrame, key: str, order: str, **totals: tuple[str, st
     """Give each row aggregates over the earlier rows of its key. They are null for the key's first row.
 
     The rows are cut into slices of equal size along key and order, so a busy key spans many and is never sorted in one
-    place. Each slice is totalled, and one row per key and slice carries the totals on to the later ones.
+    place. Each slice is totalled, and one row per key and slice carries the totals on to the later ones. The number of
+    slices grows with the input, so what one task sorts does not.
 
     Args:
         rows: The rows.
@@ -33,7 +34,8 @@ def totals_before(rows: DataFrame, key: str, order: str, **totals: tuple[str, st
         return derive(rows, **{name: f"{how}({value}) {before(keys, order)}" for name, (how, value) in totals.items()})
 
     # The slices are stored, because their borders come from a sample and both readers must see the same ones.
-    ranged = rows.repartitionByRange(*map(F.asc_nulls_last, f"{key} {order}".split()))
+    tasks, sequence = needed_tasks(rows), map(F.asc_nulls_last, f"{key} {order}".split())
+    ranged = rows.repartitionByRange(tasks, *sequence) if tasks else rows.repartitionByRange(*sequence)
     sliced = materialize(derive(ranged, _slice=f"struct(struct({keys}) AS key, spark_partition_id() AS number)"))
     own = summarize(sliced, "_slice", **{name: f"{how}({value})" for name, (how, value) in totals.items()})
     earlier = before("_slice.key", "_slice.number")
@@ -42,4 +44,5 @@ def totals_before(rows: DataFrame, key: str, order: str, **totals: tuple[str, st
         name: _COMBINED[how].format(f"_{name}", f"{how}({value}) {before('_slice', order)}")
         for name, (how, value) in totals.items()
     }
-    return derive(sliced.join(carried, "_slice"), **combined).drop(*carried.columns)
+    placed = in_tasks(sliced, tasks, "_slice").join(carried.hint("merge") if tasks else carried, "_slice")
+    return derive(placed, **combined).drop(*carried.columns)

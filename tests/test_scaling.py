@@ -1,5 +1,6 @@
 """What keeps large refreshes within the memory of Spark's driver and tasks, shown on little data with low limits."""
 
+from collections import Counter
 from pathlib import Path
 from uuid import uuid4
 
@@ -7,11 +8,13 @@ import pytest
 
 from careops.operators.joins import spread_join
 from careops.operators.merging import matching, not_matching
+from careops.operators.running import totals_before
 from careops.sources.files import Folder
 from careops.sources.tables import StoredTable
 from tests.support import rows, setting, without_broadcasts
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture
@@ -103,3 +106,12 @@ def busy_warehouse(landing, numbered):
 def test_a_stored_credit_takes_less_room_than_the_text_of_its_key(busy_warehouse, landing):
     assert busy_warehouse.publish("fact_caregiver_activity").count() == 40_000
     assert sum(file.stat().st_size for file in Path(landing.settings.warehouse_dir).rglob("*.parquet")) < 40_000 * 64
+
+
+def test_running_totals_take_more_tasks_for_more_rows(spark, numbered):
+    events = numbered(40_000, "if(id % 10 = 0, 0, id % 1000) AS key", "id AS place")
+    with without_broadcasts(spark), setting(spark, SPLIT_SIZE, "64k"):
+        placed = totals_before(events, "key", "place", earlier=("sum", "1"))
+        found = rows(placed, "place coalesce(earlier,0) spark_partition_id()")
+    assert [earlier for _, earlier, _ in found] == [n // 1000 if n % 10 else n // 10 for n in range(40_000)]
+    assert max(Counter(task for *_, task in found).values()) < 4_000
