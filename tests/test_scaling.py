@@ -9,6 +9,7 @@ import pytest
 from careops.operators.joins import spread_join
 from careops.operators.merging import matching, not_matching
 from careops.operators.running import totals_before
+from careops.plans.catalog import DATASETS
 from careops.sources.files import Folder
 from careops.sources.tables import StoredTable
 from tests.support import rows, setting, without_broadcasts
@@ -115,3 +116,22 @@ def test_running_totals_take_more_tasks_for_more_rows(spark, numbered):
         found = rows(placed, "place coalesce(earlier,0) spark_partition_id()")
     assert [earlier for _, earlier, _ in found] == [n // 1000 if n % 10 else n // 10 for n in range(40_000)]
     assert max(Counter(task for *_, task in found).values()) < 4_000
+
+
+def test_weekly_totals_follow_a_delivery_without_any_broadcast(spark, busy_warehouse, monkeypatch):
+    journal, weekly = "int_caregiver_days", "mart_caregiver_weekly"
+    busy_warehouse.refresh(journal, weekly)
+    write, plans = StoredTable._write, []
+
+    def recording(table, frame):
+        plans.append(final_plan(frame))
+        return write(table, frame)
+
+    monkeypatch.setattr(StoredTable, "_write", recording)
+    with setting(spark, BROADCAST_LIMIT, "256k"):
+        entries = DATASETS[journal].stored_form(DATASETS[journal].compute(busy_warehouse), busy_warehouse.settings)
+        busy_warehouse.table(journal).append(entries)
+        busy_warehouse.refresh(weekly)
+
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+    assert rows(busy_warehouse.read(weekly), "count(*) min(weekly_tasks) max(weekly_tasks)") == [(10_000, 8, 8)]
