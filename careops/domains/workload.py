@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from careops.domains.caregivers import responsibility_changes
 from careops.functions import first_match, ratio, surrogate_key
-from careops.operators.joins import spread_join, worth_broadcasting
+from careops.operators.joins import needed_tasks, spread_join, worth_broadcasting
 from careops.operators.shaping import derive, project, stack, summarize
 
 LONG_TASK_MINUTES = 480
@@ -40,15 +40,21 @@ def care_teams(assignments: DataFrame, participants: DataFrame) -> DataFrame:
 
 
 def caregiver_activity(tasks: DataFrame, activities: DataFrame, teams: DataFrame) -> DataFrame:
-    """One row per credit. The key repeats when a caregiver holds two assignments for one participant."""
+    """One row per credit. The key repeats when a caregiver holds two assignments for one participant.
+
+    Credits are far larger than their tasks, and are sorted by month to be stored. So they are made in small batches.
+    """
     responsible = spread_join(project(activities, "care_plan_activity_id participant_id"), teams, "participant_id")
     performed = project(
         tasks,
         "care_plan_activity_id task_instance_id task_template_id task_name task_category performed_at",
         task_minutes="actual_duration_minutes",
     )
+    credited = spread_join(
+        performed, responsible.drop("participant_id"), "care_plan_activity_id", measure=True, tasks=needed_tasks(tasks)
+    )
     return project(
-        spread_join(performed, responsible.drop("participant_id"), "care_plan_activity_id", measure=True),
+        credited,
         """caregiver_id task_instance_id care_plan_activity_id task_template_id center_id performed_at task_name
         task_category task_minutes is_active_flag""",
         activity_month="trunc(performed_at, 'month')",

@@ -99,6 +99,7 @@ def spread_join(
     measure: bool = False,
     sizes: DataFrame | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The same rows as ``rows.join(lookup, key, how)``, with the busiest keys of ``rows`` split over many tasks.
 
@@ -117,10 +118,11 @@ def spread_join(
             :func:`worth_broadcasting`.
         sizes: The :func:`key_sizes` of the rows, if they are at hand. Keys that cannot be busy may be missing.
         rows_per_slice: The number of rows of one key above which it is split.
+        tasks: The number of tasks that make the result, where they go on to sort it. By default Spark chooses.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"Cannot spread a join of type {how}")
-    few = has_small_inputs(rows)
+    few = has_small_inputs(rows) and not tasks
     if measure and not few and not fits_broadcast(lookup):
         lookup = materialize(lookup)
     may_broadcast = not measure or worth_broadcasting(lookup, rows)
@@ -129,10 +131,10 @@ def spread_join(
         return left.join(right if may_broadcast else right.hint("merge"), list(on), how)
 
     if few or (may_broadcast and fits_broadcast(lookup)):
-        return joined(rows, lookup, key)
+        return joined(in_tasks(rows, tasks, *rows.columns), F.broadcast(lookup) if tasks else lookup, key)
     busy = busy_keys(key_sizes(rows, key) if sizes is None else sizes, key, rows_per_slice)
     if busy is None:
-        return joined(rows, lookup, key)
+        return joined(in_tasks(rows, tasks, key), lookup, key)
 
     # Busy rows are dealt out to their slices in turn, which parts even exact copies. They are first put into an order
     # that depends only on their content, so a task that is run again after the loss of an executor deals the same way.
@@ -144,4 +146,4 @@ def spread_join(
     repeated = lookup.join(busy, is_busy, "left").selectExpr(
         *lookup.columns, "explode(sequence(0L, coalesce(_slices, 1) - 1)) AS _slice"
     )
-    return joined(calm.union(dealt), repeated, key, "_slice").drop("_slice")
+    return joined(in_tasks(calm.union(dealt), tasks, key, "_slice"), repeated, key, "_slice").drop("_slice")

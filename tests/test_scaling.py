@@ -135,3 +135,10 @@ def test_weekly_totals_follow_a_delivery_without_any_broadcast(spark, busy_wareh
 
     assert plans and not any("BroadcastExchange" in plan for plan in plans)
     assert rows(busy_warehouse.read(weekly), "count(*) min(weekly_tasks) max(weekly_tasks)") == [(10_000, 8, 8)]
+
+
+def test_credits_are_made_in_more_tasks_for_more_rows(spark, busy_warehouse, either_join):
+    with setting(spark, SPLIT_SIZE, "64k"):
+        found = rows(busy_warehouse.read("fact_caregiver_activity"), "caregiver_activity_sk spark_partition_id()")
+    assert len(found) == len({key for key, _ in found}) == 40_000
+    assert max(Counter(task for _, task in found).values()) < 2_000
