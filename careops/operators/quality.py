@@ -43,19 +43,27 @@ def offending_rows(rows: DataFrame, check: Check) -> DataFrame:
 def offending_values(datasets: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check and offending ``value`` (null for a not-null check), with its number of ``occurrences``.
 
-    Each dataset is scanned once, for its checked columns only, and all checks share one shuffle.
+    Each dataset is scanned once, for its checked columns only, and all checks share one shuffle. A value travels with
+    the number of its check, and only the offenders are given the check's names.
     """
+    numbered = list(enumerate(dict.fromkeys(checks)))
+
+    def cell(number: int, check: Check) -> str:
+        if check.kind == NOT_NULL:
+            return f"struct(if({check.column} IS NULL, {number}, NULL) AS number, CAST(NULL AS STRING) AS value)"
+        return f"struct(if({check.column} IS NULL, NULL, {number}) AS number, CAST({check.column} AS STRING) AS value)"
+
     scans = []
     for name in dict.fromkeys(check.dataset for check in checks):
-        cells = ", ".join(
-            f"struct({', '.join(map(literal, astuple(check)))}, CAST({check.column} AS STRING) AS value)"
-            for check in dict.fromkeys(checks)
-            if check.dataset == name
-        )
-        scans.append(datasets[name].selectExpr(f"inline(array({cells})) AS (dataset, column_name, check_name, value)"))
-    suspects = stack(scans).where(f"(value IS NULL) = (check_name = '{NOT_NULL}')")
-    counted = summarize(suspects, f"{CHECK_COLUMNS} value", occurrences="count(*)")
-    return counted.where("value IS NULL OR occurrences > 1")
+        cells = ", ".join(cell(number, check) for number, check in numbered if check.dataset == name)
+        scans.append(datasets[name].selectExpr(f"inline(array({cells}))"))
+    counted = summarize(stack(scans).where("number IS NOT NULL"), "number value", occurrences="count(*)")
+    labels = zip(*(astuple(check) for _, check in numbered), strict=True)
+    names = [
+        f"array({', '.join(map(literal, texts))})[number] AS {column}"
+        for column, texts in zip(CHECK_COLUMNS.split(), labels, strict=True)
+    ]
+    return counted.where("value IS NULL OR occurrences > 1").selectExpr(*names, "value", "occurrences")
 
 
 def check_report(offenders: DataFrame, checks: Sequence[Check]) -> DataFrame:

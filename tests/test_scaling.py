@@ -8,6 +8,7 @@ import pytest
 
 from careops.operators.joins import spread_join
 from careops.operators.merging import matching, not_matching
+from careops.operators.quality import NOT_NULL, UNIQUE, Check, offending_values
 from careops.operators.running import totals_before
 from careops.plans.catalog import DATASETS
 from careops.sources.files import Folder
@@ -142,3 +143,11 @@ def test_credits_are_made_in_more_tasks_for_more_rows(spark, busy_warehouse, eit
         found = rows(busy_warehouse.read("fact_caregiver_activity"), "caregiver_activity_sk spark_partition_id()")
     assert len(found) == len({key for key, _ in found}) == 40_000
     assert max(Counter(task for _, task in found).values()) < 2_000
+
+
+def test_checked_values_are_shuffled_without_the_names_of_their_checks(numbered):
+    visits = numbered(1_000, "nullif(least(id, 998), 0) AS visit_id")
+    offenders = offending_values({"visits": visits}, [Check("visits", "visit_id", kind) for kind in (NOT_NULL, UNIQUE)])
+    shuffles = [line for line in final_plan(offenders).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("check_name" in line for line in shuffles)
+    assert rows(offenders) == [("visits", "visit_id", NOT_NULL, None, 1), ("visits", "visit_id", UNIQUE, "998", 2)]
