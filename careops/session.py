@@ -1,23 +1,49 @@
 """A Spark session with the settings under which the jobs run best. None of them affects results."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets methods above this size, which the widest cleansed tables would otherwise generate.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    METHOD_LIMIT: "8000",
     # Listing a few months of daily partitions does not merit a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column costs several round trips to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_limited: Counter[SparkSession] = Counter()
+_limiting = threading.Lock()
+
 
 def create_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory, partitions and ``spark.checkpoint.dir`` are left to the cluster."""
     return SparkSession.builder.appName("careops").config(map={**RECOMMENDED, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def compilable_methods(spark: SparkSession) -> Iterator[None]:
+    """Hold the recommended limit on generated methods in a session that sets none, until the last thread has left."""
+    with _limiting:
+        if borrowed := spark in _limited or spark.conf.get(METHOD_LIMIT, None) is None:
+            spark.conf.set(METHOD_LIMIT, RECOMMENDED[METHOD_LIMIT])
+            _limited[spark] += 1
+    try:
+        yield
+    finally:
+        if borrowed:
+            with _limiting:
+                _limited[spark] -= 1
+                if not _limited[spark]:
+                    del _limited[spark]
+                    spark.conf.unset(METHOD_LIMIT)

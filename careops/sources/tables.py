@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from careops.functions import one_of
 from careops.operators.merging import column_changes, matching, not_matching, sieve, sync_columns
+from careops.session import compilable_methods
 from careops.sources.files import Folder
 
 WRITE_ID = "write_id"
@@ -82,6 +83,13 @@ class Layout:
 FLAT = Layout()
 
 
+def _digest_options(rows: DataFrame) -> dict[str, str]:
+    """Surrogate keys are digests, which hardly repeat and have no order. A dictionary or ranges of them are wasted."""
+    keys = [column for column in rows.columns if column.endswith("_sk")]
+    wasted = ("parquet.enable.dictionary", "parquet.column.statistics.enabled")
+    return {f"{feature}#{key}": "false" for key in keys for feature in wasted}
+
+
 @dataclass(frozen=True)
 class _Version:
     """One state of a table. Number 0 stands for a table that has not been written."""
@@ -276,8 +284,9 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"{WRITE_ID}={uuid.uuid4().hex}"
-        writer = self.layout.arrange(rows).write.options(**self.layout.parquet_options)
-        writer.parquet(self._data_path(write), partitionBy=self.layout.partition_by)
+        writer = self.layout.arrange(rows).write.options(**self.layout.parquet_options, **_digest_options(rows))
+        with compilable_methods(rows.sparkSession):
+            writer.parquet(self._data_path(write), partitionBy=self.layout.partition_by)
         return self._partitions_in(write) if self.layout.partition_by else [write]
 
     @staticmethod
