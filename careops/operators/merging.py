@@ -69,6 +69,12 @@ def sieve(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> tuple[DataFr
     return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
 
+def sifted(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that are :func:`matching`, where these are few: only those that a :func:`sieve` passes are shuffled."""
+    suspects, _ = sieve(rows, other, key)
+    return matching(suspects, other, key)
+
+
 def newer_than_stored(batch: DataFrame, stored: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """The batch rows that are new, or strictly newer than the stored row of their key.
 
@@ -109,8 +115,7 @@ def key_filter(batch: DataFrame, key: str, most_keys: int = PUSHED_KEYS) -> str:
 
 def looked_up(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows that share a text key with a batch, found by a scan into which the batch's keys are pushed."""
-    suspects, _ = sieve(stored.where(key_filter(batch, key)), batch, [key])
-    return matching(suspects, batch, [key])
+    return sifted(stored.where(key_filter(batch, key)), batch, [key])
 
 
 def _row_hash(columns: Iterable[str]) -> str:

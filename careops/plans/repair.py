@@ -5,20 +5,44 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from careops.functions import literal
-from careops.operators.merging import matching
-from careops.operators.shaping import project, stack, summarize
+from careops.operators.merging import newer_than_stored, sifted
+from careops.operators.shaping import derive, project, stack, summarize
 from careops.plans.catalog import DATASETS
 from careops.plans.warehouse import Warehouse
-from careops.sources.scratch import discarding_steps, materialize_and_measure
+from careops.sources.scratch import discarding_steps, materialize, materialize_and_measure
 
 LOG_TABLE = "repair_log"
 
 
-def _defects(warehouse: Warehouse, feed: str, table: str) -> DataFrame:
-    """The records whose newest row in the feed is newer than any stored one. Only ids and stamps are read."""
-    stored, due = warehouse.table(table).read(), DATASETS[table].compute(warehouse)
-    tie_break = "record_no" if "record_no" in due.columns else "source_file"
-    version = f"struct(loaded_timestamp, {tie_break} AS tie_break, source_file)"
+def _tie_break(rows: DataFrame) -> str:
+    return "record_no" if "record_no" in rows.columns else "source_file"
+
+
+def _suspects(warehouse: Warehouse, feed: str, table: str) -> DataFrame:
+    """The id of each row of the whole feed that is newer than all stored rows with its id.
+
+    Ids and stamps are shuffled once. The id's hash leads the key, so that the join's sorts mostly compare one integer.
+    """
+    staged = warehouse.read(DATASETS[table].inputs)
+    offered = derive(staged, raw_id=staged.columns[0], loaded_timestamp="_loaded_at", source_file="_source_file")
+    sides = (derive(side, id_hash="xxhash64(raw_id)") for side in (offered, warehouse.table(table).read()))
+    ahead = newer_than_stored(*sides, ["id_hash", "raw_id"], ["loaded_timestamp", _tie_break(staged), "source_file"])
+    return project(ahead, "raw_id", dataset=literal(feed))
+
+
+def _feed_rows(warehouse: Warehouse, table: str, ids: DataFrame) -> DataFrame:
+    """All rows that a table's feed has for some ``raw_id``."""
+    staged = warehouse.read(DATASETS[table].inputs)
+    own_id = staged.columns[0]
+    return sifted(staged, project(ids, **{own_id: "raw_id"}), [own_id])
+
+
+def _defects(warehouse: Warehouse, feed: str, table: str, suspects: DataFrame) -> DataFrame:
+    """The suspects whose newest cleansed row is newer than any stored one. Only ids and stamps are read."""
+    ids = suspects.where(f"dataset = {literal(feed)}")
+    stored = sifted(warehouse.table(table).read(), ids, ["raw_id"])
+    due = DATASETS[table].apply([_feed_rows(warehouse, table, ids)], warehouse.settings)
+    version = f"struct(loaded_timestamp, {_tie_break(due)} AS tie_break, source_file)"
     sides = stack([project(stored, "raw_id", stored=version), project(due, "raw_id", due=version)])
     return project(
         summarize(sides, "raw_id", stored="max(stored)", due="max(due)").where("stored IS NULL OR due > stored"),
@@ -39,16 +63,15 @@ def repair_late_rows(warehouse: Warehouse, tables: Mapping[str, str]) -> DataFra
     """
     log = warehouse.table(LOG_TABLE)
     with discarding_steps(warehouse.spark):
+        suspects = materialize(stack(_suspects(warehouse, feed, table) for feed, table in tables.items()))
         defects, found = materialize_and_measure(
-            stack(_defects(warehouse, feed, table) for feed, table in tables.items()), feeds="collect_set(dataset)"
+            stack(_defects(warehouse, feed, table, suspects) for feed, table in tables.items()),
+            feeds="collect_set(dataset)",
         )
 
         def mend(feed: str) -> None:
-            dataset = DATASETS[tables[feed]]
-            staged = warehouse.read(dataset.inputs)
-            own_id = staged.columns[0]
-            ids = project(defects.where(f"dataset = {literal(feed)}"), **{own_id: "raw_id"})
-            dataset.load(matching(staged, ids, [own_id]), warehouse.settings, warehouse.table(tables[feed]))
+            taken = _feed_rows(warehouse, tables[feed], defects.where(f"dataset = {literal(feed)}"))
+            DATASETS[tables[feed]].load(taken, warehouse.settings, warehouse.table(tables[feed]))
 
         if found["feeds"] or not log.exists():
             log.merge(defects, ["dataset", "raw_id"])

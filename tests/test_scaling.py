@@ -5,12 +5,14 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from careops.operators.joins import spread_join
 from careops.operators.merging import matching, not_matching
 from careops.operators.quality import NOT_NULL, UNIQUE, Check, offending_values
 from careops.operators.running import totals_before
 from careops.plans.catalog import DATASETS
+from careops.plans.repair import repair_late_rows
 from careops.sources.files import Folder
 from careops.sources.tables import StoredTable
 from tests.support import rows, setting, without_broadcasts
@@ -85,6 +87,28 @@ def test_a_large_merge_does_not_shuffle_the_rows_that_it_only_carries_over(spark
     assert rows(table.read()) == rows(numbered(20_000, *keys, "if(id < 400 AND id % 4 < 3, 1, 0) AS version"))
 
 
+def test_a_repair_shuffles_ids_once_and_whole_rows_only_for_late_records(spark, landing, monkeypatch):
+    trips = [{"transport_id": f"T{number}"} for number in range(3_000)]
+    landing.deliver("transportation", *trips, {"transport_id": " "}, participant_id="P")
+    landing.warehouse().refresh("silver_trip")
+    landing.deliver("transportation", trips[0], {"transport_id": "LATE"}, participant_id="Q")
+    landing.deliver("transportation", trips[1], participant_id="OUTDATED", loaded="2024-01-01")
+    shuffled, write = Counter(), DataFrameWriter.parquet
+
+    def counting(writer, path, **options):
+        shuffled["silver_trip" if "/silver_trip/" in path else "search"] += rows_shuffled(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    with without_broadcasts(spark), setting(spark, "spark.sql.adaptive.enabled", "false"):
+        log = repair_late_rows(landing.warehouse(), {"transportation": "silver_trip"})
+
+    assert shuffled["search"] < 6_500 and shuffled["silver_trip"] < 500
+    assert rows(log, "raw_id defect") == [("LATE", "missing"), ("T0", "stale")]
+    stored = landing.warehouse().read("silver_trip")
+    assert rows(stored.groupBy("participant_id").count()) == [("P", 2_999), ("Q", 2)]
+
+
 @pytest.fixture
 def busy_warehouse(landing, numbered):
     """A warehouse with 20,000 tasks on 5,000 activities, each of whose participants has two caregivers."""
